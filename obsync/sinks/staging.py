@@ -1,6 +1,6 @@
 """New rows staged for upload, as one CSV file per station and run date."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -17,6 +17,8 @@ ROWS_PER_FILE = 100_000
 # Station folders are spread over at least this many shards: no folder grows huge, and Spark lists them in parallel.
 _MIN_SHARDS = 40
 
+_STAGED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
 
 class StagingArea(Table):
     """The staged files of one source and run, at ``shard=…/station=…/*.csv``. Staging again replaces them all.
@@ -42,7 +44,7 @@ class StagingArea(Table):
         tasks = self.spark.sparkContext.defaultParallelism
         shard = F.pmod(F.hash("station_id"), F.lit(max(tasks, _MIN_SHARDS)))
         placed = adds.repartition(tasks, "station_id", part).select(
-            *self.schema.names, shard.alias("shard"), _folder_name(F.col("station_id")).alias("station")
+            *self.schema.names, shard.alias("shard"), folder_name(F.col("station_id")).alias("station")
         )
         self._commit([self._write(placed.sortWithinPartitions("shard", "station", "obs_day"))], self.schema)
 
@@ -62,12 +64,24 @@ class StagingArea(Table):
         bad_text = F.when(~is_header, F.coalesce("bad_text", keyless))
         return self._scan(schema, options).withColumns({"is_header": is_header, "bad_text": bad_text})
 
+    def read_files(self) -> DataFrame:
+        """Each staged file whole: its station's ``folder`` name, its ``file_no`` there, and its text as ``csv``."""
+        files = self.spark.read.text(self._staged_paths(), wholetext=True, **_STAGED_FILES).selectExpr(
+            "regexp_extract(_metadata.file_path, 'station=([^/]+)/[^/]+$') AS folder", "_metadata.file_name", "value AS csv"
+        )
+        file_no = F.row_number().over(Window.partitionBy("folder").orderBy("file_name"))
+        numbers = files.select("folder", "file_name", file_no.alias("file_no"))
+        return files.join(numbers, ["folder", "file_name"]).select("folder", "file_no", "csv")
+
     def _scan(self, schema: StructType, options: dict[str, str]) -> DataFrame:
+        rows = self.spark.read.schema(schema).options(**options, **_STAGED_FILES).csv(self._staged_paths())
+        label = F.concat("station_id", F.lit(f"_{self._run.run_date}"))
+        return rows.select("*", label.alias("file_label"), "_metadata.file_path")
+
+    def _staged_paths(self) -> list[str]:
         if not self.exists():
             raise FileNotFoundError(f"nothing has been staged in {self._files.root}")
-        reader = self.spark.read.schema(schema).options(**options, recursiveFileLookup="true", pathGlobFilter="*.csv")
-        label = F.concat("station_id", F.lit(f"_{self._run.run_date}"))
-        return reader.csv(self.paths()).select("*", label.alias("file_label"), "_metadata.file_path")
+        return self.paths()
 
 
 def staged_schema(source: Source) -> StructType:
@@ -78,6 +92,6 @@ def staged_schema(source: Source) -> StructType:
     return struct_of(station_id=STRING, **name, obs_day=DATE, **values)
 
 
-def _folder_name(station_id: Column) -> Column:
+def folder_name(station_id: Column) -> Column:
     """The id itself where every file system accepts it, else its digest. The exact id is in the file."""
     return F.when(station_id.rlike(r"\A[A-Za-z0-9][\w-]{0,62}\z"), station_id).otherwise(F.sha2(station_id, 256))

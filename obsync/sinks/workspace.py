@@ -38,19 +38,19 @@ class Progress:
     def __init__(self, out: Workspace, job: str, label: str) -> None:
         self._files = Files(out.spark, out.path("progress", job))
         runs = len(self._files.names())
-        self._folder = f"{runs:06d}_{label}"
-        if not self._files.exists(self._folder) or self._is_done(self._FINISHED):
-            self._folder = f"{runs + 1:06d}_{label}"
-            self._files.publish(self._folder, "started")
+        self.run_name = f"{runs:06d}_{label}"
+        if not self._files.exists(self.run_name) or self._is_done(self._FINISHED):
+            self.run_name = f"{runs + 1:06d}_{label}"
+            self._files.publish(self.run_name, "started")
 
     def once(self, step: str, work: Callable[..., object], *arguments: object) -> None:
         """Do a step unless this run has done it. One that was cut short is repeated, so it must be safe to repeat."""
         if not self._is_done(step):
             work(*arguments)
-            self._files.publish(self._folder, step)
+            self._files.publish(self.run_name, step)
 
     def finish(self) -> None:
-        self._files.publish(self._folder, self._FINISHED)
+        self._files.publish(self.run_name, self._FINISHED)
 
     def _is_done(self, step: str) -> bool:
-        return self._files.exists(f"{self._folder}/{step}")
+        return self._files.exists(f"{self.run_name}/{step}")
