@@ -1,22 +1,30 @@
 """Audits of keys: repeated ones, and those that one side has and the other lacks."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.functions.dates import day_span
-from obsync.functions.values import rounded, whole_number_text
+from obsync.functions.values import whole_number_text
 from obsync.operators.cleaning import comparable
 from obsync.operators.keyed import labelled, lookup, repeated_keys, union_all
 from obsync.operators.stations import POSITION, STATION_KEY, known_ids
 from obsync.operators.stored import keyed_records
 from obsync.runs import ALL_DAYS
 from obsync.schemas import DAY_KEY, WATER_FIELDS
-from obsync.session import together
+from obsync.session import for_each, together
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs, read_table
-from obsync.specs import CLIMATE, GAUGE, OBSERVATION_TABLES, SOURCES, Source, Tables, keyed_table
+from obsync.specs import CLIMATE, OBSERVATION_TABLES, SOURCES, Source, Tables, keyed_table
+
+# Per table: its key, the values that are cleaned before rows are compared, and those that are compared as they are.
+_CONTENTS = {
+    "logger_readings": ([*DAY_KEY, "param"], ["obs_value"], []),
+    "climate_daily": (DAY_KEY, list(CLIMATE.fields), []),
+    "gauge_flow": (DAY_KEY, ["obs_value"], ["pub_status"]),
+    "gauge_level": (DAY_KEY, ["obs_value"], ["pub_status"]),
+    "stored_water": (DAY_KEY, WATER_FIELDS, ["published"]),
+    "stored_climate": (DAY_KEY, list(CLIMATE.fields.values()), []),
+}
 
 
 def duplicate_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +34,11 @@ def duplicate_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Inputs(spark, data_dir)
 
-    def repeats(rows: DataFrame, values: list[str], as_they_are: tuple[str, ...] = (), key=DAY_KEY) -> DataFrame:
-        return repeated_keys(comparable(rows, values), key, [*values, *as_they_are])
+    def repeats(name: str) -> DataFrame:
+        key, cleaned, exact = _CONTENTS[name]
+        return repeated_keys(comparable(keyed_table(tables, name), cleaned), key, [*cleaned, *exact])
 
-    found = {
-        "logger_readings": repeats(keyed_table(tables, "logger_readings"), ["obs_value"], key=[*DAY_KEY, "param"]),
-        "climate_daily": repeats(keyed_table(tables, "climate_daily"), list(CLIMATE.fields)),
-        **{t: repeats(keyed_table(tables, t), ["obs_value"], ("pub_status",)) for t in GAUGE.observation_tables},
-        "stored_water": repeats(keyed_records(tables["stored_water"]), WATER_FIELDS, ("published",)),
-        "stored_climate": repeats(keyed_records(tables["stored_climate"]), list(CLIMATE.fields.values())),
-    }
-    return labelled("table_name", found)
+    return labelled("table_name", for_each(spark, _CONTENTS, repeats))
 
 
 def duplicate_station_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +71,8 @@ def unknown_station_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     ``suggested_id`` is the one listed id that differs only in outer spaces, leading zeros or case.
     """
     tables, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    reports = together(spark, [partial(_unknown_stations, tables, name, out) for name in OBSERVATION_TABLES])
-    return labelled("table_name", dict(zip(OBSERVATION_TABLES, reports, strict=True)))
+    reports = for_each(spark, OBSERVATION_TABLES, lambda name: _unknown_stations(tables, name, out))
+    return labelled("table_name", reports)
 
 
 def _unknown_stations(tables: Tables, name: str, out: Workspace) -> DataFrame:
@@ -94,7 +96,7 @@ def stored_records_without_source(spark: SparkSession, data_dir: str) -> DataFra
     and otherwise 'no_day'.
     """
     tables = Inputs(spark, data_dir)
-    return labelled("source", {source.name: _unbacked_records(tables, source) for source in SOURCES})
+    return labelled("source", for_each(spark, SOURCES, lambda source: _unbacked_records(tables, source)))
 
 
 def _unbacked_records(tables: Tables, source: Source) -> DataFrame:

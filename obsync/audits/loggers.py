@@ -40,8 +40,8 @@ def discover_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of days without a value in each synced series of each logger."""
-    readings = measured(_readings(spark, data_dir), LOGGER_MEASURES).where("obs_value IS NOT NULL")
-    return LOGGER.with_own_id(gaps_between(readings.select(*SERIES, "obs_day").dropna().distinct(), SERIES))
+    readings = measured(_readings(spark, data_dir), LOGGER_MEASURES).dropna(subset=["station_id", "obs_value"])
+    return LOGGER.with_own_id(gaps_between(readings, SERIES))
 
 
 def logger_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

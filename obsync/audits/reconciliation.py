@@ -10,6 +10,7 @@ from obsync.operators.reshape import measured, value_of
 from obsync.operators.stored import keyed_records
 from obsync.runs import ALL_DAYS
 from obsync.schemas import DAY_KEY, LOGGER_MEASURES
+from obsync.session import for_each
 from obsync.sources.tables import Inputs
 from obsync.specs import LOGGER, OBSERVATION_TABLES, STORED_TABLES, keyed_table
 
@@ -46,7 +47,8 @@ def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of each table's rows that arrive soon enough for a nightly run, for several look-back lengths."""
     tables = Inputs(spark, data_dir)
-    return labelled("table_name", {name: _coverage(keyed_table(tables, name)) for name in OBSERVATION_TABLES})
+    coverage = for_each(spark, OBSERVATION_TABLES, lambda name: _coverage(keyed_table(tables, name)))
+    return labelled("table_name", coverage)
 
 
 def _coverage(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ The estimates come from theta sketches. Those keep the smallest hashes of their
 order or repetition of the rows, and exact while there are fewer keys than the sketch has room for.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from obsync.operators.bloom import mark_absent, summarise_keys
 from obsync.operators.changes import classify_all_sources
 from obsync.operators.keyed import labelled, lookup, union_all
 from obsync.operators.stations import UNCHANGED
-from obsync.operators.stored import keyed_records
 from obsync.runs import DEFAULT_RUN, Run
 from obsync.schemas import DAY_KEY
+from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs
@@ -24,11 +26,13 @@ from obsync.specs import LOGGER, OBSERVATION_TABLES, SOURCES, STORED_TABLES, Tab
 _COUNT_SKETCH = 14
 _DIFFERENCE_SKETCH = 16
 
+_ALL_TABLES = (*OBSERVATION_TABLES, *STORED_TABLES)
+
 
 def approx_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the stations and station-days of each table, by month and (with a null month) overall."""
     tables = Inputs(spark, data_dir)
-    keys = labelled("table_name", {name: _keys(tables, name).dropna() for name in OBSERVATION_TABLES})
+    keys = labelled("table_name", for_each(spark, OBSERVATION_TABLES, partial(_keys, tables))).dropna()
     months = keys.groupBy("table_name", month_start("obs_day").alias("month_start")).agg(
         F.count("*").alias("row_count"),
         F.theta_sketch_agg(F.xxhash64("station_id"), _COUNT_SKETCH).alias("stations"),
@@ -54,7 +58,7 @@ def approx_pending_adds(spark: SparkSession, data_dir: str) -> DataFrame:
     def merged(wanted: Column) -> Column:
         return F.theta_union_agg(F.when(wanted, F.col("sketch")), _DIFFERENCE_SKETCH)
 
-    sketches = union_all(map(sketched, (*OBSERVATION_TABLES, *STORED_TABLES))).groupBy("source")
+    sketches = union_all(for_each(spark, _ALL_TABLES, sketched).values()).groupBy("source")
     sides = sketches.agg(merged(~F.col("is_stored")).alias("own"), merged(F.col("is_stored")).alias("stored"))
     return sides.selectExpr(
         "source",
@@ -82,7 +86,7 @@ def heavy_stations(spark: SparkSession, data_dir: str, percent: int = 1) -> Data
     The counts are exact: tasks count their own rows first, so only one number per station and task is shuffled.
     """
     tables = Inputs(spark, data_dir)
-    keys = labelled("table_name", {name: _keys(tables, name) for name in (*OBSERVATION_TABLES, *STORED_TABLES)})
+    keys = labelled("table_name", for_each(spark, _ALL_TABLES, partial(_keys, tables)))
     counts = materialise(keys.where("station_id IS NOT NULL").groupBy("table_name", "station_id").count())
     totals = counts.groupBy("table_name").agg(F.sum("count").alias("table_rows"))
     # One row per table.
@@ -98,7 +102,7 @@ def sample_changes_for_review(
     The sample is the station-days with the lowest hashes, of which each task passes on only its own lowest.
     """
     group = ["source", "op"]
-    changes = classify_all_sources(Inputs(spark, data_dir), run.days).where(F.col("op") != UNCHANGED)
+    changes = classify_all_sources(spark, Inputs(spark, data_dir), run.days).where(F.col("op") != UNCHANGED)
     members = materialise(changes.select(*group, *DAY_KEY).distinct())
     by_lot = Window.partitionBy(*group).orderBy(F.xxhash64(*group, *DAY_KEY, F.lit(seed)), *DAY_KEY)
     drawn = members.withColumn("draw", F.row_number().over(by_lot)).where(F.col("draw") <= sample_size).drop("draw")
@@ -106,4 +110,4 @@ def sample_changes_for_review(
 
 
 def _keys(tables: Tables, name: str) -> DataFrame:
-    return (keyed_records(tables[name]) if name in STORED_TABLES else keyed_table(tables, name)).select(DAY_KEY)
+    return keyed_table(tables, name).select(DAY_KEY)

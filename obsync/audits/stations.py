@@ -7,11 +7,12 @@ from obsync.functions.geo import distance_m, is_on_earth
 from obsync.functions.values import rounded
 from obsync.operators.keyed import first_per_key, labelled, lookup, union_all
 from obsync.operators.reshape import measured
+from obsync.operators.series import day_coverage
 from obsync.operators.spatial import nearest_within, with_site
 from obsync.operators.station_lists import ACTIVE
 from obsync.operators.stations import POSITION, STATION_KEY, catalogue, first_stored_stations
 from obsync.runs import ALL_DAYS, DEFAULT_RUN, LOOKBACK_DAYS, DayRange, Run
-from obsync.schemas import DAY_KEY
+from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sources.tables import Inputs
 from obsync.specs import CLIMATE, LOGGER, SOURCES, Source, Tables
@@ -57,7 +58,7 @@ def station_freshness(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     An active station without a value in the last 31 days is 'silent'; any other station with one is 'unexpected'.
     """
     tables = Inputs(spark, data_dir)
-    last_days = labelled("source", {source.name: _last_day_with_a_value(tables, source, run) for source in SOURCES})
+    last_days = labelled("source", for_each(spark, SOURCES, lambda source: _last_day_with_a_value(tables, source, run)))
     days_silent = F.datediff(F.lit(run.run_date), "last_day")
     reporting = F.coalesce(days_silent <= LOOKBACK_DAYS, F.lit(False))
     active = F.col("status").eqNullSafe(ACTIVE)
@@ -80,11 +81,9 @@ def sensor_list_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         "station_id", list(SENSOR_MEASURES), "sensor", "declared"
     )
     readings = measured(LOGGER.keyed(tables["logger_readings"], ALL_DAYS), list(SENSOR_MEASURES.values()))
-    days = readings.where("obs_value IS NOT NULL").select(*DAY_KEY, F.col("measure").alias("sensor")).distinct()
-    days = days.replace({measure: sensor for sensor, measure in SENSOR_MEASURES.items()}, subset="sensor")
-    reports = days.groupBy("station_id", "sensor").agg(
-        F.count("*").alias("reported_days"), F.max("obs_day").alias("last_day")
-    )
+    covered = day_coverage(readings.where("obs_value IS NOT NULL"), ["station_id", "measure"])
+    sensor_of = {measure: sensor for sensor, measure in SENSOR_MEASURES.items()}
+    reports = covered.replace(sensor_of, subset="measure").withColumnRenamed("measure", "sensor")
     compared = claims.join(reports, ["station_id", "sensor"], "left").fillna({"reported_days": 0})
     return compared.where("(declared <=> true) != (reported_days > 0)")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.operators.cleaning import comparable, missing_to_empty, nan_to_null
@@ -11,6 +11,7 @@ from obsync.operators.stations import UNCHANGED, UPDATE, keep_known_stations
 from obsync.operators.stored import DERIVED_COLUMNS, comparable_records, keyed_records
 from obsync.runs import DayRange
 from obsync.schemas import DAY_KEY, TABLES
+from obsync.session import for_each
 from obsync.specs import PROVINCE, SOURCES, Source, Tables
 
 ADD = "add"
@@ -72,9 +73,10 @@ def classify_source(tables: Tables, source: Source, days: DayRange) -> DataFrame
     return classify_days(incoming_rows(tables, source, days), keyed_records(tables[source.stored_table], days), source)
 
 
-def classify_all_sources(tables: Tables, days: DayRange) -> DataFrame:
+def classify_all_sources(spark: SparkSession, tables: Tables, days: DayRange) -> DataFrame:
     """``source``, ``station_id``, ``obs_day`` and ``op`` of every incoming row of a range."""
-    return labelled("source", {s.name: classify_source(tables, s, days).select(*DAY_KEY, "op") for s in SOURCES})
+    classified = for_each(spark, SOURCES, lambda source: classify_source(tables, source, days).select(*DAY_KEY, "op"))
+    return labelled("source", classified)
 
 
 def new_record_defaults(source: Source) -> dict[str, int | str | bool]:

@@ -67,6 +67,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def labelled(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
     """All rows of all parts, led by a column that names each row's part."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+    return union_all(rows.select(F.lit(str(name)).alias(label), "*") for name, rows in parts.items())

@@ -10,6 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The bits of a long.
+_BLOCK_DAYS = 64
+
 
 def consecutive_days(days: DataFrame, series: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """``start_day`` and ``end_day`` of each unbroken run of distinct ``obs_day``, with the totals of some columns."""
@@ -19,16 +22,36 @@ def consecutive_days(days: DataFrame, series: Sequence[str], summed: Sequence[st
     return runs.agg(*bounds, *[F.sum(name).alias(name) for name in summed]).drop("run")
 
 
-def gaps_between(days: DataFrame, series: Sequence[str]) -> DataFrame:
-    """``gap_start``, ``gap_end`` and ``gap_days`` of each stretch that is missing between distinct ``obs_day``."""
+def day_coverage(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """How many distinct ``obs_day`` each series has (``reported_days``), and the ``last_day`` of them."""
+    blocks = _day_blocks(rows, series).groupBy(*series)
+    return blocks.agg(F.sum(F.bit_count("days")).alias("reported_days"), F.max("last_day").alias("last_day"))
+
+
+def gaps_between(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """``gap_start``, ``gap_end`` and ``gap_days`` of each stretch of days that a series lacks between two that it has."""
+    # Days with both neighbours present cannot border a gap, and never become rows.
+    border_bits = f"filter(sequence(0, {_BLOCK_DAYS - 1}), i -> getbit(days & ~((days << 1) & (days >>> 1)), i) = 1)"
+    borders = _day_blocks(rows, series).selectExpr("*", f"explode({border_bits}) AS bit").selectExpr(
+        *series,
+        f"date_from_unix_date(int(block * {_BLOCK_DAYS} + bit)) AS obs_day",
+        "getbit(days << 1, bit) = 1 AS has_day_before",
+    )
     previous = F.lag("obs_day").over(Window.partitionBy(*series).orderBy("obs_day"))
-    gaps = days.withColumn("previous", previous).select(
+    resumed = borders.withColumn("previous", previous).where("NOT has_day_before AND obs_day > date_add(previous, 1)")
+    return resumed.select(
         *series,
         F.date_add("previous", 1).alias("gap_start"),
         F.date_sub("obs_day", 1).alias("gap_end"),
         (F.datediff("obs_day", "previous") - 1).alias("gap_days"),
     )
-    return gaps.where("gap_days > 0")
+
+
+def _day_blocks(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The days of each series as bits, so that one row per block of days is shuffled instead of one per day."""
+    block = F.expr(f"floor(unix_date(obs_day) / {_BLOCK_DAYS}) AS block")
+    days = F.expr(f"bit_or(1L << pmod(unix_date(obs_day), {_BLOCK_DAYS})) AS days")
+    return rows.where("obs_day IS NOT NULL").groupBy(*series, block).agg(days, F.max("obs_day").alias("last_day"))
 
 
 def merge_spells(spells: DataFrame, series: Sequence[str], longest_pause: timedelta) -> DataFrame:

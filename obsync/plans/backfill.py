@@ -1,7 +1,6 @@
 """Repairs beyond the nightly range: the whole history, the ranges that need it, and nights that were missed."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from obsync.operators.stations import UNCHANGED, UPDATE, keep_known_stations
 from obsync.operators.stored import first_records, keyed_records
 from obsync.runs import ALL_DAYS, DEFAULT_RUN, LOOKBACK_DAYS, DayRange, Run
 from obsync.schemas import DAY_KEY
-from obsync.session import together
+from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.staging import staged_schema
 from obsync.sinks.tables import DatedTable
@@ -37,7 +36,7 @@ def backfill_all_history(
     """
     tables, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
     progress = Progress(out, "backfill", str(days))
-    together(spark, [partial(progress.once, s.name, _backfill_source, tables, s, out, days) for s in SOURCES])
+    for_each(spark, SOURCES, lambda source: progress.once(source.name, _backfill_source, tables, source, out, days))
     progress.finish()
     counts = labelled("source", {s.name: backfill_table(out, s, "counts").read_days(days) for s in SOURCES})
     return counts.groupBy("source", "station_id", month_start("obs_day").alias("month_start")).agg(
@@ -59,14 +58,13 @@ def _backfill_source(tables: Tables, source: Source, out: Workspace, days: DayRa
         "updates": build_updates(classified, keyed_records(tables[source.stored_table], days), source),
         "counts": classified.groupBy(*DAY_KEY).agg(*op_counts()),
     }
-    writes = [partial(backfill_table(out, source, name).replace_days, rows, days) for name, rows in outputs.items()]
-    together(out.spark, writes)
+    for_each(out.spark, outputs, lambda name: backfill_table(out, source, name).replace_days(outputs[name], days))
 
 
 def plan_backfill_ranges(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """List each station's runs of consecutive days that are out of step but too old for the nightly run to repair."""
     too_old = DayRange(end=run.days.start - timedelta(days=1))
-    changes = classify_all_sources(Inputs(spark, data_dir), too_old).where(F.col("op") != UNCHANGED)
+    changes = classify_all_sources(spark, Inputs(spark, data_dir), too_old).where(F.col("op") != UNCHANGED)
     stale_days = changes.groupBy("source", *DAY_KEY).agg(*op_counts())
     return consecutive_days(stale_days, ["source", "station_id"], summed=["adds", "updates"])
 

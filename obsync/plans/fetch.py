@@ -1,7 +1,5 @@
 """Fetching the service's side of the comparison into a data folder that the other jobs can read."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from obsync.operators.keyed import last_per_key, lookup, union_all
 from obsync.operators.stations import STATION_KEY, known_ids
 from obsync.runs import DEFAULT_RUN, DayRange, Run
 from obsync.schemas import TABLES
-from obsync.session import together
+from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import Table
 from obsync.sinks.workspace import Progress, Workspace
@@ -57,7 +55,7 @@ def fetch_service_snapshot(
         raise IncompleteSnapshot(f"{failed} requests failed; their last replies are in {out.path('fetched_pages')}")
     whole_chains = lookup(saved.read(), requests.join(finished, "request_url"), ["request_url", "attempt"], "inner")
     pages = materialise(parse_pages(whole_chains))
-    together(spark, [partial(_publish, pages, name, out) for name in ROUTES])
+    for_each(spark, ROUTES, lambda name: _publish(pages, name, out))
     progress.finish()
     return pages.groupBy("table_name", *STATION_KEY).agg(
         F.count("*").alias("page_count"), F.sum(F.array_size("results")).alias("record_count")

@@ -5,7 +5,6 @@ without rows still replaces its export, with an empty one, so an older file is n
 """
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from obsync.functions.dates import day_span
 from obsync.operators.keyed import union_all
 from obsync.runs import DEFAULT_RUN, Run
-from obsync.session import together
+from obsync.session import for_each
 from obsync.sinks.tables import Table
 from obsync.sinks.workspace import Progress, Workspace
 from obsync.sources.tables import Inputs
@@ -70,10 +69,8 @@ def gather_all_sources(
 
 def gather(tables: Tables, out: Workspace, run: Run) -> DataFrame:
     progress = Progress(out, "gather", str(run))
-    lists = [partial(progress.once, f"{s.name}_stations", export_stations, tables, s, out) for s in SOURCES]
-    dailies = [partial(progress.once, f"{s.name}_daily", export_daily, tables, s, out, run) for s in _DAILY_ORDER]
-    together(out.spark, lists)
-    together(out.spark, dailies)
+    for_each(out.spark, SOURCES, lambda s: progress.once(f"{s}_stations", export_stations, tables, s, out))
+    for_each(out.spark, _DAILY_ORDER, lambda s: progress.once(f"{s}_daily", export_daily, tables, s, out, run))
     manifest = out.table("exports", "manifest", run.folder).replace(_manifest(out, run))
     progress.finish()
     return manifest
@@ -120,10 +117,10 @@ def _report_unnamed_readings(tables: Tables, run: Run) -> None:
 def _manifest(out: Workspace, run: Run) -> DataFrame:
     no_day = F.lit(None).cast("date").alias("obs_day")
     exports = {
-        f"export_{s.name}_stations": station_export(out, s).read().select(F.col(s.listed_id).alias("station_id"), no_day)
+        f"export_{s}_stations": station_export(out, s).read().select(F.col(s.listed_id).alias("station_id"), no_day)
         for s in SOURCES
     }
-    exports |= {f"export_{s.name}_daily": read_daily_export(out, s, run) for s in _DAILY_ORDER}
+    exports |= {f"export_{s}_daily": read_daily_export(out, s, run) for s in _DAILY_ORDER}
     return union_all(
         rows.agg(
             F.lit(name).alias("export_name"),

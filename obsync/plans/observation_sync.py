@@ -13,7 +13,7 @@ from obsync.operators.changes import ADD, build_updates, classify_source, op_cou
 from obsync.operators.keyed import labelled
 from obsync.operators.stored import keyed_records
 from obsync.runs import DEFAULT_RUN, Run
-from obsync.session import together
+from obsync.session import for_each, together
 from obsync.sinks.staging import StagingArea, staged_schema
 from obsync.sinks.tables import Table
 from obsync.sinks.workspace import Workspace
@@ -68,7 +68,7 @@ def station_change_counts(
 ) -> DataFrame:
     """Report for each station how many rows are added, updated and unchanged, and how many records it had stored."""
     tables = Inputs(spark, data_dir)
-    report = labelled("source", {source.name: _change_counts(tables, source, run) for source in SOURCES})
+    report = labelled("source", for_each(spark, SOURCES, lambda source: _change_counts(tables, source, run)))
     return Workspace(spark, out_dir).table("reports", "station_change_counts", run.folder).replace(report)
 
 

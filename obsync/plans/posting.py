@@ -1,7 +1,6 @@
 """Posting: new rows are staged per station, and the staged files are delivered in the service's upload layout."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from obsync.operators.keyed import labelled, lookup
 from obsync.operators.stored import keyed_records
 from obsync.runs import DEFAULT_RUN, Run
 from obsync.schemas import DAY_KEY
-from obsync.session import together
+from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.staging import StagingArea
 from obsync.sinks.workspace import Workspace
@@ -56,12 +55,9 @@ def staged_file_manifest(
 ) -> DataFrame:
     """Stage the new rows of all sources, and list per station what the files waiting for upload hold."""
     tables, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
-
-    def staged_days(source: Source) -> tuple[str, DataFrame]:
-        return source.name, stage_adds(tables, source, out, run).read().select("file_label", *DAY_KEY)
-
-    staged = labelled("source", dict(together(spark, [partial(staged_days, source) for source in SOURCES])))
-    return staged.groupBy("source", "station_id", "file_label").agg(F.count("*").alias("row_count"), *day_span())
+    staged = for_each(spark, SOURCES, lambda s: stage_adds(tables, s, out, run).read().select("file_label", *DAY_KEY))
+    files = labelled("source", staged).groupBy("source", "station_id", "file_label")
+    return files.agg(F.count("*").alias("row_count"), *day_span())
 
 
 def stage_adds(tables: Tables, source: Source, out: Workspace, run: Run) -> StagingArea:

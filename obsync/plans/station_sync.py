@@ -1,7 +1,5 @@
 """Station sync: which stations the service must create or update, and the station table that results."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from obsync.operators.stations import (
     merge_stations,
 )
 from obsync.runs import DEFAULT_RUN, Run
-from obsync.session import together
+from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import Table
 from obsync.sinks.workspace import Workspace
@@ -101,7 +99,7 @@ def sync_stations(stations: DataFrame, stored: DataFrame, source: Source, out: W
         records = decisions.where(F.col("op") == op).withColumn("monitoring_type", F.lit(source.monitoring_type))
         station_changes(out, source, run, op).replace(records.drop("op"))
 
-    together(out.spark, [partial(write, op) for op in (CREATE, UPDATE)])
+    for_each(out.spark, (CREATE, UPDATE), write)
     return decisions
 
 

@@ -1,16 +1,17 @@
 """The data in other shapes: stored records in the sources' terms, and the sources as one wide or one long table."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.functions.dates import month_start
-from obsync.functions.values import rounded
+from obsync.functions.values import number, rounded
 from obsync.operators.changes import classify_rows
 from obsync.operators.cleaning import blank_to_null, nan_to_null
 from obsync.operators.keyed import labelled
-from obsync.operators.reshape import EXCLUDED_PARAM, gauge_loads, measured, newest_gauge_loads
+from obsync.operators.reshape import EXCLUDED_PARAM, gauge_loads, measured, newest_gauge_loads, value_of
 from obsync.operators.stored import comparable_records, in_source_names, keyed_records
 from obsync.runs import ALL_DAYS, DEFAULT_RUN, Run
 from obsync.schemas import CLIMATE_MEASURES, DAY_KEY
@@ -60,15 +61,22 @@ def widen_all_parameters(spark: SparkSession, data_dir: str, out_dir: str | None
     key = ["station_number", "station_name", "obs_date"]
     readings = measured(read_table(spark, data_dir, "logger_readings").where(F.col("param") != EXCLUDED_PARAM))
     measures = _distinct_measures(readings)
-    greatest = readings.groupBy(*key, "measure").agg(F.max("obs_value").alias("reading"))
-    collected = F.sort_array(F.collect_list(F.struct("measure", "reading")))
-    rows = materialise(greatest.groupBy(*key).agg(collected.alias("readings")))
-
-    by_measure = rows.withColumn("readings", F.map_from_entries("readings"))
-    wide = by_measure.select(*key, *[F.try_element_at("readings", F.lit(measure)) for measure in measures])
-    names = [f"{measure} reading" if measure in key or not measure else measure for measure in measures]
-    Workspace(spark, out_dir).table("logger_wide").replace(wide.toDF(*key, *names))
-    return rows
+
+    # A cell is null if the measure was not sent, and NaN if it was sent without a value.
+    cells = {f"cell_{position}": measure for position, measure in enumerate(measures)}
+    pivoted = [
+        F.when(F.bool_or(F.col("measure") == measure), F.coalesce(F.max(value_of(measure)), F.lit(math.nan))).alias(cell)
+        for cell, measure in cells.items()
+    ]
+    rows = materialise(readings.groupBy(*key).agg(*pivoted) if pivoted else readings.select(key))
+
+    # No measure has a space in its name, so this keeps one that is named like a key column apart from it.
+    names = [f"{measure} reading" if measure in (*key, "") else measure for measure in measures]
+    Workspace(spark, out_dir).table("logger_wide").replace(nan_to_null(rows).toDF(*key, *names))
+
+    sent = [F.when(F.col(cell).isNotNull(), F.struct(F.lit(measure), number(cell))) for cell, measure in cells.items()]
+    listed = F.array_compact(F.array(*sent)).cast("array<struct<measure: string, reading: double>>")
+    return rows.select(*key, listed.alias("readings"))
 
 
 def _distinct_measures(readings: DataFrame) -> list[str]:

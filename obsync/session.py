@@ -1,12 +1,14 @@
 """Starting a session that suits the jobs, and running independent steps in it at the same time."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 # No result depends on these settings.
@@ -16,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting where a join's partitions have been measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column doubles the time it takes to build the wide climate plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,3 +36,8 @@ def together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def for_each(spark: SparkSession, items: Collection[K], step: Callable[[K], T]) -> dict[K, T]:
+    """The result of one step for each of a few sources or tables, run ``together``."""
+    return dict(zip(items, together(spark, [partial(step, item) for item in items]), strict=True))

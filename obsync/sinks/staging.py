@@ -17,7 +17,11 @@ ROWS_PER_FILE = 100_000
 # Station folders are spread over at least this many shards: no folder grows huge, and Spark lists them in parallel.
 _MIN_SHARDS = 40
 
-_STAGED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+# On a mounted disk Hadoop keeps a hidden checksum beside each file. One damaged or hand-repaired file would then fail
+# the whole scan instead of just itself.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+_STAGED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **_NO_CHECKSUM_FILES}
 
 
 class StagingArea(Table):
@@ -28,7 +32,7 @@ class StagingArea(Table):
 
     def __init__(self, out: Workspace, source: Source, run: Run, rows_per_file: int = ROWS_PER_FILE) -> None:
         super().__init__(out.spark, out.path("staged", source.name, run.folder), ["shard", "station"], "csv")
-        self._options["maxRecordsPerFile"] = str(rows_per_file)
+        self._options |= {"maxRecordsPerFile": str(rows_per_file), **_NO_CHECKSUM_FILES}
         self._rows_per_file = rows_per_file
         self._run = run
         self.schema = staged_schema(source)
@@ -66,9 +70,9 @@ class StagingArea(Table):
 
     def read_files(self) -> DataFrame:
         """Each staged file whole: its station's ``folder`` name, its ``file_no`` there, and its text as ``csv``."""
-        files = self.spark.read.text(self._staged_paths(), wholetext=True, **_STAGED_FILES).selectExpr(
-            "regexp_extract(_metadata.file_path, 'station=([^/]+)/[^/]+$') AS folder", "_metadata.file_name", "value AS csv"
-        )
+        texts = self.spark.read.options(**_STAGED_FILES).text(self._staged_paths(), wholetext=True)
+        folder = F.regexp_extract("_metadata.file_path", "station=([^/]+)/[^/]+$", 1)
+        files = texts.select(folder, "_metadata.file_name", "value").toDF("folder", "file_name", "csv")
         file_no = F.row_number().over(Window.partitionBy("folder").orderBy("file_name"))
         numbers = files.select("folder", "file_name", file_no.alias("file_no"))
         return files.join(numbers, ["folder", "file_name"]).select("folder", "file_no", "csv")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from obsync.functions.values import quoted
 from obsync.runs import ALL_DAYS, DayRange
 from obsync.sinks.files import Files
 
@@ -97,7 +98,7 @@ class Table:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self._format).options(**self._options, basePath=self._files.root)
         rows = reader.schema(schema).load([f"{self._files.root}/{folder}" for folder in folders])
-        return rows.to(schema)
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"version={self._next_version:06d}-{uuid4().hex[:8]}"

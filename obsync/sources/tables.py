@@ -48,11 +48,13 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     Handing the schema to the reader would not do: it fills an absent column with nulls, which the sync would then
     write over stored values.
     """
-    present = set(rows.columns)
-    missing = [column for column in TABLES[name].names if column not in present]
+    declared, types = TABLES[name], dict(rows.dtypes)
+    missing = [column for column in declared.names if column not in types]
     if missing:
         raise SchemaError(f"{name} lacks the declared columns {', '.join(missing)}")
-    return rows.to(TABLES[name])
+    # ``to`` rebuilds every struct, after which Spark reads all of its fields. It is used only where it is needed.
+    is_as_declared = all(types[field.name] == field.dataType.simpleString() for field in declared)
+    return rows.selectExpr(*declared.names) if is_as_declared else rows.to(declared)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from obsync.operators import station_lists
 from obsync.operators.cleaning import nan_to_null
 from obsync.operators.reshape import combine_flow_level, logger_days
+from obsync.operators.stored import keyed_records
 from obsync.runs import DayRange
 from obsync.schemas import CLIMATE_FIELDS, CLIMATE_MEASURES, GAUGE_FIELDS, LOGGER_FIELDS
 
@@ -50,6 +51,9 @@ class Source:
     describe_stations: Callable[[DataFrame, int], DataFrame]
     shape_days: Callable[..., DataFrame]
 
+    def __str__(self) -> str:
+        return self.name
+
     def keyed(self, rows: DataFrame, days: DayRange | None = None) -> DataFrame:
         """Observations with their id as ``station_id`` and their day as ``obs_day``.
 
@@ -139,5 +143,5 @@ STORED_TABLES = ("stored_water", "stored_climate")
 
 
 def keyed_table(tables: Tables, name: str) -> DataFrame:
-    """All rows of one observation table, with ``station_id`` and ``obs_day``."""
-    return OBSERVATION_TABLES[name].keyed(tables[name])
+    """All rows of an observation table or a stored table, with ``station_id`` and ``obs_day``."""
+    return keyed_records(tables[name]) if name in STORED_TABLES else OBSERVATION_TABLES[name].keyed(tables[name])

@@ -1,7 +1,8 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
+import random
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
@@ -47,6 +48,23 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def shuffled_copy(data_dir: str, folder: Path, repeat: Collection[str] = ()) -> str:
+    """The same tables with their rows in another order; those in ``repeat`` have every row twice."""
+    for name in TABLES:
+        rows = pq.read_table(f"{data_dir}/{name}.parquet")
+        order = list(range(rows.num_rows)) * (2 if name in repeat else 1)
+        random.Random(0).shuffle(order)
+        pq.write_table(rows.take(pa.array(order, pa.int64())), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_csv_files(data_dir: str, folder: Path, which: slice = slice(None)) -> None:
+    """The files whose lines are in ``inbox_lines``."""
+    files = "SELECT file_name, list(line_text ORDER BY line_no) AS lines FROM inbox_lines GROUP BY ALL ORDER BY ALL"
+    for file in run_sql(data_dir, files).to_pylist()[which]:
+        (folder / file["file_name"]).write_text("".join(f"{line}\n" for line in file["lines"]), encoding="utf-8")
+
+
 def logger(station_id: str | None, **columns) -> dict:
     return {"station_id": station_id, "lat": 50.0, "lon": -120.0, "end_date": at(march(1)), **columns}
 
@@ -129,14 +147,19 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopped_at(monkeypatch, path_part: str, after: int = 0) -> Iterator[None]:
-    """Kill the run just before it commits a table whose path has this part, having let ``after`` such commits pass."""
+def stopped_at(monkeypatch, path_part: str, after: int = 0, once_committed: bool = False) -> Iterator[None]:
+    """Kill the run at the commit of a table whose path has this part, having let ``after`` such commits pass.
+
+    That commit's files are written by then. It takes effect only with ``once_committed``.
+    """
     publish, passed = Files.publish, count()
 
     def publish_or_stop(files: Files, folder: str, *rest: str) -> None:
-        if path_part in files.root and folder == MANIFESTS and next(passed) >= after:
+        position = next(passed) if path_part in files.root and folder == MANIFESTS else -1
+        if position < after or (once_committed and position == after):
+            publish(files, folder, *rest)
+        if position >= after:
             raise Stop
-        publish(files, folder, *rest)
 
     with monkeypatch.context() as patch, pytest.raises((Stop, StreamingQueryException)):
         patch.setattr(Files, "publish", publish_or_stop)

@@ -6,6 +6,7 @@ from obsync.audits import expected_sql as audits_sql
 from obsync.cli import find_jobs
 from obsync.models import expected_sql as models_sql
 from obsync.plans import expected_sql as plans_sql
+from obsync.session import for_each
 from obsync.streaming import expected_sql as streaming_sql
 from tests.support import assert_same_rows, run_sql
 
@@ -19,17 +20,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    expected = run_sql(sample_dir, EXPECTED[name])
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, sample_dir), expected)
-
-
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, EXPECTED[name]))
-
-
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(empty_dir, EXPECTED[name]))
+def test_result_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empty_dir, name):
+    results = for_each(spark, [sample_dir, awkward_dir, empty_dir], lambda folder: JOBS[name](spark, folder).toArrow())
+    assert results[sample_dir].num_rows > 0
+    for folder, result in results.items():
+        assert_same_rows(result, run_sql(folder, EXPECTED[name]))
