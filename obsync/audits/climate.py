@@ -19,7 +19,15 @@ from obsync.sources.tables import Inputs, read_table
 from obsync.specs import CLIMATE, Tables
 
 # Measures that cannot be below zero.
-_AMOUNTS = ("heat_deg_days", "cool_deg_days", "total_rain", "total_snow", "total_precip", "snow_on_grnd", "spd_of_max_gust")
+_AMOUNTS = (
+    "heat_deg_days",
+    "cool_deg_days",
+    "total_rain",
+    "total_snow",
+    "total_precip",
+    "snow_on_grnd",
+    "spd_of_max_gust",
+)
 
 # Gust directions are in tens of degrees.
 _FULL_CIRCLE = 36
@@ -28,14 +36,20 @@ _FULL_CIRCLE = 36
 def climate_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each station and measure by month: days with a value, days that a flag explains, and blank days."""
     rows = blank_to_null(_keyed_rows(Inputs(spark, data_dir)), CLIMATE.fields)
-    # Per day and measure: true if some row has a value, else false if some row has a flag, else null.
-    best = [F.expr(f"max(if({m} IS NULL AND {m}_flag IS NULL, NULL, {m} IS NOT NULL)) AS {m}") for m in CLIMATE_MEASURES]
-    tallies = [F.expr(f"struct(count_if({m}) AS valued, count_if(NOT {m}) AS flagged) AS {m}") for m in CLIMATE_MEASURES]
-    days = rows.groupBy(*DAY_KEY).agg(*best)
+
+    def has_value(measure: str) -> Column:
+        """True if some row of the day has a value, else false if some row has a flag, else null."""
+        return F.expr(f"max(if({measure} IS NULL AND {measure}_flag IS NULL, NULL, {measure} IS NOT NULL))")
+
+    def tally(measure: str) -> Column:
+        return F.expr(f"struct(count_if({measure}) AS valued, count_if(NOT {measure}) AS flagged)")
+
+    days = rows.groupBy(*DAY_KEY).agg(*[has_value(measure).alias(measure) for measure in CLIMATE_MEASURES])
     months = days.groupBy("station_id", month_start("obs_day").alias("month_start")).agg(
-        F.count("*").alias("reported_days"), *tallies
+        F.count("*").alias("reported_days"), *[tally(measure).alias(measure) for measure in CLIMATE_MEASURES]
     )
-    return months.unpivot(["station_id", "month_start", "reported_days"], CLIMATE_MEASURES, "measure", "days").selectExpr(
+    by_measure = months.unpivot(["station_id", "month_start", "reported_days"], CLIMATE_MEASURES, "measure", "days")
+    return by_measure.selectExpr(
         "station_id AS ec_station_id",
         "month_start",
         "measure",
@@ -85,19 +99,20 @@ def climate_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = comparable_records(keyed_records(tables["stored_climate"], ALL_DAYS), CLIMATE.fields)
     updates = rows_to_update(last_per_key(versions, DAY_KEY, ["loaded_at"]), stored, DAY_KEY, fields)
     before = stored.select(F.col("id").alias("record_id"), F.struct(*fields).alias("old"))
-
-    old_and_new = ", ".join(
-        f"'{name}', old.{name}, {name}, NULL, NULL" if name in CLIMATE_MEASURES else f"'{name}', NULL, NULL, old.{name}, {name}"
-        for name in fields
-    )
-    each_field = f"stack({len(fields)}, {old_and_new}) AS (field_name, old_number, new_number, old_flag, new_flag)"
-    compared = updates.join(before, "record_id").selectExpr(*DAY_KEY, "record_id", each_field)
+    by_field = updates.join(before, "record_id").select(*DAY_KEY, "record_id", _old_and_new_of_each_field())
+    changed = by_field.where("NOT (old_number <=> new_number AND old_flag <=> new_flag)")
     return CLIMATE.with_own_id(
-        compared.where("NOT (old_number <=> new_number AND old_flag <=> new_flag)").select(
-            *DAY_KEY, "field_name", "record_id", "old_number", "new_number", "old_flag", "new_flag"
-        )
+        changed.select(*DAY_KEY, "field_name", "record_id", "old_number", "new_number", "old_flag", "new_flag")
     )
 
 
+def _old_and_new_of_each_field() -> Column:
+    """A row per field, from the struct ``old`` and the incoming columns."""
+    numbers = [f"'{name}', old.{name}, {name}, NULL, NULL" for name in CLIMATE_MEASURES]
+    flags = [f"'{name}_flag', NULL, NULL, old.{name}_flag, {name}_flag" for name in CLIMATE_MEASURES]
+    rows = numbers + flags
+    return F.expr(f"stack({len(rows)}, {', '.join(rows)}) AS (field_name, old_number, new_number, old_flag, new_flag)")
+
+
 def _keyed_rows(tables: Tables) -> DataFrame:
     return CLIMATE.daily_rows(tables, ALL_DAYS).where("station_id IS NOT NULL")

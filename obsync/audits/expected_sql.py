@@ -65,7 +65,8 @@ SELECT source, station_id, id, station_name, location_name,
        CASE WHEN station_name IS NOT DISTINCT FROM location_name THEN 'same'
             WHEN lower(trim(station_name, ' ')) = lower(trim(location_name, ' ')) THEN 'cosmetic'
             ELSE 'renamed' END AS name_change,
-       CASE WHEN isfinite(s.latitude + s.longitude + m.latitude + m.longitude) THEN {t.distance("s", "m")} END AS moved_m
+       CASE WHEN isfinite(s.latitude + s.longitude + m.latitude + m.longitude)
+            THEN {t.distance("s", "m")} END AS moved_m
 FROM {t.CATALOGUE} s
 JOIN (SELECT * REPLACE ({t.each(t.rounded("@") + " AS @", ["latitude", "longitude"])}) FROM stored_stations
       {t.first_by("station_id, monitoring_type", "id")}) m USING (station_id, monitoring_type)
@@ -174,8 +175,10 @@ _FIELD_DIFFERENCES = t.union(
     for column, field in CLIMATE_FIELDS.items()
 )
 
+_NEWEST_KEYED = f"(SELECT * FROM {t.NEWEST_CLIMATE_ROWS} WHERE {_KEYED})"
+
 CLIMATE_FIELD_CHANGES = f"""
-WITH newest AS MATERIALIZED {t.compared(f"(FROM {t.NEWEST_CLIMATE_ROWS} WHERE {_KEYED})", t.CLIMATE_RECORDS, CLIMATE_FIELDS)}
+WITH newest AS MATERIALIZED {t.compared(_NEWEST_KEYED, t.CLIMATE_RECORDS, CLIMATE_FIELDS)}
 SELECT * FROM ({_FIELD_DIFFERENCES})
     differences(ec_station_id, obs_day, field_name, record_id, old_number, new_number, old_flag, new_flag)"""
 
@@ -243,6 +246,8 @@ LOOKBACK_COVERAGE = t.union(
     for days in (1, 7, 14, 31, 62, 93)
 )
 
+_TIME_AND_ZONE = "T([01][0-9]|2[0-3])(:[0-5][0-9]){2}(Z|[+-][0-9]{2}:[0-5][0-9])"
+
 OFFSET_DAY_SHIFTS = t.union(
     f"""SELECT '{table}' AS table_name, coalesce(zone, if(obs_day IS NULL, 'invalid', 'no_offset')) AS form,
                count(*) AS record_count, count(*) FILTER (utc_day < obs_day) AS day_earlier,
@@ -250,8 +255,8 @@ OFFSET_DAY_SHIFTS = t.union(
                count(DISTINCT station_id) FILTER (utc_day <> obs_day) AS stations_shifted
         FROM (SELECT *, if(zone = 'Z', 0, zone[2:3]::INT * 60 + zone[5:6]::INT) * if(zone[1] = '-', -1, 1) AS minutes,
                      (try_cast(datetime[1:19] AS TIMESTAMP) - to_minutes(minutes))::DATE AS utc_day
-              FROM (SELECT *, CASE WHEN obs_day IS NOT NULL AND datetime[21:] <= '18:00' AND regexp_full_match(
-                                        datetime[11:], 'T([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}(Z|[+-][0-9]{{2}}:[0-5][0-9])')
+              FROM (SELECT *, CASE WHEN obs_day IS NOT NULL AND datetime[21:] <= '18:00'
+                                        AND regexp_full_match(datetime[11:], '{_TIME_AND_ZONE}')
                                    THEN datetime[20:] END AS zone
                     FROM {records}))
         GROUP BY ALL"""
@@ -259,7 +264,53 @@ OFFSET_DAY_SHIFTS = t.union(
 )
 
 HEAVY_STATIONS = t.union(
-    f"""SELECT '{table}' AS table_name, station_id, count(*) AS estimated_rows, (sum(count(*)) OVER ())::BIGINT AS table_rows
+    f"""SELECT '{table}' AS table_name, station_id, count(*) AS estimated_rows,
+               (sum(count(*)) OVER ())::BIGINT AS table_rows
         FROM {rows} WHERE station_id IS NOT NULL GROUP BY station_id QUALIFY estimated_rows * 100 >= table_rows"""
     for table, rows in (t.OBSERVED | t.STORED).items()
 )
+
+
+def _erased_values(source: str) -> str:
+    fields = t.union(
+        f"""SELECT i.station_id, '{column}' AS field_name, id, i.obs_day
+            FROM updates i JOIN {t.RECORDS_OF[source]} r ON id = record_id
+            WHERE i.{column} IS NULL AND {t.cleaned(f"r.{field}")} IS NOT NULL"""
+        for column, field in t.FIELDS[source].items()
+    )
+    return f"""WITH updates AS MATERIALIZED {t.synced(source)}
+               SELECT '{source}' AS source, station_id, field_name, count(DISTINCT id) AS record_count, {t.DAY_SPAN}
+               FROM ({fields}) GROUP BY station_id, field_name"""
+
+
+VALUES_ERASED_BY_UPDATES = t.union(map(_erased_values, t.FIELDS))
+
+MISDATED_ROWS = t.union(
+    f"""SELECT '{table}' AS table_name, station_id, if(obs_day > loaded_at::DATE, 'future', 'too_old') AS fault,
+               count(*) AS row_count, {t.DAY_SPAN}, max(loaded_at) AS last_loaded_at
+        FROM {rows} WHERE loaded_at::DATE - obs_day NOT BETWEEN 0 AND 366 GROUP BY ALL"""
+    for table, rows in t.OBSERVED.items()
+)
+
+RECORDS_WITHOUT_STATION = t.union(
+    f"""SELECT '{table}' AS table_name, station_id, '{kind}' AS monitoring_type, count(*) AS record_count, {t.DAY_SPAN}
+        FROM {t.STORED[table]} ANTI JOIN (FROM stored_stations WHERE monitoring_type = '{kind}') USING (station_id)
+        GROUP BY station_id"""
+    for table, kind in [("stored_water", "SURFACE_WATER"), ("stored_climate", "CLIMATE")]
+)
+
+RENAMED_LOGGERS = f"""
+SELECT station_number, station_name, count(*) AS day_count, count(*) FILTER (names > 1) AS shared_days, {t.DAY_SPAN}
+FROM (SELECT *, count(*) OVER (PARTITION BY station_number, obs_day) AS names
+      FROM (SELECT DISTINCT station_number, station_name, obs_day FROM {t.READINGS} WHERE {_KEYED}))
+GROUP BY station_number, station_name QUALIFY count(*) OVER (PARTITION BY station_number) > 1"""
+
+AIR_TEMPERATURE_CROSS_CHECK = f"""
+SELECT station_id AS station_number, climate_station_id, distance_m, count(*) AS day_count, avg(own - official) AS bias,
+       {t.number("corr(own, official)")} AS correlation
+FROM ({NEAREST_CLIMATE_STATION})
+JOIN (SELECT station_id, obs_day, avg(reading) AS own FROM {t.READINGS}
+      WHERE measure = 'air_temperature' AND abs(reading) <= 60 GROUP BY ALL) USING (station_id)
+JOIN (SELECT station_id AS climate_station_id, obs_day, avg(mean_temp) AS official FROM {t.CLIMATE_ROWS}
+      WHERE abs({t.number("mean_temp")}) <= 60 GROUP BY ALL) USING (climate_station_id, obs_day)
+WHERE source = 'logger' GROUP BY station_id, climate_station_id, distance_m"""

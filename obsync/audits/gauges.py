@@ -69,9 +69,8 @@ def rounding_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     # A level that equals a record exactly does so at every precision; only the others are tried nine times.
     doubtful = materialise(lookup(compared, stored.distinct(), [*DAY_KEY, "level"], "anti"))
     their_records = lookup(stored, doubtful.select(DAY_KEY).distinct(), DAY_KEY, "semi")
-    changed = lookup(
-        _at_each_precision(doubtful), _at_each_precision(their_records).distinct(), [*DAY_KEY, "decimals", "level"], "anti"
-    )
+    stored_levels = _at_each_precision(their_records).distinct()
+    changed = lookup(_at_each_precision(doubtful), stored_levels, [*DAY_KEY, "decimals", "level"], "anti")
     changes = changed.groupBy("decimals").agg(
         F.sum("copies").alias("changed_rows"), F.count_distinct("station_id").alias("changed_stations")
     )

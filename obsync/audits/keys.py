@@ -51,11 +51,11 @@ def duplicate_station_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         "gauge_stations": ("station_number", no_type, "row_id", *POSITION),
         "stored_stations": (*STATION_KEY, "id", *POSITION),
     }
-    entries = {name: tables[name].select(*layout).toDF(*STATION_KEY, "entry", *POSITION) for name, layout in layouts.items()}
-    key = ["table_name", *STATION_KEY]
+    columns = [*STATION_KEY, "entry", *POSITION]
+    entries = {name: tables[name].select(*layout).toDF(*columns) for name, layout in layouts.items()}
     return (
         comparable(labelled("table_name", entries).where("station_id IS NOT NULL"), POSITION)
-        .groupBy(*key)
+        .groupBy("table_name", *STATION_KEY)
         .agg(
             F.count("*").alias("entry_count"),
             F.min("entry").alias("first_entry"),
@@ -112,6 +112,20 @@ def _unbacked_records(tables: Tables, source: Source) -> DataFrame:
     return lookup(unbacked, stations, ["station_id"]).select("id", *DAY_KEY, reason.alias("reason"))
 
 
+def records_without_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored records whose station the service does not have under the type that their table needs."""
+    tables = Inputs(spark, data_dir)
+    types = {source.stored_table: source.monitoring_type for source in SOURCES}
+    records = {
+        name: keyed_table(tables, name).select(*DAY_KEY, F.lit(monitoring_type).alias("monitoring_type"))
+        for name, monitoring_type in types.items()
+    }
+    per_station = labelled("table_name", records).groupBy("table_name", *STATION_KEY)
+    counts = per_station.agg(F.count("*").alias("record_count"), *day_span())
+    registered = tables["stored_stations"].select(STATION_KEY).distinct()
+    return counts.join(registered, STATION_KEY, "anti").select(counts.columns)
+
+
 def compact_stored_water(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the surface-water table without the copies that repeated uploads left, and list what was removed.
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from obsync.functions.dates import day_span
 from obsync.functions.values import finite, measure_name, number
+from obsync.operators.keyed import lookup, repeated_keys
 from obsync.operators.medians import with_median_and_mad
 from obsync.operators.reshape import EXCLUDED_PARAM, measured
 from obsync.operators.series import gaps_between
-from obsync.schemas import LOGGER_MEASURES
+from obsync.schemas import DAY_KEY, LOGGER_MEASURES
+from obsync.sinks.scratch import materialise
 from obsync.sources.tables import read_table
 from obsync.specs import LOGGER
 
@@ -38,6 +40,23 @@ def discover_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("param", measure_name().alias("measure"), handling.alias("handling"), *counts.columns[1:])
 
 
+def renamed_loggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names of each logger that has reported under several, with the days on which each was in use.
+
+    On ``shared_days`` another name was in use too. The export then has two rows, and the service gets two records.
+    """
+    readings = _readings(spark, data_dir).select(*DAY_KEY, "station_name").dropna(subset=DAY_KEY)
+    named_days = materialise(readings.distinct())
+    shared = named_days.groupBy(*DAY_KEY).agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
+    names = (
+        lookup(named_days, shared, DAY_KEY)
+        .groupBy("station_id", "station_name")
+        .agg(F.count("*").alias("day_count"), F.count("is_shared").alias("shared_days"), *day_span())
+    )
+    renamed = repeated_keys(named_days, ["station_id"], ["station_name"]).where("version_count > 1")
+    return LOGGER.with_own_id(lookup(names, renamed, ["station_id"], "semi"))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of days without a value in each synced series of each logger."""
     readings = measured(_readings(spark, data_dir), LOGGER_MEASURES).dropna(subset=["station_id", "obs_value"])

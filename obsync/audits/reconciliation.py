@@ -1,18 +1,19 @@
-"""Audits of the sync itself: control totals, the length of the look-back, and the reading of stored times."""
+"""Audits of the sync itself: control totals, harmful updates, and what its handling of dates lets slip."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsync.functions.dates import load_lag_days, month_start, utc_day_shift, written_offset
+from obsync.functions.dates import day_span, load_lag_days, month_start, utc_day_shift, written_offset
 from obsync.functions.values import DECIMALS, finite
+from obsync.operators.changes import classify_source
 from obsync.operators.keyed import labelled, union_all
 from obsync.operators.reshape import measured, value_of
-from obsync.operators.stored import keyed_records
-from obsync.runs import ALL_DAYS
+from obsync.operators.stored import comparable_records, keyed_records
+from obsync.runs import ALL_DAYS, DEFAULT_RUN, Run
 from obsync.schemas import DAY_KEY, LOGGER_MEASURES
 from obsync.session import for_each
 from obsync.sources.tables import Inputs
-from obsync.specs import LOGGER, OBSERVATION_TABLES, STORED_TABLES, keyed_table
+from obsync.specs import LOGGER, OBSERVATION_TABLES, SOURCES, STORED_TABLES, Source, Tables, keyed_table
 
 LOOKBACK_CHOICES = (1, 7, 14, 31, 62, 93)
 
@@ -30,7 +31,8 @@ def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     # Daily values are kept as whole numbers of the last decimal, whose sums do not depend on the order of adding.
     both = union_all([source, stored]).where("station_id IS NOT NULL")
     scale = f"1e{DECIMALS}D"
-    days = both.groupBy(*DAY_KEY).agg(*[F.expr(f"rint(max({c}) * {scale}) AS {c}") for c in both.drop(*DAY_KEY).columns])
+    daily_values = [F.expr(f"rint(max({name}) * {scale}) AS {name}") for name in both.drop(*DAY_KEY).columns]
+    days = both.groupBy(*DAY_KEY).agg(*daily_values)
     totals = [
         F.expr(f"""struct(count(source_{m}) AS source_days,
                           count(stored_{m}) AS stored_days,
@@ -44,6 +46,45 @@ def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_measure.select("station_id", "month_start", "measure", "totals.*").where("source_days + stored_days > 0")
 
 
+def values_erased_by_updates(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Count, by station and field, the stored records in which the run's updates would replace a value with nothing.
+
+    A missing value overwrites like any other, so a sensor that drops out of a feed would wipe a month of good data.
+    Look at this before pushing.
+    """
+    tables = Inputs(spark, data_dir)
+    return labelled("source", for_each(spark, SOURCES, lambda source: _erased_values(tables, source, run)))
+
+
+def _erased_values(tables: Tables, source: Source, run: Run) -> DataFrame:
+    stored = comparable_records(keyed_records(tables[source.stored_table], run.days), source.fields)
+    before = stored.select(F.col("id").alias("record_id"), F.struct(*source.fields).alias("old"))
+    erased = [F.expr(f"if({name} IS NULL AND old.{name} IS NOT NULL, '{name}', NULL)") for name in source.fields]
+    return (
+        classify_source(tables, source, run.days)
+        .join(before, "record_id")
+        .withColumn("field_name", F.explode(F.array_compact(F.array(*erased))))
+        .groupBy("station_id", "field_name")
+        .agg(F.count_distinct("record_id").alias("record_count"), *day_span())
+    )
+
+
+def misdated_rows(spark: SparkSession, data_dir: str, oldest_days: int = 366) -> DataFrame:
+    """Find the stations whose rows are dated after they were loaded ('future') or implausibly long before ('too_old').
+
+    Both point to a wrong clock. The nightly run never sees the old ones, and a backfill would store them as they are.
+    """
+    tables = Inputs(spark, data_dir)
+    loads = for_each(spark, OBSERVATION_TABLES, lambda name: keyed_table(tables, name).select(*DAY_KEY, "loaded_at"))
+    fault = F.when(load_lag_days() < 0, "future").when(load_lag_days() > oldest_days, "too_old")
+    return (
+        labelled("table_name", loads)
+        .where(fault.isNotNull())
+        .groupBy("table_name", "station_id", fault.alias("fault"))
+        .agg(F.count("*").alias("row_count"), *day_span(), F.max("loaded_at").alias("last_loaded_at"))
+    )
+
+
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of each table's rows that arrive soon enough for a nightly run, for several look-back lengths."""
     tables = Inputs(spark, data_dir)
@@ -53,9 +94,8 @@ def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _coverage(rows: DataFrame) -> DataFrame:
     lags = rows.select("station_id", load_lag_days().alias("lag"))
-    stations = lags.groupBy("station_id").agg(
-        F.count("lag").alias("dated"), *[F.expr(f"count_if(lag <= {days}) AS caught_{days}") for days in LOOKBACK_CHOICES]
-    )
+    caught = [F.expr(f"count_if(lag <= {days}) AS caught_{days}") for days in LOOKBACK_CHOICES]
+    stations = lags.groupBy("station_id").agg(F.count("lag").alias("dated"), *caught)
     choices = [
         F.expr(f"""struct({days} AS lookback_days,
                           coalesce(sum(dated), 0) AS dated_rows,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.functions.geo import distance_m, is_on_earth
-from obsync.functions.values import rounded
+from obsync.functions.values import is_plausible_temperature, rounded
 from obsync.operators.keyed import first_per_key, labelled, lookup, union_all
 from obsync.operators.reshape import measured
 from obsync.operators.series import day_coverage
@@ -12,10 +12,11 @@ from obsync.operators.spatial import nearest_within, with_site
 from obsync.operators.station_lists import ACTIVE
 from obsync.operators.stations import POSITION, STATION_KEY, catalogue, first_stored_stations
 from obsync.runs import ALL_DAYS, DEFAULT_RUN, LOOKBACK_DAYS, DayRange, Run
+from obsync.schemas import DAY_KEY
 from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sources.tables import Inputs
-from obsync.specs import CLIMATE, LOGGER, SOURCES, Source, Tables
+from obsync.specs import CLIMATE, LOGGER, SOURCES, Source, Tables, keyed_table
 
 # The sensor columns of the logger list, and the measure that each sensor sends.
 SENSOR_MEASURES = {
@@ -100,6 +101,33 @@ def nearest_climate_station(
     return lookup(water, nearest, POSITION).select(*_STATION, F.col("target").alias("climate_station_id"), "distance_m")
 
 
+def air_temperature_cross_check(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, radius_m: float = 25_000.0
+) -> DataFrame:
+    """Compare each logger's daily mean air temperature with that of its nearest active climate station.
+
+    A large ``bias`` points to a faulty or sunlit sensor, and a low ``correlation`` to a wrong position or clock.
+    """
+    tables = Inputs(spark, data_dir)
+
+    def daily_mean(rows: DataFrame, value: str, name: str) -> DataFrame:
+        return rows.where(is_plausible_temperature(value)).groupBy(*DAY_KEY).agg(F.avg(value).alias(name))
+
+    own = daily_mean(measured(keyed_table(tables, "logger_readings"), ["air_temperature"]), "obs_value", "own")
+    official = daily_mean(keyed_table(tables, "climate_daily"), "mean_temp", "official")
+    links = nearest_climate_station(spark, data_dir, run, radius_m).where(F.col("source") == LOGGER.name)
+    linked = own.join(links, "station_id").where("obs_day IS NOT NULL AND climate_station_id IS NOT NULL")
+    pair = ["climate_station_id", "obs_day"]
+    days = lookup(linked, official.toDF(*pair, "official"), pair, "inner")
+    return LOGGER.with_own_id(
+        days.groupBy("station_id", "climate_station_id", "distance_m").agg(
+            F.expr("count(*) AS day_count"),
+            F.expr("avg(own - official) AS bias"),
+            F.expr("try_divide(covar_pop(own, official), stddev_pop(own) * stddev_pop(official)) AS correlation"),
+        )
+    )
+
+
 def colocated_station_groups(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, radius_m: float = 100.0
 ) -> DataFrame:

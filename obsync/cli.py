@@ -46,8 +46,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("obsync").setLevel(logging.INFO)
+    arguments = {name: _argument(name, options) for name in _parameters(options.job) if name != "spark"}
     spark = build_session(options.master)
-    result = options.job(spark, **{name: _argument(name, options) for name in _parameters(options.job) if name != "spark"})
+    result = options.job(spark, **arguments)
     Workspace(spark, options.out_dir).table("results", options.job.__name__).replace(result).show(truncate=40)
 
 
@@ -55,8 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="obsync", description="Keep station observations in step with a service.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        description = inspect.getdoc(job).replace("``", "'")
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--out-dir", required=True, help="the folder to write to")
         command.add_argument("--master", help="the Spark master; leave out under spark-submit")

@@ -29,6 +29,11 @@ def finite(name: str) -> Column:
     return F.expr(f"if(abs({quoted(name)}) < double('Infinity'), {quoted(name)}, NULL)")
 
 
+def is_plausible_temperature(name: str) -> Column:
+    """False for NaN and for the fault codes that sensors send in place of degrees Celsius."""
+    return F.col(name).between(-60, 60)
+
+
 def rounded(name: str, decimals: int = DECIMALS) -> Column:
     """The number scaled as a double, rounded half to even and scaled back; null for NaN.
 

@@ -109,7 +109,8 @@ def _literal(centres: list[Centre]) -> Column:
 
 
 def _station_means(rows: DataFrame) -> DataFrame:
-    days = rows.groupBy(*DAY_KEY).agg(*[F.max(finite(measure)).alias(measure) for measure in FEATURES.values()]).dropna()
+    greatest = [F.max(finite(measure)).alias(measure) for measure in FEATURES.values()]
+    days = rows.groupBy(*DAY_KEY).agg(*greatest).dropna()
     means = [F.avg(measure).alias(name) for name, measure in FEATURES.items()]
     stations = days.groupBy("station_id").agg(F.count("*").alias("day_count"), *means)
     return stations.where(F.col("day_count") >= MIN_TRAINING_DAYS)

@@ -69,15 +69,16 @@ def _offsets(days: DataFrame) -> DataFrame:
     steps = days.select("station_id", *[(F.col(c) - F.lag(c).over(in_order)).alias(c) for c in ("level", "depth")])
     gains = fit_robust_lines(steps.dropna(), F.col("level"), F.col("depth"), MIN_TRAINING_DAYS - 1)
     offset = F.col("depth") - F.col("gain") * F.col("level")
+    median_nearby = "(nearby[(size(nearby) - 1) div 2] + nearby[size(nearby) div 2]) / 2"
     return (
         days.join(gains.selectExpr("station_id", "slope AS gain"), "station_id")
         .withColumn("nearby", F.sort_array(F.collect_list(offset).over(in_order.rowsBetween(-3, 3))))
-        .selectExpr(*DAY_KEY, "time", "gain", "(nearby[(size(nearby) - 1) div 2] + nearby[size(nearby) div 2]) / 2 AS y")
+        .selectExpr(*DAY_KEY, "time", "gain", f"{median_nearby} AS y")
     )
 
 
 def _fit_onset(offsets: DataFrame) -> DataFrame:
-    """Per station, the least-squares line ``y = offset + rate * max(0, time - onset)`` with the best onset.
+    """Per station, the least-squares line ``y = offset + rate * h`` for the best ``h = max(0, time - onset)``.
 
     Every sum that a candidate onset needs runs over the days after it, so one backward pass serves them all.
     """
@@ -91,11 +92,12 @@ def _fit_onset(offsets: DataFrame) -> DataFrame:
     sum_hy = F.sum(onset * y).over(later) - onset * F.sum(y).over(later)
     covariation = sum_hy - sum_h * sum_y / n
     rate = F.try_divide(covariation, sum_hh - sum_h * sum_h / n)
+    explained = F.try_divide(rate * covariation, n * F.var_pop(y).over(station))
     candidates = offsets.select(
         *DAY_KEY,
         "gain",
         n.alias("day_count"),
-        F.least(F.zeroifnull(F.try_divide(rate * covariation, n * F.var_pop(y).over(station))), F.lit(1.0)).alias("fit"),
+        F.least(F.zeroifnull(explained), F.lit(1.0)).alias("fit"),
         ((sum_y - rate * sum_h) / n).alias("offset_m"),
         rate.alias("drift_m_per_day"),
         (rate * (F.max(onset).over(station) - onset)).alias("drift_m"),

@@ -37,6 +37,7 @@ WHERE day(obs_day) % 5 = 0 GROUP BY ALL"""
 CLIMATE_STATION_MEANS = f"""
 SELECT ec_station_id, count(*) AS day_count, avg(max_temp) AS avg_max_temp, avg(min_temp) AS avg_min_temp,
        avg(total_precip) AS avg_precip
-FROM (SELECT ec_station_id, obs_day, {t.each("max(@) FILTER (isfinite(@)) AS @", ["max_temp", "min_temp", "total_precip"])}
+FROM (SELECT ec_station_id, obs_day,
+             {t.each("max(@) FILTER (isfinite(@)) AS @", ["max_temp", "min_temp", "total_precip"])}
       FROM {t.CLIMATE_ROWS} GROUP BY ALL)
 WHERE COLUMNS(*) IS NOT NULL GROUP BY ec_station_id HAVING day_count >= 20"""

@@ -4,7 +4,7 @@ The model is a table of revision rates by publication status, symbol and kind of
 towards the rate of its status and symbol, and a rare one of those towards the overall rate.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.functions.values import number
@@ -51,11 +51,13 @@ def first_loads(flows: DataFrame) -> DataFrame:
 
 def fit_revision_rates(training: DataFrame) -> DataFrame:
     """The ``risk`` at three levels of ``detail``: 0 overall, 1 by status and symbol, 2 also by kind of value."""
-    cells = materialise(training.groupBy(*_MARKS, "kind").agg(F.count("*").alias("days"), F.count_if("revised").alias("hits")))
-    overall = cells.selectExpr("0 AS detail", "(coalesce(sum(hits), 0) + 1) / (coalesce(sum(days), 0) + 2) AS risk")
+    counts = [F.count("*").alias("days"), F.count_if("revised").alias("hits")]
+    cells = materialise(training.groupBy(*_MARKS, "kind").agg(*counts))
+    overall = cells.selectExpr("(coalesce(sum(hits), 0) + 1) / (coalesce(sum(days), 0) + 2) AS risk")
     by_marks = cells.groupBy(*_MARKS).agg(_shrunk(F.sum("hits"), F.sum("days"), F.lit(overall.first().risk)))
-    by_kind = lookup(cells, by_marks, _MARKS).select(*_MARKS, "kind", _shrunk(F.col("hits"), F.col("days"), F.col("risk")))
-    return union_all([overall, by_marks.withColumn("detail", F.lit(1)), by_kind.withColumn("detail", F.lit(2))])
+    own_rate = _shrunk(F.col("hits"), F.col("days"), F.col("risk"))
+    by_kind = lookup(cells, by_marks, _MARKS).select(*_MARKS, "kind", own_rate)
+    return union_all(rates.withColumn("detail", F.lit(n)) for n, rates in enumerate([overall, by_marks, by_kind]))
 
 
 def _shrunk(hits: Column, days: Column, prior: Column) -> Column:
@@ -71,14 +73,18 @@ def with_revision_risk(days: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """One row with ``auc``: the chance that a revised day has a higher risk than an unrevised one, ties counting half."""
+    """One row with ``auc``: the chance that a revised day outranks an unrevised one, ties counting half."""
     steps = scored.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
         F.count_if("revised").alias("revised"), F.count_if(~F.col("revised")).alias("unrevised")
     )
-    # The single window holds one row per step, however many days there are.
-    outranked = F.sum("unrevised").over(Window.orderBy("step")) - F.col("unrevised") / 2
-    return steps.withColumn("outranked", outranked).selectExpr(
+    # The list holds one entry per step, however many days there are.
+    pairs_won = """reduce(
+        sort_array(collect_list(struct(step, revised, unrevised))),
+        struct(0D AS below, 0D AS won),
+        (so_far, s) -> struct(so_far.below + s.unrevised, so_far.won + s.revised * (so_far.below + s.unrevised / 2))
+    ).won"""
+    return steps.selectExpr(
         "sum(revised) AS revised_days",
         "sum(unrevised) AS unrevised_days",
-        "try_divide(sum(revised * outranked), double(sum(revised)) * sum(unrevised)) AS auc",
+        f"try_divide({pairs_won}, double(sum(revised)) * sum(unrevised)) AS auc",
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsync.functions.values import is_plausible_temperature
 from obsync.models.fitting import fit_robust_lines, is_held_out, on_line
 from obsync.operators.reshape import long_to_wide
 from obsync.schemas import DAY_KEY
@@ -11,9 +12,6 @@ from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import read_table
 from obsync.specs import LOGGER
 
-# Readings beyond this many degrees either way are fault codes.
-_PLAUSIBLE_DEGREES = 60
-
 
 def estimate_water_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the water temperature of days on which only the air sensor reported, and of held-out days.
@@ -22,7 +20,7 @@ def estimate_water_temperature(spark: SparkSession, data_dir: str, out_dir: str
     """
     out = Workspace(spark, out_dir)
     readings = LOGGER.keyed(read_table(spark, data_dir, "logger_readings")).dropna(subset=DAY_KEY)
-    plausible = readings.where(F.col("obs_value").between(-_PLAUSIBLE_DEGREES, _PLAUSIBLE_DEGREES))
+    plausible = readings.where(is_plausible_temperature("obs_value"))
     days = long_to_wide(plausible, DAY_KEY, ["air_temperature", "water_temperature"])
     days = materialise(days.where("air_temperature IS NOT NULL")).withColumn("held_out", is_held_out())
 

@@ -58,7 +58,8 @@ def _jump(walks: DataFrame, stretches: DataFrame) -> DataFrame:
     """
     moving = F.expr(f"outcome IS NULL OR outcome = '{LOOP}'")
     # A walk that has ended looks up its own node and ignores the answer; a shared null key would be a hot one.
-    joined = walks.withColumn("at", F.when(moving, F.col("next")).otherwise(F.col("node"))).join(stretches, "at", "left")
+    position = F.when(moving, F.col("next")).otherwise(F.col("node"))
+    joined = walks.withColumn("at", position).join(stretches, "at", "left")
     return joined.withColumn("ahead", F.when(moving, F.col("ahead"))).selectExpr(
         "node",
         "if(ahead IS NULL, next, ahead.next) AS next",

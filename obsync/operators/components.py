@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsync.sinks.scratch import materialise
@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialise(edges.where("a != b").distinct())
         if edges.isEmpty():
             break
-        own, neighbour = (F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in "ab")
-        step = materialise(edges.groupBy("a").agg(F.min(F.least(own, neighbour))["node"]).toDF("node", "parent"))
+        first = F.min(F.least(_ranked("a", seed), _ranked("b", seed)))
+        step = materialise(edges.groupBy("a").agg(first["node"]).toDF("node", "parent"))
         steps.append(step)
         edges = edges.join(step.toDF("a", "parent_a"), "a").join(step.toDF("b", "parent_b"), "b")
         edges = edges.selectExpr("parent_a AS a", "parent_b AS b")
@@ -30,3 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         inherited = step.join(labels.toDF("parent", "component"), "parent", "left")
         labels = inherited.select("node", F.coalesce("component", "parent").alias("component"))
     return labels
+
+
+def _ranked(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("node"))

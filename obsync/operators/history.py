@@ -41,7 +41,11 @@ def version_history(loads: DataFrame, keys: Sequence[str], values: Sequence[str]
 
 
 def _across_minutes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and minute: 1 if its first load only repeats the one before, the versions before it and the next after."""
+    """How each minute of a key connects to the others.
+
+    ``carried_over`` is 1 if its first load only repeats the one before. ``earlier_versions`` counts the versions of
+    earlier minutes, and ``later_change`` is the start of the first version of a later one.
+    """
     minutes = changes.groupBy(*keys, "minute").agg(
         F.count("*").alias("changes"),
         F.min(F.struct("loaded_at", "next_change", "content")).alias("first"),

@@ -50,10 +50,11 @@ def distributed_median(rows: DataFrame, keys: Sequence[str], value: Column) -> D
         F.max("value").alias("high"),
         (F.min("value") == F.max("value")).alias("settled"),
     )
+    middle = F.expr("if(low = high, low, low / 2 + high / 2) AS median")
     medians = []
     while True:
         bounds = materialise(bounds)
-        medians.append(bounds.where("settled").select(*keys, F.expr("if(low = high, low, low / 2 + high / 2) AS median")))
+        medians.append(bounds.where("settled").select(*keys, middle))
         unsettled = bounds.where("NOT settled")
         if unsettled.isEmpty():
             return union_all(medians)

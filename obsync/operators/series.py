@@ -29,7 +29,7 @@ def day_coverage(rows: DataFrame, series: Sequence[str]) -> DataFrame:
 
 
 def gaps_between(rows: DataFrame, series: Sequence[str]) -> DataFrame:
-    """``gap_start``, ``gap_end`` and ``gap_days`` of each stretch of days that a series lacks between two that it has."""
+    """``gap_start``, ``gap_end`` and ``gap_days`` of each stretch of days missing from within a series."""
     # Days with both neighbours present cannot border a gap, and never become rows.
     border_bits = f"filter(sequence(0, {_BLOCK_DAYS - 1}), i -> getbit(days & ~((days << 1) & (days >>> 1)), i) = 1)"
     borders = _day_blocks(rows, series).selectExpr("*", f"explode({border_bits}) AS bit").selectExpr(

@@ -26,7 +26,7 @@ def _unless_empty(rows: DataFrame) -> DataFrame | None:
 
 
 def full_join_in_blocks(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 1_000, spread: str = ROW_POSITION
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 250, spread: str = ROW_POSITION
 ) -> DataFrame:
     """``full_join`` with hot keys spread over many tasks; adaptive execution cannot split full outer joins.
 

@@ -24,8 +24,8 @@ def nearest_within(
 ) -> DataFrame:
     """For each origin position with a target in reach, the nearest ``target`` and its ``distance_m``.
 
-    Both sides have ``latitude`` and ``longitude``. Ties go to the lowest ``target``. With ``per``, the nearest target is
-    found for each value of those target columns.
+    Both sides have ``latitude`` and ``longitude``. Ties go to the lowest ``target``. With ``per``, the nearest target
+    is found for each value of those target columns.
 
     An origin looks at the cubic grid cells that its radius touches, and measures the distance to the targets in them.
     A cell with more than ``cell_targets`` is split instead, and the origin follows only the parts that can hold its

@@ -1,5 +1,8 @@
 """Comparing listed stations with the service's station records."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +72,7 @@ def match_stations(entries: DataFrame, stored: DataFrame, sources: tuple[Source,
     return listed.join(records, STATION_KEY, "left").fillna({"is_stored": False})
 
 
-def apply_source(matches: DataFrame, source: Source) -> DataFrame:
+def apply_source(matches: DataFrame, source: Source, null_equal: bool = False) -> DataFrame:
     """``match_stations`` rows as one source's sync leaves them, with its decision in ``<source>_op``.
 
     A new record gets no status; the service takes one only by update, which the next sync then sends.
@@ -79,7 +82,7 @@ def apply_source(matches: DataFrame, source: Source) -> DataFrame:
     def set_by(ops: list[str], name: str, value: Column | str | int) -> Column:
         return F.when(op.isin(ops), value).otherwise(F.col(name))
 
-    return matches.withColumn(f"{source.name}_op", _decide(entry)).withColumns(
+    return matches.withColumn(f"{source.name}_op", _decide(entry, null_equal)).withColumns(
         {
             "is_stored": set_by([CREATE], "is_stored", True),
             "owner_code": set_by([CREATE], "owner_code", source.owner_code),
@@ -91,19 +94,23 @@ def apply_source(matches: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def _decide(entry: Column) -> Column:
-    """Names never matter, and a status or coordinate that is missing on either side counts as a difference."""
-    agrees = (
-        (entry["status"] == F.col("monitoring_status"))
-        & (entry["latitude"] == rounded("latitude"))
-        & (entry["longitude"] == rounded("longitude"))
-    )
+def _decide(entry: Column, null_equal: bool) -> Column:
+    stored = {"status": F.col("monitoring_status"), **{name: rounded(name) for name in POSITION}}
+    same = [entry[name].eqNullSafe(value) if null_equal else entry[name] == value for name, value in stored.items()]
+    agrees = reduce(and_, same)
     return F.when(entry.isNotNull(), F.when(~F.col("is_stored"), CREATE).when(agrees, UNCHANGED).otherwise(UPDATE))
 
 
-def classify_stations(stations: DataFrame, stored: DataFrame, source: Source, run_year: int) -> DataFrame:
-    """For each station of a prepared list: 'create', 'update' or 'unchanged', and the record to send."""
-    synced = apply_source(match_stations(first_entries(stations, source, run_year), stored, (source,)), source)
+def classify_stations(
+    stations: DataFrame, stored: DataFrame, source: Source, run_year: int, null_equal: bool = False
+) -> DataFrame:
+    """For each station of a prepared list: 'create', 'update' or 'unchanged', and the record to send.
+
+    Names never matter. A status or coordinate that is missing on either side counts as a difference, so such a
+    station is updated every night; with ``null_equal``, one that is missing on both sides does not.
+    """
+    matches = match_stations(first_entries(stations, source, run_year), stored, (source,))
+    synced = apply_source(matches, source, null_equal)
     return comparable(synced, POSITION).select(
         "station_id",
         F.col(f"{source.name}_op").alias("op"),

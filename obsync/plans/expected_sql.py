@@ -31,7 +31,8 @@ SELECT * REPLACE ({t.each(t.number("@") + " AS @", CLIMATE_MEASURES)})
 FROM climate_daily WHERE datetime::DATE {t.NIGHTLY}"""
 
 EXPORT_GAUGE_DAILY = f"""
-SELECT station_id AS station_number, obs_day, flow, level, pub_status FROM {t.DAILY["gauge"]} WHERE obs_day {t.NIGHTLY}"""
+SELECT station_id AS station_number, obs_day, flow, level, pub_status
+FROM {t.DAILY["gauge"]} WHERE obs_day {t.NIGHTLY}"""
 
 GATHER_ALL_SOURCES = t.union(
     f"""SELECT '{name}' AS export_name, {step_no} AS step_no, count(*) AS row_count,
@@ -87,7 +88,8 @@ def _station_syncs(sources: list[str]) -> str:
                 {t.each("if(d.op IS NULL, r.@, d.@) AS @", ["monitoring_status", "longitude", "latitude"])},
                 if(d.op IS NOT NULL AND r.op = 'kept', 'updated', r.op) AS op)
             FROM table_{n - 1} r LEFT JOIN (SELECT * FROM decisions_{n} WHERE op = 'update') d
-              ON r.station_id = d.station_id AND r.monitoring_type = d.monitoring_type AND r.id IS NOT DISTINCT FROM d.id
+              ON r.station_id = d.station_id AND r.monitoring_type = d.monitoring_type
+                 AND r.id IS NOT DISTINCT FROM d.id
             UNION ALL BY NAME
             SELECT * REPLACE ('created' AS op) FROM (SELECT * FROM decisions_{n} WHERE op = 'create'))""")
     return ", ".join(steps)
@@ -111,7 +113,8 @@ WHERE night <= 1 + (EXISTS (SELECT * EXCLUDE (op) FROM table_3 EXCEPT SELECT * E
 GROUP BY source, station_id"""
 
 SYNC_LOGGER_OBSERVATIONS = f"""
-SELECT station_id AS station_number, station_name, obs_day, {_LOGGER_MEASURES}, op, record_id FROM {t.synced("logger")}"""
+SELECT station_id AS station_number, station_name, obs_day, {_LOGGER_MEASURES}, op, record_id
+FROM {t.synced("logger")}"""
 
 SYNC_CLIMATE_OBSERVATIONS = f"""
 SELECT ec_station_id, obs_day, {", ".join(CLIMATE_FIELDS)}, op, record_id FROM {t.synced("climate")}"""
@@ -119,11 +122,9 @@ SELECT ec_station_id, obs_day, {", ".join(CLIMATE_FIELDS)}, op, record_id FROM {
 SYNC_GAUGE_OBSERVATIONS = f"""
 SELECT station_id AS station_number, obs_day, flow, level, pub_status, op, record_id FROM {t.synced("gauge")}"""
 
-_ALL_DECISIONS = t.union(
-    [
-        *(f"SELECT '{s}' AS source, 'station' AS kind, op FROM ({_station_decisions(s, 'stored_stations')})" for s in t.FIELDS),
-        f"SELECT source, 'observation', op FROM {t.all_synced()}",
-    ]
+_STATION_DECISIONS = t.union(
+    f"SELECT '{source}' AS source, 'station' AS kind, op FROM ({_station_decisions(source, 'stored_stations')})"
+    for source in t.FIELDS
 )
 
 SYNC_ALL_SOURCES = f"""
@@ -131,7 +132,8 @@ SELECT source, kind, op, count(d.op) AS row_count
 FROM (SELECT unnest(['logger', 'climate', 'gauge']) AS source, kind, op
       FROM (VALUES ('station', 'create'), ('station', 'update'), ('station', 'unchanged'),
                    ('observation', 'add'), ('observation', 'update'), ('observation', 'unchanged')) kinds(kind, op))
-LEFT JOIN ({_ALL_DECISIONS}) d USING (source, kind, op)
+LEFT JOIN ({_STATION_DECISIONS} UNION ALL SELECT source, 'observation', op FROM {t.all_synced()}) d
+     USING (source, kind, op)
 GROUP BY source, kind, op"""
 
 BACKFILL_ALL_HISTORY = f"""
@@ -144,7 +146,8 @@ FROM (SELECT *, obs_day - (dense_rank() OVER (PARTITION BY source, station_id OR
 GROUP BY source, station_id, island"""
 
 _STORED_COUNTS = t.union(
-    f"SELECT '{source}' AS source, station_id, count(*) AS records FROM {records} WHERE obs_day {t.WIDENED} GROUP BY ALL"
+    f"""SELECT '{source}' AS source, station_id, count(*) AS records
+        FROM {records} WHERE obs_day {t.WIDENED} GROUP BY ALL"""
     for source, records in t.RECORDS_OF.items()
 )
 
@@ -164,20 +167,21 @@ def _posted(source: str, leading: str, constants: str) -> str:
 
 
 _NAME = f"coalesce({t.text('station_name')}, '') AS location_name"
-POST_LOGGER_ADDS = _posted("logger", f"{_NAME}, obs_day AS datetime", "9 AS owner_code, '' AS comments, true AS published")
-POST_CLIMATE_ADDS = _posted("climate", f"obs_day AS datetime, {_NAME}", "8 AS owner_code, '' AS comments, true AS published")
+_PUBLISHED = "'' AS comments, true AS published"
+POST_LOGGER_ADDS = _posted("logger", f"{_NAME}, obs_day AS datetime", f"9 AS owner_code, {_PUBLISHED}")
+POST_CLIMATE_ADDS = _posted("climate", f"obs_day AS datetime, {_NAME}", f"8 AS owner_code, {_PUBLISHED}")
 POST_GAUGE_ADDS = _posted("gauge", "obs_day AS datetime", "7 AS owner_code, '' AS comments")
 
 
-def _stored_values(source: str) -> dict[str, str | None]:
-    """Each value of the source's stored table, with the column of the incoming row ``i`` that replaces it, if any."""
+def _stored_values(source: str) -> list[tuple[str, str, str | None]]:
+    """Each field of the source's stored table, its value in the record ``r``, and that of the incoming row ``i``."""
     incoming = {field: t.as_sent(f"i.{column}") for column, field in t.FIELDS[source].items()}
     fields = CLIMATE_FIELDS.values() if source == "climate" else WATER_FIELDS
-    return {field: incoming.get(field) for field in (*fields, "published")}
+    return [(field, t.without_nan(f"r.{field}"), incoming.get(field)) for field in (*fields, "published")]
 
 
 def _updates(source: str) -> str:
-    values = ", ".join(f"{new or t.without_nan(f'r.{field}')} AS {field}" for field, new in _stored_values(source).items())
+    values = ", ".join(f"{new or old} AS {field}" for field, old, new in _stored_values(source))
     return f"""SELECT r.id, r.station_id, r.location_name, r.datetime, {values}, r.owner_code, r.comments
                FROM {t.synced(source)} i JOIN {t.RECORDS_OF[source]} r ON r.id = i.record_id"""
 
@@ -188,9 +192,8 @@ BUILD_GAUGE_UPDATES = _updates("gauge")
 
 
 def _upserted(source: str, daily: str, owner_code: int) -> str:
-    old = {field: t.without_nan(f"r.{field}") for field in _stored_values(source)}
-    merged = [f"if(i.op IS NULL, {old[field]}, {new or old[field]}) AS {field}" for field, new in _stored_values(source).items()]
-    added = [new or ("true" if field == "published" else "NULL") for field, new in _stored_values(source).items()]
+    merged = [f"if(i.op IS NULL, {old}, {new or old}) AS {field}" for field, old, new in _stored_values(source)]
+    added = [new or ("true" if field == "published" else "NULL") for field, _, new in _stored_values(source)]
     return f"""
     WITH incoming AS MATERIALIZED {t.synced(source, daily=daily)}
     SELECT r.id, r.station_id, r.obs_day, {", ".join(merged)}, r.owner_code, r.comments,
@@ -283,7 +286,8 @@ _CHECKED_LINES = f"""(
 
 LOAD_DAILY_CSV = f"""
 SELECT file_name, line_no, station_number, station_name, obs_day, {t.each("try_cast(@ AS DOUBLE) AS @", LOGGER_FIELDS)}
-FROM (SELECT *, station_number AS station_id FROM {_CHECKED_LINES}) WHERE verdict = 'good_lines' AND {t.listed("logger")}"""
+FROM (SELECT *, station_number AS station_id FROM {_CHECKED_LINES})
+WHERE verdict = 'good_lines' AND {t.listed("logger")}"""
 
 VALIDATE_DAILY_CSV = f"""
 SELECT file_name,
@@ -343,6 +347,7 @@ walk AS (
     SELECT first_url, next_url, list_append(visited, page_url), record_count + records
     FROM walk JOIN links ON page_url = ahead WHERE NOT list_contains(visited, ahead))
 SELECT first_url,
-       CASE WHEN ahead IS NULL THEN 'complete' WHEN list_contains(visited, ahead) THEN 'loop' ELSE 'broken' END AS outcome,
+       CASE WHEN ahead IS NULL THEN 'complete' WHEN list_contains(visited, ahead) THEN 'loop'
+            ELSE 'broken' END AS outcome,
        len(visited) AS page_count, record_count, visited[-1] AS last_url
 FROM walk {t.newest_by("first_url", ["len(visited)"])}"""

@@ -82,9 +82,8 @@ def _day_by_day(requests: DataFrame, days: DayRange) -> DataFrame:
 
 def _request_url(first_day: Column, last_day: Column) -> Column:
     route = F.create_map(*[F.lit(text) for entry in ROUTES.items() for text in entry])[F.col("table_name")]
-    period = F.format_string(
-        "start_date=%sT00:00:00Z&end_date=%sT00:00:00Z", first_day.cast("string"), F.date_add(last_day, 1).cast("string")
-    )
+    bounds = first_day.cast("string"), F.date_add(last_day, 1).cast("string")
+    period = F.format_string("start_date=%sT00:00:00Z&end_date=%sT00:00:00Z", *bounds)
     of_type = F.format_string("monitoring_type=%s", "monitoring_type")
     narrowing = F.when(F.col("table_name") == "stored_stations", of_type).otherwise(period)
     return F.format_string("%s?station_id=%s&%s", route, F.url_encode("station_id"), narrowing)

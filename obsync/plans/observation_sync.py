@@ -73,7 +73,7 @@ def station_change_counts(
 
 
 def write_changes(classified: DataFrame, records: DataFrame, source: Source, out: Workspace, run: Run) -> DataFrame:
-    """Write classified rows and all that follows from them. ``records`` are the keyed records they were compared with."""
+    """Write classified rows and all that follows from them, given the keyed records they were compared with."""
     decisions = observation_decisions(out, source, run).replace(classified)
     report = out.table("changes", source.name, run.folder, "station_counts")
     together(

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.operators.changes import new_record_defaults
-from obsync.operators.keyed import labelled, last_per_key, lookup, union_all
+from obsync.operators.keyed import labelled, last_per_key, lookup
 from obsync.operators.stations import CREATE, UPDATE
 from obsync.plans.observation_sync import record_updates
 from obsync.plans.posting import upload_columns
 from obsync.plans.station_sync import station_changes
 from obsync.runs import DEFAULT_RUN, Run
+from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.staging import StagingArea, folder_name
 from obsync.sinks.tables import Table
@@ -55,43 +56,58 @@ def outbox(out: Workspace, run: Run) -> DataFrame:
     Several changes can aim at one ``target``. As if they were applied in the nightly order, the first source creates
     a station and the last update of a record is the one that stays.
     """
-    calls = labelled("source", {source.name: _calls(source, position, out, run) for position, source in enumerate(SOURCES)})
+    calls = labelled("source", for_each(out.spark, SOURCES, lambda source: _calls(source, out, run)))
     # A record may be put again with other values, but nothing is ever posted twice.
     identity = F.concat_ws(" ", F.lit(run.folder), "target", F.when(F.col("method") == "PUT", F.col("body")))
     return last_per_key(calls, ["target"], ["precedence", "body"]).withColumn("call_id", F.sha2(identity, 256))
 
 
-def _calls(source: Source, position: int, out: Workspace, run: Run) -> DataFrame:
-    stations, records = ROUTES["stored_stations"], ROUTES[source.stored_table]
-
-    def station(folder: Column | str) -> Column:
-        return F.concat_ws("/", F.lit(source.monitoring_type), folder)
-
-    def posts(rows: DataFrame, kind: str, url: str, target: Column, body: Column, owner: Column) -> DataFrame:
-        columns = rows.select(F.lit(kind), F.lit("POST"), F.lit(url), target, body, F.lit(-position), owner)
-        return columns.toDF("kind", "method", "url", "target", "body", "precedence", "station")
-
-    def puts(rows: DataFrame, kind: str, route: str) -> DataFrame:
-        url = F.format_string(f"{route}%d/", "id")
-        columns = rows.select(F.lit(kind), F.lit("PUT"), url, url, _as_json(rows), F.lit(position))
-        return columns.toDF("kind", "method", "url", "target", "body", "precedence")
-
-    creates = station_changes(out, source, run, CREATE).read().drop("id", "monitoring_status")
-    created = station(folder_name(F.col("station_id")))
-    files = StagingArea(out, source, run).read_files()
-    file_target = F.concat_ws("/", F.lit(source.name), "folder", "file_no")
-    return union_all(
-        [
-            posts(creates, STATION_CREATE, stations, created, _as_json(creates), created),
-            puts(station_changes(out, source, run, UPDATE).read(), STATION_UPDATE, stations),
-            puts(record_updates(out, source, run).read(), RECORD_UPDATE, records),
-            posts(files, FILE_UPLOAD, f"{records}uploads/", file_target, _upload_body(source), station("folder")),
-        ]
+def _calls(source: Source, out: Workspace, run: Run) -> DataFrame:
+    calls = {
+        STATION_CREATE: _creations(station_changes(out, source, run, CREATE).read(), source),
+        STATION_UPDATE: _updates(station_changes(out, source, run, UPDATE).read(), ROUTES["stored_stations"]),
+        RECORD_UPDATE: _updates(record_updates(out, source, run).read(), ROUTES[source.stored_table]),
+        FILE_UPLOAD: _uploads(StagingArea(out, source, run).read_files(), source),
+    }
+    position = SOURCES.index(source)
+    precedence = F.when(F.col("method") == "POST", -position).otherwise(position)
+    return labelled("kind", calls).withColumn("precedence", precedence)
+
+
+def _creations(stations: DataFrame, source: Source) -> DataFrame:
+    station = _station(source, folder_name(F.col("station_id")))
+    return stations.select(
+        F.lit("POST").alias("method"),
+        F.lit(ROUTES["stored_stations"]).alias("url"),
+        _as_json(stations.drop("id", "monitoring_status").columns).alias("body"),
+        station.alias("target"),
+        station.alias("station"),
     )
 
 
-def _as_json(rows: DataFrame) -> Column:
-    fields = ", ".join(f"{name} AS {JSON_NAMES.get(name, name)}" for name in rows.columns)
+def _updates(records: DataFrame, route: str) -> DataFrame:
+    url = F.format_string(f"{route}%d/", "id")
+    body = _as_json(records.columns)
+    return records.select(F.lit("PUT").alias("method"), url.alias("url"), body.alias("body"), url.alias("target"))
+
+
+def _uploads(files: DataFrame, source: Source) -> DataFrame:
+    return files.select(
+        F.lit("POST").alias("method"),
+        F.lit(f"{ROUTES[source.stored_table]}uploads/").alias("url"),
+        _upload_body(source).alias("body"),
+        F.concat_ws("/", F.lit(source.name), "folder", "file_no").alias("target"),
+        _station(source, F.col("folder")).alias("station"),
+    )
+
+
+def _station(source: Source, folder: Column) -> Column:
+    """What ties a staged file to the creation of its station."""
+    return F.concat_ws("/", F.lit(source.monitoring_type), folder)
+
+
+def _as_json(columns: list[str]) -> Column:
+    fields = ", ".join(f"{name} AS {JSON_NAMES.get(name, name)}" for name in columns)
     return F.to_json(F.expr(f"struct({fields})"), {"ignoreNullFields": "false"})
 
 

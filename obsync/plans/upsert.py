@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from obsync.functions.dates import written_day
 from obsync.operators.changes import classify_days, clean_incoming, incoming_rows, merge_records
 from obsync.operators.cleaning import nan_to_null
-from obsync.operators.keyed import last_per_key
+from obsync.operators.keyed import last_per_key, union_all
 from obsync.operators.reshape import current_gauge_days, long_to_wide
 from obsync.operators.stations import UNCHANGED
 from obsync.operators.stored import keyed_records
-from obsync.runs import ALL_DAYS, DEFAULT_RUN, Run
+from obsync.runs import DEFAULT_RUN, Run
 from obsync.schemas import DAY_KEY, LOGGER_MEASURES, TABLES
 from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import DatedTable
@@ -56,15 +56,16 @@ def upsert_gauge_records(
 def upsert_records(incoming: DataFrame, tables: Tables, source: Source, out: Workspace, run: Run) -> DataFrame:
     """Merge cleaned rows of the run's days, one per station and day, into the source's stored table."""
     target = DatedTable(out.spark, out.path(source.stored_table), written_day("datetime"))
+    stored = target.read_days(run.days) if target.exists() else tables[source.stored_table]
+    records = keyed_records(stored, run.days)
+    changes = materialise(classify_days(incoming, records, source).where(F.col("op") != UNCHANGED))
+    merged = merge_records(records, changes, source)
     if target.exists():
-        stored, rewritten = target.read_days(run.days), run.days
+        target.replace_days(merged, run.days)
     else:
-        stored, rewritten = tables[source.stored_table], ALL_DAYS
-    classified = classify_days(incoming, keyed_records(stored, run.days), source)
-    changes = materialise(classified.where(F.col("op") != UNCHANGED))
-    target.replace_days(merge_records(keyed_records(stored), changes, source), rewritten)
+        target.replace(union_all([merged, stored.where(~run.days.covers(written_day("datetime")))]))
 
     fields = [name for name in TABLES[source.stored_table].names if name not in ("id", "station", "datetime")]
-    # Records outside the range still carry the op of the last merge that covered them.
+    # Records outside the range still carry the op of the last merge that covered them, if any did.
     op = F.when(run.days.covers("obs_day"), F.col("op")).otherwise("kept")
     return nan_to_null(keyed_records(target.read()).select("id", *DAY_KEY, *fields, op.alias("op")))

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.functions.dates import month_start
@@ -62,12 +62,12 @@ def widen_all_parameters(spark: SparkSession, data_dir: str, out_dir: str | None
     readings = measured(read_table(spark, data_dir, "logger_readings").where(F.col("param") != EXCLUDED_PARAM))
     measures = _distinct_measures(readings)
 
-    # A cell is null if the measure was not sent, and NaN if it was sent without a value.
+    def sent_value(measure: str) -> Column:
+        """Null if the measure was not sent, and NaN if it was sent without a value."""
+        return F.when(F.bool_or(F.col("measure") == measure), F.coalesce(F.max(value_of(measure)), F.lit(math.nan)))
+
     cells = {f"cell_{position}": measure for position, measure in enumerate(measures)}
-    pivoted = [
-        F.when(F.bool_or(F.col("measure") == measure), F.coalesce(F.max(value_of(measure)), F.lit(math.nan))).alias(cell)
-        for cell, measure in cells.items()
-    ]
+    pivoted = [sent_value(measure).alias(cell) for cell, measure in cells.items()]
     rows = materialise(readings.groupBy(*key).agg(*pivoted) if pivoted else readings.select(key))
 
     # No measure has a space in its name, so this keeps one that is named like a key column apart from it.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
+    """A new path under ``<spark.checkpoint.dir>/obsync/<application id>``. Only local sessions may lack that."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -15,7 +15,7 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="obsync-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/obsync-{uuid4().hex}"
+    return f"{shared.rstrip('/')}/obsync/{context.applicationId}/{uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:

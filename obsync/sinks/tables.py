@@ -64,7 +64,8 @@ class Table:
     def superseded(self) -> list[str]:
         """Version folders without current rows: replaced ones, and those of writes that have not finished."""
         current = {folder.split("/")[0] for folder in self._folders}
-        return [f"{self._files.root}/{name}" for name in self._files.names() if name not in current]
+        versions = [name for name in self._files.names() if name.startswith("version=")]
+        return [f"{self._files.root}/{name}" for name in versions if name not in current]
 
     def read(self) -> DataFrame:
         return self._read(self._folders)
@@ -186,4 +187,5 @@ class MergedTable(Table):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).where("false")
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(columns).where("false")

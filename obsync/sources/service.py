@@ -53,12 +53,13 @@ class Reply(NamedTuple):
 
     @property
     def is_worth_retrying(self) -> bool:
-        return self.status in (NO_REPLY, HTTPStatus.TOO_MANY_REQUESTS) or self.status >= HTTPStatus.INTERNAL_SERVER_ERROR
+        is_server_error = self.status >= HTTPStatus.INTERNAL_SERVER_ERROR
+        return is_server_error or self.status in (NO_REPLY, HTTPStatus.TOO_MANY_REQUESTS)
 
 
 @dataclass
 class HttpTransport:
-    """``credentials`` holds ``username``, ``password``, ``client_id`` and ``client_secret``. Each task signs in once."""
+    """Signs in once per task with ``credentials``: ``username``, ``password``, ``client_id``, ``client_secret``."""
 
     base_url: str
     credentials: Mapping[str, str] = field(repr=False)

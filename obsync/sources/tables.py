@@ -2,11 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from obsync.functions.csv_fields import unless_null_marker
+from obsync.functions.values import quoted
 from obsync.schemas import TABLES
 from obsync.sinks.files import Files
-from obsync.sinks.tables import Table, no_rows
+from obsync.sinks.tables import CSV_OPTIONS, Table, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -28,20 +32,41 @@ class Inputs(dict[str, DataFrame]):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open the table ``name`` that a job wrote into the folder or, failing that, the file or folder ``name.parquet``."""
-    written = Table(spark, f"{data_dir}/{name}")
-    return conform(written.read() if written.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    """Open an input: the table ``name`` that a job wrote, else the file or folder ``name.parquet`` or ``name.csv``."""
+    folder, path = Files(spark, data_dir), f"{data_dir}/{name}"
+    if folder.exists(name):
+        return conform(Table(spark, path).read(), name)
+    if not folder.exists(f"{name}.parquet") and folder.exists(f"{name}.csv"):
+        return read_csv_typed(spark, f"{path}.csv", TABLES[name])
+    return conform(spark.read.parquet(f"{path}.parquet"), name)
 
 
 def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table``, or no rows if the table is absent. A table that is present but unusable is still an error."""
     folder = Files(spark, data_dir)
-    if folder.exists(name) or folder.exists(f"{name}.parquet"):
+    if any(folder.exists(name + ending) for ending in ("", ".parquet", ".csv")):
         return read_table(spark, data_dir, name)
     log.warning("there is no %s in %s; going on without rows", name, data_dir)
     return no_rows(spark, TABLES[name])
 
 
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV files that share one header, with columns found by name and types declared, never guessed.
+
+    The usual markers for a missing value become null. Any other field that is not of its type fails the job.
+    """
+    any_line_end = {option: value for option, value in CSV_OPTIONS.items() if option != "lineSep"}
+    texts = spark.read.options(**any_line_end).csv(path)
+    _require_columns(texts, schema, path)
+
+    def typed(field: StructField) -> Column:
+        text = unless_null_marker(F.col(quoted(field.name)))
+        complaint = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text)
+        return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), F.raise_error(complaint)))
+
+    return texts.select([typed(field).alias(field.name) for field in schema])
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """The declared columns of a table, with their declared types. Types that cannot be converted safely raise.
 
@@ -49,14 +74,18 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     write over stored values.
     """
     declared, types = TABLES[name], dict(rows.dtypes)
-    missing = [column for column in declared.names if column not in types]
-    if missing:
-        raise SchemaError(f"{name} lacks the declared columns {', '.join(missing)}")
+    _require_columns(rows, declared, name)
     # ``to`` rebuilds every struct, after which Spark reads all of its fields. It is used only where it is needed.
     is_as_declared = all(types[field.name] == field.dataType.simpleString() for field in declared)
     return rows.selectExpr(*declared.names) if is_as_declared else rows.to(declared)
 
 
+def _require_columns(rows: DataFrame, declared: StructType, name: str) -> None:
+    present = set(rows.columns)
+    if missing := [column for column in declared.names if column not in present]:
+        raise SchemaError(f"{name} lacks the declared columns {', '.join(missing)}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """The Parquet files of ``name.parquet`` as a stream, each file once."""
     # A file stream wants a folder or a pattern, so a lone file is named by a pattern that matches only itself.

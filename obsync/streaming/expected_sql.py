@@ -5,7 +5,8 @@ from obsync.plans.expected_sql import LOAD_DAILY_CSV, READABLE_PAGES, page_recor
 from obsync.schemas import LOGGER_FIELDS, WATER_FIELDS
 
 STREAM_LOGGER_DAILY = f"""
-SELECT * FROM {t.logger_days("station_number, obs_day", ", count(*) AS reading_count, max(loaded_at) AS last_loaded_at")}
+SELECT *
+FROM {t.logger_days("station_number, obs_day", ", count(*) AS reading_count, max(loaded_at) AS last_loaded_at")}
 WHERE station_number IS NOT NULL AND obs_day IS NOT NULL"""
 
 STREAM_REPORTING_SPELLS = """
@@ -18,7 +19,8 @@ GROUP BY station_number, spell"""
 
 STREAM_DISTINCT_READINGS = f"SELECT DISTINCT station_number, obs_date, param, reading AS obs_value FROM {t.READINGS}"
 
-STREAM_GAUGE_DAILY = f"SELECT station_id AS station_number, obs_day, flow, level, pub_status FROM {t.CURRENT_GAUGE_DAYS}"
+STREAM_GAUGE_DAILY = f"""
+SELECT station_id AS station_number, obs_day, flow, level, pub_status FROM {t.CURRENT_GAUGE_DAYS}"""
 
 STREAM_FLOW_UPSERT = f"""
 SELECT station_id AS station_number, obs_day, id AS record_id,

@@ -18,7 +18,8 @@ def stream_gauge_daily(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The two streams are merged rather than joined, so no row has to wait for a partner that may never come.
     """
-    flow, level = (GAUGE.keyed(stream_table(spark, data_dir, name, **pace.options)) for name in GAUGE.observation_tables)
+    flow = GAUGE.keyed(stream_table(spark, data_dir, "gauge_flow", **pace.options))
+    level = GAUGE.keyed(stream_table(spark, data_dir, "gauge_level", **pace.options))
     loads = merge_stream(gauge_loads(flow, level), newest_gauge_loads, Workspace(spark, out_dir), "gauge_daily", pace)
     return GAUGE.with_own_id(as_gauge_days(loads))
 

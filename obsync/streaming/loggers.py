@@ -20,7 +20,9 @@ from obsync.streaming.runner import DRAIN, Pace, merge_stream, run_stream, sized
 LONGEST_PAUSE = timedelta(hours=48)
 
 
-def stream_logger_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_logger_daily(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep ``logger_daily`` current: each measure's greatest value per logger and day, and the readings behind it."""
     readings = measured(_keyed_readings(spark, data_dir, pace), LOGGER_MEASURES).select(
         *DAY_KEY,
@@ -53,7 +55,7 @@ def stream_reporting_spells(
 def stream_distinct_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Append each reading to ``distinct_readings`` once, however much later it is sent again. Corrections get through."""
+    """Append each reading to ``distinct_readings`` once, however late its copies come. Corrections get through."""
     out = Workspace(spark, out_dir)
     identity = ["station_number", "obs_date", "param", "obs_value"]
     readings = nan_to_null(stream_table(spark, data_dir, "logger_readings", **pace.options).select(identity))

@@ -41,7 +41,9 @@ class Pace:
 DRAIN = Pace()
 
 
-def run_stream(stream: DataFrame, write: Callable[[DataFrame, int], None], out: Workspace, name: str, pace: Pace) -> None:
+def run_stream(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], out: Workspace, name: str, pace: Pace
+) -> None:
     """Hand each batch to ``write`` with its number, going on from where the stream of this name last stopped."""
     writer = stream.writeStream.foreachBatch(write).trigger(**pace.trigger)
     query = writer.option("checkpointLocation", out.path("checkpoints", name)).start()

@@ -45,6 +45,7 @@ CSV_VALUES = {
 }
 CSV_NUMBERS = ["1", "1.0", '"1.0000001"', "+2.5", "-.5e1", "3.", "", "", "", "NA", "#N/A N/A", "nan", "<NA>"] * 3
 CSV_NUMBERS += [" 1", "1d", "inf", '"1,5"']
+JSON_TIMES = ["2023-10-28", "2023-10-29T00:00:00Z", "2023-11-30T23:30:00-08:00", "2023-11-31", 20231101]
 JSON_VALUES = [1, 1.0, 1.0000001, 2.5, 1e-7, 12345678901234567890, None, None, "None", "1.0", True, [1], {"a": 1}]
 
 
@@ -98,8 +99,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     listed = [station for station in WATER_IDS if station not in ("unlisted", "7", "l1")] + [f"S{n}" for n in range(8)]
     end_dates = [datetime(2022, 12, 31, 23, 59, 59, 999999), datetime(2023, 1, 1), datetime(2024, 3, 10, 2, 30), None]
     logger_pools = {"station_id": listed, "station_name": NAMES, "site_info": NAMES, "end_date": end_dates, **sensors}
-    climate_pools = {"station_id": CLIMATE_NUMBERS + [20.0, 21.0, 22.0, 23.0], "station_name": NAMES, "wmo_id": WATER_IDS}
-    climate_pools |= {"dly_last_year": years, "hly_last_year": years, "elevation_m": NUMBERS}
+    climate_pools = {"station_id": CLIMATE_NUMBERS + [20.0, 21.0, 22.0, 23.0], "station_name": NAMES}
+    climate_pools |= {"wmo_id": WATER_IDS, "dly_last_year": years, "hly_last_year": years, "elevation_m": NUMBERS}
     gauge_statuses = ["ACTIVE", "ACTIVE-REALTIME", "Active-Realtime", "DISCONTINUED", None]
     gauge_pools = {"station_number": listed, "station_name": NAMES, "hyd_status": gauge_statuses, "datum_id": NUMBERS}
     stored_pools = {
@@ -149,17 +150,19 @@ def _pages(dice: random.Random) -> list[dict]:
     urls = [f"/page?cursor={n}" for n in range(40)]
 
     def result() -> object:
+        station = {"station_id": pick(["L1", "007", "G1", 7]), "location_name": pick(NAMES)}
         fields = {
             "id": pick([*range(60), "7", 7.5, None]),
-            "station": pick([{"station_id": pick(["L1", "007", "G1", 7]), "location_name": pick(NAMES)}] * 9 + [None, "L1"]),
-            "datetime": pick(["2023-10-28", "2023-10-29T00:00:00Z", "2023-11-30T23:30:00-08:00", "2023-11-31", 20231101]),
+            "station": pick([station] * 9 + [None, "L1"]),
+            "datetime": pick(JSON_TIMES),
             "published": pick([True, False, None, "true", 1]),
             **{field: pick(JSON_VALUES) for field in dice.sample(WATER_FIELDS, 2)},
         }
         return pick([dict(dice.sample(list(fields.items()), len(fields)))] * 20 + [None, 5, "text", []])
 
     def body() -> str | None:
-        page = {"next": pick([*urls, None, None, 5, "/never-saved"]), "results": [result() for _ in range(pick(range(6)))]}
+        following = pick([*urls, None, None, 5, "/never-saved"])
+        page = {"next": following, "results": [result() for _ in range(pick(range(6)))]}
         whole = json.dumps(dict(dice.sample(list(page.items()), 2)), indent=pick([None, 2]))
         unreadable = [None, "", whole[:-1], whole[:-9], f"{whole} x", f"[{whole}]", "<html>", '{"results": {}}', "{}"]
         return pick(unreadable) if dice.random() < 0.25 else whole

@@ -52,7 +52,8 @@ def test_compaction_keeps_all_other_records_unchanged_and_leaves_nothing_to_comp
 
 def test_the_rows_of_unknown_stations_are_quarantined_by_table(spark, awkward_dir, out):
     counts = dict(rows_of(unknown_station_rows(spark, awkward_dir, out.root).groupBy("table_name").sum("row_count")))
-    assert {name: out.table("quarantine", "unknown_stations", name).read().count() for name in OBSERVATION_TABLES} == counts
+    for name in OBSERVATION_TABLES:
+        assert out.table("quarantine", "unknown_stations", name).read().count() == counts[name]
 
 
 def test_the_wide_table_has_a_column_for_every_measure_found(spark, tmp_path, out):
@@ -120,7 +121,8 @@ def test_estimates_do_not_change_when_rows_are_repeated_and_reordered(spark, man
 
 def test_the_sample_is_even_over_its_population_and_the_same_in_any_row_order(spark, sample_dir, tmp_path):
     population, drawn = defaultdict(list), defaultdict(set)
-    for source, station, day, op in tuples(sample_dir, f"SELECT DISTINCT * FROM {t.all_synced()} WHERE op <> 'unchanged'"):
+    changes = f"SELECT DISTINCT * FROM {t.all_synced()} WHERE op <> 'unchanged'"
+    for source, station, day, op in tuples(sample_dir, changes):
         population[source, op].append((station, day))
     sample = rows_of(sample_changes_for_review(spark, sample_dir))
     for source, op, station, day, size in sample:

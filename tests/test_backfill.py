@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import suppress
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -21,7 +22,8 @@ def test_a_history_done_in_pieces_and_with_a_stop_equals_one_done_whole(spark, s
     first = backfill_all_history(spark, small_dir, out.root, early)
     assert backfill_table(out, LOGGER, "counts").paths() == finished
     second = backfill_all_history(spark, small_dir, out.root, late)
-    assert {path for path in finished if "month=2024-01" not in path} < set(backfill_table(out, LOGGER, "counts").paths())
+    other_months = {path for path in finished if "month=2024-01" not in path}
+    assert other_months < set(backfill_table(out, LOGGER, "counts").paths())
 
     whole = run_sql(small_dir, expected_sql.BACKFILL_ALL_HISTORY)
     assert_same_rows(first.union(second).groupBy(first.columns[:3]).sum().toDF(*first.columns), whole)
@@ -45,14 +47,16 @@ def replay_by_hand(data_dir: str) -> tuple[Counter, dict]:
 
     state, counts = {}, Counter()
     for row in sorted(table("stored_water"), key=lambda row: row["id"]):
-        key = (row["station"] or {}).get("station_id"), (row["datetime"] or "")[:10]
-        state.setdefault(key, rounded(row["water_flow_calibrated_mps"]))
+        if row["station"] and row["station"]["station_id"] is not None:
+            with suppress(ValueError):
+                key = row["station"]["station_id"], date.fromisoformat((row["datetime"] or "")[:10])
+                state.setdefault(key, rounded(row["water_flow_calibrated_mps"]))
     listed = {row["station_number"] for row in table("gauge_stations")} - {None, ""}
     loads = [row for row in table("gauge_flow") if row["station_number"] in listed and row["obs_date"]]
     loads.sort(key=lambda row: (row["loaded_at"], -math.inf if is_missing(row["obs_value"]) else row["obs_value"]))
     for night in DEFAULT_MISSED_NIGHTS.dates():
         seen = {
-            (row["station_number"], str(row["obs_date"].date())): rounded(row["obs_value"])
+            (row["station_number"], row["obs_date"].date()): rounded(row["obs_value"])
             for row in loads
             if row["loaded_at"].date() <= night and night - timedelta(days=31) <= row["obs_date"].date() <= night
         }
@@ -75,6 +79,4 @@ def test_catching_up_resumes_with_the_first_unfinished_night(spark, awkward_dir,
     counts, state = replay_by_hand(awkward_dir)
     assert Counter({(*row[:2], op): row[op] for row in result.collect() for op in result.columns[2:]}) == counts
     assert table("changes").read().count() == sum(n for (_, _, op), n in counts.items() if op != "unchanged")
-    final = {(station, str(day)): flow for station, day, flow in rows_of(table("state").read())}
-    assert final.items() <= state.items()
-    assert all(station is None or day[:4] in ("", "None", " 202") or len(day) < 10 or day.endswith("02-30") for station, day in state.keys() - final.keys())
+    assert {(station, day): flow for station, day, flow in rows_of(table("state").read())} == state

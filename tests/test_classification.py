@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from obsync.operators.changes import classify_rows, rows_to_add, rows_to_update
 from obsync.operators.cleaning import comparable
 from obsync.operators.keyed import labelled
+from obsync.operators.stations import classify_stations
 from obsync.plans.observation_sync import build_gauge_updates, sync_climate_observations, sync_logger_observations
 from obsync.plans.station_sync import (
     station_changes,
@@ -19,7 +20,8 @@ from obsync.plans.station_sync import (
     upsert_stored_stations,
 )
 from obsync.runs import DEFAULT_RUN
-from obsync.specs import LOGGER
+from obsync.sources.tables import Inputs
+from obsync.specs import GAUGE, LOGGER
 from tests.support import NAN, at, logger, march, reading, record, rows_of, stopped_at, write_tables
 
 LEVEL = LOGGER.fields["water_level"]
@@ -52,7 +54,11 @@ def test_classification_equals_comparing_each_row_with_every_record(spark, incom
         expected.append((n, op, min(records) if op == "update" else None))
 
     sides = frame(incoming, "n"), frame(stored, "id"), ["key"]
-    results = {"all": classify_rows(*sides, ["value"]), "add": rows_to_add(*sides), "update": rows_to_update(*sides, ["value"])}
+    results = {
+        "all": classify_rows(*sides, ["value"]),
+        "add": rows_to_add(*sides),
+        "update": rows_to_update(*sides, ["value"]),
+    }
     found = rows_of(labelled("result", results), "result", "n", "op", "record_id")
     assert [row[1:] for row in found if row[0] == "all"] == expected
     assert {row[:2] for row in found if row[0] != "all"} == {(op, n) for n, op, _ in expected if op != "unchanged"}
@@ -103,12 +109,12 @@ def test_climate_flags_have_one_spelling_of_missing_and_repeats_stay(spark, tmp_
 
 
 def test_an_update_replaces_the_source_fields_even_with_null_and_keeps_the_rest(spark, tmp_path):
-    stored = record("G", "2024-03-01T23:30:00Z", temperature_c=1.2345678, owner_code=3, comments="by hand", **{LEVEL: 9.0})
+    stored = record("G", "2024-03-01T23:30:00Z", temperature_c=1.2345678, owner_code=3, comments="by hand")
     data_dir = write_tables(
         tmp_path,
         gauge_stations=[{"station_number": "G"}],
         gauge_flow=[reading("G", march(1), 2.0000049, pub_status="Published")],
-        stored_water=[stored],
+        stored_water=[stored | {LEVEL: 9.0}],
     )
     assert rows_of(build_gauge_updates(spark, data_dir)) == [
         (1, "G", None, "2024-03-01T23:30:00Z", 2.0, None, None, 1.2345678, None, True, 3, "by hand")
@@ -147,6 +153,15 @@ def test_logger_stations(spark, tmp_path, out):
     assert rows_of(updates, "id") == [(3,), (4,), (5,), (6,)]
 
 
+def test_a_coordinate_missing_on_both_sides_is_a_difference_unless_nulls_are_equal(spark, tmp_path):
+    gauges = [{"station_number": "G", "hyd_status": "ACTIVE", "latitude": NAN, "longitude": -120.0}]
+    data_dir = write_tables(tmp_path, gauge_stations=gauges, stored_stations=[stored_station("G", latitude=None)])
+    tables = Inputs(spark, data_dir)
+    for null_equal, op in [(False, "update"), (True, "unchanged")]:
+        decisions = classify_stations(GAUGE.stations(tables), tables["stored_stations"], GAUGE, 2024, null_equal)
+        assert rows_of(decisions, "op") == [(op,)]
+
+
 def test_a_nan_year_does_not_make_a_climate_station_active(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,

@@ -35,7 +35,7 @@ def test_flow_estimates_halve_the_error_of_guessing_the_median(spark, sample_dir
     days = beside_naive_guess(result, sample_dir, expected_sql.DAYS_TO_ESTIMATE_FLOW)
     assert np.isfinite(days.estimated_flow).all() and (days.estimated_flow >= 0).all()
     known = days[days.observed_flow > 0]
-    error, naive = ((abs(known[c] - known.observed_flow) / known.observed_flow).median() for c in ("estimated_flow", "guess"))
+    error, naive = (abs(known[column] / known.observed_flow - 1).median() for column in ("estimated_flow", "guess"))
     assert error <= naive / 2
     assert rows_of(out.table("reports", "flow_from_level").read()) == [(len(known), pytest.approx(error, rel=0.01))]
 
@@ -43,7 +43,8 @@ def test_flow_estimates_halve_the_error_of_guessing_the_median(spark, sample_dir
 def test_a_rating_curve_is_recovered_whatever_the_held_out_and_faulty_days_say(spark, tmp_path, out):
     levels = {day: 1 + n / 50 for n, day in enumerate(DAYS)}
     true_flows = {day: 3 * level**2 for day, level in levels.items()}
-    flows = {day: 1e6 if is_held_out(day) else flow for day, flow in true_flows.items()} | {DAYS[1]: 500.0, DAYS[2]: NAN}
+    flows = {day: 1e6 if is_held_out(day) else flow for day, flow in true_flows.items()}
+    flows |= {DAYS[1]: 500.0, DAYS[2]: NAN}
     series = {
         "faulty": (flows, levels),
         "sound": (true_flows, levels),
@@ -57,7 +58,8 @@ def test_a_rating_curve_is_recovered_whatever_the_held_out_and_faulty_days_say(s
     data_dir = write_tables(tmp_path, gauge_flow=flow_rows, gauge_level=level_rows)
 
     estimates = {row[:2]: row[-1] for row in rows_of(estimate_missing_flow(spark, data_dir, out.root))}
-    expected = {(s, d): series["flat" if s == "flat" else "sound"][0][d] for s in [*series][:3] for d in DAYS if is_held_out(d)}
+    truth = {"faulty": true_flows, "sound": true_flows, "flat": dict.fromkeys(DAYS, 2.0)}
+    expected = {(station, day): truth[station][day] for station in truth for day in DAYS if is_held_out(day)}
     assert estimates == pytest.approx(expected | {("faulty", DAYS[2]): true_flows[DAYS[2]]})
 
     later = spark.createDataFrame([("faulty", 10.0)], "station_id string, level double")
@@ -79,7 +81,8 @@ def test_held_out_temperatures_and_fault_codes_do_not_reach_the_model(spark, tmp
     readings = [reading("L", DAYS[0], 85.0, "Water Temperature")]
     for day in DAYS:
         water = 50.0 if is_held_out(day) else 4 + day.day / 2
-        readings += [reading("L", day, float(day.day), "Air Temperature"), reading("L", day, water, "Water Temperature")]
+        readings.append(reading("L", day, float(day.day), "Air Temperature"))
+        readings.append(reading("L", day, water, "Water Temperature"))
     estimates = estimate_water_temperature(spark, write_tables(tmp_path, logger_readings=readings))
     expected = {day: 4 + day.day / 2 for day in DAYS if is_held_out(day)}
     assert dict(rows_of(estimates, "obs_day", "estimated_temp")) == pytest.approx(expected)

@@ -64,7 +64,8 @@ def test_a_restart_finishes_the_gathering_without_redoing_finished_exports(spark
         gather_all_sources(spark, small_dir, out.root)
     assert not daily_export(out, LOGGER, DEFAULT_RUN).exists()
     finished = station_export(out, LOGGER).paths()
-    assert_same_rows(gather_all_sources(spark, small_dir, out.root), run_sql(small_dir, expected_sql.GATHER_ALL_SOURCES))
+    manifest = gather_all_sources(spark, small_dir, out.root)
+    assert_same_rows(manifest, run_sql(small_dir, expected_sql.GATHER_ALL_SOURCES))
     assert station_export(out, LOGGER).paths() == finished
 
 

@@ -99,11 +99,12 @@ def test_components_of_a_long_path_and_a_star(table):
 def scatter(dice: random.Random, spread: float, count: int) -> list[tuple[float, float]]:
     """Positions around an ordinary place, the date line and the pole."""
     centres = [(50.0, -120.0, 1), (0.0, 180.0, 1), (90.0, 0.0, 180 / spread)]
-    return [
-        (round(lat - abs(dice.gauss(0, spread)), 5), round((lon + dice.gauss(0, spread * stretch) + 180) % 360 - 180, 5))
+    positions = [
+        (lat - abs(dice.gauss(0, spread)), lon + dice.gauss(0, spread * stretch))
         for lat, lon, stretch in centres
         for _ in range(count)
     ]
+    return [(round(lat, 5), round((lon + 180) % 360 - 180, 5)) for lat, lon in positions]
 
 
 def all_distances(origins: list, targets: list) -> np.ndarray:
@@ -134,7 +135,7 @@ def test_sites_equal_linking_all_pairs(table, dice):
     labels = np.arange(len(positions))
     for _ in positions:
         labels = np.where(linked, labels, math.inf).min(axis=1)
-    stations = table(((n, *position) for n, position in enumerate(positions)), "n int, latitude double, longitude double")
+    stations = table(((n, *place) for n, place in enumerate(positions)), "n int, latitude double, longitude double")
     assert groups_of(rows_of(with_site(stations, 100), "n", "site")) == groups_of(enumerate(labels))
 
 
@@ -158,7 +159,8 @@ def test_versions_are_numbered_across_the_minutes_that_they_are_compared_in(tabl
 def test_gaps_and_coverage_at_any_density_and_before_1970(table, dice):
     first, day = date(1969, 6, 1), timedelta(days=1)
     series = {share: [first + n * day for n in range(400) if dice.random() < share] for share in (0.01, 0.5, 0.95, 1.0)}
-    rows = table(((share, d) for share, days in series.items() for d in [*days, *days[:5], None]), "key double, obs_day date")
+    with_repeats = [(share, obs_day) for share, days in series.items() for obs_day in [*days, *days[:5], None]]
+    rows = table(with_repeats, "key double, obs_day date")
     assert rows_of(day_coverage(rows, ["key"])) == [(share, len(days), days[-1]) for share, days in series.items()]
     assert rows_of(gaps_between(rows, ["key"])) == [
         (share, before + day, after - day, (after - before).days - 1)

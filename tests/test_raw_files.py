@@ -71,4 +71,5 @@ def test_a_record_on_two_pages_gives_one_update(spark, tmp_path, out):
     assert rows_of(sync_from_files(spark, data_dir, out.root), "op", "record_id") == [("add", None), ("update", 5)]
     updates = record_updates(out, LOGGER, DEFAULT_FILE_RUN).read()
     assert rows_of(updates, "id", "barometric_pressure_m", "owner_code", "comments") == [(5, 1.5, 9, "kept")]
-    assert rows_of(StagingArea(out, LOGGER, DEFAULT_FILE_RUN).read(), "file_label", "pressure") == [("L_2023-11-30", 2.5)]
+    staged = StagingArea(out, LOGGER, DEFAULT_FILE_RUN).read()
+    assert rows_of(staged, "file_label", "pressure") == [("L_2023-11-30", 2.5)]

@@ -60,7 +60,8 @@ class FakeService:
 def test_a_snapshot_is_published_only_when_whole_and_a_restart_fetches_only_what_failed(spark, tmp_path, out):
     days = {"a&b =": [1, 2, 3], "busy": [1, 1, 1, 2, 3, 4, 5, 6], "unlisted": [1]}
     records = [record(station, f"{march(day)}T00:00:00Z") for station, own in days.items() for day in own]
-    records = tuple({"id": n, "owner": 9, **stored} for n, stored in enumerate([*records, record("busy", "2020-01-01")]))
+    records.append(record("busy", "2020-01-01"))
+    records = tuple({"id": n, "owner": 9, **stored} for n, stored in enumerate(records))
     data_dir = write_tables(tmp_path, logger_stations=[logger("a&b ="), logger("busy"), logger("L")])
 
     failing = FakeService(tmp_path / "first", records, refused="offset=2")
@@ -81,12 +82,16 @@ def test_what_fails_is_kept_and_only_that_is_sent_again(spark, tmp_path, out):
         logger_stations=[logger("known"), logger("shared"), logger("unwanted")],
         gauge_stations=[{"station_number": "shared"}],
         stored_stations=[{"id": 40, "station_id": "known", "monitoring_type": "SURFACE_WATER"}],
-        logger_readings=[reading("known", march(1), 1.0), reading("known", march(2), 2.0), reading("unwanted", march(1), 3.0)],
+        logger_readings=[
+            reading("known", march(1), 1.0),
+            reading("known", march(2), 2.0),
+            reading("unwanted", march(1), 3.0),
+        ],
         stored_water=[record("known", march(1), id=50, temperature_c=9.0)],
     )
     sync_all_sources(spark, data_dir, out.root)
 
-    def push(name: str, refused: str | None = None) -> tuple[Counter, dict]:
+    def push(name: str, refused: str | None = None) -> tuple[Counter, list]:
         fake = FakeService(tmp_path / name, refused=refused)
         states = Counter()
         for _, _, state, count in rows_of(push_changes_to_service(spark, out.root, Service(fake, connections=2))):
@@ -133,7 +138,8 @@ def test_only_temporary_failures_are_retried():
 @pytest.mark.parametrize("body", ['{"results": [], "next": "/a"}', '{"results": [], "next": 5}', "<html>", "[]"])
 def test_a_link_back_or_an_unreadable_page_fails_its_request(spark, body):
     requests = spark.range(1).selectExpr("'/a' AS request_url")
-    assert rows_of(Service(lambda call: Reply(200, body), connections=1).fetch_pages(requests), "outcome") == [("failed",)]
+    service = Service(lambda call: Reply(200, body), connections=1)
+    assert rows_of(service.fetch_pages(requests), "outcome") == [("failed",)]
 
 
 def test_http_signs_in_once_renews_an_expired_token_and_keeps_it_from_other_hosts():

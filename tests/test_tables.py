@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from obsync.runs import ALL_DAYS, DayRange
@@ -35,6 +35,21 @@ def test_an_input_is_brought_to_its_declared_columns_but_text_is_not_guessed_int
         read_table(spark, str(tmp_path), "inbox_lines")
 
 
+def test_a_csv_input_is_read_by_column_name_with_declared_types(spark, tmp_path):
+    def read(*lines: str):
+        (tmp_path / "gauge_flow.csv").write_bytes("\r\n".join(lines).encode())
+        return rows_of(read_table(spark, str(tmp_path), "gauge_flow"))
+
+    header = "obs_value,station_number,extra,obs_date,param,symbol,loaded_at,pub_status"
+    assert read(header, 'NA,007,x,2024-03-01T23:30:00-08:00,"a,b",None,2024-03-02,Published', "") == [
+        ("007", datetime(2024, 3, 1, 23, 30), "a,b", None, None, "Published", datetime(2024, 3, 2))
+    ]
+    with pytest.raises(SparkRuntimeException, match="obs_value is not a double: ERR"):
+        read(header, "ERR,,,,,,,")
+    with pytest.raises(SchemaError, match="pub_status"):
+        read(header.removesuffix(",pub_status"))
+
+
 def test_only_an_absent_input_is_taken_for_an_empty_one(spark, tmp_path):
     assert read_or_empty(spark, str(tmp_path), "inbox_lines").collect() == []
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -32,9 +32,12 @@ def test_merging_again_changes_no_record_and_rewrites_only_the_months_in_range(s
 
 def test_an_added_record_can_be_corrected_later_and_a_stop_leaves_the_old_table(spark, tmp_path, out, monkeypatch):
     def data_dir(level: float) -> str:
-        readings = [reading("L", march(day), level) for day in (1, 2, 3)]
-        tables = {"logger_stations": [logger("L")], "logger_readings": readings, "stored_water": [record("L", march(3))]}
-        return write_tables(tmp_path / str(level), **tables)
+        return write_tables(
+            tmp_path / str(level),
+            logger_stations=[logger("L")],
+            logger_readings=[reading("L", march(day), level) for day in (1, 2, 3)],
+            stored_water=[record("L", march(3))],
+        )
 
     upsert_logger_records(spark, data_dir(1.0), out.root)
     with stopped_at(monkeypatch, "stored_water"):
