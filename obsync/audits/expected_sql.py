@@ -307,7 +307,7 @@ GROUP BY station_number, station_name QUALIFY count(*) OVER (PARTITION BY statio
 
 AIR_TEMPERATURE_CROSS_CHECK = f"""
 SELECT station_id AS station_number, climate_station_id, distance_m, count(*) AS day_count, avg(own - official) AS bias,
-       {t.number("corr(own, official)")} AS correlation
+       CASE WHEN least(stddev_pop(own), stddev_pop(official)) >= 0.01 THEN corr(own, official) END AS correlation
 FROM ({NEAREST_CLIMATE_STATION})
 JOIN (SELECT station_id, obs_day, avg(reading) AS own FROM {t.READINGS}
       WHERE measure = 'air_temperature' AND abs(reading) <= 60 GROUP BY ALL) USING (station_id)

@@ -30,14 +30,14 @@ def flow_revision_history(spark: SparkSession, data_dir: str, out_dir: str | Non
 def publication_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, by gauge and month, the days whose stored publication mark lags behind or runs ahead of the source."""
     tables = Inputs(spark, data_dir)
-    records = first_records(keyed_records(tables["stored_water"]), "published")
+    records = first_records(keyed_records(tables["stored_water"]), "published").withColumn("stored", F.lit(True))
     days = current_gauge_days(*GAUGE.observations(tables)).join(records, DAY_KEY, "left")
     return GAUGE.with_own_id(
         days.groupBy("station_id", month_start("obs_day").alias("month_start")).agg(
             F.expr("count(*) AS source_days"),
             F.expr("count_if(pub_status) AS published_days"),
-            F.expr("count_if(id IS NULL) AS unstored_days"),
-            F.expr("count_if(pub_status AND id IS NOT NULL AND published IS NOT TRUE) AS to_publish"),
+            F.expr("count_if(stored IS NULL) AS unstored_days"),
+            F.expr("count_if(pub_status AND stored AND published IS NOT TRUE) AS to_publish"),
             F.expr("count_if(NOT pub_status AND published) AS to_withdraw"),
         )
     )
@@ -52,8 +52,9 @@ def shared_station_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     loggers = daily_level(measured(keyed_table(tables, "logger_readings"), ["water_level"]), "logger_level")
     gauges = daily_level(keyed_table(tables, "gauge_level"), "gauge_level")
-    conflicts = loggers.join(gauges, DAY_KEY).where("NOT logger_level <=> gauge_level")
-    records = first_records(keyed_records(tables["stored_water"]), "owner_code").withColumnRenamed("id", "record_id")
+    conflicts = materialise(loggers.join(gauges, DAY_KEY).where("NOT logger_level <=> gauge_level"))
+    contested = keyed_records(tables["stored_water"]).join(conflicts, DAY_KEY, "semi")
+    records = first_records(contested, "owner_code").withColumnRenamed("id", "record_id")
     return GAUGE.with_own_id(conflicts.join(records, DAY_KEY, "left"))
 
 

@@ -26,6 +26,9 @@ SENSOR_MEASURES = {
     "barometric_pressure": "pressure",
 }
 
+# Temperatures that vary by less than a sensor can resolve have no meaningful correlation.
+_LEAST_SPREAD_DEGREES = 0.01
+
 _STATION = ["source", "station_id"]
 
 
@@ -119,11 +122,13 @@ def air_temperature_cross_check(
     linked = own.join(links, "station_id").where("obs_day IS NOT NULL AND climate_station_id IS NOT NULL")
     pair = ["climate_station_id", "obs_day"]
     days = lookup(linked, official.toDF(*pair, "official"), pair, "inner")
+    both_vary = F.least(F.stddev_pop("own"), F.stddev_pop("official")) >= _LEAST_SPREAD_DEGREES
+    correlation = F.covar_pop("own", "official") / (F.stddev_pop("own") * F.stddev_pop("official"))
     return LOGGER.with_own_id(
         days.groupBy("station_id", "climate_station_id", "distance_m").agg(
             F.expr("count(*) AS day_count"),
             F.expr("avg(own - official) AS bias"),
-            F.expr("try_divide(covar_pop(own, official), stddev_pop(own) * stddev_pop(official)) AS correlation"),
+            F.when(both_vary, correlation).alias("correlation"),
         )
     )
 

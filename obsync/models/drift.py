@@ -10,11 +10,10 @@ All steps after the first work on one row per station and day, so the calendar b
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obsync.models.fitting import MIN_TRAINING_DAYS, fit_robust_lines
+from obsync.models.fitting import MIN_TRAINING_DAYS
 from obsync.operators.keyed import last_per_key
 from obsync.operators.reshape import measured, value_of
 from obsync.schemas import DAY_KEY
-from obsync.sinks.scratch import materialise
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import read_table
 from obsync.specs import LOGGER
@@ -38,8 +37,8 @@ def detect_sensor_drift(
     ``is_drifting`` if a steady drift explains its offset and has added up to more than ``tolerance_m``; ``onset_day``
     is then the last day on which it was still sound, or the first of its series.
     """
-    days = materialise(_daily_means(LOGGER.keyed(read_table(spark, data_dir, "logger_readings"))))
-    fitted = _fit_onset(_offsets(days))
+    days = _daily_means(LOGGER.keyed(read_table(spark, data_dir, "logger_readings")))
+    fitted = _fit_onset(_offsets(days)).where(F.col("day_count") >= MIN_TRAINING_DAYS)
     is_drifting = (F.col("fit") >= _MIN_FIT) & (F.abs("drift_m") > tolerance_m)
     report = fitted.select(
         "station_id",
@@ -65,13 +64,14 @@ def _daily_means(readings: DataFrame) -> DataFrame:
 
 def _offsets(days: DataFrame) -> DataFrame:
     """Each day's depth less what the level explains, with single bad days removed by a running median."""
-    in_order = Window.partitionBy("station_id").orderBy("obs_day")
-    steps = days.select("station_id", *[(F.col(c) - F.lag(c).over(in_order)).alias(c) for c in ("level", "depth")])
-    gains = fit_robust_lines(steps.dropna(), F.col("level"), F.col("depth"), MIN_TRAINING_DAYS - 1)
+    station = Window.partitionBy("station_id")
+    in_order = station.orderBy("obs_day")
+    depth_step, level_step = (F.col(name) - F.lag(name).over(in_order) for name in ("depth", "level"))
     offset = F.col("depth") - F.col("gain") * F.col("level")
     median_nearby = "(nearby[(size(nearby) - 1) div 2] + nearby[size(nearby) div 2]) / 2"
     return (
-        days.join(gains.selectExpr("station_id", "slope AS gain"), "station_id")
+        days.withColumn("response", F.try_divide(depth_step, level_step))
+        .withColumn("gain", F.coalesce(F.median("response").over(station), F.lit(1.0)))
         .withColumn("nearby", F.sort_array(F.collect_list(offset).over(in_order.rowsBetween(-3, 3))))
         .selectExpr(*DAY_KEY, "time", "gain", f"{median_nearby} AS y")
     )

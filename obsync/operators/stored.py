@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from obsync.functions.dates import written_day
 from obsync.operators.cleaning import comparable
-from obsync.operators.keyed import first_per_key
 from obsync.runs import DayRange
 from obsync.schemas import DAY_KEY
 
 # What ``keyed_records`` adds to the stored columns.
 DERIVED_COLUMNS = ["station_id", "location_name", "obs_day"]
 
+# A record that a merge appended has no id, and ranks after all that have one.
+_NO_ID_YET = 2**63 - 1
+
 
 def keyed_records(stored: DataFrame, days: DayRange | None = None) -> DataFrame:
     """Stored records with their station's id and name as plain columns, and their written day as ``obs_day``.
@@ -43,4 +45,6 @@ def comparable_records(records: DataFrame, fields: Mapping[str, str]) -> DataFra
 
 def first_records(records: DataFrame, *columns: str) -> DataFrame:
     """Some columns of the lowest-id record of each station and day, which is the one that updates go to."""
-    return first_per_key(records.select(*DAY_KEY, "id", *columns).dropna(subset=DAY_KEY), DAY_KEY, ["id"])
+    # Ids are unique, so each column can be picked on its own, and Spark can then aggregate without sorting.
+    picked = [F.expr(f"min_by({name}, coalesce(id, {_NO_ID_YET})) AS {name}") for name in columns]
+    return records.dropna(subset=DAY_KEY).groupBy(*DAY_KEY).agg(F.min("id").alias("id"), *picked)

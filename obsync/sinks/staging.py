@@ -50,7 +50,7 @@ class StagingArea(Table):
         placed = adds.repartition(tasks, "station_id", part).select(
             *self.schema.names, shard.alias("shard"), folder_name(F.col("station_id")).alias("station")
         )
-        self._commit([self._write(placed.sortWithinPartitions("shard", "station", "obs_day"))], self.schema)
+        self._commit(self._write(placed.sortWithinPartitions("shard", "station", "obs_day")), self.schema)
 
     def read(self) -> DataFrame:
         """The staged rows with their ``file_label`` and ``file_path``. A damaged file is an error."""

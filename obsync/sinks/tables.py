@@ -75,13 +75,13 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        self._commit([self._write(rows)], rows.schema)
+        self._commit(self._write(rows), rows.schema)
         return self.read()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. With rising ``batch`` numbers, repeating a write that was committed does nothing."""
         if batch is None or not self.has_batch(batch):
-            self._commit([*self._folders, self._write(rows)], rows.schema, batch)
+            self._commit(self._folders + self._write(rows), rows.schema, batch)
 
     @property
     def _folders(self) -> list[str]:
@@ -101,11 +101,11 @@ class Table:
         rows = reader.schema(schema).load([f"{self._files.root}/{folder}" for folder in folders])
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> list[str]:
         folder = f"version={self._next_version:06d}-{uuid4().hex[:8]}"
         writer = rows.write.format(self._format).options(**self._options).partitionBy(self._partition_by)
         writer.save(f"{self._files.root}/{folder}")
-        return folder
+        return [folder]
 
     def _commit(self, folders: list[str], schema: StructType, batch: int | None = None) -> None:
         manifest = {
@@ -128,14 +128,16 @@ class DatedTable(Table):
         super().__init__(spark, path, partition_by=[unit])
         self._day = day
         self._unit = unit
+        self._label = F.coalesce(F.substring(day.cast("string"), 1, self._LABEL_LENGTH[unit]), F.lit("undated"))
 
     def read_days(self, days: DayRange) -> DataFrame:
         """The rows of a range; folders outside it are not even listed."""
         return self._read(self._overlapping(days)).where(days.covers(self._day))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        self._commit(self._write_dated(rows), rows.schema)
-        return self.read()
+    def read_alongside(self, rows: DataFrame) -> DataFrame:
+        """All that is in the folders which ``rows`` belong in."""
+        labels = {label for (label,) in rows.select(self._label).distinct().collect()}
+        return self._read([folder for folder in self._folders if folder.rpartition("=")[2] in labels])
 
     def replace_days(self, rows: DataFrame, days: DayRange, batch: int | None = None) -> None:
         """Make ``rows``, which must lie in ``days``, the only rows of those days."""
@@ -143,11 +145,10 @@ class DatedTable(Table):
         if touched and days != ALL_DAYS:
             rows = rows.unionByName(self._read(touched).where(~days.covers(self._day)))
         untouched = [folder for folder in self._folders if folder not in touched]
-        self._commit(untouched + self._write_dated(rows), rows.schema, batch)
+        self._commit(untouched + self._write(rows), rows.schema, batch)
 
-    def _write_dated(self, rows: DataFrame) -> list[str]:
-        label = F.substring(self._day.cast("string"), 1, self._LABEL_LENGTH[self._unit])
-        version = self._write(rows.withColumn(self._unit, F.coalesce(label, F.lit("undated"))))
+    def _write(self, rows: DataFrame) -> list[str]:
+        (version,) = super()._write(rows.withColumn(self._unit, self._label))
         return [f"{version}/{name}" for name in self._files.names(version)]
 
     def _overlapping(self, days: DayRange) -> list[str]:

@@ -10,7 +10,7 @@ from obsync.functions.csv_fields import unless_null_marker
 from obsync.functions.values import quoted
 from obsync.schemas import TABLES
 from obsync.sinks.files import Files
-from obsync.sinks.tables import CSV_OPTIONS, Table, no_rows
+from obsync.sinks.tables import CSV_OPTIONS, MANIFESTS, Table, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ class Inputs(dict[str, DataFrame]):
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open an input: the table ``name`` that a job wrote, else the file or folder ``name.parquet`` or ``name.csv``."""
     folder, path = Files(spark, data_dir), f"{data_dir}/{name}"
-    if folder.exists(name):
+    if folder.exists(f"{name}/{MANIFESTS}"):
         return conform(Table(spark, path).read(), name)
     if not folder.exists(f"{name}.parquet") and folder.exists(f"{name}.csv"):
         return read_csv_typed(spark, f"{path}.csv", TABLES[name])

@@ -11,6 +11,7 @@ from obsync.operators.keyed import lookup
 from obsync.operators.reshape import measured, value_of
 from obsync.operators.series import merge_spells
 from obsync.schemas import DAY_KEY, LOGGER_MEASURES
+from obsync.sinks.tables import DatedTable
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import stream_table
 from obsync.specs import LOGGER
@@ -59,15 +60,15 @@ def stream_distinct_readings(
     out = Workspace(spark, out_dir)
     identity = ["station_number", "obs_date", "param", "obs_value"]
     readings = nan_to_null(stream_table(spark, data_dir, "logger_readings", **pace.options).select(identity))
-    table = out.table("distinct_readings")
+    table = DatedTable(spark, out.path("distinct_readings"), F.to_date("obs_date"))
 
     def append_new(batch: DataFrame, number: int) -> None:
         if not table.exists():
             table.append(batch.distinct(), number)
             return
         with sized(batch.distinct()) as arrived:
-            # The table is filtered by the batch first, so a small batch never makes it shuffle.
-            seen_before = lookup(table.read(), arrived, identity, "semi")
+            # The batch's months are filtered by the batch first, so a small batch never makes the table shuffle.
+            seen_before = lookup(table.read_alongside(arrived), arrived, identity, "semi")
             table.append(lookup(arrived, seen_before, identity, "anti"), number)
 
     run_stream(readings, append_new, out, "distinct_readings", pace)

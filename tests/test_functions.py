@@ -96,9 +96,9 @@ def test_csv_fields_come_back_as_the_standard_writer_was_given_them(apply):
     assert apply(fields, text.getvalue().splitlines()) == records
 
 
-def test_a_quote_opens_only_at_the_start_of_a_field(check):
-    cases = {'a,"b': None, '"a"",b': None, '5" pipe,b': ['5" pipe', "b"], "": [""], ",": ["", ""]}
-    check(csv_fields.split_fields(F.col("v")), cases)
+def test_a_quote_opens_only_at_the_start_of_a_field_and_must_close_at_its_end(check):
+    cases = {'5" pipe,b': ['5" pipe', "b"], "": [""], ",": ["", ""]}
+    check(csv_fields.split_fields(F.col("v")), cases | dict.fromkeys(['a,"b', '"a"",b', '"a,"b",c']))
 
 
 def test_only_plain_decimals_are_numbers(check):

@@ -161,6 +161,13 @@ def test_drift_is_found_with_its_onset_and_rate_and_spikes_are_not_mistaken_for_
     assert found["sound"].onset_day is None
 
 
+def test_estimates_are_the_same_to_the_last_bit_in_any_row_order(spark, sample_dir, tmp_path):
+    folders = [sample_dir, shuffled_copy(sample_dir, tmp_path)]
+    for job in (estimate_missing_flow, estimate_water_temperature, predict_flow_revisions):
+        as_given, shuffled = for_each(spark, folders, lambda folder: rows_of(job(spark, folder))).values()
+        assert as_given == shuffled
+
+
 def test_the_models_cope_with_too_little_data(spark, empty_dir, awkward_dir):
     jobs = [estimate_missing_flow, estimate_water_temperature, cluster_climate_stations, detect_sensor_drift]
     for data_dir in (empty_dir, awkward_dir):

@@ -1,6 +1,8 @@
 """Streams give the same result for any order and batching of their input, and across stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,9 +15,10 @@ from obsync.plans.expected_sql import LOAD_DAILY_CSV, VALIDATE_DAILY_CSV
 from obsync.schemas import TABLES
 from obsync.specs import OBSERVATION_TABLES
 from obsync.streaming import expected_sql
+from obsync.streaming.loggers import stream_distinct_readings
 from obsync.streaming.raw_files import stream_inbox_files
 from obsync.streaming.runner import Pace
-from tests.support import assert_same_rows, run_sql, stopped_at, write_csv_files
+from tests.support import as_arrow, assert_same_rows, march, reading, rows_of, run_sql, stopped_at, write_csv_files
 
 STREAMS = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
 STREAMED_TABLES = [*OBSERVATION_TABLES, "service_pages", "inbox_lines"]
@@ -70,3 +73,24 @@ def test_csv_files_are_loaded_once_as_they_land_in_a_folder(spark, sample_dir, t
     assert_same_rows(out.table("inbox_rows").read(), run_sql(sample_dir, LOAD_DAILY_CSV))
     rejected = sum(row["data_lines"] - row["good_lines"] for row in run_sql(sample_dir, VALIDATE_DAILY_CSV).to_pylist())
     assert out.table("quarantine", "inbox_lines").read().count() == rejected > 0
+
+
+def test_a_polling_stream_keeps_running_and_picks_up_later_files(spark, landing, out):
+    def wait_for(rows: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (table := out.table("distinct_readings")).exists() or table.read().count() < rows:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_distinct_readings, spark, str(landing), out.root, Pace(poll_seconds=0.2))
+        try:
+            for count in (1, 2):
+                draft = landing / "logger_readings.parquet" / "_draft"
+                pq.write_table(as_arrow("logger_readings", [reading("L", march(1), n) for n in range(count)]), draft)
+                draft.rename(draft.with_name(f"{count}.parquet"))
+                wait_for(count)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "obs_value") == [(0.0,), (1.0,)]
