@@ -2,14 +2,24 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsync.operators.keyed import full_join, labelled, lookup
 from obsync.sinks.scratch import materialise
 
-# A row's place in its Parquet file. It tells exact copies apart and, unlike a random salt, is the same on a retry.
-ROW_POSITION = "_metadata.row_index"
+
+def with_salt(rows: DataFrame) -> DataFrame:
+    """Rows with a ``salt`` that, unlike a random one, is the same when a task is retried.
+
+    It is a hash of the row and, if the rows come straight from files, of its place there. That tells copies apart too.
+    """
+    try:
+        place = [rows.metadataColumn("_metadata")]
+    except AnalysisException:
+        place = []
+    return rows.withColumn("salt", F.xxhash64(*rows.columns, *place))
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
@@ -22,16 +32,15 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFram
 
 
 def _unless_empty(rows: DataFrame) -> DataFrame | None:
-    return None if rows.isEmpty() else materialise(rows)
+    written = materialise(rows)
+    return None if written.isEmpty() else written
 
 
-def full_join_in_blocks(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 250, spread: str = ROW_POSITION
-) -> DataFrame:
+def full_join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 250) -> DataFrame:
     """``full_join`` with hot keys spread over many tasks; adaptive execution cannot split full outer joins.
 
-    Each side of a hot key is cut into blocks of about ``block_rows`` by a hash of the row and its ``spread`` column.
-    Every left block meets every right block under a join key of their own, so the result is that of the plain join.
+    Each side of a hot key is cut into blocks of about ``block_rows``. Every left block meets every right block under a
+    join key of their own, so the result is that of the plain join.
     """
     sides = {"left": left, "right": right}
     sizes = (
@@ -44,8 +53,7 @@ def full_join_in_blocks(
         return full_join(left, right, keys)
 
     def in_blocks(side: str, other: str) -> DataFrame:
-        rows = sides[side].withColumn("salt", F.xxhash64("*", spread))
-        return lookup(rows, hot, keys).select(
+        return lookup(with_salt(sides[side]), hot, keys).select(
             *sides[side].columns,
             F.expr(f"pmod(salt, greatest({side}_blocks, 1)) AS {side}_block"),
             F.expr(f"explode(sequence(0, greatest({other}_blocks, 1) - 1)) AS {other}_block"),

@@ -42,8 +42,8 @@ def nearest_within(
         if crowded is None:
             pairs.append(probes.join(points, scope))
             break
-        pairs.append(probes.join(points.join(crowded, scope, "anti"), scope))
-        points = materialise(points.join(crowded, scope, "semi"))
+        pairs.append(probes.join(lookup(points, crowded, scope, "anti"), scope))
+        points = materialise(lookup(points, crowded, scope, "semi"))
         cell_m /= 4
         probes = materialise(_promising_parts(probes.join(_parts(points, cell_m, per), scope), radius_m, per))
         scope = ["cell", *per]

@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting where a join's partitions have been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A night generates several hundred classes, many of them for each source again; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column doubles the time it takes to build the wide climate plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

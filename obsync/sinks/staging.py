@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from obsync.operators.keyed import lookup
-from obsync.operators.skew import ROW_POSITION, crowded_groups
+from obsync.operators.skew import crowded_groups, with_salt
 from obsync.runs import Run
 from obsync.schemas import DATE, STRING, TABLES, struct_of
 from obsync.sinks.tables import CSV_OPTIONS, Table
@@ -37,17 +37,18 @@ class StagingArea(Table):
         self._run = run
         self.schema = staged_schema(source)
 
-    def stage(self, adds: DataFrame, spread: str = ROW_POSITION) -> None:
+    def stage(self, adds: DataFrame) -> None:
         """Write the rows to add. They are read twice, so they should come from a written table."""
         crowded = crowded_groups(adds, ["station_id"], self._rows_per_file)
         part = F.lit(0)
         if crowded is not None:
-            adds = lookup(adds.withColumn("salt", F.xxhash64("*", spread)), crowded, ["station_id"])
+            adds = lookup(with_salt(adds), crowded, ["station_id"])
             part = F.pmod("salt", F.ceil(F.col("group_rows") / self._rows_per_file))
-        # The cost lies in the number of files, not in their bytes, so the tasks must not be coalesced by size.
+        # The cost lies in the number of files, so the tasks are not sized by bytes. A shard is written by one task,
+        # which lets the commit move it as a whole; only the further parts of a crowded station go to other tasks.
         tasks = self.spark.sparkContext.defaultParallelism
         shard = F.pmod(F.hash("station_id"), F.lit(max(tasks, _MIN_SHARDS)))
-        placed = adds.repartition(tasks, "station_id", part).select(
+        placed = adds.repartitionById(tasks, (shard + part).cast("int")).select(
             *self.schema.names, shard.alias("shard"), folder_name(F.col("station_id")).alias("station")
         )
         self._commit(self._write(placed.sortWithinPartitions("shard", "station", "obs_day")), self.schema)

@@ -11,18 +11,16 @@ from tests.support import write_tables
 
 REPOSITORY = Path(__file__).parent.parent
 
-# Thousands of tiny queries: the optimising compiler would cost more than it saves.
-JAVA_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(REPOSITORY), os.environ.get("PYTHONPATH")]))
     scratch = tmp_path_factory.mktemp("spark")
+    java_options = f"-XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": " ".join([*JAVA_OPTIONS, f"-Dderby.stream.error.file={scratch}/derby.log"]),
+        "spark.driver.extraJavaOptions": java_options,
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks change within the test data, so that any dependence on it shows.

@@ -41,7 +41,7 @@ def groups_of(pairs) -> set[frozenset]:
     return set(map(frozenset, members.values()))
 
 
-def test_a_join_in_blocks_equals_the_plain_join(table, dice):
+def test_a_join_in_blocks_equals_the_plain_join_whether_or_not_the_rows_come_from_files(table, dice):
     sizes = {"both": (40, 25), "left": (30, 0), "right": (0, 30), "lopsided": (30, 1), None: (7, 9), "cold": (1, 2)}
 
     def side(position: int, name: str):
@@ -49,7 +49,9 @@ def test_a_join_in_blocks_equals_the_plain_join(table, dice):
         return table(rows, f"key string, {name} int")
 
     left, right = side(0, "a"), side(1, "b")
-    assert rows_of(full_join_in_blocks(left, right, ["key"], block_rows=2)) == rows_of(full_join(left, right, ["key"]))
+    expected = rows_of(full_join(left, right, ["key"]))
+    assert rows_of(full_join_in_blocks(left, right, ["key"], block_rows=2)) == expected
+    assert rows_of(full_join_in_blocks(left.checkpoint(), right.checkpoint(), ["key"], block_rows=2)) == expected
 
 
 def test_medians_are_exact_in_groups_too_large_for_one_task(table, dice):
