@@ -3,14 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LEADING_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}"
+from obsync.functions.values import quoted
+
 _TIME_WITH_OFFSET = r"^.{10}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))\z"
 
 
-def written_day(value: str | Column) -> Column:
+def written_day(name: str) -> Column:
     """The YYYY-MM-DD that starts a text, whatever time or offset follows; null if that is no real date."""
-    head = F.substring(value, 1, 10)
-    return F.when(head.rlike(_LEADING_DATE), head.try_cast("date"))
+    text = quoted(name)
+    # The cast would also accept '2024-3-1'. Three characters rule that out, at half the cost of a regular expression.
+    has_dashes = f"substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'"
+    is_padded = f"{has_dashes} AND substr({text}, 10, 1) >= '0' AND substr({text}, 10, 1) <= '9'"
+    return F.expr(f"if({is_padded} AND {text} >= '0001', try_cast(left({text}, 10) AS DATE), NULL)")
 
 
 def month_start(day: str | Column) -> Column:

@@ -83,6 +83,7 @@ def export_stations(tables: Tables, source: Source, out: Workspace) -> DataFrame
 def export_daily(tables: Tables, source: Source, out: Workspace, run: Run) -> DataFrame:
     """Write a source's daily export, and return the rows that went into it."""
     rows = source.with_own_id(source.daily_rows(tables, run.days))
+    # Rows that were not reshaped still have their own time, and are exported with exactly the source's columns.
     if source.observed_at in rows.columns:
         rows = rows.drop("obs_day")
     if daily_export(out, source, run).replace(rows).isEmpty():

@@ -21,13 +21,6 @@ from obsync.specs import CLIMATE, GAUGE, LOGGER, SOURCES, Source, Tables
 
 log = logging.getLogger(__name__)
 
-# The columns that lead each source's upload, in the service's order, and the staged column that fills each.
-_LEADING_COLUMNS = {
-    LOGGER: {"station_id": "station_id", "location_name": "station_name", "datetime": "obs_day"},
-    CLIMATE: {"station_id": "station_id", "datetime": "obs_day", "location_name": "station_name"},
-    GAUGE: {"station_id": "station_id", "datetime": "obs_day"},
-}
-
 
 def post_logger_adds(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run: Run = DEFAULT_RUN
@@ -100,13 +93,13 @@ def damaged_files(lines: DataFrame) -> DataFrame:
 
 def upload_columns(source: Source) -> dict[str, str]:
     """Each field of an upload, in order, with the staged column that fills it."""
-    return _LEADING_COLUMNS[source] | {field: column for column, field in source.fields.items()}
+    return {**source.leading_fields, **{field: column for column, field in source.fields.items()}}
 
 
 def to_upload_layout(staged: DataFrame, source: Source) -> DataFrame:
     """Staged rows under the service's names, with the fields that are the same for every new record."""
     named = missing_to_empty(staged, ["station_name"] if source.sends_names else [])
-    renamed = in_service_names(named, source, file_label="file_label", **_LEADING_COLUMNS[source])
+    renamed = in_service_names(named, source, file_label="file_label", **source.leading_fields)
     return renamed.withColumns({name: F.lit(value) for name, value in new_record_defaults(source).items()})
 
 

@@ -30,7 +30,7 @@ class Source:
         observed_values: the columns of those tables that hold measurements.
         stored_table: the service's records that it is compared with.
         fields: the compared columns of a daily row, each with the service's field for it.
-        sends_names: whether new records carry the station's name. Names are never compared.
+        leading_fields: the fields that lead a new record, in order, each with the daily column that fills it.
         prepare_stations, describe_stations: see ``operators.station_lists``.
         shape_days: turns the observation tables, in their order, into daily rows.
     """
@@ -46,7 +46,7 @@ class Source:
     observed_values: tuple[str, ...]
     stored_table: str
     fields: Mapping[str, str]
-    sends_names: bool
+    leading_fields: Mapping[str, str]
     prepare_stations: Callable[[DataFrame], DataFrame]
     describe_stations: Callable[[DataFrame, int], DataFrame]
     shape_days: Callable[..., DataFrame]
@@ -54,6 +54,11 @@ class Source:
     def __str__(self) -> str:
         return self.name
 
+    @property
+    def sends_names(self) -> bool:
+        """Whether new records carry their station's name. Names are never compared."""
+        return "location_name" in self.leading_fields
+
     def keyed(self, rows: DataFrame, days: DayRange | None = None) -> DataFrame:
         """Observations with their id as ``station_id`` and their day as ``obs_day``.
 
@@ -92,7 +97,7 @@ LOGGER = Source(
     observed_values=("obs_value",),
     stored_table="stored_water",
     fields=LOGGER_FIELDS,
-    sends_names=True,
+    leading_fields={"station_id": "station_id", "location_name": "station_name", "datetime": "obs_day"},
     prepare_stations=station_lists.prepare_loggers,
     describe_stations=station_lists.describe_loggers,
     shape_days=logger_days,
@@ -110,7 +115,7 @@ CLIMATE = Source(
     observed_values=tuple(CLIMATE_MEASURES),
     stored_table="stored_climate",
     fields=CLIMATE_FIELDS,
-    sends_names=True,
+    leading_fields={"station_id": "station_id", "datetime": "obs_day", "location_name": "station_name"},
     prepare_stations=station_lists.prepare_climate_stations,
     describe_stations=station_lists.describe_climate_stations,
     shape_days=nan_to_null,
@@ -128,7 +133,7 @@ GAUGE = Source(
     observed_values=("obs_value",),
     stored_table="stored_water",
     fields=GAUGE_FIELDS,
-    sends_names=False,
+    leading_fields={"station_id": "station_id", "datetime": "obs_day"},
     prepare_stations=station_lists.prepare_gauges,
     describe_stations=station_lists.describe_gauges,
     shape_days=combine_flow_level,

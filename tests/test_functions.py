@@ -2,6 +2,8 @@ import csv
 import io
 import math
 import random
+import re
+from contextlib import suppress
 from datetime import date, datetime
 
 import numpy as np
@@ -64,6 +66,20 @@ def test_the_written_day_ignores_the_offset(check):
     check(dates.written_day("v"), dict.fromkeys(real, march(1)) | dict.fromkeys(unreal))
 
 
+def test_the_written_day_equals_a_strict_parser_on_mangled_dates(apply):
+    def strict(text: str) -> date | None:
+        with suppress(ValueError):
+            return date.fromisoformat(text[:10]) if re.match(r"\d{4}-\d\d-\d\d", text) else None
+
+    dice, texts = random.Random(1), []
+    for _ in range(20_000):
+        letters = list("2024-02-28T1")
+        for _ in range(dice.randrange(4)):
+            letters[dice.randrange(len(letters))] = dice.choice([*"0139-+ T\t", "", "", "1-"])
+        texts.append("".join(letters))
+    assert apply(dates.written_day("v"), texts) == [strict(text) for text in texts]
+
+
 def test_an_hour_that_the_session_zone_skips_is_still_an_hour(check):
     check(dates.hour_start("v"), {datetime(2024, 3, 10, 2, 59, 59, 999999): datetime(2024, 3, 10, 2)}, "timestamp_ntz")
 
