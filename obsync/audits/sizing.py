@@ -13,9 +13,8 @@ from obsync.functions.dates import month_start
 from obsync.operators.bloom import mark_absent, summarise_keys
 from obsync.operators.changes import classify_all_sources
 from obsync.operators.keyed import labelled, lookup, union_all
-from obsync.operators.stations import UNCHANGED
 from obsync.runs import DEFAULT_RUN, Run
-from obsync.schemas import DAY_KEY
+from obsync.schemas import DAY_KEY, UNCHANGED
 from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.workspace import Workspace

@@ -5,6 +5,7 @@ they start as equal slices from the coldest stations to the warmest, which depen
 """
 
 import json
+import math
 from bisect import bisect_left
 from itertools import accumulate
 
@@ -88,7 +89,7 @@ def _with_missing_centres(points: DataFrame, centres: list[Centre], cluster_coun
     """Restart each cluster that fell empty at the point farthest from all centres, while there is such a point."""
     while len(centres) < cluster_count:
         ((distance, point),) = points.agg(F.max(F.struct(_nearest(centres)["distance"], "point"))).first()
-        if distance < 10.0**-_DECIMALS:
+        if math.isnan(distance) or distance < 10.0**-_DECIMALS:
             break
         centres = [*centres, point]
     return centres

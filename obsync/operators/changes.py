@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from obsync.operators.cleaning import comparable, missing_to_empty, nan_to_null
 from obsync.operators.keyed import labelled, lookup, union_all
-from obsync.operators.stations import UNCHANGED, UPDATE, keep_known_stations
+from obsync.operators.stations import keep_known_stations
 from obsync.operators.stored import DERIVED_COLUMNS, comparable_records, keyed_records
 from obsync.runs import DayRange
-from obsync.schemas import DAY_KEY, TABLES
+from obsync.schemas import ADD, DAY_KEY, TABLES, UNCHANGED, UPDATE
 from obsync.session import for_each
 from obsync.specs import PROVINCE, SOURCES, Source, Tables
 
-ADD = "add"
-
 # A record that a merge appended has no id yet; it is then the only record of its station and day.
 _RECORD_IDENTITY = [*DAY_KEY, "id"]
 

@@ -9,13 +9,9 @@ from pyspark.sql import functions as F
 from obsync.functions.values import rounded
 from obsync.operators.cleaning import comparable, nan_to_null
 from obsync.operators.keyed import first_per_key, labelled, lookup, union_all
-from obsync.schemas import TABLES
+from obsync.schemas import CREATE, TABLES, UNCHANGED, UPDATE
 from obsync.specs import PROVINCE, SOURCES, Source, Tables
 
-CREATE = "create"
-UPDATE = "update"
-UNCHANGED = "unchanged"
-
 # The service finds a station by these two columns, whoever owns it.
 STATION_KEY = ["station_id", "monitoring_type"]
 STATION_COLUMNS = TABLES["stored_stations"].names

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from obsync.functions.dates import month_start, written_day
 from obsync.functions.values import number, rounded
-from obsync.operators.changes import ADD, build_updates, classify_all_sources, classify_source, op_counts
+from obsync.operators.changes import build_updates, classify_all_sources, classify_source, op_counts
 from obsync.operators.keyed import labelled, last_per_key, union_all
 from obsync.operators.series import consecutive_days
-from obsync.operators.stations import UNCHANGED, UPDATE, keep_known_stations
+from obsync.operators.stations import keep_known_stations
 from obsync.operators.stored import first_records, keyed_records
 from obsync.runs import ALL_DAYS, DEFAULT_RUN, LOOKBACK_DAYS, DayRange, Run
-from obsync.schemas import DAY_KEY
+from obsync.schemas import ADD, DAY_KEY, UNCHANGED, UPDATE
 from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.staging import staged_schema

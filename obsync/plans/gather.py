@@ -84,7 +84,7 @@ def export_daily(tables: Tables, source: Source, out: Workspace, run: Run) -> Da
     """Write a source's daily export, and return the rows that went into it."""
     rows = source.with_own_id(source.daily_rows(tables, run.days))
     # Rows that were not reshaped still have their own time, and are exported with exactly the source's columns.
-    if source.observed_at in rows.columns:
+    if not source.shape_days:
         rows = rows.drop("obs_day")
     if daily_export(out, source, run).replace(rows).isEmpty():
         log.warning("no %s rows from %s to %s; the export is empty", source.name, run.days.start, run.days.end)
@@ -104,9 +104,7 @@ def daily_export(out: Workspace, source: Source, run: Run) -> Table:
 def read_daily_export(out: Workspace, source: Source, run: Run) -> DataFrame:
     """A run's daily export, keyed by ``station_id`` and ``obs_day`` again."""
     rows = daily_export(out, source, run).read()
-    if source.observed_at in rows.columns:
-        return source.keyed(rows)
-    return rows.withColumnRenamed(source.observed_id, "station_id")
+    return rows.withColumnRenamed(source.observed_id, "station_id") if source.shape_days else source.keyed(rows)
 
 
 def _report_unnamed_readings(tables: Tables, run: Run) -> None:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsync.operators.changes import ADD, classify_days, clean_incoming
+from obsync.operators.changes import classify_days, clean_incoming
 from obsync.operators.keyed import union_all
-from obsync.operators.stations import CREATE, UNCHANGED, UPDATE
 from obsync.operators.stored import keyed_records
 from obsync.plans.gather import gather, read_daily_export, station_export
 from obsync.plans.observation_sync import observation_decisions, write_changes
 from obsync.plans.station_sync import station_decisions, sync_stations
 from obsync.runs import DEFAULT_RUN, Run
+from obsync.schemas import ADD, CREATE, UNCHANGED, UPDATE
 from obsync.sinks.workspace import Progress, Workspace
 from obsync.sources.tables import Inputs
 from obsync.specs import SOURCES, Source, Tables

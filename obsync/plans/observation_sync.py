@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsync.operators.changes import ADD, build_updates, classify_source, op_counts
+from obsync.operators.changes import build_updates, classify_source, op_counts
 from obsync.operators.keyed import labelled
 from obsync.operators.stored import keyed_records
 from obsync.runs import DEFAULT_RUN, Run
+from obsync.schemas import ADD
 from obsync.session import for_each, together
 from obsync.sinks.staging import StagingArea, staged_schema
 from obsync.sinks.tables import Table

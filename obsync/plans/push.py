@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from obsync.operators.changes import new_record_defaults
 from obsync.operators.keyed import labelled, last_per_key, lookup
-from obsync.operators.stations import CREATE, UPDATE
 from obsync.plans.observation_sync import record_updates
 from obsync.plans.posting import upload_columns
 from obsync.plans.station_sync import station_changes
 from obsync.runs import DEFAULT_RUN, Run
+from obsync.schemas import CREATE, UPDATE
 from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.staging import StagingArea, folder_name

@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from obsync.operators.keyed import labelled
 from obsync.operators.stations import (
-    CREATE,
     SYNCED_FIELDS,
-    UNCHANGED,
-    UPDATE,
     apply_all_sources,
     catalogue,
     classify_stations,
@@ -16,6 +13,7 @@ from obsync.operators.stations import (
     merge_stations,
 )
 from obsync.runs import DEFAULT_RUN, Run
+from obsync.schemas import CREATE, UNCHANGED, UPDATE
 from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import Table

@@ -13,10 +13,9 @@ from obsync.operators.changes import classify_days, clean_incoming, incoming_row
 from obsync.operators.cleaning import nan_to_null
 from obsync.operators.keyed import last_per_key, union_all
 from obsync.operators.reshape import current_gauge_days, long_to_wide
-from obsync.operators.stations import UNCHANGED
 from obsync.operators.stored import keyed_records
 from obsync.runs import DEFAULT_RUN, Run
-from obsync.schemas import DAY_KEY, LOGGER_MEASURES, TABLES
+from obsync.schemas import DAY_KEY, LOGGER_MEASURES, TABLES, UNCHANGED
 from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import DatedTable
 from obsync.sinks.workspace import Workspace

@@ -24,6 +24,12 @@ TIMESTAMP = TimestampNTZType()
 # Inside the library, every daily row and every stored record is identified by these two columns.
 DAY_KEY = ["station_id", "obs_day"]
 
+# The values of ``op``. A station that the service lacks is created, and a daily row that it lacks is added.
+CREATE = "create"
+ADD = "add"
+UPDATE = "update"
+UNCHANGED = "unchanged"
+
 # Compared values of each source: its own column name, then the field that holds the value in the service.
 LOGGER_FIELDS = {
     "water_level": "water_level_staff_gauge_calibrated",

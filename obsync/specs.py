@@ -32,7 +32,7 @@ class Source:
         fields: the compared columns of a daily row, each with the service's field for it.
         leading_fields: the fields that lead a new record, in order, each with the daily column that fills it.
         prepare_stations, describe_stations: see ``operators.station_lists``.
-        shape_days: turns the observation tables, in their order, into daily rows.
+        shape_days: turns the observation tables, in their order, into daily rows; None if they are daily already.
     """
 
     name: str
@@ -49,7 +49,7 @@ class Source:
     leading_fields: Mapping[str, str]
     prepare_stations: Callable[[DataFrame], DataFrame]
     describe_stations: Callable[[DataFrame, int], DataFrame]
-    shape_days: Callable[..., DataFrame]
+    shape_days: Callable[..., DataFrame] | None
 
     def __str__(self) -> str:
         return self.name
@@ -82,7 +82,7 @@ class Source:
 
     def daily_rows(self, tables: Tables, days: DayRange) -> DataFrame:
         """The daily rows of a range, unrounded and of listed and unlisted stations alike."""
-        return self.shape_days(*self.observations(tables, days))
+        return (self.shape_days or nan_to_null)(*self.observations(tables, days))
 
 
 LOGGER = Source(
@@ -118,7 +118,7 @@ CLIMATE = Source(
     leading_fields={"station_id": "station_id", "datetime": "obs_day", "location_name": "station_name"},
     prepare_stations=station_lists.prepare_climate_stations,
     describe_stations=station_lists.describe_climate_stations,
-    shape_days=nan_to_null,
+    shape_days=None,
 )
 
 GAUGE = Source(

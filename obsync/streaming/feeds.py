@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from obsync.functions.dates import day_span, hour_start, load_lag_days
 from obsync.operators.changes import classify_days, clean_incoming
 from obsync.operators.keyed import labelled, lookup
-from obsync.operators.stations import UNCHANGED
 from obsync.operators.stored import keyed_records
 from obsync.runs import ALL_DAYS, LOOKBACK_DAYS, DayRange
-from obsync.schemas import DAY_KEY
+from obsync.schemas import DAY_KEY, UNCHANGED
 from obsync.sinks.tables import no_rows
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs, stream_table

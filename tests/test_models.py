@@ -125,7 +125,9 @@ def test_clusters_are_tighter_than_equal_slices_and_the_same_in_any_row_order(sp
     assert_same_rows(cluster_climate_stations(spark, shuffled_copy(sample_dir, tmp_path)), result)
 
 
-@pytest.mark.parametrize(("rainfalls", "clusters"), [([0, 0, 0, 1, 2, 900], 4), ([1, 1, 2], 2), ([1], 1)])
+@pytest.mark.parametrize(
+    ("rainfalls", "clusters"), [([0, 0, 0, 1, 2, 900], 4), ([1, 1, 2], 2), ([1], 1), ([1e308, 1e308], 1)]
+)
 def test_as_many_clusters_are_used_as_the_stations_allow(spark, tmp_path, rainfalls, clusters):
     rows = [
         {"ec_station_id": str(n), "datetime": at(day), "max_temp": 0.1, "min_temp": -0.1, "total_precip": float(rain)}
