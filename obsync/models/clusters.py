@@ -77,11 +77,12 @@ def find_centres(points: DataFrame, dimensions: int, cluster_count: int) -> list
 
 
 def _equal_slices(points: DataFrame, slice_count: int) -> Column:
-    """The slice of each point along the first axis, from a histogram of at most 2,001 bins."""
+    """The slice of each point along the first axis, from a histogram of at most 2,001 bins. Early ones are larger."""
     position = F.expr("floor(100 * greatest(-10, least(10, point[0])))")
     bins = sorted(points.groupBy(position).count().collect())
-    reached = list(accumulate(size for _, size in bins))
-    cuts = [bins[bisect_left(reached, reached[-1] * n / slice_count)][0] for n in range(1, slice_count) if bins]
+    reached = list(accumulate(count for _, count in bins))
+    size, extra = divmod(max(reached, default=0), slice_count)
+    cuts = [bins[bisect_left(reached, n * size + min(n, extra))][0] for n in range(1, slice_count) if bins]
     return sum(((position > cut).cast("int") for cut in cuts), start=F.lit(0))
 
 

@@ -125,6 +125,10 @@ def test_clusters_are_tighter_than_equal_slices_and_the_same_in_any_row_order(sp
     assert_same_rows(cluster_climate_stations(spark, shuffled_copy(sample_dir, tmp_path)), result)
 
 
+def test_clusters_of_a_handful_of_stations_are_as_tight(spark, small_dir, tmp_path, out):
+    test_clusters_are_tighter_than_equal_slices_and_the_same_in_any_row_order(spark, small_dir, tmp_path, out)
+
+
 @pytest.mark.parametrize(
     ("rainfalls", "clusters"), [([0, 0, 0, 1, 2, 900], 4), ([1, 1, 2], 2), ([1], 1), ([1e308, 1e308], 1)]
 )
