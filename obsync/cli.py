@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("obsync").setLevel(logging.INFO)
-    arguments = {name: _argument(name, options) for name in _parameters(options.job) if name != "spark"}
+    arguments = job_arguments(options)
     spark = build_session(options.master)
     result = options.job(spark, **arguments)
     Workspace(spark, options.out_dir).table("results", options.job.__name__).replace(result).show(truncate=40)
@@ -68,6 +68,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def job_arguments(options: argparse.Namespace) -> dict[str, object]:
+    """The chosen job's arguments, all but the session."""
+    return {name: _argument(name, options) for name in _parameters(options.job) if name != "spark"}
+
+
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     flag = f"--{parameter.name.replace('_', '-')}"

@@ -2,6 +2,7 @@
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -14,6 +15,8 @@ from obsync.sinks.tables import CSV_OPTIONS, MANIFESTS, Table, no_rows
 
 log = logging.getLogger(__name__)
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column."""
@@ -87,7 +90,13 @@ def _require_columns(rows: DataFrame, declared: StructType, name: str) -> None:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The Parquet files of ``name.parquet`` as a stream, each file once."""
+    """The Parquet files of ``name.parquet`` as a stream, each file once. Those already there are checked first."""
+    path = f"{data_dir}/{name}.parquet"
+    try:
+        _require_columns(spark.read.parquet(path), TABLES[name], name)
+    except AnalysisException as error:
+        if error.getCondition() != _NO_FILES_YET:
+            raise
     # A file stream wants a folder or a pattern, so a lone file is named by a pattern that matches only itself.
-    location = f"{name}.parquet" if Files(spark, data_dir).is_folder(f"{name}.parquet") else f"{{{name}}}.parquet"
-    return spark.readStream.schema(TABLES[name]).options(**options).parquet(f"{data_dir}/{location}")
+    location = path if Files(spark, path).is_folder() else f"{data_dir}/{{{name}}}.parquet"
+    return spark.readStream.schema(TABLES[name]).options(**options).parquet(location)

@@ -1,9 +1,15 @@
+import json
+from datetime import date
+
 import pytest
 
-from obsync.cli import build_parser, find_jobs, main
+from obsync.cli import build_parser, find_jobs, job_arguments, main
 from obsync.plans.gather import daily_export
-from obsync.runs import Run
+from obsync.runs import DayRange, Run
+from obsync.sources.database import Database
+from obsync.sources.service import HttpTransport, Service
 from obsync.specs import GAUGE
+from obsync.streaming.runner import Pace
 from tests.support import march, rows_of
 
 
@@ -15,6 +21,23 @@ def test_a_job_runs_with_the_given_dates_and_saves_its_result(spark, small_dir,
     assert rows_of(daily_export(out, GAUGE, Run(march(20))).read()) == rows_of(result)
 
 
+def test_options_and_settings_files_become_the_job_arguments(tmp_path):
+    def arguments(*words: str, settings: dict | None = None) -> dict:
+        (tmp_path / "settings.json").write_text(json.dumps(settings))
+        file = [str(tmp_path / "settings.json")] if settings else []
+        return job_arguments(build_parser().parse_args([*words, *file, "--out-dir", "out"]))
+
+    assert arguments("backfill_all_history", "--data-dir", "in", "-e", "2024-03-05")["days"] == DayRange(end=march(5))
+    assert arguments("stream_gauge_daily", "--data-dir", "in", "--files-per-batch", "3")["pace"] == Pace(3)
+    assert arguments("colocated_station_groups", "--data-dir", "in", "--radius-m", "50")["radius_m"] == 50.0
+    extract = arguments("extract_source_database", "--database", settings={"url": "jdbc:example", "connections": 2})
+    assert extract["database"] == Database("jdbc:example", connections=2)
+    assert extract["run"] == Run(date.today())
+    http = {"base_url": "https://service.example", "credentials": {}}
+    push = arguments("push_changes_to_service", "--service", settings={"http": http, "attempts": 2})
+    assert push["service"] == Service(HttpTransport(**http), attempts=2)
+
+
 def test_every_job_has_help(capsys):
     parser = build_parser()
     for name in find_jobs():

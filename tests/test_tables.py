@@ -15,13 +15,13 @@ from obsync.schemas import TABLES
 from obsync.sinks.scratch import materialise, scratch_folder
 from obsync.sinks.tables import DatedTable, MergedTable
 from obsync.sinks.workspace import Progress
-from obsync.sources.tables import SchemaError, read_or_empty, read_table
+from obsync.sources.tables import SchemaError, read_or_empty, read_table, stream_table
 from tests.support import as_arrow, march, rows_of, stopped_at
 
 
 def test_an_input_without_a_declared_column_is_an_error(spark, tmp_path):
     pq.write_table(as_arrow("gauge_flow", []).drop_columns("pub_status"), tmp_path / "gauge_flow.parquet")
-    for read in (read_table, read_or_empty):
+    for read in (read_table, read_or_empty, stream_table):
         with pytest.raises(SchemaError, match="pub_status"):
             read(spark, str(tmp_path), "gauge_flow")
 
