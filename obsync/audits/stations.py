@@ -123,7 +123,7 @@ def air_temperature_cross_check(
     pair = ["climate_station_id", "obs_day"]
     days = lookup(linked, official.toDF(*pair, "official"), pair, "inner")
     both_vary = F.least(F.stddev_pop("own"), F.stddev_pop("official")) >= _LEAST_SPREAD_DEGREES
-    correlation = F.covar_pop("own", "official") / (F.stddev_pop("own") * F.stddev_pop("official"))
+    correlation = F.try_divide(F.covar_pop("own", "official"), F.stddev_pop("own") * F.stddev_pop("official"))
     return LOGGER.with_own_id(
         days.groupBy("station_id", "climate_station_id", "distance_m").agg(
             F.expr("count(*) AS day_count"),

@@ -27,6 +27,9 @@ _PLAUSIBLE_DAYS = 3650
 # The share of the offset's variation that the drift line must explain.
 _MIN_FIT = 0.8
 
+# An onset needs this many days after it. With fewer, a spike at the end of a series would pass for a drift.
+_MIN_DRIFT_DAYS = 7
+
 
 def detect_sensor_drift(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance_m: float = 0.02
@@ -91,7 +94,7 @@ def _fit_onset(offsets: DataFrame) -> DataFrame:
     sum_hh = F.sum(onset * onset).over(later) - 2 * onset * later_time + onset * onset * later_days
     sum_hy = F.sum(onset * y).over(later) - onset * F.sum(y).over(later)
     covariation = sum_hy - sum_h * sum_y / n
-    rate = F.try_divide(covariation, sum_hh - sum_h * sum_h / n)
+    rate = F.when(later_days > _MIN_DRIFT_DAYS, F.try_divide(covariation, sum_hh - sum_h * sum_h / n))
     explained = F.try_divide(rate * covariation, n * F.var_pop(y).over(station))
     candidates = offsets.select(
         *DAY_KEY,

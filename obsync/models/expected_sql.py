@@ -41,3 +41,11 @@ FROM (SELECT ec_station_id, obs_day,
              {t.each("max(@) FILTER (isfinite(@)) AS @", ["max_temp", "min_temp", "total_precip"])}
       FROM {t.CLIMATE_ROWS} GROUP BY ALL)
 WHERE COLUMNS(*) IS NOT NULL GROUP BY ec_station_id HAVING day_count >= 20"""
+
+# A plain yardstick for drift: the median slope of depth minus level between any two days a week or more apart.
+DEPTH_OFFSET_SLOPES = f"""
+WITH offsets AS (
+    SELECT station_number, obs_day, sensor_depth - water_level AS depth_offset
+    FROM {t.logger_days("station_number, obs_day")} WHERE abs(sensor_depth - water_level) < 10)
+SELECT station_number, median((b.depth_offset - a.depth_offset) / (b.obs_day - a.obs_day)) AS m_per_day
+FROM offsets a JOIN offsets b USING (station_number) WHERE b.obs_day - a.obs_day >= 7 GROUP BY station_number"""

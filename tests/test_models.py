@@ -148,7 +148,7 @@ def test_drift_is_found_with_its_onset_and_rate_and_spikes_are_not_mistaken_for_
         "late": lambda n: -0.004 * max(0, n - 50),
         "always": lambda n: 0.002 * n,
         "sound": lambda n: 0.0,
-        "spiky": lambda n: 0.5 if n in (20, 70, 89) else 0.0,
+        "spiky": lambda n: 0.5 if n in (20, 70, 88, 89) else 0.0,
     }
     readings = []
     for station, error in errors.items():
@@ -167,6 +167,15 @@ def test_drift_is_found_with_its_onset_and_rate_and_spikes_are_not_mistaken_for_
     assert found["sound"].onset_day is None
 
 
+def test_drifting_sensors_are_those_whose_offset_has_a_slope(spark, sample_dir):
+    slopes = dict(tuple(row.values()) for row in run_sql(sample_dir, expected_sql.DEPTH_OFFSET_SLOPES).to_pylist())
+    report = detect_sensor_drift(spark, sample_dir)
+    judged = [station for (station,) in rows_of(report, "station_number")]
+    sloping = {station: slopes[station] for station in judged if abs(slopes[station]) > 1e-3}
+    drifting = dict(rows_of(report.where("is_drifting"), "station_number", "drift_m_per_day"))
+    assert sloping and drifting == pytest.approx(sloping, rel=0.25)
+
+
 def test_estimates_are_the_same_to_the_last_bit_in_any_row_order(spark, sample_dir, tmp_path):
     folders = [sample_dir, shuffled_copy(sample_dir, tmp_path)]
     for job in (estimate_missing_flow, estimate_water_temperature, predict_flow_revisions):
