@@ -13,6 +13,10 @@ class Files:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The root with its scheme, for code that does not know Spark's default file system."""
+        return self._system.makeQualified(self._path("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
