@@ -1,13 +1,20 @@
 """Starting a session that suits the jobs, and running independent steps in it at the same time."""
 
+import io
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from obsync.sinks.files import Files
+from obsync.sinks.scratch import scratch_folder
+
 K = TypeVar("K")
 T = TypeVar("T")
 
@@ -28,6 +35,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = Lock()
+_shipped_to: set[str] = set()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; leave ``master`` out under ``spark-submit``."""
@@ -35,6 +45,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that it need not be installed on them."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        # A package that was imported from an archive has come with --py-files.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for path in package.rglob("*.py"):
+                archive.write(path, path.relative_to(package.parent))
+        folder = Files(spark, scratch_folder(spark))
+        folder.publish("code", "obsync.zip", content.getvalue())
+        context.addPyFile(f"{folder.uri()}/code/obsync.zip")
+        _shipped_to.add(context.applicationId)
+
+
 def together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps as concurrent Spark jobs, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

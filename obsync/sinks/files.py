@@ -37,12 +37,12 @@ class Files:
         finally:
             stream.close()
 
-    def publish(self, folder: str, name: str, content: str = "") -> None:
+    def publish(self, folder: str, name: str, content: str | bytes = "") -> None:
         """Create a small file that appears complete or not at all. It must not exist yet."""
         draft, final = self._path(f"{folder}/_{uuid4().hex}"), self._path(f"{folder}/{name}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):

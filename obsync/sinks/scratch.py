@@ -1,9 +1,11 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import re
 import tempfile
+from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -11,13 +13,17 @@ def scratch_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="obsync-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_of_local_sessions()
     return f"{shared.rstrip('/')}/obsync/{context.applicationId}/{uuid4().hex}"
 
 
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="obsync-")
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
@@ -27,3 +33,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialise_measured(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """``materialise``, and a count or sum that is taken while the rows are written; 0 for no rows."""
+    observation = Observation()
+    written = materialise(rows.observe(observation, total.alias("total")))
+    return written, observation.get["total"] or 0
