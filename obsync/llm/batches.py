@@ -5,15 +5,29 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from obsync.session import ship_package
+
 # Small enough for the arrays made from one batch to stay in a processor's cache.
 BATCH_BYTES = 256 << 10
 
 # What a row counts besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Send the operators' code to the executors and, unless that has been set, make transfers to Python small.
+
+    By default a task gathers 64 MB of texts before Python sees the first, and both sides hold several copies of them.
+    """
+    ship_package(spark)
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, "2m")
+
 
 def utf8(text: Column | str = "text") -> Column:
     """The bytes of a text as the column ``text``; none for null."""

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsync.llm.batches import prepare_session
 from obsync.llm.decontamination import measure_contamination
 from obsync.llm.exact_dedup import find_exact_copies
 from obsync.llm.language_id import LanguageProfiles
@@ -31,6 +32,8 @@ _UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Open a table, in a session that is ready for the operators."""
+    prepare_session(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -153,20 +156,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out(7, 2), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
-UNIGRAM_SCORES_SQL = rf"""
-WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
-        unnest(list_append(regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+'), ' end')) AS token
-    FROM documents
-),
-counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY ALL)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
-    (SELECT coalesce(sum(c), 0)::BIGINT FROM counts) AS train_tokens,
-    sum(log10((coalesce(c, 0) + 1) / (SELECT coalesce(sum(c), 0) + count(*) + 1 FROM counts))) AS base_score
-FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
-"""
-
-
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, and a digest of what it keeps."""
     cleaned = drop_shared_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))

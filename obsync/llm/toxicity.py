@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from obsync.llm.batches import by_bytes, text_function, utf8
 from obsync.llm.words import AT_PUNCTUATION, Words, gram_hashes
-from obsync.sinks.scratch import materialise
+from obsync.sinks.scratch import materialise, materialise_measured
 
 # The features, as distances back from a word: unigrams, bigrams, bigrams that skip a word, and trigrams.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 1, 2))
@@ -97,14 +97,13 @@ class ToxicityModel:
         Null ids and labels are ignored, and a document that is labelled both ways counts as toxic. Repeated documents
         are repeated examples. Without any example, every text scores 0.5.
         """
-        labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-        labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+        labels = labels.where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+        labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
         sample = labels.orderBy(F.xxhash64("doc_id")).limit(ftrl.max_examples)
         examples = docs.select("doc_id", utf8()).join(F.broadcast(materialise(sample)), "doc_id")
-        examples = materialise(examples.select("text", "label", F.xxhash64("doc_id", "text").alias("order")))
-
-        (size,) = examples.agg(F.sum(F.octet_length("text"))).first()
-        shards = max(1, ceil((size or 0) / ftrl.shard_bytes))
+        examples = examples.select("text", "label", F.xxhash64("doc_id", "text").alias("order"))
+        examples, size = materialise_measured(examples, F.sum(F.octet_length("text")))
+        shards = max(1, ceil(size / ftrl.shard_bytes))
 
         def fit_shard(shard: pa.Table) -> pa.Table:
             return ftrl.fit_shard(shard)
