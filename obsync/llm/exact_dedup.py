@@ -75,7 +75,8 @@ def find_exact_copies(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFram
 def drop_exact_copies(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """The rows of ``docs`` without the ids that ``find_exact_copies`` drops. Rows without an id stay."""
     dropped = find_exact_copies(docs, chunker).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
-    return docs.join(lookup_side(dropped.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
+    dropped = lookup_side(dropped.select("doc_id"))
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def chunk_recipes(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:

@@ -8,6 +8,7 @@ that recur, which is most of them, are encoded once per task.
 import os
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -33,7 +34,7 @@ _PLAIN_LENGTH = np.array(
 )
 
 # A space after something else, in the three ways that vocabularies write a space.
-_SPANS_WORDS = re.compile("[^ Ġ▁Ċ][ Ġ▁]")
+_SPANS_WORDS = re.compile(".[ Ġ▁]")
 _PROBE = "It's 12 o'clock, naïve (x) y.\nThe  end 字 z"
 
 
@@ -46,11 +47,13 @@ class Encoder:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self._vocabulary = tokenizer.get_vocab
+            self._entries = lambda: ((entry, [token]) for entry, token in tokenizer.get_vocab().items())
+            self._decode = partial(tokenizer.decode, skip_special_tokens=False)
         elif file_name.endswith(".model"):
             processor = SentencePieceProcessor(model_proto=content)
             self._encode = lambda texts: processor.encode(texts, num_threads=1)
-            self._vocabulary = lambda: processor.id_to_piece(list(range(len(processor))))
+            self._entries = lambda: ((processor.id_to_piece(token), [token]) for token in range(len(processor)))
+            self._decode = processor.decode
         else:
             raise ValueError(f"a tokenizer is a .json or a .model file, not {file_name}")
 
@@ -62,7 +65,7 @@ class Encoder:
 
         None if tokens may reach across spaces; texts are then encoded whole.
         """
-        if any(map(_SPANS_WORDS.search, self._vocabulary())):
+        if any(_SPANS_WORDS.search(entry) and self._decode(tokens).strip() for entry, tokens in self._entries()):
             return None
         first, *others = re.split(r"(?<=\S) (?=\S)", _PROBE)
         for space in (" ", ""):
