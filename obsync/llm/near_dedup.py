@@ -44,33 +44,34 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tiling:
     one. A null text or one without words is linked with nothing, and so is a row without an id, whose component is
     null. Rows that share an id are one document, with the links of all their texts. No rows give no rows.
     """
+    signed, groups = _signatures_and_groups(docs, minhash, tiling)
+    component = F.coalesce("component_id", "doc_id")
+    kept = component.eqNullSafe(F.col("doc_id"))
+    rows = signed.join(groups, "doc_id", "left")
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tiling: Tiling = Tiling()) -> DataFrame:
+    """The rows of ``docs`` that ``find_near_duplicates`` keeps: of each group, those with the smallest id."""
+    _, groups = _signatures_and_groups(docs, minhash, tiling)
+    dropped = lookup_side(groups.where("doc_id != component_id").select("doc_id"))
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
+def _signatures_and_groups(docs: DataFrame, minhash: MinHash, tiling: Tiling) -> tuple[DataFrame, DataFrame]:
     texts = docs.select(F.col("doc_id").cast("long"), utf8())
     signed = materialise(minhash.sign(texts))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-
     copies = lookup_side(_equal_sets(linkable), F.octet_length("set_digest"))
-    distinct = linkable.join(copies, ["doc_id", "set_digest"], "left_anti")
-    members = materialise(_shared_buckets(distinct))
-    sketches = distinct.select("doc_id", "n_shingles", "sketch")
+    candidates = materialise(_candidates(linkable.join(copies, ["doc_id", "set_digest"], "left_anti")))
 
-    followers = materialise(_followers(members, sketches, minhash, tiling))
+    followers = lookup_side(_followers(candidates, minhash, tiling))
     seats = followers.select("block", "doc_id").union(followers.select("block", "leader").distinct())
     groups = components(_confirmed_links(texts, seats, minhash), tiling.links_per_task)
 
-    seats = _open_comparisons(_bucket_tiles(members, sketches, followers, groups, tiling), minhash)
+    seats = _open_comparisons(_bucket_tiles(candidates, followers, groups, tiling), minhash)
     links = _confirmed_links(texts, seats, minhash).union(groups).union(copies.select("doc_id", "first_id"))
-    groups = components(links, tiling.links_per_task)
-
-    component = F.coalesce("component_id", "doc_id")
-    kept = component.eqNullSafe(F.col("doc_id"))
-    rows = signed.join(groups, "doc_id", "left")
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
-
-
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tiling: Tiling = Tiling()) -> DataFrame:
-    """The rows of ``docs`` that ``find_near_duplicates`` keeps: of each group, those with the smallest id."""
-    dropped = find_near_duplicates(docs, minhash, tiling).where("NOT kept").select("doc_id")
-    return docs.join(lookup_side(dropped), "doc_id", "left_anti").select(docs["*"])
+    return signed, components(links, tiling.links_per_task)
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:
@@ -81,27 +82,29 @@ def _equal_sets(signed: DataFrame) -> DataFrame:
     return copies.select("doc_id", "set_digest", "first_id")
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """``bucket``, ``doc_id`` and the bucket's smallest id as ``leader``, for the buckets of several documents."""
+def _candidates(signed: DataFrame) -> DataFrame:
+    """The documents that share a bucket, with their ``sketches`` and their ``buckets``, each led by its smallest id."""
     bands = signed.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = summarise(bands, ["bucket"], F.min("doc_id").alias("leader"), F.max("doc_id").alias("last_id"))
-    return attach(bands, buckets.where("leader != last_id").drop("last_id"), ["bucket"])
+    shared = summarise(bands, ["bucket"], F.min("doc_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    members = attach(bands, shared.drop("size"), ["bucket"])
+    buckets = members.groupBy("doc_id").agg(F.collect_set(F.struct("bucket", "leader")).alias("buckets"))
+    own = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.collect_set("sketch").alias("sketches"))
+    return buckets.join(own, "doc_id")
 
 
-def _followers(members: DataFrame, sketches: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
+def _followers(candidates: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
     """``doc_id``, the ``leader`` that it follows, and its ``block`` among that leader's followers."""
-    pairs = members.where("doc_id != leader").groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
-    pairs = pairs.join(sketches, "doc_id").withColumn("leader", F.explode("leaders")).drop("leaders")
-    leaders = summarise(members, ["leader"]).join(sketches.selectExpr("doc_id AS leader", "sketch AS other"), "leader")
-    is_similar = minhash.estimate(F.col("sketch"), F.col("other")) >= minhash.lowest_estimate
-    similar = attach(pairs, leaders, ["leader"]).where(is_similar)
-    followers = similar.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.max("n_shingles").alias("n_shingles"))
-    followers = materialise(followers)
-
+    sketch = F.array_min("sketches")
+    leader = F.explode(F.array_except("buckets.leader", F.array("doc_id"))).alias("leader")
+    pairs = candidates.select("doc_id", "n_shingles", sketch.alias("own"), leader)
     needed = F.greatest(F.count("*") / tiling.block_documents, F.sum("n_shingles") / tiling.block_shingles)
-    families = summarise(followers, ["leader"], F.ceil(needed).alias("blocks"))
+    leaders = summarise(pairs, ["leader"], F.ceil(needed).alias("blocks"))
+    leaders = leaders.join(candidates.select(F.col("doc_id").alias("leader"), sketch.alias("other")), "leader")
+
+    is_similar = minhash.estimate(F.col("own"), F.col("other")) >= minhash.lowest_estimate
     block = _block(F.col("leader"), _one_of(F.col("blocks")))
-    return attach(followers, families, ["leader"]).select("doc_id", "leader", block.alias("block"))
+    similar = attach(pairs, leaders, ["leader"]).where(is_similar).groupBy("doc_id")
+    return similar.agg(F.min("leader").alias("leader"), F.min_by(block, "leader").alias("block"))
 
 
 def _block(leader: Column, number: Column) -> Column:
@@ -126,17 +129,14 @@ def _confirmed_links(texts: DataFrame, seats: DataFrame, minhash: MinHash) -> Da
     return once_each.groupBy("comparison").applyInArrow(confirm, "a long, b long")
 
 
-def _bucket_tiles(
-    members: DataFrame, sketches: DataFrame, followers: DataFrame, groups: DataFrame, tiling: Tiling
-) -> DataFrame:
+def _bucket_tiles(candidates: DataFrame, followers: DataFrame, groups: DataFrame, tiling: Tiling) -> DataFrame:
     """Lists of ``members``, such that any two of a bucket that are neither connected nor compared are in one."""
-    buckets = members.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets"))
-    sketches = sketches.groupBy("doc_id").agg(F.collect_set("sketch").alias("sketches"))
-    known = buckets.join(sketches, "doc_id").join(groups, "doc_id", "left").join(followers, "doc_id", "left")
-    # One who follows nobody has been compared with the first block of their own followers.
+    known = candidates.join(followers, "doc_id", "left").join(groups, "doc_id", "left")
+    # A document that follows none has been compared with the first block of its own followers.
     block = F.coalesce("block", _block(F.col("doc_id"), F.lit(0))).alias("block")
     component = F.coalesce("component_id", "doc_id").alias("component")
-    placed = known.select("doc_id", "sketches", component, block, F.explode("buckets").alias("bucket"))
+    placed = materialise(known.select("doc_id", "sketches", component, block, "buckets.bucket"))
+    placed = placed.withColumn("bucket", F.explode("bucket"))
 
     block_range = F.min("block").alias("low"), F.max("block").alias("high")
     parts = summarise(placed, ["bucket", "component"], F.count("*").alias("size"), *block_range)
@@ -156,7 +156,8 @@ def _bucket_tiles(
     rows = rows.withColumn("own", F.when(is_inner, outer + _one_of(inner)).otherwise(_one_of(outer)))
     rows = rows.withColumn("met", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
     member = F.struct("doc_id", "component", "block", "sketch")
-    tiles = rows.withColumn("sketch", F.explode("sketches")).groupBy("bucket", F.least("own", "met"), F.greatest("own", "met"))
+    rows = rows.withColumn("sketch", F.explode("sketches"))
+    tiles = rows.groupBy("bucket", F.least("own", "met"), F.greatest("own", "met"))
     return tiles.agg(F.collect_list(member).alias("members")).select("members")
 
 
