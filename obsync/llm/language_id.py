@@ -67,7 +67,7 @@ class LanguageProfiles:
         return cls(tuple(names), sums[lengths > 0] / lengths[lengths > 0, None])
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Every row of ``docs`` with ``lang_pred`` and ``score``, the cosine of its whole text or 0 if that is negative.
+        """Every row of ``docs`` with ``lang_pred`` and ``score``, the cosine of its whole text, at least 0.
 
         A text that is null or has no letter gets 'und' and 0, as does every text if no language was learned. Of equally
         near languages the first wins. Ids play no part, and columns of those two names are replaced.

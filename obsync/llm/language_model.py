@@ -63,12 +63,13 @@ class LanguageModel:
         """Learn from every row's whole text, repeated ones as often as they occur. No rows give a uniform model."""
         texts = docs.select(utf8())
         counted = texts.mapInArrow(_count_tokens, "token long, class short, count long")
-        vocabulary = materialise(counted.groupBy("token").agg(F.min("class").alias("class"), F.sum("count").alias("count")))
+        counted = counted.groupBy("token").agg(F.min("class").alias("class"), F.sum("count").alias("count"))
+        vocabulary = materialise(counted)
 
-        totals = vocabulary.groupBy("class").agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).toArrow()
-        tokens, distinct = totals["tokens"].to_numpy(), totals["distinct"].to_numpy()
+        totals = vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).toArrow()
+        used_classes, tokens, distinct = (column.to_numpy() for column in totals.columns)
         masses = np.ones(CLASSES)
-        masses[totals["class"].to_numpy()] += tokens + distinct
+        masses[used_classes] += tokens + distinct
 
         classes = ClassModel.untrained(masses, training.hash_bits)
         tasks = max(1, ceil(tokens.sum() / training.phases / training.task_tokens))
@@ -92,14 +93,16 @@ class LanguageModel:
 
         schema = "doc_id long, n_tokens long, log_counts double, log_classes double, rare array<long>"
         partial = docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(score_texts, schema)
-        partial = materialise(partial.withColumns({"row_id": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+        partial = partial.withColumns({"row_id": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
+        partial = materialise(partial)
 
         # A token that was rare in training may still be everywhere in these texts.
         rare = partial.select("row_id", F.explode("rare").alias("token"))
         counts = summarise(rare, ["token"], salt_by="row_id").join(self.vocabulary.drop("class"), "token")
-        log_count = F.log10(F.col("count") + 1)
+        # Added as whole numbers, the logarithms give the same sum in any order.
+        log_sum = F.sum(F.floor(F.log10(F.col("count") + 1) * 2**32 + 0.5)) / 2**32
         found = attach(rare, counts, ["token"], salt_by="row_id").groupBy("row_id")
-        found = found.agg(F.count("*").alias("n_found"), (F.sum(F.floor(log_count * 2**32 + 0.5)) / 2**32).alias("log_found"))
+        found = found.agg(F.count("*").alias("n_found"), log_sum.alias("log_found"))
 
         rows = partial.join(found, "row_id", "left").fillna(0, ["n_found", "log_found"])
         log_counts = F.col("log_counts") + F.col("log_found")

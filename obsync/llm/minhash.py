@@ -104,7 +104,8 @@ class MinHash:
 
     def _signatures(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(batch["text"].to_pylist())
-        shingles = gram_hashes(words.hashes(), words.counts, range(self.shingle_words))[self._shingle_ends(words.counts)]
+        grams = gram_hashes(words.hashes(), words.counts, range(self.shingle_words))
+        shingles = grams[self._shingle_ends(words.counts)]
         counts = np.minimum(words.counts, np.maximum(words.counts - self.shingle_words + 1, 1))
         sets = [_distinct(part) for part in np.split(shingles, np.cumsum(counts)[:-1])]
         minima = self._minima(shingles, counts)

@@ -147,7 +147,8 @@ class _Segment:
         self._counts = np.zeros(term_count, np.int64)
         self._counts[lists["term_id"].to_numpy()] = pc.binary_length(lists["gaps"]).to_numpy() // _GAP.itemsize
         self._firsts = np.cumsum(self._counts) - self._counts
-        sums = np.cumsum(np.frombuffer(b"".join([bytes(_GAP.itemsize), *lists["gaps"].to_pylist()]), _GAP), dtype=np.int64)
+        gaps = np.frombuffer(b"".join(lists["gaps"].to_pylist()), _GAP)
+        sums = np.concatenate([[0], np.cumsum(gaps, dtype=np.int64)])
         # One sorted array of term << 32 | position, and an entry beyond all of them.
         bases = (np.arange(term_count) << 32) - sums[self._firsts]
         self._postings = np.append(sums[1:] + np.repeat(bases, self._counts), term_count << 32)

@@ -60,7 +60,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXACT_COPIES_SQL = r"""
 WITH texts AS (
-    SELECT doc_id, length(coalesce(text, '')) AS n, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare
+    SELECT doc_id, length(coalesce(text, '')) AS n,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare
     FROM documents
 )
 SELECT doc_id, first_value(doc_id) OVER (PARTITION BY bare ORDER BY n DESC, doc_id) AS keep_id,
@@ -117,12 +118,14 @@ windows AS (
     FROM items WHERE size > 0
 ),
 places AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ahead
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ahead
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
 ),
 hit AS (
     SELECT doc_id, item_id, unnest(range(place, place + size)) AS place
-    FROM (SELECT *, ahead[:size] AS phrase FROM places, (SELECT DISTINCT size FROM windows)) JOIN windows USING (phrase, size)
+    FROM (SELECT *, ahead[:size] AS phrase FROM places, (SELECT DISTINCT size FROM windows))
+    JOIN windows USING (phrase, size)
 ),
 hits AS (SELECT doc_id, count(DISTINCT place) AS n, list_distinct(list(item_id::VARCHAR)) AS ids FROM hit GROUP BY ALL)
 SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
@@ -153,7 +156,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     model = LanguageModel.fit(docs.where(~held_out(7, 2)))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select("doc_id", held_out(7, 2), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(docs)
+    return scores.select("doc_id", held_out(7, 2), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,7 @@ _REMEMBERED_PIECE_BYTES = 48
 
 # First bytes of the UTF-8 characters that are certainly no whitespace, by the length of the character.
 _PLAIN_FIRST_BYTES = {1: range(0x21, 0x7F), 2: range(0xC3, 0xE0), 3: (0xE0, *range(0xE4, 0xEE))}
-_PLAIN_LENGTH = np.array(
-    [next((length for length, first in _PLAIN_FIRST_BYTES.items() if byte in first), 0) for byte in range(256)], np.uint8
-)
+_PLAIN_LENGTH = sum(np.uint8(length) * np.isin(range(256), first) for length, first in _PLAIN_FIRST_BYTES.items())
 
 # A space after something else, in the three ways that vocabularies write a space.
 _SPANS_WORDS = re.compile(".[ Ġ▁]")

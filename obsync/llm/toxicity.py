@@ -109,7 +109,8 @@ class ToxicityModel:
             return ftrl.fit_shard(shard)
 
         dealt = examples.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
-        fits = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(fit_shard, "feature long, weight double")
+        dealt = dealt.repartitionById(shards, "shard")
+        fits = dealt.groupBy("shard").applyInArrow(fit_shard, "feature long, weight double")
         mean = fits.groupBy("feature").agg(F.round(F.sum("weight") / shards, 6).alias("weight"))
         return cls.from_frame(materialise(mean), ftrl.max_weights)
 
@@ -158,7 +159,8 @@ def _features(words: Words, keep: np.ndarray | None) -> tuple[np.ndarray, np.nda
     hashes, places, features = words.hashes(), [], []
     for kind, distances in enumerate(GRAMS):
         grams = gram_hashes(hashes, words.counts, distances)
-        at = np.arange(len(grams)) if keep is None else np.flatnonzero(keep[(grams >> (64 - _SCREEN_BITS)).view(np.int64)])
+        first_bits = (grams >> (64 - _SCREEN_BITS)).view(np.int64)
+        at = np.arange(len(grams)) if keep is None else np.flatnonzero(keep[first_bits])
         places.append(at)
         features.append((grams[at] >> 34 << 2 | kind).view(np.int64))
     return np.concatenate(places), np.concatenate(features)

@@ -63,7 +63,8 @@ def write_archives(
     """
     spark, date = pages.sparkSession, f"{captured_at:%Y-%m-%dT%H:%M:%S}Z"
     pages = pages.select(F.col("page_id").cast("long"), "url", utf8("html")).withColumn("digest", F.sha2("text", 256))
-    revisits = lookup_side(_revisits(pages, min_revisit_bytes), F.octet_length(F.concat_ws("", "digest", "original_url")))
+    text_bytes = F.octet_length(F.concat_ws("", "digest", "original_url"))
+    revisits = lookup_side(_revisits(pages, min_revisit_bytes), text_bytes)
     target = Files(spark, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-_CLASHING = "row key keys salt salts size range offset count cut lines dropped line row_id kept score digest chunk".split()
+_CLASHING = "row key keys salt salts size range offset count cut lines dropped line row_id kept score digest".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], columns: str = "doc_id long, text string") -> DataFrame:

@@ -15,13 +15,11 @@ def babble(length: int) -> str:
     return "".join(DICE.choice(["a", "B", "b", "é", "c9"]) + DICE.choice([" ", ", ", "_", "\n"]) for _ in range(length))
 
 
-DOCS = [
-    *enumerate([*ODD_TEXTS, *(babble(DICE.randrange(60)) for _ in range(80)), "ends with left", "right starts", "a " * 40]),
-    (None, "ONE"),
-    (3, "one"),
-]
+BABBLE = [babble(DICE.randrange(60)) for _ in range(80)]
+DOCS = [*enumerate([*ODD_TEXTS, *BABBLE, "ends with left", "right starts", "a " * 40]), (None, "ONE"), (3, "one")]
 ITEMS = [
-    *enumerate([None, "", "...", "One!", "left right", "a " * 9, "w4999 w0 w1", *(babble(n) for n in (4, 5, 6, 12, 30))]),
+    *enumerate([None, "", "...", "One!", "left right", "a " * 9, "w4999 w0 w1"]),
+    *enumerate(map(babble, (4, 5, 6, 12, 30)), start=7),
     (11, babble(12)),
     (3, "One!"),
     (None, "ends with"),
@@ -54,7 +52,8 @@ def test_hits_are_those_of_trying_every_window_at_every_place(spark, index, wind
         words = terms_of(text)
         hits = [(item_id, hits_by_hand(words, terms_of(item), window, slop)) for item_id, item in ITEMS]
         n_hit = len(set().union(*(hit for _, hit in hits)))
-        expected[doc_id, len(words), n_hit, tuple(sorted({n for n, hit in hits if hit and n is not None})), n_hit > 0] += 1
+        listed = tuple(sorted({item_id for item_id, hit in hits if hit and item_id is not None}))
+        expected[doc_id, len(words), n_hit, listed, n_hit > 0] += 1
     found = measure_contamination(index, documents(spark, ITEMS, "item_id long, text string"), window, slop).collect()
     assert Counter((*row[:3], tuple(row.item_ids), row.contaminated) for row in found) == expected
     assert 20 < sum(row.contaminated for row in found) < len(DOCS) - 5
@@ -67,7 +66,7 @@ def test_whole_items_are_found_with_their_places_whatever_the_blocks(spark, inde
 
 
 def test_contaminated_documents_go_and_the_others_keep_their_columns(spark):
-    docs = documents(spark, [(1, "a leaked item here"), (2, "a leaked, but other item"), (None, "leaked item"), (3, None)])
+    docs = documents(spark, [(1, "a leaked item here"), (2, "a leaked other item"), (None, "leaked item"), (3, None)])
     with settings(spark, NO_BROADCASTS):
         kept = drop_contaminated(docs, spark.createDataFrame([(1, "Leaked item.")], ["item_id", "text"]))
         assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(2,), (3,)]

@@ -33,7 +33,9 @@ def copies_by_hand() -> Counter:
     return found
 
 
-@pytest.mark.parametrize(("chunker", "conf"), [(Chunker(), {}), (Chunker(256, 2), NO_BROADCASTS)], ids=["usual", "colliding"])
+@pytest.mark.parametrize(
+    ("chunker", "conf"), [(Chunker(), {}), (Chunker(256, 2), NO_BROADCASTS)], ids=["usual", "colliding"]
+)
 def test_groups_are_those_of_equal_texts_even_if_most_fingerprints_collide(spark, chunker, conf):
     with settings(spark, conf):
         assert Counter(rows_of(find_exact_copies(documents(spark, ROWS), chunker))) == copies_by_hand()

@@ -20,7 +20,9 @@ PIECES = st.sampled_from([*"aAZéÉ_.9 \t\n\x00\x1c ", "abcdefgh", "x" * 31])
 TEXTS = st.lists(st.lists(PIECES, max_size=25).map("".join), max_size=6)
 
 
-@pytest.mark.parametrize(("split", "expected"), [(AT_WHITESPACE, words_of), (AT_PUNCTUATION, terms_of)], ids=["space", "mark"])
+@pytest.mark.parametrize(
+    ("split", "expected"), [(AT_WHITESPACE, words_of), (AT_PUNCTUATION, terms_of)], ids=["whitespace", "punctuation"]
+)
 @given(texts=TEXTS)
 @settings(deadline=None, database=None, derandomize=True)
 def test_words_and_their_grams_are_those_of_the_regular_expression(split, expected, texts):
@@ -35,7 +37,8 @@ def test_words_and_their_grams_are_those_of_the_regular_expression(split, expect
 
 def test_batches_are_cut_and_joined_to_even_sizes():
     texts = [b"x" * size for size in (10, 5000, 0, 0, *[436] * 8, 1)]
-    batches = [pa.record_batch({"text": pa.array(part, pa.binary())}) for part in (texts[:5], [], texts[5:6], texts[6:])]
+    parts = texts[:5], [], texts[5:6], texts[6:]
+    batches = [pa.record_batch({"text": pa.array(part, pa.binary())}) for part in parts]
     even = [batch["text"].to_pylist() for batch in by_bytes(batches, 1000)]
     assert sum(even, []) == texts and list(map(len, even)) == [2, 4, 2, 2, 2, 1]
 

@@ -30,10 +30,11 @@ def test_the_unigram_score_is_exact_although_few_counts_are_broadcast(spark, mod
     rows = [*enumerate([*ODD_TEXTS, sentence(-1), "never seen ONE w7"]), (None, "w1 w1"), (None, "w1 w1")]
     scored = rows_of(model.score(documents(spark, rows)))
     assert model.train_tokens == counts.total() and len(model.frequent) <= 100 and len(scored) == len(rows)
+    total = counts.total() + len(counts) + 1
     for doc_id, n_tokens, n_known, base_score, score in scored:
         own = [counts[token] for token in [*words_of(dict(rows)[doc_id]), None]]
         assert (n_tokens, n_known) == (len(own), sum(map(bool, own))) and -math.inf < score < 0
-        assert base_score == pytest.approx(sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in own), 1e-9)
+        assert base_score == pytest.approx(sum(math.log10((c + 1) / total) for c in own), 1e-9)
 
 
 def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark, model):
@@ -54,5 +55,6 @@ def test_the_probabilities_of_all_classes_after_a_context_add_up_to_one(model):
 
 def test_a_model_of_no_documents_knows_no_token(spark):
     model = LanguageModel.fit(documents(spark, []), Training(hash_bits=8))
-    assert rows_of(model.score(documents(spark, [(1, "a")]))) == [(1, 2, 0, 0.0, pytest.approx(-2 * math.log10(CLASSES)))]
+    uniform = pytest.approx(-2 * math.log10(CLASSES))
+    assert rows_of(model.score(documents(spark, [(1, "a")]))) == [(1, 2, 0, 0.0, uniform)]
     assert model.score(documents(spark, [])).collect() == []

@@ -31,7 +31,7 @@ CASES = [
 def test_a_shared_line_stays_only_in_the_largest_id(spark, conf):
     odd = list(enumerate(ODD_TEXTS, start=100))
     docs = documents(spark, [*((doc_id, "\n".join(lines)) for doc_id, lines, _ in CASES), *odd])
-    expected = [(n, "\n".join(lines[at] for at in kept), len(lines), len(lines) - len(kept)) for n, lines, kept in CASES]
+    expected = [(n, "\n".join(own[at] for at in kept), len(own), len(own) - len(kept)) for n, own, kept in CASES]
     expected += [(doc_id, text, (text or "").count("\n") + 1, 0) for doc_id, text in odd]
     with settings(spark, conf):
         cleaned = drop_shared_lines(docs)

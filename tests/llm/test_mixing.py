@@ -24,7 +24,8 @@ def targets_by_hand(sizes: dict) -> dict:
     full = {}
     while True:
         left = Fraction(3, 2) * sum(sizes.values()) - sum(full.values())
-        shares = {s: left * weights[s] / sum(weights[o] for o in sizes if o not in full) for s in sizes if s not in full}
+        open_weights = {source: weight for source, weight in weights.items() if source not in full}
+        shares = {source: left * weight / sum(open_weights.values()) for source, weight in open_weights.items()}
         if not (above := {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}):
             return full | shares
         full |= above
@@ -63,7 +64,8 @@ def test_the_drawn_texts_hold_exactly_the_planned_words(spark):
 
 def test_a_source_without_weight_gets_nothing_and_full_sources_leave_the_mix_short(spark):
     sizes = document_sizes(documents(spark, [(n, "a b c", source) for n, source in enumerate("wxyz")], COLUMNS))
-    weights = spark.createDataFrame([("w", 1.0), ("x", 0.0), ("y", float("nan")), ("absent", 9.0)], ["source", "weight"])
+    given = [("w", 1.0), ("x", 0.0), ("y", float("nan")), ("absent", 9.0)]
+    weights = spark.createDataFrame(given, ["source", "weight"])
     assert rows_of(source_targets(sizes, weights, 5, 3), "target") == [(0.0,), (0.0,), (0.0,), (9.0,)]
 
 

@@ -42,12 +42,15 @@ def hard_corpus() -> list[tuple]:
         texts.append([edits.get(at, word) for at, word in enumerate(centre)])
     for seed in range(30):
         texts += [prose(seed, 44), prose(seed, 34 - seed % 2)]
-    texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "a b c", "A\tB  c", "a b c d", "É b", "é b", "z " * 5, "z " * 9]
+    texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS]
+    texts += ["a b c", "A\tB  c", "a b c d", "É b", "é b", "z " * 5, "z " * 9]
     rows = list(zip(dice.sample(range(-500, 500), len(texts)), texts, strict=True))
     return [*rows, rows[3], (None, "one"), (None, "one"), (900, "a b c"), (900, "one")]
 
 
-@pytest.mark.parametrize(("tiling", "conf"), [(Tiling(), {}), (Tiling(4, 300, 5), NO_BROADCASTS)], ids=["usual", "tiny tiles"])
+@pytest.mark.parametrize(
+    ("tiling", "conf"), [(Tiling(), {}), (Tiling(4, 300, 5), NO_BROADCASTS)], ids=["usual", "tiny tiles"]
+)
 def test_groups_are_those_of_comparing_all_pairs(spark, tiling, conf):
     rows = hard_corpus()
     with settings(spark, conf):
@@ -61,7 +64,8 @@ def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark, sample_dir):
 
 def test_estimates_are_corrected_for_chance_and_vary_as_the_margin_assumes(spark):
     minhash = MinHash()
-    rows = [(3 * n + side, " ".join(prose(seed, size))) for n in range(300) for side, (seed, size) in enumerate([(n, 44), (n, 34), (f"other {n}", 44)])]
+    triples = [(prose(n, 44), prose(n, 34), prose(f"other {n}", 44)) for n in range(300)]
+    rows = enumerate(" ".join(words) for triple in triples for words in triple)
     signed = minhash.sign(documents(spark, rows).select("doc_id", utf8()))
     sketches = np.array([sketch for _, sketch in rows_of(signed, "doc_id", "sketch")])
     near, unrelated = (minhash.estimate_rows(sketches[::3], sketches[side::3]) for side in (1, 2))

@@ -13,9 +13,9 @@ from tests.support import rows_of
 FOOTER = "All rights of this made-up page are reserved."
 ITEM = " ".join(prose("item", 14))
 SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "n_chars": pa.int64(), "key": pa.int32()},
-    "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
-    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
+    "documents": {"doc_id": "int64", "text": "string", "source": "string", "n_chars": "int64", "key": "int32"},
+    "labels": {"doc_id": "int64", "toxic": "int32"},
+    "benchmark": {"item_id": "int64", "text": "string"},
 }
 
 
@@ -35,9 +35,10 @@ def test_each_stage_removes_its_own_cases_from_what_the_one_before_kept(spark, t
     texts = {n: text(n) + " zorg" * (n < 40) for n in range(160)} | dict(enumerate(ODD_TEXTS, 200))
     texts |= {300: FOOTER, 301: f"{text(301)}\n{FOOTER}", 302: f"{FOOTER}\n{text(302)}"}
     texts |= {400: text(50) + " again", 401: text(50).upper(), 500: f"{text(500)} {ITEM}"}
-    rows = [(n, own, [None, "a", "b"][n % 3], own and len(own), 7) for n, own in [*texts.items(), (60, texts[60])] if own != ""]
+    rows = [(n, own, [None, "a", "b"][n % 3], len(own or ""), 7) for n, own in texts.items()]
+    rows += [rows[60], (None, text(999), "a", None, 7)]
     labels = [(n, int(n < 40)) for n in range(5, 160)]
-    data_dir = write_corpus(tmp_path, documents=[*rows, (None, text(-1), "a", 0, 7)], labels=labels, benchmark=[(1, ITEM)])
+    data_dir = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, ITEM)])
 
     docs = first = read_corpus_table(spark, data_dir)
     removed = {}
@@ -45,7 +46,8 @@ def test_each_stage_removes_its_own_cases_from_what_the_one_before_kept(spark, t
         before, docs = docs, materialise(stage(spark, docs, data_dir))
         assert docs.dtypes == first.dtypes
         removed[name] = [n for (n,) in Counter(rows_of(before, "doc_id")) - Counter(rows_of(docs, "doc_id"))]
-    assert removed == {"toxicity": [*range(40)], "line_dedup": [300], "near_dedup": [400, 401], "decontamination": [500]}
+    assert removed.pop("toxicity") == [*range(40)]
+    assert removed == {"line_dedup": [300], "near_dedup": [400, 401], "decontamination": [500]}
     assert rows_of(docs.where("doc_id = 301"), "text", "n_chars") == [(text(301), len(text(301)))]
 
     mix = corpus_pipeline.mix_sources(spark, docs, data_dir).collect()

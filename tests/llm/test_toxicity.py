@@ -23,7 +23,7 @@ def example(n: int) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
-    docs = documents(spark, [*((n, example(n)) for n in range(800)), *enumerate(ODD_TEXTS, 801), (1, example(1)), (None, "a")])
+    docs = documents(spark, [*enumerate([*map(example, range(800)), *ODD_TEXTS]), (1, example(1)), (None, "a")])
     labels = [*((n, int(n % 4 == 0 and n < 800)) for n in range(900)), (0, 0), (1, None), (None, 1)]
     return ToxicityModel.fit(docs, documents(spark, labels, LABELS), Ftrl(shard_bytes=350_000))
 

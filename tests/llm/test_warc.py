@@ -50,7 +50,8 @@ def test_revisits_resolve_to_the_smallest_page_and_give_back_its_html(spark, fol
         for payload in [(html or "").encode()]
     ]
     assert Counter(row[:5] for row in rows_of(resolve_revisits(records))) == Counter(expected)
-    assert Counter(rows_of(restore_pages(records), "page_id", "html")) == Counter((n, html or "") for n, _, html, _ in PAGES)
+    restored = rows_of(restore_pages(records), "page_id", "html")
+    assert Counter(restored) == Counter((n, html or "") for n, _, html, _ in PAGES)
 
 
 def test_each_record_is_a_gzip_member_and_a_revisit_names_its_original_without_its_payload(folder):
@@ -84,9 +85,11 @@ def test_foreign_archives_are_read_and_a_wrong_payload_is_an_error(spark, tmp_pa
         return format_record({"warc-type": kind, "WARC-Record-ID": name, "WARC-Payload-Digest": digest}, block)
 
     (tmp_path / "a.warc").write_bytes(record("response", "a", "sha1:A", b"text") + record("request", "b", "sha1:B"))
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record("revisit", "c", "sha1:A") + record("revisit", "d", "sha1:D")))
+    revisits = record("revisit", "c", "sha1:A") + record("revisit", "d", "sha1:D")
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(revisits))
     resolved = resolve_revisits(read_archives(spark, str(tmp_path), payloads=False))
-    assert rows_of(resolved, "record_id", "original_record", "payload_bytes") == [("a", None, 4), ("c", "a", 4), ("d", None, None)]
+    found = rows_of(resolved, "record_id", "original_record", "payload_bytes")
+    assert found == [("a", None, 4), ("c", "a", 4), ("d", None, None)]
 
     # The damage is made up for the test.
     with pytest.raises(BrokenArchive, match="cut off"):
