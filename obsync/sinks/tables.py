@@ -1,11 +1,12 @@
 """Output tables that change all at once.
 
 Spark's ``overwrite`` deletes before it writes, so a stop in between loses the table, and a table cannot be rewritten
-from itself. Here every write goes to a new ``version=…`` folder, and a small manifest, published last, names the
+from itself. Here every write goes to a new version folder, and a small manifest, published last, names the
 folders that make up the table. Nothing is ever deleted; ``superseded`` lists what a retention job may remove.
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from uuid import uuid4
@@ -15,11 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsync.functions.values import quoted
+from obsync.operators.keyed import union_all
 from obsync.runs import ALL_DAYS, DayRange
 from obsync.sinks.files import Files
 
 MANIFESTS = "_manifests"
 
+# Not of the form key=value, which Spark would take for a column of the table.
+_VERSION_FOLDER = re.compile(r"v\d{6,}-[0-9a-f]{8}")
+
+# So many appends are rewritten as one, so many of those as one again, and so on.
+_APPENDS_PER_FOLDER = 16
+
 # RFC 4180 files that give back outer spaces, quotes, backslashes, line breaks and microseconds exactly.
 CSV_OPTIONS = {
     "header": "true",
@@ -53,9 +61,14 @@ class Table:
     def exists(self) -> bool:
         return bool(self._manifest)
 
-    def has_batch(self, batch: int) -> bool:
+    @property
+    def last_batch(self) -> int:
+        """The batch number of the latest write that had one, or -1."""
+        return self._manifest.get("batch", -1)
+
+    def has_batch(self, batch: int | None) -> bool:
         """Whether a write with this batch number, or a later one, has been committed."""
-        return batch <= self._manifest.get("batch", -1)
+        return batch is not None and batch <= self.last_batch
 
     def paths(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
@@ -63,8 +76,8 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Version folders without current rows: replaced ones, and those of writes that have not finished."""
-        current = {folder.split("/")[0] for folder in self._folders}
-        versions = [name for name in self._files.names() if name.startswith("version=")]
+        current = set(map(_version_of, self._folders))
+        versions = filter(_VERSION_FOLDER.fullmatch, self._files.names())
         return [f"{self._files.root}/{name}" for name in versions if name not in current]
 
     def read(self) -> DataFrame:
@@ -79,9 +92,20 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. With rising ``batch`` numbers, repeating a write that was committed does nothing."""
-        if batch is None or not self.has_batch(batch):
-            self._commit(self._folders + self._write(rows), rows.schema, batch)
+        """Add rows. With rising ``batch`` numbers, repeating a write that was committed does nothing.
+
+        Now and then an append takes in the latest folders, as a digit of a counter carries, so n appends leave about
+        log n folders.
+        """
+        if self.has_batch(batch):
+            return
+        appends = carry = self._manifest.get("appends", 0) + 1
+        kept = list(dict.fromkeys(map(_version_of, self._folders)))
+        while carry % _APPENDS_PER_FOLDER == 0:
+            carry //= _APPENDS_PER_FOLDER
+            del kept[1 - _APPENDS_PER_FOLDER :]
+        taken = [folder for folder in self._folders if _version_of(folder) not in kept]
+        self._exchange(taken, self._with_rows_of(taken, rows), batch, appends=appends)
 
     @property
     def _folders(self) -> list[str]:
@@ -97,38 +121,71 @@ class Table:
         schema = StructType.fromJson(self._manifest["schema"])
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self._format).options(**self._options, basePath=self._files.root)
-        rows = reader.schema(schema).load([f"{self._files.root}/{folder}" for folder in folders])
+        paths = [f"{self._files.root}/{folder}" for folder in folders]
+        reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
+        # Spark finds partition columns under one root at a time.
+        rows = union_all(map(reader.load, paths)) if self._manifest.get("partitioned") else reader.load(paths)
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"version={self._next_version:06d}-{uuid4().hex[:8]}"
+    def _with_rows_of(self, folders: list[str], rows: DataFrame) -> DataFrame:
+        return rows.unionByName(self._read(folders)) if folders else rows
+
+    def _new_folder(self) -> str:
+        return f"v{self._next_version:06d}-{uuid4().hex[:8]}"
+
+    def _write(self, rows: DataFrame, folder: str | None = None) -> list[str]:
+        folder = folder or self._new_folder()
         writer = rows.write.format(self._format).options(**self._options).partitionBy(self._partition_by)
         writer.save(f"{self._files.root}/{folder}")
         return [folder]
 
-    def _commit(self, folders: list[str], schema: StructType, batch: int | None = None) -> None:
+    def _exchange(self, folders: list[str], rows: DataFrame, batch: int | None, **notes: object) -> None:
+        """Put rows in the place of some of the table's folders."""
+        replaced = set(folders)
+        others = [folder for folder in self._folders if folder not in replaced]
+        self._commit(others + self._write(rows), rows.schema, batch, **notes)
+
+    def _commit(self, folders: list[str], schema: StructType, batch: int | None = None, **notes: object) -> None:
         manifest = {
             "version": self._next_version,
-            "batch": self._manifest.get("batch", -1) if batch is None else batch,
+            "batch": self.last_batch if batch is None else batch,
             "folders": folders,
+            "partitioned": any(name in schema.names for name in self._partition_by),
             "schema": schema.toNullable().jsonValue(),
+            **notes,
         }
         self._files.publish(MANIFESTS, f"{self._next_version:012d}.json", json.dumps(manifest))
         self._manifest = manifest
 
 
-class DatedTable(Table):
+class _PartedTable(Table):
+    """A table whose rows lie in folders ``unit=label``, each of which can be read and rewritten on its own."""
+
+    def __init__(self, spark: SparkSession, path: str, unit: str, label: Column) -> None:
+        super().__init__(spark, path, partition_by=[unit])
+        self._unit = unit
+        self._label = label
+
+    def _touched_by(self, rows: DataFrame) -> list[str]:
+        labels = {label for (label,) in rows.select(self._label).distinct().collect()}
+        return [folder for folder in self._folders if folder.rpartition("=")[2] in labels]
+
+    def _write(self, rows: DataFrame, folder: str | None = None) -> list[str]:
+        # Rebalancing gives a small part one file, where every task would write its own, and spreads a large one.
+        (version,) = super()._write(rows.withColumn(self._unit, self._label).hint("rebalance", self._unit), folder)
+        return [f"{version}/{name}" for name in self._files.names(version)]
+
+
+class DatedTable(_PartedTable):
     """A table with one folder per month or per day, in which a range of days can be rewritten on its own."""
 
     # How many characters of an ISO date name a folder.
     _LABEL_LENGTH = {"month": 7, "day": 10}
 
     def __init__(self, spark: SparkSession, path: str, day: Column, unit: str = "month") -> None:
-        super().__init__(spark, path, partition_by=[unit])
+        label = F.coalesce(F.substring(day.cast("string"), 1, self._LABEL_LENGTH[unit]), F.lit("undated"))
+        super().__init__(spark, path, unit, label)
         self._day = day
-        self._unit = unit
-        self._label = F.coalesce(F.substring(day.cast("string"), 1, self._LABEL_LENGTH[unit]), F.lit("undated"))
 
     def read_days(self, days: DayRange) -> DataFrame:
         """The rows of a range; folders outside it are not even listed."""
@@ -136,20 +193,14 @@ class DatedTable(Table):
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """All that is in the folders which ``rows`` belong in."""
-        labels = {label for (label,) in rows.select(self._label).distinct().collect()}
-        return self._read([folder for folder in self._folders if folder.rpartition("=")[2] in labels])
+        return self._read(self._touched_by(rows))
 
     def replace_days(self, rows: DataFrame, days: DayRange, batch: int | None = None) -> None:
         """Make ``rows``, which must lie in ``days``, the only rows of those days."""
         touched = self._overlapping(days)
         if touched and days != ALL_DAYS:
             rows = rows.unionByName(self._read(touched).where(~days.covers(self._day)))
-        untouched = [folder for folder in self._folders if folder not in touched]
-        self._commit(untouched + self._write(rows), rows.schema, batch)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        (version,) = super()._write(rows.withColumn(self._unit, self._label))
-        return [f"{version}/{name}" for name in self._files.names(version)]
+        self._exchange(touched, rows, batch)
 
     def _overlapping(self, days: DayRange) -> list[str]:
         first = (days.start or date.min).isoformat()[: self._LABEL_LENGTH[self._unit]]
@@ -157,33 +208,40 @@ class DatedTable(Table):
         return [folder for folder in self._folders if first <= folder.rpartition("=")[2] <= last]
 
 
-class MergedTable(Table):
-    """A table with one current row per key, into which batches are merged.
+class MergedTable(_PartedTable):
+    """A table whose files hold exactly one current row per key after every batch that is merged into it.
 
-    ``combine`` reduces rows to one per key, and must give the same answer however the rows are split over calls. Late
-    rows touch keys all over the table, so rewriting it for each batch would cost as much as the table. A merge writes
-    only the combined batch; ``read`` folds those in, and ``compact`` does so for good.
+    ``combine`` reduces rows to one per key, and must give the same answer however the rows are split over calls.
+    ``part`` is a SQL expression that names a row's folder, with few values and the same one for all rows that may be
+    combined. A merge rewrites the folders that its batch has rows for. If the table was laid out in another way
+    before, it rewrites all of them.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], compact_after: int = 50
-    ) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], part: str) -> None:
+        super().__init__(spark, path, "part", F.expr(part))
         self._combine = combine
-        self._compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        rows = super().read()
-        return self._combine(rows) if len(self._folders) > 1 else rows
+        self._part = part
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
-        self.append(self._combine(rows), batch)
-        if len(self._folders) > self._compact_after:
-            self.compact()
+        if self.has_batch(batch):
+            return
+        touched = self._touched_by(rows) if self._manifest.get("part") == self._part else self._folders
+        self._exchange(touched, self._combine(self._with_rows_of(touched, rows)), batch, part=self._part)
+
+
+def by_bucket(key: str, buckets: int) -> str:
+    """A ``part`` that deals the values of a key into so many folders."""
+    return f"string(pmod(xxhash64({key}), {buckets}))"
+
+
+def by_day(time: str = "obs_day", station: str = "station_id", buckets: int = 1) -> str:
+    """A ``part`` for each day or, with several buckets, for each day and bucket of stations."""
+    day = f"coalesce(string(date({time})), 'undated')"
+    return day if buckets == 1 else f"{day} || '_' || {by_bucket(station, buckets)}"
+
 
-    def compact(self) -> DataFrame:
-        """Leave exactly the current rows in the table's files, and return them."""
-        return self.replace(self.read()) if len(self._folders) > 1 else self.read()
+def _version_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ from obsync.operators.keyed import labelled, lookup
 from obsync.operators.stored import keyed_records
 from obsync.runs import ALL_DAYS, LOOKBACK_DAYS, DayRange
 from obsync.schemas import DAY_KEY, UNCHANGED
-from obsync.sinks.tables import no_rows
+from obsync.sinks.tables import by_day, no_rows
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs, stream_table
 from obsync.specs import CLIMATE, OBSERVATION_TABLES
@@ -58,7 +58,7 @@ def stream_arrival_counts(
         F.col("obs_day").alias("oldest_day"),
         F.col("obs_day").alias("newest_day"),
     )
-    return merge_stream(rows, _combine_hours, Workspace(spark, out_dir), "arrival_counts", pace)
+    return merge_stream(rows, _combine_hours, by_day("hour_start"), Workspace(spark, out_dir), "arrival_counts", pace)
 
 
 def _combine_hours(rows: DataFrame) -> DataFrame:

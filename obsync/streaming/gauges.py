@@ -7,26 +7,32 @@ from obsync.functions.values import number
 from obsync.operators.reshape import as_gauge_days, gauge_loads, is_published, newest_gauge_loads
 from obsync.operators.stored import first_records, keyed_records
 from obsync.schemas import DAY_KEY
+from obsync.sinks.tables import MergedTable, by_day
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import read_table, stream_table
 from obsync.specs import GAUGE
 from obsync.streaming.runner import DRAIN, Pace, merge_stream
 
 
-def stream_gauge_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_gauge_daily(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN, buckets: int = 1
+) -> DataFrame:
     """Keep ``gauge_daily`` current: the newest flow and level of each gauge and day, whichever arrives first.
 
     The two streams are merged rather than joined, so no row has to wait for a partner that may never come.
     """
     flow = GAUGE.keyed(stream_table(spark, data_dir, "gauge_flow", **pace.options))
     level = GAUGE.keyed(stream_table(spark, data_dir, "gauge_level", **pace.options))
-    loads = merge_stream(gauge_loads(flow, level), newest_gauge_loads, Workspace(spark, out_dir), "gauge_daily", pace)
+    out, part = Workspace(spark, out_dir), by_day(buckets=buckets)
+    loads = merge_stream(gauge_loads(flow, level), newest_gauge_loads, part, out, "gauge_daily", pace)
     return GAUGE.with_own_id(as_gauge_days(loads))
 
 
-def stream_flow_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_flow_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN, buckets: int = 1
+) -> DataFrame:
     """Merge arriving flows and their corrections into ``stored_flow``, which starts as the gauges' stored records."""
-    out = Workspace(spark, out_dir)
+    out, part = Workspace(spark, out_dir), by_day(buckets=buckets)
     flows = GAUGE.keyed(stream_table(spark, data_dir, "gauge_flow", **pace.options)).dropna(subset=DAY_KEY)
     loads = flows.select(
         *DAY_KEY,
@@ -36,10 +42,10 @@ def stream_flow_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
         "pub_status",
         is_published("pub_status").alias("published"),
     )
-    target = out.table("stored_flow")
+    target = MergedTable(spark, out.path("stored_flow"), _newest_flows, part)
     if not target.exists():
-        target.replace(_stored_flows(read_table(spark, data_dir, "stored_water")).to(loads.schema.toNullable()))
-    merged = merge_stream(loads, _newest_flows, out, "stored_flow", pace)
+        target.merge(_stored_flows(read_table(spark, data_dir, "stored_water")).to(loads.schema.toNullable()))
+    merged = merge_stream(loads, _newest_flows, part, out, "stored_flow", pace)
     return GAUGE.with_own_id(merged.select(*DAY_KEY, "record_id", "flow", "published", "loaded_at"))
 
 

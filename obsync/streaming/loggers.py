@@ -7,22 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.operators.cleaning import nan_to_null
-from obsync.operators.keyed import lookup
 from obsync.operators.reshape import measured, value_of
 from obsync.operators.series import merge_spells
 from obsync.schemas import DAY_KEY, LOGGER_MEASURES
-from obsync.sinks.tables import DatedTable
+from obsync.sinks.tables import by_bucket, by_day
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import stream_table
 from obsync.specs import LOGGER
-from obsync.streaming.runner import DRAIN, Pace, merge_stream, run_stream, sized
+from obsync.streaming.runner import DRAIN, Pace, merge_stream
 
 # Readings of a logger that are at most this far apart belong to one spell.
 LONGEST_PAUSE = timedelta(hours=48)
 
 
 def stream_logger_daily(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN, buckets: int = 1
 ) -> DataFrame:
     """Keep ``logger_daily`` current: each measure's greatest value per logger and day, and the readings behind it."""
     readings = measured(_keyed_readings(spark, data_dir, pace), LOGGER_MEASURES).select(
@@ -31,7 +30,8 @@ def stream_logger_daily(
         F.expr("1L AS reading_count"),
         F.col("loaded_at").alias("last_loaded_at"),
     )
-    return LOGGER.with_own_id(merge_stream(readings, _combine_days, Workspace(spark, out_dir), "logger_daily", pace))
+    out = Workspace(spark, out_dir)
+    return LOGGER.with_own_id(merge_stream(readings, _combine_days, by_day(buckets=buckets), out, "logger_daily", pace))
 
 
 def _combine_days(rows: DataFrame) -> DataFrame:
@@ -43,36 +43,25 @@ def _combine_days(rows: DataFrame) -> DataFrame:
 
 
 def stream_reporting_spells(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN, buckets: int = 64
 ) -> DataFrame:
     """Keep ``reporting_spells`` current: each logger's unbroken spells. A late reading can join two of them."""
     instants = _keyed_readings(spark, data_dir, pace).selectExpr(
         "station_id", "obs_date AS first_seen", "obs_date AS last_seen", "1L AS reading_count"
     )
     combine = partial(merge_spells, series=["station_id"], longest_pause=LONGEST_PAUSE)
-    return LOGGER.with_own_id(merge_stream(instants, combine, Workspace(spark, out_dir), "reporting_spells", pace))
+    out, part = Workspace(spark, out_dir), by_bucket("station_id", buckets)
+    return LOGGER.with_own_id(merge_stream(instants, combine, part, out, "reporting_spells", pace))
 
 
 def stream_distinct_readings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN, buckets: int = 1
 ) -> DataFrame:
-    """Append each reading to ``distinct_readings`` once, however late its copies come. Corrections get through."""
-    out = Workspace(spark, out_dir)
+    """Add each reading to ``distinct_readings`` once, however late its copies come. Corrections get through."""
     identity = ["station_number", "obs_date", "param", "obs_value"]
     readings = nan_to_null(stream_table(spark, data_dir, "logger_readings", **pace.options).select(identity))
-    table = DatedTable(spark, out.path("distinct_readings"), F.to_date("obs_date"))
-
-    def append_new(batch: DataFrame, number: int) -> None:
-        if not table.exists():
-            table.append(batch.distinct(), number)
-            return
-        with sized(batch.distinct()) as arrived:
-            # The batch's months are filtered by the batch first, so a small batch never makes the table shuffle.
-            seen_before = lookup(table.read_alongside(arrived), arrived, identity, "semi")
-            table.append(lookup(arrived, seen_before, identity, "anti"), number)
-
-    run_stream(readings, append_new, out, "distinct_readings", pace)
-    return table.read_or_empty(readings.schema)
+    out, part = Workspace(spark, out_dir), by_day("obs_date", "station_number", buckets)
+    return merge_stream(readings, lambda rows: rows.distinct(), part, out, "distinct_readings", pace)
 
 
 def _keyed_readings(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

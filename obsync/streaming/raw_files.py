@@ -11,7 +11,7 @@ from obsync.operators.stations import keep_known_stations
 from obsync.operators.stored import keyed_records
 from obsync.schemas import DAY_KEY, LOGGER_MEASURES, TABLES, WATER_FIELDS
 from obsync.session import together
-from obsync.sinks.tables import MergedTable, no_rows
+from obsync.sinks.tables import MergedTable, by_bucket, by_day, no_rows
 from obsync.sinks.workspace import Workspace
 from obsync.sources import inbox, pages
 from obsync.sources.tables import Inputs, stream_table
@@ -36,7 +36,7 @@ def stream_inbox_files(
     else:
         arriving = stream_table(spark, data_dir, "inbox_lines", **pace.options)
     rows, rejects = out.table("inbox_rows"), out.table("quarantine", "inbox_lines")
-    tally = MergedTable(spark, out.path("inbox_tally"), _combine_tallies)
+    tally = MergedTable(spark, out.path("inbox_tally"), _combine_tallies, by_day())
 
     def load(batch: DataFrame, number: int | None) -> None:
         lines = inbox.number_lines(batch) if csv_dir else batch
@@ -53,7 +53,7 @@ def stream_inbox_files(
     if not tally.exists():
         load(no_rows(spark, arriving.schema), None)
     line_count, file_count, value_count = (F.sum(name).alias(name) for name in _TALLIES)
-    per_station = tally.compact().groupBy("station_id")
+    per_station = tally.read().groupBy("station_id")
     return LOGGER.with_own_id(
         per_station.agg(line_count, file_count, F.count("obs_day").alias("day_count"), *day_span(), value_count)
     )
@@ -71,13 +71,16 @@ def _combine_tallies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*DAY_KEY).agg(*[F.sum(name).alias(name) for name in _TALLIES])
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_page_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN, buckets: int = 64
+) -> DataFrame:
     """Keep ``record_snapshot`` current as saved pages arrive: each record as the latest page that holds it shows it."""
     out = Workspace(spark, out_dir)
     arriving = stream_table(spark, data_dir, "service_pages", **pace.options).select("page_id", "page_url", "body")
     rejects = out.table("quarantine", "service_pages")
     latest = partial(last_per_key, keys=["id"], order=["page_id", "result_no"])
-    snapshot = MergedTable(spark, out.path("record_snapshot"), latest)
+    # The records of a page tend to have neighbouring ids, so runs of ids share a folder.
+    snapshot = MergedTable(spark, out.path("record_snapshot"), latest, by_bucket("id div 1024", buckets))
 
     def ingest(batch: DataFrame, number: int | None) -> None:
         with sized(pages.parse_pages(batch)) as parsed:
@@ -88,4 +91,4 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     run_stream(arriving, ingest, out, "pages", pace)
     if not snapshot.exists():
         ingest(no_rows(spark, arriving.schema), None)
-    return keyed_records(snapshot.compact()).select("id", "page_id", *DAY_KEY, *WATER_FIELDS, "published")
+    return keyed_records(snapshot.read()).select("id", "page_id", *DAY_KEY, *WATER_FIELDS, "published")

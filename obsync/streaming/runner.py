@@ -3,6 +3,9 @@
 No row may be dropped for being late, so no watermark could ever clear Spark's state store. The streams are therefore
 stateless, and what they have seen lives in their output tables. Each table commits a batch together with its number,
 so a batch that is replayed after a stop changes nothing.
+
+A batch rewrites only the folders that it has rows for: days, or ``buckets`` of stations or ids. Streams that keep days
+also take ``buckets``, to divide each day by station once a day is much larger than a batch.
 """
 
 from collections.abc import Callable, Iterator
@@ -54,12 +57,12 @@ def run_stream(
 
 
 def merge_stream(
-    stream: DataFrame, combine: Callable[[DataFrame], DataFrame], out: Workspace, name: str, pace: Pace
+    stream: DataFrame, combine: Callable[[DataFrame], DataFrame], part: str, out: Workspace, name: str, pace: Pace
 ) -> DataFrame:
     """Merge a stream into the ``MergedTable`` of this name, and return the table once the stream has stopped."""
-    table = MergedTable(out.spark, out.path(name), combine)
+    table = MergedTable(out.spark, out.path(name), combine, part)
     run_stream(stream, table.merge, out, name, pace)
-    return table.compact() if table.exists() else combine(no_rows(out.spark, stream.schema))
+    return table.read() if table.exists() else combine(no_rows(out.spark, stream.schema))
 
 
 @contextmanager

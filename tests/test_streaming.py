@@ -1,5 +1,7 @@
 """Streams give the same result for any order and batching of their input, and across stops."""
 
+import json
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -18,7 +20,7 @@ from obsync.streaming import expected_sql
 from obsync.streaming.loggers import stream_distinct_readings
 from obsync.streaming.raw_files import stream_inbox_files
 from obsync.streaming.runner import Pace
-from tests.support import as_arrow, assert_same_rows, march, reading, rows_of, run_sql, stopped_at, write_csv_files
+from tests.support import as_arrow, assert_same_rows, at, march, reading, rows_of, run_sql, stopped_at, write_csv_files
 
 STREAMS = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
 STREAMED_TABLES = [*OBSERVATION_TABLES, "service_pages", "inbox_lines"]
@@ -63,6 +65,35 @@ def test_shuffled_batches_with_a_stop_and_a_replay(spark, awkward_dir, landing,
     assert_same_rows(run(), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_logger_daily", "logger_daily"),
+        ("stream_reporting_spells", "reporting_spells"),
+        ("stream_distinct_readings", "distinct_readings"),
+        ("stream_gauge_daily", "gauge_daily"),
+        ("stream_flow_upsert", "stored_flow"),
+        ("stream_arrival_counts", "arrival_counts"),
+        ("stream_page_ingest", "record_snapshot"),
+    ],
+)
+def test_between_batches_a_table_has_one_row_per_key_and_keeps_untouched_folders(
+    spark, landing, out, monkeypatch, name, table
+):
+    for part, keys in enumerate([(1, 2), (1,), (1,)]):
+        readings = [reading(f"S{key}", march(key), 1.0, loaded_at=at(march(key))) for key in keys]
+        pages = [{"page_url": "/", "body": json.dumps({"results": [{"id": key * 5000}]})} for key in keys]
+        series = "gauge_flow" if "gauge" in name or "flow" in name else "logger_readings"
+        for streamed, rows in {series: readings, "service_pages": pages}.items():
+            pq.write_table(as_arrow(streamed, rows), path := landing / f"{streamed}.parquet" / f"{part}.parquet")
+            os.utime(path, (1e9 + part, 1e9 + part))
+    # The flow table has one more commit, which fills it with the stored records.
+    with stopped_at(monkeypatch, out.path(table), after=1 + (table == "stored_flow"), once_committed=True):
+        STREAMS[name](spark, str(landing), out.root, Pace(files_per_batch=1))
+    assert out.table(table).last_batch == 1 and out.table(table).read().count() == 2
+    assert len({Path(path).parent for path in out.table(table).paths()}) == len(out.table(table).paths()) == 2
+
+
 def test_csv_files_are_loaded_once_as_they_land_in_a_folder(spark, sample_dir, tmp_path, out):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

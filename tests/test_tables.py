@@ -112,16 +112,35 @@ def test_replacing_days_keeps_all_other_days_and_rewrites_only_their_months(spar
     assert rows_of(table.read_days(DayRange(february, february))) == []
 
 
-def test_a_merged_table_shows_one_row_per_key_before_and_after_compaction(spark, out):
-    def table() -> MergedTable:
-        return MergedTable(spark, out.path("t"), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
-
+def test_a_merged_table_holds_one_row_per_key_and_a_batch_rewrites_only_its_own_folders(spark, out):
+    def merge(keys: list[int], batch: int, part: str = "string(id)") -> set[str]:
+        table = MergedTable(spark, out.path("t"), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), part)
+        table.merge(spark.createDataFrame([(key, 1) for key in keys], "id int, n long"), batch)
+        return set(table.paths())
+
+    first = merge([0, 0, 1, 2], 0)
+    assert merge([0], 1) == merge([0], 1)
+    assert {Path(path).name for path in first & merge([0, 3], 2)} == {"part=1", "part=2"}
+    assert rows_of(out.table("t").read()) == [(0, 4), (1, 1), (2, 1), (3, 1)]
+    assert len(merge([1], 3, "string(id % 2)")) == 2
+    assert rows_of(spark.read.parquet(*out.table("t").paths())) == [(0, 4), (1, 2), (2, 1), (3, 1)]
+
+
+def test_appends_leave_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr("obsync.sinks.tables._APPENDS_PER_FOLDER", 3)
     folder_counts = []
-    for batch in (0, 1, 1, 2, 2):
-        table().merge(spark.range(2).selectExpr("0 AS id", "1 AS n"), batch)
-        assert rows_of(table().read()) == [(0, 2 * batch + 2)]
-        folder_counts.append(len(table().paths()))
-    assert folder_counts == [1, 2, 2, 1, 1]
+    for batch in range(10):
+        out.table("t").append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        folder_counts.append(len(out.table("t").paths()))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(out.table("t").read()) == [(batch,) for batch in range(10)]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["kind"]])
+def test_a_column_may_be_called_version(spark, out, partition_by):
+    for version in (1.5, 2.5):
+        out.table("t", partition_by=partition_by).append(spark.createDataFrame([("007", version)], ["kind", "version"]))
+    assert rows_of(out.table("t").read()) == [("007", 1.5), ("007", 2.5)]
 
 
 def test_only_the_latest_unfinished_run_with_the_same_label_is_resumed(out):
