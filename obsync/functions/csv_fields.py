@@ -30,21 +30,21 @@ NULL_MARKERS = (
 )
 
 # A quote opens only at the start of a field. The quantifiers are possessive, so long lines never backtrack.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if a quoted field does not end with its closing quote."""
+    """The fields of a line, still in their quotes; null if a quote stays open."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
 
 
 def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes and with inner quotes single again."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field without its enclosing quotes and with inner quotes single again. Text after them stays as it is."""
+    inner = F.replace(F.regexp_extract(field, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, rf"\A{_QUOTED}", ""))).otherwise(field)
 
 
 def unless_null_marker(field: Column) -> Column:

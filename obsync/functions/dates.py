@@ -1,5 +1,7 @@
 """Wall-clock dates and times. Nothing here depends on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def written_day(name: str) -> Column:
     return F.expr(f"if({is_padded} AND {text} >= '0001', try_cast(left({text}, 10) AS DATE), NULL)")
 
 
+def wall_clock(moment: datetime) -> Column:
+    """A time as a ``timestamp_ntz`` literal. ``lit`` would pass it through the zone of the machine."""
+    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def month_start(day: str | Column) -> Column:
     return F.trunc(day, "month")
 

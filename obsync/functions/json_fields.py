@@ -1,38 +1,64 @@
 """Strictly typed fields of JSON values.
 
-``from_json`` turns numbers into text and some texts into numbers, and one odd field can cost a whole array. Going
-through VARIANT keeps each field's own JSON type in sight.
+``from_json`` turns numbers into text and some texts into numbers, and one odd field can cost a whole array. VARIANT
+keeps types apart, but rejects a whole document for one repeated key. So every string of a document, keys included, is
+first given a leading mark, and values are then read as raw text: a marked one was a string, and any other is JSON.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-# For each declared type, the kinds of VARIANT value that it accepts.
-_ACCEPTED = {
-    "boolean": "'BOOLEAN'",
-    "string": "'STRING'",
-    "int": "'BIGINT'",
-    "bigint": "'BIGINT'",
-    "double": "'BIGINT', 'DECIMAL', 'DOUBLE'",
-}
+_MARK = "s"
+# The closing quote is optional and the quantifiers are possessive, so a body that is cut off takes linear time too.
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def typed_field(variant: str, path: str, data_type: DataType) -> Column:
-    """The value at a JSON path of a VARIANT column; null if it is absent or of another JSON type."""
-    if isinstance(data_type, StructType):
-        return F.struct(*[typed_field(variant, f"{path}.{f.name}", f.dataType).alias(f.name) for f in data_type])
-    value = f"variant_get({variant}, '{path}')"
-    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
-    type_name = data_type.simpleString()
-    return F.expr(f"if({kind} IN ({_ACCEPTED[type_name]}), try_cast({value} AS {type_name}), NULL)")
+def marked(document: Column | str) -> Column:
+    """A JSON text as the raw value that ``typed_value`` takes."""
+    return F.regexp_replace(document, _STRING, f'"{_MARK}$1')
 
 
-def whole_object(body: str, fields: str) -> Column:
-    """A struct of ``value``, the body's ``fields`` (given as DDL), and ``whole``: true if the body is one JSON value.
+def whole_object(document: Column | str, values: Sequence[str], arrays: Sequence[str]) -> Column:
+    """A struct of some fields, as raw ``values`` or ``arrays`` of them.
 
-    Spark stops parsing after the first value. Embedding the body in an outer object makes it reach the last field
-    only if nothing is cut off and nothing trails.
+    It is null unless the text is exactly one JSON object, and those of ``arrays`` that it has are arrays or null. Spark
+    stops parsing after the first value, so the text is put in an array before an object that no marked text can hold.
     """
-    wrapped = F.concat(F.lit('{"value":'), body, F.lit(',"whole":true}'))
-    return F.from_json(wrapped, f"value STRUCT<{fields}>, whole BOOLEAN", {"allowSingleQuotes": "false"})
+    types = {**dict.fromkeys(values, StringType()), **dict.fromkeys(arrays, ArrayType(StringType()))}
+    item = StructType([StructField(_MARK + name, data_type) for name, data_type in types.items()]).add("end", "boolean")
+    wrapped = F.concat(F.lit('{"items":['), marked(document), F.lit(',{"end":true}]}'))
+    parsed = F.from_json(wrapped, StructType().add("items", ArrayType(item)).add("error", "string"), _STRICT)
+
+    def fields(outer: Column) -> Column:
+        is_whole = outer["error"].isNull() & F.get(outer["items"], 1)["end"]
+        return F.when(is_whole, F.struct(*[F.get(outer["items"], 0)[_MARK + name].alias(name) for name in types]))
+
+    return _once(parsed, fields)
+
+
+def typed_value(raw: Column, data_type: DataType) -> Column:
+    """A raw value as a declared type; null if it is absent or of another JSON type.
+
+    The fields of a struct are judged one by one. Of a repeated key, the last value counts.
+    """
+    if isinstance(data_type, StructType):
+        parsed = F.from_json(raw, StructType([StructField(_MARK + name, StringType()) for name in data_type.names]))
+
+        def fields(values: Column) -> Column:
+            return F.struct(*[typed_value(values[_MARK + f.name], f.dataType).alias(f.name) for f in data_type])
+
+        return _once(parsed, fields)
+    if isinstance(data_type, StringType):
+        return F.when(raw.startswith(_MARK), F.substr(raw, F.lit(2)))
+    if isinstance(data_type, BooleanType):
+        return F.when(raw.isin("true", "false"), raw == "true")
+    return raw.try_cast(data_type)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -139,6 +139,15 @@ GROUP BY source, kind, op"""
 BACKFILL_ALL_HISTORY = f"""
 SELECT source, station_id, {t.month()} AS month_start, {t.OP_COUNTS} FROM {t.all_synced(t.ANY_DAY)} GROUP BY ALL"""
 
+_TOUCHED_DAYS = t.union(
+    f"""SELECT '{source}' AS source, station_id, obs_day, {t.OP_COUNTS}, min(record_id) AS record_id
+        FROM {t.synced(source, t.ANY_DAY)}
+        SEMI JOIN (FROM {rows} WHERE loaded_at >= TIMESTAMP '2024-03-28') USING (station_id, obs_day) GROUP BY ALL"""
+    for source, rows in t.ROWS_OF.items()
+)
+
+SYNC_NEW_LOADS = f"""WITH {t.only_observations("loaded_at < TIMESTAMP '2024-04-01'")} FROM ({_TOUCHED_DAYS})"""
+
 PLAN_BACKFILL_RANGES = f"""
 SELECT source, station_id, min(obs_day) AS start_day, max(obs_day) AS end_day, {t.ADDS_AND_UPDATES}
 FROM (SELECT *, obs_day - (dense_rank() OVER (PARTITION BY source, station_id ORDER BY obs_day))::INT AS island
@@ -264,12 +273,13 @@ SELECT * FROM (SELECT * FROM ({_ALL_VALUES})
 WHERE {t.each("@ IS NOT NULL", ["station_id", "obs_day", "measure", "reading"], " AND ")}"""
 
 _DECLARED = ["station_number", "station_name", "datetime", *LOGGER_FIELDS]
-_CSV_FIELD = '("([^"]|"")*"|[^",][^,]*|)'
+_CSV_FIELD = '("([^"]|"")*"([^",][^,]*)?|[^",][^,]*|)'
+_QUOTED_PART = """regexp_extract(field, '(?s)^"((?:[^"]|"")*)"(.*)', {})"""
 _NOT_A_NUMBER = "NOT regexp_full_match(@, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
 
 _SPLIT_LINES = f"""(
     SELECT file_name, line_no, CASE WHEN regexp_full_match(line_text || ',', '({_CSV_FIELD},)+') THEN
-           [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
+           [if(field LIKE '"%', replace({_QUOTED_PART.format(1)}, '""', '"') || {_QUOTED_PART.format(2)}, field)
             FOR field IN regexp_extract_all(line_text || ',', '{_CSV_FIELD},', 1)] END AS fields
     FROM inbox_lines)"""
 

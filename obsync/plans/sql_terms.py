@@ -193,6 +193,11 @@ def synced(source: str, days: str = NIGHTLY, daily: str | None = None) -> str:
     return compared(rows, RECORDS_OF[source], FIELDS[source])
 
 
+def only_observations(condition: str) -> str:
+    """Named subqueries that hide the rows of the observation tables which do not meet a condition."""
+    return each(f"@ AS (FROM main.@ WHERE {condition})", OBSERVED)
+
+
 def all_synced(days: str = NIGHTLY) -> str:
     parts = (f"SELECT '{source}' AS source, station_id, obs_day, op FROM {synced(source, days)}" for source in FIELDS)
     return f"({union(parts)})"

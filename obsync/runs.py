@@ -3,30 +3,47 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from obsync.functions.dates import wall_clock
+
 LOOKBACK_DAYS = 31
 
 # Jobs never read the clock, so that repeating one repeats its result. The command line passes today's date.
 DEFAULT_RUN_DATE = date(2024, 3, 31)
+DEFAULT_CUT_OFF = datetime.combine(DEFAULT_RUN_DATE + timedelta(days=1), time.min)
+DEFAULT_MARK = DEFAULT_CUT_OFF - timedelta(days=4)
 
 
 @dataclass(frozen=True)
 class DayRange:
-    """Whole calendar days from ``start`` through ``end``; a missing bound leaves that side open."""
+    """Calendar days from ``start`` through ``end``; a missing bound leaves that side open.
+
+    A wall-clock ``start_time`` or ``end_time``, which is included, narrows the first or last day for observations that
+    have a time. Daily rows and stored records always match by whole days.
+    """
 
     start: date | None = None
     end: date | None = None
+    start_time: time | None = None
+    end_time: time | None = None
+
+    @classmethod
+    def between(cls, start: date | datetime | None, end: date | datetime | None) -> DayRange:
+        """The range between two bounds, each a whole day or a moment."""
+        first, last = ((at.date(), at.time()) if isinstance(at, datetime) else (at, None) for at in (start, end))
+        return cls(first[0], last[0], first[1], last[1])
 
     def __post_init__(self) -> None:
-        if self.start and self.end and self.start > self.end:
-            raise ValueError(f"the range starts on {self.start}, after its end on {self.end}")
+        if (self.start or date.min, self.start_time or time.min) > (self.end or date.max, self.end_time or time.max):
+            raise ValueError(f"the range {self} starts after its end")
 
     def __str__(self) -> str:
-        return f"{self.start or 'earliest'}_{self.end or 'latest'}"
+        first, last = (f"T{at:%H%M%S.%f}" if at else "" for at in (self.start_time, self.end_time))
+        return f"{self.start or 'earliest'}{first}_{self.end or 'latest'}{last}"
 
     def widened(self) -> DayRange:
         """One more day at each end: the service filters by instant, and offsets can move a record by a day."""
@@ -48,6 +65,10 @@ class DayRange:
             condition &= value >= F.lit(self.start.isoformat()).cast(data_type)
         if self.end:
             condition &= value < F.lit((self.end + timedelta(days=1)).isoformat()).cast(data_type)
+        if self.start_time and data_type == "timestamp_ntz":
+            condition &= value >= wall_clock(datetime.combine(self.start, self.start_time))
+        if self.end_time and data_type == "timestamp_ntz":
+            condition &= value <= wall_clock(datetime.combine(self.end, self.end_time))
         return condition
 
 
@@ -59,12 +80,12 @@ class Run:
     """One run of the sync. Without explicit bounds it covers its own date and the 31 days before."""
 
     run_date: date = DEFAULT_RUN_DATE
-    start: date | None = None
-    end: date | None = None
+    start: date | datetime | None = None
+    end: date | datetime | None = None
 
     @property
     def days(self) -> DayRange:
-        return DayRange(self.start or self.run_date - timedelta(days=LOOKBACK_DAYS), self.end or self.run_date)
+        return DayRange.between(self.start or self.run_date - timedelta(days=LOOKBACK_DAYS), self.end or self.run_date)
 
     @property
     def folder(self) -> str:

@@ -2,27 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from obsync.functions.json_fields import typed_field, whole_object
+from obsync.functions.json_fields import typed_value, whole_object
 from obsync.functions.paths import file_name, percent_decoded
+from obsync.operators.keyed import last_per_key
 from obsync.schemas import STRING
+from obsync.sinks.files import Files
 
 # Where a stored column has another name in the service's JSON.
 JSON_NAMES = {"owner_code": "owner"}
 
-_PAGE_FIELDS = "next: VARIANT, results: ARRAY<VARIANT>"
-
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JSON files, one page each, as ``page_id``, ``page_url`` and ``body``.
 
-    A file is named for its URL, percent-encoded. Subfolders are read too, and of several files for one URL the one
-    written last counts as the latest.
+    A file is named for its URL, percent-encoded. Subfolders are read too, and the digits in their names, read as one
+    number, are the ``page_id``: so ``10/`` is later than ``9/``, and ``2024-03-02/`` than ``2024-03-01/``. Copying the
+    folder therefore never changes which file counts.
     """
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    depth = sum(map(bool, Files(spark, folder).uri().split("/")))
+    subfolders = F.regexp_extract("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}(.*)/", 1)
     return files.select(
-        F.unix_micros("_metadata.file_modification_time").alias("page_id"),
+        F.regexp_replace(percent_decoded(subfolders), r"\D", "").try_cast("bigint").alias("page_id"),
         percent_decoded(F.regexp_replace(file_name(), r"\.json\z", "")).alias("page_url"),
         F.col("value").alias("body"),
     )
@@ -34,13 +37,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A page is readable if its body is one complete JSON object whose ``results`` is an array. Write the result before
     filtering it, so that each body is parsed once.
     """
-    parsed = pages.withColumn("page", whole_object("body", _PAGE_FIELDS))
-    is_readable = F.expr("page.whole <=> true AND page.value.results IS NOT NULL")
+    parsed = pages.withColumn("page", whole_object("body", values=["next"], arrays=["results"]))
+    is_readable = F.col("page.results").isNotNull()
     return parsed.withColumns(
         {
             "is_readable": is_readable,
-            "next_url": F.when(is_readable, typed_field("page.value.next", "$", STRING)),
-            "results": F.when(is_readable, F.col("page.value.results")),
+            "next_url": F.when(is_readable, typed_value(F.col("page.next"), STRING)),
+            "results": F.col("page.results"),
             "body": F.when(~is_readable, F.col("body")),
         }
     ).drop("page")
@@ -51,9 +54,9 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
 
 
 def latest_readable_pages(parsed: DataFrame, *columns: str) -> DataFrame:
-    """``page_url`` and some columns of each URL's readable page with the greatest ``page_id``."""
-    latest = F.max_by(F.struct(*columns), "page_id").alias("latest")
-    return parsed.where("is_readable").groupBy("page_url").agg(latest).select("page_url", "latest.*")
+    """``page_url`` and some columns of each URL's readable page with the greatest ``page_id``; they settle a tie."""
+    readable = parsed.where("is_readable").select("page_url", "page_id", *columns)
+    return last_per_key(readable, ["page_url"], ["page_id"]).drop("page_id")
 
 
 def page_records(pages: DataFrame, schema: StructType, *kept: str) -> DataFrame:
@@ -61,6 +64,7 @@ def page_records(pages: DataFrame, schema: StructType, *kept: str) -> DataFrame:
 
     A field of another JSON type than declared is null, and leaves the rest of its record intact.
     """
-    results = pages.select(*kept, F.posexplode("results").alias("position", "result"))
-    fields = [typed_field("result", f"$.{JSON_NAMES.get(f.name, f.name)}", f.dataType).alias(f.name) for f in schema]
-    return results.select(*kept, (F.col("position") + 1).alias("result_no"), *fields)
+    in_json = StructType([StructField(JSON_NAMES.get(field.name, field.name), field.dataType) for field in schema])
+    records = F.transform("results", lambda result: typed_value(result, in_json))
+    results = pages.select(*kept, F.posexplode(records).alias("position", "record"))
+    return results.select(*kept, F.col("position") + 1, "record.*").toDF(*kept, "result_no", *schema.names)

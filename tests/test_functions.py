@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from obsync.functions import csv_fields, dates, geo, values
-from obsync.functions.json_fields import typed_field
+from obsync.functions.json_fields import marked, typed_value
 from obsync.runs import DayRange, Run
-from obsync.schemas import BOOLEAN, DOUBLE, LONG, STRING
+from obsync.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct_of
 from tests.support import NAN, march
 
 
@@ -102,6 +102,18 @@ def test_a_range_covers_its_first_and_last_day_to_the_microsecond(check):
     check(DayRange(march(1), march(2)).covers("v", "timestamp_ntz"), cases, "timestamp_ntz")
 
 
+def test_times_narrow_a_range_for_observations_but_not_for_days(check):
+    days = Run(march(31), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 31)).days
+    cases = {
+        datetime(2024, 3, 10, 2, 29, 59, 999999): False,
+        datetime(2024, 3, 10, 2, 30): True,
+        datetime(2024, 3, 31): True,
+        datetime(2024, 3, 31, 0, 0, 0, 1): False,
+    }
+    check(days.covers("v", "timestamp_ntz"), cases, "timestamp_ntz")
+    check(days.covers("v", "string"), {"2024-03-10T00:00:00Z": True, "2024-03-31T23:00:00Z": True, "2024-04-01": False})
+
+
 def test_csv_fields_come_back_as_the_standard_writer_was_given_them(apply):
     dice = random.Random(2)
     records = [["".join(dice.choices('ab," \\é', k=dice.randrange(5))) for _ in range(4)] for _ in range(500)]
@@ -112,9 +124,10 @@ def test_csv_fields_come_back_as_the_standard_writer_was_given_them(apply):
     assert apply(fields, text.getvalue().splitlines()) == records
 
 
-def test_a_quote_opens_only_at_the_start_of_a_field_and_must_close_at_its_end(check):
-    cases = {'5" pipe,b': ['5" pipe', "b"], "": [""], ",": ["", ""]}
-    check(csv_fields.split_fields(F.col("v")), cases | dict.fromkeys(['a,"b', '"a"",b', '"a,"b",c']))
+def test_a_quote_opens_only_at_the_start_of_a_field_and_must_not_stay_open(check):
+    closed = ['5" pipe,b', ",", '"Upper" Creek,1', '"a,"b",c', '"a""b" c""d']
+    cases = {"": [""], **dict(zip(closed, csv.reader(closed))), **dict.fromkeys(['a,"b', '"a"",b'])}
+    check(F.transform(csv_fields.split_fields(F.col("v")), csv_fields.unquote), cases)
 
 
 def test_only_plain_decimals_are_numbers(check):
@@ -124,8 +137,8 @@ def test_only_plain_decimals_are_numbers(check):
 
 def test_a_json_field_of_another_type_is_null(spark):
     documents = ['{"x": 1}', '{"x": 1.5}', '{"x": "1"}', '{"x": true}', '{"x": [1]}', '{"x": null}', "{}", "5"]
-    frame = spark.createDataFrame([(text,) for text in documents], "text string").selectExpr("parse_json(text) AS v")
-    fields = [typed_field("v", "$.x", data_type) for data_type in (LONG, DOUBLE, STRING, BOOLEAN)]
+    frame = spark.createDataFrame([(text,) for text in documents], "text string")
+    fields = [typed_value(marked("text"), struct_of(x=kind))["x"] for kind in (LONG, DOUBLE, STRING, BOOLEAN)]
     assert [tuple(row) for row in frame.select(fields).collect()] == [
         (1, 1.0, None, None),
         (None, 1.5, None, None),

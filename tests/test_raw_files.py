@@ -8,10 +8,17 @@ import pyarrow.parquet as pq
 
 from obsync.plans import expected_sql
 from obsync.plans.observation_sync import record_updates
-from obsync.plans.raw_files import DEFAULT_FILE_RUN, load_daily_csv, read_saved_pages, sync_from_files
+from obsync.plans.raw_files import (
+    DEFAULT_FILE_RUN,
+    follow_page_chains,
+    load_daily_csv,
+    read_saved_pages,
+    sync_from_files,
+)
 from obsync.sinks.staging import StagingArea
 from obsync.sources.inbox import read_csv_lines
 from obsync.specs import LOGGER
+from obsync.streaming.raw_files import stream_page_ingest
 from tests.support import assert_same_rows, logger, rows_of, run_sql, settings, write_csv_files, write_tables
 
 
@@ -52,7 +59,7 @@ def test_a_folder_of_pages_reads_like_the_table_of_their_bodies(spark, awkward_d
         path = tmp_path / "pages" / str(page["page_id"]) / f"{quote(page['page_url'], safe='')}.json"
         path.parent.mkdir(parents=True)
         path.write_text(page["body"] or " ")
-        os.utime(path, (page["page_id"], page["page_id"]))
+        os.utime(path, (1e9 - page["page_id"], 1e9 - page["page_id"]))
     records = read_saved_pages(spark, awkward_dir, out.root, str(tmp_path / "pages"))
     assert_same_rows(records, run_sql(awkward_dir, expected_sql.READ_SAVED_PAGES))
     readable = run_sql(awkward_dir, f"SELECT page_id FROM {expected_sql.READABLE_PAGES}").num_rows
@@ -73,3 +80,38 @@ def test_a_record_on_two_pages_gives_one_update(spark, tmp_path, out):
     assert rows_of(updates, "id", "barometric_pressure_m", "owner_code", "comments") == [(5, 1.5, 9, "kept")]
     staged = StagingArea(out, LOGGER, DEFAULT_FILE_RUN).read()
     assert rows_of(staged, "file_label", "pressure") == [("L_2023-11-30", 2.5)]
+
+
+def test_a_page_is_one_json_value_without_bare_nan_and_may_repeat_keys(spark, tmp_path):
+    def stored(day: int, more: str = "") -> str:
+        return f'{{"id": {day}, "station": {{"station_id": "L"}}, "datetime": "2023-11-0{day}"{more}}}'
+
+    # The faults are made up for the test.
+    repeats = ', "temperature_c": 1, "temperature_c": 2, "published": {"a": 1, "a": 2}'
+    bodies = {
+        "/trailing": f'{{"results": [{stored(1)}]}},"x":1',
+        "/closing": f'{{"results": [{stored(1)}]}},{{"end":true}}]}}',
+        "/nan": f'{{"results": [{stored(2, ", \"temperature_c\": NaN")}]}}',
+        "/repeated": f'{{"results": [{stored(3, repeats)}, {stored(4)}, {json.dumps(stored(5))}]}}',
+    }
+    lines = ["station_number,datetime", *(f"L,2023-11-0{day}" for day in range(1, 6))]
+    data_dir = write_tables(
+        tmp_path,
+        logger_stations=[logger("L")],
+        service_pages=[{"page_url": url, "first_page": True, "body": body} for url, body in bodies.items()],
+        inbox_lines=[{"file_name": "f", "line_no": n, "line_text": line} for n, line in enumerate(lines, start=1)],
+    )
+    assert rows_of(read_saved_pages(spark, data_dir), "page_url", "result_no", "id", "temperature_c", "published") == [
+        ("/repeated", 1, 3, 2.0, None),
+        ("/repeated", 2, 4, None, None),
+        ("/repeated", 3, None, None, None),
+    ]
+    assert rows_of(follow_page_chains(spark, data_dir), "first_url", "outcome", "record_count") == [
+        ("/closing", "broken", 0),
+        ("/nan", "broken", 0),
+        ("/repeated", "complete", 3),
+        ("/trailing", "broken", 0),
+    ]
+    ops = [op for _, op in rows_of(sync_from_files(spark, data_dir), "obs_day", "op")]
+    assert ops == ["add", "add", "update", "unchanged", "add"]
+    assert rows_of(stream_page_ingest(spark, data_dir), "id", "temperature_c") == [(3, 2.0), (4, None)]
