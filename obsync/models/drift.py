@@ -10,19 +10,20 @@ All steps after the first work on one row per station and day, so the calendar b
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obsync.functions.values import finite
 from obsync.models.fitting import MIN_TRAINING_DAYS
 from obsync.operators.keyed import last_per_key
+from obsync.operators.medians import with_median_and_mad
 from obsync.operators.reshape import measured, value_of
 from obsync.schemas import DAY_KEY
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import read_table
 from obsync.specs import LOGGER
 
-# Readings beyond this many metres either way are fault codes.
-_PLAUSIBLE_M = 50
-
-# A day further than this from the middle of its station's series comes from a clock that was reset.
-_PLAUSIBLE_DAYS = 3650
+# A reading is a fault code if it lies this many median absolute deviations from the median of its own series. A series
+# counts as varying by at least so much, or a flood in a very steady river would be taken for a fault.
+_FAULT_DEVIATIONS = 20
+_LEAST_DEVIATION_M = 1.0
 
 # The share of the offset's variation that the drift line must explain.
 _MIN_FIT = 0.8
@@ -38,14 +39,32 @@ def detect_sensor_drift(
 
     One row per logger with enough days of both measures, also saved to ``models/sensor_drift``. A sensor
     ``is_drifting`` if a steady drift explains its offset and has added up to more than ``tolerance_m``; ``onset_day``
-    is then the last day on which it was still sound, or the first of its series.
+    is then the last day on which it was still sound, or the first of its series. ``fault_readings`` counts the
+    readings that were left out as fault codes.
+    """
+    report = drift_report(read_table(spark, data_dir, "logger_readings"), tolerance_m)
+    return Workspace(spark, out_dir).table("models", "sensor_drift").replace(report)
+
+
+def detect_archived_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance_m: float = 0.02
+) -> DataFrame:
+    """Report which retired loggers had a drifting depth sensor, and from when their archived depths cannot be trusted.
+
+    The rows are those of ``detect_sensor_drift`` for ``logger_archive``, and are saved to ``models/archived_drift``.
     """
-    days = _daily_means(LOGGER.keyed(read_table(spark, data_dir, "logger_readings")))
+    report = drift_report(read_table(spark, data_dir, "logger_archive"), tolerance_m)
+    return Workspace(spark, out_dir).table("models", "archived_drift").replace(report)
+
+
+def drift_report(readings: DataFrame, tolerance_m: float) -> DataFrame:
+    days = _with_time(_daily_means(LOGGER.keyed(readings)))
     fitted = _fit_onset(_offsets(days)).where(F.col("day_count") >= MIN_TRAINING_DAYS)
     is_drifting = (F.col("fit") >= _MIN_FIT) & (F.abs("drift_m") > tolerance_m)
     report = fitted.select(
         "station_id",
         "day_count",
+        "fault_readings",
         "gain",
         "offset_m",
         "drift_m_per_day",
@@ -54,15 +73,33 @@ def detect_sensor_drift(
         is_drifting.alias("is_drifting"),
         F.when(is_drifting, F.col("obs_day")).alias("onset_day"),
     )
-    return Workspace(spark, out_dir).table("models", "sensor_drift").replace(LOGGER.with_own_id(report))
+    return LOGGER.with_own_id(report)
 
 
 def _daily_means(readings: DataFrame) -> DataFrame:
     measures = {"level": "water_level", "depth": "sensor_depth"}
-    plausible = measured(readings.where(F.col("obs_value").between(-_PLAUSIBLE_M, _PLAUSIBLE_M)), [*measures.values()])
-    days = plausible.groupBy(*DAY_KEY).agg(*[F.avg(value_of(m)).alias(name) for name, m in measures.items()]).dropna()
-    time = F.unix_date("obs_day") - F.median(F.unix_date("obs_day")).over(Window.partitionBy("station_id"))
-    return days.withColumn("time", time).where(F.abs("time") <= _PLAUSIBLE_DAYS)
+    value = finite("obs_value").alias("obs_value")
+    values = measured(readings, [*measures.values()]).select(*DAY_KEY, "measure", value)
+    deviation = F.greatest("mad", F.lit(_LEAST_DEVIATION_M))
+    is_fault = F.abs(F.col("obs_value") - F.col("median")) > _FAULT_DEVIATIONS * deviation
+    means = [F.avg(F.when(~is_fault, value_of(measure))).alias(name) for name, measure in measures.items()]
+    judged = with_median_and_mad(values.dropna(), ["station_id", "measure"], "obs_value")
+    days = judged.groupBy(*DAY_KEY).agg(*means, F.count_if(is_fault).alias("faults"))
+    return days.withColumn("fault_readings", F.sum("faults").over(Window.partitionBy("station_id"))).dropna()
+
+
+def _with_time(days: DataFrame) -> DataFrame:
+    """Days with their ``time`` since the start of the series, in days.
+
+    A pause counts for no more than the span of the middle half of the series. A day that a wrong clock has put decades
+    away thus takes part like any other, but cannot lever the line.
+    """
+    station = Window.partitionBy("station_id")
+    in_order = station.orderBy("obs_day")
+    quartiles = F.percentile(F.unix_date("obs_day"), [0.25, 0.75]).over(station)
+    pause = F.zeroifnull(F.datediff("obs_day", F.lag("obs_day").over(in_order)))
+    paused = days.withColumn("pause", F.least(pause, quartiles[1] - quartiles[0]))
+    return paused.withColumn("time", F.sum("pause").over(in_order))
 
 
 def _offsets(days: DataFrame) -> DataFrame:
@@ -76,7 +113,7 @@ def _offsets(days: DataFrame) -> DataFrame:
         days.withColumn("response", F.try_divide(depth_step, level_step))
         .withColumn("gain", F.coalesce(F.median("response").over(station), F.lit(1.0)))
         .withColumn("nearby", F.sort_array(F.collect_list(offset).over(in_order.rowsBetween(-3, 3))))
-        .selectExpr(*DAY_KEY, "time", "gain", f"{median_nearby} AS y")
+        .selectExpr(*DAY_KEY, "fault_readings", "time", "gain", f"{median_nearby} AS y")
     )
 
 
@@ -98,6 +135,7 @@ def _fit_onset(offsets: DataFrame) -> DataFrame:
     explained = F.try_divide(rate * covariation, n * F.var_pop(y).over(station))
     candidates = offsets.select(
         *DAY_KEY,
+        "fault_readings",
         "gain",
         n.alias("day_count"),
         F.least(F.zeroifnull(explained), F.lit(1.0)).alias("fit"),

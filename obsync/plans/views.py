@@ -1,27 +1,26 @@
 """The data in other shapes: stored records in the sources' terms, and the sources as one wide or one long table."""
 
-import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from obsync.functions.dates import month_start
-from obsync.functions.values import number, rounded
+from obsync.functions.values import rounded
 from obsync.operators.changes import classify_rows
 from obsync.operators.cleaning import blank_to_null, nan_to_null
 from obsync.operators.keyed import labelled
-from obsync.operators.reshape import EXCLUDED_PARAM, gauge_loads, measured, newest_gauge_loads, value_of
+from obsync.operators.reshape import EXCLUDED_PARAM, gauge_loads, measured, newest_gauge_loads
 from obsync.operators.stored import comparable_records, in_source_names, keyed_records
 from obsync.runs import ALL_DAYS, DEFAULT_RUN, Run
-from obsync.schemas import CLIMATE_MEASURES, DAY_KEY
+from obsync.schemas import CLIMATE_MEASURES, DAY_KEY, DOUBLE
 from obsync.sinks.scratch import materialise
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs, read_table
 from obsync.specs import CLIMATE, GAUGE, LOGGER, Tables
 
-# More distinct measures than this are a broken feed, not a wide table.
-MAX_WIDE_COLUMNS = 10_000
+_READING_KEY = ["station_number", "station_name", "obs_date"]
 
 
 def normalise_stored_water(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -52,38 +51,32 @@ def classify_rows_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return LOGGER.with_own_id(classified.drop("obs_day", "record_id"))
 
 
-def widen_all_parameters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def widen_all_parameters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, wide_table: bool = True
+) -> DataFrame:
     """Reshape the whole logger history to one row per station and time, for whatever parameters it holds.
 
-    The result lists each row's measures in an array, so its schema is fixed. The table ``logger_wide`` gets the same
-    rows with one column per measure found.
+    The result lists each row's measures in an array, so its schema is fixed and its cost does not depend on how many
+    there are. With ``wide_table``, the table ``logger_wide`` gets the same rows with one column per measure found.
     """
-    key = ["station_number", "station_name", "obs_date"]
     readings = measured(read_table(spark, data_dir, "logger_readings").where(F.col("param") != EXCLUDED_PARAM))
-    measures = _distinct_measures(readings)
-
-    def sent_value(measure: str) -> Column:
-        """Null if the measure was not sent, and NaN if it was sent without a value."""
-        return F.when(F.bool_or(F.col("measure") == measure), F.coalesce(F.max(value_of(measure)), F.lit(math.nan)))
-
-    cells = {f"cell_{position}": measure for position, measure in enumerate(measures)}
-    pivoted = [sent_value(measure).alias(cell) for cell, measure in cells.items()]
-    rows = materialise(readings.groupBy(*key).agg(*pivoted) if pivoted else readings.select(key))
-
+    greatest = readings.groupBy(*_READING_KEY, "measure").agg(F.max("obs_value").alias("reading"))
+    listed = F.sort_array(F.collect_list(F.struct("measure", "reading")))
+    rows = greatest.groupBy(*_READING_KEY).agg(listed.alias("readings"))
+    if wide_table:
+        rows = materialise(rows)
+        Workspace(spark, out_dir).table("logger_wide").replace(_one_column_per_measure(rows))
+    return rows
+
+
+def _one_column_per_measure(rows: DataFrame) -> DataFrame:
+    measures = sorted(measure for (measure,) in rows.select(F.explode("readings.measure")).distinct().collect())
+    # The JSON parser puts each reading into its column directly, where a lookup per column would search the array.
+    as_object = F.to_json(F.map_from_entries("readings"))
+    cells = F.from_json(as_object, StructType([StructField(measure, DOUBLE) for measure in measures]))
     # No measure has a space in its name, so this keeps one that is named like a key column apart from it.
-    names = [f"{measure} reading" if measure in (*key, "") else measure for measure in measures]
-    Workspace(spark, out_dir).table("logger_wide").replace(nan_to_null(rows).toDF(*key, *names))
-
-    sent = [F.when(F.col(cell).isNotNull(), F.struct(F.lit(measure), number(cell))) for cell, measure in cells.items()]
-    listed = F.array_compact(F.array(*sent)).cast("array<struct<measure: string, reading: double>>")
-    return rows.select(*key, listed.alias("readings"))
-
-
-def _distinct_measures(readings: DataFrame) -> list[str]:
-    found = readings.select("measure").distinct().take(MAX_WIDE_COLUMNS + 1)
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"the readings name more than {MAX_WIDE_COLUMNS} measures; see discover_parameters")
-    return sorted(row.measure for row in found)
+    names = [f"{measure} reading" if measure in (*_READING_KEY, "") else measure for measure in measures]
+    return rows.select(*_READING_KEY, *([F.inline(F.array(cells))] if measures else [])).toDF(*_READING_KEY, *names)
 
 
 def unified_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,7 +95,7 @@ def unified_observations(spark: SparkSession, data_dir: str, out_dir: str | None
         month_start("obs_day").alias("month"),
     )
     table = Workspace(spark, out_dir).table("unified_observations", partition_by=["source", "month"])
-    return table.replace(current).drop("month")
+    return table.replace(current.hint("rebalance", "source", "month")).drop("month")
 
 
 def _newest_loads(tables: Tables) -> dict[str, DataFrame]:

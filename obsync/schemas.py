@@ -79,6 +79,15 @@ def struct_of(**columns: DataType) -> StructType:
 
 _CLIMATE_TYPES = {name: DOUBLE if name in CLIMATE_MEASURES else STRING for name in CLIMATE_FIELDS}
 _STORED_STATION = struct_of(station_id=STRING, location_name=STRING, prov_terr_state_lc=STRING)
+_LOGGER_SERIES = struct_of(
+    station_number=STRING,
+    station_name=STRING,
+    obs_date=TIMESTAMP,
+    obs_value=DOUBLE,
+    param=STRING,
+    num_observations=LONG,
+    loaded_at=TIMESTAMP,
+)
 _GAUGE_SERIES = struct_of(
     station_number=STRING,
     obs_date=TIMESTAMP,
@@ -141,15 +150,8 @@ TABLES = {
         latitude=DOUBLE,
         datum_id=DOUBLE,
     ),
-    "logger_readings": struct_of(
-        station_number=STRING,
-        station_name=STRING,
-        obs_date=TIMESTAMP,
-        obs_value=DOUBLE,
-        param=STRING,
-        num_observations=LONG,
-        loaded_at=TIMESTAMP,
-    ),
+    "logger_readings": _LOGGER_SERIES,
+    "logger_archive": _LOGGER_SERIES,
     "climate_daily": struct_of(
         ec_station_id=STRING, station_name=STRING, datetime=TIMESTAMP, **_CLIMATE_TYPES, loaded_at=TIMESTAMP
     ),

@@ -9,7 +9,7 @@ import pytest
 
 from obsync.models import expected_sql
 from obsync.models.clusters import FEATURES, cluster_climate_stations
-from obsync.models.drift import detect_sensor_drift
+from obsync.models.drift import detect_archived_drift, detect_sensor_drift
 from obsync.models.flow import estimate_flow, estimate_missing_flow, fit_rating_curves
 from obsync.models.revisions import predict_flow_revisions
 from obsync.models.temperature import estimate_water_temperature
@@ -167,6 +167,26 @@ def test_drift_is_found_with_its_onset_and_rate_and_spikes_are_not_mistaken_for_
     assert found["sound"].onset_day is None
 
 
+def test_a_gauge_above_sea_level_and_a_series_of_thirty_years_are_judged_in_full(spark, tmp_path):
+    dice, months = random.Random(4), [date(1965 + n // 12, n % 12 + 1, 1) for n in range(360)]
+    # Each station's days, the height of its gauge, and how many days pass before its sensor drifts.
+    series = {"high": (DAYS, 340, 40), "long": (months, 1, 330), "wrong clock": ([*DAYS, date(2099, 1, 1)], 1, 40)}
+    readings = [reading("high", DAYS[n], fault) for n, fault in enumerate((-999.0, 85.0, 6999.0))]
+    for station, (days, height, sound) in series.items():
+        for n, day in enumerate(days):
+            level = dice.gauss(0, 0.3)
+            depth = 0.8 + level + 0.005 * max(0, n - sound) + dice.gauss(0, 0.002)
+            readings += [reading(station, day, height + level), reading(station, day, depth, "Sensor Depth")]
+    report = detect_archived_drift(spark, write_tables(tmp_path, logger_archive=readings))
+    assert rows_of(report, "station_number", "day_count", "fault_readings", "is_drifting") == [
+        ("high", 90, 3, True),
+        ("long", 360, 0, True),
+        ("wrong clock", 91, 0, True),
+    ]
+    onsets = dict(rows_of(report, "station_number", "onset_day"))
+    assert abs((onsets["high"] - DAYS[40]).days) <= 3 and abs((onsets["long"] - months[330]).days) <= 92
+
+
 def test_drifting_sensors_are_those_whose_offset_has_a_slope(spark, sample_dir):
     slopes = dict(tuple(row.values()) for row in run_sql(sample_dir, expected_sql.DEPTH_OFFSET_SLOPES).to_pylist())
     report = detect_sensor_drift(spark, sample_dir)
