@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
 from pkgutil import iter_modules
@@ -21,6 +21,7 @@ from obsync.session import build_session
 from obsync.sinks.workspace import Workspace
 from obsync.sources.database import Database
 from obsync.sources.service import HttpTransport, Service
+from obsync.specs import SOURCES
 from obsync.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]
@@ -75,22 +76,31 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    bound = {"type": _day_or_moment, "metavar": "YYYY-MM-DD[THH:MM:SS]"}
     flag = f"--{parameter.name.replace('_', '-')}"
     match parameter.name:
         case "data_dir":
             command.add_argument(flag, required=True, help="the folder of the input tables")
         case "run":
             command.add_argument("--run-date", **day, default=date.today(), help="default: today")
-            command.add_argument("-s", "--start", **day, help="default: 31 days before the run date")
-            command.add_argument("-e", "--end", **day, help="default: the run date")
+            command.add_argument("-s", "--start", **bound, help="default: 31 days before the run date")
+            command.add_argument("-e", "--end", **bound, help="default: the run date")
         case "days":
-            command.add_argument("-s", "--start", **day)
-            command.add_argument("-e", "--end", **day)
+            command.add_argument("-s", "--start", **bound)
+            command.add_argument("-e", "--end", **bound)
+        case "cut_off" | "first_mark":
+            command.add_argument(flag, required=True, type=datetime.fromisoformat, metavar="YYYY-MM-DDTHH:MM:SS")
+        case "source":
+            command.add_argument(flag, required=True, choices=[source.name for source in SOURCES])
         case "pace":
             command.add_argument("--files-per-batch", type=int, help="default: all waiting files")
             command.add_argument("--poll-seconds", type=float, help="keep running; default: stop when no file waits")
         case "database" | "service":
             command.add_argument(flag, required=True, type=Path, metavar="FILE", help="its settings, as JSON")
+        case _ if parameter.default is parameter.empty:
+            command.add_argument(flag, required=True)
+        case _ if isinstance(parameter.default, bool):
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         case _:
             value_type = str if parameter.default is None else type(parameter.default)
             command.add_argument(flag, type=value_type, default=parameter.default, help="default: %(default)s")
@@ -101,7 +111,9 @@ def _argument(name: str, options: argparse.Namespace) -> object:
         case "run":
             return Run(options.run_date, options.start, options.end)
         case "days":
-            return DayRange(options.start, options.end)
+            return DayRange.between(options.start, options.end)
+        case "source":
+            return next(source for source in SOURCES if source.name == options.source)
         case "pace":
             return Pace(options.files_per_batch, options.poll_seconds)
         case "database":
@@ -113,5 +125,9 @@ def _argument(name: str, options: argparse.Namespace) -> object:
             return getattr(options, name)
 
 
+def _day_or_moment(text: str) -> date | datetime:
+    return date.fromisoformat(text) if len(text) <= len("YYYY-MM-DD") else datetime.fromisoformat(text)
+
+
 def _parameters(job: Job) -> dict[str, inspect.Parameter]:
     return dict(inspect.signature(job).parameters)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsync.operators.cleaning import comparable, missing_to_empty, nan_to_null
 from obsync.operators.keyed import labelled, lookup, union_all
+from obsync.operators.skew import hot_keys
 from obsync.operators.stations import keep_known_stations
 from obsync.operators.stored import DERIVED_COLUMNS, comparable_records, keyed_records
 from obsync.runs import DayRange
@@ -15,26 +16,70 @@ from obsync.session import for_each
 from obsync.specs import PROVINCE, SOURCES, Source, Tables
 
 # A record that a merge appended has no id yet; it is then the only record of its station and day.
-_RECORD_IDENTITY = [*DAY_KEY, "id"]
+RECORD_IDENTITY = [*DAY_KEY, "id"]
 
+# A key with more rows than about this is not compared in one task.
+HOT_KEY_ROWS = 20_000
 
-def classify_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+_HAS_STATION = "station_id != ''"
+
+
+def classify_rows(
+    incoming: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    made_from: Sequence[DataFrame] = (),
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
     """Every incoming row exactly once, with its ``op`` and, for updates, the ``record_id`` to change.
 
     A row is an 'add' if no stored row has its key, 'unchanged' if any stored row with its key has its values, and
     otherwise an 'update' of the one with the lowest ``id``. Null equals null, in keys too.
 
-    The stored side is reduced to one row per join key before each join. Many rows per key on both sides therefore
-    cost their sum, not their product, and no key's records are ever gathered in one place.
+    Both sides meet in a single shuffle. A sample of the keys is counted first, and those that prove hot take a way of
+    their own, which spreads them over tasks. If ``incoming`` is costly to compute, pass the tables whose rows of a key
+    it merges or pairs as ``made_from``; they are sampled in its place.
     """
-    firsts = stored.groupBy(*keys).agg(F.min("id").alias("_first_id"), F.lit(True).alias("_stored"))
-    versions = stored.select(*keys, *values).distinct().withColumn("_equal", F.lit(True))
-    matched = lookup(lookup(incoming, firsts, keys), versions, [*keys, *values])
+    origins = made_from or [incoming]
+    limit = max(1, round(hot_key_rows ** (1 / len(origins))))
+    hot = hot_keys([(stored, hot_key_rows), *((rows, limit) for rows in origins)], keys)
+    if hot is None:
+        matched = _match_in_one_shuffle(incoming, stored, keys, values)
+    else:
+        ways = {"anti": _match_in_one_shuffle, "semi": _match_by_lookups}
+        matched = union_all(
+            match(lookup(incoming, hot, keys, how), lookup(stored, hot, keys, how), keys, values)
+            for how, match in ways.items()
+        )
     op = F.when(F.col("_equal"), UNCHANGED).when(F.col("_stored"), UPDATE).otherwise(ADD)
     record_id = F.when(F.col("_equal").isNull(), F.col("_first_id"))
     return matched.withColumns({"op": op, "record_id": record_id}).drop("_first_id", "_stored", "_equal")
 
 
+def _match_in_one_shuffle(
+    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Sorted by key and values, a row has the records of its key around it and the equal ones next to it."""
+    records = stored.select(*keys, *values, F.col("id").alias("_id"), F.lit(True).alias("_is_record"))
+    in_order = Window.partitionBy(*keys).orderBy(*values or keys)
+    of_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    equal = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    found = {
+        "_first_id": F.min("_id").over(of_key),
+        "_stored": F.max("_is_record").over(of_key),
+        "_equal": F.max("_is_record").over(equal),
+    }
+    return union_all([incoming, records]).withColumns(found).where("_is_record IS NULL").drop("_id", "_is_record")
+
+
+def _match_by_lookups(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """With one stored row per join key, many rows on both sides cost only their sum, and can be split."""
+    firsts = stored.groupBy(*keys).agg(F.min("id").alias("_first_id"), F.lit(True).alias("_stored"))
+    versions = stored.select(*keys, *values).distinct().withColumn("_equal", F.lit(True))
+    return lookup(lookup(incoming, firsts, keys), versions, [*keys, *values])
+
+
 def rows_to_add(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The 'add' rows of ``classify_rows``, found without reading any stored value."""
     return lookup(incoming, stored.select(*keys).distinct(), keys, "anti")
@@ -57,18 +102,29 @@ def clean_incoming(daily: DataFrame, stations: DataFrame, source: Source) -> Dat
 
 
 def incoming_rows(tables: Tables, source: Source, days: DayRange) -> DataFrame:
-    """``clean_incoming`` straight from a source's tables."""
-    return clean_incoming(source.daily_rows(tables, days), source.stations(tables), source)
+    """``clean_incoming`` straight from a source's tables.
+
+    Rows without a station go at the scan. The list is applied to the daily rows, which are fewer; where it is small
+    enough to broadcast, Spark moves it below the reshaping by itself.
+    """
+    return clean_incoming(source.as_days(_observations(tables, source, days)), source.stations(tables), source)
 
 
-def classify_days(incoming: DataFrame, records: DataFrame, source: Source) -> DataFrame:
+def classify_days(
+    incoming: DataFrame, records: DataFrame, source: Source, made_from: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Classify a source's incoming rows against keyed records of any owner."""
-    return classify_rows(incoming, comparable_records(records, source.fields), DAY_KEY, list(source.fields))
+    return classify_rows(incoming, comparable_records(records, source.fields), DAY_KEY, list(source.fields), made_from)
 
 
 def classify_source(tables: Tables, source: Source, days: DayRange) -> DataFrame:
     """``classify_days`` straight from a source's tables."""
-    return classify_days(incoming_rows(tables, source, days), keyed_records(tables[source.stored_table], days), source)
+    records = keyed_records(tables[source.stored_table], days).where(_HAS_STATION)
+    return classify_days(incoming_rows(tables, source, days), records, source, _observations(tables, source, days))
+
+
+def _observations(tables: Tables, source: Source, days: DayRange) -> list[DataFrame]:
+    return [rows.where(_HAS_STATION) for rows in source.observations(tables, days)]
 
 
 def classify_all_sources(spark: SparkSession, tables: Tables, days: DayRange) -> DataFrame:
@@ -95,7 +151,7 @@ def build_updates(classified: DataFrame, records: DataFrame, source: Source) ->
     A missing value overwrites too. Fields of other sources, the name and the time text stay as stored.
     """
     untouched = nan_to_null(records.drop(*source.fields.values()))
-    updated = lookup(_changes(classified, source, UPDATE), untouched, _RECORD_IDENTITY, "inner")
+    updated = lookup(_changes(classified, source, UPDATE), untouched, RECORD_IDENTITY, "inner")
     stored_fields = [name for name in TABLES[source.stored_table].names if name not in ("id", "station")]
     return updated.select("id", "station_id", "location_name", *stored_fields)
 
@@ -106,8 +162,8 @@ def merge_records(records: DataFrame, classified: DataFrame, source: Source) ->
     ``classified`` must have at most one row per station and day.
     """
     fields = list(source.fields.values())
-    updates = _changes(classified, source, UPDATE).select(*_RECORD_IDENTITY, F.struct(fields).alias("new"))
-    overlaid = lookup(records, updates, _RECORD_IDENTITY).withColumns(
+    updates = _changes(classified, source, UPDATE).select(*RECORD_IDENTITY, F.struct(fields).alias("new"))
+    overlaid = lookup(records, updates, RECORD_IDENTITY).withColumns(
         {
             **{name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in fields},
             "op": F.expr("if(new IS NULL, 'kept', 'updated')"),

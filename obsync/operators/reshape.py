@@ -18,11 +18,12 @@ PUBLISHED = "Published"
 # The logger parameter that is deliberately not exported.
 EXCLUDED_PARAM = "Air Temperature"
 
+_LOGGER_DAY = ["station_id", "station_name", "obs_day"]
+
 
 def measured(readings: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """Readings with their ``measure`` and with NaN as null; of the given measures, or else of any that has a name."""
-    named = readings.withColumns({"measure": measure_name(), "obs_value": number("obs_value")})
-    return named.where(F.col("measure").isin(*measures) if measures else F.col("param").isNotNull())
+    return _with_measure(readings).where(F.col("measure").isin(*measures) if measures else F.col("param").isNotNull())
 
 
 def value_of(measure: str) -> Column:
@@ -32,12 +33,35 @@ def value_of(measure: str) -> Column:
 
 def long_to_wide(readings: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per key and one column per measure, holding its greatest value. Other measures make no row."""
-    return measured(readings, measures).groupBy(*keys).agg(*[F.max(value_of(name)).alias(name) for name in measures])
+    return measured(readings, measures).groupBy(*keys).agg(*_greatest(measures))
 
 
 def logger_days(readings: DataFrame) -> DataFrame:
-    """One row per logger, name and day with the four measures that the service stores."""
-    return long_to_wide(readings, ["station_id", "station_name", "obs_day"], LOGGER_MEASURES)
+    """One row per logger, name and day with the four measures that the service stores, and their latest load."""
+    return _logger_days(measured(readings, LOGGER_MEASURES))
+
+
+def logger_days_and_unnamed(readings: DataFrame) -> DataFrame:
+    """``logger_days`` and, from the same scan, one more row whose ``unnamed`` counts the readings without a param.
+
+    That row is the only one without a day. It is absent if every reading has a param.
+    """
+    is_named = F.col("param").isNotNull()
+    rows = _with_measure(readings).where(~is_named | F.col("measure").isin(LOGGER_MEASURES))
+    apart = rows.withColumns({key: F.when(is_named, F.col(key)) for key in _LOGGER_DAY})
+    return _logger_days(apart, F.count_if(~is_named).alias("unnamed"))
+
+
+def _logger_days(readings: DataFrame, *more: Column) -> DataFrame:
+    return readings.groupBy(*_LOGGER_DAY).agg(*_greatest(LOGGER_MEASURES), F.max("loaded_at").alias("loaded_at"), *more)
+
+
+def _greatest(measures: Sequence[str]) -> list[Column]:
+    return [F.max(value_of(name)).alias(name) for name in measures]
+
+
+def _with_measure(readings: DataFrame) -> DataFrame:
+    return readings.withColumns({"measure": measure_name(), "obs_value": number("obs_value")})
 
 
 def is_published(*statuses: str) -> Column:
@@ -49,10 +73,12 @@ def combine_flow_level(flow: DataFrame, level: DataFrame) -> DataFrame:
     """Each flow row beside each level row of its station and day; rows without a partner stay."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*DAY_KEY, number("obs_value").alias(name), F.col("pub_status").alias(f"{name}_status"))
+        own = rows.select(*DAY_KEY, number("obs_value"), "pub_status", "loaded_at")
+        return own.toDF(*DAY_KEY, name, f"{name}_status", f"{name}_loaded_at")
 
     paired = full_join_in_blocks(side(flow, "flow"), side(level, "level"), DAY_KEY)
-    return paired.select(*DAY_KEY, "flow", "level", is_published("flow_status", "level_status").alias("pub_status"))
+    published = is_published("flow_status", "level_status").alias("pub_status")
+    return paired.select(*DAY_KEY, "flow", "level", published, "flow_loaded_at", "level_loaded_at")
 
 
 def gauge_loads(flow: DataFrame, level: DataFrame) -> DataFrame:

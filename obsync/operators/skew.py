@@ -6,8 +6,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsync.operators.keyed import full_join, labelled, lookup
-from obsync.sinks.scratch import materialise
+from obsync.operators.keyed import full_join, labelled, lookup, union_all
+from obsync.sinks.scratch import materialise, materialise_measured
+
+# A key at the limit of ``hot_keys`` is expected so many times in its sample.
+_SAMPLED_AT_LIMIT = 20
+_BROADCAST_KEYS = 100_000
 
 
 def with_salt(rows: DataFrame) -> DataFrame:
@@ -28,12 +32,26 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFram
     The result is a written table, so Spark broadcasts it only if its size on disk allows.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    return _unless_empty(sizes.where(F.col("group_rows") > limit))
+    crowded = materialise(sizes.where(F.col("group_rows") > limit))
+    return None if crowded.isEmpty() else crowded
+
 
+def hot_keys(limits: Sequence[tuple[DataFrame, int]], keys: Sequence[str]) -> DataFrame | None:
+    """The keys of which some table has more rows than about its limit, as a written table; None if there is none.
 
-def _unless_empty(rows: DataFrame) -> DataFrame | None:
-    written = materialise(rows)
-    return None if written.isEmpty() else written
+    Only the key columns are read, and only a thin sample of them is counted. Use the answer to choose a plan, never to
+    decide a result.
+    """
+    samples = []
+    for rows, limit in limits:
+        expected = min(limit, _SAMPLED_AT_LIMIT)
+        samples.append(rows.select(*keys, F.lit(1 / expected).alias("load")).sample(expected / limit, seed=0))
+    hot = union_all(samples).groupBy(*keys).agg(F.sum("load").alias("load")).where("load > 1").select(*keys)
+    if hot.isEmpty():
+        return None
+    # Setting the hot rows apart should not itself shuffle them by key, so the keys are broadcast if they are few.
+    hot, count = materialise_measured(hot, F.count("*"))
+    return F.broadcast(hot) if count <= _BROADCAST_KEYS else hot
 
 
 def full_join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 250) -> DataFrame:
@@ -43,14 +61,14 @@ def full_join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str],
     join key of their own, so the result is that of the plain join.
     """
     sides = {"left": left, "right": right}
-    sizes = (
-        labelled("side", {side: rows.select(*keys) for side, rows in sides.items()})
+    suspects = hot_keys([(rows, block_rows) for rows in sides.values()], keys)
+    if suspects is None:
+        return full_join(left, right, keys)
+    hot = materialise(
+        lookup(labelled("side", {side: rows.select(*keys) for side, rows in sides.items()}), suspects, keys, "semi")
         .groupBy(*keys)
         .agg(*[F.ceil(F.count_if(F.col("side") == side) / block_rows).alias(f"{side}_blocks") for side in sides])
     )
-    hot = _unless_empty(sizes.where("left_blocks > 1 OR right_blocks > 1"))
-    if hot is None:
-        return full_join(left, right, keys)
 
     def in_blocks(side: str, other: str) -> DataFrame:
         return lookup(with_salt(sides[side]), hot, keys).select(

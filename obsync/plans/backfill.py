@@ -1,5 +1,6 @@
 """Repairs beyond the nightly range: the whole history, the ranges that need it, and nights that were missed."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,17 +27,28 @@ DEFAULT_MISSED_NIGHTS = DayRange(date(2024, 3, 28), date(2024, 4, 3))
 
 
 def backfill_all_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: DayRange = ALL_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
+    rows_per_step: int = 1_000_000_000,
 ) -> DataFrame:
     """Sync the observations of all sources over the whole history, and count the outcome per station and month.
 
     Rows to add, update records and counts go to ``backfill/<source>``, by month. A range of ``days`` replaces only
-    those days there, so a long history can be done in pieces and one month can be redone. A restart skips the sources
-    that were finished.
+    those days there, so a long history can be done in pieces and one month can be redone.
+
+    The work goes month by month, and a restart skips the months that were finished. Small months share a step until it
+    has ``rows_per_step`` observations.
     """
     tables, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
     progress = Progress(out, "backfill", str(days))
-    for_each(spark, SOURCES, lambda source: progress.once(source.name, _backfill_source, tables, source, out, days))
+
+    def backfill(source: Source) -> None:
+        for step in _monthly_steps(source.observations(tables, days), days, rows_per_step):
+            progress.once(f"{source}_{step}", _backfill_source, tables, source, out, step)
+
+    for_each(spark, SOURCES, backfill)
     progress.finish()
     counts = labelled("source", {s.name: backfill_table(out, s, "counts").read_days(days) for s in SOURCES})
     return counts.groupBy("source", "station_id", month_start("obs_day").alias("month_start")).agg(
@@ -50,6 +62,18 @@ def backfill_table(out: Workspace, source: Source, name: str) -> DatedTable:
     return DatedTable(out.spark, out.path("backfill", source.name, name), day)
 
 
+def _monthly_steps(observations: list[DataFrame], days: DayRange, rows_per_step: int) -> list[DayRange]:
+    """The range, cut at the starts of months into pieces that have at least so many rows, but for the last."""
+    months = union_all(rows.select(month_start("obs_day").alias("month")) for rows in observations)
+    steps, rest, size = [], days, 0
+    for month, count in sorted(months.groupBy("month").count().collect()):
+        if size >= rows_per_step:
+            steps.append(replace(rest, end=month - timedelta(days=1), end_time=None))
+            rest, size = replace(rest, start=month, start_time=None), 0
+        size += count
+    return [*steps, rest]
+
+
 def _backfill_source(tables: Tables, source: Source, out: Workspace, days: DayRange) -> None:
     columns = staged_schema(source).names
     classified = materialise(classify_source(tables, source, days).select(*columns, "op", "record_id"))

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from obsync.functions.dates import day_span
 from obsync.operators.keyed import union_all
+from obsync.operators.reshape import logger_days_and_unnamed
 from obsync.runs import DEFAULT_RUN, Run
+from obsync.schemas import TABLES
 from obsync.session import for_each
-from obsync.sinks.tables import Table
+from obsync.sinks.scratch import materialise, materialise_measured
+from obsync.sinks.tables import Table, no_rows
 from obsync.sinks.workspace import Progress, Workspace
 from obsync.sources.tables import Inputs
 from obsync.specs import CLIMATE, GAUGE, LOGGER, SOURCES, Source, Tables
@@ -81,16 +84,25 @@ def export_stations(tables: Tables, source: Source, out: Workspace) -> DataFrame
 
 
 def export_daily(tables: Tables, source: Source, out: Workspace, run: Run) -> DataFrame:
-    """Write a source's daily export, and return the rows that went into it."""
-    rows = source.with_own_id(source.daily_rows(tables, run.days))
-    # Rows that were not reshaped still have their own time, and are exported with exactly the source's columns.
-    if not source.shape_days:
-        rows = rows.drop("obs_day")
+    """Write a source's daily export, and return the rows that went into it.
+
+    Reshaped rows are computed once. Their files also say when each was loaded, so that the newest can be sent.
+    """
+    rows = source.with_own_id(_export_rows(tables, source, run))
     if daily_export(out, source, run).replace(rows).isEmpty():
         log.warning("no %s rows from %s to %s; the export is empty", source.name, run.days.start, run.days.end)
+    return rows.drop(*source.load_times) if source.shape_days else rows
+
+
+def _export_rows(tables: Tables, source: Source, run: Run) -> DataFrame:
     if source is LOGGER:
-        _report_unnamed_readings(tables, run)
-    return rows
+        days = logger_days_and_unnamed(*LOGGER.observations(tables, run.days))
+        days, unnamed = materialise_measured(days, F.sum("unnamed"))
+        log.log(logging.WARNING if unnamed else logging.INFO, "%d logger readings in the range have no param", unnamed)
+        return days.where("obs_day IS NOT NULL").drop("unnamed")
+    rows = source.daily_rows(tables, run.days)
+    # Rows that were not reshaped still have their own time, and are exported with exactly the source's columns.
+    return materialise(rows) if source.shape_days else rows.drop("obs_day")
 
 
 def station_export(out: Workspace, source: Source) -> Table:
@@ -102,15 +114,15 @@ def daily_export(out: Workspace, source: Source, run: Run) -> Table:
 
 
 def read_daily_export(out: Workspace, source: Source, run: Run) -> DataFrame:
-    """A run's daily export, keyed by ``station_id`` and ``obs_day`` again."""
-    rows = daily_export(out, source, run).read()
-    return rows.withColumnRenamed(source.observed_id, "station_id") if source.shape_days else source.keyed(rows)
-
-
-def _report_unnamed_readings(tables: Tables, run: Run) -> None:
-    (readings,) = LOGGER.observations(tables, run.days)
-    unnamed = readings.where("param IS NULL").count()
-    log.log(logging.WARNING if unnamed else logging.INFO, "%d logger readings in the range have no param", unnamed)
+    """The rows of a run's range in its daily export, keyed by ``station_id`` and ``obs_day``; none if it is absent."""
+    export = daily_export(out, source, run)
+    if not export.exists():
+        log.warning("there is no %s export of %s in %s; going on without rows", source.name, run.run_date, out.root)
+        nothing = {name: no_rows(out.spark, TABLES[name]) for name in source.observation_tables}
+        return source.daily_rows(nothing, run.days)
+    if not source.shape_days:
+        return source.keyed(export.read(), run.days)
+    return export.read().withColumnRenamed(source.observed_id, "station_id").where(run.days.covers("obs_day"))
 
 
 def _manifest(out: Workspace, run: Run) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsync.operators.changes import classify_days, clean_incoming
+from obsync.operators.changes import classify_days, clean_incoming, op_counts
 from obsync.operators.keyed import union_all
 from obsync.operators.stored import keyed_records
 from obsync.plans.gather import gather, read_daily_export, station_export
@@ -11,9 +11,10 @@ from obsync.plans.observation_sync import observation_decisions, write_changes
 from obsync.plans.station_sync import station_decisions, sync_stations
 from obsync.runs import DEFAULT_RUN, Run
 from obsync.schemas import ADD, CREATE, UNCHANGED, UPDATE
+from obsync.sinks.staging import file_label
 from obsync.sinks.workspace import Progress, Workspace
 from obsync.sources.tables import Inputs
-from obsync.specs import SOURCES, Source, Tables
+from obsync.specs import OBSERVATION_TABLES, SOURCES, Source, Tables
 
 
 def sync_all_sources(
@@ -24,28 +25,45 @@ def sync_all_sources(
     Each source is compared with the stored tables as given, not with the changes of the source before it. A run that
     was stopped goes on with its first unfinished step when it is started again with the same dates.
     """
-    return run_nightly(Inputs(spark, data_dir), Workspace(spark, out_dir), run)
+    return run_nightly(Inputs(spark, data_dir, optional=OBSERVATION_TABLES), Workspace(spark, out_dir), run)
+
+
+def sync_source_from_exports(
+    spark: SparkSession, data_dir: str, exports_dir: str, source: Source, run: Run, out_dir: str | None = None
+) -> DataFrame:
+    """Sync one source, stations and observations, from exports that were gathered into ``exports_dir`` earlier.
+
+    Only the stored tables are read from ``data_dir``, and no export is changed. Without a daily export of the run date
+    the stations are still synced; a missing station export is an error. Returns each station's decision, the counts of
+    its daily rows and, if it has rows to add, the label of its staged file.
+    """
+    tables, exports, out = Inputs(spark, data_dir), Workspace(spark, exports_dir), Workspace(spark, out_dir)
+    stations = _sync_exported_stations(tables, source, exports, out, run).selectExpr("station_id", "op AS station_op")
+    counts = _sync_exported_days(tables, source, exports, out, run).groupBy("station_id").agg(*op_counts())
+    report = stations.join(counts, "station_id", "left").fillna(0)
+    return report.withColumn("file_label", F.when(F.col("adds") > 0, file_label(run)))
 
 
 def run_nightly(tables: Tables, out: Workspace, run: Run) -> DataFrame:
     progress = Progress(out, "nightly", str(run))
     progress.once("gather", gather, tables, out, run)
     for source in SOURCES:
-        progress.once(f"{source.name}_stations", _sync_exported_stations, tables, source, out, run)
-        progress.once(f"{source.name}_observations", _sync_exported_days, tables, source, out, run)
+        progress.once(f"{source.name}_stations", _sync_exported_stations, tables, source, out, out, run)
+        progress.once(f"{source.name}_observations", _sync_exported_days, tables, source, out, out, run)
     summary = out.table("reports", "run_summary", run.folder).replace(_summary(out, run))
     progress.finish()
     return summary
 
 
-def _sync_exported_stations(tables: Tables, source: Source, out: Workspace, run: Run) -> None:
-    sync_stations(station_export(out, source).read(), tables["stored_stations"], source, out, run)
+def _sync_exported_stations(tables: Tables, source: Source, exports: Workspace, out: Workspace, run: Run) -> DataFrame:
+    return sync_stations(station_export(exports, source).read(), tables["stored_stations"], source, out, run)
 
 
-def _sync_exported_days(tables: Tables, source: Source, out: Workspace, run: Run) -> None:
-    incoming = clean_incoming(read_daily_export(out, source, run), station_export(out, source).read(), source)
+def _sync_exported_days(tables: Tables, source: Source, exports: Workspace, out: Workspace, run: Run) -> DataFrame:
+    exported = read_daily_export(exports, source, run)
+    incoming = clean_incoming(exported, station_export(exports, source).read(), source)
     records = keyed_records(tables[source.stored_table], run.days)
-    write_changes(classify_days(incoming, records, source), records, source, out, run)
+    return write_changes(classify_days(incoming, records, source, [exported]), records, source, out, run)
 
 
 def _summary(out: Workspace, run: Run) -> DataFrame:

@@ -1,7 +1,8 @@
 """Observation sync: every daily row is an add, an update or unchanged.
 
 A run writes, under ``changes/<source>/run_date=…``, the classified rows, the full update records and a report per
-station, and stages the rows to add under ``staged/<source>/run_date=…``.
+station, and stages the rows to add under ``staged/<source>/run_date=…``. An observation table that is absent is
+reported and means no changes.
 """
 
 from functools import partial
@@ -19,7 +20,7 @@ from obsync.sinks.staging import StagingArea, staged_schema
 from obsync.sinks.tables import Table
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs
-from obsync.specs import CLIMATE, GAUGE, LOGGER, SOURCES, Source, Tables
+from obsync.specs import CLIMATE, GAUGE, LOGGER, OBSERVATION_TABLES, SOURCES, Source, Tables
 
 
 def sync_logger_observations(
@@ -97,10 +98,12 @@ def record_updates(out: Workspace, source: Source, run: Run) -> Table:
 
 
 def _sync_from_tables(source: Source, spark: SparkSession, data_dir: str, out_dir: str | None, run: Run) -> DataFrame:
-    tables = Inputs(spark, data_dir)
-    classified = classify_source(tables, source, run.days).select(*staged_schema(source).names, "op", "record_id")
+    tables = Inputs(spark, data_dir, optional=OBSERVATION_TABLES)
+    columns = [*staged_schema(source).names, "op", "record_id"]
+    classified = classify_source(tables, source, run.days).select(*columns, *source.load_times)
     records = keyed_records(tables[source.stored_table], run.days)
-    return source.with_own_id(write_changes(classified, records, source, Workspace(spark, out_dir), run))
+    decisions = write_changes(classified, records, source, Workspace(spark, out_dir), run)
+    return source.with_own_id(decisions.select(columns))
 
 
 def _updates_from_tables(

@@ -1,25 +1,24 @@
 """Posting: new rows are staged per station, and the staged files are delivered in the service's upload layout."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.functions.dates import day_span
-from obsync.operators.changes import in_service_names, incoming_rows, new_record_defaults, rows_to_add
-from obsync.operators.cleaning import missing_to_empty
-from obsync.operators.keyed import labelled, lookup
+from obsync.operators.changes import incoming_rows, rows_to_add
+from obsync.operators.keyed import labelled, lookup, union_all
 from obsync.operators.stored import keyed_records
 from obsync.runs import DEFAULT_RUN, Run
-from obsync.schemas import DAY_KEY
+from obsync.schemas import DATE, DAY_KEY, LONG, STRING, struct_of
 from obsync.session import for_each
+from obsync.sinks.delivery import Delivery
 from obsync.sinks.scratch import materialise
-from obsync.sinks.staging import StagingArea
+from obsync.sinks.staging import StagingArea, staged_schema
+from obsync.sinks.tables import no_rows
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs
 from obsync.specs import CLIMATE, GAUGE, LOGGER, SOURCES, Source, Tables
 
-log = logging.getLogger(__name__)
+_STAGED_FILES = struct_of(station_id=STRING, run_date=DATE, row_count=LONG, file_label=STRING)
 
 
 def post_logger_adds(
@@ -53,57 +52,50 @@ def staged_file_manifest(
     return files.agg(F.count("*").alias("row_count"), *day_span())
 
 
+def deliver_staged_backlog(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Deliver the waiting files of all sources and run dates, so that no day is lost or goes out from two files.
+
+    Returns, for every file that is staged in ``out_dir``, how many of its rows have been delivered and of which days.
+    A day that a later run staged again goes out from that run's file. Delivering again adds nothing.
+    """
+    out = Workspace(spark, out_dir)
+    return labelled("source", for_each(spark, SOURCES, lambda source: _delivered_by_file(source, out)))
+
+
 def stage_adds(tables: Tables, source: Source, out: Workspace, run: Run) -> StagingArea:
     """Stage the run's rows whose station and day have no stored record."""
     staging = StagingArea(out, source, run)
-    records = keyed_records(tables[source.stored_table], run.days)
-    adds = rows_to_add(incoming_rows(tables, source, run.days), records, DAY_KEY)
-    staging.stage(materialise(adds.select(staging.schema.names)))
+    staging.stage(_adds(tables, source, run))
     return staging
 
 
-def deliver(source: Source, out: Workspace, run: Run) -> DataFrame:
-    """Append a run's staged files to its delivery table, and return all that the run has delivered.
+def deliver(source: Source, out: Workspace) -> Delivery:
+    """Append what is due from a source's waiting files, of any run date, to its delivery table."""
+    delivery = Delivery(out, source)
+    if delivery.waiting or not delivery.rows.exists():
+        delivery.rows.append(delivery.due_rows())
+    delivery.finish()
+    return delivery
 
-    A station is delivered whole and only once. One with a damaged file is listed in ``failed_files`` and stays staged.
-    """
-    lines = materialise(StagingArea(out, source, run).read_lines())
-    failed = out.table("delivery", source.name, run.folder, "failed_files").replace(damaged_files(lines))
-    rows = lines.where(~F.col("is_header"))
-    if not failed.isEmpty():
-        log.warning("%d staged %s files are damaged and stay staged", failed.count(), source.name)
-        folder = F.regexp_replace("file_path", "[^/]*$", "").alias("folder")
-        rows = lookup(rows.select("*", folder), failed.select(folder).distinct(), ["folder"], "anti")
-    delivered = out.table("delivery", source.name, run.folder, "rows")
-    if delivered.exists():
-        rows = lookup(rows, delivered.read().select("file_label").distinct(), ["file_label"], "anti")
-    delivered.append(to_upload_layout(rows, source))
-    return delivered.read()
-
-
-def damaged_files(lines: DataFrame) -> DataFrame:
-    """The files among ``StagingArea.read_lines`` that lack their header or have a line that does not parse."""
-    checked = lines.groupBy("file_path").agg(
-        F.bool_or("is_header").alias("has_header"),
-        F.count("bad_text").alias("bad_lines"),
-        F.min("bad_text").alias("example"),
-    )
-    return checked.where("NOT has_header OR bad_lines > 0")
-
-
-def upload_columns(source: Source) -> dict[str, str]:
-    """Each field of an upload, in order, with the staged column that fills it."""
-    return {**source.leading_fields, **{field: column for column, field in source.fields.items()}}
-
-
-def to_upload_layout(staged: DataFrame, source: Source) -> DataFrame:
-    """Staged rows under the service's names, with the fields that are the same for every new record."""
-    named = missing_to_empty(staged, ["station_name"] if source.sends_names else [])
-    renamed = in_service_names(named, source, file_label="file_label", **source.leading_fields)
-    return renamed.withColumns({name: F.lit(value) for name, value in new_record_defaults(source).items()})
+
+def _adds(tables: Tables, source: Source, run: Run) -> DataFrame:
+    records = keyed_records(tables[source.stored_table], run.days)
+    adds = rows_to_add(incoming_rows(tables, source, run.days), records, DAY_KEY)
+    return materialise(adds.select(staged_schema(source).names))
 
 
 def _post_from_tables(source: Source, spark: SparkSession, data_dir: str, out_dir: str | None, run: Run) -> DataFrame:
-    out = Workspace(spark, out_dir)
-    stage_adds(Inputs(spark, data_dir), source, out, run)
-    return deliver(source, out, run)
+    """Returns what has been delivered of the run's days to add, be it now or earlier."""
+    out, adds = Workspace(spark, out_dir), _adds(Inputs(spark, data_dir), source, run)
+    StagingArea(out, source, run).stage(adds)
+    days = adds.selectExpr("station_id", "obs_day AS datetime").distinct()
+    return lookup(deliver(source, out).rows.read_days(run.days), days, days.columns, "semi")
+
+
+def _delivered_by_file(source: Source, out: Workspace) -> DataFrame:
+    sent = deliver(source, out).rows.read().withColumnRenamed("datetime", "obs_day")
+    counts = sent.groupBy("file_label").agg(F.count("*").alias("delivered_rows"), *day_span())
+    areas = StagingArea.of_all_runs(out, source)
+    lists = [area.files().withColumn("run_date", F.lit(area.run.run_date)) for area in areas]
+    files = union_all([no_rows(out.spark, _STAGED_FILES), *lists]).withColumnRenamed("row_count", "staged_rows")
+    return files.join(counts, "file_label", "left").fillna(0).drop("file_label")

@@ -2,78 +2,129 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obsync.operators.changes import new_record_defaults
-from obsync.operators.keyed import labelled, last_per_key, lookup
-from obsync.plans.observation_sync import record_updates
-from obsync.plans.posting import upload_columns
+from obsync.operators.changes import in_service_names, new_record_defaults
+from obsync.operators.keyed import first_per_key, labelled, last_per_key, lookup, union_all
+from obsync.plans.observation_sync import observation_decisions, record_updates
 from obsync.plans.station_sync import station_changes
 from obsync.runs import DEFAULT_RUN, Run
-from obsync.schemas import CREATE, UPDATE
+from obsync.schemas import CREATE, DAY_KEY, UPDATE
 from obsync.session import for_each
+from obsync.sinks.delivery import Delivery, upload_columns
+from obsync.sinks.files import Files
 from obsync.sinks.scratch import materialise
-from obsync.sinks.staging import StagingArea, folder_name
-from obsync.sinks.tables import Table
+from obsync.sinks.staging import folder_name, staged_schema
+from obsync.sinks.tables import CSV_OPTIONS, Table
 from obsync.sinks.workspace import Workspace
 from obsync.sources.pages import JSON_NAMES
 from obsync.sources.service import ROUTES, Service
-from obsync.specs import SOURCES, Source
+from obsync.specs import SOURCES, STORED_TABLES, Source
 
 STATION_CREATE = "station_create"
 STATION_UPDATE = "station_update"
 RECORD_UPDATE = "record_update"
 FILE_UPLOAD = "file_upload"
 
+# The rows of a larger file are sent in several calls.
+ROWS_PER_UPLOAD = 50_000
+
 
 def push_changes_to_service(spark: SparkSession, out_dir: str, service: Service, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Send the station changes, record updates and staged files that the run's sync left in ``out_dir``.
+    """Send the station changes and record updates that the run's sync left in ``out_dir``, and all waiting files.
 
     Stations go first, and the files of one that could not be created are held back. Every reply is kept in
-    ``pushed/run_date=…/receipts``, and the calls that failed or were held in ``unsent`` beside it. Running the job
-    again makes only those calls. Returns the number of calls by source, kind and state.
+    ``pushed/run_date=…/receipts``, and the calls that failed or were held in ``unsent`` beside it. The next push, of
+    this run or a later one, makes those calls again unless its own sync has overtaken them. Returns the number of the
+    run's calls by source, kind and state.
     """
     out = Workspace(spark, out_dir)
-    receipts = out.table("pushed", run.folder, "receipts")
-    calls = materialise(outbox(out, run))
-    concerns_station = F.col("kind").isin(STATION_CREATE, STATION_UPDATE)
-    receipts.append(service.send(_not_accepted(calls.where(concerns_station), receipts)))
+    deliveries = {source: Delivery(out, source, "uploaded") for source in SOURCES}
+    due = for_each(spark, SOURCES, lambda source: materialise(_in_uploads(deliveries[source], source)))
+    uploads = labelled("source", {source: _uploads(rows, source) for source, rows in due.items()})
+    calls = materialise(union_all([outbox(out, run), uploads]))
+
+    receipts, unsent = (out.table("pushed", run.folder, name) for name in ("receipts", "unsent"))
+    earlier = _previous_push(out, run, "receipts")
+    # Should this push be stopped, the next one finds here what it set out to send.
+    unsent.replace(calls)
 
+    def send(some: DataFrame) -> None:
+        replies = materialise(service.send(_not_accepted(some, receipts, earlier)))
+        receipts.append(replies.join(calls.select("call_id", "source", "kind"), "call_id"))
+
+    concerns_station = F.col("kind").isin(STATION_CREATE, STATION_UPDATE)
+    send(calls.where(concerns_station))
     absent_stations = _not_accepted(calls.where(F.col("kind") == STATION_CREATE), receipts).select("station")
-    ready = lookup(calls.where(~concerns_station), absent_stations, ["station"], "anti")
-    receipts.append(service.send(_not_accepted(ready, receipts)))
+    send(lookup(calls.where(~concerns_station), absent_stations, ["station"], "anti"))
 
-    out.table("pushed", run.folder, "unsent").replace(_not_accepted(calls, receipts))
-    answers = receipts.read().groupBy("call_id").agg(F.expr("if(bool_or(accepted), 'sent', 'failed') AS state"))
-    states = calls.join(answers, "call_id", "left").fillna({"state": "held"})
-    return states.groupBy("source", "kind", "state").agg(F.count("*").alias("call_count"))
+    left = unsent.replace(_not_accepted(calls, receipts, earlier))
+    for_each(spark, SOURCES, lambda source: _record_uploads(deliveries[source], due[source], left))
+    return _states(receipts.read(), left)
 
 
 def outbox(out: Workspace, run: Run) -> DataFrame:
-    """One call for each thing that the run changes, with a ``call_id`` that is the same whenever it is worked out.
+    """One call for each station and record to change, with a ``call_id`` that is the same whenever it is worked out.
 
-    Several changes can aim at one ``target``. As if they were applied in the nightly order, the first source creates
-    a station and the last update of a record is the one that stays.
+    As in the nightly order, the first source creates a station and the last one's update of it stays. What the
+    previous push left unsent is included, unless this run has decided about that station or day afresh.
     """
-    calls = labelled("source", for_each(out.spark, SOURCES, lambda source: _calls(source, out, run)))
-    # A record may be put again with other values, but nothing is ever posted twice.
+    stations = for_each(out.spark, SOURCES, lambda source: _station_calls(source, out, run))
+    records = [_updates(_merged_updates(table, out, run), ROUTES[table], "source") for table in STORED_TABLES]
+    calls = union_all([labelled("source", stations), union_all(records).withColumn("kind", F.lit(RECORD_UPDATE))])
+    # A record may be put again with other values, but no station is ever posted twice.
     identity = F.concat_ws(" ", F.lit(run.folder), "target", F.when(F.col("method") == "PUT", F.col("body")))
-    return last_per_key(calls, ["target"], ["precedence", "body"]).withColumn("call_id", F.sha2(identity, 256))
+    calls = last_per_key(calls, ["target"], ["precedence"]).withColumn("call_id", F.sha2(identity, 256))
+    if not (unsent := _previous_push(out, run, "unsent")):
+        return calls
+    day = F.get_json_object("body", "$.datetime")
+    is_open = (F.col("kind") == STATION_CREATE) | ((F.col("kind") == RECORD_UPDATE) & ~run.days.covers(day, "string"))
+    left = _not_accepted(unsent.read().where(is_open), _previous_push(out, run, "receipts"))
+    return calls.unionByName(left.join(calls, "target", "anti"))
 
 
-def _calls(source: Source, out: Workspace, run: Run) -> DataFrame:
+def _previous_push(out: Workspace, run: Run, name: str) -> Table | None:
+    """A table of the latest push of an earlier run date."""
+    folders = [folder for folder in Files(out.spark, out.path("pushed")).names() if folder < run.folder]
+    pushed = (folder for folder in reversed(folders) if out.table("pushed", folder, "unsent").exists())
+    return next((out.table("pushed", folder, name) for folder in pushed), None)
+
+
+def _station_calls(source: Source, out: Workspace, run: Run) -> DataFrame:
     calls = {
         STATION_CREATE: _creations(station_changes(out, source, run, CREATE).read(), source),
         STATION_UPDATE: _updates(station_changes(out, source, run, UPDATE).read(), ROUTES["stored_stations"]),
-        RECORD_UPDATE: _updates(record_updates(out, source, run).read(), ROUTES[source.stored_table]),
-        FILE_UPLOAD: _uploads(StagingArea(out, source, run).read_files(), source),
     }
     position = SOURCES.index(source)
     precedence = F.when(F.col("method") == "POST", -position).otherwise(position)
     return labelled("kind", calls).withColumn("precedence", precedence)
 
 
+def _merged_updates(table: str, out: Workspace, run: Run) -> DataFrame:
+    """Each record to update once, with the newest values of every source that changes it, and the last ``source``."""
+    sources = [source for source in SOURCES if source.stored_table == table]
+    newest = {source: _newest_update(source, out, run) for source in sources}
+    columns = newest[sources[0]].drop("id").columns
+    updates = labelled("source", {s: rows.withColumn("turn", F.lit(sources.index(s))) for s, rows in newest.items()})
+
+    def merged(column: str) -> Column:
+        owners = [source.name for source in sources if column in source.fields.values()]
+        return F.max_by(column, F.when(F.col("source").isin(owners), F.col("turn")).otherwise(-1)).alias(column)
+
+    return updates.groupBy("id").agg(*map(merged, columns), F.max_by("source", "turn").alias("source"))
+
+
+def _newest_update(source: Source, out: Workspace, run: Run) -> DataFrame:
+    """A source's update records, one per id. If the newest row of a day equals what is stored, no older one is sent."""
+    decisions = observation_decisions(out, source, run).read()
+    loads = [name for name in source.load_times if name in decisions.columns]
+    newest = last_per_key(decisions.select(*DAY_KEY, *loads, *source.fields, "record_id"), DAY_KEY, loads)
+    values = in_service_names(newest.where("record_id IS NOT NULL"), source, id="record_id")
+    records = record_updates(out, source, run).read()
+    return first_per_key(records.drop(*source.fields.values()), ["id"], []).join(values, "id").select(records.columns)
+
+
 def _creations(stations: DataFrame, source: Source) -> DataFrame:
     station = _station(source, folder_name(F.col("station_id")))
     return stations.select(
@@ -85,22 +136,50 @@ def _creations(stations: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def _updates(records: DataFrame, route: str) -> DataFrame:
+def _updates(records: DataFrame, route: str, *kept: str) -> DataFrame:
     url = F.format_string(f"{route}%d/", "id")
-    body = _as_json(records.columns)
-    return records.select(F.lit("PUT").alias("method"), url.alias("url"), body.alias("body"), url.alias("target"))
+    body = _as_json(records.drop(*kept).columns)
+    return records.select(F.lit("PUT"), url, body, url, *kept).toDF("method", "url", "body", "target", *kept)
 
 
-def _uploads(files: DataFrame, source: Source) -> DataFrame:
-    return files.select(
+def _in_uploads(delivery: Delivery, source: Source) -> DataFrame:
+    """The due rows, each with its CSV ``line`` and with the upload that it goes in as ``target``.
+
+    An upload is named after its file and the number of that file's rows that precede it, sent ones included. A row
+    that is staged later is therefore never taken for an equal one that was sent.
+    """
+    rows = delivery.due_rows()
+    field_of = {column: field for field, column in upload_columns(source).items()}
+    as_staged = F.struct(*[field_of[name] for name in staged_schema(source).names])
+    line = F.to_csv(as_staged, CSV_OPTIONS | {"emptyValue": ""})
+    sent = delivery.rows.read_or_empty(rows.schema).groupBy("file_label").agg(F.count("*").alias("sent_rows"))
+    place = F.row_number().over(Window.partitionBy("file_label").orderBy("line")) - 1
+    first_row = F.zeroifnull("sent_rows") + place - place % ROWS_PER_UPLOAD
+    target = F.concat_ws("/", F.lit(source.name), "file_label", first_row)
+    return lookup(rows.withColumn("line", line), sent, ["file_label"]).withColumn("target", target).drop("sent_rows")
+
+
+def _uploads(rows: DataFrame, source: Source) -> DataFrame:
+    header = F.lit(",".join(staged_schema(source).names))
+    text = F.concat_ws("\n", header, F.sort_array(F.collect_list("line")), F.lit(""))
+    return rows.groupBy("target", "station_id").agg(text.alias("csv")).select(
+        F.lit(FILE_UPLOAD).alias("kind"),
         F.lit("POST").alias("method"),
         F.lit(f"{ROUTES[source.stored_table]}uploads/").alias("url"),
         _upload_body(source).alias("body"),
-        F.concat_ws("/", F.lit(source.name), "folder", "file_no").alias("target"),
-        _station(source, F.col("folder")).alias("station"),
+        "target",
+        _station(source, folder_name(F.col("station_id"))).alias("station"),
+        F.sha2(F.concat_ws(" ", "target", "csv"), 256).alias("call_id"),
     )
 
 
+def _record_uploads(delivery: Delivery, due: DataFrame, unsent: DataFrame) -> None:
+    if delivery.waiting:
+        delivery.rows.append(due.join(unsent, "target", "anti").drop("target", "line"))
+        if due.join(unsent, "target", "semi").isEmpty():
+            delivery.finish()
+
+
 def _station(source: Source, folder: Column) -> Column:
     """What ties a staged file to the creation of its station."""
     return F.concat_ws("/", F.lit(source.monitoring_type), folder)
@@ -118,5 +197,18 @@ def _upload_body(source: Source) -> Column:
     return F.to_json(F.struct(*[F.parse_json(F.lit(json.dumps(v))).alias(k) for k, v in described.items()], "csv"))
 
 
-def _not_accepted(calls: DataFrame, receipts: Table) -> DataFrame:
-    return calls.join(receipts.read().where("accepted"), "call_id", "anti") if receipts.exists() else calls
+def _not_accepted(calls: DataFrame, *receipts: Table | None) -> DataFrame:
+    for table in receipts:
+        if table and table.exists():
+            calls = calls.join(table.read().where("accepted"), "call_id", "anti")
+    return calls
+
+
+def _states(receipts: DataFrame, unsent: DataFrame) -> DataFrame:
+    states = {
+        "sent": receipts.where("accepted"),
+        "failed": unsent.join(receipts, "call_id", "semi"),
+        "held": unsent.join(receipts, "call_id", "anti"),
+    }
+    calls = labelled("state", {state: calls.select("source", "kind") for state, calls in states.items()})
+    return calls.groupBy("source", "kind", "state").agg(F.count("*").alias("call_count"))

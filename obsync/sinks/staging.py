@@ -1,21 +1,32 @@
 """New rows staged for upload, as one CSV file per station and run date."""
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from collections.abc import Iterator
+from datetime import date
+from itertools import batched
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from obsync.operators.keyed import lookup
-from obsync.operators.skew import crowded_groups, with_salt
+from obsync.operators.keyed import union_all
 from obsync.runs import Run
-from obsync.schemas import DATE, STRING, TABLES, struct_of
+from obsync.schemas import DATE, LONG, STRING, TABLES, struct_of
+from obsync.sinks.files import Files
+from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import CSV_OPTIONS, Table
 from obsync.sinks.workspace import Workspace
 from obsync.specs import Source
 
-ROWS_PER_FILE = 100_000
+# About the most that one task writes. The files of a task are one shard, so that no folder grows huge.
+_FILES_PER_SHARD = 500
+_ROWS_PER_SHARD = 2_000_000
+
+# Spark holds the names of all files of a scan in the driver. More shards than this are read in turns.
+_SHARDS_PER_SCAN = 400
 
-# Station folders are spread over at least this many shards: no folder grows huge, and Spark lists them in parallel.
-_MIN_SHARDS = 40
+_FILE_LIST = struct_of(station_id=STRING, row_count=LONG)
 
 # On a mounted disk Hadoop keeps a hidden checksum beside each file. One damaged or hand-repaired file would then fail
 # the whole scan instead of just itself.
@@ -25,33 +36,54 @@ _STAGED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **_NO
 
 
 class StagingArea(Table):
-    """The staged files of one source and run, at ``shard=…/station=…/*.csv``. Staging again replaces them all.
-
-    A station with more than ``rows_per_file`` rows gets several files, written by several tasks.
-    """
+    """The staged files of one source and run, at ``shard=…/station=…/*.csv``. Staging again replaces them all."""
 
-    def __init__(self, out: Workspace, source: Source, run: Run, rows_per_file: int = ROWS_PER_FILE) -> None:
+    def __init__(self, out: Workspace, source: Source, run: Run) -> None:
         super().__init__(out.spark, out.path("staged", source.name, run.folder), ["shard", "station"], "csv")
-        self._options |= {"maxRecordsPerFile": str(rows_per_file), **_NO_CHECKSUM_FILES}
-        self._rows_per_file = rows_per_file
-        self._run = run
+        self._options |= {"maxRecordsPerFile": "0", **_NO_CHECKSUM_FILES}
+        self.run = run
         self.schema = staged_schema(source)
 
-    def stage(self, adds: DataFrame) -> None:
+    @classmethod
+    def of_all_runs(cls, out: Workspace, source: Source) -> Iterator["StagingArea"]:
+        """What has been staged for a source, oldest run date first."""
+        for name in Files(out.spark, out.path("staged", source.name)).names():
+            if found := re.fullmatch(r"run_date=(\d{4}-\d\d-\d\d)", name):
+                if (area := cls(out, source, Run(date.fromisoformat(found[1])))).exists():
+                    yield area
+
+    @property
+    def name(self) -> str:
+        """What tells this staging apart from the source's others, also from earlier ones of its run date."""
+        return f"{self.run.run_date}_{self._manifest['version']}"
+
+    def stage(
+        self, adds: DataFrame, files_per_shard: int = _FILES_PER_SHARD, rows_per_shard: int = _ROWS_PER_SHARD
+    ) -> None:
         """Write the rows to add. They are read twice, so they should come from a written table."""
-        crowded = crowded_groups(adds, ["station_id"], self._rows_per_file)
-        part = F.lit(0)
-        if crowded is not None:
-            adds = lookup(with_salt(adds), crowded, ["station_id"])
-            part = F.pmod("salt", F.ceil(F.col("group_rows") / self._rows_per_file))
-        # The cost lies in the number of files, so the tasks are not sized by bytes. A shard is written by one task,
-        # which lets the commit move it as a whole; only the further parts of a crowded station go to other tasks.
-        tasks = self.spark.sparkContext.defaultParallelism
-        shard = F.pmod(F.hash("station_id"), F.lit(max(tasks, _MIN_SHARDS)))
-        placed = adds.repartitionById(tasks, (shard + part).cast("int")).select(
-            *self.schema.names, shard.alias("shard"), folder_name(F.col("station_id")).alias("station")
-        )
-        self._commit(self._write(placed.sortWithinPartitions("shard", "station", "obs_day")), self.schema)
+        version, counted = self._new_folder(), Observation()
+        sizes = F.count("*").alias("files"), F.sum("row_count").alias("rows"), F.max("row_count").alias("most")
+        file_list = adds.groupBy("station_id").agg(F.count("*").alias("row_count")).observe(counted, *sizes)
+        file_list.write.parquet(f"{self._files.root}/{version}/list")
+        files, rows, most = (size or 0 for size in counted.get.values())
+
+        # Few files still use all cores, since creating a file costs far more than filling it.
+        idle_cores = min(files, self.spark.sparkContext.defaultParallelism)
+        shards = max(1, idle_cores, ceil(files / files_per_shard), ceil(rows / rows_per_shard))
+        adds = adds.select(*self.schema.names, F.pmod(F.hash("station_id"), F.lit(shards)).alias("shard"))
+        if most > rows_per_shard:
+            # One task must write a station's file, but it need not be sent every copy of a row.
+            adds = _with_copies(adds.groupBy(adds.columns).count().repartitionById(shards, "shard"))
+        else:
+            adds = adds.repartitionById(shards, "shard")
+        placed = adds.withColumn("station", folder_name(F.col("station_id")))
+        in_order = placed.sortWithinPartitions("shard", "station", "obs_day")
+        self._commit(self._write(in_order, f"{version}/csv"), self.schema)
+
+    def files(self) -> DataFrame:
+        """``station_id``, ``row_count`` and ``file_label`` of each file as it was written, without opening any."""
+        listed = self.spark.read.schema(_FILE_LIST).parquet(self._staged_path().removesuffix("csv") + "list")
+        return listed.withColumn("file_label", file_label(self.run))
 
     def read(self) -> DataFrame:
         """The staged rows with their ``file_label`` and ``file_path``. A damaged file is an error."""
@@ -69,24 +101,33 @@ class StagingArea(Table):
         bad_text = F.when(~is_header, F.coalesce("bad_text", keyless))
         return self._scan(schema, options).withColumns({"is_header": is_header, "bad_text": bad_text})
 
-    def read_files(self) -> DataFrame:
-        """Each staged file whole: its station's ``folder`` name, its ``file_no`` there, and its text as ``csv``."""
-        texts = self.spark.read.options(**_STAGED_FILES).text(self._staged_paths(), wholetext=True)
-        folder = F.regexp_extract("_metadata.file_path", "station=([^/]+)/[^/]+$", 1)
-        files = texts.select(folder, "_metadata.file_name", "value").toDF("folder", "file_name", "csv")
-        file_no = F.row_number().over(Window.partitionBy("folder").orderBy("file_name"))
-        numbers = files.select("folder", "file_name", file_no.alias("file_no"))
-        return files.join(numbers, ["folder", "file_name"]).select("folder", "file_no", "csv")
-
     def _scan(self, schema: StructType, options: dict[str, str]) -> DataFrame:
-        rows = self.spark.read.schema(schema).options(**options, **_STAGED_FILES).csv(self._staged_paths())
-        label = F.concat("station_id", F.lit(f"_{self._run.run_date}"))
-        return rows.select("*", label.alias("file_label"), "_metadata.file_path")
+        def scan(paths: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(schema).options(**options, **_STAGED_FILES).csv(paths)
+            return rows.select("*", file_label(self.run).alias("file_label"), "_metadata.file_path")
+
+        root = self._staged_path()
+        shards = [f"{root}/{name}" for name in Files(self.spark, root).names()]
+        if len(shards) <= _SHARDS_PER_SCAN:
+            return scan([root])
+        return union_all(materialise(scan(list(some))) for some in batched(shards, _SHARDS_PER_SCAN))
 
-    def _staged_paths(self) -> list[str]:
+    def _staged_path(self) -> str:
         if not self.exists():
             raise FileNotFoundError(f"nothing has been staged in {self._files.root}")
-        return self.paths()
+        return self.paths()[0]
+
+
+def _with_copies(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times. Copies are made a thousand at a time, so that no array is as long as their number."""
+    thousands = counted.withColumn("made", F.explode(F.expr("sequence(0L, count - 1, 1000L)")))
+    copies = thousands.withColumn("copy", F.explode(F.expr("sequence(1L, least(count - made, 1000L))")))
+    return copies.drop("count", "made", "copy")
+
+
+def file_label(run: Run) -> Column:
+    """The name under which a station's staged file of this run is known."""
+    return F.concat("station_id", F.lit(f"_{run.run_date}"))
 
 
 def staged_schema(source: Source) -> StructType:

@@ -1,6 +1,7 @@
 """The input tables of a data folder, checked against their declared schemas."""
 
 import logging
+from collections.abc import Container
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,15 +24,20 @@ class SchemaError(ValueError):
 
 
 class Inputs(dict[str, DataFrame]):
-    """The tables of a data folder by name, each opened when it is first asked for."""
+    """The tables of a data folder by name, each opened when it is first asked for.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    An ``optional`` table that is absent has no rows. Any other absent table is an error.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, optional: Container[str] = ()) -> None:
         super().__init__()
         self._spark = spark
         self._data_dir = data_dir
+        self._optional = optional
 
     def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, read_table(self._spark, self._data_dir, name))
+        read = read_or_empty if name in self._optional else read_table
+        return self.setdefault(name, read(self._spark, self._data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

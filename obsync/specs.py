@@ -33,6 +33,7 @@ class Source:
         leading_fields: the fields that lead a new record, in order, each with the daily column that fills it.
         prepare_stations, describe_stations: see ``operators.station_lists``.
         shape_days: turns the observation tables, in their order, into daily rows; None if they are daily already.
+        load_times: the columns by which, of several daily rows of one station and day, one is the newest.
     """
 
     name: str
@@ -50,6 +51,7 @@ class Source:
     prepare_stations: Callable[[DataFrame], DataFrame]
     describe_stations: Callable[[DataFrame, int], DataFrame]
     shape_days: Callable[..., DataFrame] | None
+    load_times: tuple[str, ...] = ("loaded_at",)
 
     def __str__(self) -> str:
         return self.name
@@ -82,7 +84,11 @@ class Source:
 
     def daily_rows(self, tables: Tables, days: DayRange) -> DataFrame:
         """The daily rows of a range, unrounded and of listed and unlisted stations alike."""
-        return (self.shape_days or nan_to_null)(*self.observations(tables, days))
+        return self.as_days(self.observations(tables, days))
+
+    def as_days(self, observations: list[DataFrame]) -> DataFrame:
+        """The daily rows that some ``observations`` make."""
+        return (self.shape_days or nan_to_null)(*observations)
 
 
 LOGGER = Source(
@@ -137,6 +143,7 @@ GAUGE = Source(
     prepare_stations=station_lists.prepare_gauges,
     describe_stations=station_lists.describe_gauges,
     shape_days=combine_flow_level,
+    load_times=("flow_loaded_at", "level_loaded_at"),
 )
 
 # In the order of the nightly run.

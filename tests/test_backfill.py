@@ -11,7 +11,7 @@ from obsync.plans import expected_sql
 from obsync.plans.backfill import DEFAULT_MISSED_NIGHTS, backfill_all_history, backfill_table, catch_up_missed_runs
 from obsync.runs import DayRange
 from obsync.specs import LOGGER, SOURCES
-from tests.support import assert_same_rows, rows_of, run_sql, stopped_at
+from tests.support import assert_same_rows, logger, reading, rows_of, run_sql, stopped_at, write_tables
 
 
 def test_a_history_done_in_pieces_and_with_a_stop_equals_one_done_whole(spark, small_dir, out, monkeypatch):
@@ -80,3 +80,15 @@ def test_catching_up_resumes_with_the_first_unfinished_night(spark, awkward_dir,
     assert Counter({(*row[:2], op): row[op] for row in result.collect() for op in result.columns[2:]}) == counts
     assert table("changes").read().count() == sum(n for (_, _, op), n in counts.items() if op != "unchanged")
     assert {(station, day): flow for station, day, flow in rows_of(table("state").read())} == state
+
+
+def test_a_stopped_backfill_resumes_with_the_first_unfinished_month(spark, tmp_path, out, monkeypatch):
+    readings = [reading("L", date(2024, month, 9), 1.0) for month in (1, 3, 4)]
+    data_dir = write_tables(tmp_path, logger_stations=[logger("L")], logger_readings=readings)
+    with stopped_at(monkeypatch, "logger/counts", after=1):
+        backfill_all_history(spark, data_dir, out.root, rows_per_step=1)
+    (january,) = backfill_table(out, LOGGER, "counts").paths()
+    result = backfill_all_history(spark, data_dir, out.root, rows_per_step=1)
+    assert rows_of(result) == [("logger", "L", date(2024, month, 1), 1, 0, 0) for month in (1, 3, 4)]
+    assert january in backfill_table(out, LOGGER, "counts").paths()
+    assert backfill_table(out, LOGGER, "adds").read().count() == 3

@@ -56,12 +56,15 @@ def test_classification_equals_comparing_each_row_with_every_record(spark, incom
     sides = frame(incoming, "n"), frame(stored, "id"), ["key"]
     results = {
         "all": classify_rows(*sides, ["value"]),
+        "split": classify_rows(*sides, ["value"], hot_key_rows=3),
         "add": rows_to_add(*sides),
         "update": rows_to_update(*sides, ["value"]),
     }
     found = rows_of(labelled("result", results), "result", "n", "op", "record_id")
     assert [row[1:] for row in found if row[0] == "all"] == expected
-    assert {row[:2] for row in found if row[0] != "all"} == {(op, n) for n, op, _ in expected if op != "unchanged"}
+    assert [row[1:] for row in found if row[0] == "split"] == expected
+    changed = {row[:2] for row in found if row[0] in ("add", "update")}
+    assert changed == {(op, n) for n, op, _ in expected if op != "unchanged"}
 
 
 def test_logger_days(spark, tmp_path):

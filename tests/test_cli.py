@@ -1,5 +1,5 @@
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -18,7 +18,7 @@ def test_a_job_runs_with_the_given_dates_and_saves_its_result(spark, small_dir,
     main(["export_gauge_daily", "--data-dir", small_dir, "--out-dir", out.root, *dates])
     result = out.table("results", "export_gauge_daily").read()
     assert rows_of(result.select("obs_day").distinct()) == [(march(4),), (march(5),)]
-    assert rows_of(daily_export(out, GAUGE, Run(march(20))).read()) == rows_of(result)
+    assert rows_of(daily_export(out, GAUGE, Run(march(20))).read(), *result.columns) == rows_of(result)
 
 
 def test_options_and_settings_files_become_the_job_arguments(tmp_path):
@@ -30,6 +30,10 @@ def test_options_and_settings_files_become_the_job_arguments(tmp_path):
     assert arguments("backfill_all_history", "--data-dir", "in", "-e", "2024-03-05")["days"] == DayRange(end=march(5))
     assert arguments("stream_gauge_daily", "--data-dir", "in", "--files-per-batch", "3")["pace"] == Pace(3)
     assert arguments("colocated_station_groups", "--data-dir", "in", "--radius-m", "50")["radius_m"] == 50.0
+    assert arguments("widen_all_parameters", "--data-dir", "in", "--no-wide-table")["wide_table"] is False
+    folders = ["--data-dir", "in", "--exports-dir", "exports", "--run-date", "2024-03-05"]
+    one = arguments("sync_source_from_exports", *folders, "--source", "gauge", "-e", "2024-03-05T12:30")
+    assert (one["source"], one["run"]) == (GAUGE, Run(march(5), end=datetime(2024, 3, 5, 12, 30)))
     extract = arguments("extract_source_database", "--database", settings={"url": "jdbc:example", "connections": 2})
     assert extract["database"] == Database("jdbc:example", connections=2)
     assert extract["run"] == Run(date.today())

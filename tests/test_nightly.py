@@ -2,23 +2,39 @@
 
 import logging
 from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from obsync.plans import expected_sql
 from obsync.plans.gather import (
     daily_export,
     export_climate_daily,
     export_gauge_daily,
+    export_gauge_stations,
     export_logger_daily,
     gather_all_sources,
     station_export,
 )
-from obsync.plans.nightly import sync_all_sources
-from obsync.plans.observation_sync import record_updates
+from obsync.plans.nightly import sync_all_sources, sync_source_from_exports
+from obsync.plans.observation_sync import record_updates, sync_logger_observations
 from obsync.plans.station_sync import station_changes
 from obsync.runs import DEFAULT_RUN, Run
 from obsync.sinks.staging import StagingArea
-from obsync.specs import CLIMATE, LOGGER, SOURCES
-from tests.support import assert_same_rows, march, reading, rows_of, run_sql, stopped_at, write_tables
+from obsync.specs import CLIMATE, GAUGE, LOGGER, SOURCES
+from tests.support import (
+    as_arrow,
+    assert_same_rows,
+    at,
+    march,
+    reading,
+    record,
+    rows_of,
+    run_sql,
+    stopped_at,
+    write_tables,
+)
 
 
 def test_exports_of_adjoining_ranges_add_up_to_the_whole(spark, small_dir):
@@ -84,3 +100,48 @@ def test_a_restarted_night_writes_exactly_what_its_summary_counts(spark, small_d
         assert_same_rows(record_updates(out, source, DEFAULT_RUN).read(), run_sql(small_dir, updates))
         for op in ("create", "update"):
             assert station_changes(out, source, DEFAULT_RUN, op).read().count() == counts[source.name, "station", op]
+
+
+def only_tables(folder: Path, **tables: list[dict]) -> str:
+    folder.mkdir()
+    for name, rows in tables.items():
+        pq.write_table(as_arrow(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_an_absent_observation_table_means_no_changes(spark, tmp_path, caplog):
+    data_dir = only_tables(tmp_path / "data", logger_stations=[], stored_water=[record("L", march(1))])
+    assert sync_logger_observations(spark, data_dir).collect() == []
+    assert "there is no logger_readings" in caplog.text
+
+
+def test_one_source_is_synced_from_its_exports_and_the_stored_tables_alone(spark, tmp_path, out):
+    place = {"latitude": 50.0, "longitude": -120.0}
+    statuses = {"007": "ACTIVE", "blank": ""}
+    sources = write_tables(
+        tmp_path / "sources",
+        gauge_stations=[{"station_number": s, "hyd_status": statuses.get(s), **place} for s in ("007", "blank", "new")],
+        gauge_flow=[reading("007", march(d), 1.0, obs_date=at(march(d), hour)) for d in (1, 2, 3) for hour in (0, 9)],
+    )
+    stored = only_tables(
+        tmp_path / "stored",
+        stored_stations=[
+            {"station_id": station, "monitoring_type": "SURFACE_WATER", "monitoring_status": status, **place}
+            for station, status in statuses.items()
+        ],
+        stored_water=[record("007", f"{march(3)}T23:00:00Z")],
+    )
+    exports, run = str(tmp_path / "exports"), Run(march(31), at(march(1), 9), at(march(3)))
+
+    def sync() -> list[tuple]:
+        return rows_of(sync_source_from_exports(spark, stored, exports, GAUGE, run, out.root))
+
+    with pytest.raises(FileNotFoundError):
+        sync()
+    export_gauge_stations(spark, sources, exports)
+    # The export turns an empty status into a missing one, which always counts as a difference.
+    others = [("blank", "update", 0, 0, 0, None), ("new", "create", 0, 0, 0, None)]
+    assert sync() == [("007", "unchanged", 0, 0, 0, None), *others]
+    export_gauge_daily(spark, sources, exports, run)
+    assert sync() == [("007", "unchanged", 3, 1, 0, "007_2024-03-31"), *others]
+    assert StagingArea(out, GAUGE, run).read().count() == 3

@@ -1,10 +1,11 @@
 """Staging and delivery of new rows."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from obsync.plans.posting import deliver, post_gauge_adds, stage_adds
+from obsync.plans.posting import deliver, deliver_staged_backlog, post_gauge_adds, stage_adds
 from obsync.runs import DEFAULT_RUN, Run
 from obsync.sinks.scratch import materialise
 from obsync.sinks.staging import StagingArea
@@ -45,15 +46,22 @@ def test_staging_again_replaces_this_run_date_and_no_other(spark, data_dir, out)
     assert StagingArea(out, GAUGE, DEFAULT_RUN).read().count() == 10
 
 
-def test_a_station_with_very_many_rows_is_written_by_several_tasks_even_if_they_are_copies(spark, out):
-    rows = [("hot", march(1), 1.0, None, True)] * 500 + [("cold", march(1), 1.0, None, True)] * 20
-    staging = StagingArea(out, GAUGE, DEFAULT_RUN, rows_per_file=50)
-    adds = materialise(spark.createDataFrame(rows, staging.schema))
-    staging.stage(adds)
-    files = staged_files(staging)
-    assert len(files["cold"]) == 1
-    assert len({path.name.split("-")[1] for path in files["hot"]}) >= min(2, spark.sparkContext.defaultParallelism)
-    assert all(len(path.read_text().splitlines()) <= 51 for path in files["hot"])
+def test_a_station_with_very_many_rows_still_gets_one_file(spark, out):
+    staging = StagingArea(out, GAUGE, DEFAULT_RUN)
+    columns = "if(id < 250000, 'hot', 'cold')", "DATE '2024-03-01'", "double(id % 7)", "double(NULL)", "true"
+    adds = materialise(spark.range(250_020).selectExpr(*columns).toDF(*staging.schema.names))
+    staging.stage(adds, rows_per_shard=100_000)
+    lines = {station: path.read_text().count("\n") for station, (path,) in staged_files(staging).items()}
+    assert lines == {"hot": 250_001, "cold": 21}
+    assert rows_of(staging.read().groupBy(adds.columns).count()) == rows_of(adds.groupBy(adds.columns).count())
+
+
+def test_the_tasks_that_stage_grow_with_the_stations_and_many_shards_are_read_in_turns(spark, out, monkeypatch):
+    staging, shards = StagingArea(out, GAUGE, DEFAULT_RUN), spark.sparkContext.defaultParallelism + 6
+    adds = spark.createDataFrame([(f"S{n}", march(1), 1.0, None, True) for n in range(5 * shards)], staging.schema)
+    staging.stage(adds, files_per_shard=5)
+    assert len({path.name.split("-")[1] for (path,) in staged_files(staging).values()}) > shards - 3
+    monkeypatch.setattr("obsync.sinks.staging._SHARDS_PER_SCAN", shards // 2)
     assert rows_of(staging.read(), *adds.columns) == rows_of(adds)
 
 
@@ -67,13 +75,13 @@ def test_a_damaged_file_is_reported_and_stays_staged_while_the_others_are_delive
     files["C"].write_text(sound["C"][:-9])
     files["D"].with_name("notes.txt").write_text("not a staged file")
 
-    assert rows_of(deliver(GAUGE, out, DEFAULT_RUN), "station_id") == [("007",), ("007",), ("D",), ("D",)]
-    failed = out.table("delivery", "gauge", DEFAULT_RUN.folder, "failed_files").read()
+    assert rows_of(deliver(GAUGE, out).rows.read(), "station_id") == [("007",), ("007",), ("D",), ("D",)]
+    failed = out.table("delivery", "gauge", "failed_files").read()
     assert sorted(Path(path).parent.name[-1] for (path,) in rows_of(failed, "file_path")) == ["A", "B", "C"]
 
     for station, text in sound.items():
         files[station].write_text(text)
-    delivered = rows_of(deliver(GAUGE, out, DEFAULT_RUN), "station_id", "datetime")
+    delivered = rows_of(deliver(GAUGE, out).rows.read(), "station_id", "datetime")
     assert delivered == [(station, march(day)) for station in STATIONS for day in (1, 2)]
 
 
@@ -81,3 +89,40 @@ def test_a_restart_delivers_no_file_twice(spark, data_dir, out, monkeypatch):
     with stopped_at(monkeypatch, "/rows"):
         post_gauge_adds(spark, data_dir, out.root)
     assert [post_gauge_adds(spark, data_dir, out.root).count() for _ in range(2)] == [10, 10]
+
+
+def test_a_wider_rerun_and_late_rows_deliver_exactly_what_is_new(spark, tmp_path, out):
+    def post(flows: list[tuple[int, float]], run: Run) -> list[tuple]:
+        rows = [reading("G", march(day), flow) for day, flow in flows]
+        data_dir = write_tables(tmp_path / str(len(flows)), gauge_stations=[{"station_number": "G"}], gauge_flow=rows)
+        post_gauge_adds(spark, data_dir, out.root, run)
+        delivered = rows_of(out.table("delivery", "gauge", "rows").read(), "datetime", "water_flow_calibrated_mps")
+        return [(day.day, flow) for day, flow in delivered]
+
+    assert post([(1, 1.0), (20, 2.0)], Run(start=march(15))) == [(20, 2.0)]
+    assert post([(1, 1.0), (20, 2.0), (20, 2.0), (20, 3.0)], DEFAULT_RUN) == [(1, 1.0), (20, 2.0), (20, 2.0), (20, 3.0)]
+
+
+def test_a_backlog_goes_out_from_the_latest_file_of_each_day_and_a_cut_file_waits(spark, tmp_path, out):
+    february = date(2024, 2, 28)
+    flows = [reading(station, day, 1.0) for station in "AB" for day in (february, march(5), march(5), march(31))]
+    data_dir = write_tables(tmp_path / "data", gauge_stations=[{"station_number": s} for s in "AB"], gauge_flow=flows)
+    earlier, _ = (stage_adds(Inputs(spark, data_dir), GAUGE, out, Run(march(day))) for day in (30, 31))
+    # The damage is made up for the test: a file that has lost its last line.
+    (path,) = staged_files(earlier)["B"]
+    whole = path.read_text()
+    path.write_text("".join(whole.splitlines(keepends=True)[:-1]))
+    assert deliver(GAUGE, out).rows.read().count() == 7
+
+    path.write_text(whole)
+    expected = [
+        row
+        for station in "AB"
+        for row in [
+            ("gauge", station, march(30), 3, 1, february, february),
+            ("gauge", station, march(31), 3, 3, march(5), march(31)),
+        ]
+    ]
+    assert rows_of(deliver_staged_backlog(spark, out.root)) == expected
+    again = deliver(GAUGE, out)
+    assert again.waiting == [] and again.rows.read().count() == 8

@@ -44,6 +44,22 @@ def test_classification_splits_a_key_that_holds_a_third_of_both_sides(spark, a_t
         assert largest_share(classify_rows(a_third_alike, a_third_alike, ["station_id"], ["value"])) < 0.1
 
 
+def test_ordinary_keys_cost_one_scan_of_each_side_and_one_shuffle_in_all(spark):
+    incoming, stored = (materialise(spark.range(500).selectExpr("id", "id % 90 AS key", "id AS value")) for _ in "ab")
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(classify_rows(incoming, stored, ["key"], ["value"]))
+    assert (plan.count("FileScan"), plan.count("Exchange "), plan.count("Join")) == (2, 1, 0)
+
+
+@pytest.mark.parametrize(("source", "shuffles"), list(zip(SOURCES, (5, 4, 6))), ids=str)
+def test_a_sync_without_broadcasts_scans_the_stored_table_once(spark, small_dir, source, shuffles):
+    """Besides the comparison's one shuffle, three apply the station list and the others make daily rows."""
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "4"}):
+        plan = final_plan(classify_source(Inputs(spark, small_dir), source, DEFAULT_RUN.days))
+    assert plan.count("FileScan") == len(source.observation_tables) + 2
+    assert plan.count("Exchange ") <= shuffles
+
+
 def test_the_station_filter_splits_a_station_that_holds_a_third_of_the_rows(spark, a_third_alike):
     with settings(spark, AS_IF_LARGE):
         assert largest_share(keep_known_stations(a_third_alike, a_third_alike, LOGGER)) < 0.1

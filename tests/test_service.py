@@ -4,6 +4,7 @@ import io
 import json
 from collections import Counter
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlencode, urlsplit
@@ -14,11 +15,11 @@ import pytest
 
 from obsync.plans.fetch import IncompleteSnapshot, fetch_service_snapshot
 from obsync.plans.nightly import sync_all_sources
-from obsync.plans.push import push_changes_to_service
-from obsync.runs import DEFAULT_RUN
+from obsync.plans.push import outbox, push_changes_to_service
+from obsync.runs import DEFAULT_RUN, Run
 from obsync.sources.service import Call, HttpTransport, Reply, Service
 from obsync.sources.tables import read_table
-from tests.support import logger, march, reading, record, rows_of, write_tables
+from tests.support import at, logger, march, reading, record, rows_of, write_tables
 
 # These credentials, and the tokens below, are made up for the tests.
 CREDENTIALS = {"username": "user", "password": "not-a-password", "client_id": "id", "client_secret": "not-a-secret"}
@@ -119,6 +120,47 @@ def test_what_fails_is_kept_and_only_that_is_sent_again(spark, tmp_path, out):
     assert states == {"sent": 6} and len(calls) == 2 and all("unwanted" in body for _, _, body in calls)
 
 
+def test_the_newest_load_wins_and_a_shared_record_gets_the_fields_of_both_sources(spark, tmp_path, out):
+    flow = "water_flow_calibrated_mps"
+    data_dir = write_tables(
+        tmp_path,
+        logger_stations=[logger("S")],
+        gauge_stations=[{"station_number": "S"}],
+        logger_readings=[reading("S", march(1), 7.0, "Water Temperature")],
+        gauge_flow=[reading("S", march(d), n + 7.0, loaded_at=at(march(n))) for d in (1, 2) for n in (2, 3)],
+        stored_water=[
+            record("S", march(1), temperature_c=1.0, comments="kept"),
+            record("S", march(2), published=False, **{flow: 10.0}),
+        ],
+    )
+    sync_all_sources(spark, data_dir, out.root)
+    ((url, body),) = rows_of(outbox(out, DEFAULT_RUN).where("kind = 'record_update'"), "url", "body")
+    assert url == "/surface-water/1/"
+    assert [json.loads(body)[field] for field in (flow, "temperature_c", "comments")] == [10.0, 7.0, "kept"]
+
+
+def test_what_failed_yesterday_goes_out_today_and_so_does_a_row_that_is_staged_later(spark, tmp_path, out):
+    def night(run: Run, flows: list[tuple[date, float]], refused: str | None = None) -> list:
+        data_dir = write_tables(
+            tmp_path / uuid4().hex,
+            gauge_stations=[{"station_number": "G"}, {"station_number": "H"}],
+            stored_stations=[{"station_id": station, "monitoring_type": "SURFACE_WATER"} for station in "GH"],
+            gauge_flow=[reading("H", oldest, 5.0), *(reading("G", day, flow) for day, flow in flows)],
+            stored_water=[record("H", oldest)],
+        )
+        sync_all_sources(spark, data_dir, out.root, run)
+        fake = FakeService(tmp_path / uuid4().hex, refused=refused)
+        push_changes_to_service(spark, out.root, Service(fake, connections=1), run)
+        bodies = [json.loads(call.body) for call in fake.calls() if "surface-water" in call.url]
+        return sorted(body["csv"].split("\n", 1)[1] if "csv" in body else body["station_id"] for body in bodies)
+
+    oldest = date(2024, 2, 28)
+    flows = [(oldest, 1.0), (march(5), 2.0)]
+    assert len(night(Run(march(30)), flows, refused="surface-water")) == 2
+    assert night(DEFAULT_RUN, flows) == ["G,2024-02-28,1.0,,false\n", "G,2024-03-05,2.0,,false\n", "H"]
+    assert night(DEFAULT_RUN, [*flows, (march(5), 2.0)]) == ["G,2024-03-05,2.0,,false\n"]
+
+
 def test_only_temporary_failures_are_retried():
     def replies(*outcomes) -> tuple[int, int]:
         waiting = list(outcomes)
