@@ -3,25 +3,36 @@
 The table lies in the output folder under the input's name, and starts as a copy of the input. It is kept by month, so
 a later merge rewrites only the months that its range touches. Each job returns the whole table with ``op``: whether
 this merge 'added', 'updated' or 'kept' the record.
+
+Changes of the table are numbered, and each saves the records that it touched under ``merges/<table>/<number>`` before
+it takes effect, so that it can be undone.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsync.functions.dates import written_day
-from obsync.operators.changes import classify_days, clean_incoming, incoming_rows, merge_records
+from obsync.functions.dates import day_span, written_day
+from obsync.operators.changes import RECORD_IDENTITY, classify_days, clean_incoming, incoming_rows, merge_records
 from obsync.operators.cleaning import nan_to_null
-from obsync.operators.keyed import last_per_key, union_all
+from obsync.operators.keyed import last_per_key, lookup, union_all
 from obsync.operators.reshape import current_gauge_days, long_to_wide
-from obsync.operators.stored import keyed_records
-from obsync.runs import DEFAULT_RUN, Run
-from obsync.schemas import DAY_KEY, LOGGER_MEASURES, TABLES, UNCHANGED
+from obsync.operators.stored import DERIVED_COLUMNS, keyed_records
+from obsync.runs import DEFAULT_RUN, DayRange, Run
+from obsync.schemas import ADD, DAY_KEY, LOGGER_MEASURES, TABLES, UNCHANGED, UPDATE, WATER_FIELDS
 from obsync.sinks.scratch import materialise
-from obsync.sinks.tables import DatedTable
+from obsync.sinks.tables import DatedTable, Table
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs
 from obsync.specs import CLIMATE, GAUGE, LOGGER, Source, Tables
 
+log = logging.getLogger(__name__)
+
+REMOVED = "removed"
+RESTORED = "restored"
+CONFLICT = "conflict"
+
 
 def upsert_logger_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run: Run = DEFAULT_RUN
@@ -52,19 +63,86 @@ def upsert_gauge_records(
     return upsert_records(incoming, tables, GAUGE, Workspace(spark, out_dir), run)
 
 
+def roll_back_logger_merge(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Undo the latest logger merge that changed the surface-water table, without losing what later merges wrote.
+
+    A record that it added is 'removed', and one that it updated is 'restored'. One that a later merge has changed again
+    is a 'conflict', and stays as it is. Returns these records as they are afterwards. Undoing again changes nothing.
+    """
+    undone = roll_back(LOGGER, Workspace(spark, out_dir))
+    if conflicts := undone.where(F.col("action") == CONFLICT).count():
+        log.warning("%d records were changed again after the logger merge, and stay as they are", conflicts)
+    return nan_to_null(undone.select(*RECORD_IDENTITY, "action", *WATER_FIELDS, "published"))
+
+
 def upsert_records(incoming: DataFrame, tables: Tables, source: Source, out: Workspace, run: Run) -> DataFrame:
     """Merge cleaned rows of the run's days, one per station and day, into the source's stored table."""
-    target = DatedTable(out.spark, out.path(source.stored_table), written_day("datetime"))
+    target = _own_table(out, source)
     stored = target.read_days(run.days) if target.exists() else tables[source.stored_table]
     records = keyed_records(stored, run.days)
-    changes = materialise(classify_days(incoming, records, source).where(F.col("op") != UNCHANGED))
-    merged = merge_records(records, changes, source)
+    # With one incoming row per key, only the stored side can make a key hot.
+    classified = classify_days(incoming, records, source, made_from=[records])
+    changes = materialise(classified.where(F.col("op") != UNCHANGED))
+    merged, number = merge_records(records, changes, source), target.last_batch + 1
+    _saved_change(out, source, number).replace(_with_old_values(changes, records, source))
     if target.exists():
-        target.replace_days(merged, run.days)
+        target.replace_days(merged, run.days, number)
     else:
-        target.replace(union_all([merged, stored.where(~run.days.covers(written_day("datetime")))]))
+        target.append(union_all([merged, stored.where(~run.days.covers(written_day("datetime")))]), number)
 
     fields = [name for name in TABLES[source.stored_table].names if name not in ("id", "station", "datetime")]
     # Records outside the range still carry the op of the last merge that covered them, if any did.
     op = F.when(run.days.covers("obs_day"), F.col("op")).otherwise("kept")
     return nan_to_null(keyed_records(target.read()).select("id", *DAY_KEY, *fields, op.alias("op")))
+
+
+def roll_back(source: Source, out: Workspace) -> DataFrame:
+    """Undo a source's latest merge that changed anything. Returns its records after that, with their ``action``."""
+    target, later = _own_table(out, source), []
+    for number in range(target.last_batch, -1, -1):
+        change = _saved_change(out, source, number).read()
+        made_by = change.select("made_by").first()
+        if made_by and made_by[0] == f"undo of {source}":
+            return change
+        if made_by and made_by[0] == source.name:
+            return _undo(change, later, source, out)
+        later.append(change.select(RECORD_IDENTITY))
+    if not target.exists():
+        raise FileNotFoundError(f"nothing has been merged into {out.path(source.stored_table)}")
+    return keyed_records(target.read()).withColumn("action", F.lit(RESTORED)).where("false")
+
+
+def _undo(change: DataFrame, later: list[DataFrame], source: Source, out: Workspace) -> DataFrame:
+    target, days = _own_table(out, source), DayRange(*change.agg(*day_span()).first())
+    action = F.when(F.col("old").isNull(), REMOVED).otherwise(RESTORED)
+    if later:
+        change = lookup(change, union_all(later).distinct().withColumn("changed_again", F.lit(True)), RECORD_IDENTITY)
+        action = F.when(F.col("changed_again"), CONFLICT).otherwise(action)
+    actions = change.select(*RECORD_IDENTITY, "old", action.alias("action"))
+
+    before = {"op": F.lit("kept"), **{name: F.col(f"old.{name}") for name in source.fields.values()}}
+    restored = {name: F.when(F.col("action") == RESTORED, old).otherwise(F.col(name)) for name, old in before.items()}
+    records = lookup(keyed_records(target.read_days(days)), actions, RECORD_IDENTITY).withColumns(restored)
+    records = materialise(records.where(~F.col("action").eqNullSafe(REMOVED)).drop("old"))
+
+    number = target.last_batch + 1
+    report = lookup(actions.drop("old"), records.where("action IS NOT NULL").drop("action"), RECORD_IDENTITY)
+    report = _saved_change(out, source, number).replace(report.withColumn("made_by", F.lit(f"undo of {source}")))
+    target.replace_days(records.drop("action", *DERIVED_COLUMNS), days, number)
+    return report
+
+
+def _own_table(out: Workspace, source: Source) -> DatedTable:
+    return DatedTable(out.spark, out.path(source.stored_table), written_day("datetime"))
+
+
+def _saved_change(out: Workspace, source: Source, number: int) -> Table:
+    """It counts once the table has been committed with that number, and until then is replaced by the next attempt."""
+    return out.table("merges", source.stored_table, f"{number:06d}")
+
+
+def _with_old_values(changes: DataFrame, records: DataFrame, source: Source) -> DataFrame:
+    """The records that a merge touches, with the values that it overwrites as ``old``; null for those that it adds."""
+    added, updated = (changes.where(F.col("op") == op).selectExpr(*DAY_KEY, "record_id AS id") for op in (ADD, UPDATE))
+    old = records.select(*RECORD_IDENTITY, F.struct(*source.fields.values()).alias("old"))
+    return union_all([lookup(old, updated, RECORD_IDENTITY, "semi"), added]).withColumn("made_by", F.lit(source.name))

@@ -16,7 +16,9 @@ REPOSITORY = Path(__file__).parent.parent
 def spark(tmp_path_factory) -> SparkSession:
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(REPOSITORY), os.environ.get("PYTHONPATH")]))
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"
+    # Most generated code runs on a few rows, which would not repay the optimising compiler.
+    compiler_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = f"{compiler_options} -Dderby.stream.error.file={scratch}/derby.log"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -31,14 +33,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
