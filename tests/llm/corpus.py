@@ -4,8 +4,6 @@ import random
 import re
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +46,3 @@ def words_of(text: str | None) -> list[str]:
 
 def terms_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
-
-
-def run_corpus_sql(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "benchmark", "labels"):
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
-        return pa.table(connection.sql(sql))
