@@ -2,7 +2,7 @@
 
 FTRL (McMahan et al., KDD 2013) gives every feature its own learning rate, and its L1 term holds nearly all weights at
 exactly zero. Tasks fit shards of the examples side by side and their weights are averaged. What remains is a few
-thousand weights, which are broadcast, so scoring a corpus is a scan without a shuffle.
+hundred weights, which are broadcast, so scoring a corpus is a scan without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,8 @@ from obsync.sinks.scratch import materialise, materialise_measured
 
 # The features, as distances back from a word: unigrams, bigrams, bigrams that skip a word, and trigrams.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 1, 2))
+# A word's first bytes are a second unigram, which lets its inflections and compounds share a weight.
+_STEM_BYTES = 4
 # What a feature of each kind counts if a text has it. Longer ones repeat what their words say, and so count less.
 _VALUES = np.array([1.0, 0.5, 0.5, 0.5])
 # A feature is 30 bits of a hash followed by the two bits of its kind. Every text has feature 0, the intercept.
@@ -37,9 +39,9 @@ class Ftrl:
     texts have. ``l1`` and ``l2`` are per epoch. A fit that leaves more than ``max_weights`` is refused, not broadcast.
     """
 
-    alpha: float = 1.0
+    alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 0.6
+    l1: float = 1.0
     l2: float = 0.05
     epochs: int = 10
     min_examples: int = 3
@@ -157,8 +159,8 @@ class ToxicityModel:
 def _features(words: Words, keep: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Positions of words, and the features that end at them; with ``keep``, those whose first bits it marks."""
     hashes, places, features = words.hashes(), [], []
-    for kind, distances in enumerate(GRAMS):
-        grams = gram_hashes(hashes, words.counts, distances)
+    stems = scramble(words.beginnings(_STEM_BYTES))
+    for kind, grams in [(0, stems), *enumerate(gram_hashes(hashes, words.counts, distances) for distances in GRAMS)]:
         first_bits = (grams >> (64 - _SCREEN_BITS)).view(np.int64)
         at = np.arange(len(grams)) if keep is None else np.flatnonzero(keep[first_bits])
         places.append(at)
