@@ -23,9 +23,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without their boilerplate lines. One that consisted of nothing else goes."""
-    cleaned = drop_shared_lines(docs)
+    all_but_text = F.struct("*").withField("text", F.lit("")).alias("document")
+    cleaned = drop_shared_lines(docs.select("doc_id", "text", all_but_text))
     is_emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(WHITESPACE)) == "")
-    return _recounted(cleaned.where(~is_emptied)).drop(*{"n_lines", "n_dropped"} - set(docs.columns))
+    kept = cleaned.where(~is_emptied).select(F.col("document").withField("text", F.col("text")).alias("document"))
+    return _recounted(kept.select("document.*"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Null and empty texts pass the filters, unless the labels mark such texts as toxic, and add nothing to the mix. Rows
     that share an id stay or go together in the stages that compare documents. Other columns are carried along, but for
-    ``n_lines``, ``n_dropped`` and ``epoch``, which are overwritten. No documents give an empty mix.
+    ``n_chars``, which follows the text, and ``epoch``, which is replaced. No documents give an empty mix.
     """
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
