@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.llm.batches import by_bytes, text_function, utf8
-from obsync.llm.words import AT_PUNCTUATION, Words, gram_hashes
+from obsync.llm.words import AT_PUNCTUATION, Words, gram_hashes, scramble
 from obsync.sinks.scratch import materialise, materialise_measured
 
 # The features, as distances back from a word: unigrams, bigrams, bigrams that skip a word, and trigrams.
