@@ -6,7 +6,7 @@ the prototype with the largest cosine. Sums can be split in any way, so training
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsync.llm.batches import by_bytes, text_function, utf8
+from obsync.llm.batches import by_bytes, runs_of, text_function, utf8
 from obsync.llm.words import ODD, scramble
 
 UNDETERMINED = "und"
@@ -26,6 +26,7 @@ _GRAM_LETTERS = 3
 _CODE_BITS = 21
 _GAP = ord(" ")
 _GRAMS_AT_ONCE = 256
+_PIECE_BYTES = 1 << 20
 _MAX_PROTOTYPE_BYTES = 64 << 20
 
 
@@ -50,7 +51,7 @@ class LanguageProfiles:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = {}
-            for batch in by_bytes(batches, 1 << 20):
+            for batch in by_bytes(batches, _PIECE_BYTES):
                 names = batch["lang"].dictionary_encode()
                 vectors = bundle(batch["text"].to_pylist(), names.indices.to_numpy(), dimensions)
                 for name, vector in zip(names.dictionary.to_pylist(), vectors.astype(np.int64), strict=True):
@@ -78,7 +79,7 @@ class LanguageProfiles:
 
     def nearest(self, texts: list[bytes]) -> pa.StructArray:
         """``lang`` and ``score`` of each text."""
-        vectors = bundle(texts, np.arange(len(texts)), self.prototypes.shape[1]).astype(np.float64)
+        vectors = bundle(texts, np.arange(len(texts)), self.prototypes.shape[1])
         lengths = np.linalg.norm(vectors, axis=1)
         cosines = vectors @ self.prototypes.T / np.maximum(lengths, 1)[:, None]
         best = np.column_stack([cosines, np.where(lengths > 0, -np.inf, np.inf)]).argmax(axis=1)
@@ -88,9 +89,27 @@ class LanguageProfiles:
 
 def bundle(texts: list[bytes], groups: np.ndarray, dimensions: int) -> np.ndarray:
     """For each group, numbered from 0, the sum of the vectors of all trigrams in its texts."""
+    pieces = [(piece, group) for text, group in zip(texts, groups.tolist(), strict=True) for piece in _pieces(text)]
+    sums = np.zeros((int(groups.max()) + 1, dimensions))
+    for run in runs_of(np.array([len(piece) for piece, _ in pieces]), _PIECE_BYTES):
+        some, their_groups = zip(*pieces[run], strict=True)
+        sums += _bundle_pieces(some, np.array(their_groups), *sums.shape)
+    return sums
+
+
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """A long text cut at spaces, which changes none of its trigrams."""
+    start = 0
+    while (end := text.find(b" ", start + _PIECE_BYTES)) >= 0:
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def _bundle_pieces(texts: Sequence[bytes], groups: np.ndarray, height: int, dimensions: int) -> np.ndarray:
+    """Each distinct trigram's vector is made once, and a matrix product adds it to the groups as often as it occurs."""
     grams, counts = trigrams(texts)
     numbers, distinct = pd.factorize(grams, size_hint=1 << 14)
-    height = int(groups.max()) + 1
     cells = np.sort(numbers * height + np.repeat(groups, counts))
 
     sums = np.zeros((height, dimensions), np.float32)
@@ -102,7 +121,7 @@ def bundle(texts: list[bytes], groups: np.ndarray, dimensions: int) -> np.ndarra
     return np.bincount(groups, counts, height).astype(np.float32)[:, None] - 2 * sums
 
 
-def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def trigrams(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All trigrams of lower-cased letters as numbers, and how many each text has.
 
     Any run of other characters is one gap, and there is a gap before and after a text. A gap is never the middle of a

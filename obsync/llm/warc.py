@@ -2,7 +2,8 @@
 
 Which page revisits which is settled on headers alone, shuffled by payload digest. Tasks then write ``.warc.gz`` files
 with one gzip member per record. Each attempt of a task writes under new names, and only the files of attempts that
-succeeded get into the folder's manifest, so a lost executor leaves neither gaps nor doubles.
+succeeded get into the folder's manifest, so a lost executor leaves neither gaps nor doubles. Tasks reach the folder
+through ``pyarrow.fs``, so it may be on a shared mount, HDFS, S3, Google Cloud Storage or Azure.
 """
 
 import gzip
@@ -181,8 +182,8 @@ def _target_uri(url: str | None) -> str:
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    # Spark writes paths with a scheme, but does not escape them as a URI must be.
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+    # Hadoop has a scheme of its own for S3, and does not escape paths as a URI must be.
+    return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", uri), safe=":/@"))
 
 
 def _write_archive(uri: str, records: Iterable[bytes], date: str, limit: int) -> int:

@@ -48,6 +48,11 @@ def test_a_text_is_the_sum_of_nearly_orthogonal_trigrams():
     assert abs(a @ b) / 4096 < 0.06 and abs(ab @ ba) / (2 * 4096) < 0.06
 
 
+def test_a_very_long_text_is_bundled_in_pieces_without_any_change():
+    short, long = bundle([b"ab cd ", b"ab cd " * 600_000], np.arange(2), 64)
+    assert np.array_equal(long, 600_000 * short)
+
+
 def test_without_training_every_text_is_undetermined(spark):
     profiles = LanguageProfiles.fit(documents(spark, [], COLUMNS))
     assert rows_of(profiles.identify(documents(spark, [(1, "abc")])), "lang_pred", "score") == [("und", 0.0)]

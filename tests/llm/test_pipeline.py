@@ -13,7 +13,7 @@ from tests.support import rows_of
 FOOTER = "All rights of this made-up page are reserved."
 ITEM = " ".join(prose("item", 14))
 SCHEMAS = {
-    "documents": {"doc_id": "int64", "text": "string", "source": "string", "n_chars": "int64", "key": "int32"},
+    "documents": {"doc_id": "int64", "text": "string", "source": "string", "n_chars": "int64", "n_lines": "int32"},
     "labels": {"doc_id": "int64", "toxic": "int32"},
     "benchmark": {"item_id": "int64", "text": "string"},
 }
@@ -53,7 +53,7 @@ def test_each_stage_removes_its_own_cases_from_what_the_one_before_kept(spark, t
     mix = corpus_pipeline.mix_sources(spark, docs, data_dir).collect()
     words = sum(len(words_of(own)) for (own,) in rows_of(docs, "text"))
     assert abs(sum(len(words_of(row.text)) for row in mix) - 1.5 * words) <= 1.5
-    assert all(row.n_chars == len(row.text) and row.key == 7 for row in mix)
+    assert all(row.n_chars == len(row.text) and row.n_lines == 7 for row in mix)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
