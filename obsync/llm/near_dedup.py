@@ -26,6 +26,10 @@ from obsync.llm.minhash import MinHash
 from obsync.llm.words import positions
 from obsync.sinks.scratch import materialise
 
+# What a task that sifts tiles holds in memory.
+_MEMBERS_AT_ONCE = 4096
+_FINDINGS_AT_ONCE = 1_000_000
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -88,8 +92,8 @@ def _candidates(signed: DataFrame) -> DataFrame:
     shared = summarise(bands, ["bucket"], F.min("doc_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     members = attach(bands, shared.drop("size"), ["bucket"])
     buckets = members.groupBy("doc_id").agg(F.collect_set(F.struct("bucket", "leader")).alias("buckets"))
-    own = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.collect_set("sketch").alias("sketches"))
-    return buckets.join(own, "doc_id")
+    own = F.max("n_shingles").alias("n_shingles"), F.collect_set("sketch").alias("sketches")
+    return buckets.join(signed.groupBy("doc_id").agg(*own), "doc_id")
 
 
 def _followers(candidates: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
@@ -112,7 +116,8 @@ def _block(leader: Column, number: Column) -> Column:
 
 
 def _one_of(count: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), count)
+    """A number below ``count`` for each document. Those that share one mostly do so for a similar count too."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64("doc_id"), 33) * count, 31)
 
 
 def _confirmed_links(texts: DataFrame, seats: DataFrame, minhash: MinHash) -> DataFrame:
@@ -135,8 +140,8 @@ def _bucket_tiles(candidates: DataFrame, followers: DataFrame, groups: DataFrame
     # A document that follows none has been compared with the first block of its own followers.
     block = F.coalesce("block", _block(F.col("doc_id"), F.lit(0))).alias("block")
     component = F.coalesce("component_id", "doc_id").alias("component")
-    placed = materialise(known.select("doc_id", "sketches", component, block, "buckets.bucket"))
-    placed = placed.withColumn("bucket", F.explode("bucket"))
+    placed = materialise(known.select("doc_id", "sketches", component, block, "buckets"))
+    placed = placed.select("doc_id", "sketches", "component", "block", F.inline("buckets"))
 
     block_range = F.min("block").alias("low"), F.max("block").alias("high")
     parts = summarise(placed, ["bucket", "component"], F.count("*").alias("size"), *block_range)
@@ -157,7 +162,10 @@ def _bucket_tiles(candidates: DataFrame, followers: DataFrame, groups: DataFrame
     rows = rows.withColumn("met", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
     member = F.struct("doc_id", "component", "block", "sketch")
     rows = rows.withColumn("sketch", F.explode("sketches"))
-    tiles = rows.groupBy("bucket", F.least("own", "met"), F.greatest("own", "met"))
+    # The buckets of one leader, one per band at most, hold much the same documents. Their like tiles share a task,
+    # which reports once what it finds in all of them.
+    rows = rows.withColumn("like_tiles", F.xxhash64("leader", F.least("own", "met"), F.greatest("own", "met")))
+    tiles = rows.repartition("like_tiles").groupBy("like_tiles", "bucket")
     return tiles.agg(F.collect_list(member).alias("members")).select("members")
 
 
@@ -165,15 +173,27 @@ def _open_comparisons(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     """Seats in a comparison of two blocks for those of their documents whose sketch resembles one in the other."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
         for batch in batches:
             sizes = pc.list_value_length(batch["members"]).to_numpy()
-            for run in runs_of(sizes, 4096):
-                yield _similar_members(batch["members"][run].flatten(), sizes[run], minhash)
+            for run in runs_of(sizes, _MEMBERS_AT_ONCE):
+                found.append(_similar_members(batch["members"][run].flatten(), sizes[run], minhash))
+                if sum(map(len, found)) >= _FINDINGS_AT_ONCE:
+                    yield from _distinct_rows(found)
+                    found = []
+        yield from _distinct_rows(found)
 
     seats = tiles.mapInArrow(sift, "doc_id long, block long, other long")
     return seats.select(F.xxhash64(F.least("block", "other"), F.greatest("block", "other")), "doc_id").distinct()
 
 
+def _distinct_rows(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not batches:
+        return []
+    rows = pa.Table.from_batches(batches)
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _similar_members(members: pa.StructArray, sizes: np.ndarray, minhash: MinHash) -> pa.RecordBatch:
     """``doc_id`` and ``block`` of members, with each ``other`` block that has a similar member in the same tile."""
     ids, component = members.field("doc_id").to_numpy(), members.field("component").to_numpy()
