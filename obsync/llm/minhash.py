@@ -15,7 +15,7 @@ from xxhash import xxh3_128_digest
 from obsync.llm.batches import by_bytes
 from obsync.llm.words import ODD, Words, earlier, gram_hashes, owners, positions, scramble
 
-_SIGNATURES = "doc_id long, n_shingles long, set_digest binary, bands array<long>, sketch array<long>"
+_SIGNATURES = "doc_id long, n_words long, n_shingles long, set_digest binary, bands array<long>, sketch array<long>"
 _MATRIX_CELLS = 1 << 21
 
 
@@ -42,7 +42,7 @@ class MinHash:
             raise ValueError("permutations must be a multiple of 64, and enough for all bands")
 
     def sign(self, texts: DataFrame) -> DataFrame:
-        """For every row ``doc_id``, ``n_shingles``, a ``set_digest`` of 128 bits, ``bands`` and ``sketch``."""
+        """Per row ``doc_id``, ``n_words``, ``n_shingles``, a 128-bit ``set_digest``, ``bands`` and ``sketch``."""
 
         def sign_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(self._signatures, by_bytes(batches, 512 << 10))
@@ -119,6 +119,7 @@ class MinHash:
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "n_words": words.counts,
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "set_digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
                 "bands": _rows_as_lists(bands),

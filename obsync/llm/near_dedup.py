@@ -36,7 +36,7 @@ class Tiling:
     """About how much is compared in one place. No result depends on it."""
 
     block_documents: int = 256
-    block_shingles: int = 500_000
+    block_words: int = 500_000
     slice_sketches: int = 512
     links_per_task: int = LINKS_PER_TASK
 
@@ -92,7 +92,7 @@ def _candidates(signed: DataFrame) -> DataFrame:
     shared = summarise(bands, ["bucket"], F.min("doc_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     members = attach(bands, shared.drop("size"), ["bucket"])
     buckets = members.groupBy("doc_id").agg(F.collect_set(F.struct("bucket", "leader")).alias("buckets"))
-    own = F.max("n_shingles").alias("n_shingles"), F.collect_set("sketch").alias("sketches")
+    own = F.sum("n_words").alias("n_words"), F.collect_set("sketch").alias("sketches")
     return buckets.join(signed.groupBy("doc_id").agg(*own), "doc_id")
 
 
@@ -100,8 +100,8 @@ def _followers(candidates: DataFrame, minhash: MinHash, tiling: Tiling) -> DataF
     """``doc_id``, the ``leader`` that it follows, and its ``block`` among that leader's followers."""
     sketch = F.array_min("sketches")
     leader = F.explode(F.array_except("buckets.leader", F.array("doc_id"))).alias("leader")
-    pairs = candidates.select("doc_id", "n_shingles", sketch.alias("own"), leader)
-    needed = F.greatest(F.count("*") / tiling.block_documents, F.sum("n_shingles") / tiling.block_shingles)
+    pairs = candidates.select("doc_id", "n_words", sketch.alias("own"), leader)
+    needed = F.greatest(F.count("*") / tiling.block_documents, F.sum("n_words") / tiling.block_words)
     leaders = summarise(pairs, ["leader"], F.ceil(needed).alias("blocks"))
     leaders = leaders.join(candidates.select(F.col("doc_id").alias("leader"), sketch.alias("other")), "leader")
 
