@@ -128,6 +128,7 @@ _STATION_DECISIONS = t.union(
 )
 
 SYNC_ALL_SOURCES = f"""
+WITH gauge_stations AS (SELECT * REPLACE (nullif(hyd_status, '') AS hyd_status) FROM main.gauge_stations)
 SELECT source, kind, op, count(d.op) AS row_count
 FROM (SELECT unnest(['logger', 'climate', 'gauge']) AS source, kind, op
       FROM (VALUES ('station', 'create'), ('station', 'update'), ('station', 'unchanged'),

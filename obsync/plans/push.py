@@ -152,7 +152,7 @@ def _in_uploads(delivery: Delivery, source: Source) -> DataFrame:
     field_of = {column: field for field, column in upload_columns(source).items()}
     as_staged = F.struct(*[field_of[name] for name in staged_schema(source).names])
     line = F.to_csv(as_staged, CSV_OPTIONS | {"emptyValue": ""})
-    sent = delivery.rows.read_or_empty(rows.schema).groupBy("file_label").agg(F.count("*").alias("sent_rows"))
+    sent = delivery.sent_alongside(rows).groupBy("file_label").agg(F.count("*").alias("sent_rows"))
     place = F.row_number().over(Window.partitionBy("file_label").orderBy("line")) - 1
     first_row = F.zeroifnull("sent_rows") + place - place % ROWS_PER_UPLOAD
     target = F.concat_ws("/", F.lit(source.name), "file_label", first_row)

@@ -67,10 +67,14 @@ class Delivery:
                 if last_damaged is None or area.run.run_date > last_damaged:
                     self._files.publish("finished", area.name)
 
+    def sent_alongside(self, rows: DataFrame) -> DataFrame:
+        """What has gone out of the months that these rows are from."""
+        return self.rows.read_alongside(rows) if self.rows.paths() else no_rows(self._out.spark, rows.schema)
+
     def _not_yet_sent(self, rows: DataFrame) -> DataFrame:
         if not self.rows.paths():
             return rows
-        sent = self.rows.read_alongside(rows)
+        sent = self.sent_alongside(rows)
         senders = sent.groupBy(*_UPLOADED_DAY).agg(F.max("file_label").alias("sent_from"))
         own = lookup(rows, senders, _UPLOADED_DAY).where("sent_from IS NULL OR sent_from = file_label")
         return own.select(rows.columns).exceptAll(sent)
