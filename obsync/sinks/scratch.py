@@ -3,10 +3,18 @@
 import re
 import tempfile
 from functools import cache
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from obsync.sinks.files import NO_CHECKSUM_FILES
+
+_FILE_BYTES = 128 << 20
+
+# Parquet pages carry checksums of their own, so a second file for them would only double the files to create.
+_OPTIONS = {**NO_CHECKSUM_FILES, "parquet.page.verify-checksum.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path under ``<spark.checkpoint.dir>/obsync/<application id>``. Only local sessions may lack that."""
@@ -31,8 +39,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**_OPTIONS).parquet(path)
+    return spark.read.options(**_OPTIONS).schema(rows.schema).parquet(path)
 
 
 def materialise_measured(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
@@ -40,3 +48,14 @@ def materialise_measured(rows: DataFrame, total: Column) -> tuple[DataFrame, int
     observation = Observation()
     written = materialise(rows.observe(observation, total.alias("total")))
     return written, observation.get["total"] or 0
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Rows that are no larger than the tables which they come from, in no more partitions than those would fill.
+
+    A session's shuffle partitions suit its largest input, and would cut a small result into as many tiny files.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
+    files = max(1, ceil(size / _FILE_BYTES))
+    return rows.repartition(files) if files < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows

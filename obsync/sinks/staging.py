@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from obsync.operators.keyed import union_all
 from obsync.runs import Run
 from obsync.schemas import DATE, LONG, STRING, TABLES, struct_of
-from obsync.sinks.files import Files
+from obsync.sinks.files import NO_CHECKSUM_FILES, Files
 from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import CSV_OPTIONS, Table
 from obsync.sinks.workspace import Workspace
@@ -28,11 +28,8 @@ _SHARDS_PER_SCAN = 400
 
 _FILE_LIST = struct_of(station_id=STRING, row_count=LONG)
 
-# On a mounted disk Hadoop keeps a hidden checksum beside each file. One damaged or hand-repaired file would then fail
-# the whole scan instead of just itself.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
-_STAGED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **_NO_CHECKSUM_FILES}
+# With checksum files, one damaged or hand-repaired file would fail the whole scan instead of just itself.
+_STAGED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **NO_CHECKSUM_FILES}
 
 
 class StagingArea(Table):
@@ -40,7 +37,7 @@ class StagingArea(Table):
 
     def __init__(self, out: Workspace, source: Source, run: Run) -> None:
         super().__init__(out.spark, out.path("staged", source.name, run.folder), ["shard", "station"], "csv")
-        self._options |= {"maxRecordsPerFile": "0", **_NO_CHECKSUM_FILES}
+        self._options |= {"maxRecordsPerFile": "0", **NO_CHECKSUM_FILES}
         self.run = run
         self.schema = staged_schema(source)
 
