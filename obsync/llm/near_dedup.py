@@ -5,7 +5,7 @@ Only connected components are wanted, so the pairs in a bucket are never listed.
 1. Every document follows the smallest leader of its buckets whose sketch resembles its own. A leader and a block of its
    followers are compared in one task. This connects a group of copies, of any size, in linear work.
 2. In buckets that still hold several components, those outside the largest one are compared with all others by their
-   sketches, in tiles of bounded size. Where two blocks turn out to have similar documents, those are compared too.
+   sketches, in tiles of bounded size. Similar documents are gathered by their home blocks and compared too.
 
 A comparison returns a spanning forest of the links that it confirms, so fewer rows than it got.
 """
@@ -26,9 +26,8 @@ from obsync.llm.minhash import MinHash
 from obsync.llm.words import positions
 from obsync.sinks.scratch import materialise
 
-# What a task that sifts tiles holds in memory.
+# Small tiles are sifted together, until they have so many members.
 _MEMBERS_AT_ONCE = 4096
-_FINDINGS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -67,10 +66,11 @@ def _signatures_and_groups(docs: DataFrame, minhash: MinHash, tiling: Tiling) ->
     signed = materialise(minhash.sign(texts))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = lookup_side(_equal_sets(linkable), F.octet_length("set_digest"))
-    candidates = materialise(_candidates(linkable.join(copies, ["doc_id", "set_digest"], "left_anti")))
+    distinct_sets = linkable.join(copies, ["doc_id", "set_digest"], "left_anti")
+    candidates = materialise(_candidates(distinct_sets))
 
     followers = lookup_side(_followers(candidates, minhash, tiling))
-    seats = followers.select("block", "doc_id").union(followers.select("block", "leader").distinct())
+    seats = followers.select("block", "doc_id").union(followers.select("block", "leader").distinct()).dropna()
     groups = components(_confirmed_links(texts, seats, minhash), tiling.links_per_task)
 
     seats = _open_comparisons(_bucket_tiles(candidates, followers, groups, tiling), minhash)
@@ -97,7 +97,11 @@ def _candidates(signed: DataFrame) -> DataFrame:
 
 
 def _followers(candidates: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
-    """``doc_id``, the ``leader`` that it follows, and its ``block`` among that leader's followers."""
+    """``doc_id``, the ``leader`` that it follows, if any, and its ``block`` among that leader's followers.
+
+    Its ``home`` is its block under the smallest of all its leaders. Loosely related documents follow many different
+    leaders or none, but have few homes.
+    """
     sketch = F.array_min("sketches")
     leader = F.explode(F.array_except("buckets.leader", F.array("doc_id"))).alias("leader")
     pairs = candidates.select("doc_id", "n_words", sketch.alias("own"), leader)
@@ -107,8 +111,12 @@ def _followers(candidates: DataFrame, minhash: MinHash, tiling: Tiling) -> DataF
 
     is_similar = minhash.estimate(F.col("own"), F.col("other")) >= minhash.lowest_estimate
     block = _block(F.col("leader"), _one_of(F.col("blocks")))
-    similar = attach(pairs, leaders, ["leader"]).where(is_similar).groupBy("doc_id")
-    return similar.agg(F.min("leader").alias("leader"), F.min_by(block, "leader").alias("block"))
+    judged = attach(pairs, leaders, ["leader"]).withColumn("similar", F.when(is_similar, F.col("leader")))
+    return judged.groupBy("doc_id").agg(
+        F.min("similar").alias("leader"),
+        F.min_by(block, "similar").alias("block"),
+        F.min_by(block, "leader").alias("home"),
+    )
 
 
 def _block(leader: Column, number: Column) -> Column:
@@ -138,10 +146,10 @@ def _bucket_tiles(candidates: DataFrame, followers: DataFrame, groups: DataFrame
     """Lists of ``members``, such that any two of a bucket that are neither connected nor compared are in one."""
     known = candidates.join(followers, "doc_id", "left").join(groups, "doc_id", "left")
     # A document that follows none has been compared with the first block of its own followers.
-    block = F.coalesce("block", _block(F.col("doc_id"), F.lit(0))).alias("block")
+    blocks = [F.coalesce(name, _block(F.col("doc_id"), F.lit(0))).alias(name) for name in ("block", "home")]
     component = F.coalesce("component_id", "doc_id").alias("component")
-    placed = materialise(known.select("doc_id", "sketches", component, block, "buckets"))
-    placed = placed.select("doc_id", "sketches", "component", "block", F.inline("buckets"))
+    placed = materialise(known.select("doc_id", "sketches", component, *blocks, "buckets.bucket"))
+    placed = placed.withColumn("bucket", F.explode("bucket"))
 
     block_range = F.min("block").alias("low"), F.max("block").alias("high")
     parts = summarise(placed, ["bucket", "component"], F.count("*").alias("size"), *block_range)
@@ -160,52 +168,44 @@ def _bucket_tiles(candidates: DataFrame, followers: DataFrame, groups: DataFrame
     is_inner = (inner > 0) & (F.col("component") == main["component"])
     rows = rows.withColumn("own", F.when(is_inner, outer + _one_of(inner)).otherwise(_one_of(outer)))
     rows = rows.withColumn("met", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
-    member = F.struct("doc_id", "component", "block", "sketch")
+    member = F.struct("doc_id", "component", "block", "home", "sketch")
     rows = rows.withColumn("sketch", F.explode("sketches"))
-    # The buckets of one leader, one per band at most, hold much the same documents. Their like tiles share a task,
-    # which reports once what it finds in all of them.
-    rows = rows.withColumn("like_tiles", F.xxhash64("leader", F.least("own", "met"), F.greatest("own", "met")))
-    tiles = rows.repartition("like_tiles").groupBy("like_tiles", "bucket")
+    tiles = rows.groupBy("bucket", F.least("own", "met"), F.greatest("own", "met"))
     return tiles.agg(F.collect_list(member).alias("members")).select("members")
 
 
 def _open_comparisons(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """Seats in a comparison of two blocks for those of their documents whose sketch resembles one in the other."""
+    """Seats in a comparison of two homes for those of their documents whose sketch resembles one in the other."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
         for batch in batches:
             sizes = pc.list_value_length(batch["members"]).to_numpy()
             for run in runs_of(sizes, _MEMBERS_AT_ONCE):
-                found.append(_similar_members(batch["members"][run].flatten(), sizes[run], minhash))
-                if sum(map(len, found)) >= _FINDINGS_AT_ONCE:
-                    yield from _distinct_rows(found)
-                    found = []
-        yield from _distinct_rows(found)
-
-    seats = tiles.mapInArrow(sift, "doc_id long, block long, other long")
-    return seats.select(F.xxhash64(F.least("block", "other"), F.greatest("block", "other")), "doc_id").distinct()
-
+                yield _similar_members(batch["members"][run].flatten(), sizes[run], minhash)
 
-def _distinct_rows(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    if not batches:
-        return []
-    rows = pa.Table.from_batches(batches)
-    return rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+    # Two homes tend to meet in many bands. Their findings are merged before they become seats.
+    comparison = F.xxhash64(F.least("home", "other"), F.greatest("home", "other")).alias("comparison")
+    found = tiles.mapInArrow(sift, "home long, other long, doc_ids array<long>").groupBy(comparison)
+    merged = found.agg(F.array_distinct(F.flatten(F.collect_list("doc_ids"))).alias("doc_ids"))
+    return merged.select("comparison", F.explode("doc_ids"))
 
 
 def _similar_members(members: pa.StructArray, sizes: np.ndarray, minhash: MinHash) -> pa.RecordBatch:
-    """``doc_id`` and ``block`` of members, with each ``other`` block that has a similar member in the same tile."""
-    ids, component = members.field("doc_id").to_numpy(), members.field("component").to_numpy()
-    blocks, block = np.unique(members.field("block").to_numpy(), return_inverse=True)
+    """Per ``home`` and ``other`` home, the ``doc_ids`` of the first that resemble one of the second in a tile."""
+    ids, component, block = (members.field(name).to_numpy() for name in ("doc_id", "component", "block"))
+    homes, home = np.unique(members.field("home").to_numpy(), return_inverse=True)
     sketches = members.field("sketch").flatten().to_numpy().reshape(len(members), -1)
     later_in_tile = np.repeat(sizes, sizes) - positions(sizes) - 1
 
-    resembles = np.zeros((len(members), len(blocks)), bool)
+    resembles = np.zeros((len(members), len(homes)), bool)
     for distance in range(1, sizes.max()):
         is_open = (component[:-distance] != component[distance:]) & (block[:-distance] != block[distance:])
         a = np.flatnonzero(is_open & (later_in_tile[:-distance] >= distance))
         a = a[minhash.estimate_rows(sketches[a], sketches[a + distance]) >= minhash.lowest_estimate]
-        resembles[a, block[a + distance]] = resembles[a + distance, block[a]] = True
-    member, other = np.nonzero(resembles)
-    return pa.record_batch({"doc_id": ids[member], "block": blocks[block[member]], "other": blocks[other]})
+        resembles[a, home[a + distance]] = resembles[a + distance, home[a]] = True
+    by_home = np.argsort(home)
+    other, rank = np.nonzero(resembles[by_home].T)
+    member = by_home[rank]
+    starts = np.flatnonzero(np.diff(other * len(homes) + home[member], prepend=-1))
+    doc_ids = pa.ListArray.from_arrays(np.append(starts, len(member)).astype(np.int32), ids[member])
+    return pa.record_batch({"home": homes[home[member[starts]]], "other": homes[other[starts]], "doc_ids": doc_ids})
