@@ -39,8 +39,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     rows = rows.join(lookup_side(losses, F.size("dropped") * 4 + 16), is_its_row, "left")
     rows = rows.withColumn("lines", _lines("row.text"))
 
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rebuilt = F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n")
+    # As a lambda's argument the lines are split once. A filter pushed in here would split them again for each line.
+    rebuilt = F.transform(F.array("lines"), lambda lines: _without(lines, F.col("dropped")))[0]
     cleaned = (
         F.col("row")
         .withField("text", F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(rebuilt))
@@ -54,6 +54,11 @@ def _lines(text: str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _without(lines: Column, dropped: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     lines = texts.select("doc_id", "text_hash", F.posexplode(_lines("text")).alias("position", "line"))
