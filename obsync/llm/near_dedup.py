@@ -35,7 +35,7 @@ class Tiling:
     """About how much is compared in one place. No result depends on it."""
 
     block_documents: int = 256
-    block_words: int = 500_000
+    block_words: int = 250_000
     slice_sketches: int = 512
     links_per_task: int = LINKS_PER_TASK
 

@@ -39,7 +39,7 @@ class PhraseIndex:
         self._rows = Table(spark, path).read()
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = 8 << 20) -> "PhraseIndex":
+    def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = 4 << 20) -> "PhraseIndex":
         """Index every word of every text, in ``path`` or else in the shared checkpoint folder."""
         spark = docs.sparkSession
         path = path or scratch_folder(spark)

@@ -51,12 +51,12 @@ class Ftrl:
 
     def fit_shard(self, examples: pa.Table) -> pa.Table:
         """``feature`` and ``weight`` where that is not zero, after going through the examples one by one."""
-        examples = examples.sort_by("order")
         features, rows = self._frequent_features(examples)
         values, labels = _VALUES[features & _KIND], examples["label"].to_pylist()
+        in_order = [(rows[at], labels[at]) for at in np.argsort(examples["order"])]
         z, root_n = np.zeros(len(features)), np.zeros(len(features))
         for epoch in range(1, self.epochs + 1):
-            for row, label in zip(rows, labels, strict=True):
+            for row, label in in_order:
                 x, old_z, old_root = values[row], z[row], root_n[row]
                 weights = self._weights(old_z, old_root, epoch)
                 gradient = (_logistic(weights @ x) - label) * x
@@ -77,10 +77,13 @@ class Ftrl:
             words = Words(batch["text"].to_pylist(), AT_PUNCTUATION)
             pairs = _distinct_pairs(words.counts, *_features(words, keep=None))
             rows += np.split(pairs.astype(np.uint32), np.searchsorted(pairs, np.arange(1, len(batch)) << 32))
-        found = np.concatenate(rows)
-        found.sort()
-        later = found[self.min_examples - 1 :]
-        features = np.union1d(later[later == found[: len(later)]], np.uint32(_INTERCEPT))
+        frequent = [np.uint32([_INTERCEPT])]
+        for kind in range(len(GRAMS)):
+            found = np.concatenate([row[row & _KIND == kind] for row in rows])
+            found.sort()
+            later = found[self.min_examples - 1 :]
+            frequent.append(np.unique(later[later == found[: len(later)]]))
+        features = np.unique(np.concatenate(frequent))
         places = (np.searchsorted(features, row) for row in rows)
         return features, [at[features.take(at, mode="clip") == row] for at, row in zip(places, rows, strict=True)]
 
