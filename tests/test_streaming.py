@@ -80,6 +80,7 @@ def test_shuffled_batches_with_a_stop_and_a_replay(spark, awkward_dir, landing,
 def test_between_batches_a_table_has_one_row_per_key_and_keeps_untouched_folders(
     spark, landing, out, monkeypatch, name, table
 ):
+    pq.write_table(as_arrow("stored_water", []), landing / "stored_water.parquet" / "all.parquet")
     for part, keys in enumerate([(1, 2), (1,), (1,)]):
         readings = [reading(f"S{key}", march(key), 1.0, loaded_at=at(march(key))) for key in keys]
         pages = [{"page_url": "/", "body": json.dumps({"results": [{"id": key * 5000}]})} for key in keys]
