@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obsync.llm.joins import attach, summarise
 from obsync.operators.components import connected_components
-from obsync.sinks.scratch import materialise, materialise_measured
+from obsync.sinks.scratch import in_few_files, materialise, materialise_measured
 
 # So many links take about 100 MB in one task.
 LINKS_PER_TASK = 1_000_000
@@ -20,7 +20,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
 
     The links are counted. If they fit one task it resolves them at once; more are contracted in distributed passes.
     """
-    links, count = materialise_measured(links.where("a != b"), F.count("*"))
+    links, count = materialise_measured(in_few_files(links.where("a != b")), F.count("*"))
     if count <= links_per_task:
         return materialise(links.repartition(1).mapInArrow(_resolve, "doc_id long, component_id long"))
     labels = connected_components(links.union(links.select("b", "a"))).toDF("doc_id", "label")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsync.sinks.scratch import materialise_measured
+from obsync.sinks.scratch import in_few_files, materialise_measured
 
 # The session setting that bounds what ``lookup_side`` broadcasts, in bytes, and its default.
 BROADCAST_BYTES = "spark.obsync.llm.broadcastBytes"
@@ -44,7 +44,7 @@ def lookup_side(rows: DataFrame, variable_bytes: Column | None = None) -> DataFr
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
     if variable_bytes is not None:
         row_bytes += F.coalesce(variable_bytes, F.lit(0))
-    rows, size = materialise_measured(rows, F.sum(row_bytes))
+    rows, size = materialise_measured(in_few_files(rows), F.sum(row_bytes))
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
     return rows.hint("broadcast" if size <= limit else "merge")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from obsync.llm.batches import by_bytes, utf8
 from obsync.llm.joins import attach, summarise
 from obsync.llm.maxent import BRANCHES, CLASSES, ClassModel, Tokens
-from obsync.sinks.scratch import materialise
+from obsync.sinks.scratch import in_few_files, materialise
 
 _COUNTING_BYTES = 32 << 20
 _BLOCK_ROWS = 1024
@@ -64,7 +64,7 @@ class LanguageModel:
         texts = docs.select(utf8())
         counted = texts.mapInArrow(_count_tokens, "token long, class short, count long")
         counted = counted.groupBy("token").agg(F.min("class").alias("class"), F.sum("count").alias("count"))
-        vocabulary = materialise(counted)
+        vocabulary = materialise(in_few_files(counted))
 
         totals = vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).toArrow()
         used_classes, tokens, distinct = (column.to_numpy() for column in totals.columns)

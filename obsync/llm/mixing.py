@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsync.llm.joins import lookup_side
-from obsync.sinks.scratch import materialise
+from obsync.sinks.scratch import in_few_files, materialise
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _END_OF_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
@@ -22,7 +22,7 @@ _RANGE_BITS = 12
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size``, the number of words; 0 for a null text. Stored, as it is read often."""
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    return materialise(docs.select("doc_id", "source", size.alias("size")))
+    return materialise(in_few_files(docs.select("doc_id", "source", size.alias("size"))))
 
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:

@@ -24,7 +24,7 @@ from obsync.llm.graph import LINKS_PER_TASK, components, smallest_reachable
 from obsync.llm.joins import SALTS, attach, lookup_side, summarise
 from obsync.llm.minhash import MinHash
 from obsync.llm.words import positions
-from obsync.sinks.scratch import materialise
+from obsync.sinks.scratch import in_few_files, materialise
 
 # Small tiles are sifted together, until they have so many members.
 _MEMBERS_AT_ONCE = 4096
@@ -67,7 +67,7 @@ def _signatures_and_groups(docs: DataFrame, minhash: MinHash, tiling: Tiling) ->
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = lookup_side(_equal_sets(linkable), F.octet_length("set_digest"))
     distinct_sets = linkable.join(copies, ["doc_id", "set_digest"], "left_anti")
-    candidates = materialise(_candidates(distinct_sets))
+    candidates = materialise(in_few_files(_candidates(distinct_sets)))
 
     followers = lookup_side(_followers(candidates, minhash, tiling))
     seats = followers.select("block", "doc_id").union(followers.select("block", "leader").distinct()).dropna()
@@ -148,7 +148,7 @@ def _bucket_tiles(candidates: DataFrame, followers: DataFrame, groups: DataFrame
     # A document that follows none has been compared with the first block of its own followers.
     blocks = [F.coalesce(name, _block(F.col("doc_id"), F.lit(0))).alias(name) for name in ("block", "home")]
     component = F.coalesce("component_id", "doc_id").alias("component")
-    placed = materialise(known.select("doc_id", "sketches", component, *blocks, "buckets.bucket"))
+    placed = materialise(in_few_files(known.select("doc_id", "sketches", component, *blocks, "buckets.bucket")))
     placed = placed.withColumn("bucket", F.explode("bucket"))
 
     block_range = F.min("block").alias("low"), F.max("block").alias("high")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from obsync.llm.batches import by_bytes, runs_of, utf8
 from obsync.llm.words import AT_PUNCTUATION, Words, owners, positions
-from obsync.sinks.scratch import materialise, scratch_folder
+from obsync.sinks.scratch import in_few_files, materialise, scratch_folder
 from obsync.sinks.tables import Table
 
 # A row is a posting list (term, gaps) or, under the empty term, a document (row_id, doc_id, n_words).
@@ -86,7 +86,7 @@ class PhraseIndex:
         def search(segment: pa.Table) -> pa.Table:
             return _Segment(segment, queries.value.term_count).search(queries.value.phrases, slop)
 
-        matches = materialise(lists.groupBy("segment").applyInArrow(search, _MATCHES))
+        matches = materialise(in_few_files(lists.groupBy("segment").applyInArrow(search, _MATCHES)))
         queries.unpersist()
         names = spark.createDataFrame(pa.table({"item": np.arange(len(block)), "item_id": block["item_id"]}))
         return matches.join(F.broadcast(names), "item").select("row_id", "doc_id", "item_id", "start", "end")

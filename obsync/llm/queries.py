@@ -21,7 +21,7 @@ from obsync.llm.phrase_index import PhraseIndex
 from obsync.llm.token_counts import count_tokens
 from obsync.llm.toxicity import ToxicityModel
 from obsync.llm.warc import read_archives, resolve_revisits, write_archives
-from obsync.sinks.scratch import scratch_folder
+from obsync.sinks.scratch import in_few_files, scratch_folder
 
 TOXIC_FROM = 0.3
 TOKEN_LIMIT = 512
@@ -50,12 +50,12 @@ def weighted_mix_plan(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the weighted mix takes from each document."""
-    return weighted_mix_plan(read_corpus_table(spark, data_dir))
+    return in_few_files(weighted_mix_plan(read_corpus_table(spark, data_dir)))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all that have its text but for whitespace."""
-    return find_exact_copies(read_corpus_table(spark, data_dir))
+    return in_few_files(find_exact_copies(read_corpus_table(spark, data_dir)))
 
 
 EXACT_COPIES_SQL = r"""
@@ -81,7 +81,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     folder = out_dir or scratch_folder(spark)
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder, _UNKNOWN_TIME)
     records = resolve_revisits(read_archives(spark, folder, payloads=False))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return in_few_files(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
 
 
 ARCHIVED_PAGES_SQL = """
@@ -103,7 +103,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = measure_contamination(index, read_corpus_table(spark, data_dir, "benchmark"), window=10)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_items = F.size("item_ids").cast("long").alias("n_items")
-    return rows.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+    digest = F.sha2(listed, 256).alias("items_sha256")
+    return in_few_files(rows.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated"))
 
 
 _LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -148,7 +149,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, among those that share three quarters of their five-word shingles."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir))
+    return in_few_files(find_near_duplicates(read_corpus_table(spark, data_dir)))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +157,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     model = LanguageModel.fit(docs.where(~held_out(7, 2)))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scores = model.score(docs)
+    scores = in_few_files(model.score(docs))
     return scores.select("doc_id", held_out(7, 2), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from obsync.llm.batches import by_bytes, text_function, utf8
 from obsync.llm.words import AT_PUNCTUATION, Words, gram_hashes, scramble
-from obsync.sinks.scratch import materialise, materialise_measured
+from obsync.sinks.scratch import in_few_files, materialise, materialise_measured
 
 # The features, as distances back from a word: unigrams, bigrams, bigrams that skip a word, and trigrams.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 1, 2))
@@ -117,7 +117,7 @@ class ToxicityModel:
         dealt = dealt.repartitionById(shards, "shard")
         fits = dealt.groupBy("shard").applyInArrow(fit_shard, "feature long, weight double")
         mean = fits.groupBy("feature").agg(F.round(F.sum("weight") / shards, 6).alias("weight"))
-        return cls.from_frame(materialise(mean), ftrl.max_weights)
+        return cls.from_frame(materialise(in_few_files(mean)), ftrl.max_weights)
 
     @classmethod
     def from_frame(cls, weights: DataFrame, max_weights: int = Ftrl.max_weights) -> "ToxicityModel":
