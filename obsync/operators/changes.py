@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from obsync.operators.cleaning import comparable, missing_to_empty, nan_to_null
 from obsync.operators.keyed import labelled, lookup, union_all
-from obsync.operators.skew import hot_keys
+from obsync.operators.skew import fit_one_task, hot_keys
 from obsync.operators.stations import keep_known_stations
 from obsync.operators.stored import DERIVED_COLUMNS, comparable_records, keyed_records
 from obsync.runs import DayRange
@@ -43,7 +43,9 @@ def classify_rows(
     """
     origins = made_from or [incoming]
     limit = max(1, round(hot_key_rows ** (1 / len(origins))))
-    hot = hot_keys([(stored, hot_key_rows), *((rows, limit) for rows in origins)], keys)
+    # Small tables are not worth the count, unless pairing them can multiply their rows.
+    is_small = len(origins) == 1 and fit_one_task(stored, *origins)
+    hot = None if is_small else hot_keys([(stored, hot_key_rows), *((rows, limit) for rows in origins)], keys)
     if hot is None:
         matched = _match_in_one_shuffle(incoming, stored, keys, values)
     else:

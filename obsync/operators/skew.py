@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsync.operators.keyed import full_join, labelled, lookup, union_all
-from obsync.sinks.scratch import materialise, materialise_measured
+from obsync.sinks.scratch import input_bytes, materialise, materialise_measured
 
 # A key at the limit of ``hot_keys`` is expected so many times in its sample.
 _SAMPLED_AT_LIMIT = 20
@@ -36,6 +36,14 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFram
     return None if crowded.isEmpty() else crowded
 
 
+def fit_one_task(*tables: DataFrame) -> bool:
+    """Whether all that these rows are read from is smaller than a shuffle partition should be."""
+    spark = tables[0].sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return sum(map(input_bytes, tables)) <= limit
+
+
 def hot_keys(limits: Sequence[tuple[DataFrame, int]], keys: Sequence[str]) -> DataFrame | None:
     """The keys of which some table has more rows than about its limit, as a written table; None if there is none.
 

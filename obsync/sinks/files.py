@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 # Reader and writer options that stop Hadoop from keeping a hidden checksum file beside each file on a mounted disk.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# Parquet pages carry checksums of their own, so a second file for them would only double the files to create.
+PARQUET_OPTIONS = {**NO_CHECKSUM_FILES, "parquet.page.verify-checksum.enabled": "true"}
+
 
 class Files:
     """The Hadoop file system that holds ``root``. Paths are relative to it."""

@@ -8,13 +8,10 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from obsync.sinks.files import NO_CHECKSUM_FILES
+from obsync.sinks.files import PARQUET_OPTIONS
 
 _FILE_BYTES = 128 << 20
 
-# Parquet pages carry checksums of their own, so a second file for them would only double the files to create.
-_OPTIONS = {**NO_CHECKSUM_FILES, "parquet.page.verify-checksum.enabled": "true"}
-
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path under ``<spark.checkpoint.dir>/obsync/<application id>``. Only local sessions may lack that."""
@@ -39,8 +36,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.options(**_OPTIONS).parquet(path)
-    return spark.read.options(**_OPTIONS).schema(rows.schema).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    return spark.read.options(**PARQUET_OPTIONS).schema(rows.schema).parquet(path)
 
 
 def materialise_measured(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
@@ -55,7 +52,11 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 
     A session's shuffle partitions suit its largest input, and would cut a small result into as many tiny files.
     """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
-    files = max(1, ceil(size / _FILE_BYTES))
+    files = max(1, ceil(input_bytes(rows) / _FILE_BYTES))
     return rows.repartition(files) if files < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all tables that the rows come from; enormous if Spark does not know it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))

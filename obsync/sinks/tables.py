@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from obsync.functions.values import quoted
 from obsync.operators.keyed import union_all
 from obsync.runs import ALL_DAYS, DayRange
-from obsync.sinks.files import Files
+from obsync.sinks.files import PARQUET_OPTIONS, Files
 
 MANIFESTS = "_manifests"
 
@@ -54,7 +54,7 @@ class Table:
         self._files = Files(spark, path)
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._options = dict(CSV_OPTIONS) if file_format == "csv" else {}
+        self._options = dict(CSV_OPTIONS if file_format == "csv" else PARQUET_OPTIONS)
         newest = max(self._files.names(MANIFESTS), default=None)
         self._manifest = json.loads(self._files.read_text(f"{MANIFESTS}/{newest}")) if newest else {}
 
