@@ -23,7 +23,7 @@ from obsync.specs import Source
 _FILES_PER_SHARD = 500
 _ROWS_PER_SHARD = 2_000_000
 
-# Spark holds the names of all files of a scan in the driver. More shards than this are read in turns.
+# Spark holds the names of all files of a scan in one process. More shards than this are read in turns.
 _SHARDS_PER_SCAN = 400
 
 _FILE_LIST = struct_of(station_id=STRING, row_count=LONG)

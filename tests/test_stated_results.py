@@ -309,6 +309,19 @@ def test_the_audits_of_a_day_that_is_revised_shared_and_stored_late_in_the_eveni
     )
 
 
+def test_a_null_key_part_matches_a_null_key_part(given):
+    given(
+        logger_readings=[reading(station, march(1), 1.000004) for station in (None, "A", "B", "B")],
+        stored_water=[record(None, march(1), **{LEVEL: 1.0}), record("B", march(1)), record("B", march(1))],
+    )(
+        "classify_rows_by_key",
+        "station_number obs_date loaded_at water_level op",
+        (None, at(march(1)), LOADED, 1.0, "unchanged"),
+        ("A", at(march(1)), LOADED, 1.0, "add"),
+        *[("B", at(march(1)), LOADED, 1.0, "update")] * 2,
+    )
+
+
 def test_completeness_tells_values_flags_and_blanks_apart(given):
     rows = [climate(march(1), max_temp=1.0), climate(march(1)), climate(march(2), max_temp_flag="M"), climate(march(3))]
     given(climate_daily=rows)(
