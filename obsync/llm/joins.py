@@ -30,8 +30,9 @@ def attach(
     The join is on key and salt, which spreads a hot group over 64 tasks that adaptive execution may split further. A
     summary is copied only for the salts that occur in its group, so small groups pay nothing for that.
     """
-    present = F.filter(F.sequence(F.lit(0), F.lit(_SALT_COUNT - 1)), lambda salt: F.bit_get(SALTS, salt) == 1)
-    copies = summary.withColumn("salt", F.explode(present)).drop(SALTS)
+    # Unlike a filter on the array, which Spark interprets, this becomes one loop of generated code.
+    copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALT_COUNT - 1))))
+    copies = copies.where(F.bit_get(SALTS, "salt") == 1).drop(SALTS)
     return rows.withColumn("salt", _salt(salt_by)).join(copies, [*keys, "salt"], how).drop("salt")
 
 
