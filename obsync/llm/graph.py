@@ -1,6 +1,13 @@
-"""Connected components of links between documents, named by their smallest id."""
+"""Connected components of links between documents, named by their smallest id.
+
+The links are dealt evenly over as many tasks as they need, and each task finds the components of its share. A document
+then merges into whichever of those it has met comes first in a fresh hash order, which shrinks any graph by a constant
+factor (Bögeholz, Brand and Todor, ICDE 2020). This is repeated on the links that are left, until they are one share.
+"""
 
 from collections.abc import Iterator
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsync.llm.joins import attach, summarise
-from obsync.operators.components import connected_components
+from obsync.llm.words import scramble
 from obsync.sinks.scratch import in_few_files, materialise, materialise_measured
 
 # So many links take about 100 MB in one task.
@@ -18,14 +25,21 @@ LINKS_PER_TASK = 1_000_000
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``doc_id`` and ``component_id`` for every document that a link, from ``a`` to ``b``, joins to another one.
 
-    The links are counted. If they fit one task it resolves them at once; more are contracted in distributed passes.
+    No task gets many more than ``links_per_task``, even if one document or component has most of the links. Links with
+    a null end are ignored, and repeated or reversed ones count once.
     """
-    links, count = materialise_measured(in_few_files(links.where("a != b")), F.count("*"))
-    if count <= links_per_task:
-        return materialise(links.repartition(1).mapInArrow(_resolve, "doc_id long, component_id long"))
-    labels = connected_components(links.union(links.select("b", "a"))).toDF("doc_id", "label")
-    smallest = summarise(labels, ["label"], F.min("doc_id").alias("component_id"))
-    return materialise(attach(labels, smallest, ["label"]).select("doc_id", "component_id"))
+    merges = []
+    links, count = _stored(links)
+    while count > links_per_task:
+        merged = _merge_neighbours(links, ceil(count / max(1, links_per_task)), seed=len(merges))
+        merges.append(merged)
+        # Many links may now have the same first end, which would be a poor salt unless their copies go first.
+        half_renamed = materialise(_renamed(links, "a", merged, salt_by="b").distinct())
+        links, count = _stored(_renamed(half_renamed, "b", merged, salt_by="a"))
+    labels = materialise(links.repartition(1).mapInArrow(_resolve, "doc_id long, component_id long"))
+    for merged in reversed(merges):
+        labels = materialise(_renamed(merged, "component_id", labels, salt_by="doc_id"))
+    return labels
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +56,41 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes, nodes[roots]
 
 
+def _stored(links: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct links between different documents, written, and their number."""
+    ends = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return materialise_measured(in_few_files(ends.distinct()), F.count("*"))
+
+
+def _merge_neighbours(links: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """For each end of a link, ``doc_id``, the smallest id of those that merge with it, ``component_id``."""
+    shares = links.repartition(tasks, "a", "b")
+    met = shares.mapInArrow(partial(_first_met, seed), "doc_id long, rank long")
+    chosen = materialise(met.groupBy("doc_id").agg(F.min("rank").alias("rank")))
+    names = summarise(chosen, ["rank"], F.min("doc_id").alias("component_id"))
+    return materialise(attach(chosen, names, ["rank"]).select("doc_id", "component_id"))
+
+
+def _renamed(rows: DataFrame, column: str, labels: DataFrame, salt_by: str) -> DataFrame:
+    """The rows with each id in ``column`` replaced by its component, if ``labels`` has one."""
+    names = summarise(rows, [column], salt_by=salt_by).join(labels.toDF(column, "name"), column)
+    named = attach(rows, names, [column], "left", salt_by)
+    return named.withColumn(column, F.coalesce("name", column)).select(rows.columns)
+
+
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         links = pa.concat_batches(batches)
         nodes, roots = smallest_reachable(links["a"].to_numpy(), links["b"].to_numpy())
         yield pa.record_batch({"doc_id": nodes, "component_id": roots})
+
+
+def _first_met(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document of a share, the lowest ``rank`` that it reaches there. No two documents have the same rank."""
+    for share in _resolve(batches):
+        nodes = share["doc_id"].to_numpy()
+        root = np.searchsorted(nodes, share["component_id"].to_numpy())
+        ranks = scramble(scramble(nodes.view(np.uint64)) + np.uint64(seed)).view(np.int64)
+        lowest = ranks.copy()
+        np.minimum.at(lowest, root, ranks)
+        yield pa.record_batch({"doc_id": nodes, "rank": lowest[root]})

@@ -70,3 +70,17 @@ def test_components_are_named_by_their_smallest_id(spark, links_per_task):
     links = [*zip(chain, chain[1:]), (20, 21), (22, 21), (21, 20), (30, 30)]
     found = components(spark.createDataFrame(links, "a long, b long"), links_per_task)
     assert support.rows_of(found) == [*((n, -3) for n in range(-3, 5)), (20, 20), (21, 20), (22, 20)]
+
+
+def test_a_hub_a_sorted_chain_and_random_links_over_many_tasks_equal_a_search(spark):
+    dice = random.Random(2)
+    links = [(5000, n) for n in range(4000, 6000)] + [(n, n + 1) for n in range(-1500, 0)]
+    links += [(dice.randrange(1, 4010), dice.randrange(1, 4010)) for _ in range(2000)]
+    groups = {node: {node} for a, b in links if a != b for node in (a, b)}
+    for a, b in links:
+        if a != b and groups[a] is not groups[b]:
+            smaller, larger = sorted((groups[a], groups[b]), key=len)
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    found = components(spark.createDataFrame([*links, *links[::7], (None, 1)], "a long, b long"), links_per_task=700)
+    assert support.rows_of(found) == sorted((node, min(group)) for node, group in groups.items())
