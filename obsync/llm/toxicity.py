@@ -7,6 +7,7 @@ hundred weights, which are broadcast, so scoring a corpus is a scan without a sh
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -20,8 +21,8 @@ from obsync.sinks.scratch import in_few_files, materialise, materialise_measured
 
 # The features, as distances back from a word: unigrams, bigrams, bigrams that skip a word, and trigrams.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 1, 2))
-# A word's first bytes are a second unigram, which lets its inflections and compounds share a weight.
-_STEM_BYTES = 4
+# A word's beginnings of these lengths are unigrams too, which lets its inflections and compounds share a weight.
+_STEM_BYTES = (4, 6, 8)
 # What a feature of each kind counts if a text has it. Longer ones repeat what their words say, and so count less.
 _VALUES = np.array([1.0, 0.5, 0.5, 0.5])
 # A feature is 30 bits of a hash followed by the two bits of its kind. Every text has feature 0, the intercept.
@@ -162,8 +163,8 @@ class ToxicityModel:
 def _features(words: Words, keep: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Positions of words, and the features that end at them; with ``keep``, those whose first bits it marks."""
     hashes, places, features = words.hashes(), [], []
-    stems = scramble(words.beginnings(_STEM_BYTES))
-    for kind, grams in [(0, stems), *enumerate(gram_hashes(hashes, words.counts, distances) for distances in GRAMS)]:
+    stems = ((0, scramble(words.beginnings(size))) for size in _STEM_BYTES)
+    for kind, grams in chain(stems, enumerate(gram_hashes(hashes, words.counts, distances) for distances in GRAMS)):
         first_bits = (grams >> (64 - _SCREEN_BITS)).view(np.int64)
         at = np.arange(len(grams)) if keep is None else np.flatnonzero(keep[first_bits])
         places.append(at)
