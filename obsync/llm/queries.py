@@ -1,31 +1,41 @@
 """Each operator applied to a whole table of a data folder, with production parameters.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html). Where DuckDB can state a result, its SQL follows the query.
+text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label). Where DuckDB can state a result, its
+SQL follows the query.
 """
 
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsync.llm.batches import prepare_session
+from obsync.llm.batches import prepare_session, utf8
 from obsync.llm.decontamination import measure_contamination
+from obsync.llm.divergence import audit_sources
 from obsync.llm.exact_dedup import find_exact_copies
+from obsync.llm.joins import attach, summarise
 from obsync.llm.language_id import LanguageProfiles
 from obsync.llm.language_model import LanguageModel
 from obsync.llm.line_dedup import drop_shared_lines
 from obsync.llm.mixing import cyclic_weights, document_sizes, plan_mix, source_targets
 from obsync.llm.near_dedup import find_near_duplicates
 from obsync.llm.phrase_index import PhraseIndex
+from obsync.llm.sharding import assign_shards
 from obsync.llm.token_counts import count_tokens
 from obsync.llm.toxicity import ToxicityModel
+from obsync.llm.vector_codes import compress_vectors
 from obsync.llm.warc import read_archives, resolve_revisits, write_archives
-from obsync.sinks.scratch import in_few_files, scratch_folder
+from obsync.sinks.scratch import in_few_files, materialise, scratch_folder
 
 TOXIC_FROM = 0.3
 TOKEN_LIMIT = 512
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SHARDS = 40
+
+# What a stored document takes besides its text.
+_RECORD_HEADER_BYTES = 16
 
 # The pages do not say when they were fetched.
 _UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
@@ -190,3 +200,63 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     profiles = LanguageProfiles.fit(docs.where(~held_out(3, 1)))
     return profiles.identify(docs).select("doc_id", held_out(3, 1), "lang_pred", "score")
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a shuffle into shards of equal row counts, with the size and checksum of its record."""
+    texts = read_corpus_table(spark, data_dir).select("doc_id", utf8())
+    size = F.octet_length("text").cast("long") + _RECORD_HEADER_BYTES
+    # Stored, so that the texts are read once although a range shuffle samples its input first.
+    records = materialise(texts.select("doc_id", size.alias("size"), F.crc32("text").alias("text_crc32")))
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assign_shards(records, SHARDS).select(*records.columns, law, "shard", "slot", grown_shard, "row_no")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of sixteen bytes, with the error of that and the sum of the errors of its label."""
+    coded = compress_vectors(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    # Inside a struct, a null label is a key like any other.
+    rows = materialise(coded.rows).withColumn("key", F.struct("label"))
+    errors = summarise(rows, ["key"], F.sum("error").alias("label_error"), salt_by="vec_id")
+    digest = sha256(",".join(map(str, coded.codebooks.ravel())).encode()).hexdigest()
+    columns = F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    return attach(rows, errors, ["key"], salt_by="vec_id").select("vec_id", *columns)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language, how far every other source is from it and its ten most telling terms."""
+    return in_few_files(audit_sources(read_corpus_table(spark, data_dir)))
+
+
+SOURCE_DIVERGENCE_SQL = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+uses AS MATERIALIZED (SELECT row_no, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+shares AS MATERIALIZED (
+    SELECT lang, source, term, coalesce(n, 0) AS in_source,
+        1 + 1000000000::HUGEINT * (in_source + 2) // sum(in_source + 2) OVER own AS p,
+        1 + 1000000000::HUGEINT * (in_lang + 2) // sum(in_lang + 2) OVER own AS q
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+),
+sums AS (
+    SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE in_source > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""

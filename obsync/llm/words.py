@@ -29,6 +29,7 @@ def _folding(separators: bytes) -> bytes:
 
 AT_WHITESPACE = _folding(WHITESPACE.encode())
 AT_PUNCTUATION = _folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+AT_NON_LETTERS = _folding(bytes(byte for byte in range(128) if not chr(byte).isalpha()))
 
 
 class Words:

@@ -10,7 +10,9 @@ from tests.llm.corpus import words_of
 from tests.support import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "archived_pages", "benchmark_overlap", "shared_lines"])
+@pytest.mark.parametrize(
+    "name", ["exact_copies", "archived_pages", "benchmark_overlap", "shared_lines", "source_divergence"]
+)
 def test_a_query_equals_its_sql(spark, sample_dir, name):
     expected = run_sql(sample_dir, getattr(queries, f"{name.upper()}_SQL"))
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
