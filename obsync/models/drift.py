@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from obsync.functions.values import finite
 from obsync.models.fitting import MIN_TRAINING_DAYS
-from obsync.operators.keyed import last_per_key
+from obsync.operators.keyed import last_per_key, union_all
 from obsync.operators.medians import with_median_and_mad
 from obsync.operators.reshape import measured, value_of
 from obsync.schemas import DAY_KEY
+from obsync.sinks.scratch import materialise
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import read_table
 from obsync.specs import LOGGER
@@ -33,38 +34,48 @@ _MIN_DRIFT_DAYS = 7
 
 
 def detect_sensor_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance_m: float = 0.02
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tolerance_m: float = 0.02,
+    min_days: int = MIN_TRAINING_DAYS,
 ) -> DataFrame:
     """Learn how each logger's depth sensor follows its staff gauge, and report whether and since when it drifts.
 
-    One row per logger with enough days of both measures, also saved to ``models/sensor_drift``. A sensor
-    ``is_drifting`` if a steady drift explains its offset and has added up to more than ``tolerance_m``; ``onset_day``
-    is then the last day on which it was still sound, or the first of its series. ``fault_readings`` counts the
-    readings that were left out as fault codes.
+    One row per logger that has readings, also saved to ``models/sensor_drift``. A sensor ``is_drifting`` if a steady
+    drift explains its offset and has added up to more than ``tolerance_m``; ``onset_day`` is then the last day on which
+    it was still sound, or the first of its series. ``fault_readings`` counts the readings that were left out as fault
+    codes. A logger with fewer than ``min_days`` days of both measures has no verdict, and says so in ``not_judged``.
     """
-    report = drift_report(read_table(spark, data_dir, "logger_readings"), tolerance_m)
+    report = drift_report(read_table(spark, data_dir, "logger_readings"), tolerance_m, min_days)
     return Workspace(spark, out_dir).table("models", "sensor_drift").replace(report)
 
 
 def detect_archived_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance_m: float = 0.02
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tolerance_m: float = 0.02,
+    min_days: int = MIN_TRAINING_DAYS,
 ) -> DataFrame:
     """Report which retired loggers had a drifting depth sensor, and from when their archived depths cannot be trusted.
 
     The rows are those of ``detect_sensor_drift`` for ``logger_archive``, and are saved to ``models/archived_drift``.
     """
-    report = drift_report(read_table(spark, data_dir, "logger_archive"), tolerance_m)
+    report = drift_report(read_table(spark, data_dir, "logger_archive"), tolerance_m, min_days)
     return Workspace(spark, out_dir).table("models", "archived_drift").replace(report)
 
 
-def drift_report(readings: DataFrame, tolerance_m: float) -> DataFrame:
-    days = _with_time(_daily_means(LOGGER.keyed(readings)))
-    fitted = _fit_onset(_offsets(days)).where(F.col("day_count") >= MIN_TRAINING_DAYS)
+def drift_report(readings: DataFrame, tolerance_m: float, min_days: int = MIN_TRAINING_DAYS) -> DataFrame:
+    readings = LOGGER.keyed(readings).where("station_id IS NOT NULL")
+    days = materialise(_daily_means(readings))
+    loggers = union_all([days, readings.select("station_id").distinct()]).groupBy("station_id")
+    paired_days = F.count(F.col("level") + F.col("depth")).alias("day_count")
+    loggers = loggers.agg(paired_days, F.zeroifnull(F.sum("faults")).alias("fault_readings"))
+    fitted = _fit_onset(_offsets(_with_time(days.dropna()))).where(F.col("day_count") >= min_days)
     is_drifting = (F.col("fit") >= _MIN_FIT) & (F.abs("drift_m") > tolerance_m)
-    report = fitted.select(
-        "station_id",
-        "day_count",
-        "fault_readings",
+    report = loggers.join(fitted.drop("day_count"), "station_id", "left").select(
+        *loggers.columns,
         "gain",
         "offset_m",
         "drift_m_per_day",
@@ -72,6 +83,7 @@ def drift_report(readings: DataFrame, tolerance_m: float) -> DataFrame:
         "fit",
         is_drifting.alias("is_drifting"),
         F.when(is_drifting, F.col("obs_day")).alias("onset_day"),
+        F.when(F.col("fit").isNull(), "too few days with both level and depth").alias("not_judged"),
     )
     return LOGGER.with_own_id(report)
 
@@ -84,8 +96,7 @@ def _daily_means(readings: DataFrame) -> DataFrame:
     is_fault = F.abs(F.col("obs_value") - F.col("median")) > _FAULT_DEVIATIONS * deviation
     means = [F.avg(F.when(~is_fault, value_of(measure))).alias(name) for name, measure in measures.items()]
     judged = with_median_and_mad(values.dropna(), ["station_id", "measure"], "obs_value")
-    days = judged.groupBy(*DAY_KEY).agg(*means, F.count_if(is_fault).alias("faults"))
-    return days.withColumn("fault_readings", F.sum("faults").over(Window.partitionBy("station_id"))).dropna()
+    return judged.groupBy(*DAY_KEY).agg(*means, F.count_if(is_fault).alias("faults"))
 
 
 def _with_time(days: DataFrame) -> DataFrame:
@@ -113,7 +124,7 @@ def _offsets(days: DataFrame) -> DataFrame:
         days.withColumn("response", F.try_divide(depth_step, level_step))
         .withColumn("gain", F.coalesce(F.median("response").over(station), F.lit(1.0)))
         .withColumn("nearby", F.sort_array(F.collect_list(offset).over(in_order.rowsBetween(-3, 3))))
-        .selectExpr(*DAY_KEY, "fault_readings", "time", "gain", f"{median_nearby} AS y")
+        .selectExpr(*DAY_KEY, "time", "gain", f"{median_nearby} AS y")
     )
 
 
@@ -135,7 +146,6 @@ def _fit_onset(offsets: DataFrame) -> DataFrame:
     explained = F.try_divide(rate * covariation, n * F.var_pop(y).over(station))
     candidates = offsets.select(
         *DAY_KEY,
-        "fault_readings",
         "gain",
         n.alias("day_count"),
         F.least(F.zeroifnull(explained), F.lit(1.0)).alias("fit"),

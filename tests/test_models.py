@@ -190,7 +190,10 @@ def test_a_gauge_above_sea_level_and_a_series_of_thirty_years_are_judged_in_full
 def test_drifting_sensors_are_those_whose_offset_has_a_slope(spark, sample_dir):
     slopes = dict(tuple(row.values()) for row in run_sql(sample_dir, expected_sql.DEPTH_OFFSET_SLOPES).to_pylist())
     report = detect_sensor_drift(spark, sample_dir)
-    judged = [station for (station,) in rows_of(report, "station_number")]
+    loggers = "SELECT DISTINCT station_number FROM logger_readings WHERE station_number IS NOT NULL"
+    assert_same_rows(report.select("station_number"), run_sql(sample_dir, loggers))
+    assert report.where("(is_drifting IS NULL) = (not_judged IS NULL)").isEmpty()
+    judged = [station for (station,) in rows_of(report.where("not_judged IS NULL"), "station_number")]
     sloping = {station: slopes[station] for station in judged if abs(slopes[station]) > 1e-3}
     drifting = dict(rows_of(report.where("is_drifting"), "station_number", "drift_m_per_day"))
     assert sloping and drifting == pytest.approx(sloping, rel=0.25)
@@ -204,8 +207,13 @@ def test_estimates_are_the_same_to_the_last_bit_in_any_row_order(spark, sample_d
 
 
 def test_the_models_cope_with_too_little_data(spark, empty_dir, awkward_dir):
-    jobs = [estimate_missing_flow, estimate_water_temperature, cluster_climate_stations, detect_sensor_drift]
+    jobs = [estimate_missing_flow, estimate_water_temperature, cluster_climate_stations]
     for data_dir in (empty_dir, awkward_dir):
+        unjudged = """SELECT DISTINCT station_number, NULL::BOOLEAN AS is_drifting,
+                             'too few days with both level and depth' AS not_judged
+                      FROM logger_readings WHERE station_number IS NOT NULL"""
+        drift = detect_sensor_drift(spark, data_dir).select("station_number", "is_drifting", "not_judged")
+        assert_same_rows(drift, run_sql(data_dir, unjudged))
         assert not any(for_each(spark, jobs, lambda job: job(spark, data_dir).count()).values())
         revisions = predict_flow_revisions(spark, data_dir).where("risk BETWEEN 0 AND 1")
         assert_same_rows(revisions.drop("risk"), run_sql(data_dir, expected_sql.HELD_OUT_REVISIONS))
