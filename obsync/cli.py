@@ -89,7 +89,14 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument("-s", "--start", **bound)
             command.add_argument("-e", "--end", **bound)
         case "cut_off" | "first_mark":
-            command.add_argument(flag, required=True, type=datetime.fromisoformat, metavar="YYYY-MM-DDTHH:MM:SS")
+            moment = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM:SS"}
+            command.add_argument(flag, **moment, required=parameter.default is not None)
+        case "run_date":
+            command.add_argument(flag, **day, default=date.today(), help="default: today")
+        case "first_date":
+            command.add_argument(flag, **day, required=True)
+        case "stations":
+            command.add_argument(flag, nargs="+", metavar="ID", help="default: all")
         case "source":
             command.add_argument(flag, required=True, choices=[source.name for source in SOURCES])
         case "pace":

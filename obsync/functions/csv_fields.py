@@ -32,6 +32,8 @@ NULL_MARKERS = (
 # A quote opens only at the start of a field. The quantifiers are possessive, so long lines never backtrack.
 _QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+# A field of a text that may hold several records, which carriage returns outside quotes divide.
+_RECORD_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r]*+'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -41,6 +43,18 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is open at the end of a line."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return ~text.rlike(rf"\A{_RECORD_FIELD}(?:[,\r]{_RECORD_FIELD})*+\z")
+
+
+def split_records(text: Column) -> Column:
+    """The parts of a text between its carriage returns that are not quoted. All its quotes must close."""
+    parts = F.regexp_extract_all(F.concat(F.lit("\r"), text), F.lit(rf"\r({_RECORD_FIELD}(?:,{_RECORD_FIELD})*+)"), 1)
+    return F.when(text.contains("\r"), parts).otherwise(F.array(text))
+
+
 def unquote(field: Column) -> Column:
     """A field without its enclosing quotes and with inner quotes single again. Text after them stays as it is."""
     inner = F.replace(F.regexp_extract(field, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))

@@ -4,6 +4,8 @@ The functions take column names. Each is a single SQL expression, which keeps pl
 quick to build.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as a SQL constant. A dollar is escaped too, or Spark would take ``${…}`` for a setting to fill in."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def number(name: str) -> Column:
     """The number, or null for NaN. Spark sorts NaN above everything, so this must precede any comparison."""
     return F.expr(f"nanvl({quoted(name)}, NULL)")
@@ -52,6 +59,11 @@ def text_or_empty(name: str) -> Column:
     return F.expr(f"if({quoted(name)} NOT IN {BLANK_TEXTS}, {quoted(name)}, '')")
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array that reaches Spark in one call, where ``lit`` would make one for each text."""
+    return F.expr(f"cast(array({', '.join(map(literal, texts))}) AS array<string>)")
+
+
 def whole_number_text(name: str) -> Column:
     """12.0 as '12'; null for anything that is not a whole number of at most 64 bits."""
     value = F.col(name)

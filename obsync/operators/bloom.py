@@ -1,14 +1,23 @@
-"""A split-block Bloom filter held as a table, so that neither building nor probing it needs it in one place."""
+"""Bloom filters: one of any size that is held as a table, and one of bounded size that every task can have."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsync.sinks.scratch import materialise
+
 # A key sets one bit in each 64-bit word of its block. At 16 bits per key, about 0.1% of absent keys look present.
 _WORDS = [f"word_{index}" for index in range(8)]
 _KEYS_PER_BLOCK = 32
 
+# A screen has at most 16 MB, and a key sets four bits in one of its words. With up to half of ``SCREEN_KEYS``, 0.5% of
+# other keys pass; with all of them, 3%.
+_SCREEN_WORDS = 1 << 21
+_WORDS_PER_PAGE = 1 << 10
+SCREEN_KEYS = 8 * _SCREEN_WORDS
+
 
 def summarise_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A summary of the distinct keys that takes about two bytes for each."""
@@ -26,6 +35,37 @@ def mark_absent(rows: DataFrame, summary: DataFrame, keys: Sequence[str], mark:
     return probes.join(summary, "block", "left").select(*rows.columns, F.coalesce(lacks_a_bit, F.lit(True)).alias(mark))
 
 
+def might_be_among(keys: DataFrame, key_count: int, columns: Sequence[str | Column]) -> Column:
+    """True wherever the columns equal a row of ``keys``, null equalling null, and false nearly everywhere else.
+
+    Rows are screened where they are, without a join. The columns must have the types of the keys. More keys than
+    ``SCREEN_KEYS`` do not make the screen larger; it lets more through instead.
+    """
+    pages = min(_SCREEN_WORDS, key_count // 4 + _WORDS_PER_PAGE) // _WORDS_PER_PAGE
+    word_count = pages * _WORDS_PER_PAGE
+
+    def word_and_bits(*key: str | Column) -> tuple[Column, Column]:
+        digest = F.xxhash64(*key)
+        bits = [F.call_function("shiftleft", F.expr("1L"), _six_bits(digest, index)) for index in range(4)]
+        return (F.shiftrightunsigned(digest, 24) % word_count).cast("int"), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    def in_order(place: str, content: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(place, content)))[content]
+
+    empty = keys.sparkSession.range(word_count, numPartitions=1).selectExpr("int(id)", "0L")
+    words = keys.select(*word_and_bits(*keys.columns)).union(empty).toDF("word", "bits")
+    words = words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    # Pages come first, so that the last task joins a few packed arrays and not millions of rows.
+    paged = words.groupBy(F.expr(f"word div {_WORDS_PER_PAGE} AS page")).agg(in_order("word", "bits").alias("words"))
+    screen = materialise(paged.agg(F.flatten(in_order("page", "words")).alias("words"))).scalar()
+    word, bits = word_and_bits(*columns)
+    return F.get(screen, word).bitwiseAND(bits) == bits
+
+
+def _six_bits(digest: Column, index: int) -> Column:
+    return F.shiftrightunsigned(digest, 6 * index).bitwiseAND(63).cast("int")
+
+
 def _block(keys: Sequence[str], block_count: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(block_count))
 

@@ -20,6 +20,8 @@ RECORD_IDENTITY = [*DAY_KEY, "id"]
 
 # A key with more rows than about this is not compared in one task.
 HOT_KEY_ROWS = 20_000
+# A key of so many times that is about what any task of a large job has to sort, so overlooking it does no harm.
+_BEARABLE_EXCESS = 400
 
 _HAS_STATION = "station_id != ''"
 
@@ -37,23 +39,35 @@ def classify_rows(
     A row is an 'add' if no stored row has its key, 'unchanged' if any stored row with its key has its values, and
     otherwise an 'update' of the one with the lowest ``id``. Null equals null, in keys too.
 
-    Both sides meet in a single shuffle. A sample of the keys is counted first, and those that prove hot take a way of
-    their own, which spreads them over tasks. If ``incoming`` is costly to compute, pass the tables whose rows of a key
-    it merges or pairs as ``made_from``; they are sampled in its place.
+    Both sides meet in a single shuffle. Keys that ``hot_keys`` knows or finds to be hot take a way of their own, which
+    spreads them over tasks. If ``incoming`` is costly to compute, pass the tables whose rows of a key it merges or
+    pairs as ``made_from``; they are asked in its place.
     """
-    origins = made_from or [incoming]
-    limit = max(1, round(hot_key_rows ** (1 / len(origins))))
-    # Small tables are not worth the count, unless pairing them can multiply their rows.
-    is_small = len(origins) == 1 and fit_one_task(stored, *origins)
-    hot = None if is_small else hot_keys([(stored, hot_key_rows), *((rows, limit) for rows in origins)], keys)
+    hot = hot_keys_of(made_from or [incoming], [stored], keys, hot_key_rows)
     if hot is None:
-        matched = _match_in_one_shuffle(incoming, stored, keys, values)
-    else:
-        ways = {"anti": _match_in_one_shuffle, "semi": _match_by_lookups}
-        matched = union_all(
+        return with_op(_match_in_one_shuffle(incoming, stored, keys, values))
+    ways = {"anti": _match_in_one_shuffle, "semi": match_by_lookups}
+    return with_op(
+        union_all(
             match(lookup(incoming, hot, keys, how), lookup(stored, hot, keys, how), keys, values)
             for how, match in ways.items()
         )
+    )
+
+
+def hot_keys_of(
+    origins: Sequence[DataFrame], stored: Sequence[DataFrame], keys: Sequence[str], hot_key_rows: int
+) -> DataFrame | None:
+    """The keys that have too many rows in a ``stored`` table, or once the rows of the ``origins`` are paired."""
+    # Small tables are not worth the count, unless pairing them can multiply their rows.
+    if len(origins) == 1 and fit_one_task(*stored, *origins):
+        return None
+    limit, slack = (max(1, round(rows ** (1 / len(origins)))) for rows in (hot_key_rows, _BEARABLE_EXCESS))
+    return hot_keys([*((rows, hot_key_rows) for rows in stored), *((rows, limit) for rows in origins)], keys, slack)
+
+
+def with_op(matched: DataFrame) -> DataFrame:
+    """``op`` and ``record_id`` from a match: ``_stored`` and ``_equal``, true or null, and ``_first_id``."""
     op = F.when(F.col("_equal"), UNCHANGED).when(F.col("_stored"), UPDATE).otherwise(ADD)
     record_id = F.when(F.col("_equal").isNull(), F.col("_first_id"))
     return matched.withColumns({"op": op, "record_id": record_id}).drop("_first_id", "_stored", "_equal")
@@ -75,7 +89,7 @@ def _match_in_one_shuffle(
     return union_all([incoming, records]).withColumns(found).where("_is_record IS NULL").drop("_id", "_is_record")
 
 
-def _match_by_lookups(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def match_by_lookups(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """With one stored row per join key, many rows on both sides cost only their sum, and can be split."""
     firsts = stored.groupBy(*keys).agg(F.min("id").alias("_first_id"), F.lit(True).alias("_stored"))
     versions = stored.select(*keys, *values).distinct().withColumn("_equal", F.lit(True))
@@ -98,6 +112,11 @@ def op_counts() -> list[Column]:
     return [F.count_if(F.col("op") == op).alias(name) for op, name in names.items()]
 
 
+def day_outcomes(classified: DataFrame) -> DataFrame:
+    """The ``op_counts`` of each station-day, and the ``record_id`` of its updates."""
+    return classified.groupBy(*DAY_KEY).agg(*op_counts(), F.min("record_id").alias("record_id"))
+
+
 def clean_incoming(daily: DataFrame, stations: DataFrame, source: Source) -> DataFrame:
     """The daily rows of listed stations, with their values in comparable form."""
     return comparable(keep_known_stations(daily, stations, source), source.fields)
@@ -109,7 +128,8 @@ def incoming_rows(tables: Tables, source: Source, days: DayRange) -> DataFrame:
     Rows without a station go at the scan. The list is applied to the daily rows, which are fewer; where it is small
     enough to broadcast, Spark moves it below the reshaping by itself.
     """
-    return clean_incoming(source.as_days(_observations(tables, source, days)), source.stations(tables), source)
+    daily = source.as_days(observations_with_station(tables, source, days))
+    return clean_incoming(daily, source.stations(tables), source)
 
 
 def classify_days(
@@ -119,13 +139,19 @@ def classify_days(
     return classify_rows(incoming, comparable_records(records, source.fields), DAY_KEY, list(source.fields), made_from)
 
 
-def classify_source(tables: Tables, source: Source, days: DayRange) -> DataFrame:
-    """``classify_days`` straight from a source's tables."""
+def classify_source(
+    tables: Tables, source: Source, days: DayRange, further_records: DataFrame | None = None
+) -> DataFrame:
+    """``classify_days`` straight from a source's tables, and any further keyed records."""
     records = keyed_records(tables[source.stored_table], days).where(_HAS_STATION)
-    return classify_days(incoming_rows(tables, source, days), records, source, _observations(tables, source, days))
+    if further_records is not None:
+        records = union_all([further_records, records])
+    observations = observations_with_station(tables, source, days)
+    return classify_days(incoming_rows(tables, source, days), records, source, observations)
 
 
-def _observations(tables: Tables, source: Source, days: DayRange) -> list[DataFrame]:
+def observations_with_station(tables: Tables, source: Source, days: DayRange) -> list[DataFrame]:
+    """What ``incoming_rows`` are made from."""
     return [rows.where(_HAS_STATION) for rows in source.observations(tables, days)]
 
 
@@ -147,15 +173,16 @@ def in_service_names(rows: DataFrame, source: Source, **kept: str) -> DataFrame:
     return values.toDF(*kept, *source.fields.values())
 
 
-def build_updates(classified: DataFrame, records: DataFrame, source: Source) -> DataFrame:
+def build_updates(classified: DataFrame, records: DataFrame, source: Source, *kept: str) -> DataFrame:
     """For each 'update' row, the full record to send: the stored one with the source's fields replaced.
 
-    A missing value overwrites too. Fields of other sources, the name and the time text stay as stored.
+    A missing value overwrites too. Fields of other sources, the name and the time text stay as stored, and so do the
+    ``kept`` columns of the records.
     """
     untouched = nan_to_null(records.drop(*source.fields.values()))
     updated = lookup(_changes(classified, source, UPDATE), untouched, RECORD_IDENTITY, "inner")
     stored_fields = [name for name in TABLES[source.stored_table].names if name not in ("id", "station")]
-    return updated.select("id", "station_id", "location_name", *stored_fields)
+    return updated.select("id", "station_id", "location_name", *stored_fields, *kept)
 
 
 def merge_records(records: DataFrame, classified: DataFrame, source: Source) -> DataFrame:

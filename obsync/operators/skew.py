@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsync.operators.keyed import full_join, labelled, lookup, union_all
+from obsync.schemas import DAY_KEY
 from obsync.sinks.scratch import input_bytes, materialise, materialise_measured
+from obsync.sinks.sketches import FrequentDays, as_day_keys
 
 # A key at the limit of ``hot_keys`` is expected so many times in its sample.
 _SAMPLED_AT_LIMIT = 20
-_BROADCAST_KEYS = 100_000
+BROADCAST_KEYS = 100_000
 
 
 def with_salt(rows: DataFrame) -> DataFrame:
@@ -44,22 +46,37 @@ def fit_one_task(*tables: DataFrame) -> bool:
     return sum(map(input_bytes, tables)) <= limit
 
 
-def hot_keys(limits: Sequence[tuple[DataFrame, int]], keys: Sequence[str]) -> DataFrame | None:
-    """The keys of which some table has more rows than about its limit, as a written table; None if there is none.
+def hot_keys(limits: Sequence[tuple[DataFrame, int]], keys: Sequence[str], slack: int = 20) -> DataFrame | None:
+    """The keys of which some table has more rows than about its limit; None if there is none.
 
-    Only the key columns are read, and only a thin sample of them is counted. Use the answer to choose a plan, never to
-    decide a result.
+    A table whose hot station-days were noted when it was written is not read at all, provided that the note can have
+    missed no key of ``slack`` times the limit. Of any other, only the key columns are read, and only a thin sample of
+    them is counted. Use the answer to choose a plan, never to decide a result.
     """
-    samples = []
+    noted, samples = set(), []
     for rows, limit in limits:
-        expected = min(limit, _SAMPLED_AT_LIMIT)
-        samples.append(rows.select(*keys, F.lit(1 / expected).alias("load")).sample(expected / limit, seed=0))
-    hot = union_all(samples).groupBy(*keys).agg(F.sum("load").alias("load")).where("load > 1").select(*keys)
-    if hot.isEmpty():
+        note = FrequentDays.noted_in(rows) if list(keys) == DAY_KEY else None
+        if note and note.unseen <= slack * limit:
+            noted.update(note.above(limit))
+        else:
+            expected = min(limit, _SAMPLED_AT_LIMIT)
+            samples.append(rows.select(*keys, F.lit(1 / expected).alias("load")).sample(expected / limit, seed=0))
+    found = [as_day_keys(limits[0][0].sparkSession, noted)] if noted else []
+    if not samples:
+        return F.broadcast(found[0]) if found else None
+    sampled = union_all(samples).groupBy(*keys).agg(F.sum("load").alias("load")).where("load > 1").select(*keys)
+    return keys_to_set_apart(union_all([sampled, *found]))
+
+
+def keys_to_set_apart(keys: DataFrame) -> DataFrame | None:
+    """The distinct keys as a written table, or None if there is none.
+
+    Setting their rows apart should not itself shuffle those by key, so the keys are broadcast if they are few.
+    """
+    keys, count = materialise_measured(keys.distinct(), F.count("*"))
+    if not count:
         return None
-    # Setting the hot rows apart should not itself shuffle them by key, so the keys are broadcast if they are few.
-    hot, count = materialise_measured(hot, F.count("*"))
-    return F.broadcast(hot) if count <= _BROADCAST_KEYS else hot
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
 
 
 def full_join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 250) -> DataFrame:

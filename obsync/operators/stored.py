@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from obsync.functions.dates import written_day
 from obsync.operators.cleaning import comparable
-from obsync.runs import DayRange
+from obsync.runs import Days
 from obsync.schemas import DAY_KEY
+from obsync.sinks.sketches import with_note_of
 
 # What ``keyed_records`` adds to the stored columns.
 DERIVED_COLUMNS = ["station_id", "location_name", "obs_day"]
 
 # A record that a merge appended has no id, and ranks after all that have one.
-_NO_ID_YET = 2**63 - 1
+FIRST_RECORD_ORDER = f"coalesce(id, {2**63 - 1})"
 
 
-def keyed_records(stored: DataFrame, days: DayRange | None = None) -> DataFrame:
+def keyed_records(stored: DataFrame, days: Days | None = None) -> DataFrame:
     """Stored records with their station's id and name as plain columns, and their written day as ``obs_day``.
 
-    With ``days``, only records with a real date in that range. ISO texts sort like their dates, so the range is
+    With ``days``, only records with a real date among those. ISO texts sort like their dates, so the days are
     applied to the text itself and reaches the scan.
     """
     keyed = stored.withColumns(
@@ -30,6 +31,7 @@ def keyed_records(stored: DataFrame, days: DayRange | None = None) -> DataFrame:
             "obs_day": written_day("datetime"),
         }
     )
+    keyed = with_note_of(keyed, "station_id", "station")
     return keyed.where(days.covers("datetime", "string") & F.col("obs_day").isNotNull()) if days else keyed
 
 
@@ -46,5 +48,5 @@ def comparable_records(records: DataFrame, fields: Mapping[str, str]) -> DataFra
 def first_records(records: DataFrame, *columns: str) -> DataFrame:
     """Some columns of the lowest-id record of each station and day, which is the one that updates go to."""
     # Ids are unique, so each column can be picked on its own, and Spark can then aggregate without sorting.
-    picked = [F.expr(f"min_by({name}, coalesce(id, {_NO_ID_YET})) AS {name}") for name in columns]
+    picked = [F.expr(f"min_by({name}, {FIRST_RECORD_ORDER}) AS {name}") for name in columns]
     return records.dropna(subset=DAY_KEY).groupBy(*DAY_KEY).agg(F.min("id").alias("id"), *picked)

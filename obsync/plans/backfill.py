@@ -1,7 +1,7 @@
 """Repairs beyond the nightly range: the whole history, the ranges that need it, and nights that were missed."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,11 +13,11 @@ from obsync.operators.keyed import labelled, last_per_key, union_all
 from obsync.operators.series import consecutive_days
 from obsync.operators.stations import keep_known_stations
 from obsync.operators.stored import first_records, keyed_records
-from obsync.runs import ALL_DAYS, DEFAULT_RUN, LOOKBACK_DAYS, DayRange, Run
+from obsync.runs import ALL_DAYS, DEFAULT_RUN, DEFAULT_RUN_DATE, LOOKBACK_DAYS, DayRange, Run
 from obsync.schemas import ADD, DAY_KEY, UNCHANGED, UPDATE
 from obsync.session import for_each
 from obsync.sinks.scratch import materialise
-from obsync.sinks.staging import staged_schema
+from obsync.sinks.staging import StagingArea, staged_schema
 from obsync.sinks.tables import DatedTable
 from obsync.sinks.workspace import Progress, Workspace
 from obsync.sources.tables import Inputs
@@ -32,21 +32,26 @@ def backfill_all_history(
     out_dir: str | None = None,
     days: DayRange = ALL_DAYS,
     rows_per_step: int = 1_000_000_000,
+    cut_off: datetime | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Sync the observations of all sources over the whole history, and count the outcome per station and month.
 
     Rows to add, update records and counts go to ``backfill/<source>``, by month. A range of ``days`` replaces only
-    those days there, so a long history can be done in pieces and one month can be redone.
+    those days there, so a long history can be done in pieces and one month can be redone. The rows to add are also
+    staged for delivery, beside the other files of ``run_date``. With ``cut_off``, only what was loaded before it
+    counts, and it is the mark for ``sync_new_loads`` to go on from.
 
     The work goes month by month, and a restart skips the months that were finished. Small months share a step until it
     has ``rows_per_step`` observations.
     """
-    tables, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    progress = Progress(out, "backfill", str(days))
+    tables, out = Inputs(spark, data_dir, loaded_before=cut_off), Workspace(spark, out_dir)
+    progress = Progress(out, "backfill", f"{days}_{cut_off:%Y%m%dT%H%M%S.%f}" if cut_off else str(days))
 
     def backfill(source: Source) -> None:
         for step in _monthly_steps(source.observations(tables, days), days, rows_per_step):
             progress.once(f"{source}_{step}", _backfill_source, tables, source, out, step)
+        progress.once(f"{source}_staged", stage_backfill, source, out, days, run_date)
 
     for_each(spark, SOURCES, backfill)
     progress.finish()
@@ -75,16 +80,27 @@ def _monthly_steps(observations: list[DataFrame], days: DayRange, rows_per_step:
 
 
 def _backfill_source(tables: Tables, source: Source, out: Workspace, days: DayRange) -> None:
-    columns = staged_schema(source).names
-    classified = materialise(classify_source(tables, source, days).select(*columns, "op", "record_id"))
+    columns = *staged_schema(source).names, "op", "record_id"
+    classified = materialise(classify_source(tables, source, days).select(*columns))
+    write_backfill(classified, keyed_records(tables[source.stored_table], days), source, out, days)
+    backfill_table(out, source, "counts").replace_days(classified.groupBy(*DAY_KEY).agg(*op_counts()), days)
+
+
+def write_backfill(classified: DataFrame, records: DataFrame, source: Source, out: Workspace, days: DayRange) -> None:
+    """Replace some days of a source's backfilled adds and updates with those among the classified rows."""
     outputs = {
-        "adds": classified.where(F.col("op") == ADD).select(columns),
-        "updates": build_updates(classified, keyed_records(tables[source.stored_table], days), source),
-        "counts": classified.groupBy(*DAY_KEY).agg(*op_counts()),
+        "adds": classified.where(F.col("op") == ADD).select(staged_schema(source).names),
+        "updates": build_updates(classified, records, source),
     }
     for_each(out.spark, outputs, lambda name: backfill_table(out, source, name).replace_days(outputs[name], days))
 
 
+def stage_backfill(source: Source, out: Workspace, days: DayRange, run_date: date) -> None:
+    """Stage the backfilled adds of some days. Backfills of other days on the same date keep their own files."""
+    adds = backfill_table(out, source, "adds").read_days(days)
+    StagingArea(out, source, Run(run_date), f"backfill-{days}").stage(adds)
+
+
 def plan_backfill_ranges(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """List each station's runs of consecutive days that are out of step but too old for the nightly run to repair."""
     too_old = DayRange(end=run.days.start - timedelta(days=1))

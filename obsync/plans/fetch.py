@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from obsync.operators.keyed import last_per_key, lookup, union_all
 from obsync.operators.stations import STATION_KEY, known_ids
+from obsync.plans.extract import write_input
 from obsync.runs import DEFAULT_RUN, DayRange, Run
 from obsync.schemas import TABLES
 from obsync.session import for_each
@@ -103,4 +104,4 @@ def _ended(saved: Table, *outcomes: str) -> DataFrame:
 def _publish(pages: DataFrame, name: str, out: Workspace) -> None:
     """A record can be on two pages, or in two adjoining days' answers; the table has it once."""
     records = page_records(pages.where(F.col("table_name") == name), TABLES[name]).drop("result_no")
-    out.table(name).replace(last_per_key(records.where("id IS NOT NULL"), ["id"], []))
+    write_input(last_per_key(records.where("id IS NOT NULL"), ["id"], []), name, out)

@@ -6,7 +6,7 @@ without rows still replaces its export, with an empty one, so an older file is n
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.functions.dates import day_span
@@ -15,7 +15,7 @@ from obsync.operators.reshape import logger_days_and_unnamed
 from obsync.runs import DEFAULT_RUN, Run
 from obsync.schemas import TABLES
 from obsync.session import for_each
-from obsync.sinks.scratch import materialise, materialise_measured
+from obsync.sinks.sketches import DaySketch, SketchedTable
 from obsync.sinks.tables import Table, no_rows
 from obsync.sinks.workspace import Progress, Workspace
 from obsync.sources.tables import Inputs
@@ -84,33 +84,39 @@ def export_stations(tables: Tables, source: Source, out: Workspace) -> DataFrame
 
 
 def export_daily(tables: Tables, source: Source, out: Workspace, run: Run) -> DataFrame:
-    """Write a source's daily export, and return the rows that went into it.
-
-    Reshaped rows are computed once. Their files also say when each was loaded, so that the newest can be sent.
-    """
-    rows = source.with_own_id(_export_rows(tables, source, run))
-    if daily_export(out, source, run).replace(rows).isEmpty():
+    """Write a source's daily export, noting its hot station-days, and return the rows that went into it."""
+    rows = source.with_own_id(_export_rows(tables, source, out, run))
+    sketch = DaySketch(source.observed_id, F.col("obs_day") if source.shape_days else F.to_date(source.observed_at))
+    daily_export(out, source, run).replace_sketched(rows, sketch)
+    if not sketch.row_count:
         log.warning("no %s rows from %s to %s; the export is empty", source.name, run.days.start, run.days.end)
-    return rows.drop(*source.load_times) if source.shape_days else rows
+    return rows
 
 
-def _export_rows(tables: Tables, source: Source, run: Run) -> DataFrame:
-    if source is LOGGER:
-        days = logger_days_and_unnamed(*LOGGER.observations(tables, run.days))
-        days, unnamed = materialise_measured(days, F.sum("unnamed"))
-        log.log(logging.WARNING if unnamed else logging.INFO, "%d logger readings in the range have no param", unnamed)
-        return days.where("obs_day IS NOT NULL").drop("unnamed")
-    rows = source.daily_rows(tables, run.days)
-    # Rows that were not reshaped still have their own time, and are exported with exactly the source's columns.
-    return materialise(rows) if source.shape_days else rows.drop("obs_day")
+def _export_rows(tables: Tables, source: Source, out: Workspace, run: Run) -> DataFrame:
+    if not source.shape_days:
+        # Rows that are not reshaped still have their own time, and are exported with exactly the source's columns.
+        return source.daily_rows(tables, run.days).drop("obs_day")
+    if source is not LOGGER:
+        return daily_loads(out, source, run).replace(source.daily_rows(tables, run.days)).drop(*source.load_times)
+    days, counted = logger_days_and_unnamed(*LOGGER.observations(tables, run.days)), Observation()
+    days = days.observe(counted, F.sum("unnamed").alias("unnamed")).where("obs_day IS NOT NULL").drop("unnamed")
+    days, unnamed = daily_loads(out, source, run).replace(days), counted.get["unnamed"] or 0
+    log.log(logging.WARNING if unnamed else logging.INFO, "%d logger readings in the range have no param", unnamed)
+    return days.drop(*source.load_times)
 
 
 def station_export(out: Workspace, source: Source) -> Table:
     return out.csv("exports", f"{source.name}_stations")
 
 
-def daily_export(out: Workspace, source: Source, run: Run) -> Table:
-    return out.csv("exports", f"{source.name}_daily", run.folder)
+def daily_export(out: Workspace, source: Source, run: Run) -> SketchedTable:
+    return SketchedTable(out.spark, out.path("exports", f"{source.name}_daily", run.folder), file_format="csv")
+
+
+def daily_loads(out: Workspace, source: Source, run: Run) -> Table:
+    """The rows of a reshaped export with their load times, by which a push tells the newest of a day."""
+    return out.table("exports", f"{source.name}_loads", run.folder)
 
 
 def read_daily_export(out: Workspace, source: Source, run: Run) -> DataFrame:

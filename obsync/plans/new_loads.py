@@ -1,24 +1,23 @@
 """An incremental sync: only the station-days that have received rows since the last run, however old they are.
 
 The nightly run compares 31 days and misses whatever arrives later. This one follows ``loaded_at`` instead, so late data
-and corrections need no backfill.
+and corrections need no backfill. After one pass over the key and load columns, only the touched days are scanned.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsync.functions.dates import day_span, wall_clock
-from obsync.operators.changes import build_updates, classify_days, clean_incoming, op_counts
-from obsync.operators.keyed import labelled, lookup, union_all
-from obsync.operators.stored import keyed_records
-from obsync.runs import DEFAULT_CUT_OFF, DEFAULT_MARK, DayRange
+from obsync.functions.dates import wall_clock
+from obsync.operators.changes import build_updates, day_outcomes
+from obsync.operators.keyed import labelled, union_all
+from obsync.operators.station_days import StationDays
+from obsync.runs import DEFAULT_CUT_OFF, DEFAULT_MARK, DEFAULT_RUN_DATE, Run
 from obsync.schemas import ADD, DAY_KEY
-from obsync.session import for_each
+from obsync.session import for_each, together
 from obsync.sinks.files import Files
-from obsync.sinks.scratch import materialise
-from obsync.sinks.staging import staged_schema
+from obsync.sinks.staging import StagingArea, staged_schema
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs
 from obsync.specs import OBSERVATION_TABLES, SOURCES, Source, Tables
@@ -32,43 +31,39 @@ def sync_new_loads(
     out_dir: str | None = None,
     cut_off: datetime = DEFAULT_CUT_OFF,
     first_mark: datetime = DEFAULT_MARK,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Sync the station-days that got rows from the saved mark on and before ``cut_off``, and count the outcome of each.
 
     All rows of such a day that were loaded before the cut-off count. Rows to add and update records go to
-    ``new_loads/<source>/since=<mark>``, and only then does the cut-off become the mark; until there is one,
-    ``first_mark`` stands in. A restart therefore replaces what the stopped run wrote, even with a later cut-off.
+    ``new_loads/<source>/since=<mark>``, and the rows to add are also staged for delivery, beside the other files of
+    ``run_date``. Only then does the cut-off become the mark; until there is one, ``first_mark`` stands in. A restart
+    therefore replaces what the stopped run wrote, even with a later cut-off.
     """
-    tables, out = Inputs(spark, data_dir, optional=OBSERVATION_TABLES), Workspace(spark, out_dir)
+    tables, out = Inputs(spark, data_dir, OBSERVATION_TABLES, loaded_before=cut_off), Workspace(spark, out_dir)
     state = Files(spark, out.path("new_loads"))
     mark = max((datetime.strptime(name, _TIME_IN_A_NAME) for name in state.names("marks")), default=first_mark)
     if cut_off < mark:
         raise ValueError(f"the loads before {mark} have been synced already, so {cut_off} cannot be the cut-off")
-    counts = for_each(spark, SOURCES, lambda source: _sync_touched_days(tables, source, out, mark, cut_off))
+    counts = for_each(spark, SOURCES, lambda source: _sync_touched_days(tables, source, out, mark, run_date))
     if cut_off > mark:
         state.publish("marks", cut_off.strftime(_TIME_IN_A_NAME))
     return labelled("source", counts)
 
 
-def _sync_touched_days(tables: Tables, source: Source, out: Workspace, mark: datetime, cut_off: datetime) -> DataFrame:
-    is_known = F.col("loaded_at") < wall_clock(cut_off)
-    is_new = is_known & (F.col("loaded_at") >= wall_clock(mark))
-    new = union_all(rows.where(is_new).select(DAY_KEY) for rows in source.observations(tables))
-    touched = materialise(new.dropna().distinct())
-    days = DayRange(*touched.agg(*day_span()).first())
+def _sync_touched_days(tables: Tables, source: Source, out: Workspace, mark: datetime, run_date: date) -> DataFrame:
+    new = union_all(rows.where(F.col("loaded_at") >= wall_clock(mark)) for rows in source.observations(tables))
+    classified, records = StationDays.of(new.select(DAY_KEY).distinct()).classify(tables, source)
 
-    def of_touched_days(rows: DataFrame) -> DataFrame:
-        return materialise(lookup(rows, touched, DAY_KEY, "semi"))
-
-    observations = [of_touched_days(rows.where(is_known)) for rows in source.observations(tables, days)]
-    records = of_touched_days(keyed_records(tables[source.stored_table], days))
-    incoming = clean_incoming(source.as_days(observations), source.stations(tables), source)
-    classified = materialise(classify_days(incoming, records, source, observations))
-
-    outputs = {
-        "adds": classified.where(F.col("op") == ADD).select(staged_schema(source).names),
-        "updates": build_updates(classified, records, source),
-    }
-    for name, rows in outputs.items():
-        out.table("new_loads", source.name, f"since={mark.strftime(_TIME_IN_A_NAME)}", name).replace(rows)
-    return classified.groupBy(*DAY_KEY).agg(*op_counts(), F.min("record_id").alias("record_id"))
+    adds = classified.where(F.col("op") == ADD).select(staged_schema(source).names)
+    since = mark.strftime(_TIME_IN_A_NAME)
+    folder = "new_loads", source.name, f"since={since}"
+    together(
+        out.spark,
+        [
+            lambda: out.table(*folder, "adds").replace(adds),
+            lambda: out.table(*folder, "updates").replace(build_updates(classified, records, source)),
+            lambda: StagingArea(out, source, Run(run_date), f"new_loads-{since}").stage(adds),
+        ],
+    )
+    return day_outcomes(classified)

@@ -1,16 +1,21 @@
 """The nightly run: gather, then sync stations and observations of every source."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.operators.changes import classify_days, clean_incoming, op_counts
-from obsync.operators.keyed import union_all
+from obsync.operators.keyed import lookup, union_all
+from obsync.operators.skew import fit_one_task
 from obsync.operators.stored import keyed_records
-from obsync.plans.gather import gather, read_daily_export, station_export
+from obsync.plans.gather import daily_loads, gather, read_daily_export, station_export
 from obsync.plans.observation_sync import observation_decisions, write_changes
 from obsync.plans.station_sync import station_decisions, sync_stations
 from obsync.runs import DEFAULT_RUN, Run
-from obsync.schemas import ADD, CREATE, UNCHANGED, UPDATE
+from obsync.schemas import ADD, CREATE, DAY_KEY, UNCHANGED, UPDATE
+from obsync.sinks.sketches import FrequentDays, materialise_sketched
 from obsync.sinks.staging import file_label
 from obsync.sinks.workspace import Progress, Workspace
 from obsync.sources.tables import Inputs
@@ -39,17 +44,18 @@ def sync_source_from_exports(
     """
     tables, exports, out = Inputs(spark, data_dir), Workspace(spark, exports_dir), Workspace(spark, out_dir)
     stations = _sync_exported_stations(tables, source, exports, out, run).selectExpr("station_id", "op AS station_op")
-    counts = _sync_exported_days(tables, source, exports, out, run).groupBy("station_id").agg(*op_counts())
+    decisions = _sync_exported_days(_stored_once(tables, run), source, exports, out, run)
+    counts = decisions.groupBy("station_id").agg(*op_counts())
     report = stations.join(counts, "station_id", "left").fillna(0)
     return report.withColumn("file_label", F.when(F.col("adds") > 0, file_label(run)))
 
 
 def run_nightly(tables: Tables, out: Workspace, run: Run) -> DataFrame:
-    progress = Progress(out, "nightly", str(run))
+    progress, stored = Progress(out, "nightly", str(run)), _stored_once(tables, run)
     progress.once("gather", gather, tables, out, run)
     for source in SOURCES:
         progress.once(f"{source.name}_stations", _sync_exported_stations, tables, source, out, out, run)
-        progress.once(f"{source.name}_observations", _sync_exported_days, tables, source, out, out, run)
+        progress.once(f"{source.name}_observations", _sync_exported_days, stored, source, out, out, run)
     summary = out.table("reports", "run_summary", run.folder).replace(_summary(out, run))
     progress.finish()
     return summary
@@ -59,11 +65,32 @@ def _sync_exported_stations(tables: Tables, source: Source, exports: Workspace,
     return sync_stations(station_export(exports, source).read(), tables["stored_stations"], source, out, run)
 
 
-def _sync_exported_days(tables: Tables, source: Source, exports: Workspace, out: Workspace, run: Run) -> DataFrame:
-    exported = read_daily_export(exports, source, run)
+def _sync_exported_days(
+    stored: Callable[[str], DataFrame], source: Source, exports: Workspace, out: Workspace, run: Run
+) -> DataFrame:
+    exported, records = read_daily_export(exports, source, run), stored(source.stored_table)
     incoming = clean_incoming(exported, station_export(exports, source).read(), source)
-    records = keyed_records(tables[source.stored_table], run.days)
-    return write_changes(classify_days(incoming, records, source, [exported]), records, source, out, run)
+    decisions = write_changes(classify_days(incoming, records, source, [exported]), records, source, out, run)
+    if exports.root != out.root and (loads := daily_loads(exports, source, run)).exists():
+        # A push knows only the output folder, and needs the load times of the days that it updates.
+        updated = decisions.where(F.col("op") == UPDATE).select(DAY_KEY).distinct()
+        daily_loads(out, source, run).replace(lookup(loads.read(), updated, DAY_KEY, "semi"))
+    return decisions
+
+
+def _stored_once(tables: Tables, run: Run) -> Callable[[str], DataFrame]:
+    """The run's keyed records of each stored table, which no source has to sample for hot keys.
+
+    Unless a table has those noted already, it is scanned once for all sources and their updates, and they are noted
+    while the run's days of it are written.
+    """
+
+    @cache
+    def records_of(name: str) -> DataFrame:
+        records = keyed_records(tables[name], run.days)
+        return records if FrequentDays.noted_in(records) or fit_one_task(records) else materialise_sketched(records)
+
+    return records_of
 
 
 def _summary(out: Workspace, run: Run) -> DataFrame:

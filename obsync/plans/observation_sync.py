@@ -77,6 +77,12 @@ def station_change_counts(
 def write_changes(classified: DataFrame, records: DataFrame, source: Source, out: Workspace, run: Run) -> DataFrame:
     """Write classified rows and all that follows from them, given the keyed records they were compared with."""
     decisions = observation_decisions(out, source, run).replace(classified)
+    write_consequences(decisions, records, source, out, run)
+    return decisions
+
+
+def write_consequences(decisions: DataFrame, records: DataFrame, source: Source, out: Workspace, run: Run) -> None:
+    """Stage the adds among written decisions, and write their update records and their report."""
     report = out.table("changes", source.name, run.folder, "station_counts")
     together(
         out.spark,
@@ -86,7 +92,6 @@ def write_changes(classified: DataFrame, records: DataFrame, source: Source, out
             lambda: report.replace(decisions.groupBy("station_id").agg(*op_counts())),
         ],
     )
-    return decisions
 
 
 def observation_decisions(out: Workspace, source: Source, run: Run) -> Table:

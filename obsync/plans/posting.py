@@ -10,9 +10,9 @@ from obsync.operators.stored import keyed_records
 from obsync.runs import DEFAULT_RUN, Run
 from obsync.schemas import DATE, DAY_KEY, LONG, STRING, struct_of
 from obsync.session import for_each
-from obsync.sinks.delivery import Delivery
+from obsync.sinks.delivery import Delivery, to_upload_layout
 from obsync.sinks.scratch import materialise
-from obsync.sinks.staging import StagingArea, staged_schema
+from obsync.sinks.staging import StagingArea, file_label, staged_schema
 from obsync.sinks.tables import no_rows
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs
@@ -56,7 +56,8 @@ def deliver_staged_backlog(spark: SparkSession, out_dir: str) -> DataFrame:
     """Deliver the waiting files of all sources and run dates, so that no day is lost or goes out from two files.
 
     Returns, for every file that is staged in ``out_dir``, how many of its rows have been delivered and of which days.
-    A day that a later run staged again goes out from that run's file. Delivering again adds nothing.
+    A day that a later run staged again goes out from that run's file, or waits if that is damaged. The files of
+    backfills and incremental syncs are taken like nightly ones. Delivering again adds nothing.
     """
     out = Workspace(spark, out_dir)
     return labelled("source", for_each(spark, SOURCES, lambda source: _delivered_by_file(source, out)))
@@ -85,11 +86,11 @@ def _adds(tables: Tables, source: Source, run: Run) -> DataFrame:
 
 
 def _post_from_tables(source: Source, spark: SparkSession, data_dir: str, out_dir: str | None, run: Run) -> DataFrame:
-    """Returns what has been delivered of the run's days to add, be it now or earlier."""
+    """Returns the run's rows to add, as they are now, of all days that have gone out now or earlier."""
     out, adds = Workspace(spark, out_dir), _adds(Inputs(spark, data_dir), source, run)
     StagingArea(out, source, run).stage(adds)
-    days = adds.selectExpr("station_id", "obs_day AS datetime").distinct()
-    return lookup(deliver(source, out).rows.read_days(run.days), days, days.columns, "semi")
+    days = deliver(source, out).rows.read_days(run.days).select("station_id", "datetime").distinct()
+    return lookup(to_upload_layout(adds.withColumn("file_label", file_label(run)), source), days, days.columns, "semi")
 
 
 def _delivered_by_file(source: Source, out: Workspace) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsync.operators.changes import in_service_names, new_record_defaults
+from obsync.operators.cleaning import comparable
 from obsync.operators.keyed import first_per_key, labelled, last_per_key, lookup, union_all
+from obsync.plans.gather import daily_loads
 from obsync.plans.observation_sync import observation_decisions, record_updates
 from obsync.plans.station_sync import station_changes
 from obsync.runs import DEFAULT_RUN, Run
@@ -117,7 +119,7 @@ def _merged_updates(table: str, out: Workspace, run: Run) -> DataFrame:
 
 def _newest_update(source: Source, out: Workspace, run: Run) -> DataFrame:
     """A source's update records, one per id. If the newest row of a day equals what is stored, no older one is sent."""
-    decisions = observation_decisions(out, source, run).read()
+    decisions = _with_load_times(observation_decisions(out, source, run).read(), source, out, run)
     loads = [name for name in source.load_times if name in decisions.columns]
     newest = last_per_key(decisions.select(*DAY_KEY, *loads, *source.fields, "record_id"), DAY_KEY, loads)
     values = in_service_names(newest.where("record_id IS NOT NULL"), source, id="record_id")
@@ -125,6 +127,15 @@ def _newest_update(source: Source, out: Workspace, run: Run) -> DataFrame:
     return first_per_key(records.drop(*source.fields.values()), ["id"], []).join(values, "id").select(records.columns)
 
 
+def _with_load_times(decisions: DataFrame, source: Source, out: Workspace, run: Run) -> DataFrame:
+    """Decisions made from an export, which has no load times, get the latest of the rows with their values."""
+    loads, version = daily_loads(out, source, run), [*DAY_KEY, *source.fields]
+    if source.load_times[0] in decisions.columns or not loads.exists():
+        return decisions
+    rows = comparable(loads.read(), source.fields).select(*version, *source.load_times)
+    return lookup(decisions, last_per_key(rows, version, source.load_times), version)
+
+
 def _creations(stations: DataFrame, source: Source) -> DataFrame:
     station = _station(source, folder_name(F.col("station_id")))
     return stations.select(

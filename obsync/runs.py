@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +16,9 @@ from obsync.functions.dates import wall_clock
 
 LOOKBACK_DAYS = 31
 
+# A scan tests each range of a ``DaySet`` against every row group and every row that it reads.
+MAX_RANGES = 128
+
 # Jobs never read the clock, so that repeating one repeats its result. The command line passes today's date.
 DEFAULT_RUN_DATE = date(2024, 3, 31)
 DEFAULT_CUT_OFF = datetime.combine(DEFAULT_RUN_DATE + timedelta(days=1), time.min)
@@ -45,6 +52,15 @@ class DayRange:
         first, last = (f"T{at:%H%M%S.%f}" if at else "" for at in (self.start_time, self.end_time))
         return f"{self.start or 'earliest'}{first}_{self.end or 'latest'}{last}"
 
+    @property
+    def ranges(self) -> tuple[DayRange, ...]:
+        return (self,)
+
+    def whole_months(self) -> DayRange:
+        """All days of the months that the range touches."""
+        last = self.end and self.end.replace(day=monthrange(self.end.year, self.end.month)[1])
+        return DayRange(self.start and self.start.replace(day=1), last)
+
     def widened(self) -> DayRange:
         """One more day at each end: the service filters by instant, and offsets can move a record by a day."""
         day = timedelta(days=1)
@@ -63,7 +79,7 @@ class DayRange:
         condition = value.isNotNull()
         if self.start:
             condition &= value >= F.lit(self.start.isoformat()).cast(data_type)
-        if self.end:
+        if self.end and self.end < date.max:
             condition &= value < F.lit((self.end + timedelta(days=1)).isoformat()).cast(data_type)
         if self.start_time and data_type == "timestamp_ntz":
             condition &= value >= wall_clock(datetime.combine(self.start, self.start_time))
@@ -75,6 +91,32 @@ class DayRange:
 ALL_DAYS = DayRange()
 
 
+@dataclass(frozen=True)
+class DaySet:
+    """Scattered days as a few closed ranges, so that a stray date adds one day to a scan and not all days since."""
+
+    ranges: tuple[DayRange, ...]
+
+    @classmethod
+    def of(cls, days: Iterable[date], max_ranges: int = MAX_RANGES) -> DaySet:
+        """Exactly these days if ``max_ranges`` can hold them; else also those of the narrowest gaps between them."""
+        in_order = sorted(set(days))
+        gaps = [(before, after) for before, after in pairwise(in_order) if (after - before).days > 1]
+        widest = sorted(nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        return cls(tuple(DayRange(*ends) for ends in batched(chain(in_order[:1], *widest, in_order[-1:]), 2)))
+
+    def covers(self, column: str | Column, data_type: str = "date") -> Column:
+        """As ``DayRange.covers``. Without any day it is a constant, and Spark drops the scan altogether."""
+        if len(self.ranges) < 2:
+            return self.ranges[0].covers(column, data_type) if self.ranges else F.lit(False)
+        half = len(self.ranges) // 2
+        earlier, later = DaySet(self.ranges[:half]), DaySet(self.ranges[half:])
+        return earlier.covers(column, data_type) | later.covers(column, data_type)
+
+
+Days = DayRange | DaySet
+
+
 @dataclass(frozen=True)
 class Run:
     """One run of the sync. Without explicit bounds it covers its own date and the 31 days before."""
@@ -87,6 +129,11 @@ class Run:
     def days(self) -> DayRange:
         return DayRange.between(self.start or self.run_date - timedelta(days=LOOKBACK_DAYS), self.end or self.run_date)
 
+    @property
+    def end_of_day(self) -> datetime:
+        """The first moment after the run date."""
+        return datetime.combine(self.run_date + timedelta(days=1), time.min)
+
     @property
     def folder(self) -> str:
         """The folder name that keeps this run's outputs apart from those of other dates."""

@@ -1,83 +1,141 @@
-"""Which staged rows still have to go out, over all run dates.
+"""Which staged rows still have to go out, over all runs, decided day by day.
 
-The same station-day is staged night after night until the service has it. It goes out from the latest run's file that
-holds it, and never from a second file. If a file is staged again with more rows, exactly those follow.
+The same station-day may be staged by many runs until the service has it. Their ledgers say which file is the latest to
+hold it, so that is known even if the file itself is cut or gone. The day goes out from that file or waits for it, and
+once it is out no second file sends it.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsync.functions.digests import bag_digest
 from obsync.operators.changes import in_service_names, new_record_defaults
 from obsync.operators.cleaning import missing_to_empty
-from obsync.operators.keyed import lookup, union_all
-from obsync.schemas import STRING
+from obsync.operators.keyed import last_per_key, lookup, union_all
+from obsync.operators.station_days import days_of
+from obsync.schemas import DAY_KEY, STRING
 from obsync.sinks.files import Files
 from obsync.sinks.scratch import materialise
-from obsync.sinks.staging import StagingArea, folder_name, staged_schema
+from obsync.sinks.staging import StagingArea, folder_name, staged_digest, staged_schema, staging_label
 from obsync.sinks.tables import DatedTable, no_rows
 from obsync.sinks.workspace import Workspace
 from obsync.specs import Source
 
 log = logging.getLogger(__name__)
 
-# A file is known by its run date and its station's folder, which holds even if none of its lines can be read.
-_FILE = ["run_date", "folder"]
+# What becomes of a station-day in the latest waiting file that holds it.
+NEW = "new"  # Nothing of it has gone out, so all its rows do.
+GROWN = "grown"  # Its file was staged again with all the rows that went out and more, which follow.
+SENT = "sent"  # These very rows have gone out, or those of a later file.
+CHANGED = "changed"  # It went out with other rows. Adding it again would double it; it needs an update.
+HELD = "held"  # The file is damaged.
+
+# A file is known by its run's turn and its station's folder, which holds even if none of its lines can be read.
+_FILE = ["turn", "run_date", "folder"]
 _UPLOADED_DAY = ["station_id", "datetime"]
 
 
 class Delivery:
     """A source's staged files on their way to one destination, whose state is in ``<destination>/<source>``.
 
-    ``rows`` is all that has gone out, in the upload layout, and ``failed_files`` what was damaged at the last attempt.
+    ``rows`` is all that has gone out, in the upload layout. Of the last attempt, ``failed_files`` has what was damaged
+    and ``days`` the ``outcome`` of each station-day.
     """
 
     def __init__(self, out: Workspace, source: Source, destination: str = "delivery") -> None:
         self._out = out
         self._source = source
         self._files = Files(out.spark, out.path(destination, source.name))
-        self.rows = DatedTable(out.spark, out.path(destination, source.name, "rows"), F.col("datetime"))
+        self.rows = delivered_rows(out, source, destination)
         self.failed_files = out.table(destination, source.name, "failed_files")
-        finished = set(self._files.names("finished"))
-        self.waiting = [area for area in StagingArea.of_all_runs(out, source) if area.name not in finished]
+        self.days = out.table(destination, source.name, "days")
+        finished, areas = set(self._files.names("finished")), StagingArea.of_all_runs(out, source)
+        self.waiting = [area for area in areas if area.name not in finished]
+        self._labels = [area.label for area in areas[areas.index(self.waiting[0]) :]] if self.waiting else []
 
     def due_rows(self) -> DataFrame:
-        """The rows to send now, in the upload layout. Damaged files are reported and hold back their own days."""
+        """The rows to send now, in the upload layout. Damaged files and changed days are reported."""
         if not self.waiting:
             nothing = no_rows(self._out.spark, staged_schema(self._source).add("file_label", STRING))
             return to_upload_layout(nothing, self._source)
-        lines = materialise(union_all(map(_lines, self.waiting)))
-        failed = self.failed_files.replace(_damaged_files(lines, union_all(map(_file_list, self.waiting))))
-
-        rows = lines.where("NOT is_header")
-        if len(self.waiting) > 1:
-            latest = rows.groupBy("folder", "obs_day").agg(F.max("run_date").alias("run_date"))
-            rows = lookup(rows, latest, [*_FILE, "obs_day"], "semi")
+        lines = materialise(union_all(map(self._lines, self.waiting)))
+        ledger = union_all(map(self._ledger, self.waiting))
+        failed = self.failed_files.replace(_damaged_files(lines, ledger, self._source))
         if damaged := failed.count():
             log.warning("%d staged %s files are damaged and stay staged", damaged, self._source.name)
-            rows = lookup(rows, failed.select(_FILE), _FILE, "anti")
-        return self._not_yet_sent(to_upload_layout(rows, self._source))
+
+        staged = to_upload_layout(lines.where("NOT is_header"), self._source)
+        sent = self._sent_on(ledger, "obs_day", staged)
+        latest = last_per_key(ledger, DAY_KEY, ["turn"]) if len(self.waiting) > 1 else ledger
+        days = self.days.replace(self._outcomes(latest, failed.where(F.lit(damaged > 0)), sent))
+        counts = dict(days.groupBy("outcome").count().collect())
+        if GROWN in counts:
+            days = self.days.replace(_unless_rows_have_left(days, sent, staged))
+            counts = dict(days.groupBy("outcome").count().collect())
+        if CHANGED in counts:
+            log.warning("%d %s days have changed since they went out, and need updates", counts[CHANGED], self._source)
+
+        # As on most nights, all that is staged may be due, and then no row needs to be looked up.
+        if len(self.waiting) == 1 and not damaged and counts.keys() <= {NEW}:
+            return staged
+        due = _of_days(staged, days, NEW)
+        if GROWN in counts:
+            due = due.union(_of_days(staged, days, GROWN).exceptAll(_of_days(sent, days, GROWN)))
+        return due
 
     def finish(self) -> None:
         """Say that all due rows are in ``rows``. Runs stop waiting unless they or a later one have a damaged file."""
         if self.waiting:
-            (last_damaged,) = self.failed_files.read().agg(F.max("run_date")).first()
+            (last_damaged,) = self.failed_files.read().agg(F.max("turn")).first()
             for area in self.waiting:
-                if last_damaged is None or area.run.run_date > last_damaged:
+                if self._turn(area) > (last_damaged or 0):
                     self._files.publish("finished", area.name)
 
     def sent_alongside(self, rows: DataFrame) -> DataFrame:
-        """What has gone out of the months that these rows are from."""
-        return self.rows.read_alongside(rows) if self.rows.paths() else no_rows(self._out.spark, rows.schema)
-
-    def _not_yet_sent(self, rows: DataFrame) -> DataFrame:
-        if not self.rows.paths():
-            return rows
-        sent = self.sent_alongside(rows)
-        senders = sent.groupBy(*_UPLOADED_DAY).agg(F.max("file_label").alias("sent_from"))
-        own = lookup(rows, senders, _UPLOADED_DAY).where("sent_from IS NULL OR sent_from = file_label")
-        return own.select(rows.columns).exceptAll(sent)
+        """What has gone out of the days that these rows in the upload layout are from, for any station."""
+        return self._sent_on(rows, "datetime", rows)
+
+    def _sent_on(self, rows: DataFrame, day: str, like: DataFrame) -> DataFrame:
+        return self.rows.read_days(days_of(rows, day)) if self.rows.paths() else no_rows(self._out.spark, like.schema)
+
+    def _turn(self, area: StagingArea) -> int:
+        return self._labels.index(area.label) + 1
+
+    def _of_file(self, area: StagingArea, folder: Column) -> dict[str, Column]:
+        return {"turn": F.lit(self._turn(area)), "run_date": F.lit(area.run.run_date), "folder": folder}
+
+    def _lines(self, area: StagingArea) -> DataFrame:
+        folder = F.regexp_extract("file_path", r"station=([^/]+)/[^/]+\z", 1)
+        return area.read_lines().withColumns(self._of_file(area, folder))
+
+    def _ledger(self, area: StagingArea) -> DataFrame:
+        return area.ledger().withColumns(self._of_file(area, folder_name(F.col("station_id"))))
+
+    def _outcomes(self, latest: DataFrame, failed: DataFrame, sent: DataFrame) -> DataFrame:
+        """What has gone out is summed up from ``rows`` itself, so no stop can leave it and its ledger at odds."""
+        gone = sent.groupBy("station_id", F.col("datetime").alias("obs_day")).agg(
+            F.max(F.array_position(F.lit(self._labels), staging_label())).alias("sent_in_turn"),
+            F.count("*").alias("sent_rows"),
+            bag_digest(uploaded_digest(self._source)).alias("sent_digest"),
+        )
+        damaged = failed.select(*_FILE, F.lit(True).alias("is_damaged"))
+        outcome = (
+            F.when(F.expr("sent_in_turn > turn OR (sent_rows = row_count AND sent_digest = digest)"), SENT)
+            .when(F.col("is_damaged"), HELD)
+            .when(F.expr("sent_rows IS NULL"), NEW)
+            .when(F.expr("sent_in_turn = turn AND sent_rows < row_count"), GROWN)
+            .otherwise(CHANGED)
+        )
+        days = lookup(lookup(latest, damaged, _FILE), gone, DAY_KEY).withColumnRenamed("obs_day", "datetime")
+        sent_rows = F.zeroifnull("sent_rows").alias("sent_rows")
+        return days.select("file_label", *_UPLOADED_DAY, "row_count", sent_rows, outcome.alias("outcome"))
+
+
+def delivered_rows(out: Workspace, source: Source, destination: str = "delivery") -> DatedTable:
+    """All of a source's rows that have gone to a destination, in the upload layout."""
+    return DatedTable(out.spark, out.path(destination, source.name, "rows"), F.col("datetime"))
 
 
 def upload_columns(source: Source) -> dict[str, str]:
@@ -92,23 +150,34 @@ def to_upload_layout(staged: DataFrame, source: Source) -> DataFrame:
     return renamed.withColumns({name: F.lit(value) for name, value in new_record_defaults(source).items()})
 
 
-def _lines(area: StagingArea) -> DataFrame:
-    folder = F.regexp_extract("file_path", r"station=([^/]+)/[^/]+\z", 1)
-    return area.read_lines().withColumns({"run_date": F.lit(area.run.run_date), "folder": folder})
+def uploaded_digest(source: Source) -> Column:
+    """The ``staged_digest`` of a row in the upload layout."""
+    return staged_digest(source, {column: field for field, column in upload_columns(source).items()})
+
+
+def _of_days(rows: DataFrame, days: DataFrame, outcome: str) -> DataFrame:
+    keys = ["file_label", *_UPLOADED_DAY]
+    return lookup(rows, days.where(F.col("outcome") == outcome).select(keys), keys, "semi")
 
 
-def _file_list(area: StagingArea) -> DataFrame:
-    return area.files().withColumns({"run_date": F.lit(area.run.run_date), "folder": folder_name(F.col("station_id"))})
+def _unless_rows_have_left(days: DataFrame, sent: DataFrame, staged: DataFrame) -> DataFrame:
+    """A day that has more rows than went out has only grown if all of those are still among them."""
+    left = _of_days(sent, days, GROWN).exceptAll(_of_days(staged, days, GROWN))
+    marked = lookup(days, left.select(*_UPLOADED_DAY, F.lit(CHANGED).alias("instead")).distinct(), _UPLOADED_DAY)
+    return marked.withColumn("outcome", F.coalesce("instead", "outcome")).drop("instead")
 
 
-def _damaged_files(lines: DataFrame, written: DataFrame) -> DataFrame:
-    """The files that lack their header, have a line that does not parse, or have lost or gained rows."""
+def _damaged_files(lines: DataFrame, ledger: DataFrame, source: Source) -> DataFrame:
+    """The files that are gone, lack their header, have a line that does not parse, or hold other rows than staged."""
     found = lines.groupBy(*_FILE).agg(
         F.min("file_path").alias("file_path"),
         F.bool_or("is_header").alias("has_header"),
         F.count_if(~F.col("is_header")).alias("rows_found"),
+        bag_digest(F.when(~F.col("is_header"), staged_digest(source))).alias("digest_found"),
         F.count("bad_text").alias("bad_lines"),
         F.min("bad_text").alias("example"),
     )
-    is_sound = F.expr("(has_header AND bad_lines = 0 AND rows_found = row_count) IS TRUE")
+    written = ledger.groupBy(*_FILE, "station_id", "file_label")
+    written = written.agg(F.sum("row_count").alias("row_count"), bag_digest("digest").alias("digest"))
+    is_sound = F.expr("(has_header AND bad_lines = 0 AND rows_found = row_count AND digest_found = digest) IS TRUE")
     return found.join(written, _FILE, "full").where(~is_sound)

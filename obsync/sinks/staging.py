@@ -1,19 +1,20 @@
-"""New rows staged for upload, as one CSV file per station and run date."""
+"""New rows staged for upload, as one CSV file per station and run, with a ledger of what each file holds."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Mapping
 from datetime import date
 from itertools import batched
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
+from obsync.functions.digests import bag_digest, row_digest
 from obsync.operators.keyed import union_all
 from obsync.runs import Run
-from obsync.schemas import DATE, LONG, STRING, TABLES, struct_of
-from obsync.sinks.files import NO_CHECKSUM_FILES, Files
+from obsync.schemas import DATE, DAY_KEY, LONG, STRING, TABLES, struct_of
+from obsync.sinks.files import NO_CHECKSUM_FILES, PARQUET_OPTIONS, Files
 from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import CSV_OPTIONS, Table
 from obsync.sinks.workspace import Workspace
@@ -26,61 +27,74 @@ _ROWS_PER_SHARD = 2_000_000
 # Spark holds the names of all files of a scan in one process. More shards than this are read in turns.
 _SHARDS_PER_SCAN = 400
 
-_FILE_LIST = struct_of(station_id=STRING, row_count=LONG)
+# A station-day with more rows than this is likely to consist of copies.
+_CROWDED_DAY_ROWS = 100
+
+_LEDGER = struct_of(station_id=STRING, obs_day=DATE, row_count=LONG, digest=DecimalType(38))
 
 # With checksum files, one damaged or hand-repaired file would fail the whole scan instead of just itself.
 _STAGED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **NO_CHECKSUM_FILES}
 
 
 class StagingArea(Table):
-    """The staged files of one source and run, at ``shard=…/station=…/*.csv``. Staging again replaces them all."""
+    """The staged files of one source and run, at ``shard=…/station=…/*.csv``. Staging again replaces them all.
+
+    A run other than the nightly one has a ``job``: its name, a dash and whatever tells it from that job's other runs.
+    """
 
-    def __init__(self, out: Workspace, source: Source, run: Run) -> None:
-        super().__init__(out.spark, out.path("staged", source.name, run.folder), ["shard", "station"], "csv")
+    def __init__(self, out: Workspace, source: Source, run: Run, job: str = "") -> None:
+        self.label = "_".join(filter(None, [str(run.run_date), job]))
+        folder = out.path("staged", source.name, f"run_date={self.label}")
+        super().__init__(out.spark, folder, ["shard", "station"], "csv")
         self._options |= {"maxRecordsPerFile": "0", **NO_CHECKSUM_FILES}
+        self._out = out
+        self._source = source
         self.run = run
         self.schema = staged_schema(source)
 
     @classmethod
-    def of_all_runs(cls, out: Workspace, source: Source) -> Iterator["StagingArea"]:
-        """What has been staged for a source, oldest run date first."""
-        for name in Files(out.spark, out.path("staged", source.name)).names():
-            if found := re.fullmatch(r"run_date=(\d{4}-\d\d-\d\d)", name):
-                if (area := cls(out, source, Run(date.fromisoformat(found[1])))).exists():
-                    yield area
+    def of_all_runs(cls, out: Workspace, source: Source, run_date: date | None = None) -> list["StagingArea"]:
+        """What has been staged for a source, or for it on one date: by run date, and then in the order of staging."""
+        pattern = rf"run_date=({run_date or r'\d{4}-\d\d-\d\d'})_?(.*)"
+        names = (re.fullmatch(pattern, name) for name in Files(out.spark, out.path("staged", source.name)).names())
+        areas = [cls(out, source, Run(date.fromisoformat(found[1])), found[2]) for found in names if found]
+        return sorted(filter(cls.exists, areas), key=lambda area: (area.run.run_date, area._manifest["turn"]))
 
     @property
     def name(self) -> str:
-        """What tells this staging apart from the source's others, also from earlier ones of its run date."""
-        return f"{self.run.run_date}_{self._manifest['version']}"
+        """What tells this staging apart from the source's others, also from earlier ones of its run."""
+        return f"{self.label}_{self._manifest['version']}"
 
     def stage(
         self, adds: DataFrame, files_per_shard: int = _FILES_PER_SHARD, rows_per_shard: int = _ROWS_PER_SHARD
     ) -> None:
-        """Write the rows to add. They are read twice, so they should come from a written table."""
-        version, counted = self._new_folder(), Observation()
-        sizes = F.count("*").alias("files"), F.sum("row_count").alias("rows"), F.max("row_count").alias("most")
-        file_list = adds.groupBy("station_id").agg(F.count("*").alias("row_count")).observe(counted, *sizes)
-        file_list.write.parquet(f"{self._files.root}/{version}/list")
-        files, rows, most = (size or 0 for size in counted.get.values())
+        """Write the rows to add and their ledger. They are read twice, so they should come from a written table."""
+        version = self._new_folder()
+        files, rows, crowded_rows, digest = self._write_ledger(adds, version)
 
         # Few files still use all cores, since creating a file costs far more than filling it.
         idle_cores = min(files, self.spark.sparkContext.defaultParallelism)
         shards = max(1, idle_cores, ceil(files / files_per_shard), ceil(rows / rows_per_shard))
         adds = adds.select(*self.schema.names, F.pmod(F.hash("station_id"), F.lit(shards)).alias("shard"))
-        if most > rows_per_shard:
+        if crowded_rows > rows_per_shard:
             # One task must write a station's file, but it need not be sent every copy of a row.
             adds = _with_copies(adds.groupBy(adds.columns).count().repartitionById(shards, "shard"))
         else:
             adds = adds.repartitionById(shards, "shard")
         placed = adds.withColumn("station", folder_name(F.col("station_id")))
-        in_order = placed.sortWithinPartitions("shard", "station", "obs_day")
-        self._commit(self._write(in_order, f"{version}/csv"), self.schema)
+        in_order = placed.sortWithinPartitions("shard", "station", "obs_day", staged_digest(self._source))
+        folders = self._write(in_order, f"{version}/csv")
+        self._commit(folders, self.schema, turn=self._turn_with(digest), digest=digest)
+
+    def ledger(self) -> DataFrame:
+        """``row_count``, ``digest`` and ``file_label`` of each station-day as it was staged, without opening a file."""
+        reader = self.spark.read.options(**PARQUET_OPTIONS).schema(_LEDGER)
+        days = reader.parquet(self._staged_path().removesuffix("csv") + "ledger")
+        return days.withColumn("file_label", file_label(self.label))
 
     def files(self) -> DataFrame:
-        """``station_id``, ``row_count`` and ``file_label`` of each file as it was written, without opening any."""
-        listed = self.spark.read.schema(_FILE_LIST).parquet(self._staged_path().removesuffix("csv") + "list")
-        return listed.withColumn("file_label", file_label(self.run))
+        """``station_id``, ``file_label`` and ``row_count`` of each file as it was written."""
+        return self.ledger().groupBy("station_id", "file_label").agg(F.sum("row_count").alias("row_count"))
 
     def read(self) -> DataFrame:
         """The staged rows with their ``file_label`` and ``file_path``. A damaged file is an error."""
@@ -98,10 +112,30 @@ class StagingArea(Table):
         bad_text = F.when(~is_header, F.coalesce("bad_text", keyless))
         return self._scan(schema, options).withColumns({"is_header": is_header, "bad_text": bad_text})
 
+    def _write_ledger(self, adds: DataFrame, version: str) -> tuple[int, int, int, str]:
+        """Returns about how many stations there are, their rows, those of crowded days, and the digest of all."""
+        digest, counted = bag_digest(staged_digest(self._source)).alias("digest"), Observation()
+        days = adds.groupBy(DAY_KEY).agg(F.count("*").alias("row_count"), digest).observe(
+            counted,
+            F.approx_count_distinct("station_id").alias("files"),
+            F.expr("coalesce(sum(row_count), 0) AS rows"),
+            F.expr(f"coalesce(sum(if(row_count > {_CROWDED_DAY_ROWS}, row_count, 0)), 0) AS crowded_rows"),
+            F.zeroifnull(bag_digest("digest")).cast("string").alias("digest"),
+        )
+        days.write.options(**PARQUET_OPTIONS).parquet(f"{self._files.root}/{version}/ledger")
+        return tuple(counted.get[name] for name in ("files", "rows", "crowded_rows", "digest"))
+
+    def _turn_with(self, digest: str) -> int:
+        """The last turn of the run date. But a run that stages the same rows again has no newer word, and stays put."""
+        if self._manifest.get("digest") == digest:
+            return self._manifest["turn"]
+        others = self.of_all_runs(self._out, self._source, self.run.run_date)
+        return 1 + max((area._manifest["turn"] for area in others), default=0)
+
     def _scan(self, schema: StructType, options: dict[str, str]) -> DataFrame:
         def scan(paths: list[str]) -> DataFrame:
             rows = self.spark.read.schema(schema).options(**options, **_STAGED_FILES).csv(paths)
-            return rows.select("*", file_label(self.run).alias("file_label"), "_metadata.file_path")
+            return rows.select("*", file_label(self.label).alias("file_label"), "_metadata.file_path")
 
         root = self._staged_path()
         shards = [f"{root}/{name}" for name in Files(self.spark, root).names()]
@@ -122,9 +156,25 @@ def _with_copies(counted: DataFrame) -> DataFrame:
     return copies.drop("count", "made", "copy")
 
 
-def file_label(run: Run) -> Column:
-    """The name under which a station's staged file of this run is known."""
-    return F.concat("station_id", F.lit(f"_{run.run_date}"))
+def file_label(run: Run | str) -> Column:
+    """The name under which a station's staged file is known, given its nightly run or its staging's label."""
+    return F.concat("station_id", F.lit(f"_{run.run_date if isinstance(run, Run) else run}"))
+
+
+def staging_label() -> Column:
+    """The label of the staging that a row's ``file_label`` belongs to."""
+    return F.expr("substring(file_label, length(station_id) + 2)")
+
+
+def staging_job() -> Column:
+    """The job that staged a row's file: 'nightly', or the name that another one gave."""
+    return F.coalesce(F.nullif(F.regexp_extract(staging_label(), "_([^-]*)", 1), F.lit("")), F.lit("nightly"))
+
+
+def staged_digest(source: Source, names: Mapping[str, str] | None = None) -> Column:
+    """The digest of a staged row, whose columns may go by other ``names``. It orders a day's rows in their file."""
+    types = {(names or {}).get(field.name, field.name): field.dataType for field in staged_schema(source)}
+    return row_digest(types, texts={name for name in types if types[name] == STRING} - {"station_id"})
 
 
 def staged_schema(source: Source) -> StructType:

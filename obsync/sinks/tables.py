@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from obsync.functions.values import quoted
 from obsync.operators.keyed import union_all
-from obsync.runs import ALL_DAYS, DayRange
+from obsync.runs import ALL_DAYS, DayRange, Days
 from obsync.sinks.files import PARQUET_OPTIONS, Files
 
 MANIFESTS = "_manifests"
@@ -91,17 +91,17 @@ class Table:
         self._commit(self._write(rows), rows.schema)
         return self.read()
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None, compact: bool = True) -> None:
         """Add rows. With rising ``batch`` numbers, repeating a write that was committed does nothing.
 
-        Now and then an append takes in the latest folders, as a digit of a counter carries, so n appends leave about
-        log n folders.
+        With ``compact``, an append now and then takes in the latest folders, as a digit of a counter carries, so n
+        appends leave about log n folders.
         """
         if self.has_batch(batch):
             return
         appends = carry = self._manifest.get("appends", 0) + 1
         kept = list(dict.fromkeys(map(_version_of, self._folders)))
-        while carry % _APPENDS_PER_FOLDER == 0:
+        while compact and carry % _APPENDS_PER_FOLDER == 0:
             carry //= _APPENDS_PER_FOLDER
             del kept[1 - _APPENDS_PER_FOLDER :]
         taken = [folder for folder in self._folders if _version_of(folder) not in kept]
@@ -125,7 +125,7 @@ class Table:
         reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
         # Spark finds partition columns under one root at a time.
         rows = union_all(map(reader.load, paths)) if self._manifest.get("partitioned") else reader.load(paths)
-        return rows.selectExpr(*map(quoted, schema.names))
+        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
     def _with_rows_of(self, folders: list[str], rows: DataFrame) -> DataFrame:
         return rows.unionByName(self._read(folders)) if folders else rows
@@ -187,14 +187,10 @@ class DatedTable(_PartedTable):
         super().__init__(spark, path, unit, label)
         self._day = day
 
-    def read_days(self, days: DayRange) -> DataFrame:
-        """The rows of a range; folders outside it are not even listed."""
+    def read_days(self, days: Days) -> DataFrame:
+        """The rows of some days; folders without any of them are not even listed."""
         return self._read(self._overlapping(days)).where(days.covers(self._day))
 
-    def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """All that is in the folders which ``rows`` belong in."""
-        return self._read(self._touched_by(rows))
-
     def replace_days(self, rows: DataFrame, days: DayRange, batch: int | None = None) -> None:
         """Make ``rows``, which must lie in ``days``, the only rows of those days."""
         touched = self._overlapping(days)
@@ -202,10 +198,10 @@ class DatedTable(_PartedTable):
             rows = rows.unionByName(self._read(touched).where(~days.covers(self._day)))
         self._exchange(touched, rows, batch)
 
-    def _overlapping(self, days: DayRange) -> list[str]:
-        first = (days.start or date.min).isoformat()[: self._LABEL_LENGTH[self._unit]]
-        last = (days.end or date.max).isoformat()
-        return [folder for folder in self._folders if first <= folder.rpartition("=")[2] <= last]
+    def _overlapping(self, days: Days) -> list[str]:
+        length = self._LABEL_LENGTH[self._unit]
+        spans = [(str(some.start or date.min)[:length], str(some.end or date.max)) for some in days.ranges]
+        return [at for at in self._folders if any(first <= at.rpartition("=")[2] <= last for first, last in spans)]
 
 
 class MergedTable(_PartedTable):

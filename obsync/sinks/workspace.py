@@ -43,6 +43,12 @@ class Progress:
             self.run_name = f"{runs + 1:06d}_{label}"
             self._files.publish(self.run_name, "started")
 
+    @classmethod
+    def has_finished(cls, out: Workspace, job: str) -> bool:
+        """Whether the job's latest run came to its end."""
+        files = Files(out.spark, out.path("progress", job))
+        return any(files.exists(f"{name}/{cls._FINISHED}") for name in files.names()[-1:])
+
     def once(self, step: str, work: Callable[..., object], *arguments: object) -> None:
         """Do a step unless this run has done it. One that was cut short is repeated, so it must be safe to repeat."""
         if not self._is_done(step):

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Container
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from obsync.functions.csv_fields import unless_null_marker
-from obsync.functions.values import quoted
-from obsync.schemas import TABLES
+from obsync.functions.dates import wall_clock
+from obsync.schemas import DATE, TABLES
 from obsync.sinks.files import Files
-from obsync.sinks.tables import CSV_OPTIONS, MANIFESTS, Table, no_rows
+from obsync.sinks.scratch import materialise
+from obsync.sinks.tables import MANIFESTS, Table, no_rows
+from obsync.sources.csv_records import read_csv_records
 
 log = logging.getLogger(__name__)
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+_ENDINGS = ("", ".parquet", ".csv")
 
 
 class SchemaError(ValueError):
@@ -26,18 +30,32 @@ class SchemaError(ValueError):
 class Inputs(dict[str, DataFrame]):
     """The tables of a data folder by name, each opened when it is first asked for.
 
-    An ``optional`` table that is absent has no rows. Any other absent table is an error.
+    An ``optional`` table that is absent has no rows. Any other absent table is an error. With ``loaded_before``, the
+    observation tables are as they were at that time.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, optional: Container[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, optional: Container[str] = (), loaded_before: datetime | None = None
+    ) -> None:
         super().__init__()
         self._spark = spark
         self._data_dir = data_dir
         self._optional = optional
+        self._loaded_before = loaded_before
 
     def __missing__(self, name: str) -> DataFrame:
         read = read_or_empty if name in self._optional else read_table
-        return self.setdefault(name, read(self._spark, self._data_dir, name))
+        rows = read(self._spark, self._data_dir, name)
+        if self._loaded_before and "loaded_at" in rows.columns:
+            rows = rows.where(F.col("loaded_at") < wall_clock(self._loaded_before))
+        return self.setdefault(name, rows)
+
+    def edition(self, name: str) -> str:
+        """A name for the present state of a table, from its files' paths, sizes and times. No file is opened."""
+        folder = Files(self._spark, self._data_dir)
+        paths = [f"{self._data_dir}/{name}{ending}" for ending in _ENDINGS if folder.exists(name + ending)]
+        files = self._spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,14 +64,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if folder.exists(f"{name}/{MANIFESTS}"):
         return conform(Table(spark, path).read(), name)
     if not folder.exists(f"{name}.parquet") and folder.exists(f"{name}.csv"):
-        return read_csv_typed(spark, f"{path}.csv", TABLES[name])
+        # Written, so that the text is parsed once however often the job uses the table.
+        return materialise(read_csv_typed(spark, f"{path}.csv", TABLES[name]))
     return conform(spark.read.parquet(f"{path}.parquet"), name)
 
 
 def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table``, or no rows if the table is absent. A table that is present but unusable is still an error."""
     folder = Files(spark, data_dir)
-    if any(folder.exists(name + ending) for ending in ("", ".parquet", ".csv")):
+    if any(folder.exists(name + ending) for ending in _ENDINGS):
         return read_table(spark, data_dir, name)
     log.warning("there is no %s in %s; going on without rows", name, data_dir)
     return no_rows(spark, TABLES[name])
@@ -62,14 +81,21 @@ def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV files that share one header, with columns found by name and types declared, never guessed.
 
-    The usual markers for a missing value become null. Any other field that is not of its type fails the job.
+    The usual markers for a missing value become null. A record with too many or too few fields, or any other field that
+    is not of its type, fails the job. A large file is read by many tasks, even if its fields hold line breaks.
     """
-    any_line_end = {option: value for option, value in CSV_OPTIONS.items() if option != "lineSep"}
-    texts = spark.read.options(**any_line_end).csv(path)
-    _require_columns(texts, schema, path)
+    records = read_csv_records(spark, path)
+    headers = [names for (names,) in records.where("is_header").select("fields").distinct().take(2)] or [[]]
+    if len(headers) > 1:
+        raise SchemaError(f"the files of {path} have different headers")
+    (header,) = headers
+    _require_columns(header, schema, path)
+    misshapen = F.format_string(f"line %d of %s does not have {len(header)} fields", "line_no", "file_name")
+    fields = F.when(F.size("fields") == len(header), F.col("fields")).otherwise(F.raise_error(misshapen))
+    texts = records.where("NOT is_header").select(fields.alias("fields"))
 
     def typed(field: StructField) -> Column:
-        text = unless_null_marker(F.col(quoted(field.name)))
+        text = unless_null_marker(F.col("fields")[header.index(field.name)])
         complaint = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text)
         return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), F.raise_error(complaint)))
 
@@ -81,16 +107,20 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
     Handing the schema to the reader would not do: it fills an absent column with nulls, which the sync would then
     write over stored values.
+
+    Observations may also have the date of their time as ``obs_day``, in a column or as partition folders. That is kept,
+    because Spark skips no Parquet data by a time without zone.
     """
     declared, types = TABLES[name], dict(rows.dtypes)
-    _require_columns(rows, declared, name)
+    _require_columns(rows.columns, declared, name)
+    if "loaded_at" in declared.names and types.get("obs_day") == "date":
+        declared = StructType([*declared, StructField("obs_day", DATE)])
     # ``to`` rebuilds every struct, after which Spark reads all of its fields. It is used only where it is needed.
     is_as_declared = all(types[field.name] == field.dataType.simpleString() for field in declared)
     return rows.selectExpr(*declared.names) if is_as_declared else rows.to(declared)
 
 
-def _require_columns(rows: DataFrame, declared: StructType, name: str) -> None:
-    present = set(rows.columns)
+def _require_columns(present: list[str], declared: StructType, name: str) -> None:
     if missing := [column for column in declared.names if column not in present]:
         raise SchemaError(f"{name} lacks the declared columns {', '.join(missing)}")
 
@@ -99,7 +129,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     """The Parquet files of ``name.parquet`` as a stream, each file once. Those already there are checked first."""
     path = f"{data_dir}/{name}.parquet"
     try:
-        _require_columns(spark.read.parquet(path), TABLES[name], name)
+        _require_columns(spark.read.parquet(path).columns, TABLES[name], name)
     except AnalysisException as error:
         if error.getCondition() != _NO_FILES_YET:
             raise

@@ -10,7 +10,7 @@ from obsync.operators import station_lists
 from obsync.operators.cleaning import nan_to_null
 from obsync.operators.reshape import combine_flow_level, logger_days
 from obsync.operators.stored import keyed_records
-from obsync.runs import DayRange
+from obsync.runs import Days
 from obsync.schemas import CLIMATE_FIELDS, CLIMATE_MEASURES, GAUGE_FIELDS, LOGGER_FIELDS
 
 Tables = Mapping[str, DataFrame]
@@ -61,11 +61,13 @@ class Source:
         """Whether new records carry their station's name. Names are never compared."""
         return "location_name" in self.leading_fields
 
-    def keyed(self, rows: DataFrame, days: DayRange | None = None) -> DataFrame:
+    def keyed(self, rows: DataFrame, days: Days | None = None) -> DataFrame:
         """Observations with their id as ``station_id`` and their day as ``obs_day``.
 
-        With ``days``, only the rows of that range; without, even those that have no date.
+        With ``days``, only the rows of those; without, even those that have no date.
         """
+        if days and "obs_day" in rows.columns:
+            rows = rows.where(days.covers("obs_day"))
         if days:
             rows = rows.where(days.covers(self.observed_at, "timestamp_ntz"))
         return rows.withColumnRenamed(self.observed_id, "station_id").withColumn("obs_day", F.to_date(self.observed_at))
@@ -78,11 +80,11 @@ class Source:
         """The prepared station list."""
         return self.prepare_stations(tables[self.station_table])
 
-    def observations(self, tables: Tables, days: DayRange | None = None) -> list[DataFrame]:
+    def observations(self, tables: Tables, days: Days | None = None) -> list[DataFrame]:
         """The ``keyed`` rows of each observation table."""
         return [self.keyed(tables[name], days) for name in self.observation_tables]
 
-    def daily_rows(self, tables: Tables, days: DayRange) -> DataFrame:
+    def daily_rows(self, tables: Tables, days: Days) -> DataFrame:
         """The daily rows of a range, unrounded and of listed and unlisted stations alike."""
         return self.as_days(self.observations(tables, days))
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsync.functions.dates import day_span, hour_start, load_lag_days
+from obsync.functions.dates import hour_start, load_lag_days
 from obsync.operators.changes import classify_days, clean_incoming
-from obsync.operators.keyed import labelled, lookup
-from obsync.operators.stored import keyed_records
-from obsync.runs import ALL_DAYS, LOOKBACK_DAYS, DayRange
+from obsync.operators.keyed import labelled
+from obsync.operators.station_days import StationDays
+from obsync.runs import ALL_DAYS, LOOKBACK_DAYS
 from obsync.schemas import DAY_KEY, UNCHANGED
 from obsync.sinks.tables import by_day, no_rows
 from obsync.sinks.workspace import Workspace
@@ -21,15 +21,13 @@ def stream_climate_changes(
 ) -> DataFrame:
     """Compare arriving climate rows with the stored records, and append each add and update to ``climate_changes``."""
     tables, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    stations, stored = CLIMATE.stations(tables), tables["stored_climate"]
+    stations = CLIMATE.stations(tables)
     rows = CLIMATE.keyed(stream_table(spark, data_dir, "climate_daily", **pace.options), ALL_DAYS)
     feed = out.table("climate_changes")
 
     def append_changes(batch: DataFrame, number: int | None) -> None:
         with sized(clean_incoming(batch, stations, CLIMATE)) as incoming:
-            # Only the batch's days are read, and only the records of its keys are shuffled.
-            records = keyed_records(stored, DayRange(*incoming.agg(*day_span()).first()))
-            records = lookup(records, incoming.select(DAY_KEY).distinct(), DAY_KEY, "semi")
+            records = StationDays.of(incoming.select(DAY_KEY).distinct()).records(tables, CLIMATE)
             feed.append(classify_days(incoming, records, CLIMATE).where(F.col("op") != UNCHANGED), number)
 
     run_stream(rows, append_changes, out, "climate_changes", pace)

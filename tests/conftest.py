@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": java_options,
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks change within the test data, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/Vancouver",

@@ -12,13 +12,16 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
+from obsync.operators.keyed import union_all
 from obsync.schemas import TABLES
 from obsync.sinks.files import Files
-from obsync.sinks.tables import MANIFESTS
+from obsync.sinks.tables import MANIFESTS, no_rows
 
 NAN = math.nan
 LOADED = datetime(2024, 3, 30, 2)
@@ -78,6 +81,25 @@ def record(station: str | None, day: date | str | None, **columns) -> dict:
     return {"station": {"station_id": station}, "datetime": written, **columns}
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """The rows as a DataFrame that needs no Python worker to be read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def grid_of_days(spark: SparkSession, stations: int, days: int, first: date, step: int = 1) -> list[DataFrame]:
+    """Flows and stored records of the stations S0000, S0001, … on days ``step`` apart, in the order of the days."""
+    day, name = f"DATE '{first}' + int(id div {stations}) * {step} AS day", f"printf('S%04d', id % {stations}) AS name"
+    grid = spark.range(stations * days, numPartitions=1).selectExpr("id", day, name)
+    station = "named_struct('station_id', name, 'location_name', '', 'prov_terr_state_lc', '') AS station"
+    tables = {
+        "gauge_flow": grid.selectExpr("name AS station_number", "cast(day AS timestamp_ntz) AS obs_date"),
+        "stored_water": grid.selectExpr("id", station, "day || 'T00:00:00-08:00' AS datetime"),
+    }
+    return [union_all([no_rows(spark, TABLES[name]), rows]) for name, rows in tables.items()]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -142,6 +164,36 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def executed(frame: DataFrame) -> Iterator[tuple[JavaObject, list[str]]]:
+    """Run a query, and give each operator of its final plan with the kinds of all from the top down to it."""
+
+    def walk(node: JavaObject, above: list[str]) -> Iterator[tuple[JavaObject, list[str]]]:
+        kinds = [*above, node.getClass().getSimpleName()]
+        yield node, kinds
+        if kinds[-1] == "AdaptiveSparkPlanExec":
+            below = [node.executedPlan()]
+        elif kinds[-1].endswith("QueryStageExec"):
+            below = [node.plan()]
+        else:
+            below = [node.children().apply(index) for index in range(node.children().size())]
+        for child in below:
+            yield from walk(child, kinds)
+
+    frame.collect()
+    return walk(frame._jdf.queryExecution().executedPlan(), [])
+
+
+def scans(frame: DataFrame, path_part: str) -> list[tuple[JavaObject, list[str]]]:
+    """The ``executed`` scans of files whose path has this part."""
+    found = [(node, kinds) for node, kinds in executed(frame) if kinds[-1] == "FileSourceScanExec"]
+    return [(node, kinds) for node, kinds in found if path_part in node.relation().location().rootPaths().toString()]
+
+
+def scanned(frame: DataFrame, path_part: str, metric: str = "numOutputRows") -> int:
+    """What Spark measures for those ``scans``; by default the rows that were not skipped, before any filter."""
+    return sum(scan.metrics().apply(metric).value() for scan, _ in scans(frame.select("*"), path_part))
+
+
 class Stop(Exception):
     """Stands for a run that is killed."""
 

@@ -75,6 +75,16 @@ def test_the_flow_status_decides_publication_unless_it_is_missing(spark, tmp_pat
     ]
 
 
+def test_the_files_of_reshaped_exports_have_exactly_the_exported_columns(spark, small_dir, out):
+    logger_header = "station_number,station_name,obs_day,water_level,sensor_depth,water_temperature,pressure"
+    gauge_header = "station_number,obs_day,flow,level,pub_status"
+    exports = [(LOGGER, export_logger_daily, logger_header), (GAUGE, export_gauge_daily, gauge_header)]
+    for source, export, header in exports:
+        export(spark, small_dir, out.root)
+        (folder,) = daily_export(out, source, DEFAULT_RUN).paths()
+        assert {path.read_text().partition("\n")[0] for path in Path(folder).glob("*.csv")} == {header}
+
+
 def test_a_restart_finishes_the_gathering_without_redoing_finished_exports(spark, small_dir, out, monkeypatch):
     with stopped_at(monkeypatch, "logger_daily"):
         gather_all_sources(spark, small_dir, out.root)
