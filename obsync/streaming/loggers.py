@@ -14,7 +14,7 @@ from obsync.sinks.tables import by_bucket, by_day
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import stream_table
 from obsync.specs import LOGGER
-from obsync.streaming.runner import DRAIN, Pace, merge_stream
+from obsync.streaming.runner import DRAIN, Pace, append_stream, merge_stream
 
 # Readings of a logger that are at most this far apart belong to one spell.
 LONGEST_PAUSE = timedelta(hours=48)
@@ -55,13 +55,18 @@ def stream_reporting_spells(
 
 
 def stream_distinct_readings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN, buckets: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Add each reading to ``distinct_readings`` once, however late its copies come. Corrections get through."""
+    """Append each reading to ``distinct_readings`` once, however late its copies come. Corrections get through.
+
+    The readings seen so far are state on disk, which no watermark ever clears. A batch costs one lookup per row, and
+    never reads the table. The state keeps the number of shuffle partitions of its first start, so size that for years.
+    """
     identity = ["station_number", "obs_date", "param", "obs_value"]
     readings = nan_to_null(stream_table(spark, data_dir, "logger_readings", **pace.options).select(identity))
-    out, part = Workspace(spark, out_dir), by_day("obs_date", "station_number", buckets)
-    return merge_stream(readings, lambda rows: rows.distinct(), part, out, "distinct_readings", pace)
+    # State is keyed by bytes, in which -0.0 is not 0.0 until something has been added to it.
+    distinct = readings.withColumn("obs_value", F.col("obs_value") + 0.0).dropDuplicates()
+    return append_stream(distinct, Workspace(spark, out_dir), "distinct_readings", pace)
 
 
 def _keyed_readings(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

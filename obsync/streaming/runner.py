@@ -1,22 +1,33 @@
 """Running a stream into tables.
 
-No row may be dropped for being late, so no watermark could ever clear Spark's state store. The streams are therefore
-stateless, and what they have seen lives in their output tables. Each table commits a batch together with its number,
-so a batch that is replayed after a stop changes nothing.
+No row may be dropped for being late, so no watermark could ever clear Spark's state store. Streams that keep a current
+row per key are therefore stateless, and what they have seen lives in their output tables. A stream that only appends
+keeps its state in RocksDB, which is bounded by disk and not by memory. Each table commits a batch together with its
+number, so a batch that is replayed after a stop changes nothing.
 
-A batch rewrites only the folders that it has rows for: days, or ``buckets`` of stations or ids. Streams that keep days
+A merge rewrites only the folders that it has rows for: days, or ``buckets`` of stations or ids. Streams that keep days
 also take ``buckets``, to divide each day by station once a day is much larger than a batch.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from obsync.sinks.tables import MergedTable, no_rows
 from obsync.sinks.workspace import Workspace
 
+# With a change log, a batch uploads only its own keys, and whole snapshots are taken in the background.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -49,13 +60,46 @@ def run_stream(
 ) -> None:
     """Hand each batch to ``write`` with its number, going on from where the stream of this name last stopped."""
     writer = stream.writeStream.foreachBatch(write).trigger(**pace.trigger)
-    query = writer.option("checkpointLocation", out.path("checkpoints", name)).start()
+    with _state_on_disk(out.spark):
+        query = writer.option("checkpointLocation", out.path("checkpoints", name)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to be changed for just that long."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in _STATE_ON_DISK}
+        try:
+            for key, value in _STATE_ON_DISK.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def append_stream(stream: DataFrame, out: Workspace, name: str, pace: Pace) -> DataFrame:
+    """Append a stream that may have state to the table of this name, and return that once the stream has stopped."""
+    table = out.table(name)
+
+    def append(batch: DataFrame, number: int) -> None:
+        if table.has_batch(number):
+            # The state only takes in a batch whose rows are computed, even if the table has them already.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, number, compact=False)
+
+    run_stream(stream, append, out, name, pace)
+    return table.read_or_empty(stream.schema)
+
+
 def merge_stream(
     stream: DataFrame, combine: Callable[[DataFrame], DataFrame], part: str, out: Workspace, name: str, pace: Pace
 ) -> DataFrame:

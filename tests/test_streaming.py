@@ -5,6 +5,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,7 +21,18 @@ from obsync.streaming import expected_sql
 from obsync.streaming.loggers import stream_distinct_readings
 from obsync.streaming.raw_files import stream_inbox_files
 from obsync.streaming.runner import Pace
-from tests.support import as_arrow, assert_same_rows, at, march, reading, rows_of, run_sql, stopped_at, write_csv_files
+from tests.support import (
+    NAN,
+    as_arrow,
+    assert_same_rows,
+    at,
+    march,
+    reading,
+    rows_of,
+    run_sql,
+    stopped_at,
+    write_csv_files,
+)
 
 STREAMS = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
 STREAMED_TABLES = [*OBSERVATION_TABLES, "service_pages", "inbox_lines"]
@@ -70,7 +82,6 @@ def test_shuffled_batches_with_a_stop_and_a_replay(spark, awkward_dir, landing,
     [
         ("stream_logger_daily", "logger_daily"),
         ("stream_reporting_spells", "reporting_spells"),
-        ("stream_distinct_readings", "distinct_readings"),
         ("stream_gauge_daily", "gauge_daily"),
         ("stream_flow_upsert", "stored_flow"),
         ("stream_arrival_counts", "arrival_counts"),
@@ -95,6 +106,26 @@ def test_between_batches_a_table_has_one_row_per_key_and_keeps_untouched_folders
     assert len({Path(path).parent for path in out.table(table).paths()}) == len(out.table(table).paths()) == 2
 
 
+@pytest.mark.parametrize("once_committed", [False, True], ids=["stop before the commit", "stop after it"])
+def test_a_batch_appends_only_its_new_readings_from_state_on_disk(spark, landing, out, monkeypatch, once_committed):
+    def arrive(part: int, values: list[float | None]) -> None:
+        rows = [reading("L", date(2000, 1, 1), value, loaded_at=datetime(2000 + 9 * part, 1, 2)) for value in values]
+        pq.write_table(as_arrow("logger_readings", rows), landing / "logger_readings.parquet" / f"{part}.parquet")
+        stream_distinct_readings(spark, str(landing), out.root)
+
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    arrive(0, [0.0, 0.0, None])
+    (first,) = out.table("distinct_readings").paths()
+    with stopped_at(monkeypatch, "distinct_readings", once_committed=once_committed):
+        arrive(1, [-0.0, NAN, 1.0])
+    arrive(2, [0.0, 1.0, 2.0])
+    table = out.table("distinct_readings")
+    by_batch = [[value for (value,) in rows_of(spark.read.parquet(path), "obs_value")] for path in table.paths()]
+    assert by_batch == [[None, 0.0], [1.0], [2.0]] and table.paths()[0] == first and table.last_batch == 2
+    assert any(Path(out.path("checkpoints", "distinct_readings", "state")).rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
 def test_csv_files_are_loaded_once_as_they_land_in_a_folder(spark, sample_dir, tmp_path, out):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
