@@ -1,10 +1,10 @@
 """The data in other shapes: stored records in the sources' terms, and the sources as one wide or one long table."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from obsync.functions.dates import month_start
 from obsync.functions.values import rounded
@@ -13,9 +13,10 @@ from obsync.operators.cleaning import blank_to_null, nan_to_null
 from obsync.operators.keyed import labelled
 from obsync.operators.reshape import EXCLUDED_PARAM, gauge_loads, measured, newest_gauge_loads
 from obsync.operators.stored import comparable_records, in_source_names, keyed_records
-from obsync.runs import ALL_DAYS, DEFAULT_RUN, Run
-from obsync.schemas import CLIMATE_MEASURES, DAY_KEY, DOUBLE
+from obsync.runs import ALL_DAYS, DEFAULT_RUN, DayRange, Run
+from obsync.schemas import CLIMATE_MEASURES, DAY_KEY
 from obsync.sinks.scratch import materialise
+from obsync.sinks.wide import WideTable
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs, read_table
 from obsync.specs import CLIMATE, GAUGE, LOGGER, Tables
@@ -59,24 +60,42 @@ def widen_all_parameters(
     The result lists each row's measures in an array, so its schema is fixed and its cost does not depend on how many
     there are. With ``wide_table``, the table ``logger_wide`` gets the same rows with one column per measure found.
     """
-    readings = measured(read_table(spark, data_dir, "logger_readings").where(F.col("param") != EXCLUDED_PARAM))
-    greatest = readings.groupBy(*_READING_KEY, "measure").agg(F.max("obs_value").alias("reading"))
-    listed = F.sort_array(F.collect_list(F.struct("measure", "reading")))
-    rows = greatest.groupBy(*_READING_KEY).agg(listed.alias("readings"))
+    rows = _readings_by_time(read_table(spark, data_dir, "logger_readings"))
     if wide_table:
         rows = materialise(rows)
-        Workspace(spark, out_dir).table("logger_wide").replace(_one_column_per_measure(rows))
+        logger_wide(Workspace(spark, out_dir)).put(rows)
     return rows
 
 
-def _one_column_per_measure(rows: DataFrame) -> DataFrame:
-    measures = sorted(measure for (measure,) in rows.select(F.explode("readings.measure")).distinct().collect())
-    # The JSON parser puts each reading into its column directly, where a lookup per column would search the array.
-    as_object = F.to_json(F.map_from_entries("readings"))
-    cells = F.from_json(as_object, StructType([StructField(measure, DOUBLE) for measure in measures]))
-    # No measure has a space in its name, so this keeps one that is named like a key column apart from it.
-    names = [f"{measure} reading" if measure in (*_READING_KEY, "") else measure for measure in measures]
-    return rows.select(*_READING_KEY, *([F.inline(F.array(cells))] if measures else [])).toDF(*_READING_KEY, *names)
+def extend_logger_wide(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Bring the run's days of ``logger_wide`` up to date. A new parameter adds a column and rewrites no older month.
+
+    If there is no such table yet, it is first filled with the days before the run's. Returns each measure that has a
+    column, with its position among those, how many values it has on the run's days, and whether this run added it.
+    """
+    table, readings = logger_wide(Workspace(spark, out_dir)), read_table(spark, data_dir, "logger_readings")
+
+    def put(days: DayRange) -> None:
+        table.put(materialise(_readings_by_time(LOGGER.with_own_id(LOGGER.keyed(readings, days)))), days)
+
+    if not table.exists():
+        put(DayRange(end=run.days.start - timedelta(days=1)))
+    known, days = len(table.measures), DayRange(run.days.start, run.days.end)
+    put(days)
+    return table.value_counts(days).withColumn("is_new", F.col("position") > known)
+
+
+def logger_wide(out: Workspace) -> WideTable:
+    return WideTable(out.spark, out.path("logger_wide"), _READING_KEY, "obs_date")
+
+
+def _readings_by_time(readings: DataFrame) -> DataFrame:
+    readings = measured(readings.where(F.col("param") != EXCLUDED_PARAM))
+    greatest = readings.groupBy(*_READING_KEY, "measure").agg(F.max("obs_value").alias("reading"))
+    listed = F.sort_array(F.collect_list(F.struct("measure", "reading")))
+    return greatest.groupBy(*_READING_KEY).agg(listed.alias("readings"))
 
 
 def unified_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
