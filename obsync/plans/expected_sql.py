@@ -149,6 +149,124 @@ _TOUCHED_DAYS = t.union(
 
 SYNC_NEW_LOADS = f"""WITH {t.only_observations("loaded_at < TIMESTAMP '2024-04-01'")} FROM ({_TOUCHED_DAYS})"""
 
+
+def _adds_by_day(source: str, cut_off: str, mark: str = "-infinity") -> str:
+    """The adds of the days that got rows between two times, and how many numbers they hold."""
+    measures = [name for name in t.FIELDS[source] if not name.endswith(("_flag", "_status"))]
+    return f"""(WITH {t.only_observations(f"loaded_at < TIMESTAMP '{cut_off}'")}
+        SELECT station_id, obs_day, count(*) AS n, {t.each("count(@)", measures, " + ")} AS numbers
+        FROM {t.synced(source, t.ANY_DAY)}
+        SEMI JOIN (FROM {t.ROWS_OF[source]} WHERE loaded_at >= TIMESTAMP '{mark}') USING (station_id, obs_day)
+        WHERE op = 'add' GROUP BY ALL)"""
+
+
+DELIVER_LATE_ADDS = t.union(
+    f"""SELECT '{source}' AS source, station_id, obs_day, if(later.n IS NULL, 'backfill', 'new_loads') AS staged_by,
+               coalesce(later.n, earlier.n) AS delivered_rows, coalesce(later.numbers, earlier.numbers) AS value_count,
+               if(later.n IS NULL, 0, coalesce(earlier.n, 0)) AS superseded_rows
+        FROM {_adds_by_day(source, "2024-03-28")} earlier
+        FULL JOIN {_adds_by_day(source, "2024-04-06", "2024-03-28")} later USING (station_id, obs_day)"""
+    for source in t.FIELDS
+)
+
+SYNC_FROM_BUCKETS = t.union(
+    f"""SELECT '{source}' AS source, station_id, obs_day, {t.OP_COUNTS}, min(record_id) AS record_id
+        FROM {t.synced(source)} GROUP BY ALL"""
+    for source in t.FIELDS
+)
+
+SYNC_AND_DELIVER = f"""WITH {t.only_observations("loaded_at < TIMESTAMP '2024-04-01'")} FROM ({SYNC_FROM_BUCKETS})"""
+
+
+def _first_uploads(source: str) -> str:
+    fields = ", ".join(f"{column} AS {field}" for column, field in t.FIELDS[source].items())
+    return f"""{source}_uploads AS MATERIALIZED (WITH {t.only_observations("loaded_at < TIMESTAMP '2024-04-01'")}
+        SELECT station_id, obs_day, {fields} {"" if source == "gauge" else ", true AS published"}
+        FROM {t.synced(source)} WHERE op = 'add')"""
+
+
+def _second_run(source: str) -> str:
+    uploads = [f"FROM {other}_uploads" for other in t.FIELDS if t.RECORDS_OF[other] == t.RECORDS_OF[source]]
+    records = f"({' UNION ALL BY NAME '.join([f'FROM {t.RECORDS_OF[source]}', *uploads])})"
+    rows = f"(FROM {t.DAILY[source]} WHERE obs_day BETWEEN '2024-03-05' AND '2024-04-05' AND {t.listed(source)})"
+    return f"""(WITH {t.only_observations("loaded_at < TIMESTAMP '2024-04-06'")}
+        SELECT station_id, obs_day, op FROM {t.compared(rows, records, t.FIELDS[source])})"""
+
+
+_BOTH_RUNS = t.union(
+    f"""SELECT '{source}' AS source, station_id, obs_day, count(*) FILTER (op = 'first') AS first_adds, {t.OP_COUNTS}
+        FROM ({_second_run(source)} UNION ALL SELECT station_id, obs_day, 'first' FROM {source}_uploads)
+        ANTI JOIN {t.RECORDS_OF[source]} USING (station_id, obs_day) GROUP BY ALL"""
+    for source in t.FIELDS
+)
+
+RESYNC_DELIVERED_DAYS = f"WITH {', '.join(map(_first_uploads, t.FIELDS))} FROM ({_BOTH_RUNS})"
+
+
+def _versions(source: str) -> str:
+    """The distinct cleaned values of each listed station-day, for the source and for the stored side."""
+    sides = {"source": (t.DAILY[source], t.FIELDS[source]), "stored": (t.RECORDS_OF[source], t.FIELDS[source].values())}
+    parts = (
+        f"""SELECT DISTINCT '{side}' AS side, station_id, obs_day,
+                   {", ".join(f"{t.cleaned(name)} AS value_{n}" for n, name in enumerate(names))}
+            FROM {rows} WHERE obs_day IS NOT NULL AND {t.listed(source)}"""
+        for side, (rows, names) in sides.items()
+    )
+    return f"({t.union(parts)})"
+
+
+SUMMARISE_HISTORY = t.union(
+    f"""SELECT '{source}' AS source, side, {t.month()} AS month_start, count(DISTINCT station_id) AS stations,
+               count(DISTINCT (station_id, obs_day)) AS station_days
+        FROM {_versions(source)} GROUP BY ALL"""
+    for source in t.FIELDS
+)
+
+_PLACED_VERSIONS = t.union(
+    f"""SELECT '{source}' AS source, station_id, obs_day, if(count(*) = 2, 'both', min(side)) AS place
+        FROM {_versions(source)} GROUP BY station_id, obs_day, {", ".join(f"value_{n}" for n in range(len(fields)))}"""
+    for source, fields in t.FIELDS.items()
+)
+
+DIFF_HISTORY_BOTH_WAYS = f"""
+SELECT source, station_id, obs_day,
+       CASE WHEN bool_and(place = 'source') THEN 'not_stored' WHEN bool_and(place = 'stored') THEN 'not_in_source'
+            ELSE 'differs' END AS finding,
+       count(*) FILTER (place = 'source') AS source_only, count(*) FILTER (place = 'stored') AS stored_only,
+       count(*) FILTER (place = 'both') AS on_both
+FROM ({_PLACED_VERSIONS}) GROUP BY source, station_id, obs_day HAVING source_only + stored_only > 0"""
+
+BACKFILL_DIFFERING_DAYS = f"SELECT * EXCLUDE (unchanged) FROM ({BACKFILL_ALL_HISTORY}) WHERE adds + updates > 0"
+
+CLUSTER_TABLES = t.union(
+    f"""SELECT '{name}' AS table_name, count(*) AS row_count, min(station_id) AS first_station,
+               max(station_id) AS last_station, {t.DAY_SPAN} FROM {rows}"""
+    for name, rows in {
+        **t.OBSERVED,
+        **t.STORED,
+        "stored_stations": "(SELECT *, NULL::DATE AS obs_day FROM stored_stations)",
+    }.items()
+)
+
+_STORED_DAYS = t.union(
+    f"""SELECT station_id, '{kind}' AS monitoring_type, obs_day, count(*) AS record_count, min(id) AS record_id
+        FROM {records} WHERE obs_day {t.NIGHTLY} AND station_id IS NOT NULL GROUP BY ALL"""
+    for kind, records in [("SURFACE_WATER", t.WATER_RECORDS), ("CLIMATE", t.CLIMATE_RECORDS)]
+)
+
+LOOK_UP_STORED_RECORDS = f"""
+SELECT days.*, id AS station_record_id, monitoring_status
+FROM ({_STORED_DAYS}) days
+LEFT JOIN (FROM stored_stations {t.first_by("station_id, monitoring_type", "id")})
+USING (station_id, monitoring_type)"""
+
+EXTEND_LOGGER_WIDE = f"""
+SELECT measure, row_number() OVER (ORDER BY is_new, measure)::INT AS position, value_count, is_new
+FROM (SELECT measure, min(obs_day) {t.NIGHTLY} AS is_new,
+             count(DISTINCT (station_id, station_name, obs_date))
+                 FILTER (reading IS NOT NULL AND obs_day {t.NIGHTLY}) AS value_count
+      FROM {t.READINGS} WHERE param <> 'Air Temperature' AND obs_day <= DATE '2024-03-31' GROUP BY measure)"""
+
 PLAN_BACKFILL_RANGES = f"""
 SELECT source, station_id, min(obs_day) AS start_day, max(obs_day) AS end_day, {t.ADDS_AND_UPDATES}
 FROM (SELECT *, obs_day - (dense_rank() OVER (PARTITION BY source, station_id ORDER BY obs_day))::INT AS island
