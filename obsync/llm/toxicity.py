@@ -1,23 +1,23 @@
 """A toxicity classifier: logistic regression on hashed word n-grams and skip-grams, fitted by FTRL-proximal.
 
 FTRL (McMahan et al., KDD 2013) gives every feature its own learning rate, and its L1 term holds nearly all weights at
-exactly zero. Tasks fit shards of the examples side by side and their weights are averaged. What remains is a few
-hundred weights, which are broadcast, so scoring a corpus is a scan without a shuffle.
+exactly zero. Tasks turn a bounded sample of labelled texts into short lists of features, and one learner goes through
+those in a fixed order. Averaging several learners would dilute each rare insult that only some of them have met. What
+remains is a few hundred weights, which are broadcast, so scoring a corpus is a scan without a shuffle.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsync.llm.batches import by_bytes, text_function, utf8
 from obsync.llm.words import AT_PUNCTUATION, Words, gram_hashes, scramble
-from obsync.sinks.scratch import in_few_files, materialise, materialise_measured
+from obsync.sinks.scratch import materialise
 
 # The features, as distances back from a word: unigrams, bigrams, bigrams that skip a word, and trigrams.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 1, 2))
@@ -28,16 +28,17 @@ _VALUES = np.array([1.0, 0.5, 0.5, 0.5])
 # A feature is 30 bits of a hash followed by the two bits of its kind. Every text has feature 0, the intercept.
 _KIND = 3
 _INTERCEPT = 0
-_SCREEN_BITS = 18
+_SCREEN_BITS = 22
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """How a model is fitted.
 
-    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their ids and read in full. They
-    are dealt into shards of about ``shard_bytes``. A shard ignores features that fewer than ``min_examples`` of its
-    texts have. ``l1`` and ``l2`` are per epoch. A fit that leaves more than ``max_weights`` is refused, not broadcast.
+    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their ids and read in full. Of the
+    features that at least ``min_examples`` toxic ones have, the ``max_features`` most common can get a weight, so no
+    harmless word that is unknown in toxic texts can excuse an insult. The sample ends early if its examples together
+    have more than ``max_entries`` such features, which bounds the learner's memory. ``l1`` and ``l2`` are per epoch.
     """
 
     alpha: float = 0.5
@@ -47,47 +48,28 @@ class Ftrl:
     epochs: int = 10
     min_examples: int = 3
     max_examples: int = 40_000
-    shard_bytes: int = 12 << 20
-    max_weights: int = 2_000_000
-
-    def fit_shard(self, examples: pa.Table) -> pa.Table:
-        """``feature`` and ``weight`` where that is not zero, after going through the examples one by one."""
-        features, rows = self._frequent_features(examples)
-        values, labels = _VALUES[features & _KIND], examples["label"].to_pylist()
-        in_order = [(rows[at], labels[at]) for at in np.argsort(examples["order"])]
+    max_entries: int = 50_000_000
+    max_features: int = 1_000_000
+
+    def learn(self, features: np.ndarray, examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
+        """The weights of the features after going through the examples: the indices of each one's, and its label."""
+        values = _VALUES[features & _KIND]
         z, root_n = np.zeros(len(features)), np.zeros(len(features))
         for epoch in range(1, self.epochs + 1):
-            for row, label in in_order:
+            for indices, label in examples:
+                row = indices.astype(np.intp)
                 x, old_z, old_root = values[row], z[row], root_n[row]
                 weights = self._weights(old_z, old_root, epoch)
                 gradient = (_logistic(weights @ x) - label) * x
                 root_n[row] = new_root = np.sqrt(old_root * old_root + gradient * gradient)
                 z[row] = old_z + gradient - (new_root - old_root) * (weights / self.alpha)
-        weights = self._weights(z, root_n, self.epochs) * values
-        return pa.table({"feature": features[weights != 0].astype(np.int64), "weight": weights[weights != 0]})
+        return self._weights(z, root_n, self.epochs) * values
 
     def _weights(self, z: np.ndarray, root_n: np.ndarray, epoch: int) -> np.ndarray:
         l1 = self.l1 * epoch
         shrunk = np.minimum(np.maximum(z, -l1), l1) - z
         return shrunk * self.alpha / (root_n + (self.beta + self.alpha * self.l2 * epoch))
 
-    def _frequent_features(self, examples: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The features to learn, and for each example the indices of those that it has."""
-        rows = []
-        for batch in by_bytes(examples.to_batches()):
-            words = Words(batch["text"].to_pylist(), AT_PUNCTUATION)
-            pairs = _distinct_pairs(words.counts, *_features(words, keep=None))
-            rows += np.split(pairs.astype(np.uint32), np.searchsorted(pairs, np.arange(1, len(batch)) << 32))
-        frequent = [np.uint32([_INTERCEPT])]
-        for kind in range(len(GRAMS)):
-            found = np.concatenate([row[row & _KIND == kind] for row in rows])
-            found.sort()
-            later = found[self.min_examples - 1 :]
-            frequent.append(np.unique(later[later == found[: len(later)]]))
-        features = np.unique(np.concatenate(frequent))
-        places = (np.searchsorted(features, row) for row in rows)
-        return features, [at[features.take(at, mode="clip") == row] for at, row in zip(places, rows, strict=True)]
-
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
@@ -101,41 +83,48 @@ class ToxicityModel:
         """Learn from the texts of ``docs`` which ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
         Null ids and labels are ignored, and a document that is labelled both ways counts as toxic. Repeated documents
-        are repeated examples. Without any example, every text scores 0.5.
+        are repeated examples. The order and partitions of the rows play no part. Without any example, every text
+        scores 0.5.
         """
         labels = labels.where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
         labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
         sample = labels.orderBy(F.xxhash64("doc_id")).limit(ftrl.max_examples)
-        examples = docs.select("doc_id", utf8()).join(F.broadcast(materialise(sample)), "doc_id")
-        examples = examples.select("text", "label", F.xxhash64("doc_id", "text").alias("order"))
-        examples, size = materialise_measured(examples, F.sum(F.octet_length("text")))
-        shards = max(1, ceil(size / ftrl.shard_bytes))
+        examples = materialise(docs.select("doc_id", "text").join(F.broadcast(materialise(sample)), "doc_id"))
+        features = _common_features(examples.where("label = 1"), ftrl)
+        shared = docs.sparkSession.sparkContext.broadcast(features)
+
+        indices = text_function(lambda batches: _indices_among(shared.value, batches), "array<int>", "text")
+        rows = materialise(examples.select(F.xxhash64("doc_id").alias("order"), "label", indices.alias("indices")))
+        rows = rows.withColumn("tie", F.xxhash64("indices"))
+        # Only the ids of the sample meet in this window.
+        sizes = rows.groupBy("order").agg(F.sum(F.size("indices")).alias("size"))
+        sizes = sizes.withColumn("before", F.sum("size").over(Window.orderBy("order")) - F.col("size"))
+        last = sizes.where(F.col("before") < ftrl.max_entries).agg(F.max("order")).scalar()
 
-        def fit_shard(shard: pa.Table) -> pa.Table:
-            return ftrl.fit_shard(shard)
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights = ftrl.learn(shared.value, _in_order(batches))
+            yield pa.record_batch({"feature": shared.value[weights != 0], "weight": weights[weights != 0]})
 
-        dealt = examples.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
-        dealt = dealt.repartitionById(shards, "shard")
-        fits = dealt.groupBy("shard").applyInArrow(fit_shard, "feature long, weight double")
-        mean = fits.groupBy("feature").agg(F.round(F.sum("weight") / shards, 6).alias("weight"))
-        return cls.from_frame(materialise(in_few_files(mean)), ftrl.max_weights)
+        weights = rows.where(F.col("order") <= last).coalesce(1).mapInArrow(learn, "feature long, weight double")
+        return cls.from_frame(materialise(weights), ftrl.max_features + 1)
 
     @classmethod
-    def from_frame(cls, weights: DataFrame, max_weights: int = Ftrl.max_weights) -> "ToxicityModel":
-        """The model with these rows of ``feature`` and ``weight``."""
+    def from_frame(cls, weights: DataFrame, max_weights: int = Ftrl.max_features + 1) -> "ToxicityModel":
+        """The model with these rows of ``feature`` and ``weight``. More than a fit can give are not broadcast."""
         if (count := weights.count()) > max_weights:
-            raise ValueError(f"{count} weights are more than the {max_weights} that may be broadcast; raise l1")
+            raise ValueError(f"{count} weights are more than the {max_weights} that may be broadcast")
         rows = weights.toArrow().sort_by("feature")
-        return cls(rows["feature"].to_numpy().astype(np.uint32), rows["weight"].to_numpy())
+        return cls(rows["feature"].to_numpy(), rows["weight"].to_numpy())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The rows to store for ``from_frame``."""
-        return spark.createDataFrame(pa.table({"feature": self.features.astype(np.int64), "weight": self.weights}))
+        return spark.createDataFrame(pa.table({"feature": self.features, "weight": self.weights}))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs`` with the probability that its whole text is toxic, as ``score``.
 
-        A null or empty text scores by the intercept alone. Ids play no part, and a column ``score`` is replaced.
+        A null or empty text scores by the intercept alone. Ids play no part, and a column ``score`` is replaced. A
+        text is scored whole, in about thirty times its size of memory. No rows give no rows.
         """
         return docs.withColumn("score", self._probability(docs.sparkSession))
 
@@ -149,15 +138,48 @@ class ToxicityModel:
 
     def probabilities(self, batches: Iterator[list[bytes]]) -> Iterator[pa.Array]:
         """The scores of batches of texts."""
-        # Few features have a weight, and most of the others are ruled out by their first bits.
-        screen = np.zeros(1 << _SCREEN_BITS, bool)
-        screen[self.features >> (32 - _SCREEN_BITS)] = True
-        features, weights = np.append(self.features, 1 << 32), np.append(self.weights, 0.0)
-        for texts in batches:
-            words = Words(texts, AT_PUNCTUATION)
-            pairs = _distinct_pairs(words.counts, *_features(words, screen))
-            at = np.searchsorted(features, pairs & 0xFFFFFFFF)
-            yield pa.array(_logistic(np.bincount(pairs >> 32, weights[at] * (features[at] == pairs & 0xFFFFFFFF))))
+        for lists in _indices_among(self.features, batches):
+            margins = np.bincount(lists.value_parent_indices(), self.weights[lists.values], len(lists))
+            yield pa.array(_logistic(margins), pa.float64())
+
+
+def _common_features(toxic: DataFrame, ftrl: Ftrl) -> np.ndarray:
+    """The features to learn, in ascending order, counted over all the toxic examples."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, 1 << 20):
+            words = Words(batch["text"].to_pylist(), AT_PUNCTUATION)
+            found = _distinct_pairs(words.counts, *_features(words, keep=None)) & 0xFFFFFFFF
+            yield pa.record_batch([*np.unique(found, return_counts=True)], ["feature", "examples"])
+
+    counts = toxic.select(utf8()).mapInArrow(count, "feature long, examples long").groupBy("feature")
+    common = counts.agg(F.sum("examples").alias("examples")).where(F.col("examples") >= ftrl.min_examples)
+    chosen = common.orderBy(F.desc("examples"), "feature").limit(ftrl.max_features).select("feature")
+    return np.union1d(chosen.toArrow()["feature"].to_numpy(), [_INTERCEPT])
+
+
+def _indices_among(features: np.ndarray, batches: Iterator[list[bytes]]) -> Iterator[pa.ListArray]:
+    """For each text, which of some ascending features it has."""
+    # Most features of a text are not among them, and are ruled out by their first bits.
+    screen = np.zeros(1 << _SCREEN_BITS, bool)
+    screen[features >> (32 - _SCREEN_BITS)] = True
+    with_end = np.append(features, 1 << 32)
+    for texts in batches:
+        words = Words(texts, AT_PUNCTUATION)
+        pairs = _distinct_pairs(words.counts, *_features(words, screen))
+        at = np.searchsorted(with_end, pairs & 0xFFFFFFFF)
+        is_among = with_end[at] == pairs & 0xFFFFFFFF
+        offsets = np.searchsorted(pairs[is_among], np.arange(len(texts) + 1) << 32)
+        yield pa.ListArray.from_arrays(offsets.astype(np.int32), at[is_among].astype(np.int32))
+
+
+def _in_order(batches: Iterator[pa.RecordBatch]) -> list[tuple[np.ndarray, int]]:
+    examples = []
+    for batch in batches:
+        places = zip(batch["order"].to_pylist(), batch["tie"].to_pylist(), strict=True)
+        lists = (indices.values.to_numpy() for indices in batch["indices"])
+        examples += zip(places, lists, batch["label"].to_pylist(), strict=True)
+    return [example[1:] for example in sorted(examples, key=lambda example: example[0])]
 
 
 def _features(words: Words, keep: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:

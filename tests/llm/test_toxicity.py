@@ -1,10 +1,13 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from obsync.llm.toxicity import Ftrl, ToxicityModel
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, terms_of
 from tests.support import rows_of
 
 VOCABULARY = prose("harmless", 3000)
@@ -25,7 +28,7 @@ def example(n: int) -> str:
 def model(spark) -> ToxicityModel:
     docs = documents(spark, [*enumerate([*map(example, range(800)), *ODD_TEXTS]), (1, example(1)), (None, "a")])
     labels = [*((n, int(n % 4 == 0 and n < 800)) for n in range(900)), (0, 0), (1, None), (None, 1)]
-    return ToxicityModel.fit(docs, documents(spark, labels, LABELS), Ftrl(shard_bytes=350_000))
+    return ToxicityModel.fit(docs, documents(spark, labels, LABELS))
 
 
 def test_words_pairs_and_skipped_pairs_are_learned_by_a_sparse_model(spark, model):
@@ -41,6 +44,49 @@ def test_odd_texts_stay_and_an_insult_at_the_end_of_a_long_one_counts(spark, mod
     assert [n for (n,) in rows_of(kept, "doc_id")] == [None, None, *range(len(ODD_TEXTS))]
 
 
+def features_by_hand(text: str) -> dict[tuple, float]:
+    words = terms_of(text)
+    found = {("intercept",): 1.0} | {("stem", word.encode()[:size]): 1.0 for word in words for size in (4, 6, 8)}
+    for distances, value in [((0,), 1.0), ((0, 1), 0.5), ((0, 2), 0.5), ((0, 1, 2), 0.5)]:
+        for at in range(len(words)):
+            found[distances, *(words[at - back] if at >= back else None for back in distances)] = value
+    return found
+
+
+def test_the_scores_are_those_of_a_plain_ftrl_on_dictionaries_whatever_the_layout(spark):
+    ids = sorted(range(240), key=lambda n: (xxh64_intdigest(n.to_bytes(8, "little"), 42) + 2**63) % 2**64)
+    examples = [(features_by_hand(example(n)), n % 4 == 0) for n in ids]
+    in_toxic, z, n = Counter(name for own, label in examples if label for name in own), Counter(), Counter()
+
+    def weight(name: tuple, epoch: int) -> float:
+        return -math.copysign(max(abs(z[name]) - epoch, 0), z[name]) / ((1 + math.sqrt(n[name])) / 0.5 + 0.05 * epoch)
+
+    def probability(own: dict, epoch: int) -> float:
+        return 1 / (1 + math.exp(-sum(weight(name, epoch) * value for name, value in own.items())))
+
+    for epoch in range(1, 11):
+        for own, label in examples:
+            error = probability(own, epoch) - label
+            for name, gradient in ((name, error * value) for name, value in own.items() if in_toxic[name] >= 3):
+                sigma = (math.sqrt(n[name] + gradient**2) - math.sqrt(n[name])) / 0.5
+                z[name] += gradient - sigma * weight(name, epoch)
+                n[name] += gradient**2
+
+    docs = documents(spark, [(at, example(at)) for at in range(300)])
+    labels = documents(spark, [(at, int(at % 4 == 0)) for at in ids], LABELS)
+    expected = [probability(features_by_hand(example(at)), 10) for at in range(300)]
+    for layout in (docs, docs.repartition(30)):
+        scores = rows_of(ToxicityModel.fit(layout, labels).score(docs), "doc_id", "score")
+        assert [score for _, score in scores] == pytest.approx(expected, abs=1e-9)
+
+
+def test_the_bounds_shorten_the_sample_and_the_list_of_features_and_never_fail_a_fit(spark):
+    docs = documents(spark, [(n, "zorg" if n % 2 else "fine") for n in range(200)])
+    labels = documents(spark, [(n, n % 2) for n in range(200)], LABELS)
+    whole, short = (ToxicityModel.fit(docs, labels, Ftrl(max_features=2, max_entries=limit)) for limit in (300, 30))
+    assert len(whole.weights) == 2 and 0 < short.weights[-1] < whole.weights[-1]
+
+
 def test_a_model_that_is_too_large_is_refused(spark, model):
     with pytest.raises(ValueError, match="may be broadcast"):
         ToxicityModel.from_frame(model.to_frame(spark), max_weights=1)
