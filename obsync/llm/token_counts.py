@@ -1,28 +1,31 @@
 """Counting the tokens of whole texts, exactly as the tokenizer's own library would.
 
 Texts reach the tokenizer in batches of even size in bytes, and only lengths come back. They are first split at safe
-boundaries, across which no token can reach. A long text then costs no more memory than many short ones, and the pieces
-that recur, which is most of them, are encoded once per task.
+boundaries, across which no token can reach. Single spaces give short pieces, and those that recur, which is most of
+them, are encoded once per task. A piece that is still long is cut between characters that no token has side by side, as
+at line breaks and punctuation. The tokenizer thus never holds much text, unless that has no such place at all.
 """
 
 import os
 import re
 from collections.abc import Iterator
-from functools import partial
-from itertools import batched
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from obsync.llm.batches import text_function
+from obsync.llm.batches import runs_of, text_function
 
 _SPACE = ord(" ")
-_PIECES_PER_CALL = 4096
+# A tokenizer takes several hundred bytes per character, so it gets about this many at a time.
+CHARACTERS_PER_CALL = 1 << 16
+_PIECE_OVERHEAD = 8
+# What is looked at on either side of a cut.
+_CONTEXT = 256
 # What a task remembers, at most about 100 MB.
 _REMEMBERED_PIECES = 750_000
 _REMEMBERED_PIECE_BYTES = 48
@@ -40,14 +43,22 @@ class Encoder:
     """A tokenizer file's own library: ``tokenizers`` for .json and ``sentencepiece`` for .model."""
 
     def __init__(self, file_name: str, content: bytes) -> None:
+        self._spell = lambda character: character.replace(" ", "▁")
         if file_name.endswith(".json"):
+            from tokenizers import Tokenizer, pre_tokenizers
+
             tokenizer = Tokenizer.from_buffer(content)
+            if "ByteLevel" in repr(tokenizer.pre_tokenizer):
+                as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+                self._spell = lambda character: as_bytes.pre_tokenize_str(character)[0][0]
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             self._entries = lambda: ((entry, [token]) for entry, token in tokenizer.get_vocab().items())
             self._decode = partial(tokenizer.decode, skip_special_tokens=False)
         elif file_name.endswith(".model"):
+            from sentencepiece import SentencePieceProcessor
+
             processor = SentencePieceProcessor(model_proto=content)
             self._encode = lambda texts: processor.encode(texts, num_threads=1)
             self._entries = lambda: ((processor.id_to_piece(token), [token]) for token in range(len(processor)))
@@ -55,8 +66,51 @@ class Encoder:
         else:
             raise ValueError(f"a tokenizer is a .json or a .model file, not {file_name}")
 
-    def lengths(self, texts: list[str]) -> list[int]:
-        return [len(tokens) for some in batched(texts, _PIECES_PER_CALL) for tokens in self._encode(list(some))]
+    def lengths(self, texts: list[str], limit: int = CHARACTERS_PER_CALL) -> list[int]:
+        """The number of tokens of each text, from calls of about ``limit`` characters."""
+        sizes, lengths = np.fromiter(map(len, texts), np.int64, len(texts)), []
+        for run in runs_of(sizes + _PIECE_OVERHEAD, limit):
+            *short, last = texts[run]
+            if len(last) <= limit:
+                lengths += map(len, self._encode([*short, last]))
+            else:
+                lengths += [*map(len, self._encode(short)), self._length_in_parts(last, limit)]
+        return lengths
+
+    def cuts(self, text: str, step: int) -> Iterator[int]:
+        """Places at least ``step`` apart that no token can span, and where the text after changes no token before."""
+        at, unsafe = step, set()
+        while at < len(text):
+            pair = text[at - 1 : at + 1]
+            if pair not in unsafe and self._can_cut(text[max(0, at - _CONTEXT) : at], text[at : at + _CONTEXT]):
+                yield at
+                at, unsafe = at + step, set()
+            else:
+                unsafe.add(pair)
+                at += 1
+
+    def _can_cut(self, before: str, after: str) -> bool:
+        # How whitespace and digits are grouped can depend on where their run began.
+        if before[-1].isspace() or (before[-1] + after[0]).isnumeric():
+            return False
+        if (self._spell(before[-1])[-1], self._spell(after[0])[0]) in self._neighbours:
+            return False
+        alone = self._ids([before])
+        return self._ids([before + after])[: len(alone)] == alone
+
+    def _length_in_parts(self, text: str, step: int) -> int:
+        """A part is counted after the end of the one before it, as tokenizers treat the start of a text specially."""
+        length = 0
+        for start, end in pairwise([0, *self.cuts(text, step), len(text)]):
+            before = text[max(0, start - _CONTEXT) : start]
+            with_part, without = self._encode([before + text[start:end], before])
+            length += len(with_part) - len(without)
+        return length
+
+    @cached_property
+    def _neighbours(self) -> set[tuple[str, str]]:
+        """The symbols that follow each other in some token."""
+        return {pair for entry, _ in self._entries() for pair in pairwise(entry)}
 
     def space_to_keep(self) -> bytes | None:
         """What stays of the space at a boundary: itself, or nothing if the tokenizer puts one before every text.
@@ -78,8 +132,10 @@ class Encoder:
 def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = 4 << 20) -> DataFrame:
     """Every row of ``docs`` with ``n_bytes`` and ``n_tokens`` of its whole text, which replace columns of those names.
 
-    No special tokens are added, and nothing is truncated or padded. Null counts as empty, and ids play no part. The
-    file is read where the job starts and is broadcast; a bare name is looked up in the folder ``$TOKENIZER_DIR``.
+    No special tokens are added, and nothing is truncated or padded. Null counts as empty, and ids play no part. A very
+    long text takes about twenty times its size of memory. No rows give no rows.
+
+    The file is read where the job starts and is broadcast; a bare name is looked up in the folder ``$TOKENIZER_DIR``.
     """
     path = Path(tokenizer_file)
     if path.name == tokenizer_file:

@@ -4,10 +4,13 @@ from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from obsync.llm.queries import token_counts
 from obsync.llm.token_counts import Encoder, count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import rows_of
@@ -49,5 +52,23 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts_and_never_truncate
     assert rows_of(count_tokens(documents(spark, [(1, text)]), str(path)), "n_tokens") == [(library_count(path)(text),)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_long_texts_without_spaces_are_cut_often_and_count_the_same(name):
+    dice, path = random.Random(name), tokenizer_file(name)
+    encoder, count = Encoder(name, path.read_bytes()), library_count(path)
+    alphabets = ["山川水火木金日月" * 4 + "\n", "山川水火，。", "abcXYZ019+/=", '{"a":1,}\t\n', PIECES]
+    texts = ["".join(dice.choices(alphabet, k=20_000)) for alphabet in alphabets]
+    assert all(len([*encoder.cuts(text, 100)]) > 100 for text in texts)
+    texts += ["x" * 5000, " " * 5000, "1" * 5000, "ab" * 2500, "a\n" * 2500, "字" * 5000, "", "short"]
+    assert encoder.lengths(texts, limit=100) == [*map(count, texts)]
+
+
+def test_a_document_is_over_the_limit_from_its_513th_token(spark, tmp_path):
+    texts = pa.table({"doc_id": [1, 2, 3], "text": [" a" * 512, " a" * 513, None]})
+    pq.write_table(texts, tmp_path / "documents.parquet")
+    counted = rows_of(token_counts(spark, str(tmp_path)))
+    assert counted == [(1, 1024, 512, False), (2, 1026, 513, True), (3, 0, 0, False)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert count_tokens(documents(spark, []), "piece_bpe_32k.model").collect() == []
