@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsync.llm.joins import lookup_side
+from obsync.llm.joins import join_few
 from obsync.llm.phrase_index import PhraseIndex
 
 
@@ -13,7 +13,7 @@ def measure_contamination(index: PhraseIndex, items: DataFrame, window: int = 10
     A word is hit if it is in an occurrence of ``window`` consecutive words of an item (``item_id``, ``text``), or of a
     whole shorter item. ``item_ids`` lists those items once each, in order; one without an id hits but is not listed.
     Null texts have no words. Rows with a null or repeated ``doc_id`` are each measured on their own. Without items
-    nothing is contaminated.
+    nothing is contaminated, and an empty index gives no rows.
     """
     spans = index.search(items, window, slop)
     before = Window.partitionBy("row_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -36,5 +36,4 @@ def measure_contamination(index: PhraseIndex, items: DataFrame, window: int = 10
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The rows of ``docs`` in which no word is hit. Rows that share an id, even null, stay or go together."""
     hit = PhraseIndex.build(docs).search(items, window, slop).select("doc_id").distinct()
-    hit = lookup_side(hit)
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    return join_few(docs, hit, "anti")

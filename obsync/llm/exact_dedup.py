@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from obsync.llm.batches import by_bytes, utf8
-from obsync.llm.joins import attach, lookup_side, summarise
+from obsync.llm.joins import attach, join_few, summarise
 from obsync.llm.words import ODD, WHITESPACE, owners, positions
 from obsync.sinks.scratch import materialise
 
@@ -56,7 +56,8 @@ def find_exact_copies(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFram
 
     Texts are equal if they are identical without ASCII whitespace; the digest is of that form. Null counts as empty,
     and all empty texts are one group. Of a group, the longest original text stays, then the smallest id, null last.
-    Repeated rows all count in ``group_size``, and are kept or dropped together. No rows give no rows.
+    Repeated rows all count in ``group_size``, and are kept or dropped together. A long text is chunked in one task,
+    which needs a few times its size of memory. No rows give no rows.
     """
     recipes = chunk_recipes(docs, chunker)
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id"))["doc_id"]
@@ -75,8 +76,7 @@ def find_exact_copies(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFram
 def drop_exact_copies(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """The rows of ``docs`` without the ids that ``find_exact_copies`` drops. Rows without an id stay."""
     dropped = find_exact_copies(docs, chunker).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
-    dropped = lookup_side(dropped.select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return join_few(docs, dropped.select("doc_id").dropna(), "anti")
 
 
 def chunk_recipes(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
@@ -86,8 +86,8 @@ def chunk_recipes(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
 
     outlines = drafts.select("doc_id", F.xxhash64("fingerprints").alias("outline"))
     repeated = summarise(outlines, ["outline"], F.count("*").alias("rows")).where("rows > 1")
-    suspects = lookup_side(attach(outlines, repeated, ["outline"]).select(F.col("doc_id").alias("suspect")))
-    chunks = _chunks(texts.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi"), chunker)
+    suspects = attach(outlines, repeated, ["outline"]).select("doc_id")
+    chunks = _chunks(join_few(texts, suspects, "semi"), chunker)
 
     # The one shuffle of chunk contents, to which each task sends a chunk once however many documents have it.
     contents = chunks.select("fingerprint", "chunk").distinct().groupBy("fingerprint").count()

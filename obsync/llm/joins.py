@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from obsync.sinks.scratch import in_few_files, materialise_measured
+from obsync.operators.bloom import SCREEN_KEYS, might_be_among
+from obsync.operators.keyed import lookup, union_all
+from obsync.sinks.scratch import in_few_files, materialise
 
 # The session setting that bounds what ``lookup_side`` broadcasts, in bytes, and its default.
 BROADCAST_BYTES = "spark.obsync.llm.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 32
+# With more keys than this, a screen lets over half of all other rows through.
+_USEFUL_SCREEN_KEYS = 4 * SCREEN_KEYS
 
 SALTS = "salts"
 _SALT_COUNT = 64
@@ -42,12 +47,46 @@ def lookup_side(rows: DataFrame, variable_bytes: Column | None = None) -> DataFr
     They are measured, and broadcast if they fit ``BROADCAST_BYTES``, so that the texts stay where they are. Beyond
     that the join shuffles the texts, once. ``variable_bytes`` is the size of a row's strings and arrays.
     """
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    rows, _, fits = _measured(rows, variable_bytes)
+    return rows.hint("broadcast" if fits else "merge")
+
+
+def join_few(
+    docs: DataFrame,
+    decisions: DataFrame,
+    how: str,
+    keys: Sequence[str] = ("doc_id",),
+    variable_bytes: Column | None = None,
+) -> DataFrame:
+    """Join texts with decisions that concern few of them: 'inner', 'semi', 'left' or 'anti'. Null matches null.
+
+    Decisions are broadcast as by ``lookup_side``. Beyond that, a Bloom filter of bounded size picks out the texts that
+    may have one, and only those are shuffled. The others, where they belong in the result, come from a second scan.
+    """
+    decisions, count, fits = _measured(decisions, variable_bytes)
+    if fits:
+        return lookup(docs, decisions.hint("broadcast"), keys, how)
+    if count > _USEFUL_SCREEN_KEYS:
+        return lookup(docs, decisions.hint("merge"), keys, how)
+    may_match = might_be_among(decisions.select(_hashable(decisions, keys)), count, _hashable(docs, keys))
+    joined = lookup(docs.where(may_match), decisions.hint("merge"), keys, how)
+    return joined if how in ("inner", "semi") else union_all([joined, docs.where(~may_match)])
+
+
+def _measured(rows: DataFrame, variable_bytes: Column | None) -> tuple[DataFrame, int, bool]:
+    """The rows as stored, their number, and whether they may be broadcast."""
+    row_bytes, seen = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)), Observation()
     if variable_bytes is not None:
         row_bytes += F.coalesce(variable_bytes, F.lit(0))
-    rows, size = materialise_measured(in_few_files(rows), F.sum(row_bytes))
+    rows = materialise(in_few_files(rows).observe(seen, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return rows.hint("broadcast" if size <= limit else "merge")
+    return rows, seen.get["rows"], (seen.get["bytes"] or 0) <= limit
+
+
+def _hashable(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys, with whole numbers of any width as 64 bits, since each width has a hash of its own."""
+    is_whole = {field.name: isinstance(field.dataType, IntegralType) for field in rows.schema}
+    return [F.col(key).cast("long") if is_whole[key] else F.col(key) for key in keys]
 
 
 def _salt(column: str) -> Column:

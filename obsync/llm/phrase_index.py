@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.llm.batches import by_bytes, runs_of, utf8
+from obsync.llm.joins import join_few
 from obsync.llm.words import AT_PUNCTUATION, Words, owners, positions
 from obsync.sinks.scratch import in_few_files, materialise, scratch_folder
 from obsync.sinks.tables import Table
@@ -40,7 +41,10 @@ class PhraseIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = 4 << 20) -> "PhraseIndex":
-        """Index every word of every text, in ``path`` or else in the shared checkpoint folder."""
+        """Index every word of every text, in ``path`` or else in the shared checkpoint folder.
+
+        A text is never divided between segments, and inverting it takes about twenty times its size of memory.
+        """
         spark = docs.sparkSession
         path = path or scratch_folder(spark)
 
@@ -66,30 +70,42 @@ class PhraseIndex:
         one item that overlap are one row. An item without words occurs nowhere.
 
         Items are searched in blocks of about ``block_bytes`` of text, which bounds what is collected and broadcast.
+        The index is scanned once: several blocks share an extract of the lists of all their terms.
         """
         items = items.select("item_id", utf8())
         (size,) = items.agg(F.sum(F.octet_length("text") + 16)).first()
         blocks = max(1, ceil((size or 0) / block_bytes))
+        index = self._rows if blocks == 1 else self._extract(items)
         block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        found = [self._search_block(items.where(block_of_item == block), window, slop) for block in range(blocks)]
+        found = [self._search_block(index, items.where(block_of_item == at), window, slop) for at in range(blocks)]
         return reduce(DataFrame.union, found)
 
-    def _search_block(self, items: DataFrame, window: int | None, slop: int) -> DataFrame:
+    def _extract(self, items: DataFrame) -> DataFrame:
+        def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in by_bytes(batches):
+                terms = Words(batch["text"].to_pylist(), AT_PUNCTUATION).numbered()[1]
+                yield pa.record_batch({"term": pa.concat_arrays([pa.array([b""]), terms])})
+
+        wanted = items.mapInArrow(list_terms, "term binary").distinct()
+        return materialise(join_few(self._rows, wanted, "semi", ["term"], F.octet_length("term")))
+
+    def _search_block(self, index: DataFrame, items: DataFrame, window: int | None, slop: int) -> DataFrame:
         spark, block = self._spark, items.distinct().toArrow()
         words = Words(block["text"].to_pylist(), AT_PUNCTUATION)
         term_ids, terms = words.numbered()
         queries = spark.sparkContext.broadcast(_Queries(len(terms), list(_phrases(term_ids, words.counts, window))))
 
         wanted = {"term": pa.concat_arrays([pa.array([b""]), terms]), "term_id": np.arange(-1, len(terms))}
-        lists = self._rows.join(F.broadcast(spark.createDataFrame(pa.table(wanted))), "term").drop("term")
+        lists = index.join(F.broadcast(spark.createDataFrame(pa.table(wanted))), "term").drop("term")
 
         def search(segment: pa.Table) -> pa.Table:
             return _Segment(segment, queries.value.term_count).search(queries.value.phrases, slop)
 
-        matches = materialise(in_few_files(lists.groupBy("segment").applyInArrow(search, _MATCHES)))
-        queries.unpersist()
         names = spark.createDataFrame(pa.table({"item": np.arange(len(block)), "item_id": block["item_id"]}))
-        return matches.join(F.broadcast(names), "item").select("row_id", "doc_id", "item_id", "start", "end")
+        matches = lists.groupBy("segment").applyInArrow(search, _MATCHES).join(F.broadcast(names), "item")
+        matches = materialise(in_few_files(matches.select("row_id", "doc_id", "item_id", "start", "end")))
+        queries.destroy()
+        return matches
 
 
 def _invert(segment: pa.RecordBatch) -> list[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from obsync.llm.batches import by_bytes, utf8
-from obsync.llm.joins import attach, lookup_side, summarise
+from obsync.llm.joins import attach, join_few, summarise
 from obsync.llm.warc_records import BrokenArchive, Record, format_record, parse_records
 from obsync.sinks.files import Files
 from obsync.sinks.scratch import materialise
@@ -60,12 +60,13 @@ def write_archives(
     The payload is the html in UTF-8, empty for null. Of equal payloads of at least ``min_revisit_bytes``, the smallest
     page id is the response and the other ids revisit it. A row without an id is a response that nothing refers to, and
     repeated rows give repeated records. A missing URL becomes ``about:blank``; spaces and control characters in one
-    are percent-encoded. ``captured_at`` is in UTC. Writing again replaces the manifest, and deletes nothing.
+    are percent-encoded. ``captured_at`` is in UTC. Writing again replaces the manifest, and deletes nothing. A record
+    is built whole, in a few times its size of memory. No rows give an empty manifest.
     """
     spark, date = pages.sparkSession, f"{captured_at:%Y-%m-%dT%H:%M:%S}Z"
     pages = pages.select(F.col("page_id").cast("long"), "url", utf8("html")).withColumn("digest", F.sha2("text", 256))
     text_bytes = F.octet_length(F.concat_ws("", "digest", "original_url"))
-    revisits = lookup_side(_revisits(pages, min_revisit_bytes), text_bytes)
+    pages = join_few(pages, _revisits(pages, min_revisit_bytes), "left", ["page_id", "digest"], text_bytes)
     target = Files(spark, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,7 @@ def write_archives(
             count = _write_archive(path, chain([first], records), date, archive_bytes)
             yield pa.record_batch({"path": [path], "records": [count]})
 
-    written = pages.join(revisits, ["page_id", "digest"], "left").mapInArrow(write, "path string, records long")
+    written = pages.mapInArrow(write, "path string, records long")
     return Table(spark, f"{folder}/{_MANIFEST}").replace(written)
 
 

@@ -1,10 +1,14 @@
 import random
 from collections import Counter
+from hashlib import sha256
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from obsync.llm.decontamination import drop_contaminated, measure_contamination
 from obsync.llm.phrase_index import PhraseIndex
+from obsync.llm.queries import benchmark_overlap
 from tests.llm.corpus import NO_BROADCASTS, ODD_TEXTS, documents, terms_of
 from tests.support import rows_of, settings
 
@@ -72,6 +76,22 @@ def test_contaminated_documents_go_and_the_others_keep_their_columns(spark):
         assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(2,), (3,)]
 
 
+def test_the_query_takes_windows_of_ten_and_digests_the_item_ids_in_the_order_of_their_text(spark, tmp_path):
+    words = [f"w{n}" for n in range(30)]
+    texts = [" ".join(some) for some in (words, words[:9], [*words[2:12], "X-Y"])]
+    tables = {
+        "benchmark": {"item_id": [9, 10, 200], "text": [" ".join(words[:12]), " ".join(words[8:20]), "x, y"]},
+        "documents": {"doc_id": [1, 2, 3], "text": texts},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    assert rows_of(benchmark_overlap(spark, str(tmp_path))) == [
+        (1, 30, 20, 2, sha256(b"10,9").hexdigest(), True),
+        (2, 9, 0, 0, sha256(b"").hexdigest(), False),
+        (3, 12, 12, 2, sha256(b"200,9").hexdigest(), True),
+    ]
+
+
 def test_no_items_or_no_documents_give_no_hits(spark, index):
     items = documents(spark, ITEMS, "item_id long, text string")
     assert rows_of(measure_contamination(index, items.where("false")), "contaminated") == [(False,)] * len(DOCS)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from obsync.llm.batches import by_bytes
 from obsync.llm.graph import components, smallest_reachable
-from obsync.llm.joins import BROADCAST_BYTES, attach, lookup_side, summarise
+from obsync.llm.joins import BROADCAST_BYTES, attach, join_few, lookup_side, summarise
 from obsync.llm.words import AT_PUNCTUATION, AT_WHITESPACE, Words, gram_hashes
+from obsync.operators.keyed import lookup
 from tests import support
 from tests.llm.corpus import NO_BROADCASTS, terms_of, words_of
 
@@ -59,6 +60,17 @@ def test_decisions_are_broadcast_only_up_to_their_measured_size(spark, limit, jo
         assert join in support.final_plan(spark.range(1000).join(lookup_side(spark.range(100)), "id", "left_anti"))
 
 
+@pytest.mark.parametrize("how", ["inner", "semi", "left", "anti"])
+def test_decisions_too_large_to_broadcast_move_only_the_texts_that_may_have_one(spark, how):
+    docs = spark.range(20_000).selectExpr("int(nullif(id, 0)) AS doc_id", "string(id) AS text")
+    decisions = spark.range(0, 20_000, 40).selectExpr("nullif(id, 0) AS doc_id", "-id AS decision")
+    with support.settings(spark, NO_BROADCASTS):
+        joined = join_few(docs, decisions, how)
+        support.assert_same_rows(joined, lookup(docs, decisions, ["doc_id"], how))
+        exchanges = [node for node, kinds in support.executed(joined) if kinds[-1] == "ShuffleExchangeExec"]
+    assert 1000 <= sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges) < 1100
+
+
 def test_a_long_shuffled_chain_is_one_component():
     chain = np.random.default_rng(0).permutation(50_000) - 7
     assert set(smallest_reachable(chain[:-1], chain[1:])[1]) == {-7}
