@@ -4,18 +4,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from hashlib import sha256
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from obsync.llm.batches import by_bytes
 from obsync.llm.words import ODD, Words, earlier, gram_hashes, owners, positions, scramble
 
-_SIGNATURES = "doc_id long, n_words long, n_shingles long, set_digest binary, bands array<long>, sketch array<long>"
+_SIGNATURES = "doc_id long, n_words long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
 _MATRIX_CELLS = 1 << 21
 
 
@@ -42,13 +42,27 @@ class MinHash:
             raise ValueError("permutations must be a multiple of 64, and enough for all bands")
 
     def sign(self, texts: DataFrame) -> DataFrame:
-        """Per row ``doc_id``, ``n_words``, ``n_shingles``, a 128-bit ``set_digest``, ``bands`` and ``sketch``."""
+        """Per row ``doc_id``, ``n_words``, ``n_shingles``, the text's SHA-256 ``digest``, ``bands`` and ``sketch``."""
 
         def sign_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(self._signatures, by_bytes(batches, 512 << 10))
 
         return texts.mapInArrow(sign_texts, _SIGNATURES)
 
+    def shingles(self, texts: DataFrame) -> DataFrame:
+        """The rows with, in place of ``text``, its ``n_shingles`` and the distinct hashes of those ``shingles``."""
+
+        def list_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in by_bytes(batches):
+                own = batch["text"].to_pylist()
+                hashes, counts = self._shingle_hashes(Words(own))
+                sets = [*map(_distinct, np.split(hashes.view(np.int64), np.cumsum(counts)[:-1]))]
+                sized = batch.drop_columns("text").append_column("n_shingles", self._set_sizes(own, hashes, counts))
+                yield sized.append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+        others = texts.drop("text").schema.toDDL()
+        return texts.mapInArrow(list_hashes, f"{others}, n_shingles long, shingles array<long>")
+
     def estimate(self, a: Column, b: Column) -> Column:
         """The similarity that two sketches suggest."""
         planes = np.arange(self.bits * self.permutations // 64).reshape(self.bits, -1)
@@ -102,12 +116,23 @@ class MinHash:
         pairs = _distinct(shingles.indices.to_numpy().astype(np.int64) * len(texts) + owners(words.counts)[is_end])
         return pairs % len(texts), pairs // len(texts)
 
-    def _signatures(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words(batch["text"].to_pylist())
+    def _shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all shingles, repeated ones too, and how many each text has."""
         grams = gram_hashes(words.hashes(), words.counts, range(self.shingle_words))
-        shingles = grams[self._shingle_ends(words.counts)]
         counts = np.minimum(words.counts, np.maximum(words.counts - self.shingle_words + 1, 1))
-        sets = [_distinct(part) for part in np.split(shingles, np.cumsum(counts)[:-1])]
+        return grams[self._shingle_ends(words.counts)], counts
+
+    def _set_sizes(self, texts: list[bytes], shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Different hashes prove different shingles. Only a text that has a hash twice is counted on its words."""
+        sizes = np.array([len(_distinct(part)) for part in np.split(shingles, np.cumsum(counts)[:-1])])
+        if len(unsure := np.flatnonzero(sizes < counts)):
+            sizes[unsure] = np.bincount(self._exact_sets([texts[at] for at in unsure])[0])
+        return sizes
+
+    def _signatures(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch["text"].to_pylist()
+        words = Words(texts)
+        shingles, counts = self._shingle_hashes(words)
         minima = self._minima(shingles, counts)
 
         bands = np.tile(np.arange(self.bands, dtype=np.uint64), (len(batch), 1))
@@ -120,8 +145,8 @@ class MinHash:
             {
                 "doc_id": batch["doc_id"],
                 "n_words": words.counts,
-                "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "set_digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
+                "n_shingles": self._set_sizes(texts, shingles, counts),
+                "digest": [sha256(text).digest() for text in texts],
                 "bands": _rows_as_lists(bands),
                 "sketch": _rows_as_lists(sketches),
             }

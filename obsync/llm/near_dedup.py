@@ -7,6 +7,10 @@ Only connected components are wanted, so the pairs in a bucket are never listed.
 2. In buckets that still hold several components, those outside the largest one are compared with all others by their
    sketches, in tiles of bounded size. Similar documents are gathered by their home blocks and compared too.
 
+Pages from one template resemble each other without being near duplicates, and would make the second pass quadratic. So
+in a crowded bucket each document first has the shingles counted that no other component has. Two documents that each
+have too many of those cannot reach the threshold, which is exact, and are never set side by side.
+
 A comparison returns a spanning forest of the links that it confirms, so fewer rows than it got.
 """
 
@@ -21,10 +25,10 @@ from pyspark.sql import functions as F
 
 from obsync.llm.batches import runs_of, utf8
 from obsync.llm.graph import LINKS_PER_TASK, components, smallest_reachable
-from obsync.llm.joins import SALTS, attach, lookup_side, summarise
+from obsync.llm.joins import SALTS, attach, join_few, lookup_side, summarise
 from obsync.llm.minhash import MinHash
 from obsync.llm.words import positions
-from obsync.sinks.scratch import in_few_files, materialise
+from obsync.sinks.scratch import in_few_files, materialise, materialise_measured
 
 # Small tiles are sifted together, until they have so many members.
 _MEMBERS_AT_ONCE = 4096
@@ -37,6 +41,7 @@ class Tiling:
     block_documents: int = 256
     block_words: int = 250_000
     slice_sketches: int = 512
+    crowd_documents: int = 256
     links_per_task: int = LINKS_PER_TASK
 
 
@@ -45,7 +50,10 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tiling:
 
     Words end at ASCII whitespace and have A-Z lower-cased. A text with too few words for a shingle has them all as
     one. A null text or one without words is linked with nothing, and so is a row without an id, whose component is
-    null. Rows that share an id are one document, with the links of all their texts. No rows give no rows.
+    null. Rows that share an id are one document, with the links of all their texts. A text is signed and compared
+    whole, in about thirty times its size of memory. No rows give no rows.
+
+    Texts with the same SHA-256 are linked as they are. Every other link is confirmed on the words themselves.
     """
     signed, groups = _signatures_and_groups(docs, minhash, tiling)
     component = F.coalesce("component_id", "doc_id")
@@ -57,33 +65,33 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tiling:
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tiling: Tiling = Tiling()) -> DataFrame:
     """The rows of ``docs`` that ``find_near_duplicates`` keeps: of each group, those with the smallest id."""
     _, groups = _signatures_and_groups(docs, minhash, tiling)
-    dropped = lookup_side(groups.where("doc_id != component_id").select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return join_few(docs, groups.where("doc_id != component_id").select("doc_id"), "anti")
 
 
 def _signatures_and_groups(docs: DataFrame, minhash: MinHash, tiling: Tiling) -> tuple[DataFrame, DataFrame]:
     texts = docs.select(F.col("doc_id").cast("long"), utf8())
     signed = materialise(minhash.sign(texts))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = lookup_side(_equal_sets(linkable), F.octet_length("set_digest"))
-    distinct_sets = linkable.join(copies, ["doc_id", "set_digest"], "left_anti")
+    copies = lookup_side(_equal_texts(linkable), F.octet_length("digest"))
+    distinct_sets = linkable.join(copies, ["doc_id", "digest"], "left_anti")
     candidates = materialise(in_few_files(_candidates(distinct_sets)))
 
     followers = lookup_side(_followers(candidates, minhash, tiling))
     seats = followers.select("block", "doc_id").union(followers.select("block", "leader").distinct()).dropna()
     groups = components(_confirmed_links(texts, seats, minhash), tiling.links_per_task)
 
-    seats = _open_comparisons(_bucket_tiles(candidates, followers, groups, tiling), minhash)
+    placed = _placed(candidates, followers, groups)
+    seats = _open_comparisons(_bucket_tiles(*_open_buckets(placed, texts, minhash, tiling), tiling), minhash)
     links = _confirmed_links(texts, seats, minhash).union(groups).union(copies.select("doc_id", "first_id"))
     return signed, components(links, tiling.links_per_task)
 
 
-def _equal_sets(signed: DataFrame) -> DataFrame:
-    """The documents whose set of shingles is that of a smaller ``first_id``, which then stands for them."""
-    sets = signed.select("doc_id", "set_digest")
-    firsts = summarise(sets, ["set_digest"], F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    copies = attach(sets, firsts.where("first_id != last_id"), ["set_digest"]).where("doc_id != first_id")
-    return copies.select("doc_id", "set_digest", "first_id")
+def _equal_texts(signed: DataFrame) -> DataFrame:
+    """The documents whose text is that of a smaller ``first_id``, which then stands for them."""
+    sets = signed.select("doc_id", "digest")
+    firsts = summarise(sets, ["digest"], F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    copies = attach(sets, firsts.where("first_id != last_id"), ["digest"]).where("doc_id != first_id")
+    return copies.select("doc_id", "digest", "first_id")
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
@@ -137,38 +145,82 @@ def _confirmed_links(texts: DataFrame, seats: DataFrame, minhash: MinHash) -> Da
         nodes, roots = smallest_reachable(ids[a], ids[b])
         return pa.table({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
-    seated = texts.join(lookup_side(seats.toDF("comparison", "doc_id")), "doc_id")
+    seated = join_few(texts, seats.toDF("comparison", "doc_id"), "inner")
     once_each = seated.repartition("comparison").distinct()
     return once_each.groupBy("comparison").applyInArrow(confirm, "a long, b long")
 
 
-def _bucket_tiles(candidates: DataFrame, followers: DataFrame, groups: DataFrame, tiling: Tiling) -> DataFrame:
-    """Lists of ``members``, such that any two of a bucket that are neither connected nor compared are in one."""
+def _placed(candidates: DataFrame, followers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The candidates with their ``component``, ``block`` and ``home`` after the first pass, and their ``buckets``."""
     known = candidates.join(followers, "doc_id", "left").join(groups, "doc_id", "left")
     # A document that follows none has been compared with the first block of its own followers.
     blocks = [F.coalesce(name, _block(F.col("doc_id"), F.lit(0))).alias(name) for name in ("block", "home")]
     component = F.coalesce("component_id", "doc_id").alias("component")
-    placed = materialise(in_few_files(known.select("doc_id", "sketches", component, *blocks, "buckets.bucket")))
-    placed = placed.withColumn("bucket", F.explode("bucket"))
+    buckets = F.col("buckets.bucket").alias("buckets")
+    return materialise(in_few_files(known.select("doc_id", "sketches", component, *blocks, buckets)))
+
+
+def _open_buckets(placed: DataFrame, texts: DataFrame, minhash: MinHash, tiling: Tiling) -> tuple[DataFrame, DataFrame]:
+    """The members of all buckets, and a summary of each bucket that may still hold an unknown link.
 
+    The summary has the bucket's ``size``, its ``main`` component, and how many of its members are ``aloof``.
+    """
+    members = placed.withColumn("bucket", F.explode("buckets")).drop("buckets")
     block_range = F.min("block").alias("low"), F.max("block").alias("high")
-    parts = summarise(placed, ["bucket", "component"], F.count("*").alias("size"), *block_range)
+    parts = summarise(members, ["bucket", "component"], F.count("*").alias("size"), *block_range)
     unsettled = parts.groupBy("bucket").agg(
         F.max(F.struct("size", "component")).alias("main"),
         F.sum("size").alias("size"),
         (F.min("low") != F.max("high")).alias("spans_blocks"),
         F.bit_or(SALTS).alias(SALTS),
     )
-    rows = attach(placed, unsettled.where("size > main.size AND spans_blocks"), ["bucket"])
-
-    # The first slices hold those outside the main component. They meet all slices, and the rest meet only them.
+    is_crowded = F.col("size") - F.col("main.size") > tiling.crowd_documents
+    unsettled = in_few_files(unsettled.where("size > main.size AND spans_blocks"))
+    unsettled, crowded = materialise_measured(unsettled, F.count_if(is_crowded))
+    if not crowded:
+        return members.withColumn("is_aloof", F.lit(False)), unsettled.withColumn("aloof", F.lit(0))
+
+    crowd = attach(members, unsettled.where(is_crowded), ["bucket"]).select("doc_id", "component").distinct()
+    aloof = lookup_side(_aloof(join_few(texts, crowd, "inner"), minhash).withColumn("is_aloof", F.lit(True)))
+    members = placed.join(aloof, "doc_id", "left").fillna({"is_aloof": False})
+    members = members.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    counts = members.where("is_aloof").groupBy("bucket").agg(F.count("*").alias("aloof"))
+    return members, unsettled.join(counts, "bucket", "left").fillna({"aloof": 0}).where("aloof < size")
+
+
+def _aloof(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ids of a crowd of texts among which no link can join two components.
+
+    To reach a threshold t, the smaller of two sets must share 2t / (1 + t) of itself with the other. So neither of two
+    documents can be the smaller if more than (1 - t) / (1 + t) of its shingles are found in its own component alone.
+    A collision of hashes can only lower that count.
+    """
+    sets = materialise(minhash.shingles(crowd).withColumn("row_id", F.monotonically_increasing_id()))
+    held = sets.select("row_id", "component", F.explode("shingles").alias("shingle"))
+    holders = F.min("component").alias("low"), F.max("component").alias("high")
+    private = summarise(held, ["shingle"], *holders, salt_by="row_id").where("low = high").drop("low", "high")
+    counts = attach(held.drop("component"), private, ["shingle"], salt_by="row_id").groupBy("row_id").count()
+    # The margin keeps rounding from ruling out a pair that is exactly at the threshold.
+    most = F.col("n_shingles") * (1 - minhash.threshold) / (1 + minhash.threshold) + 1e-6
+    texts = sets.drop("shingles").join(counts, "row_id", "left").fillna({"count": 0})
+    return texts.groupBy("doc_id").agg(F.bool_and(F.col("count") > most).alias("all")).where("all").select("doc_id")
+
+
+def _bucket_tiles(members: DataFrame, unsettled: DataFrame, tiling: Tiling) -> DataFrame:
+    """Lists of ``members``, such that any two of a bucket that may have an unknown link are in one."""
+    rows = attach(members, unsettled, ["bucket"])
+
+    # Those of the main component need not meet each other, nor need the aloof. The larger of the two are the inner
+    # members. The first slices hold all others. They meet all slices, and the rest meet only them.
     size, main, limit = F.col("size"), F.col("main"), tiling.slice_sketches
-    outer = F.ceil((size - main["size"]) / limit)
-    inner = F.when(size > limit, F.ceil(main["size"] / limit)).otherwise(0)
-    is_inner = (inner > 0) & (F.col("component") == main["component"])
+    inner_size = F.greatest(main["size"], "aloof")
+    outer = F.ceil((size - inner_size) / limit)
+    inner = F.when(size > limit, F.ceil(inner_size / limit)).otherwise(0)
+    is_main = F.col("component") == main["component"]
+    is_inner = (inner > 0) & F.when(inner_size == main["size"], is_main).otherwise(F.col("is_aloof"))
     rows = rows.withColumn("own", F.when(is_inner, outer + _one_of(inner)).otherwise(_one_of(outer)))
     rows = rows.withColumn("met", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
-    member = F.struct("doc_id", "component", "block", "home", "sketch")
+    member = F.struct("doc_id", "component", "block", "home", "is_aloof", "sketch")
     rows = rows.withColumn("sketch", F.explode("sketches"))
     tiles = rows.groupBy("bucket", F.least("own", "met"), F.greatest("own", "met"))
     return tiles.agg(F.collect_list(member).alias("members")).select("members")
@@ -195,11 +247,13 @@ def _similar_members(members: pa.StructArray, sizes: np.ndarray, minhash: MinHas
     ids, component, block = (members.field(name).to_numpy() for name in ("doc_id", "component", "block"))
     homes, home = np.unique(members.field("home").to_numpy(), return_inverse=True)
     sketches = members.field("sketch").flatten().to_numpy().reshape(len(members), -1)
+    is_aloof = members.field("is_aloof").to_numpy(zero_copy_only=False)
     later_in_tile = np.repeat(sizes, sizes) - positions(sizes) - 1
 
     resembles = np.zeros((len(members), len(homes)), bool)
     for distance in range(1, sizes.max()):
         is_open = (component[:-distance] != component[distance:]) & (block[:-distance] != block[distance:])
+        is_open &= ~(is_aloof[:-distance] & is_aloof[distance:])
         a = np.flatnonzero(is_open & (later_in_tile[:-distance] >= distance))
         a = a[minhash.estimate_rows(sketches[a], sketches[a + distance]) >= minhash.lowest_estimate]
         resembles[a, home[a + distance]] = resembles[a + distance, home[a]] = True

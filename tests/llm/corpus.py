@@ -22,6 +22,9 @@ ODD_TEXTS = [
     " ".join(f"w{n % 5000}" for n in range(60_000)),
 ]
 
+# Two words that were crafted to have the same 64-bit hash.
+COLLIDING_WORDS = "aaaaaaaakbe1a1!a", "yduvrsly[#@]4[@f"
+
 # Names that the operators use for their own columns.
 _CLASHING = "row key keys salt salts size range offset count cut lines dropped line row_id kept score digest".split()
 

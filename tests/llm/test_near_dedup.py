@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from obsync.llm import near_dedup
 from obsync.llm.batches import utf8
 from obsync.llm.minhash import MinHash
 from obsync.llm.near_dedup import Tiling, find_near_duplicates
 from obsync.llm.queries import near_duplicates
-from tests.llm.corpus import NO_BROADCASTS, ODD_TEXTS, documents, prose, words_of
+from tests.llm.corpus import COLLIDING_WORDS, NO_BROADCASTS, ODD_TEXTS, documents, prose, words_of
 from tests.support import rows_of, settings
 
 
@@ -49,7 +50,7 @@ def hard_corpus() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("tiling", "conf"), [(Tiling(), {}), (Tiling(4, 300, 5), NO_BROADCASTS)], ids=["usual", "tiny tiles"]
+    ("tiling", "conf"), [(Tiling(), {}), (Tiling(4, 300, 5, 3), NO_BROADCASTS)], ids=["usual", "tiny tiles"]
 )
 def test_groups_are_those_of_comparing_all_pairs(spark, tiling, conf):
     rows = hard_corpus()
@@ -75,5 +76,29 @@ def test_estimates_are_corrected_for_chance_and_vary_as_the_margin_assumes(spark
     assert pair.select(minhash.estimate(F.col("a"), F.col("b"))).first()[0] == pytest.approx(near[0])
 
 
+def test_words_with_equal_hashes_are_neither_linked_nor_counted_as_one(spark):
+    a, b = COLLIDING_WORDS
+    rows = [*enumerate([a, b, f"{a} x x x x {b} x x x x"])]
+    assert rows_of(find_near_duplicates(documents(spark, rows))) == [(0, 1, 0, True), (1, 1, 1, True), (2, 6, 2, True)]
+
+
+def test_pages_of_one_template_are_not_compared_in_pairs_and_the_links_among_them_are_found(spark, monkeypatch):
+    seats, confirm = [], near_dedup._confirmed_links
+
+    def counted(texts, seated, minhash):
+        seats.append(seated.count())
+        return confirm(texts, seated, minhash)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", counted)
+    template, pages = prose("template", 94), 3000
+    # Any two pages have a similarity of 0.69. The first two below have 0.75 exactly, and the third is a page cut short.
+    others = [prose("a", 15), prose("b", 15), prose(77, 19)]
+    texts = [" ".join([*template, *own]) for own in [*([f"w{n}", *prose(n, 19)] for n in range(pages)), *others[:2]]]
+    rows = [*enumerate(texts), (9000, " ".join([*template, "w77", *others[2][:-1]]))]
+    found = find_near_duplicates(documents(spark, rows))
+    assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(pages + 1, pages), (9000, 77)]
+    assert sum(seats) < 4 * pages
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
