@@ -1,29 +1,34 @@
 """Scoring texts with a language model that is trained on the whole corpus.
 
-The probability of a token is that of its class, which the maximum-entropy model predicts from the tokens before it,
-times the token's add-one share of that class. Each class has one more entry, for all of its unknown words.
+The maximum-entropy model predicts a token from those before it: first its class, then the word itself if that is one of
+the most frequent of the class. The class's other words are predicted together, and divide that probability by their
+add-one counts, with one more entry for all unknown words.
 
 Token counts stay a distributed table, as the vocabulary has no bound. Only a bounded number of frequent tokens is
 broadcast, and the rare ones are looked up by a join. The weights are a table of fixed size.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsync.llm.batches import by_bytes, utf8
 from obsync.llm.joins import attach, summarise
-from obsync.llm.maxent import BRANCHES, CLASSES, ClassModel, Tokens
+from obsync.llm.maxent import BRANCHES, LEAVES, Tokens, TreeModel, with_end
+from obsync.llm.words import Words
 from obsync.sinks.scratch import in_few_files, materialise
 
-_COUNTING_BYTES = 32 << 20
-_BLOCK_ROWS = 1024
+_COUNTING_BYTES = 8 << 20
+# Updates are averaged by blocks of rows. The more tasks send one, the smaller and more numerous the blocks.
+_MAX_BLOCK_ROWS = 1024
+_ROWS_PER_AVERAGE = 1 << 20
 # Updates travel as 16-bit multiples of this. Whole numbers add up to the same in any order.
 _UNIT = 2.0**-12
 # A row starts as if it had been used so often, which keeps the contexts that occur once from leaving much of a trace.
@@ -36,69 +41,81 @@ class Training:
     """How a model is fitted.
 
     It has ``2 ** hash_bits`` rows of sixteen weights. Every text is learned from once, in one of ``phases`` parts of
-    the corpus. In a phase, tasks of at least ``task_tokens`` tokens take gradient steps from the same weights, and
-    their updates are averaged row by row. At most ``broadcast_tokens`` counts are broadcast; no score depends on that.
+    the corpus. In a phase, tasks of about ``task_tokens`` tokens take gradient steps from the same weights, and their
+    updates are averaged row by row. The counts of at most ``broadcast_bytes`` of tokens are broadcast.
     """
 
     hash_bits: int = 17
     phases: int = 2
     rate: float = 0.3
     task_tokens: int = 1_500_000
-    broadcast_tokens: int = 1 << 19
+    broadcast_bytes: int = 16 << 20
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """``vocabulary`` has a row per distinct training token: its 64-bit hash as ``token``, its class and its count."""
+    """``vocabulary`` has a row per distinct training token: the ``token`` itself, its hash, its class and its count."""
 
     vocabulary: DataFrame
     frequent: pa.Table
     masses: np.ndarray
-    classes: ClassModel
+    tree: TreeModel
     train_tokens: int
     distinct_tokens: int
 
     @classmethod
     def fit(cls, docs: DataFrame, training: Training = Training()) -> "LanguageModel":
-        """Learn from every row's whole text, repeated ones as often as they occur. No rows give a uniform model."""
-        texts = docs.select(utf8())
-        counted = texts.mapInArrow(_count_tokens, "token long, class short, count long")
-        counted = counted.groupBy("token").agg(F.min("class").alias("class"), F.sum("count").alias("count"))
-        vocabulary = materialise(in_few_files(counted))
+        """Learn from every row's whole text, repeated ones as often as they occur. No rows give a uniform model.
+
+        Texts are dealt to phases and tasks, and ordered, by a hash of id and text. That shuffles them once, and makes
+        the model the same for any order and partitions of the rows.
+        """
+        texts = docs.select(utf8(), F.xxhash64("doc_id", "text").alias("order"))
+        counted = texts.select("text").mapInArrow(_count_tokens, "token binary, count long")
+        counted = counted.groupBy("token").agg(F.sum("count").alias("count"))
+        vocabulary = in_few_files(counted).mapInArrow(_described, "token binary, count long, hash long, class long")
+        vocabulary = materialise(vocabulary)
 
         totals = vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).toArrow()
         used_classes, tokens, distinct = (column.to_numpy() for column in totals.columns)
-        masses = np.ones(CLASSES)
-        masses[used_classes] += tokens + distinct
-
-        classes = ClassModel.untrained(masses, training.hash_bits)
+        hashes, own_leaves, own_masses = _leading_tokens(vocabulary)
+        masses = np.zeros(LEAVES)
+        masses[own_leaves] = own_masses
+        by_class = masses.reshape(-1, BRANCHES)
+        by_class[:, -1] = 1 - by_class.sum(axis=1)
+        by_class[used_classes, -1] += tokens + distinct
+
+        tree = TreeModel.untrained(hashes, own_leaves, masses, training.hash_bits)
         tasks = max(1, ceil(tokens.sum() / training.phases / training.task_tokens))
         for phase in range(training.phases):
-            part = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.phases)) == phase)
-            classes = _trained(classes, part.coalesce(tasks), training.rate)
-        frequent = _most_frequent(vocabulary, training.broadcast_tokens)
-        return cls(vocabulary, frequent, masses, classes, int(tokens.sum()), int(distinct.sum()))
+            part = texts.where(F.pmod("order", F.lit(training.phases)) == phase)
+            dealt = part.repartitionById(tasks, F.pmod(F.xxhash64("order"), F.lit(tasks)).cast("int"))
+            tree = _trained(tree, dealt.sortWithinPartitions("order").select("text"), tasks, training.rate)
+        frequent = _most_frequent(vocabulary, training.broadcast_bytes)
+        return cls(vocabulary, frequent, masses, tree, int(tokens.sum()), int(distinct.sum()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         Tokens are the words between ASCII whitespace with A-Z lower-cased, and one end; a null text has the end alone.
         ``score`` is the log10 probability of the text, and ``base_score`` that under an add-one unigram model. Rows
-        with a null or repeated id are each scored on their own.
+        with a null or repeated id are each scored on their own. A text is scored whole, in about forty times its size
+        of memory. No rows give no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.classes, self.masses, self.frequent))
+        shared = docs.sparkSession.sparkContext.broadcast((self.tree, self.masses, self.frequent))
 
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _partial_scores(batches, *shared.value)
 
-        schema = "doc_id long, n_tokens long, log_counts double, log_classes double, rare array<long>"
+        schema = "doc_id long, n_tokens long, log_counts double, log_leaves double, rare array<binary>"
         partial = docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(score_texts, schema)
         partial = partial.withColumns({"row_id": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
         partial = materialise(partial)
 
         # A token that was rare in training may still be everywhere in these texts.
         rare = partial.select("row_id", F.explode("rare").alias("token"))
-        counts = summarise(rare, ["token"], salt_by="row_id").join(self.vocabulary.drop("class"), "token")
+        known = self.vocabulary.select("token", "count")
+        counts = summarise(rare, ["token"], salt_by="row_id").join(known, "token")
         # Added as whole numbers, the logarithms give the same sum in any order.
         log_sum = F.sum(F.floor(F.log10(F.col("count") + 1) * 2**32 + 0.5)) / 2**32
         found = attach(rare, counts, ["token"], salt_by="row_id").groupBy("row_id")
@@ -112,50 +129,58 @@ class LanguageModel:
             "n_tokens",
             F.expr("n_tokens - n_rare + n_found AS n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_classes")).alias("score"),
+            (log_counts + F.col("log_leaves")).alias("score"),
         )
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the tokens of many texts at a time, so that few rows leave Python."""
-    hashes, classes, size = [], [], 0
-    for batch in by_bytes(batches):
-        tokens = Tokens(batch["text"].to_pylist())
-        hashes.append(tokens.hashes.view(np.int64))
-        classes.append(tokens.classes.astype(np.int16))
-        if (size := size + batch.nbytes) >= _COUNTING_BYTES:
-            yield _counts(hashes, classes)
-            hashes, classes, size = [], [], 0
-    if hashes:
-        yield _counts(hashes, classes)
+    for batch in by_bytes(batches, _COUNTING_BYTES):
+        numbers, words = Words(batch["text"].to_pylist()).numbered()
+        yield pa.record_batch({"token": with_end(words), "count": np.append(len(batch), np.bincount(numbers))})
 
 
-def _counts(hashes: list[np.ndarray], classes: list[np.ndarray]) -> pa.RecordBatch:
-    numbers, tokens = pd.factorize(np.concatenate(hashes), size_hint=1 << 19)
-    class_of = np.empty(len(tokens), np.int16)
-    class_of[numbers] = np.concatenate(classes)
-    return pa.record_batch({"token": tokens, "class": class_of, "count": np.bincount(numbers)})
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token's hash and class, which are those of the first token of a text that has nothing else."""
+    for batch in batches:
+        tokens = Tokens(batch["token"].to_pylist())
+        firsts = np.cumsum(tokens.counts) - tokens.counts
+        hashed = batch.append_column("hash", pa.array(tokens.hashes[firsts].view(np.int64)))
+        yield hashed.append_column("class", pa.array(tokens.classes[firsts]))
+
+
+def _leading_tokens(vocabulary: DataFrame) -> list[np.ndarray]:
+    """The hashes, leaves and add-one counts of the tokens that get a leaf of their own; fewer than there are leaves."""
+    rank = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("count"), "token"))
+    leading = vocabulary.withColumn("rank", rank).where(F.col("rank") < BRANCHES)
+    leading = leading.selectExpr("hash", f"class * {BRANCHES} + rank - 1 AS leaf", "count + 1 AS mass").toArrow()
+    return [column.to_numpy() for column in _with_own_hash(leading).columns]
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """``token`` and ``count`` from the lowest count on that leaves at most ``limit`` of them."""
-    level = F.floor(F.log2("count") * 4)
+    """``token``, ``hash`` and ``count`` from the lowest count on that leaves at most ``limit`` bytes of them."""
+    level, size = F.floor(F.log2("count") * 4), F.sum(F.octet_length("token") + 20)
     taken, too_low = 0, -1
-    for value, tokens in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
-        if (taken := taken + tokens) > limit:
+    for value, more in sorted(vocabulary.groupBy(level).agg(size).collect(), reverse=True):
+        if (taken := taken + more) > limit:
             too_low = value
             break
-    return vocabulary.where(level > too_low).select("token", "count").toArrow().combine_chunks()
+    return _with_own_hash(vocabulary.where(level > too_low).select("token", "hash", "count").toArrow())
+
+
+def _with_own_hash(tokens: pa.Table) -> pa.Table:
+    """The tokens that an index of hashes can tell apart."""
+    return tokens.filter(~pd.Index(tokens["hash"].to_numpy()).duplicated(keep=False)).combine_chunks()
 
 
-def _trained(model: ClassModel, texts: DataFrame, rate: float) -> ClassModel:
+def _trained(model: TreeModel, texts: DataFrame, tasks: int, rate: float) -> TreeModel:
     """The model after one phase. Executors average the updates by blocks of rows; only the result is collected."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
-    block_rows = min(_BLOCK_ROWS, len(model.weights))
+    block_rows = min(_MAX_BLOCK_ROWS, len(model.weights), max(1, _ROWS_PER_AVERAGE >> tasks.bit_length()))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        own, seen = ClassModel(start.prior, start.weights.copy()), np.full(len(start.weights), _PRIOR_USES)
+        own, seen = replace(start, weights=start.weights.copy()), np.full(len(start.weights), _PRIOR_USES)
         for batch in by_bytes(batches):
             own.learn(Tokens(batch["text"].to_pylist()), seen, rate)
         updates = np.clip(np.rint((own.weights - start.weights) / _UNIT), -32767, 32767).astype("<i2")
@@ -179,26 +204,29 @@ def _trained(model: ClassModel, texts: DataFrame, rate: float) -> ClassModel:
     for block, update in updates.groupBy("block").applyInArrow(average, "block long, update binary").collect():
         weights.reshape(-1, block_rows * BRANCHES)[block] += np.frombuffer(update, "<f4")
     shared.destroy()
-    return ClassModel(model.prior, np.clip(weights, -_LARGEST_WEIGHT, _LARGEST_WEIGHT))
+    return replace(model, weights=np.clip(weights, -_LARGEST_WEIGHT, _LARGEST_WEIGHT))
 
 
 def _partial_scores(
-    batches: Iterator[pa.RecordBatch], model: ClassModel, masses: np.ndarray, frequent: pa.Table
+    batches: Iterator[pa.RecordBatch], model: TreeModel, masses: np.ndarray, frequent: pa.Table
 ) -> Iterator[pa.RecordBatch]:
     """All of each text's score but the counts of its ``rare`` tokens."""
-    index = pd.Index(frequent["token"].to_numpy())
-    log_counts, log_masses = np.append(np.log10(frequent["count"].to_numpy() + 1), 0.0), np.log10(masses)
+    index = pd.Index(frequent["hash"].to_numpy())
+    log_counts = np.append(np.log10(frequent["count"].to_numpy() + 1), 0.0)
     for batch in by_bytes(batches):
         tokens = Tokens(batch["text"].to_pylist())
-        hashes = tokens.hashes.view(np.int64)
+        numbers, distinct, hashes = tokens.distinct()
         found = index.get_indexer(hashes)
+        # A hash only says where to look.
+        is_same = pc.equal(frequent["token"].take(pa.array(found, mask=found < 0)), distinct).fill_null(False)
+        found, leaves = np.where(is_same.to_numpy(), found, -1)[numbers], model.leaves(tokens)
         rare_ends = np.cumsum(tokens.sums((found < 0).astype(np.int32)), dtype=np.int32)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": tokens.counts,
                 "log_counts": tokens.sums(log_counts[found]),
-                "log_classes": tokens.sums(model.log10_probabilities(tokens) - log_masses[tokens.classes]),
-                "rare": pa.ListArray.from_arrays(np.insert(rare_ends, 0, 0), hashes[found < 0]),
+                "log_leaves": tokens.sums(model.log10_probabilities(tokens, leaves) - np.log10(masses[leaves])),
+                "rare": pa.ListArray.from_arrays(np.insert(rare_ends, 0, 0), distinct.take(numbers[found < 0])),
             }
         )

@@ -1,77 +1,105 @@
-"""A hashed maximum-entropy model of which class of word comes next (Mikolov et al., ASRU 2011).
+"""A hashed maximum-entropy model of which word comes next (Mikolov et al., ASRU 2011).
 
-The softmax is factored over a tree of classes: sixteen by a word's first two bytes, within each sixteen by its first
-four, and within each of those sixteen by the whole word. A prediction thus takes three softmaxes of sixteen, whatever
-the vocabulary. A context feature and a node of the tree hash to one row of sixteen weights.
+The softmax is factored over a tree. Its first three levels make the classes: sixteen by a word's first two bytes,
+within each sixteen by its first four, and within each of those sixteen by the whole word. The last level has a leaf for
+each of a class's fifteen most frequent words, and one for all its others. A prediction thus takes four softmaxes of
+sixteen, whatever the vocabulary. A context feature and a node of the tree hash to one row of sixteen weights.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 from obsync.llm.words import ODD, Words, gram_hashes, scramble
 
 BRANCHES = 16
-DEPTH = 3
-CLASSES = BRANCHES**DEPTH
+DEPTH = 4
+LEAVES = BRANCHES**DEPTH
+CLASSES = LEAVES // BRANCHES
 
 # The features, as distances back from the predicted token: the bigram, trigram and skip-bigram contexts.
 CONTEXTS = ((1,), (1, 2), (2,))
+STEP_TOKENS = 1024
 
 _END = np.uint64(1)
-_STEP_TOKENS = 1024
 _ONES = np.ones(BRANCHES, np.float32)
-# For each level of the tree, how many classes a branch holds and how many nodes the levels above have.
-_CLASSES_PER_BRANCH = BRANCHES ** np.arange(DEPTH - 1, -1, -1)[:, None]
+# For each level of the tree, how many leaves a branch holds and how many nodes the levels above have.
+_LEAVES_PER_BRANCH = BRANCHES ** np.arange(DEPTH - 1, -1, -1)[:, None]
 _NODES_ABOVE = (BRANCHES ** np.arange(DEPTH)[:, None] - 1) // (BRANCHES - 1)
-_NODE, _BRANCH = divmod(np.arange(CLASSES) // _CLASSES_PER_BRANCH + _NODES_ABOVE * BRANCHES, BRANCHES)
+_NODE, _BRANCH = divmod(np.arange(LEAVES) // _LEAVES_PER_BRANCH + _NODES_ABOVE * BRANCHES, BRANCHES)
 
 
 class Tokens:
     """The words of some texts, each text followed by an end token: their ``hashes`` and their ``classes``."""
 
     def __init__(self, texts: Sequence[bytes]) -> None:
-        words = Words(texts)
+        self._words = words = Words(texts)
+        self._ends = np.cumsum(words.counts)
         hashes = words.hashes()
         classes = scramble(words.beginnings(2)) >> 60 << 8 | scramble(words.beginnings(4)) >> 60 << 4 | hashes & 15
-        ends = np.cumsum(words.counts)
         self.counts = words.counts + 1
-        self.hashes = np.insert(hashes, ends, _END)
-        self.classes = np.insert(classes.view(np.int64), ends, 0)
+        self.hashes = np.insert(hashes, self._ends, _END)
+        self.classes = np.insert(classes.view(np.int64), self._ends, 0)
+
+    def distinct(self) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Every token's index among the distinct ones, and those tokens themselves and their hashes."""
+        numbers, words = self._words.numbered()
+        numbers, hashes = np.insert(numbers + 1, self._ends, 0), np.empty(len(words) + 1, np.int64)
+        hashes[numbers] = self.hashes.view(np.int64)
+        return numbers, with_end(words), hashes
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Values of the tokens, added up by text."""
         return np.add.reduceat(values, np.cumsum(self.counts) - self.counts)
 
 
+def with_end(words: pa.Array) -> pa.Array:
+    """The end token, which is spelled as no word can be, and then the words."""
+    return pa.concat_arrays([pa.array([b""]), words])
+
+
 @dataclass(frozen=True, eq=False)
-class ClassModel:
-    """With all ``weights`` zero, a class is as likely as its share of the masses that ``prior`` was made from."""
+class TreeModel:
+    """With all ``weights`` zero, a leaf is as likely as its share of the masses that ``prior`` was made from.
 
+    The tokens with a hash in ``leading`` have those ``own_leaves``, and any other the last leaf of its class.
+    """
+
+    leading: pd.Index
+    own_leaves: np.ndarray
     prior: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int) -> "ClassModel":
+    def untrained(cls, hashes: np.ndarray, own_leaves: np.ndarray, masses: np.ndarray, hash_bits: int) -> "TreeModel":
         levels = [masses.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) for level in range(DEPTH)]
         shares = np.concatenate([level / level.sum(axis=1, keepdims=True) for level in levels])
-        return cls(np.log(shares).astype(np.float32), np.zeros((1 << hash_bits, BRANCHES), np.float32))
+        prior = np.log(shares, out=np.full_like(shares, -np.inf), where=shares > 0).astype(np.float32)
+        return cls(pd.Index(hashes), own_leaves, prior, np.zeros((1 << hash_bits, BRANCHES), np.float32))
+
+    def leaves(self, tokens: Tokens) -> np.ndarray:
+        own = np.append(self.own_leaves, -1)[self.leading.get_indexer(tokens.hashes.view(np.int64))]
+        return np.where(own // BRANCHES == tokens.classes, own, tokens.classes * BRANCHES + BRANCHES - 1)
 
-    def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
-        """For every token, of its class after the tokens before it."""
+    def log10_probabilities(self, tokens: Tokens, leaves: np.ndarray) -> np.ndarray:
+        """For every token, of its leaf after the tokens before it."""
         parts = []
-        for rows, nodes, branches in self._steps(tokens):
+        for rows, nodes, branches in self._steps(tokens, leaves):
             odds = self._odds(rows, nodes)
             chosen = odds.take(np.arange(0, odds.size, BRANCHES) + branches)
-            parts.append(np.log10(chosen / (odds @ _ONES)).reshape(DEPTH, -1).sum(axis=0, dtype=np.float64))
+            # A matrix product would round a row's sum differently at different places of the step.
+            shares = chosen / np.einsum("ij->i", odds)
+            parts.append(np.log10(shares).reshape(DEPTH, -1).sum(axis=0, dtype=np.float64))
         return np.concatenate(parts)
 
     def learn(self, tokens: Tokens, seen: np.ndarray, rate: float) -> None:
         """Follow the likelihood's gradient, in place. A row's steps shrink with ``seen``, which counts its uses."""
         # Scattering pairs of weights as complex numbers halves the number of indices.
         pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
-        for rows, nodes, branches in self._steps(tokens):
+        for rows, nodes, branches in self._steps(tokens, self.leaves(tokens)):
             gradient = self._odds(rows, nodes)
             gradient *= (-1 / (gradient @ _ONES))[:, None]
             gradient.ravel()[np.arange(0, gradient.size, BRANCHES) + branches] += 1
@@ -80,15 +108,15 @@ class ClassModel:
                 step = gradient * (rate / np.sqrt(seen[row])).astype(np.float32)[:, None]
                 np.add.at(pairs, (row[:, None] * len(lanes) + lanes).ravel(), step.view(np.complex64).ravel())
 
-    def _steps(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _steps(self, tokens: Tokens, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For a few tokens at a time and all levels: the rows of each feature, the nodes, and the branches taken."""
         contexts = np.stack([gram_hashes(tokens.hashes, tokens.counts, distances) for distances in CONTEXTS])
         shift = 65 - len(self.weights).bit_length()
-        for start in range(0, len(tokens.hashes), _STEP_TOKENS):
-            classes = tokens.classes[start : start + _STEP_TOKENS]
-            nodes = _NODE.take(classes, axis=1)
-            rows = (contexts[:, None, start : start + _STEP_TOKENS] + nodes.view(np.uint64)) * ODD >> shift
-            yield rows.view(np.int64).reshape(len(CONTEXTS), -1), nodes.ravel(), _BRANCH.take(classes, axis=1).ravel()
+        for start in range(0, len(leaves), STEP_TOKENS):
+            some = leaves[start : start + STEP_TOKENS]
+            nodes = _NODE.take(some, axis=1)
+            rows = (contexts[:, None, start : start + STEP_TOKENS] + nodes.view(np.uint64)) * ODD >> shift
+            yield rows.view(np.int64).reshape(len(CONTEXTS), -1), nodes.ravel(), _BRANCH.take(some, axis=1).ravel()
 
     def _odds(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         logits = self.prior.take(nodes, axis=0)

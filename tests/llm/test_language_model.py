@@ -1,13 +1,16 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pytest
 
 from obsync.llm.language_model import LanguageModel, Training
-from obsync.llm.maxent import CLASSES, Tokens
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from obsync.llm.maxent import CLASSES, LEAVES, Tokens
+from obsync.llm.words import ODD, gram_hashes
+from tests.llm.corpus import COLLIDING_WORDS, ODD_TEXTS, documents, prose, words_of
 from tests.support import rows_of
 
 PHRASES = [" ".join(prose(n, 4)) for n in range(40)]
@@ -22,7 +25,7 @@ TRAINING = [*enumerate([*ODD_TEXTS, *map(sentence, range(400))]), (None, "one"),
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
-    return LanguageModel.fit(documents(spark, TRAINING), Training(task_tokens=20_000, broadcast_tokens=100))
+    return LanguageModel.fit(documents(spark, TRAINING), Training(task_tokens=20_000, broadcast_bytes=2000))
 
 
 def test_the_unigram_score_is_exact_although_few_counts_are_broadcast(spark, model):
@@ -44,15 +47,59 @@ def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark, model)
     assert fluent.score > fluent.base_score / 3 and fluent.score > shuffled.score / 3
 
 
-def test_the_probabilities_of_all_classes_after_a_context_add_up_to_one(model):
-    tokens = Tokens([" ".join(PHRASES[0].split()[:2]).encode()] * CLASSES)
-    tokens.classes[2::3] = np.arange(CLASSES)
-    probabilities = 10 ** model.classes.log10_probabilities(tokens)[2::3]
+def test_the_probabilities_of_all_leaves_after_a_context_add_up_to_one(model):
+    possible = np.flatnonzero(model.masses)
+    tokens = Tokens([" ".join(PHRASES[0].split()[:2]).encode()] * len(possible))
+    leaves, probabilities = model.tree.leaves(tokens), np.zeros(LEAVES)
+    leaves[2::3] = possible
+    probabilities[possible] = 10 ** model.tree.log10_probabilities(tokens, leaves)[2::3]
     assert probabilities.sum() == pytest.approx(1, abs=1e-5)
-    assert probabilities[Tokens([PHRASES[0].encode()]).classes[2]] > 0.5
+    assert probabilities[model.tree.leaves(Tokens([PHRASES[0].encode()]))[2]] > 0.5
     assert model.masses.sum() == model.train_tokens + model.distinct_tokens + CLASSES
 
 
+def test_the_scores_are_the_same_for_any_order_and_partitions_of_the_rows(spark, model):
+    reordered = documents(spark, TRAINING[::-1]).repartition(5)
+    other = LanguageModel.fit(reordered, Training(task_tokens=20_000, broadcast_bytes=2000))
+    assert rows_of(other.score(reordered)) == rows_of(model.score(documents(spark, TRAINING)))
+
+
+def test_the_score_after_one_step_is_that_of_plain_softmaxes_and_their_gradients(spark):
+    text, scored = " ".join(map(sentence, range(5))), sentence(9) + " unknown"
+    model = LanguageModel.fit(documents(spark, [(1, text)]), Training(phases=1))
+    counts, weights, uses = Counter([*words_of(text), None]), defaultdict(lambda: np.zeros(16)), Counter()
+
+    def choices(own: str) -> Iterator[tuple]:
+        """For every token and level of the tree: the branch taken, its siblings' masses and the features' rows."""
+        tokens = Tokens([own.encode()])
+        contexts = [gram_hashes(tokens.hashes, tokens.counts, back).tolist() for back in ((1,), (1, 2), (2,))]
+        for (at, leaf), level in product(enumerate(model.tree.leaves(tokens).tolist()), range(4)):
+            parent, branch = divmod(leaf // 16 ** (3 - level), 16)
+            rows = [(context[at] + (16**level - 1) // 15 + parent) * int(ODD) % 2**64 >> 47 for context in contexts]
+            yield branch, model.masses.reshape(16**level, 16, -1)[parent].sum(axis=1), rows
+
+    for feature in range(3):
+        uses.update(rows[feature] for _, _, rows in choices(text))
+        for branch, masses, rows in choices(text):
+            rate = 0.3 / math.sqrt(10 + uses[rows[feature]])
+            weights[rows[feature]] += rate * (np.eye(16)[branch] - masses / masses.sum())
+    leaves = model.tree.leaves(Tokens([scored.encode()]))
+    expected = np.log10([counts[token] + 1 for token in [*words_of(scored), None]] / model.masses[leaves]).sum()
+    for branch, masses, rows in choices(scored):
+        odds = masses * np.exp(sum(weights[row] for row in rows))
+        expected += math.log10(odds[branch] / odds.sum())
+    assert model.score(documents(spark, [(1, scored)])).first().score == pytest.approx(expected, abs=0.01)
+
+
+@pytest.mark.parametrize("copies", [(3, 0), (3, 1)])
+def test_words_with_equal_hashes_are_counted_apart(spark, copies):
+    rows = [(0, f"{word} " * n) for word, n in zip(COLLIDING_WORDS, copies, strict=True)]
+    model = LanguageModel.fit(documents(spark, rows), Training(hash_bits=8))
+    total = sum(copies) + 2 + sum(map(bool, copies)) + 2
+    expected = [(1 + bool(n), pytest.approx(math.log10((n + 1) * 3 / total**2))) for n in copies]
+    assert [row[2:4] for row in rows_of(model.score(documents(spark, enumerate(COLLIDING_WORDS))))] == expected
+
+
 def test_a_model_of_no_documents_knows_no_token(spark):
     model = LanguageModel.fit(documents(spark, []), Training(hash_bits=8))
     uniform = pytest.approx(-2 * math.log10(CLASSES))
