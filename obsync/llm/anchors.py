@@ -22,7 +22,8 @@ class Forest:
     """One tree for each part of the vectors; ball ``i`` is the root of part ``i``.
 
     ``points`` are in the order of the leaves, and ``origins`` says where each came from, as row * parts + part. A ball
-    has ``sum``, ``count``, the ``radius`` about its mean, and either two ``children`` or, from ``start`` on, its points.
+    has ``sum``, ``count``, the ``radius`` about its mean, and either two ``children`` or, from ``start`` on, its
+    points.
     """
 
     points: np.ndarray

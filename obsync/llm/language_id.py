@@ -71,7 +71,8 @@ class LanguageProfiles:
         """Every row of ``docs`` with ``lang_pred`` and ``score``, the cosine of its whole text, at least 0.
 
         A text that is null or has no letter gets 'und' and 0, as does every text if no language was learned. Of equally
-        near languages the first wins. Ids play no part, and columns of those two names are replaced.
+        near languages the first wins. Ids play no part, and columns of those two names are replaced. A long text is
+        bundled in pieces that end at spaces; a piece takes about fifty times its size of memory. No rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         nearest = text_function(lambda batches: map(shared.value.nearest, batches), "lang string, score double", "text")

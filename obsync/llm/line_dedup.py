@@ -21,8 +21,11 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     the document with the largest id.
 
     A null or empty text has one line and stays as it is. Rows that share an id count as one document, null being the
-    smallest id, and each is cleaned on its own. Columns called ``n_lines`` or ``n_dropped`` are replaced. Only hashes
-    and positions of lines are shuffled.
+    smallest id, and each is cleaned on its own. Columns called ``n_lines`` or ``n_dropped`` are replaced. A text is
+    split in one task, which holds its lines twice. No rows give no rows.
+
+    Shared lines are found by shuffling hashes and positions. The texts are shuffled once, to meet their losses, unless
+    those are small enough to broadcast.
     """
     lines = materialise(_hashed_lines(docs, min_length))
     holders = lines.select(*_HASH, "doc_id").distinct()

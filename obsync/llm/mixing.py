@@ -20,7 +20,10 @@ _RANGE_BITS = 12
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words; 0 for a null text. Stored, as it is read often."""
+    """``doc_id``, ``source`` and ``size``, the number of words; 0 for a null text. Stored, as it is read often.
+
+    Counting holds the words of one text at a time, so a long text costs about ten times its size of memory.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     return materialise(in_few_files(docs.select("doc_id", "source", size.alias("size"))))
 

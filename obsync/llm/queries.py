@@ -1,8 +1,8 @@
 """Each operator applied to a whole table of a data folder, with production parameters.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label). Where DuckDB can state a result, its
-SQL follows the query.
+text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label). Where DuckDB can state a result,
+its SQL follows the query.
 """
 
 from datetime import UTC, datetime

@@ -1,9 +1,9 @@
 """A reproducible shuffle into shards, with built-in functions only.
 
 Rows are numbered from 0 in the order of their ids. A keyed Feistel network with cycle walking (Black and Rogaway,
-CT-RSA 2002) turns each number into a position in the shuffle, and the positions are dealt to the shards in turn. A row's
-shard and slot thus follow from its number alone, and so does the reverse: a reader can tell which row is in any slot,
-and another seed reshuffles a numbered corpus without sorting it again.
+CT-RSA 2002) turns each number into a position in the shuffle, and the positions are dealt to the shards in turn. A
+row's shard and slot thus follow from its number alone, and so does the reverse: a reader can tell which row is in any
+slot, and another seed reshuffles a numbered corpus without sorting it again.
 """
 
 from collections.abc import Callable, Iterable

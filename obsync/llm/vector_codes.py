@@ -68,17 +68,19 @@ class CodedVectors:
 
 
 def compress_vectors(vectors: DataFrame, quantiser: Quantiser = Quantiser()) -> CodedVectors:
-    """Learn codebooks from all rows (``vec_id``, ``embedding``), and put a ``code`` and an ``error`` in each vector's place.
+    """Learn codebooks from all rows (``vec_id``, ``embedding``), and replace each vector by ``code`` and ``error``.
 
     The codebooks start as the vectors with the smallest ids, null last and then by value; with fewer rows they have
     fewer entries. A round gives each part to its nearest entry, the first of equally near ones, and moves each used
-    entry to the floor of its parts' mean. ``code`` has each part's final entry, and ``error`` sums the squared distances.
-
-    Rows whose vector is null, or has a null or non-finite component, are dropped. The vectors' length is the most common
-    one that the parts divide, the shortest of equally common ones. Rows of any other length, empty ones included, stay
-    with a null code and error. Repeated rows count as often as they occur. Other columns are carried along, but for
-    ``code`` and ``error``, which are replaced. No rows give no rows and codebooks without entries. Components so large
-    that an error might not fit 64 bits, which is beyond ±741,455 with the defaults and 64 components, raise.
+    entry to the floor of its parts' mean. ``code`` has each part's final entry, and ``error`` sums the squared
+    distances.
+
+    Rows whose vector is null, or has a null or non-finite component, are dropped. The vectors' length is the most
+    common one that the parts divide, the shortest of equally common ones. Rows of any other length, empty ones
+    included, stay with a null code and error. Repeated rows count as often as they occur. Other columns are carried
+    along, but for ``code`` and ``error``, which are replaced. No rows give no rows and codebooks without entries.
+    Components so large that an error might not fit 64 bits, which is beyond ±741,455 with the defaults and 64
+    components, raise.
     """
     others = F.struct(*[F.col("row")[name].alias(name) for name in vectors.columns if name != "embedding"])
     rows = vectors.select(F.struct("*").alias("row"), "embedding").select(others.alias("row"), "embedding")
@@ -163,4 +165,5 @@ def _encode(forests: DataFrame, codebooks: np.ndarray) -> DataFrame:
                 yield pa.record_batch({"row": members.values, "code": codes, "error": errors.sum(axis=1)})
 
     row_type = forests.schema["rows"].dataType.elementType
-    return forests.mapInArrow(encode, StructType().add("row", row_type).add("code", BinaryType()).add("error", LongType()))
+    schema = StructType().add("row", row_type).add("code", BinaryType()).add("error", LongType())
+    return forests.mapInArrow(encode, schema)

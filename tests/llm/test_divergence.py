@@ -28,7 +28,8 @@ def audit_by_hand(rows: list[tuple], min_documents: int) -> list[tuple]:
 
     for lang, sources in counts.items():
         kept = [term for term, n in holders[lang].items() if n >= min_documents]
-        q, of = shares(sum(sources.values(), Counter()), kept), {name: shares(own, kept) for name, own in sources.items()}
+        q = shares(sum(sources.values(), Counter()), kept)
+        of = {name: shares(own, kept) for name, own in sources.items()}
         for source, p in of.items():
             pairs = {other: sum(apart(p[t], of[other][t]) for t in kept) for other in of if other != source}
             terms = {t: apart(p[t], q[t]) for t in kept if sources[source][t] and p[t] > q[t]}

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from obsync.llm.language_id import LanguageProfiles, bundle
+from obsync.llm.words import ODD, scramble
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -53,6 +54,37 @@ def test_a_very_long_text_is_bundled_in_pieces_without_any_change():
     assert np.array_equal(long, 600_000 * short)
 
 
+def vector_by_hand(text: str, dimensions: int = 2048) -> np.ndarray:
+    def letter(character: str) -> np.ndarray:
+        random_words = scramble((ord(character) << 32 | np.arange(dimensions // 64, dtype=np.uint64)) * ODD)
+        return 1 - 2 * np.unpackbits(random_words.view(np.uint8)).astype(int)
+
+    total = np.zeros(dimensions)
+    for word in "".join(character.lower() if character.isalpha() else " " for character in text).split():
+        for first, middle, last in zip(f" {word}", word, f"{word[1:]} "):
+            total += np.roll(letter(first), 128) * np.roll(letter(middle), 64) * letter(last)
+    return total
+
+
+def test_the_cosines_are_those_of_binding_and_bundling_one_trigram_at_a_time(spark):
+    training = [(n, text_in(language, n, 6), language) for language in LEXICONS for n in range(3)]
+    texts = [text_in("greek", 9, 4).upper() + "1a", text_in("han", 9, 900).replace(" ", ""), text_in("backward", 9, 3)]
+    prototypes = {lang: sum(vector_by_hand(text) for _, text, own in training if own == lang) for lang in LEXICONS}
+    expected = [
+        max((vector @ own / np.linalg.norm(vector) / np.linalg.norm(own), lang) for lang, own in prototypes.items())
+        for vector in map(vector_by_hand, texts)
+    ]
+    found = LanguageProfiles.fit(documents(spark, training, COLUMNS)).identify(documents(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "score", "lang_pred") == [
+        (n, pytest.approx(cosine), lang) for n, (cosine, lang) in enumerate(expected)
+    ]
+
+
+def test_of_equally_near_languages_the_first_wins(spark):
+    docs = documents(spark, [(1, "same text", "b"), (2, "same text", "a"), (3, "same text", "c")], COLUMNS)
+    assert rows_of(LanguageProfiles.fit(docs).identify(docs), "lang_pred") == [("a",)] * 3
+
+
 def test_without_training_every_text_is_undetermined(spark):
     profiles = LanguageProfiles.fit(documents(spark, [], COLUMNS))
     assert rows_of(profiles.identify(documents(spark, [(1, "abc")])), "lang_pred", "score") == [("und", 0.0)]

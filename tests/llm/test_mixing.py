@@ -1,8 +1,10 @@
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from obsync.llm.mixing import document_sizes, draw_mix, source_targets
 from obsync.llm.queries import weighted_mix_plan
@@ -51,6 +53,22 @@ def test_every_source_is_cut_at_its_exact_budget_in_any_row_order(spark):
         assert Counter(weighted_mix_plan(documents(spark, rows[::-1], COLUMNS)).collect()) == Counter(plan)
 
 
+def test_offsets_and_takes_are_those_of_reading_each_source_in_turn_until_its_budget_is_spent(spark):
+    in_order, expected = defaultdict(list), []
+    for doc_id, text, source in ROWS:
+        key = xxh64_intdigest(doc_id.to_bytes(8, "little"), xxh64_intdigest(bytes(4), 42))
+        in_order[source].append(((key + 2**63) % 2**64, doc_id, len(words_of(text))))
+    targets = targets_by_hand({source: sum(size for *_, size in own) for source, own in in_order.items()})
+    for source, own in in_order.items():
+        own.sort()
+        budget, taken = math.floor(targets[source] + Fraction(1, 2)), Counter()
+        for _, doc_id, size in own * 2:
+            taken[doc_id] += min(size, budget)
+            budget -= min(size, budget)
+        expected += [(n, sum(size for *_, size in own[:at]), taken[n]) for at, (_, n, _) in enumerate(own)]
+    assert rows_of(weighted_mix_plan(documents(spark, ROWS, COLUMNS)), "doc_id", "offset", "taken") == sorted(expected)
+
+
 def test_the_drawn_texts_hold_exactly_the_planned_words(spark):
     docs = documents(spark, ROWS, COLUMNS)
     plan = materialise(weighted_mix_plan(docs))
