@@ -17,12 +17,20 @@ from obsync.sinks.scratch import materialise
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the folder's labels does not reject."""
+    """The documents that a model of the folder's labels does not reject.
+
+    Each row is judged by its whole text alone, so repeats fare alike. Null and empty texts stay unless most labelled
+    documents are toxic. Without labels all stay, and no rows give no rows.
+    """
     return toxicity_model(spark, docs, sf_dir).drop_toxic(docs, TOXIC_FROM)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their boilerplate lines. One that consisted of nothing else goes."""
+    """The documents without their boilerplate lines. One that consisted of nothing else goes.
+
+    Every line of every text counts, however long. Null and empty texts stay as they are, rows that share an id are one
+    holder of a line, and no rows give no rows.
+    """
     all_but_text = F.struct("*").withField("text", F.lit("")).alias("document")
     cleaned = drop_shared_lines(docs.select("doc_id", "text", all_but_text))
     is_emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(WHITESPACE)) == "")
@@ -31,17 +39,29 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
+    """Of each group of near duplicates, the document with the smallest id.
+
+    Whole texts are compared. Rows without an id or without words stay, rows that share an id stay or go together, and
+    no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that do not quote ten words of the folder's benchmark."""
+    """The documents that do not quote ten words of the folder's benchmark.
+
+    A quote counts anywhere in a text. Null and empty texts stay, rows that share an id, even null, stay or go together,
+    and no rows give no rows.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix: each document once for every ``epoch`` that takes it, and cut where its source's budget ends."""
+    """The mix: each document once for every ``epoch`` that takes it, and cut where its source's budget ends.
+
+    Null is a source like any other. Texts without words add nothing, and a long one is cut only if the budget ends in
+    it. Repeated rows each count. No rows give no rows.
+    """
     return _recounted(draw_mix(docs, weighted_mix_plan(docs)))
 
 
