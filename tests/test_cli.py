@@ -33,7 +33,8 @@ def test_options_and_settings_files_become_the_job_arguments(tmp_path):
     assert arguments("widen_all_parameters", "--data-dir", "in", "--no-wide-table")["wide_table"] is False
     backfill = arguments("backfill_all_history", "--data-dir", "in")
     assert (backfill["cut_off"], backfill["run_date"]) == (None, date.today())
-    assert arguments("resync_delivered_days", "--data-dir", "in", "--first-date", "2024-03-05")["first_date"] == march(5)
+    resync = arguments("resync_delivered_days", "--data-dir", "in", "--first-date", "2024-03-05")
+    assert resync["first_date"] == march(5)
     assert arguments("look_up_stored_records", "--data-dir", "in", "--stations", "007", "G")["stations"] == ["007", "G"]
     folders = ["--data-dir", "in", "--exports-dir", "exports", "--run-date", "2024-03-05"]
     one = arguments("sync_source_from_exports", *folders, "--source", "gauge", "-e", "2024-03-05T12:30")
