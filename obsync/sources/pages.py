@@ -17,15 +17,15 @@ JSON_NAMES = {"owner_code": "owner"}
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JSON files, one page each, as ``page_id``, ``page_url`` and ``body``.
 
-    A file is named for its URL, percent-encoded. Subfolders are read too, and the digits in their names, read as one
-    number, are the ``page_id``: so ``10/`` is later than ``9/``, and ``2024-03-02/`` than ``2024-03-01/``. Copying the
-    folder therefore never changes which file counts.
+    A file is named for its URL, percent-encoded. Subfolders are read too, and the list of the numbers in their names is
+    the ``page_id``. Lists compare number by number, so ``10/`` is later than ``9/``, and ``2024/4/1/`` than
+    ``2024/3/31/``. Copying the folder therefore never changes which file counts.
     """
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     depth = sum(map(bool, Files(spark, folder).uri().split("/")))
     subfolders = F.regexp_extract("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}(.*)/", 1)
     return files.select(
-        F.regexp_replace(percent_decoded(subfolders), r"\D", "").try_cast("bigint").alias("page_id"),
+        F.regexp_extract_all(percent_decoded(subfolders), F.lit(r"(\d+)")).try_cast("array<bigint>").alias("page_id"),
         percent_decoded(F.regexp_replace(file_name(), r"\.json\z", "")).alias("page_url"),
         F.col("value").alias("body"),
     )

@@ -66,6 +66,13 @@ def test_a_folder_of_pages_reads_like_the_table_of_their_bodies(spark, awkward_d
     assert out.table("quarantine", "pages").read().count() == len(saved) - readable
 
 
+def test_the_numbers_in_the_names_of_page_folders_compare_one_by_one(spark, empty_dir, tmp_path):
+    for record_id, folder in enumerate(["", "2023/12/31", "2024/3/31", "2024/4/1", "2024/4/1/try 2"]):
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / "page.json").write_text(json.dumps({"results": [{"id": record_id}]}))
+        assert rows_of(read_saved_pages(spark, empty_dir, pages_dir=str(tmp_path)), "id") == [(record_id,)]
+
+
 def test_a_record_on_two_pages_gives_one_update(spark, tmp_path, out):
     stored = {"id": 5, "station": {"station_id": "L"}, "datetime": "2023-11-01", "owner": 9, "comments": "kept"}
     lines = ["station_number,datetime,pressure", "L,2023-11-01,1.5", "L,2023-11-02,2.5"]
