@@ -2,12 +2,13 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.operators.changes import in_service_names, new_record_defaults
 from obsync.operators.cleaning import comparable
 from obsync.operators.keyed import first_per_key, labelled, last_per_key, lookup, union_all
+from obsync.operators.portions import in_portions
 from obsync.plans.gather import daily_loads
 from obsync.plans.observation_sync import observation_decisions, record_updates
 from obsync.plans.station_sync import station_changes
@@ -164,10 +165,10 @@ def _in_uploads(delivery: Delivery, source: Source) -> DataFrame:
     as_staged = F.struct(*[field_of[name] for name in staged_schema(source).names])
     line = F.to_csv(as_staged, CSV_OPTIONS | {"emptyValue": ""})
     sent = delivery.sent_alongside(rows).groupBy("file_label").agg(F.count("*").alias("sent_rows"))
-    place = F.row_number().over(Window.partitionBy("file_label").orderBy("line")) - 1
-    first_row = F.zeroifnull("sent_rows") + place - place % ROWS_PER_UPLOAD
+    first_row = F.zeroifnull("sent_rows") + F.col("portion") * ROWS_PER_UPLOAD
     target = F.concat_ws("/", F.lit(source.name), "file_label", first_row)
-    return lookup(rows.withColumn("line", line), sent, ["file_label"]).withColumn("target", target).drop("sent_rows")
+    portions = lookup(in_portions(rows.withColumn("line", line), "file_label", ROWS_PER_UPLOAD), sent, ["file_label"])
+    return portions.withColumn("target", target).drop("sent_rows", "portion")
 
 
 def _uploads(rows: DataFrame, source: Source) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import groupby, pairwise
 
@@ -17,6 +17,7 @@ from obsync.operators.components import connected_components
 from obsync.operators.history import version_history
 from obsync.operators.keyed import full_join
 from obsync.operators.medians import with_median_and_mad
+from obsync.operators.portions import in_portions
 from obsync.operators.series import day_coverage, gaps_between, merge_spells
 from obsync.operators.skew import full_join_in_blocks
 from obsync.operators.spatial import nearest_within, with_site
@@ -187,3 +188,15 @@ def test_the_key_summary_misses_no_stored_key_and_few_new_ones(spark):
     lowest, count = marked.selectExpr("min(id)", "count(*)").first()
     assert lowest >= stored and count > 0.995 * stored
     assert summary.count() * 64 < 2.5 * stored
+
+
+def test_portions_are_full_but_for_the_last_and_the_same_in_any_row_order(table, dice):
+    rows = [*(("many", n) for n in range(95)), *[("copies", None)] * 34, ("copies", 1), *[(None, 1), (None, 2)] * 10]
+    rows += [("few", 1), ("few", 1), ("few", 2)]
+    portions = rows_of(in_portions(table(rows, "key string, value int"), "key", 10))
+    assert Counter(row[:2] for row in portions) == Counter(rows)
+    places = [(key, place // 10) for key, count in Counter(key for key, _ in rows).items() for place in range(count)]
+    assert Counter((key, portion) for key, _, portion in portions) == Counter(places)
+    dice.shuffle(rows)
+    assert rows_of(in_portions(table(rows, "key string, value int").repartition(5), "key", 10)) == portions
+    assert {row[2] for row in rows_of(in_portions(table(rows, "key string, value int"), "key", 95))} == {0}

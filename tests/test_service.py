@@ -161,6 +161,27 @@ def test_what_failed_yesterday_goes_out_today_and_so_does_a_row_that_is_staged_l
     assert night(DEFAULT_RUN, [*flows, (march(5), 2.0)]) == ["G,2024-03-05,2.0,,false\n"]
 
 
+def test_a_large_file_goes_in_several_uploads_and_only_a_refused_one_goes_again(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("obsync.plans.push.ROWS_PER_UPLOAD", 3)
+    flows = [*[(1, 1.0)] * 4, (2, 2.0), (3, 3.0), (4, 4.0), (5, 77.0)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        gauge_stations=[{"station_number": "G"}],
+        gauge_flow=[reading("G", march(day), flow) for day, flow in flows],
+    )
+    sync_all_sources(spark, data_dir, out.root)
+
+    def uploads(refused: str | None = None) -> list[list[str]]:
+        fake = FakeService(tmp_path / uuid4().hex, refused=refused)
+        push_changes_to_service(spark, out.root, Service(fake, connections=1))
+        return [json.loads(call.body)["csv"].splitlines()[1:] for call in fake.calls() if "uploads" in call.url]
+
+    first = uploads(refused="77.0")
+    assert sorted(map(len, first)) == [2, 3, 3]
+    assert sorted(sum(first, [])) == [f"G,{march(day)},{flow},,false" for day, flow in flows]
+    assert uploads() == [lines for lines in first if "77.0" in lines[-1]]
+
+
 def test_only_temporary_failures_are_retried():
     def replies(*outcomes) -> tuple[int, int]:
         waiting = list(outcomes)
