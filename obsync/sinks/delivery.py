@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from obsync.functions.digests import bag_digest
 from obsync.operators.changes import in_service_names, new_record_defaults
-from obsync.operators.cleaning import missing_to_empty
+from obsync.operators.cleaning import blank_to_null, missing_to_empty
 from obsync.operators.keyed import last_per_key, lookup, union_all
 from obsync.operators.station_days import days_of
+from obsync.runs import DayRange, Days
 from obsync.schemas import DAY_KEY, STRING
 from obsync.sinks.files import Files
 from obsync.sinks.scratch import materialise
@@ -58,8 +59,7 @@ class Delivery:
     def due_rows(self) -> DataFrame:
         """The rows to send now, in the upload layout. Damaged files and changed days are reported."""
         if not self.waiting:
-            nothing = no_rows(self._out.spark, staged_schema(self._source).add("file_label", STRING))
-            return to_upload_layout(nothing, self._source)
+            return self._nothing()
         lines = materialise(union_all(map(self._lines, self.waiting)))
         ledger = union_all(map(self._ledger, self.waiting))
         failed = self.failed_files.replace(_damaged_files(lines, ledger, self._source))
@@ -67,7 +67,7 @@ class Delivery:
             log.warning("%d staged %s files are damaged and stay staged", damaged, self._source.name)
 
         staged = to_upload_layout(lines.where("NOT is_header"), self._source)
-        sent = self._sent_on(ledger, "obs_day", staged)
+        sent = self.sent_alongside(ledger, "obs_day")
         latest = last_per_key(ledger, DAY_KEY, ["turn"]) if len(self.waiting) > 1 else ledger
         days = self.days.replace(self._outcomes(latest, failed.where(F.lit(damaged > 0)), sent))
         counts = dict(days.groupBy("outcome").count().collect())
@@ -93,12 +93,22 @@ class Delivery:
                 if self._turn(area) > (last_damaged or 0):
                     self._files.publish("finished", area.name)
 
-    def sent_alongside(self, rows: DataFrame) -> DataFrame:
-        """What has gone out of the days that these rows in the upload layout are from, for any station."""
-        return self._sent_on(rows, "datetime", rows)
+    def sent_on(self, days: Days) -> DataFrame:
+        """What has gone out of some days."""
+        return self.rows.read_days(days) if self.rows.paths() else self._nothing()
 
-    def _sent_on(self, rows: DataFrame, day: str, like: DataFrame) -> DataFrame:
-        return self.rows.read_days(days_of(rows, day)) if self.rows.paths() else no_rows(self._out.spark, like.schema)
+    def sent_alongside(self, rows: DataFrame, day: str = "datetime") -> DataFrame:
+        """What has gone out of the days that these rows are from, for any station."""
+        return self.sent_on(days_of(rows, day)) if self.rows.paths() else self._nothing()
+
+    def withdraw(self, keys: DataFrame, days: DayRange) -> None:
+        """Forget that some station-days of a range have gone out, so that the next file to hold them sends them."""
+        kept = lookup(self.sent_on(days), keys.withColumnRenamed("obs_day", "datetime"), _UPLOADED_DAY, "anti")
+        self.rows.replace_days(kept, days)
+
+    def _nothing(self) -> DataFrame:
+        nothing = no_rows(self._out.spark, staged_schema(self._source).add("file_label", STRING))
+        return to_upload_layout(nothing, self._source)
 
     def _turn(self, area: StagingArea) -> int:
         return self._labels.index(area.label) + 1
@@ -150,6 +160,12 @@ def to_upload_layout(staged: DataFrame, source: Source) -> DataFrame:
     return renamed.withColumns({name: F.lit(value) for name, value in new_record_defaults(source).items()})
 
 
+def from_upload_layout(uploaded: DataFrame, source: Source) -> DataFrame:
+    """Uploaded rows under the names that they were staged with, and with missing flags as null again."""
+    columns = upload_columns(source)
+    return blank_to_null(uploaded.select(*columns).toDF(*columns.values()), source.fields)
+
+
 def uploaded_digest(source: Source) -> Column:
     """The ``staged_digest`` of a row in the upload layout."""
     return staged_digest(source, {column: field for field, column in upload_columns(source).items()})
