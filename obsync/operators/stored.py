@@ -22,7 +22,7 @@ def keyed_records(stored: DataFrame, days: Days | None = None) -> DataFrame:
     """Stored records with their station's id and name as plain columns, and their written day as ``obs_day``.
 
     With ``days``, only records with a real date among those. ISO texts sort like their dates, so the days are
-    applied to the text itself and reaches the scan.
+    applied to the text itself and reach the scan.
     """
     keyed = stored.withColumns(
         {

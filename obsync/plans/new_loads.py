@@ -51,19 +51,26 @@ def sync_new_loads(
     return labelled("source", counts)
 
 
-def _sync_touched_days(tables: Tables, source: Source, out: Workspace, mark: datetime, run_date: date) -> DataFrame:
-    new = union_all(rows.where(F.col("loaded_at") >= wall_clock(mark)) for rows in source.observations(tables))
-    classified, records = StationDays.of(new.select(DAY_KEY).distinct()).classify(tables, source)
-
+def sync_station_days(
+    keys: DataFrame, tables: Tables, source: Source, folder: Workspace, staging: StagingArea
+) -> DataFrame:
+    """Sync some distinct station-days: write ``adds`` and ``updates``, stage the adds, and return the outcomes."""
+    classified, records = StationDays.of(keys).classify(tables, source)
     adds = classified.where(F.col("op") == ADD).select(staged_schema(source).names)
-    since = mark.strftime(_TIME_IN_A_NAME)
-    folder = "new_loads", source.name, f"since={since}"
     together(
-        out.spark,
+        folder.spark,
         [
-            lambda: out.table(*folder, "adds").replace(adds),
-            lambda: out.table(*folder, "updates").replace(build_updates(classified, records, source)),
-            lambda: StagingArea(out, source, Run(run_date), f"new_loads-{since}").stage(adds),
+            lambda: folder.table("adds").replace(adds),
+            lambda: folder.table("updates").replace(build_updates(classified, records, source)),
+            lambda: staging.stage(adds),
         ],
     )
     return day_outcomes(classified)
+
+
+def _sync_touched_days(tables: Tables, source: Source, out: Workspace, mark: datetime, run_date: date) -> DataFrame:
+    new = union_all(rows.where(F.col("loaded_at") >= wall_clock(mark)) for rows in source.observations(tables))
+    since = mark.strftime(_TIME_IN_A_NAME)
+    folder = Workspace(out.spark, out.path("new_loads", source.name, f"since={since}"))
+    staging = StagingArea(out, source, Run(run_date), f"new_loads-{since}")
+    return sync_station_days(new.select(DAY_KEY).distinct(), tables, source, folder, staging)
