@@ -180,7 +180,7 @@ def _trained(model: TreeModel, texts: DataFrame, tasks: int, rate: float) -> Tre
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        own, seen = replace(start, weights=start.weights.copy()), np.full(len(start.weights), _PRIOR_USES)
+        own, seen = start.copy(), np.full(len(start.weights), _PRIOR_USES)
         for batch in by_bytes(batches):
             own.learn(Tokens(batch["text"].to_pylist()), seen, rate)
         updates = np.clip(np.rint((own.weights - start.weights) / _UNIT), -32767, 32767).astype("<i2")
@@ -211,7 +211,7 @@ def _partial_scores(
     batches: Iterator[pa.RecordBatch], model: TreeModel, masses: np.ndarray, frequent: pa.Table
 ) -> Iterator[pa.RecordBatch]:
     """All of each text's score but the counts of its ``rare`` tokens."""
-    index = pd.Index(frequent["hash"].to_numpy())
+    model, index = model.copy(), pd.Index(frequent["hash"].to_numpy())
     log_counts = np.append(np.log10(frequent["count"].to_numpy() + 1), 0.0)
     for batch in by_bytes(batches):
         tokens = Tokens(batch["text"].to_pylist())

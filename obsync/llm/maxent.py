@@ -7,7 +7,7 @@ sixteen, whatever the vocabulary. A context feature and a node of the tree hash
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -15,7 +15,8 @@ import pyarrow as pa
 
 from obsync.llm.words import ODD, Words, gram_hashes, scramble
 
-BRANCHES = 16
+_BRANCH_BITS = 4
+BRANCHES = 1 << _BRANCH_BITS
 DEPTH = 4
 LEAVES = BRANCHES**DEPTH
 CLASSES = LEAVES // BRANCHES
@@ -26,10 +27,12 @@ STEP_TOKENS = 1024
 
 _END = np.uint64(1)
 _ONES = np.ones(BRANCHES, np.float32)
-# For each level of the tree, how many leaves a branch holds and how many nodes the levels above have.
-_LEAVES_PER_BRANCH = BRANCHES ** np.arange(DEPTH - 1, -1, -1)[:, None]
+_WHOLE_ROW = np.dtype((np.void, _ONES.nbytes))
+# Scattering pairs of weights as complex numbers halves the number of indices. These are the pairs of a step's rows.
+_PAIRS = np.arange(STEP_TOKENS * DEPTH * BRANCHES // 2).reshape(-1, BRANCHES // 2)
+# For each level of the tree, how many bits of a leaf's number lie below it and how many nodes the levels above have.
+_BITS_BELOW = _BRANCH_BITS * np.arange(DEPTH - 1, -1, -1)[:, None]
 _NODES_ABOVE = (BRANCHES ** np.arange(DEPTH)[:, None] - 1) // (BRANCHES - 1)
-_NODE, _BRANCH = divmod(np.arange(LEAVES) // _LEAVES_PER_BRANCH + _NODES_ABOVE * BRANCHES, BRANCHES)
 
 
 class Tokens:
@@ -80,6 +83,10 @@ class TreeModel:
         prior = np.log(shares, out=np.full_like(shares, -np.inf), where=shares > 0).astype(np.float32)
         return cls(pd.Index(hashes), own_leaves, prior, np.zeros((1 << hash_bits, BRANCHES), np.float32))
 
+    def copy(self) -> "TreeModel":
+        """A model with weights of its own, laid out so that each row fills exactly one line of a processor's cache."""
+        return replace(self, prior=_aligned(self.prior), weights=_aligned(self.weights))
+
     def leaves(self, tokens: Tokens) -> np.ndarray:
         own = np.append(self.own_leaves, -1)[self.leading.get_indexer(tokens.hashes.view(np.int64))]
         return np.where(own // BRANCHES == tokens.classes, own, tokens.classes * BRANCHES + BRANCHES - 1)
@@ -97,29 +104,52 @@ class TreeModel:
 
     def learn(self, tokens: Tokens, seen: np.ndarray, rate: float) -> None:
         """Follow the likelihood's gradient, in place. A row's steps shrink with ``seen``, which counts its uses."""
-        # Scattering pairs of weights as complex numbers halves the number of indices.
-        pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+        last_use = np.empty(len(self.weights), np.int16)
         for rows, nodes, branches in self._steps(tokens, self.leaves(tokens)):
-            gradient = self._odds(rows, nodes)
-            gradient *= (-1 / (gradient @ _ONES))[:, None]
+            odds = self._odds(rows, nodes)
+            gradient = _scaled(odds, -1 / (odds @ _ONES))
             gradient.ravel()[np.arange(0, gradient.size, BRANCHES) + branches] += 1
             for row in rows:
                 np.add.at(seen, row, 1.0)
-                step = gradient * (rate / np.sqrt(seen[row])).astype(np.float32)[:, None]
-                np.add.at(pairs, (row[:, None] * len(lanes) + lanes).ravel(), step.view(np.complex64).ravel())
+                rates = rate / np.sqrt(seen.take(row), dtype=np.float32)
+                _add_rows(self.weights, row, _scaled(gradient, rates), last_use)
 
     def _steps(self, tokens: Tokens, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For a few tokens at a time and all levels: the rows of each feature, the nodes, and the branches taken."""
         contexts = np.stack([gram_hashes(tokens.hashes, tokens.counts, distances) for distances in CONTEXTS])
         shift = 65 - len(self.weights).bit_length()
         for start in range(0, len(leaves), STEP_TOKENS):
-            some = leaves[start : start + STEP_TOKENS]
-            nodes = _NODE.take(some, axis=1)
+            paths = leaves[start : start + STEP_TOKENS] >> _BITS_BELOW
+            nodes = (paths >> _BRANCH_BITS) + _NODES_ABOVE
             rows = (contexts[:, None, start : start + STEP_TOKENS] + nodes.view(np.uint64)) * ODD >> shift
-            yield rows.view(np.int64).reshape(len(CONTEXTS), -1), nodes.ravel(), _BRANCH.take(some, axis=1).ravel()
+            yield rows.view(np.int64).reshape(len(CONTEXTS), -1), nodes.ravel(), paths.ravel() & (BRANCHES - 1)
 
     def _odds(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         logits = self.prior.take(nodes, axis=0)
         for row in rows:
             logits += self.weights.take(row, axis=0)
         return np.exp(logits, out=logits)
+
+
+def _aligned(rows: np.ndarray) -> np.ndarray:
+    room = np.empty(rows.size + BRANCHES, rows.dtype)
+    start = -room.ctypes.data % _WHOLE_ROW.itemsize // rows.itemsize
+    room[start : start + rows.size] = rows.ravel()
+    return room[start : start + rows.size].reshape(rows.shape)
+
+
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,i->ij", rows, factors)
+
+
+def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray, last_use: np.ndarray) -> None:
+    """``np.add.at(weights, rows, steps)``, which goes weight by weight, done by whole rows. It overwrites the steps.
+
+    The steps of a row that is used several times are first added up in its last use, which is assigned last.
+    """
+    last_use[rows] = places = np.arange(len(rows), dtype=last_use.dtype)
+    last = last_use.take(rows)
+    early, pairs = np.flatnonzero(last != places), steps.view(np.complex64)
+    np.add.at(pairs.ravel(), _PAIRS.take(last.take(early), axis=0).ravel(), pairs.take(early, axis=0).ravel())
+    steps += weights.take(rows, axis=0)
+    weights.view(_WHOLE_ROW).put(rows, steps.view(_WHOLE_ROW))
