@@ -19,6 +19,7 @@ from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.staging import StagingArea, staged_schema
 from obsync.sinks.tables import DatedTable
+from obsync.sinks.update_queue import UpdateQueue
 from obsync.sinks.workspace import Progress, Workspace
 from obsync.sources.tables import Inputs
 from obsync.specs import GAUGE, SOURCES, Source, Tables
@@ -39,8 +40,8 @@ def backfill_all_history(
 
     Rows to add, update records and counts go to ``backfill/<source>``, by month. A range of ``days`` replaces only
     those days there, so a long history can be done in pieces and one month can be redone. The rows to add are also
-    staged for delivery, beside the other files of ``run_date``. With ``cut_off``, only what was loaded before it
-    counts, and it is the mark for ``sync_new_loads`` to go on from.
+    staged for delivery, beside the other files of ``run_date``, and the updates are queued for the next push. With
+    ``cut_off``, only what was loaded before it counts, and it is the mark for ``sync_new_loads`` to go on from.
 
     The work goes month by month, and a restart skips the months that were finished. Small months share a step until it
     has ``rows_per_step`` observations.
@@ -50,7 +51,7 @@ def backfill_all_history(
 
     def backfill(source: Source) -> None:
         for step in _monthly_steps(source.observations(tables, days), days, rows_per_step):
-            progress.once(f"{source}_{step}", _backfill_source, tables, source, out, step)
+            progress.once(f"{source}_{step}", _backfill_source, tables, source, out, step, cut_off)
         progress.once(f"{source}_staged", stage_backfill, source, out, days, run_date)
 
     for_each(spark, SOURCES, backfill)
@@ -79,20 +80,28 @@ def _monthly_steps(observations: list[DataFrame], days: DayRange, rows_per_step:
     return [*steps, rest]
 
 
-def _backfill_source(tables: Tables, source: Source, out: Workspace, days: DayRange) -> None:
-    columns = *staged_schema(source).names, "op", "record_id"
+def _backfill_source(tables: Tables, source: Source, out: Workspace, days: DayRange, cut_off: datetime | None) -> None:
+    columns = *staged_schema(source).names, "op", "record_id", *source.load_times
     classified = materialise(classify_source(tables, source, days).select(*columns))
-    write_backfill(classified, keyed_records(tables[source.stored_table], days), source, out, days)
+    write_backfill(classified, keyed_records(tables[source.stored_table], days), source, out, days, cut_off)
     backfill_table(out, source, "counts").replace_days(classified.groupBy(*DAY_KEY).agg(*op_counts()), days)
 
 
-def write_backfill(classified: DataFrame, records: DataFrame, source: Source, out: Workspace, days: DayRange) -> None:
-    """Replace some days of a source's backfilled adds and updates with those among the classified rows."""
+def write_backfill(
+    classified: DataFrame,
+    records: DataFrame,
+    source: Source,
+    out: Workspace,
+    days: DayRange,
+    cut_off: datetime | None = None,
+) -> None:
+    """Replace some days of a source's backfilled adds and updates, and queue the updates for the next push."""
     outputs = {
         "adds": classified.where(F.col("op") == ADD).select(staged_schema(source).names),
         "updates": build_updates(classified, records, source),
     }
     for_each(out.spark, outputs, lambda name: backfill_table(out, source, name).replace_days(outputs[name], days))
+    UpdateQueue(out, source).enter(classified, backfill_table(out, source, "updates").read_days(days), days, cut_off)
 
 
 def stage_backfill(source: Source, out: Workspace, days: DayRange, run_date: date) -> None:

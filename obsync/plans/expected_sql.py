@@ -169,6 +169,20 @@ DELIVER_LATE_ADDS = t.union(
     for source in t.FIELDS
 )
 
+
+def _newest_before(source: str, cut_off: str) -> str:
+    return f"""(WITH {t.only_observations(f"loaded_at < TIMESTAMP '{cut_off}'")} FROM {t.newest_synced(source)})"""
+
+
+QUEUE_LATE_UPDATES = t.union(
+    f"""SELECT '{source}' AS source, station_id, obs_day, coalesce(later.record_id, earlier.record_id) AS record_id,
+               later.loaded_at, if(later.op = 'update', 'waiting', 'withdrawn') AS state
+        FROM {_newest_before(source, "2024-04-06")} later
+        LEFT JOIN {_newest_before(source, "2024-03-28")} earlier USING (station_id, obs_day)
+        WHERE later.op = 'update' OR earlier.op = 'update'"""
+    for source in t.FIELDS
+)
+
 SYNC_FROM_BUCKETS = t.union(
     f"""SELECT '{source}' AS source, station_id, obs_day, {t.OP_COUNTS}, min(record_id) AS record_id
         FROM {t.synced(source)} GROUP BY ALL"""

@@ -20,6 +20,7 @@ from obsync.sinks.delivery import delivered_rows, uploaded_digest
 from obsync.sinks.scratch import materialise
 from obsync.sinks.staging import StagingArea, file_label, staged_schema, staging_job
 from obsync.sinks.tables import Table
+from obsync.sinks.update_queue import UpdateQueue, due_records
 from obsync.sinks.workspace import Progress, Workspace
 from obsync.sources.tables import Inputs
 from obsync.specs import OBSERVATION_TABLES, SOURCES, STORED_TABLES, Source, Tables
@@ -47,6 +48,37 @@ def deliver_late_adds(
     return labelled("source", for_each(spark, SOURCES, lambda source: _delivered_by_day(source, out)))
 
 
+def queue_late_updates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cut_off: datetime = DEFAULT_CUT_OFF + _SOME_DAYS,
+    first_mark: datetime = DEFAULT_MARK,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Backfill all that was loaded before ``first_mark``, sync the loads since, and queue the corrections of both.
+
+    Returns each queued station-day with its record, its latest load and its state: 'waiting' for the next push, 'sent',
+    or 'withdrawn' because a later load agrees with the service. Doing it again brings no older value back.
+    """
+    out = Workspace(spark, out_dir)
+    backfill_all_history(spark, data_dir, out.root, cut_off=first_mark, run_date=run_date)
+    sync_new_loads(spark, data_dir, out.root, cut_off, first_mark, run_date)
+    columns = *DAY_KEY, "id AS record_id", "loaded_at", "state"
+    return labelled("source", {source: UpdateQueue(out, source).read().selectExpr(*columns) for source in SOURCES})
+
+
+def preview_due_updates(spark: SparkSession, out_dir: str, table: str = "stored_water") -> DataFrame:
+    """Show the queued records of a stored table exactly as a push would send them, and change nothing.
+
+    A record that loggers and gauges both correct is one row, with the newest values of either. A nightly sync's updates
+    are among them only once a push has tried them.
+    """
+    if table not in STORED_TABLES:
+        raise ValueError(f"table must be one of {', '.join(STORED_TABLES)}")
+    return due_records([UpdateQueue(Workspace(spark, out_dir), source) for source in SOURCES], table)
+
+
 def sync_and_deliver(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

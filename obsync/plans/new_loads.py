@@ -18,6 +18,7 @@ from obsync.schemas import ADD, DAY_KEY
 from obsync.session import for_each, together
 from obsync.sinks.files import Files
 from obsync.sinks.staging import StagingArea, staged_schema
+from obsync.sinks.update_queue import UpdateQueue
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs
 from obsync.specs import OBSERVATION_TABLES, SOURCES, Source, Tables
@@ -36,41 +37,54 @@ def sync_new_loads(
     """Sync the station-days that got rows from the saved mark on and before ``cut_off``, and count the outcome of each.
 
     All rows of such a day that were loaded before the cut-off count. Rows to add and update records go to
-    ``new_loads/<source>/since=<mark>``, and the rows to add are also staged for delivery, beside the other files of
-    ``run_date``. Only then does the cut-off become the mark; until there is one, ``first_mark`` stands in. A restart
-    therefore replaces what the stopped run wrote, even with a later cut-off.
+    ``new_loads/<source>/since=<mark>``. The rows to add are also staged for delivery, beside the other files of
+    ``run_date``, and the updates are queued for the next push. Only then does the cut-off become the mark; until there
+    is one, ``first_mark`` stands in. A restart therefore replaces what the stopped run wrote, even with a later
+    cut-off.
     """
     tables, out = Inputs(spark, data_dir, OBSERVATION_TABLES, loaded_before=cut_off), Workspace(spark, out_dir)
     state = Files(spark, out.path("new_loads"))
     mark = max((datetime.strptime(name, _TIME_IN_A_NAME) for name in state.names("marks")), default=first_mark)
     if cut_off < mark:
         raise ValueError(f"the loads before {mark} have been synced already, so {cut_off} cannot be the cut-off")
-    counts = for_each(spark, SOURCES, lambda source: _sync_touched_days(tables, source, out, mark, run_date))
+    counts = for_each(spark, SOURCES, lambda source: _sync_touched_days(tables, source, out, mark, cut_off, run_date))
     if cut_off > mark:
         state.publish("marks", cut_off.strftime(_TIME_IN_A_NAME))
     return labelled("source", counts)
 
 
 def sync_station_days(
-    keys: DataFrame, tables: Tables, source: Source, folder: Workspace, staging: StagingArea
+    keys: DataFrame,
+    tables: Tables,
+    folder: Workspace,
+    staging: StagingArea,
+    queue: UpdateQueue,
+    cut_off: datetime | None = None,
 ) -> DataFrame:
-    """Sync some distinct station-days: write ``adds`` and ``updates``, stage the adds, and return the outcomes."""
-    classified, records = StationDays.of(keys).classify(tables, source)
+    """Sync some distinct station-days of the queue's source, and return their outcomes.
+
+    ``adds`` and ``updates`` are written to ``folder``; the former are also staged, and the latter queued.
+    """
+    source, scope = queue.source, StationDays.of(keys)
+    classified, records = scope.classify(tables, source)
+    updates = build_updates(classified, records, source)
     adds = classified.where(F.col("op") == ADD).select(staged_schema(source).names)
     together(
         folder.spark,
         [
             lambda: folder.table("adds").replace(adds),
-            lambda: folder.table("updates").replace(build_updates(classified, records, source)),
+            lambda: queue.enter(classified, folder.table("updates").replace(updates), scope, cut_off),
             lambda: staging.stage(adds),
         ],
     )
     return day_outcomes(classified)
 
 
-def _sync_touched_days(tables: Tables, source: Source, out: Workspace, mark: datetime, run_date: date) -> DataFrame:
+def _sync_touched_days(
+    tables: Tables, source: Source, out: Workspace, mark: datetime, cut_off: datetime, run_date: date
+) -> DataFrame:
     new = union_all(rows.where(F.col("loaded_at") >= wall_clock(mark)) for rows in source.observations(tables))
     since = mark.strftime(_TIME_IN_A_NAME)
     folder = Workspace(out.spark, out.path("new_loads", source.name, f"since={since}"))
     staging = StagingArea(out, source, Run(run_date), f"new_loads-{since}")
-    return sync_station_days(new.select(DAY_KEY).distinct(), tables, source, folder, staging)
+    return sync_station_days(new.select(DAY_KEY).distinct(), tables, folder, staging, UpdateQueue(out, source), cut_off)

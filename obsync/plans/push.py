@@ -1,13 +1,16 @@
 """Sending a run's changes to the service."""
 
 import json
+import logging
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsync.operators.changes import in_service_names, new_record_defaults
+from obsync.operators.changes import new_record_defaults
 from obsync.operators.cleaning import comparable
-from obsync.operators.keyed import first_per_key, labelled, last_per_key, lookup, union_all
+from obsync.operators.keyed import labelled, last_per_key, lookup, union_all
 from obsync.operators.portions import in_portions
 from obsync.plans.gather import daily_loads
 from obsync.plans.observation_sync import observation_decisions, record_updates
@@ -20,11 +23,14 @@ from obsync.sinks.files import Files
 from obsync.sinks.scratch import materialise
 from obsync.sinks.staging import folder_name, staged_schema
 from obsync.sinks.tables import CSV_OPTIONS, Table
+from obsync.sinks.update_queue import UpdateQueue, due_records, latest_load
 from obsync.sinks.workspace import Workspace
 from obsync.sources.pages import JSON_NAMES
 from obsync.sources.service import ROUTES, Service
 from obsync.specs import SOURCES, STORED_TABLES, Source
 
+log = logging.getLogger(__name__)
+
 STATION_CREATE = "station_create"
 STATION_UPDATE = "station_update"
 RECORD_UPDATE = "record_update"
@@ -35,7 +41,9 @@ ROWS_PER_UPLOAD = 50_000
 
 
 def push_changes_to_service(spark: SparkSession, out_dir: str, service: Service, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Send the station changes and record updates that the run's sync left in ``out_dir``, and all waiting files.
+    """Send what the run's sync left in ``out_dir``, all queued record updates and all waiting files.
+
+    So the updates and adds of backfills, incremental syncs and repairs go out too, even without a sync of this run.
 
     Stations go first, and the files of one that could not be created are held back. Every reply is kept in
     ``pushed/run_date=…/receipts``, and the calls that failed or were held in ``unsent`` beside it. The next push, of
@@ -46,7 +54,8 @@ def push_changes_to_service(spark: SparkSession, out_dir: str, service: Service,
     deliveries = {source: Delivery(out, source, "uploaded") for source in SOURCES}
     due = for_each(spark, SOURCES, lambda source: materialise(_in_uploads(deliveries[source], source)))
     uploads = labelled("source", {source: _uploads(rows, source) for source, rows in due.items()})
-    calls = materialise(union_all([outbox(out, run), uploads]))
+    queues = _queues_with_run(out, run)
+    calls = materialise(union_all([outbox(out, run, queues), uploads]))
 
     receipts, unsent = (out.table("pushed", run.folder, name) for name in ("receipts", "unsent"))
     earlier = _previous_push(out, run, "receipts")
@@ -64,26 +73,30 @@ def push_changes_to_service(spark: SparkSession, out_dir: str, service: Service,
 
     left = unsent.replace(_not_accepted(calls, receipts, earlier))
     for_each(spark, SOURCES, lambda source: _record_uploads(deliveries[source], due[source], left))
+    for_each(spark, queues, lambda queue: _record_updates(queue, left))
     return _states(receipts.read(), left)
 
 
-def outbox(out: Workspace, run: Run) -> DataFrame:
+def outbox(out: Workspace, run: Run, queues: Sequence[UpdateQueue] = ()) -> DataFrame:
     """One call for each station and record to change, with a ``call_id`` that is the same whenever it is worked out.
 
-    As in the nightly order, the first source creates a station and the last one's update of it stays. What the
-    previous push left unsent is included, unless this run has decided about that station or day afresh.
+    As in the nightly order, the first source creates a station and the last one's update of it stays. Stations that
+    the previous push could not create are included. The records are those that wait in ``queues``; by default, in the
+    workspace's queues once the run's updates have been entered.
     """
-    stations = for_each(out.spark, SOURCES, lambda source: _station_calls(source, out, run))
-    records = [_updates(_merged_updates(table, out, run), ROUTES[table], "source") for table in STORED_TABLES]
-    calls = union_all([labelled("source", stations), union_all(records).withColumn("kind", F.lit(RECORD_UPDATE))])
-    # A record may be put again with other values, but no station is ever posted twice.
-    identity = F.concat_ws(" ", F.lit(run.folder), "target", F.when(F.col("method") == "PUT", F.col("body")))
-    calls = last_per_key(calls, ["target"], ["precedence"]).withColumn("call_id", F.sha2(identity, 256))
+    queues = queues or _queues_with_run(out, run)
+    synced = [source for source in SOURCES if station_changes(out, source, run, CREATE).exists()]
+    stations = for_each(out.spark, synced, lambda source: _station_calls(source, out, run))
+    records = union_all(_updates(due_records(queues, t), ROUTES[t], "source", "loaded_at") for t in STORED_TABLES)
+    as_calls = {"kind": F.lit(RECORD_UPDATE), "station": F.lit(None).cast("string"), "precedence": F.lit(0)}
+    calls = union_all([*stations.values(), records.withColumns(as_calls)])
+    # A record may be put again with other values or for a later load, but no station is ever posted twice.
+    version = F.when(F.col("method") == "PUT", F.col("body")), F.col("loaded_at").cast("string")
+    call_id = F.sha2(F.concat_ws(" ", F.lit(run.folder), "target", *version), 256)
+    calls = last_per_key(calls, ["target"], ["precedence"]).withColumn("call_id", call_id).drop("loaded_at")
     if not (unsent := _previous_push(out, run, "unsent")):
         return calls
-    day = F.get_json_object("body", "$.datetime")
-    is_open = (F.col("kind") == STATION_CREATE) | ((F.col("kind") == RECORD_UPDATE) & ~run.days.covers(day, "string"))
-    left = _not_accepted(unsent.read().where(is_open), _previous_push(out, run, "receipts"))
+    left = _not_accepted(unsent.read().where(F.col("kind") == STATION_CREATE), _previous_push(out, run, "receipts"))
     return calls.unionByName(left.join(calls, "target", "anti"))
 
 
@@ -101,38 +114,41 @@ def _station_calls(source: Source, out: Workspace, run: Run) -> DataFrame:
     }
     position = SOURCES.index(source)
     precedence = F.when(F.col("method") == "POST", -position).otherwise(position)
-    return labelled("kind", calls).withColumn("precedence", precedence)
+    return labelled("kind", calls).withColumns({"source": F.lit(source.name), "precedence": precedence})
+
 
+def _queues_with_run(out: Workspace, run: Run) -> list[UpdateQueue]:
+    """The sources' queues, with the run's decisions entered.
 
-def _merged_updates(table: str, out: Workspace, run: Run) -> DataFrame:
-    """Each record to update once, with the newest values of every source that changes it, and the last ``source``."""
-    sources = [source for source in SOURCES if source.stored_table == table]
-    newest = {source: _newest_update(source, out, run) for source in sources}
-    columns = newest[sources[0]].drop("id").columns
-    updates = labelled("source", {s: rows.withColumn("turn", F.lit(sources.index(s))) for s, rows in newest.items()})
+    Other jobs may have seen later loads since the run's sync, so it counts as cut off after the last load that it saw.
+    """
 
-    def merged(column: str) -> Column:
-        owners = [source.name for source in sources if column in source.fields.values()]
-        return F.max_by(column, F.when(F.col("source").isin(owners), F.col("turn")).otherwise(-1)).alias(column)
+    def entered(source: Source) -> UpdateQueue:
+        queue, decided = UpdateQueue(out, source), observation_decisions(out, source, run)
+        if not decided.exists():
+            log.warning("%s has no sync of %s observations for %s", out.root, source, run.run_date)
+            return queue
+        decisions = materialise(_with_load_times(decided.read(), source, out, run))
+        (last_load,) = decisions.agg(F.max(latest_load(source))).first()
+        cut_off = last_load and last_load + timedelta(microseconds=1)
+        queue.enter(decisions, record_updates(out, source, run).read(), run.days, cut_off)
+        return queue
 
-    return updates.groupBy("id").agg(*map(merged, columns), F.max_by("source", "turn").alias("source"))
+    return list(for_each(out.spark, SOURCES, entered).values())
 
 
-def _newest_update(source: Source, out: Workspace, run: Run) -> DataFrame:
-    """A source's update records, one per id. If the newest row of a day equals what is stored, no older one is sent."""
-    decisions = _with_load_times(observation_decisions(out, source, run).read(), source, out, run)
-    loads = [name for name in source.load_times if name in decisions.columns]
-    newest = last_per_key(decisions.select(*DAY_KEY, *loads, *source.fields, "record_id"), DAY_KEY, loads)
-    values = in_service_names(newest.where("record_id IS NOT NULL"), source, id="record_id")
-    records = record_updates(out, source, run).read()
-    return first_per_key(records.drop(*source.fields.values()), ["id"], []).join(values, "id").select(records.columns)
+def _record_updates(queue: UpdateQueue, unsent: DataFrame) -> None:
+    waiting = queue.waiting().select("id", _address(ROUTES[queue.source.stored_table]).alias("target"))
+    queue.mark_sent(waiting.join(unsent, "target", "anti"))
 
 
 def _with_load_times(decisions: DataFrame, source: Source, out: Workspace, run: Run) -> DataFrame:
     """Decisions made from an export, which has no load times, get the latest of the rows with their values."""
     loads, version = daily_loads(out, source, run), [*DAY_KEY, *source.fields]
-    if source.load_times[0] in decisions.columns or not loads.exists():
+    if source.load_times[0] in decisions.columns:
         return decisions
+    if not loads.exists():
+        return decisions.withColumns(dict.fromkeys(source.load_times, F.lit(None).cast("timestamp_ntz")))
     rows = comparable(loads.read(), source.fields).select(*version, *source.load_times)
     return lookup(decisions, last_per_key(rows, version, source.load_times), version)
 
@@ -148,8 +164,12 @@ def _creations(stations: DataFrame, source: Source) -> DataFrame:
     )
 
 
+def _address(route: str) -> Column:
+    return F.format_string(f"{route}%d/", "id")
+
+
 def _updates(records: DataFrame, route: str, *kept: str) -> DataFrame:
-    url = F.format_string(f"{route}%d/", "id")
+    url = _address(route)
     body = _as_json(records.drop(*kept).columns)
     return records.select(F.lit("PUT"), url, body, url, *kept).toDF("method", "url", "body", "target", *kept)
 

@@ -14,6 +14,7 @@ from obsync.session import for_each
 from obsync.sinks.scratch import materialise_measured
 from obsync.sinks.staging import StagingArea
 from obsync.sinks.tables import Table
+from obsync.sinks.update_queue import UpdateQueue
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs, read_csv_typed
 from obsync.specs import OBSERVATION_TABLES, SOURCES, Source
@@ -30,9 +31,9 @@ def sync_station_ranges(
     are ``source``, ``station_id``, ``start_day`` and ``end_day``, both included, and may overlap. One that lacks a
     field, ends before it starts or names no source is an error, and then nothing is synced.
 
-    Rows to add and update records go to ``repairs/<source>/run_date=…/list=<digest of the list>``, and the rows to add
-    are also staged for delivery. So different lists keep their own files, and repeating one replaces only its own.
-    Returns the outcome of each listed station-day that has rows.
+    Rows to add and update records go to ``repairs/<source>/run_date=…/list=<digest of the list>``. So different lists
+    keep their own files, and repeating one replaces only its own. The rows to add are also staged for delivery, and the
+    updates are queued for the next push. Returns the outcome of each listed station-day that has rows.
     """
     tables, out, run = Inputs(spark, data_dir, OBSERVATION_TABLES), Workspace(spark, out_dir), Run(run_date)
     listed, digest = materialise_measured(_read_ranges(spark, ranges).distinct(), F.bit_xor(row_digest(RANGES.names)))
@@ -46,7 +47,8 @@ def sync_station_ranges(
         keys = listed.where(F.col("source") == source.name).hint("rebalance").select("station_id", days).distinct()
         keys = keys.select("station_id", F.date_from_unix_date("day").alias("obs_day"))
         folder = Workspace(spark, out.path("repairs", source.name, run.folder, f"list={name}"))
-        return sync_station_days(keys, tables, source, folder, StagingArea(out, source, run, f"repair-{name}"))
+        staging = StagingArea(out, source, run, f"repair-{name}")
+        return sync_station_days(keys, tables, folder, staging, UpdateQueue(out, source))
 
     return labelled("source", for_each(spark, SOURCES, repair))
 

@@ -193,6 +193,23 @@ def synced(source: str, days: str = NIGHTLY, daily: str | None = None) -> str:
     return compared(rows, RECORDS_OF[source], FIELDS[source])
 
 
+def newest_synced(source: str) -> str:
+    """``synced`` over all dates for just the newest row of each station-day, with the day's latest ``loaded_at``."""
+    by_name = logger_days("station_id, station_name, obs_day", ", max(loaded_at) AS loaded_at")
+    loads = f"(SELECT station_id, obs_day, max(loaded_at) AS loaded_at FROM {ROWS_OF['gauge']} GROUP BY ALL)"
+    daily = {
+        "logger": f"(FROM {by_name} {newest_by('station_id, obs_day', ['loaded_at', *map(rounded, LOGGER_FIELDS)])})",
+        "climate": NEWEST_CLIMATE_ROWS,
+        "gauge": f"""(FROM {gauge_pairs(*map(_latest_rows, (FLOWS, LEVELS)))} JOIN {loads} USING (station_id, obs_day)
+                      {newest_by("station_id, obs_day", map(cleaned, GAUGE_FIELDS))})""",
+    }
+    return synced(source, ANY_DAY, daily[source])
+
+
+def _latest_rows(series: str) -> str:
+    return f"(FROM {series} QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY station_id, obs_day))"
+
+
 def only_observations(condition: str) -> str:
     """Named subqueries that hide the rows of the observation tables which do not meet a condition."""
     return each(f"@ AS (FROM main.@ WHERE {condition})", OBSERVED)

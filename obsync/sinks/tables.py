@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from obsync.functions.values import quoted
 from obsync.operators.keyed import union_all
-from obsync.runs import ALL_DAYS, DayRange, Days
+from obsync.runs import ALL_DAYS, Days
 from obsync.sinks.files import PARQUET_OPTIONS, Files
 
 MANIFESTS = "_manifests"
@@ -191,7 +191,7 @@ class DatedTable(_PartedTable):
         """The rows of some days; folders without any of them are not even listed."""
         return self._read(self._overlapping(days)).where(days.covers(self._day))
 
-    def replace_days(self, rows: DataFrame, days: DayRange, batch: int | None = None) -> None:
+    def replace_days(self, rows: DataFrame, days: Days, batch: int | None = None) -> None:
         """Make ``rows``, which must lie in ``days``, the only rows of those days."""
         touched = self._overlapping(days)
         if touched and days != ALL_DAYS:
