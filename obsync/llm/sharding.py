@@ -6,19 +6,24 @@ row's shard and slot thus follow from its number alone, and so does the reverse:
 slot, and another seed reshuffles a numbered corpus without sorting it again.
 """
 
+import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from obsync.sinks.files import PARQUET_OPTIONS
+from obsync.sinks.files import PARQUET_OPTIONS, Files
 from obsync.sinks.scratch import materialise_measured
 
 # ``monotonically_increasing_id`` counts a partition's rows in these low bits, and has the partition above them.
 _SERIAL_BITS = 33
 _STEPS_PER_LOOP = 8
 
+# The file that describes a folder of shards. Readers of Parquet skip names that begin with an underscore.
+_LAYOUT = "_layout.json"
+
 
 @dataclass(frozen=True)
 class Feistel:
@@ -136,12 +141,35 @@ def write_shards(placed: DataFrame, folder: str, slots_per_file: int = 100_000)
     """Write rows that have a ``shard`` and a ``slot`` to a new folder, as Parquet under ``shard=…/first_slot=…``.
 
     Each file holds consecutive slots in order, so many tasks write one shard, and a reader can go straight to the file
-    of any slot. A column ``first_slot`` is replaced. No rows give a folder without files.
+    of any slot. A column ``first_slot`` is replaced. No rows give a folder without Parquet files. The layout is noted
+    last, so ``read_shards`` never takes a stopped write for a whole one.
     """
     files = ["shard", "first_slot"]
     rows = placed.withColumn("first_slot", F.col("slot") - F.col("slot") % slots_per_file)
     in_order = rows.repartition(*files).sortWithinPartitions(*files, "slot")
     in_order.write.options(**PARQUET_OPTIONS).partitionBy(*files).parquet(folder)
+    layout = {"slots_per_file": slots_per_file, "schema": rows.schema.jsonValue()}
+    Files(placed.sparkSession, folder).publish("", _LAYOUT, json.dumps(layout))
+
+
+def read_shards(spark: SparkSession, folder: str, shards: int, start: int = 0, stop: int | None = None) -> DataFrame:
+    """The rows that a shuffle into ``shards`` has at positions ``start`` until ``stop``, from its written folder.
+
+    The shards take turns, so a training run that has consumed n rows resumes at ``start=n``, with any number of
+    readers. Only the files that hold such slots are opened. Each row gets its ``position``, which replaces a column of
+    that name. Positions beyond the last row give no rows, and so does a folder that was written from none.
+    """
+    layout = json.loads(Files(spark, folder).read_text(_LAYOUT))
+    rows = spark.read.options(**PARQUET_OPTIONS).schema(StructType.fromJson(layout["schema"])).parquet(folder)
+
+    def position(slot: Column) -> Column:
+        return slot * shards + F.col("shard")
+
+    own, first = position(F.col("slot")), position(F.col("first_slot"))
+    wanted = (position(F.col("first_slot") + layout["slots_per_file"] - 1) >= start) & (own >= start)
+    if stop is not None:
+        wanted &= (first < stop) & (own < stop)
+    return rows.where(wanted).withColumn("position", own).drop("first_slot")
 
 
 def _low_bits(value: Column, count: int) -> Column:
