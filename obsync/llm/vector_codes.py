@@ -5,8 +5,9 @@ the stored trees with the current codebooks and shuffles only one set of sums pe
 only the codebooks, whose size is fixed, reach the driver. No result depends on how the rows fall into blocks.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import isqrt
 
 import numpy as np
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from obsync.llm.anchors import Forest
-from obsync.sinks.files import PARQUET_OPTIONS
+from obsync.sinks.files import PARQUET_OPTIONS, Files
 from obsync.sinks.scratch import scratch_folder
 
 # A row of trees takes megabytes, so the writer must look at the size of a row group after every one.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20), "compression": "zstd"}
 
+_CODEBOOKS_FILE = "codebooks.json"
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -56,6 +59,14 @@ class CodedVectors:
 
     rows: DataFrame
     codebooks: np.ndarray
+    quantiser: Quantiser
+
+    def save_codebooks(self, folder: str) -> None:
+        """Keep what ``encode_vectors`` needs. Codes mean nothing under other codebooks, so saved ones never change."""
+        if not self.codebooks.size:
+            raise ValueError("no vector could be coded, so there are no codebooks to save")
+        saved = {"quantiser": asdict(self.quantiser), "codebooks": self.codebooks.tolist()}
+        Files(self.rows.sparkSession, folder).publish("", _CODEBOOKS_FILE, json.dumps(saved))
 
     def decoded(self) -> DataFrame:
         """The rows with the whole-number vector that their code stands for, as ``decoded``."""
@@ -82,21 +93,44 @@ def compress_vectors(vectors: DataFrame, quantiser: Quantiser = Quantiser()) ->
     Components so large that an error might not fit 64 bits, which is beyond ±741,455 with the defaults and 64
     components, raise.
     """
-    others = F.struct(*[F.col("row")[name].alias(name) for name in vectors.columns if name != "embedding"])
-    rows = vectors.select(F.struct("*").alias("row"), "embedding").select(others.alias("row"), "embedding")
-    rows = rows.where(F.forall("embedding", lambda component: F.abs(component) < float("inf")))
+    rows = _with_finite_vectors(vectors)
     length = _usual_length(rows, quantiser.parts)
+    if length < 0:
+        return _coded(rows, None, np.zeros((quantiser.parts, 0, 0), np.int64), quantiser)
     fits = F.size("embedding") == length
-    coded = rows.where(~fits).selectExpr("row", "binary(NULL) AS code", "bigint(NULL) AS error")
-    codebooks = np.zeros((quantiser.parts, 0, 0), np.int64)
-    if length > 0:
-        forests = _grow_forests(rows.where(fits), quantiser, max(1, quantiser.block_components // length))
-        codebooks = _first_codebooks(rows.where(fits), quantiser)
-        for _ in range(quantiser.rounds):
-            codebooks = _improved(codebooks, forests)
+    forests = _grow_forests(rows.where(fits), quantiser, length)
+    codebooks = _first_codebooks(rows.where(fits), quantiser)
+    for _ in range(quantiser.rounds):
+        codebooks = _improved(codebooks, forests)
+    return _coded(rows.where(~fits), forests, codebooks, quantiser)
+
+
+def encode_vectors(vectors: DataFrame, folder: str) -> CodedVectors:
+    """Code further rows with the codebooks that were saved in a folder, so that old and new codes can be mixed.
+
+    Nothing is learned and nothing is shuffled. The vectors' length is that of the codebooks; otherwise odd rows fare
+    as in ``compress_vectors``, and a vector that was coded there gets the same code and error here.
+    """
+    saved = json.loads(Files(vectors.sparkSession, folder).read_text(_CODEBOOKS_FILE))
+    quantiser, codebooks = Quantiser(**saved["quantiser"]), np.array(saved["codebooks"], np.int64)
+    rows, length = _with_finite_vectors(vectors), codebooks[:, 0].size
+    fits = F.size("embedding") == length
+    return _coded(rows.where(~fits), _grow_forests(rows.where(fits), quantiser, length), codebooks, quantiser)
+
+
+def _with_finite_vectors(vectors: DataFrame) -> DataFrame:
+    """The ``embedding`` of each row that is kept, and its other columns as ``row``."""
+    others = F.struct(*[F.col("row")[name].alias(name) for name in vectors.columns if name != "embedding"])
+    rows = vectors.select(F.struct("*").alias("row"), "embedding").select(others.alias("row"), "embedding")
+    return rows.where(F.forall("embedding", lambda component: F.abs(component) < float("inf")))
+
+
+def _coded(misfits: DataFrame, forests: DataFrame | None, codebooks: np.ndarray, quantiser: Quantiser) -> CodedVectors:
+    coded = misfits.selectExpr("row", "binary(NULL) AS code", "bigint(NULL) AS error")
+    if forests is not None:
         coded = _encode(forests, codebooks).unionByName(coded)
     row = F.col("row").withField("code", F.col("code")).withField("error", F.col("error"))
-    return CodedVectors(coded.select(row.alias("row")).select("row.*"), codebooks)
+    return CodedVectors(coded.select(row.alias("row")).select("row.*"), codebooks, quantiser)
 
 
 def _usual_length(rows: DataFrame, parts: int) -> int:
@@ -112,11 +146,11 @@ def _first_codebooks(rows: DataFrame, quantiser: Quantiser) -> np.ndarray:
     return np.ascontiguousarray(matrix.reshape(len(matrix), quantiser.parts, -1).swapaxes(0, 1))
 
 
-def _grow_forests(rows: DataFrame, quantiser: Quantiser, block_rows: int) -> DataFrame:
+def _grow_forests(rows: DataFrame, quantiser: Quantiser, length: int) -> DataFrame:
     """One stored row for each block: its ``rows`` without their vectors, and the ``forest`` that holds those."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, block_rows):
+        for block in _blocks(batches, max(1, quantiser.block_components // length)):
             forest = Forest.build(quantiser.whole_numbers(block["embedding"]), quantiser.parts, quantiser.leaf_points)
             members = pa.ListArray.from_arrays([0, len(block)], block["row"])
             yield pa.record_batch({"rows": members, "forest": [forest.to_bytes()]})
