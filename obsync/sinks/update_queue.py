@@ -3,6 +3,9 @@
 Nightly runs, backfills, incremental syncs and repairs may all have a word on the same station-day before anything is
 sent. A source's queue holds the latest word on each day that has ever needed an update, so it grows with the
 corrections and not with the history. Only the months in which an entry changes are rewritten.
+
+A snapshot of the service may be older than the last push. So an entry remembers what was accepted: a source that goes
+back to the snapshot's values is still sent, and one source's update does not undo another's on a shared record.
 """
 
 from collections.abc import Iterable
@@ -13,27 +16,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from obsync.functions.dates import wall_clock
+from obsync.functions.digests import row_digest
 from obsync.operators.changes import in_service_names
 from obsync.operators.keyed import first_per_key, labelled, last_per_key, lookup, union_all
 from obsync.operators.station_days import StationDays
 from obsync.runs import ALL_DAYS, DayRange, Days
-from obsync.schemas import DATE, DAY_KEY, LONG, STRING, TABLES, UPDATE, struct_of
+from obsync.schemas import DATE, DAY_KEY, LONG, STRING, TABLES, UNCHANGED, UPDATE, struct_of
 from obsync.sinks.tables import DatedTable, no_rows
 from obsync.sinks.workspace import Workspace
 from obsync.specs import SOURCES, Source
 
 WAITING = "waiting"  # The next push sends it.
-WITHDRAWN = "withdrawn"  # Before it was sent, a later run found that the day needs no update.
+WITHDRAWN = "withdrawn"  # A later run found that the day needs no update, or that its rows or its record are gone.
 SENT = "sent"  # The service has accepted it.
 
 
 class UpdateQueue:
-    """One entry per station-day: the full record to send, its ``state``, and the day's latest ``loaded_at``."""
+    """One entry per station-day: the full record to send, its ``state``, and the day's latest ``loaded_at``.
+
+    ``sent_digest`` stands for the source's values that the service accepted last, and is null until it has.
+    """
 
     def __init__(self, out: Workspace, source: Source) -> None:
         self.source = source
         self._table = DatedTable(out.spark, out.path("update_queue", source.name), F.col("obs_day"))
-        entry = struct_of(obs_day=DATE, loaded_at=TimestampNTZType(), state=STRING)
+        entry = struct_of(obs_day=DATE, loaded_at=TimestampNTZType(), state=STRING, sent_digest=LONG)
         self._schema = StructType([*record_schema(source.stored_table), *entry])
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
@@ -59,13 +66,14 @@ class UpdateQueue:
         concerned = StationDays.of(keys)
         if not concerned.size:
             return
-        newest = _newest_rows(concerned.select(classified), self.source)
-        entries = [_to_send(newest, updates, self.source), _settled(concerned.select(earlier), newest)]
-        self._replace(union_all(entries), concerned)
+        newest, earlier = _newest_rows(concerned.select(classified), self.source), concerned.select(earlier)
+        to_send = lookup(_to_send(newest, updates, self.source), earlier.select(*DAY_KEY, "sent_digest"), DAY_KEY)
+        self._replace(union_all([to_send, _settled(earlier, newest, self.source)]), concerned)
 
     def mark_sent(self, ids: DataFrame) -> None:
         """Note that the service has accepted the waiting entries of the records with these distinct ids."""
-        sent = lookup(self.waiting(), ids.select("id"), ["id"], "semi").withColumn("state", F.lit(SENT))
+        accepted = {"state": F.lit(SENT), "sent_digest": row_digest(self.source.fields.values())}
+        sent = lookup(self.waiting(), ids.select("id"), ["id"], "semi").withColumns(accepted)
         if self._table.exists() and (concerned := StationDays.of(sent)).size:
             self._replace(sent, concerned)
 
@@ -77,20 +85,23 @@ class UpdateQueue:
 def due_records(queues: Iterable[UpdateQueue], stored_table: str) -> DataFrame:
     """Each record of a stored table that has waiting entries, once, with their last ``source`` and ``loaded_at``.
 
-    Every source supplies the fields that it syncs, and of two that sync one field the later in the nightly order. The
-    other fields are as they were stored when the latest load was compared.
+    Every source supplies the fields that it syncs, also from an entry that has been sent. Of two that sync one field, a
+    waiting one wins, and then the later in the nightly order. The other fields are as they were stored when the latest
+    waiting load was compared.
     """
-    waiting = {queue.source: queue.waiting() for queue in queues if queue.source.stored_table == stored_table}
-    entries = {source: rows.withColumn("turn", F.lit(SOURCES.index(source))) for source, rows in waiting.items()}
+    sharing = {queue.source: queue.read() for queue in queues if queue.source.stored_table == stored_table}
+    turns = {source: rows.withColumn("turn", F.lit(SOURCES.index(source))) for source, rows in sharing.items()}
+    entries = labelled("source", turns).where(F.col("state") != WITHDRAWN).withColumn("due", F.col("state") == WAITING)
 
     def merged(column: str) -> Column:
-        owners = [source.name for source in entries if column in source.fields.values()]
-        claim = F.when(F.col("source").isin(owners), F.col("turn")).alias("claim")
-        return F.max_by(column, F.struct(claim, "loaded_at", "turn")).alias(column)
+        is_owner = F.col("source").isin([source.name for source in sharing if column in source.fields.values()])
+        rank = F.struct(is_owner, "due", F.when(is_owner, F.col("turn")), "loaded_at", "turn")
+        return F.max_by(column, rank).alias(column)
 
     columns = [name for name in record_schema(stored_table).names if name != "id"]
-    origin = F.max_by("source", "turn").alias("source"), F.max("loaded_at").alias("loaded_at")
-    return labelled("source", entries).groupBy("id").agg(*map(merged, columns), *origin)
+    origin = F.expr("max_by(source, (due, turn)) AS source"), F.expr("max(loaded_at) FILTER (WHERE due) AS loaded_at")
+    concerned = entries.join(entries.where("due").select("id"), "id", "semi")
+    return concerned.groupBy("id").agg(*map(merged, columns), *origin)
 
 
 def record_schema(stored_table: str) -> StructType:
@@ -105,7 +116,7 @@ def latest_load(source: Source) -> Column:
 
 
 def _newest_rows(classified: DataFrame, source: Source) -> DataFrame:
-    rows = classified.select(*DAY_KEY, *source.load_times, *source.fields, "record_id")
+    rows = classified.select(*DAY_KEY, *source.load_times, *source.fields, "op", "record_id")
     return last_per_key(rows, DAY_KEY, source.load_times).withColumn("loaded_at", latest_load(source))
 
 
@@ -117,9 +128,16 @@ def _to_send(newest: DataFrame, updates: DataFrame, source: Source) -> DataFrame
     return records.join(values, "id").withColumn("state", F.lit(WAITING))
 
 
-def _settled(earlier: DataFrame, newest: DataFrame) -> DataFrame:
-    """The earlier entries of days that need no update now."""
-    decided = lookup(earlier, newest.selectExpr(*DAY_KEY, "record_id", "loaded_at AS newest_load"), DAY_KEY)
-    state = F.when(F.col("state") == WAITING, WITHDRAWN).otherwise(F.col("state"))
+def _settled(earlier: DataFrame, newest: DataFrame, source: Source) -> DataFrame:
+    """The earlier entries of days that need no update by this run's snapshot.
+
+    If other values were sent than the newest, the snapshot may just not show that yet, and the newest have to follow.
+    """
+    fields, kept = list(source.fields.values()), {name: name for name in (*DAY_KEY, "op", "record_id")}
+    decided = in_service_names(newest, source, **kept, newest_load="loaded_at")
+    days = lookup(earlier, decided.select(*kept, "newest_load", F.struct(fields).alias("newest")), DAY_KEY)
+    follows = F.col("op").eqNullSafe(UNCHANGED) & F.col("sent_digest").isNotNull()
+    values = {name: F.when(follows, F.col("newest")[name]).otherwise(F.col(name)) for name in fields}
+    state = F.when(~follows, WITHDRAWN).when(row_digest(fields) == F.col("sent_digest"), SENT).otherwise(WAITING)
     changes = {"state": state, "loaded_at": F.greatest("loaded_at", "newest_load")}
-    return decided.where("record_id IS NULL").withColumns(changes).select(earlier.columns)
+    return days.where("record_id IS NULL").withColumns(values).withColumns(changes).select(earlier.columns)
