@@ -41,9 +41,13 @@ class Audit:
     tile_sources: int = 64
 
     def share(self, count: str, total: str) -> Column:
-        """A term's smoothed share of ``total``, in billionths plus one. The product may need more than 64 bits."""
-        raised = f"cast({count} + {self.smoothing} AS DECIMAL(20))"
-        return F.expr(f"1 + {raised} * {_SHARE_UNITS} div greatest({total} + {self.smoothing} * terms, 1)")
+        """A term's smoothed share of ``total``, in billionths plus one.
+
+        Decimals are slow, so they are used only where the product would not fit 64 bits.
+        """
+        raised, whole = f"({count} + {self.smoothing}L)", f"greatest({total} + {self.smoothing} * terms, 1)"
+        narrow, wide = (f"{number} * {_SHARE_UNITS} div {whole}" for number in (raised, f"{raised}::DECIMAL(20)"))
+        return F.expr(f"1 + if({raised} <= {(2**63 - 1) // _SHARE_UNITS}, {narrow}, {wide})")
 
 
 def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
@@ -62,7 +66,7 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     groups = in_few_files(texts.select(_GROUP).distinct()).withColumn("group_id", F.monotonically_increasing_id())
     groups = materialise(groups)
     tallies, vocabulary = _identify_terms(_tally(texts, audit), audit)
-    counts = materialise(in_few_files(_group_counts(tallies, vocabulary, groups)))
+    counts = materialise(_group_counts(tallies, vocabulary, groups))
     groups = materialise(in_few_files(_with_totals(groups, counts, vocabulary)))
 
     figures = lookup_side(groups.drop(*_GROUP))

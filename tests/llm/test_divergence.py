@@ -76,9 +76,10 @@ def test_the_counts_of_terms_are_shuffled_without_any_text(spark, monkeypatch):
     assert set(re.findall(r"(\w+)#", " ".join(shuffled))) == {"digest", "variant", "group_id", "count", "lang_count"}
 
 
-def test_shares_are_exact_for_counts_in_the_trillions(spark):
-    row = spark.createDataFrame([(10**13 + 1, 3 * 10**13, 5)], "count long, total long, terms long")
-    assert rows_of(row.select(Audit().share("count", "total"))) == [(1 + 10**9 * (10**13 + 3) // (3 * 10**13 + 10),)]
+@pytest.mark.parametrize("count", [0, 9_223_372_034, 9_223_372_035, 10**13 + 1])
+def test_shares_are_exact_on_either_side_of_64_bits_and_for_counts_in_the_trillions(spark, count):
+    row = spark.createDataFrame([(count, 3 * 10**13, 5)], "count long, total long, terms long")
+    assert rows_of(row.select(Audit().share("count", "total"))) == [(1 + 10**9 * (count + 2) // (3 * 10**13 + 10),)]
 
 
 def test_texts_without_terms_give_pairs_of_no_value_and_no_documents_no_rows(spark):
