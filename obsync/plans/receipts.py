@@ -1,4 +1,4 @@
-"""Checking that what was delivered has reached the service, and staging again what has not.
+"""Checking that what was delivered has reached the service, staging again what has not, and updating what has changed.
 
 A day that has gone out is never added a second time, so one that the service lost would be missing for good. These jobs
 set the delivered rows beside a snapshot of the stored tables, which must cover the run's days of the listed stations.
@@ -14,21 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.functions.dates import day_span
+from obsync.operators.changes import build_updates
 from obsync.operators.cleaning import blank_to_null
 from obsync.operators.keyed import labelled, lookup
 from obsync.operators.station_days import StationDays
 from obsync.operators.stations import keep_known_stations
 from obsync.operators.stored import comparable_records
 from obsync.runs import DEFAULT_RUN, DayRange, Run
-from obsync.schemas import DAY_KEY
+from obsync.schemas import ADD, DAY_KEY
 from obsync.session import for_each
 from obsync.sinks.delivery import Delivery, from_upload_layout
 from obsync.sinks.scratch import materialise, materialise_measured
 from obsync.sinks.staging import StagingArea
 from obsync.sinks.tables import DatedTable
+from obsync.sinks.update_queue import UpdateQueue
 from obsync.sinks.workspace import Workspace
 from obsync.sources.tables import Inputs
-from obsync.specs import SOURCES, Source
+from obsync.specs import OBSERVATION_TABLES, SOURCES, Source
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,9 @@ ALTERED = "altered"  # The day has records, but not one for every row: it was up
 AWAITED = "awaited"  # The day has no record, but the snapshot may be older than the upload.
 LOST = "lost"  # The day has no record in a second snapshot either.
 
+QUEUED = "queued"  # The day has changed since its upload, and its update now waits for the next push.
+SETTLED = "settled"  # It has changed, but the service has its newest row.
+
 
 def confirm_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str, run: Run = DEFAULT_RUN, destination: str = "delivery"
@@ -79,6 +84,32 @@ def restage_lost_days(
     return labelled("source", for_each(spark, SOURCES, restage))
 
 
+def update_changed_days(spark: SparkSession, data_dir: str, out_dir: str, destination: str = "delivery") -> DataFrame:
+    """Queue the updates of days that changed after their upload and before any snapshot showed their records.
+
+    A delivery does not add such a day again, and the sync that staged it had no record to update. Unless it is in the
+    nightly range or gets yet another load, no later sync would look at it. This job compares just those days, of any
+    age, with the snapshot in ``data_dir``. Each is 'queued' with its ``record_id``, 'settled', or 'awaited' because
+    the tables lack its record or its rows. Only the last kind is looked at again.
+    """
+    tables, out = Inputs(spark, data_dir, OBSERVATION_TABLES), Workspace(spark, out_dir)
+
+    def update(source: Source) -> DataFrame:
+        delivery, queue = Delivery(out, source, destination), UpdateQueue(out, source)
+        changed = StationDays.of(delivery.changed_days())
+        classified, records = changed.classify(tables, source)
+        compared = StationDays.of(classified.where(F.col("op") != ADD).select(DAY_KEY).distinct())
+        queue.enter(classified, build_updates(classified, records, source), compared)
+        queued = compared.select(queue.waiting()).selectExpr(*DAY_KEY, "id AS record_id")
+        state = F.when(F.col("record_id").isNotNull(), QUEUED).when(F.col("compared"), SETTLED).otherwise(AWAITED)
+        days = lookup(delivery.changed_days(), compared.keys.withColumn("compared", F.lit(True)), DAY_KEY)
+        if compared.size:
+            delivery.settle(compared.keys)
+        return lookup(days, queued, DAY_KEY).select(*DAY_KEY, state.alias("state"), "record_id")
+
+    return labelled("source", for_each(spark, SOURCES, update))
+
+
 def receipts(out: Workspace, source: Source, destination: str = "delivery") -> DatedTable:
     """The latest finding on each delivered station-day; ``missed_in`` names the first snapshot that lacked it."""
     return DatedTable(out.spark, out.path(destination, source.name, "receipts"), F.col("obs_day"))

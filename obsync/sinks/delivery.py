@@ -16,7 +16,7 @@ from obsync.operators.cleaning import blank_to_null, missing_to_empty
 from obsync.operators.keyed import last_per_key, lookup, union_all
 from obsync.operators.station_days import days_of
 from obsync.runs import DayRange, Days
-from obsync.schemas import DAY_KEY, STRING
+from obsync.schemas import DATE, DAY_KEY, STRING, struct_of
 from obsync.sinks.files import Files
 from obsync.sinks.scratch import materialise
 from obsync.sinks.staging import StagingArea, folder_name, staged_digest, staged_schema, staging_label
@@ -42,7 +42,7 @@ class Delivery:
     """A source's staged files on their way to one destination, whose state is in ``<destination>/<source>``.
 
     ``rows`` is all that has gone out, in the upload layout. Of the last attempt, ``failed_files`` has what was damaged
-    and ``days`` the ``outcome`` of each station-day.
+    and ``days`` the ``outcome`` of each station-day. The changed days of all attempts are kept until they are settled.
     """
 
     def __init__(self, out: Workspace, source: Source, destination: str = "delivery") -> None:
@@ -52,6 +52,7 @@ class Delivery:
         self.rows = delivered_rows(out, source, destination)
         self.failed_files = out.table(destination, source.name, "failed_files")
         self.days = out.table(destination, source.name, "days")
+        self._changed = out.table(destination, source.name, "changed_days")
         finished, areas = set(self._files.names("finished")), StagingArea.of_all_runs(out, source)
         self.waiting = [area for area in areas if area.name not in finished]
         self._labels = [area.label for area in areas[areas.index(self.waiting[0]) :]] if self.waiting else []
@@ -76,6 +77,8 @@ class Delivery:
             counts = dict(days.groupBy("outcome").count().collect())
         if CHANGED in counts:
             log.warning("%d %s days have changed since they went out, and need updates", counts[CHANGED], self._source)
+            found = days.where(F.col("outcome") == CHANGED).select(_UPLOADED_DAY)
+            self._changed.replace(self.changed_days().union(found).distinct())
 
         # As on most nights, all that is staged may be due, and then no row needs to be looked up.
         if len(self.waiting) == 1 and not damaged and counts.keys() <= {NEW}:
@@ -106,6 +109,14 @@ class Delivery:
         kept = lookup(self.sent_on(days), keys.withColumnRenamed("obs_day", "datetime"), _UPLOADED_DAY, "anti")
         self.rows.replace_days(kept, days)
 
+    def changed_days(self) -> DataFrame:
+        """The station-days that were staged with other rows after they had gone out, and are not settled yet."""
+        return self._changed.read_or_empty(struct_of(station_id=STRING, obs_day=DATE))
+
+    def settle(self, keys: DataFrame) -> None:
+        """Take some station-days off the ``changed_days``."""
+        self._changed.replace(lookup(self.changed_days(), keys.select(DAY_KEY), DAY_KEY, "anti"))
+
     def _nothing(self) -> DataFrame:
         nothing = no_rows(self._out.spark, staged_schema(self._source).add("file_label", STRING))
         return to_upload_layout(nothing, self._source)
