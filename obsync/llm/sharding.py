@@ -152,14 +152,15 @@ def write_shards(placed: DataFrame, folder: str, slots_per_file: int = 100_000)
     Files(placed.sparkSession, folder).publish("", _LAYOUT, json.dumps(layout))
 
 
-def read_shards(spark: SparkSession, folder: str, shards: int, start: int = 0, stop: int | None = None) -> DataFrame:
-    """The rows that a shuffle into ``shards`` has at positions ``start`` until ``stop``, from its written folder.
+def read_shards(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None) -> DataFrame:
+    """The rows at positions ``start`` until ``stop`` of a shuffle, from the folder that holds all its shards.
 
     The shards take turns, so a training run that has consumed n rows resumes at ``start=n``, with any number of
     readers. Only the files that hold such slots are opened. Each row gets its ``position``, which replaces a column of
     that name. Positions beyond the last row give no rows, and so does a folder that was written from none.
     """
-    layout = json.loads(Files(spark, folder).read_text(_LAYOUT))
+    files = Files(spark, folder)
+    layout, shards = json.loads(files.read_text(_LAYOUT)), len(files.names())
     rows = spark.read.options(**PARQUET_OPTIONS).schema(StructType.fromJson(layout["schema"])).parquet(folder)
 
     def position(slot: Column) -> Column:
