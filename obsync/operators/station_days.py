@@ -16,7 +16,7 @@ from obsync.operators.changes import classify_days, clean_incoming
 from obsync.operators.keyed import lookup
 from obsync.operators.skew import BROADCAST_KEYS
 from obsync.operators.stored import keyed_records
-from obsync.runs import DaySet
+from obsync.runs import DayRange, Days, DaySet
 from obsync.schemas import DAY_KEY
 from obsync.session import together
 from obsync.sinks.scratch import materialise
@@ -74,6 +74,36 @@ class StationDays:
         return materialise(classify_days(incoming, records, source, observations)), records
 
 
+@dataclass(frozen=True, eq=False)
+class Coverage:
+    """A ``window`` of days for all stations, and any ``further`` station-days outside it."""
+
+    window: DayRange
+    further: StationDays | None = None
+
+    @classmethod
+    def of(cls, window: DayRange, keys: DataFrame) -> "Coverage":
+        further = StationDays.of(keys.where(~window.covers("obs_day")))
+        return cls(window, further if further.size else None)
+
+    @property
+    def days(self) -> Days:
+        """What a scan has to read for them."""
+        return DaySet((self.window, *self.further.days.ranges)) if self.further else self.window
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """Those of some keyed rows that are covered. The rows of the window go through no join."""
+        inside = rows.where(self.window.covers("obs_day"))
+        return inside.unionByName(self.further.select(self._outside(rows))) if self.further else inside
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Those that ``select`` leaves out."""
+        return lookup(self._outside(rows), self.further.keys, DAY_KEY, "anti") if self.further else self._outside(rows)
+
+    def _outside(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~self.window.covers("obs_day"))
+
+
 def days_of(rows: DataFrame, day: str = "obs_day") -> DaySet:
     """The days that occur in a column. The calendar bounds how many are collected."""
     return DaySet.of(found for (found,) in rows.select(day).dropna().distinct().collect())

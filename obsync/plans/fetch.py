@@ -4,18 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.operators.keyed import last_per_key, lookup, union_all
+from obsync.operators.series import consecutive_days
+from obsync.operators.station_days import Coverage
 from obsync.operators.stations import STATION_KEY, known_ids
 from obsync.plans.extract import write_input
-from obsync.runs import DEFAULT_RUN, DayRange, Run
+from obsync.runs import DEFAULT_RUN, Run
 from obsync.schemas import TABLES
 from obsync.session import for_each
 from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import Table
 from obsync.sinks.workspace import Progress, Workspace
 from obsync.sources.pages import page_records, parse_pages
+from obsync.sources.ranges import Scope
 from obsync.sources.service import COMPLETE, ROUTES, TOO_LONG, Service
 from obsync.sources.tables import Inputs
-from obsync.specs import SOURCES, Tables
+from obsync.specs import SOURCES, Source, Tables
+
+_PERIOD = ["start_day", "end_day"]
 
 
 class IncompleteSnapshot(RuntimeError):
@@ -29,26 +34,28 @@ def fetch_service_snapshot(
     out_dir: str | None = None,
     run: Run = DEFAULT_RUN,
     busy_records: int = 2_000,
+    ranges: str | None = None,
 ) -> DataFrame:
     """Download each listed station's stored record, and its observations in the run's widened range.
 
     The pages are saved under ``fetched_pages``, and their records become the three stored tables of the output folder.
     Pages of one request can only be read in turn, so a station with more than ``busy_records`` is fetched day by day.
+    ``ranges`` is a list as for ``sync_station_ranges``, whose station-days are fetched too, and widened likewise.
 
     A missing page would make the sync add its records again. If any request fails, no table is replaced and
     ``IncompleteSnapshot`` is raised; a restart then fetches only what is missing. Returns the pages and records that
     were fetched per table and station.
     """
-    out, days = Workspace(spark, out_dir), run.days.widened()
-    progress = Progress(out, "fetch", str(run))
+    tables, out, scope = Inputs(spark, data_dir), Workspace(spark, out_dir), Scope(spark, run, ranges)
+    progress = Progress(out, "fetch", str(scope))
     saved = out.table("fetched_pages", progress.run_name)
-    requests = materialise(_requests(Inputs(spark, data_dir), days))
+    requests = materialise(union_all(_requests(tables, source, scope.of(source)) for source in SOURCES).distinct())
     _fetch_missing(requests, saved, service, busy_records)
 
     busy = _ended(saved, TOO_LONG)
     if not busy.isEmpty():
-        by_day = _day_by_day(requests.join(busy, "request_url", "semi"), days)
-        requests = materialise(requests.join(busy, "request_url", "anti").unionByName(by_day))
+        by_day = _day_by_day(requests.join(busy, "request_url", "semi"))
+        requests = materialise(requests.join(busy, "request_url", "anti").drop(*_PERIOD).unionByName(by_day))
         _fetch_missing(by_day, saved, service)
 
     finished = _ended(saved, COMPLETE)
@@ -63,22 +70,24 @@ def fetch_service_snapshot(
     )
 
 
-def _requests(tables: Tables, days: DayRange) -> DataFrame:
-    """Two requests per listed station id and type: one for the station's record, one for its observations."""
-    wanted = union_all(
-        known_ids(source.stations(tables), source).select(
-            "station_id",
-            F.lit(source.monitoring_type).alias("monitoring_type"),
-            F.explode(F.lit(["stored_stations", source.stored_table])).alias("table_name"),
-        )
-        for source in SOURCES
-    )
-    return wanted.distinct().withColumn("request_url", _request_url(F.lit(days.start), F.lit(days.end)))
-
-
-def _day_by_day(requests: DataFrame, days: DayRange) -> DataFrame:
-    daily = requests.withColumn("day", F.explode(F.sequence(F.lit(days.start), F.lit(days.end))))
-    return daily.withColumn("request_url", _request_url(F.col("day"), F.col("day"))).drop("day").distinct()
+def _requests(tables: Tables, source: Source, covered: Coverage) -> DataFrame:
+    """For each listed station a request for its record, one for the window, and one per stretch of further days."""
+    stations, window = known_ids(source.stations(tables), source).select("station_id"), covered.window.widened()
+    table_names = F.explode(F.lit(["stored_stations", source.stored_table]))
+    period = {"start_day": F.lit(window.start), "end_day": F.lit(window.end)}
+    wanted = stations.withColumns(period).withColumn("table_name", table_names)
+    if covered.further:
+        with_neighbours = F.expr("explode(array(date_sub(obs_day, 1), obs_day, date_add(obs_day, 1))) AS obs_day")
+        days = stations.join(covered.further.keys, "station_id").select("station_id", with_neighbours).distinct()
+        stretches = consecutive_days(days, ["station_id"]).withColumn("table_name", F.lit(source.stored_table))
+        wanted = wanted.unionByName(stretches)
+    of_type = wanted.withColumn("monitoring_type", F.lit(source.monitoring_type))
+    return of_type.withColumn("request_url", _request_url(*map(F.col, _PERIOD)))
+
+
+def _day_by_day(requests: DataFrame) -> DataFrame:
+    daily = requests.withColumn("day", F.explode(F.sequence(*_PERIOD)))
+    return daily.withColumn("request_url", _request_url(F.col("day"), F.col("day"))).drop("day", *_PERIOD).distinct()
 
 
 def _request_url(first_day: Column, last_day: Column) -> Column:

@@ -2,6 +2,7 @@
 
 A day that has gone out is never added a second time, so one that the service lost would be missing for good. These jobs
 set the delivered rows beside a snapshot of the stored tables, which must cover the run's days of the listed stations.
+Older days are checked too if they are in ``ranges``, which must be the list that the snapshot was fetched with.
 
 A snapshot may be older than an upload, and no clock is trusted to tell. So a day is only awaited when a snapshot first
 lacks it. It is lost once a snapshot that was fetched after that check lacks it too. Snapshots are told apart by their
@@ -15,12 +16,11 @@ from pyspark.sql import functions as F
 
 from obsync.functions.dates import day_span
 from obsync.operators.changes import build_updates
-from obsync.operators.cleaning import blank_to_null
 from obsync.operators.keyed import labelled, lookup
-from obsync.operators.station_days import StationDays
+from obsync.operators.station_days import Coverage, StationDays
 from obsync.operators.stations import keep_known_stations
 from obsync.operators.stored import comparable_records
-from obsync.runs import DEFAULT_RUN, DayRange, Run
+from obsync.runs import ALL_DAYS, DEFAULT_RUN, Days, Run
 from obsync.schemas import ADD, DAY_KEY
 from obsync.session import for_each
 from obsync.sinks.delivery import Delivery, from_upload_layout
@@ -29,6 +29,7 @@ from obsync.sinks.staging import StagingArea
 from obsync.sinks.tables import DatedTable
 from obsync.sinks.update_queue import UpdateQueue
 from obsync.sinks.workspace import Workspace
+from obsync.sources.ranges import Scope
 from obsync.sources.tables import Inputs
 from obsync.specs import OBSERVATION_TABLES, SOURCES, Source
 
@@ -45,7 +46,12 @@ SETTLED = "settled"  # It has changed, but the service has its newest row.
 
 
 def confirm_deliveries(
-    spark: SparkSession, data_dir: str, out_dir: str, run: Run = DEFAULT_RUN, destination: str = "delivery"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    run: Run = DEFAULT_RUN,
+    destination: str = "delivery",
+    ranges: str | None = None,
 ) -> DataFrame:
     """Say of each delivered station-day of the run whether it is confirmed, doubled, altered, awaited or lost.
 
@@ -53,13 +59,18 @@ def confirm_deliveries(
     its ``delivered_rows`` and ``stored_records``, the ``matched_rows``, and the ``extra_copies`` of delivered rows. The
     findings are kept in ``<destination>/<source>/receipts``. The destination of a push is 'uploaded'.
     """
-    tables, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    found = for_each(spark, SOURCES, lambda source: _confirm(tables, source, out, run.days, destination))
+    tables, out, scope = Inputs(spark, data_dir), Workspace(spark, out_dir), Scope(spark, run, ranges)
+    found = for_each(spark, SOURCES, lambda source: _confirm(tables, source, out, scope.of(source), destination))
     return labelled("source", found).drop("missed_in")
 
 
 def restage_lost_days(
-    spark: SparkSession, data_dir: str, out_dir: str, run: Run = DEFAULT_RUN, destination: str = "delivery"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    run: Run = DEFAULT_RUN,
+    destination: str = "delivery",
+    ranges: str | None = None,
 ) -> DataFrame:
     """Confirm the run's deliveries, and let the days that the service has lost go out again with the next delivery.
 
@@ -67,17 +78,18 @@ def restage_lost_days(
     no longer count as delivered. Returns each station's lost days and rows. Repeating the job adds nothing, and a stop
     loses and doubles nothing; at worst the days are awaited for one more snapshot.
     """
-    tables, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
+    tables, out, scope = Inputs(spark, data_dir), Workspace(spark, out_dir), Scope(spark, run, ranges)
 
     def restage(source: Source) -> DataFrame:
-        found = _confirm(tables, source, out, run.days, destination)
-        lost = found.where(F.col("state") == LOST)
+        covered = scope.of(source)
+        lost = _confirm(tables, source, out, covered, destination).where(F.col("state") == LOST)
         if not lost.isEmpty():
-            delivery = Delivery(out, source, destination)
-            _stage_again(lost.select(DAY_KEY), delivery, source, out, run)
+            delivery, findings = Delivery(out, source, destination), receipts(out, source, destination)
+            keys, days = lost.select(DAY_KEY), covered.days
+            _stage_again(keys, days, delivery, source, out, run)
             # The finding goes before the rows do, or the same snapshot could find a day lost after its second upload.
-            receipts(out, source, destination).replace_days(found.where(F.col("state") != LOST), run.days)
-            delivery.withdraw(lost.select(DAY_KEY), run.days)
+            findings.replace_days(lookup(findings.read_days(days), keys, DAY_KEY, "anti"), days)
+            delivery.withdraw(keys, days)
         sizes = F.count("*").alias("lost_days"), F.sum("delivered_rows").alias("lost_rows")
         return lost.groupBy("station_id").agg(*sizes, *day_span())
 
@@ -115,8 +127,19 @@ def receipts(out: Workspace, source: Source, destination: str = "delivery") -> D
     return DatedTable(out.spark, out.path(destination, source.name, "receipts"), F.col("obs_day"))
 
 
-def _confirm(tables: Inputs, source: Source, out: Workspace, days: DayRange, destination: str) -> DataFrame:
-    sent = from_upload_layout(Delivery(out, source, destination).sent_on(days), source)
+def unconfirmed_days(out: Workspace, source: Source, destination: str = "delivery") -> DataFrame:
+    """The delivered station-days of any age for which no snapshot has shown a record since their last upload."""
+    sent = from_upload_layout(Delivery(out, source, destination).sent_on(ALL_DAYS), source)
+    uploads = sent.groupBy(DAY_KEY).agg(F.count("*").alias("delivered_rows"))
+    if (findings := receipts(out, source, destination)).exists():
+        seen = findings.read().where(~F.col("state").isin(AWAITED, LOST))
+        uploads = uploads.join(seen, uploads.columns, "anti")
+    return uploads.select(DAY_KEY)
+
+
+def _confirm(tables: Inputs, source: Source, out: Workspace, covered: Coverage, destination: str) -> DataFrame:
+    days = covered.days
+    sent = covered.select(from_upload_layout(Delivery(out, source, destination).sent_on(days), source))
     sent = materialise(keep_known_stations(sent, source.stations(tables), source))
     records = StationDays.of(sent.select(DAY_KEY).distinct()).records(tables, source)
     counts = _matched_by_day(sent, comparable_records(records, source.fields), list(source.fields))
@@ -135,8 +158,11 @@ def _confirm(tables: Inputs, source: Source, out: Workspace, days: DayRange, des
         .when(F.expr("extra_copies > 0"), DOUBLED)
         .otherwise(CONFIRMED)
     )
-    table.replace_days(counts.withColumns({"state": state, "missed_in": F.when(is_absent, missed_in)}), days)
-    found = table.read_days(days)
+    findings = counts.withColumns({"state": state, "missed_in": F.when(is_absent, missed_in)})
+    if covered.further and table.exists():
+        findings = findings.unionByName(covered.others(table.read_days(days)))
+    table.replace_days(findings, days)
+    found = covered.select(table.read_days(days))
     if lost := found.where(F.col("state") == LOST).count():
         log.warning("the service has lost %d delivered %s days", lost, source)
     return found
@@ -155,10 +181,10 @@ def _matched_by_day(sent: DataFrame, stored: DataFrame, values: list[str]) -> Da
     )
 
 
-def _stage_again(lost: DataFrame, delivery: Delivery, source: Source, out: Workspace, run: Run) -> None:
+def _stage_again(lost: DataFrame, days: Days, delivery: Delivery, source: Source, out: Workspace, run: Run) -> None:
     for area in delivery.waiting:
         lost = lost.join(area.ledger(), DAY_KEY, "anti")
-    rows = lookup(from_upload_layout(delivery.sent_on(run.days), source), lost, DAY_KEY, "semi")
+    rows = lookup(from_upload_layout(delivery.sent_on(days), source), lost, DAY_KEY, "semi")
     rows, count = materialise_measured(rows, F.count("*"))
     if count:
         # Always under a new name, since the files of an earlier attempt may be all that is left of their rows.

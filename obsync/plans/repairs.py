@@ -3,24 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from obsync.functions.digests import row_digest
 from obsync.operators.keyed import labelled
 from obsync.plans.new_loads import sync_station_days
 from obsync.runs import DEFAULT_RUN_DATE, Run
-from obsync.schemas import DATE, STRING, struct_of
 from obsync.session import for_each
-from obsync.sinks.scratch import materialise_measured
 from obsync.sinks.staging import StagingArea
-from obsync.sinks.tables import Table
 from obsync.sinks.update_queue import UpdateQueue
 from obsync.sinks.workspace import Workspace
-from obsync.sources.tables import Inputs, read_csv_typed
+from obsync.sources.ranges import RangeList
+from obsync.sources.tables import Inputs
 from obsync.specs import OBSERVATION_TABLES, SOURCES, Source
 
-RANGES = struct_of(source=STRING, station_id=STRING, start_day=DATE, end_day=DATE)
-
 
 def sync_station_ranges(
     spark: SparkSession, data_dir: str, ranges: str, out_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
@@ -36,25 +30,11 @@ def sync_station_ranges(
     updates are queued for the next push. Returns the outcome of each listed station-day that has rows.
     """
     tables, out, run = Inputs(spark, data_dir, OBSERVATION_TABLES), Workspace(spark, out_dir), Run(run_date)
-    listed, digest = materialise_measured(_read_ranges(spark, ranges).distinct(), F.bit_xor(row_digest(RANGES.names)))
-    is_sound = F.col("source").isin([source.name for source in SOURCES]) & F.expr("start_day <= end_day")
-    if unsound := listed.where(~is_sound.eqNullSafe(True) | F.col("station_id").isNull()).first():
-        raise ValueError(f"{ranges} has a row that is no range of a source's station: {unsound.asDict()}")
-    name = f"{digest % 2**64:016x}"
+    listed = RangeList.read(spark, ranges)
 
     def repair(source: Source) -> DataFrame:
-        days = F.explode(F.expr("sequence(unix_date(start_day), unix_date(end_day))")).alias("day")
-        keys = listed.where(F.col("source") == source.name).hint("rebalance").select("station_id", days).distinct()
-        keys = keys.select("station_id", F.date_from_unix_date("day").alias("obs_day"))
-        folder = Workspace(spark, out.path("repairs", source.name, run.folder, f"list={name}"))
-        staging = StagingArea(out, source, run, f"repair-{name}")
-        return sync_station_days(keys, tables, folder, staging, UpdateQueue(out, source))
+        folder = Workspace(spark, out.path("repairs", source.name, run.folder, f"list={listed.name}"))
+        staging = StagingArea(out, source, run, f"repair-{listed.name}")
+        return sync_station_days(listed.station_days(source), tables, folder, staging, UpdateQueue(out, source))
 
     return labelled("source", for_each(spark, SOURCES, repair))
-
-
-def _read_ranges(spark: SparkSession, path: str) -> DataFrame:
-    if path.endswith(".csv"):
-        return read_csv_typed(spark, path, RANGES)
-    table = Table(spark, path)
-    return (table.read() if table.exists() else spark.read.parquet(path)).select(RANGES.names).to(RANGES)

@@ -15,7 +15,7 @@ from obsync.operators.changes import in_service_names, new_record_defaults
 from obsync.operators.cleaning import blank_to_null, missing_to_empty
 from obsync.operators.keyed import last_per_key, lookup, union_all
 from obsync.operators.station_days import days_of
-from obsync.runs import DayRange, Days
+from obsync.runs import Days
 from obsync.schemas import DATE, DAY_KEY, STRING, struct_of
 from obsync.sinks.files import Files
 from obsync.sinks.scratch import materialise
@@ -104,8 +104,8 @@ class Delivery:
         """What has gone out of the days that these rows are from, for any station."""
         return self.sent_on(days_of(rows, day)) if self.rows.paths() else self._nothing()
 
-    def withdraw(self, keys: DataFrame, days: DayRange) -> None:
-        """Forget that some station-days of a range have gone out, so that the next file to hold them sends them."""
+    def withdraw(self, keys: DataFrame, days: Days) -> None:
+        """Forget that some station-days among ``days`` have gone out, so that the next file to hold them sends them."""
         kept = lookup(self.sent_on(days), keys.withColumnRenamed("obs_day", "datetime"), _UPLOADED_DAY, "anti")
         self.rows.replace_days(kept, days)
 

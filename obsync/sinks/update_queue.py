@@ -18,18 +18,26 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from obsync.functions.dates import wall_clock
 from obsync.functions.digests import row_digest
 from obsync.operators.changes import in_service_names
+from obsync.operators.cleaning import nan_to_null
 from obsync.operators.keyed import first_per_key, labelled, last_per_key, lookup, union_all
 from obsync.operators.station_days import StationDays
 from obsync.runs import ALL_DAYS, DayRange, Days
 from obsync.schemas import DATE, DAY_KEY, LONG, STRING, TABLES, UNCHANGED, UPDATE, struct_of
+from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import DatedTable, no_rows
 from obsync.sinks.workspace import Workspace
-from obsync.specs import SOURCES, Source
+from obsync.specs import SOURCES, Source, Tables
 
 WAITING = "waiting"  # The next push sends it.
 WITHDRAWN = "withdrawn"  # A later run found that the day needs no update, or that its rows or its record are gone.
 SENT = "sent"  # The service has accepted it.
 
+# What a newer snapshot means for a waiting entry.
+CURRENT = "current"  # Its record is as it was, but for the fields that the entry is to replace.
+REFRESHED = "refreshed"  # Other fields of its record have changed, and the entry now has them too.
+MOVED = "moved"  # Its record is gone, and it now goes to the first of the day's others.
+UNSEEN = "unseen"  # The snapshot has no record of its day, and may not cover it.
+
 
 class UpdateQueue:
     """One entry per station-day: the full record to send, its ``state``, and the day's latest ``loaded_at``.
@@ -77,6 +85,33 @@ class UpdateQueue:
         if self._table.exists() and (concerned := StationDays.of(sent)).size:
             self._replace(sent, concerned)
 
+    def refresh(self, tables: Tables) -> DataFrame:
+        """Give the waiting entries a snapshot's values of all fields that their source does not sync.
+
+        Returns each one's ``record_id``, ``outcome`` and ``changed_fields``, joined by commas.
+        """
+        synced = {"station_id", *self.source.fields.values()}
+        others = [name for name in record_schema(self.source.stored_table).names if name not in synced]
+        waiting = self.waiting()
+        records = nan_to_null(StationDays.of(waiting).records(tables, self.source))
+        entries = lookup(waiting, _targets(records, waiting, others), DAY_KEY)
+
+        differing = [F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in others if name != "id"]
+        changed_fields = F.when(F.col("stored").isNotNull(), F.concat_ws(",", *differing))
+        outcome = (
+            F.when(F.col("stored").isNull(), UNSEEN)
+            .when(F.col("stored.id") != F.col("id"), MOVED)
+            .when(changed_fields != "", REFRESHED)
+            .otherwise(CURRENT)
+        )
+        entries = materialise(entries.withColumns({"outcome": outcome, "changed_fields": changed_fields}))
+        stale = entries.where(F.col("outcome").isin(REFRESHED, MOVED))
+        if (concerned := StationDays.of(stale)).size:
+            # What the service accepted for a record that is gone says nothing about another.
+            accepted = {"sent_digest": F.when(F.col("outcome") == REFRESHED, F.col("sent_digest"))}
+            self._replace(stale.withColumns({name: F.col("stored")[name] for name in others} | accepted), concerned)
+        return entries.selectExpr(*DAY_KEY, "coalesce(stored.id, id) AS record_id", "outcome", "changed_fields")
+
     def _replace(self, entries: DataFrame, concerned: StationDays) -> None:
         others = lookup(self.read(concerned.days), concerned.keys, DAY_KEY, "anti")
         self._table.replace_days(union_all([entries, others]).select(self._schema.names), concerned.days)
@@ -128,6 +163,13 @@ def _to_send(newest: DataFrame, updates: DataFrame, source: Source) -> DataFrame
     return records.join(values, "id").withColumn("state", F.lit(WAITING))
 
 
+def _targets(records: DataFrame, entries: DataFrame, columns: list[str]) -> DataFrame:
+    """For each day, as ``stored``, its entry's own record or else its first. A task sends on one record per day."""
+    with_own = lookup(records, entries.selectExpr(*DAY_KEY, "id", "true AS is_own"), [*DAY_KEY, "id"])
+    chosen = F.min_by(F.struct(columns), F.struct(F.col("is_own").isNull(), "id"))
+    return with_own.where("id IS NOT NULL").groupBy(DAY_KEY).agg(chosen.alias("stored"))
+
+
 def _settled(earlier: DataFrame, newest: DataFrame, source: Source) -> DataFrame:
     """The earlier entries of days that need no update by this run's snapshot.
 

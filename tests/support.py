@@ -51,6 +51,13 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_ranges(folder: Path, *ranges: tuple[str, str, date, date]) -> str:
+    """A CSV list of sources, stations, first days and last days."""
+    lines = ["source,station_id,start_day,end_day", *(",".join(map(str, row)) for row in ranges)]
+    (path := folder / "ranges.csv").write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
+
+
 def shuffled_copy(data_dir: str, folder: Path, repeat: Collection[str] = ()) -> str:
     """The same tables with their rows in another order; those in ``repeat`` have every row twice."""
     for name in TABLES:
