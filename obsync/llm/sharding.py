@@ -21,8 +21,13 @@ from obsync.sinks.scratch import materialise_measured
 _SERIAL_BITS = 33
 _STEPS_PER_LOOP = 8
 
-# The file that describes a folder of shards. Readers of Parquet skip names that begin with an underscore.
+# What describes a folder of shards. Readers of Parquet skip names that begin with an underscore.
 _LAYOUT = "_layout.json"
+_WRITTEN_FILES = "_written/files"
+
+
+class DamagedShards(OSError):
+    """A folder of shards does not hold the files that were written."""
 
 
 @dataclass(frozen=True)
@@ -141,36 +146,62 @@ def write_shards(placed: DataFrame, folder: str, slots_per_file: int = 100_000)
     """Write rows that have a ``shard`` and a ``slot`` to a new folder, as Parquet under ``shard=…/first_slot=…``.
 
     Each file holds consecutive slots in order, so many tasks write one shard, and a reader can go straight to the file
-    of any slot. A column ``first_slot`` is replaced. No rows give a folder without Parquet files. The layout is noted
-    last, so ``read_shards`` never takes a stopped write for a whole one.
+    of any slot. A column ``first_slot`` is replaced. No rows give a folder without shards. The files' sizes are noted,
+    and the layout last, so ``read_shards`` never takes a stopped write or a partial copy for the whole.
     """
     files = ["shard", "first_slot"]
     rows = placed.withColumn("first_slot", F.col("slot") - F.col("slot") % slots_per_file)
     in_order = rows.repartition(*files).sortWithinPartitions(*files, "slot")
     in_order.write.options(**PARQUET_OPTIONS).partitionBy(*files).parquet(folder)
-    layout = {"slots_per_file": slots_per_file, "schema": rows.schema.jsonValue()}
+    written, shards = materialise_measured(_listing(placed.sparkSession, folder), F.max("shard") + 1)
+    written.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/{_WRITTEN_FILES}")
+    layout = {"shards": shards, "slots_per_file": slots_per_file, "schema": rows.schema.jsonValue()}
     Files(placed.sparkSession, folder).publish("", _LAYOUT, json.dumps(layout))
 
 
+def damaged_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file of a folder of shards whose ``problem`` is that it is 'missing', 'resized' or 'extra'.
+
+    A file is given by its ``shard``, ``first_slot`` and ``name``. None is opened, and the folder may have been copied
+    elsewhere. Damage within a file's pages shows when they are read, by their checksums.
+    """
+    written = spark.read.parquet(f"{folder}/{_WRITTEN_FILES}").withColumnRenamed("length", "written")
+    both = written.join(_listing(spark, folder), ["shard", "first_slot", "name"], "full")
+    problem = F.when(F.col("length").isNull(), "missing").when(F.col("written").isNull(), "extra").otherwise("resized")
+    return both.where("NOT length <=> written").select("shard", "first_slot", "name", problem.alias("problem"))
+
+
 def read_shards(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None) -> DataFrame:
     """The rows at positions ``start`` until ``stop`` of a shuffle, from the folder that holds all its shards.
 
     The shards take turns, so a training run that has consumed n rows resumes at ``start=n``, with any number of
     readers. Only the files that hold such slots are opened. Each row gets its ``position``, which replaces a column of
     that name. Positions beyond the last row give no rows, and so does a folder that was written from none.
+
+    If one of those files is among the ``damaged_files``, ``DamagedShards`` is raised. Damage elsewhere does no harm.
     """
-    files = Files(spark, folder)
-    layout, shards = json.loads(files.read_text(_LAYOUT)), len(files.names())
+    layout = json.loads(Files(spark, folder).read_text(_LAYOUT))
     rows = spark.read.options(**PARQUET_OPTIONS).schema(StructType.fromJson(layout["schema"])).parquet(folder)
 
     def position(slot: Column) -> Column:
-        return slot * shards + F.col("shard")
+        return slot * layout["shards"] + F.col("shard")
+
+    def is_wanted(first_slot: Column, last_slot: Column) -> Column:
+        is_reached = position(last_slot) >= start
+        return is_reached if stop is None else is_reached & (position(first_slot) < stop)
+
+    slot, first = F.col("slot"), F.col("first_slot")
+    in_wanted_file = is_wanted(first, first + layout["slots_per_file"] - 1)
+    if file := damaged_files(spark, folder).where(in_wanted_file).first():
+        raise DamagedShards(f"{folder}/shard={file.shard}/first_slot={file.first_slot}/{file.name} is {file.problem}")
+    return rows.where(in_wanted_file & is_wanted(slot, slot)).withColumn("position", position(slot)).drop("first_slot")
+
 
-    own, first = position(F.col("slot")), position(F.col("first_slot"))
-    wanted = (position(F.col("first_slot") + layout["slots_per_file"] - 1) >= start) & (own >= start)
-    if stop is not None:
-        wanted &= (first < stop) & (own < stop)
-    return rows.where(wanted).withColumn("position", own).drop("first_slot")
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    shard, first_slot = (F.regexp_extract("path", r"/shard=(\d+)/first_slot=(\d+)/[^/]+\z", part) for part in (1, 2))
+    place = shard.try_cast("int").alias("shard"), first_slot.try_cast("long").alias("first_slot")
+    return files.select(*place, F.substring_index("path", "/", -1).alias("name"), "length")
 
 
 def _low_bits(value: Column, count: int) -> Column:
