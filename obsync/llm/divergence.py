@@ -5,6 +5,7 @@ greatest spelling of each digest. Where those two differ, terms have collided, a
 Text is joined back last, to the few terms that can be in the report.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from obsync.sinks.scratch import in_few_files, materialise, materialise_measured
 _GROUP = ["lang", "source"]
 _TALLIES = "lang string, term binary, documents long, occurrences long, uses array<struct<source: string, count: long>>"
 _SHARE_UNITS = 1_000_000_000
+_END_OF_TERM = re.compile(rb"[^A-Za-z\x80-\xFF]|\Z")
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,8 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     does. Greater values come first, and equal ones in the order of their items' UTF-8 bytes. All arithmetic is exact.
 
     A null text, language or source counts as ''. A source without kept terms is still paired, and a language without
-    any has pairs of value 0. Every row is a document, repeated or not, and ids play no part. A text is tallied whole,
-    in about twenty times its size of memory. No rows give no rows.
+    any has pairs of value 0. Every row is a document, repeated or not, and ids play no part. A very long text is cut
+    between terms and tallied piece by piece, as one document. No rows give no rows.
     """
     texts = docs.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _GROUP], utf8())
     groups = in_few_files(texts.select(_GROUP).distinct()).withColumn("group_id", F.monotonically_increasing_id())
@@ -84,7 +86,13 @@ def _tally(texts: DataFrame, audit: Audit) -> DataFrame:
     """One stored row per term and language of each stretch of text. The texts are read for this alone."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_tally_batch, by_bytes(batches, audit.tally_bytes))
+        for batch in by_bytes(batches, audit.tally_bytes):
+            # A text that fills a batch on its own is always the last one.
+            if batch["text"][-1].as_buffer().size > audit.tally_bytes:
+                yield _tally_long_text(batch[-1:], audit.tally_bytes)
+                batch = batch[:-1]
+            if len(batch):
+                yield _tally_batch(batch)
 
     # No term has a space, so this tells a language's term from every other.
     spelling = F.concat_ws(" ", F.col("term").cast("string"), "lang")
@@ -97,9 +105,28 @@ def _tally_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(batch["text"].to_pylist(), AT_NON_LETTERS)
     numbers, terms = words.numbered()
     in_documents, counts = np.unique(numbers.astype(np.int64) * len(batch) + owners(words.counts), return_counts=True)
-    term, document = np.divmod(in_documents, len(batch))
+    return _as_tallies(batch, terms, *np.divmod(in_documents, len(batch)), counts)
+
+
+def _tally_long_text(row: pa.RecordBatch, piece_bytes: int) -> pa.RecordBatch:
+    """Beside the text, only its distinct terms and the arrays of one piece are held."""
+    text, start = memoryview(row["text"][0].as_buffer()), 0
+    counted = pa.schema({"term": pa.binary(), "count": pa.int64()}).empty_table()
+    while start < len(text):
+        stop = _END_OF_TERM.search(text, start + piece_bytes).start()
+        numbers, terms = Words([text[start:stop]], AT_NON_LETTERS).numbered()
+        both = pa.concat_tables([counted, pa.table([terms, np.bincount(numbers)], schema=counted.schema)])
+        counted = both.group_by("term", use_threads=False).aggregate([("count", "sum")])
+        counted, start = counted.rename_columns({"count_sum": "count"}), stop
+    term = np.arange(len(counted))
+    return _as_tallies(row, counted["term"].combine_chunks(), term, np.zeros_like(term), counted["count"].to_numpy())
+
+
+def _as_tallies(
+    batch: pa.RecordBatch, terms: pa.Array, term: np.ndarray, document: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """Tallies from the ``counts`` by ``term`` and ``document``, in that order, of a batch that is sorted by group."""
     lang, source = (batch[name].dictionary_encode().indices.to_numpy()[document] for name in _GROUP)
-
     is_new_row = (np.diff(term, prepend=-1) != 0) | (np.diff(lang, prepend=-1) != 0)
     rows, cells = np.flatnonzero(is_new_row), np.flatnonzero(is_new_row | (np.diff(source, prepend=-1) != 0))
     uses = [batch["source"].take(document[cells]), np.add.reduceat(counts, cells)]

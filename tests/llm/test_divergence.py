@@ -67,6 +67,19 @@ def test_the_report_equals_counting_by_hand(spark, audit, conf):
         assert rows_of(audit_sources(documents(spark, corpus(), COLUMNS), audit)) == audit_by_hand(corpus(), 3)
 
 
+def test_a_text_that_is_cut_into_pieces_keeps_its_terms_whole_and_counts_as_one_document(spark):
+    endless = "字" * 300
+    rows = [
+        ("en", "a", "Often, éé😀 and ONLY here. " * 40),
+        ("en", "b", "often"),
+        ("en", "b", f"{endless} éé😀 " + "1 " * 100 + "and"),
+        ("en", "a", endless),
+        ("en", "c", "0 " * 100),
+    ]
+    report = audit_sources(documents(spark, rows, COLUMNS).coalesce(1), Audit(min_documents=2, tally_bytes=101))
+    assert rows_of(report) == audit_by_hand(rows, 2)
+
+
 def test_the_counts_of_terms_are_shuffled_without_any_text(spark, monkeypatch):
     plans, count = [], divergence._group_counts
     monkeypatch.setattr(divergence, "_group_counts", lambda *tables: plans.append(count(*tables)) or plans[0])
