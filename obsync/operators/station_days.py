@@ -19,7 +19,7 @@ from obsync.operators.stored import keyed_records
 from obsync.runs import DayRange, Days, DaySet
 from obsync.schemas import DAY_KEY
 from obsync.session import together
-from obsync.sinks.scratch import materialise
+from obsync.sinks.scratch import materialise, shuffled_unless_small
 from obsync.sinks.sketches import materialise_sketched
 from obsync.specs import Source, Tables
 
@@ -51,7 +51,8 @@ class StationDays:
         screened_days = sum(total <= screen_keys for total in totals[1:])
         is_busy = F.col("obs_day").isin([day for _, day in counts[screened_days:]])
         screen = is_busy | might_be_among(keys.where(~is_busy), totals[screened_days], DAY_KEY)
-        return cls(keys, totals[-1], days, screen)
+        # Keys take about a byte each in Parquet, so Spark would broadcast millions of them, once for every join.
+        return cls(keys.hint("merge"), totals[-1], days, screen)
 
     def select(self, rows: DataFrame) -> DataFrame:
         """Those of some keyed rows that are of these station-days."""
@@ -71,7 +72,7 @@ class StationDays:
         steps = [lambda rows=rows: materialise_sketched(rows) for rows in selected]
         records, *observations = together(self.keys.sparkSession, steps)
         incoming = clean_incoming(source.as_days(observations), source.stations(tables), source)
-        return materialise(classify_days(incoming, records, source, observations)), records
+        return materialise(classify_days(incoming, records, source, observations)), shuffled_unless_small(records)
 
 
 @dataclass(frozen=True, eq=False)

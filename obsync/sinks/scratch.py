@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from obsync.sinks.files import PARQUET_OPTIONS
 
 _FILE_BYTES = 128 << 20
+_BROADCAST_FILE_BYTES = 512 << 10
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -56,6 +57,14 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.repartition(files) if files < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
 
 
+def shuffled_unless_small(rows: DataFrame) -> DataFrame:
+    """Rows whose next join broadcasts nothing unasked, unless the tables that they come from are tiny.
+
+    Spark goes by the size of the files. Rows of stations and days take up to a hundred times that in the driver.
+    """
+    return rows if input_bytes(rows) <= _BROADCAST_FILE_BYTES else rows.hint("merge")
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all tables that the rows come from; enormous if Spark does not know it."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

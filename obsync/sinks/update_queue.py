@@ -23,7 +23,7 @@ from obsync.operators.keyed import first_per_key, labelled, last_per_key, lookup
 from obsync.operators.station_days import StationDays
 from obsync.runs import ALL_DAYS, DayRange, Days
 from obsync.schemas import DATE, DAY_KEY, LONG, STRING, TABLES, UNCHANGED, UPDATE, struct_of
-from obsync.sinks.scratch import materialise
+from obsync.sinks.scratch import materialise, shuffled_unless_small
 from obsync.sinks.tables import DatedTable, no_rows
 from obsync.sinks.workspace import Workspace
 from obsync.specs import SOURCES, Source, Tables
@@ -74,7 +74,8 @@ class UpdateQueue:
         concerned = StationDays.of(keys)
         if not concerned.size:
             return
-        newest, earlier = _newest_rows(concerned.select(classified), self.source), concerned.select(earlier)
+        newest = shuffled_unless_small(_newest_rows(concerned.select(classified), self.source))
+        earlier = shuffled_unless_small(concerned.select(earlier))
         to_send = lookup(_to_send(newest, updates, self.source), earlier.select(*DAY_KEY, "sent_digest"), DAY_KEY)
         self._replace(union_all([to_send, _settled(earlier, newest, self.source)]), concerned)
 
@@ -160,7 +161,7 @@ def _to_send(newest: DataFrame, updates: DataFrame, source: Source) -> DataFrame
     kept = {"id": "record_id", "obs_day": "obs_day", "loaded_at": "loaded_at"}
     values = in_service_names(newest.where("record_id IS NOT NULL"), source, **kept)
     records = first_per_key(updates.drop(*source.fields.values()), ["id"], [])
-    return records.join(values, "id").withColumn("state", F.lit(WAITING))
+    return shuffled_unless_small(records).join(values, "id").withColumn("state", F.lit(WAITING))
 
 
 def _targets(records: DataFrame, entries: DataFrame, columns: list[str]) -> DataFrame:

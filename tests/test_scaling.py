@@ -9,7 +9,7 @@ from obsync.operators.changes import classify_rows, classify_source
 from obsync.operators.skew import full_join_in_blocks
 from obsync.operators.stations import keep_known_stations
 from obsync.runs import DEFAULT_RUN
-from obsync.sinks.scratch import materialise
+from obsync.sinks.scratch import materialise, shuffled_unless_small
 from obsync.sources.tables import Inputs
 from obsync.specs import LOGGER, SOURCES
 from tests.support import final_plan, settings
@@ -65,6 +65,12 @@ def test_the_station_filter_splits_a_station_that_holds_a_third_of_the_rows(spar
         assert largest_share(keep_known_stations(a_third_alike, a_third_alike, LOGGER)) < 0.1
 
 
+def test_a_million_rows_are_not_broadcast_for_fitting_a_small_file(spark):
+    many, few = (materialise(spark.range(count)) for count in (1_000_000, 10))
+    plans = [final_plan(few.join(shuffled_unless_small(rows), "id", "semi")) for rows in (many, few)]
+    assert ["Broadcast" in plan for plan in plans] == [False, True]
+
+
 def test_the_pairs_of_one_key_are_made_by_many_tasks(spark):
     left, right = (materialise(spark.range(300).selectExpr("0 AS key", f"1 AS {name}")) for name in "ab")
     with settings(spark, AS_IF_LARGE):

@@ -71,6 +71,13 @@ def test_keys_too_many_to_broadcast_are_screened_on_their_sparse_days(spark, by_
     assert GAUGE.keyed(by_day["gauge_flow"]).where(wanted.screen).count() == STATIONS + len(sparse)
 
 
+def test_keys_too_many_to_broadcast_are_not_broadcast_for_the_small_size_of_their_file(spark, by_day):
+    keys = [(f"S{n:04d}", FIRST) for n in range(45)]
+    wanted = StationDays.of(frame(spark, keys, KEYS), broadcast_keys=len(keys) - 1)
+    for rows in (wanted.records(by_day, GAUGE), *wanted.observations(by_day, GAUGE)):
+        assert "Broadcast" not in final_plan(rows) and rows_of(rows, *DAY_KEY) == keys
+
+
 def test_a_screen_passes_all_its_keys_and_few_others_without_a_join(spark):
     keys = spark.range(40_000).selectExpr("nullif(id * 3, 0) AS key")
     passing = spark.range(120_000).selectExpr("nullif(id, 0) AS key").where(might_be_among(keys, 40_000, ["key"]))
