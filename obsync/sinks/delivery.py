@@ -18,7 +18,7 @@ from obsync.operators.station_days import days_of
 from obsync.runs import Days
 from obsync.schemas import DATE, DAY_KEY, STRING, struct_of
 from obsync.sinks.files import Files
-from obsync.sinks.scratch import materialise
+from obsync.sinks.scratch import materialise, shuffled_unless_small
 from obsync.sinks.staging import StagingArea, folder_name, staged_digest, staged_schema, staging_label
 from obsync.sinks.tables import DatedTable, no_rows
 from obsync.sinks.workspace import Workspace
@@ -184,7 +184,7 @@ def uploaded_digest(source: Source) -> Column:
 
 def _of_days(rows: DataFrame, days: DataFrame, outcome: str) -> DataFrame:
     keys = ["file_label", *_UPLOADED_DAY]
-    return lookup(rows, days.where(F.col("outcome") == outcome).select(keys), keys, "semi")
+    return lookup(rows, shuffled_unless_small(days.where(F.col("outcome") == outcome).select(keys)), keys, "semi")
 
 
 def _unless_rows_have_left(days: DataFrame, sent: DataFrame, staged: DataFrame) -> DataFrame:

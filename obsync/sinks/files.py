@@ -23,6 +23,11 @@ class Files:
         """The root with its scheme, for code that does not know Spark's default file system."""
         return self._system.makeQualified(self._path("")).toString()
 
+    def mounted_path(self) -> str | None:
+        """The root as a path of the operating system; None if it is in a store that only Hadoop reaches."""
+        address = self._system.makeQualified(self._path("")).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 

@@ -15,6 +15,7 @@ from obsync.operators.keyed import union_all
 from obsync.runs import Run
 from obsync.schemas import DATE, DAY_KEY, LONG, STRING, TABLES, struct_of
 from obsync.sinks.files import NO_CHECKSUM_FILES, PARQUET_OPTIONS, Files
+from obsync.sinks.mounted import read_records, write_files
 from obsync.sinks.scratch import materialise
 from obsync.sinks.tables import CSV_OPTIONS, Table
 from obsync.sinks.workspace import Workspace
@@ -35,6 +36,10 @@ _LEDGER = struct_of(station_id=STRING, obs_day=DATE, row_count=LONG, digest=Deci
 # With checksum files, one damaged or hand-repaired file would fail the whole scan instead of just itself.
 _STAGED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **NO_CHECKSUM_FILES}
 
+# ``from_csv`` takes this character for the end of a record, unless its field is quoted.
+_END_MARK = "\uffff"
+_UP_TO_MARKED_FIELD = rf'\G((?:(?:"[^"]*+")++,|[^",{_END_MARK}]*+,)*+)([^",]++)(,|\z)'
+
 
 class StagingArea(Table):
     """The staged files of one source and run, at ``shard=…/station=…/*.csv``. Staging again replaces them all.
@@ -83,8 +88,8 @@ class StagingArea(Table):
             adds = adds.repartitionById(shards, "shard")
         placed = adds.withColumn("station", folder_name(F.col("station_id")))
         in_order = placed.sortWithinPartitions("shard", "station", "obs_day", staged_digest(self._source))
-        folders = self._write(in_order, f"{version}/csv")
-        self._commit(folders, self.schema, turn=self._turn_with(digest), digest=digest)
+        self._write_files(in_order, f"{version}/csv")
+        self._commit([f"{version}/csv"], self.schema, turn=self._turn_with(digest), digest=digest)
 
     def ledger(self) -> DataFrame:
         """``row_count``, ``digest`` and ``file_label`` of each station-day as it was staged, without opening a file."""
@@ -98,7 +103,13 @@ class StagingArea(Table):
 
     def read(self) -> DataFrame:
         """The staged rows with their ``file_label`` and ``file_path``. A damaged file is an error."""
-        return self._scan(self.schema, CSV_OPTIONS)
+        records = self._mounted_records()
+        if records is None:
+            return self._scan(self.schema, CSV_OPTIONS)
+        complaint = F.raise_error(F.concat("file_path", F.lit(f" does not start with {self._header}")))
+        is_row = F.when(~F.col("is_first"), True).when(F.col("record") == self._header, False).otherwise(complaint)
+        rows = records.where(is_row).withColumn("row", _parsed(F.col("record"), self.schema, CSV_OPTIONS))
+        return rows.select("row.*", "file_path").select(*self.schema.names, self._file_label, "file_path")
 
     def read_lines(self) -> DataFrame:
         """Every line of the staged files: ``is_header`` for a proper header, ``bad_text`` for what does not parse.
@@ -107,10 +118,37 @@ class StagingArea(Table):
         """
         schema = StructType([*self.schema, StructField("bad_text", STRING)])
         options = {**CSV_OPTIONS, "header": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_text"}
-        is_header = F.btrim("bad_text", F.lit("\n")).eqNullSafe(",".join(self.schema.names))
+        records = self._mounted_records()
+        if records is None:
+            is_header = F.btrim("bad_text", F.lit("\n")).eqNullSafe(self._header)
+            lines = self._scan(schema, options).withColumn("is_header", is_header)
+        else:
+            is_header = F.col("record") == self._header
+            row = _parsed(F.when(~is_header, F.col("record")), schema, options)
+            lines = records.withColumns({"row": row, "is_header": is_header}).select("row.*", "file_path", "is_header")
+            lines = lines.select(*schema.names, self._file_label, "file_path", "is_header")
         keyless = F.when(F.col("station_id").isNull() | F.col("obs_day").isNull(), "a row without station or day")
-        bad_text = F.when(~is_header, F.coalesce("bad_text", keyless))
-        return self._scan(schema, options).withColumns({"is_header": is_header, "bad_text": bad_text})
+        return lines.withColumn("bad_text", F.when(~F.col("is_header"), F.coalesce("bad_text", keyless)))
+
+    @property
+    def _header(self) -> str:
+        return ",".join(self.schema.names)
+
+    @property
+    def _file_label(self) -> Column:
+        return file_label(self.label).alias("file_label")
+
+    def _write_files(self, in_order: DataFrame, folder: str) -> None:
+        if root := self._files.mounted_path():
+            place = F.concat_ws("", F.lit("shard="), "shard", F.lit("/station="), "station")
+            record = F.to_csv(F.struct(self.schema.names), CSV_OPTIONS)
+            write_files(in_order, f"{root}/{folder}", place, self._header, record)
+        else:
+            self._write(in_order, folder)
+
+    def _mounted_records(self) -> DataFrame | None:
+        root = Files(self.spark, self._staged_path()).mounted_path()
+        return read_records(self.spark, root) if root else None
 
     def _write_ledger(self, adds: DataFrame, version: str) -> tuple[int, int, int, str]:
         """Returns about how many stations there are, their rows, those of crowded days, and the digest of all."""
@@ -135,7 +173,7 @@ class StagingArea(Table):
     def _scan(self, schema: StructType, options: dict[str, str]) -> DataFrame:
         def scan(paths: list[str]) -> DataFrame:
             rows = self.spark.read.schema(schema).options(**options, **_STAGED_FILES).csv(paths)
-            return rows.select("*", file_label(self.label).alias("file_label"), "_metadata.file_path")
+            return rows.select("*", self._file_label, "_metadata.file_path")
 
         root = self._staged_path()
         shards = [f"{root}/{name}" for name in Files(self.spark, root).names()]
@@ -149,6 +187,11 @@ class StagingArea(Table):
         return self.paths()[0]
 
 
+def _parsed(record: Column, schema: StructType, options: dict[str, str]) -> Column:
+    with_quotes = F.regexp_replace(record, _UP_TO_MARKED_FIELD, '$1"$2"$3')
+    return F.from_csv(F.when(record.contains(_END_MARK), with_quotes).otherwise(record), schema.toDDL(), options)
+
+
 def _with_copies(counted: DataFrame) -> DataFrame:
     """Each row ``count`` times. Copies are made a thousand at a time, so that no array is as long as their number."""
     thousands = counted.withColumn("made", F.explode(F.expr("sequence(0L, count - 1, 1000L)")))
