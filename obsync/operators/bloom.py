@@ -18,6 +18,10 @@ _SCREEN_WORDS = 1 << 21
 _WORDS_PER_PAGE = 1 << 10
 SCREEN_KEYS = 8 * _SCREEN_WORDS
 
+# Spark works a key and its digest out anew wherever a filter mentions them. So a key's four bits are one of so many
+# patterns, which follow the words of the screen, and a test mentions the digest twice instead of for every bit.
+_PATTERNS = 1 << 14
+
 
 def summarise_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A summary of the distinct keys that takes about two bytes for each."""
@@ -44,22 +48,30 @@ def might_be_among(keys: DataFrame, key_count: int, columns: Sequence[str | Colu
     pages = min(_SCREEN_WORDS, key_count // 4 + _WORDS_PER_PAGE) // _WORDS_PER_PAGE
     word_count = pages * _WORDS_PER_PAGE
 
-    def word_and_bits(*key: str | Column) -> tuple[Column, Column]:
+    def word_and_pattern(*key: str | Column) -> tuple[Column, Column]:
         digest = F.xxhash64(*key)
-        bits = [F.call_function("shiftleft", F.expr("1L"), _six_bits(digest, index)) for index in range(4)]
-        return (F.shiftrightunsigned(digest, 24) % word_count).cast("int"), reduce(lambda a, b: a.bitwiseOR(b), bits)
+        word, pattern = F.shiftrightunsigned(digest, 24) % word_count, word_count + digest.bitwiseAND(_PATTERNS - 1)
+        return word.cast("int"), pattern.cast("int")
 
     def in_order(place: str, content: str) -> Column:
         return F.sort_array(F.collect_list(F.struct(place, content)))[content]
 
-    empty = keys.sparkSession.range(word_count, numPartitions=1).selectExpr("int(id)", "0L")
-    words = keys.select(*word_and_bits(*keys.columns)).union(empty).toDF("word", "bits")
+    at = F.col("id").cast("int")
+    places = keys.sparkSession.range(word_count + _PATTERNS, numPartitions=1)
+    empty = places.select(at, F.when(at >= word_count, _four_bits(at)).otherwise(0))
+    word, pattern = word_and_pattern(*keys.columns)
+    words = keys.select(word, _four_bits(pattern)).union(empty).toDF("word", "bits")
     words = words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     # Pages come first, so that the last task joins a few packed arrays and not millions of rows.
     paged = words.groupBy(F.expr(f"word div {_WORDS_PER_PAGE} AS page")).agg(in_order("word", "bits").alias("words"))
     screen = materialise(paged.agg(F.flatten(in_order("page", "words")).alias("words"))).scalar()
-    word, bits = word_and_bits(*columns)
-    return F.get(screen, word).bitwiseAND(bits) == bits
+    word, pattern = word_and_pattern(*columns)
+    return F.get(screen, pattern).bitwiseAND(F.bitwise_not(F.get(screen, word))) == 0
+
+
+def _four_bits(pattern: Column) -> Column:
+    bits = [F.call_function("shiftleft", F.expr("1L"), _six_bits(F.xxhash64(pattern), index)) for index in range(4)]
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
 def _six_bits(digest: Column, index: int) -> Column:

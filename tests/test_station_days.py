@@ -85,6 +85,13 @@ def test_a_screen_passes_all_its_keys_and_few_others_without_a_join(spark):
     assert "Exchange" not in final_plan(passing)
 
 
+def test_a_screen_works_out_a_derived_key_only_twice(spark):
+    keys, rows = (spark.range(count).selectExpr("reverse(string(id)) AS key") for count in (100, 200))
+    passing = rows.where(might_be_among(keys, 100, ["key"]))
+    (condition,) = (line for line in final_plan(passing).splitlines() if " Filter " in line)
+    assert condition.count("reverse(") == 2 and rows_of(passing) == rows_of(keys)
+
+
 def test_whole_months_keep_open_ends():
     assert DayRange(date(2024, 1, 9), date(2024, 2, 3)).whole_months() == DayRange(date(2024, 1, 1), date(2024, 2, 29))
     assert DayRange(end=march(31)).whole_months() == DayRange(end=march(31))
