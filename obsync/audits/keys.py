@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from obsync.functions.dates import day_span
 from obsync.functions.values import whole_number_text
 from obsync.operators.cleaning import comparable
-from obsync.operators.keyed import labelled, lookup, repeated_keys, union_all
+from obsync.operators.keyed import labelled, lookup, union_all
+from obsync.operators.skew import repeated_keys_in_shares
 from obsync.operators.stations import POSITION, STATION_KEY, known_ids
 from obsync.operators.stored import keyed_records
 from obsync.runs import ALL_DAYS
@@ -36,7 +37,7 @@ def duplicate_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def repeats(name: str) -> DataFrame:
         key, cleaned, exact = _CONTENTS[name]
-        return repeated_keys(comparable(keyed_table(tables, name), cleaned), key, [*cleaned, *exact])
+        return repeated_keys_in_shares(comparable(keyed_table(tables, name), cleaned), key, [*cleaned, *exact])
 
     return labelled("table_name", for_each(spark, _CONTENTS, repeats))
 

@@ -1,12 +1,13 @@
 """Finding groups that are too large for one task, and joining them in blocks."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsync.operators.keyed import full_join, labelled, lookup, union_all
+from obsync.operators.keyed import full_join, labelled, lookup, repeated_keys, union_all
 from obsync.schemas import DAY_KEY
 from obsync.sinks.scratch import input_bytes, materialise, materialise_measured
 from obsync.sinks.sketches import FrequentDays, as_day_keys
@@ -79,6 +80,24 @@ def keys_to_set_apart(keys: DataFrame) -> DataFrame | None:
     return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
 
 
+def repeated_keys_in_shares(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], share_rows: int = 250_000
+) -> DataFrame:
+    """``repeated_keys`` of a table in which most keys are unique, with about ``share_rows`` in a task at any size.
+
+    Counting such rows before the shuffle would hold all of them in memory and save none. Only keys that exceed a share
+    are still counted that way. The rows are read more than once, so they should come from a written table.
+    """
+    shares = ceil(rows.count() / share_rows)
+    if shares <= 1:
+        return repeated_keys(rows, keys, values)
+    hot = hot_keys([(rows, share_rows)], keys)
+    if hot is None:
+        return repeated_keys(rows.repartition(shares, *keys), keys, values)
+    parts = lookup(rows, hot, keys, "anti").repartition(shares, *keys), lookup(rows, hot, keys, "semi")
+    return union_all(repeated_keys(part, keys, values) for part in parts)
+
+
 def full_join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 250) -> DataFrame:
     """``full_join`` with hot keys spread over many tasks; adaptive execution cannot split full outer joins.
 
