@@ -19,6 +19,7 @@ from uuid import uuid4
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The service's collection for each stored table.
 ROUTES = {"stored_stations": "/stations/", "stored_water": "/surface-water/", "stored_climate": "/climate/"}
@@ -35,6 +36,9 @@ _PAGES = "request_url STRING, attempt STRING, page_url STRING, body STRING, outc
 _RECEIPTS = "call_id STRING, status INT, accepted BOOLEAN, error STRING"
 _ROWS_PER_BATCH = 256
 
+# Some routes cost far more than others, so a connection gets so many stretches from all over the sorted URLs.
+_STRETCHES_PER_CONNECTION = 12
+
 
 class Call(NamedTuple):
     method: str
@@ -133,13 +137,19 @@ class Service:
 
         There is a row per page, and the last of each ``attempt`` has the ``outcome``. A request that announces more
         than ``most_records`` stops after one page as 'too_long', so that the caller can split it.
+
+        Neighbouring URLs are asked for in order over one connection, so a service that reads its records in blocks
+        need not read every block again for every connection.
         """
 
         def fetch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             urls = (url for batch in batches for url in batch["request_url"])
             return _in_batches(page for url in urls for page in self._pages(url, most_records))
 
-        spread = requests.select("request_url").repartition(self.connections, "request_url")
+        urls = requests.select("request_url")
+        stretches = urls.repartitionByRange(self.connections * _STRETCHES_PER_CONNECTION, "request_url")
+        dealt = stretches.withColumn("connection", F.spark_partition_id() % self.connections)
+        spread = dealt.repartitionById(self.connections, "connection").drop("connection")
         return spread.sortWithinPartitions("request_url").mapInPandas(fetch, _PAGES)
 
     def send(self, calls: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 from collections import Counter
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlencode, urlsplit
@@ -228,3 +229,13 @@ def test_http_signs_in_once_renews_an_expired_token_and_keeps_it_from_other_host
     with pytest.raises(ValueError, match="not an address"):
         transport(Call("GET", "https://service.example.elsewhere.example/api/"))
     assert "not-a" not in repr(transport)
+
+
+def test_neighbouring_requests_share_a_connection_and_every_connection_gets_some_of_each_route(spark):
+    urls = spark.range(6000).selectExpr("format_string('/route-%d/?station_id=%04d', id % 3, id) AS request_url")
+    pages = Service(lambda call: Reply(200, '{"results": []}'), connections=4).fetch_pages(urls)
+    asked = sorted(pages.selectExpr("request_url", "spark_partition_id()").collect())
+    assert [url for url, _ in asked] == sorted(url for (url,) in urls.collect())
+    assert sum(one != other for (_, one), (_, other) in pairwise(asked)) < 60
+    shares = Counter((urlsplit(url).path, connection) for url, connection in asked)
+    assert len(shares) == 12 and max(shares.values()) < 750
