@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from obsync.operators.cleaning import comparable, missing_to_empty, nan_to_null
 from obsync.operators.keyed import labelled, lookup, union_all
-from obsync.operators.skew import fit_one_task, hot_keys
+from obsync.operators.skew import fit_one_task, hot_keys, rows_per_task
 from obsync.operators.stations import keep_known_stations
 from obsync.operators.stored import DERIVED_COLUMNS, comparable_records, keyed_records
 from obsync.runs import DayRange
@@ -18,9 +18,10 @@ from obsync.specs import PROVINCE, SOURCES, Source, Tables
 # A record that a merge appended has no id yet; it is then the only record of its station and day.
 RECORD_IDENTITY = [*DAY_KEY, "id"]
 
-# A key with more rows than about this is not compared in one task.
+# A key with more rows than a task's even share is not compared in one task. The share counts within these bounds.
 HOT_KEY_ROWS = 20_000
-# A key of so many times that is about what any task of a large job has to sort, so overlooking it does no harm.
+_ALWAYS_HOT_ROWS = 1_000_000
+# A key of so many times the lower one is about what any task of a large job has to sort, so it may be overlooked.
 _BEARABLE_EXCESS = 400
 
 _HAS_STATION = "station_id != ''"
@@ -32,7 +33,7 @@ def classify_rows(
     keys: Sequence[str],
     values: Sequence[str],
     made_from: Sequence[DataFrame] = (),
-    hot_key_rows: int = HOT_KEY_ROWS,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Every incoming row exactly once, with its ``op`` and, for updates, the ``record_id`` to change.
 
@@ -56,13 +57,19 @@ def classify_rows(
 
 
 def hot_keys_of(
-    origins: Sequence[DataFrame], stored: Sequence[DataFrame], keys: Sequence[str], hot_key_rows: int
+    origins: Sequence[DataFrame], stored: Sequence[DataFrame], keys: Sequence[str], hot_key_rows: int | None
 ) -> DataFrame | None:
-    """The keys that have too many rows in a ``stored`` table, or once the rows of the ``origins`` are paired."""
+    """The keys that have too many rows in a ``stored`` table, or once the rows of the ``origins`` are paired.
+
+    Setting any key apart costs further scans of all tables. So unless ``hot_key_rows`` is given, a key is not hot while
+    every task has about as many rows to compare anyway.
+    """
     # Small tables are not worth the count, unless pairing them can multiply their rows.
     if len(origins) == 1 and fit_one_task(*stored, *origins):
         return None
-    limit, slack = (max(1, round(rows ** (1 / len(origins)))) for rows in (hot_key_rows, _BEARABLE_EXCESS))
+    bearable_rows = _BEARABLE_EXCESS * (hot_key_rows or HOT_KEY_ROWS)
+    hot_key_rows = hot_key_rows or min(max(HOT_KEY_ROWS, rows_per_task(*stored, *origins)), _ALWAYS_HOT_ROWS)
+    limit, slack = (max(1, round(rows ** (1 / len(origins)))) for rows in (hot_key_rows, bearable_rows / hot_key_rows))
     return hot_keys([*((rows, hot_key_rows) for rows in stored), *((rows, limit) for rows in origins)], keys, slack)
 
 

@@ -16,6 +16,9 @@ from obsync.sinks.sketches import FrequentDays, as_day_keys
 _SAMPLED_AT_LIMIT = 20
 BROADCAST_KEYS = 100_000
 
+# About what a row of a key and a few measures takes in Parquet.
+_ROW_BYTES = 16
+
 
 def with_salt(rows: DataFrame) -> DataFrame:
     """Rows with a ``salt`` that, unlike a random one, is the same when a task is retried.
@@ -47,6 +50,13 @@ def fit_one_task(*tables: DataFrame) -> bool:
     return sum(map(input_bytes, tables)) <= limit
 
 
+def rows_per_task(*tables: DataFrame) -> int:
+    """Roughly one task's even share of all that these rows are read from, told from its size alone."""
+    spark = tables[0].sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return sum(map(input_bytes, tables)) // (_ROW_BYTES * tasks)
+
+
 def hot_keys(limits: Sequence[tuple[DataFrame, int]], keys: Sequence[str], slack: int = 20) -> DataFrame | None:
     """The keys of which some table has more rows than about its limit; None if there is none.
 

@@ -51,6 +51,19 @@ def test_ordinary_keys_cost_one_scan_of_each_side_and_one_shuffle_in_all(spark):
     assert (plan.count("FileScan"), plan.count("Exchange "), plan.count("Join")) == (2, 1, 0)
 
 
+def test_a_key_is_set_apart_only_if_it_outweighs_the_share_of_a_task(spark):
+    columns = "xxhash64(id) AS id", "if(id < 60000, 0, id) AS key", "xxhash64(id, 1) AS value"
+    rows, scans = materialise(spark.range(70_000).selectExpr(*columns)), []
+    few = spark.sparkContext.defaultParallelism
+    others = materialise(spark.range(60_000, 200_000 * few).selectExpr(*columns))
+    coalescing = AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    for tasks in (few, 20 * few):
+        with settings(spark, coalescing | {"spark.sql.shuffle.partitions": str(tasks)}):
+            classified = classify_rows(rows, others, ["key"], ["value"])
+            scans.append(classified._jdf.queryExecution().executedPlan().toString().count("FileScan"))
+    assert scans[0] == 2 < scans[1]
+
+
 @pytest.mark.parametrize(("source", "shuffles"), list(zip(SOURCES, (5, 4, 6))), ids=str)
 def test_a_sync_without_broadcasts_scans_the_stored_table_once(spark, small_dir, source, shuffles):
     """Besides the comparison's one shuffle, three apply the station list and the others make daily rows."""
