@@ -13,13 +13,14 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.session import ship_package
 
-_SHARDS_PER_TASK = 16
+_SHARDS_PER_TASK = 2
 
 # A file is passed on in pieces, so that no task holds a large one whole.
 _RECORDS_PER_PIECE = 128
@@ -37,8 +38,8 @@ def write_files(rows: DataFrame, root: str, folder: Column, header: str, record:
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, first_line = TaskContext.get(), f"{header}\n".encode()
-        lines = (line for batch in batches for line in zip(*batch.to_pydict().values(), strict=True))
-        for number, (name, own) in enumerate(groupby(lines, itemgetter(0))):
+        texts = (text for batch in batches for text in _texts_by_folder(batch))
+        for number, (name, own) in enumerate(groupby(texts, itemgetter(0))):
             os.makedirs(f"{root}/{name}", exist_ok=True)
             draft = f"{root}/{name}/_{task.taskAttemptId()}"
             with open(draft, "wb") as file:
@@ -74,6 +75,14 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
     return records.selectExpr("file_path", "piece = 0 AND position = 0 AS is_first", "string(record) AS record")
 
 
+def _texts_by_folder(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Each folder with its adjacent lines as one text, so that no single line becomes a Python object."""
+    folders, lines = pc.run_end_encode(batch["folder"]), batch["line"]
+    of_folder = pa.ListArray.from_arrays([0, *folders.run_ends.to_pylist()], lines)
+    texts = pc.binary_join(of_folder, pa.scalar(b"", lines.type))
+    return zip(folders.values.to_pylist(), texts.to_pylist(), strict=True)
+
+
 def _csv_files(path: str) -> Iterator[str]:
     if os.path.isdir(path):
         for name in sorted(os.listdir(path)):

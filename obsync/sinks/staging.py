@@ -25,6 +25,9 @@ from obsync.specs import Source
 _FILES_PER_SHARD = 500
 _ROWS_PER_SHARD = 2_000_000
 
+# On a mounted disk, a few hundred files cost no more than starting their task does.
+_FILES_PER_MOUNTED_SHARD = 4000
+
 # Spark holds the names of all files of a scan in one process. More shards than this are read in turns.
 _SHARDS_PER_SCAN = 400
 
@@ -70,10 +73,10 @@ class StagingArea(Table):
         """What tells this staging apart from the source's others, also from earlier ones of its run."""
         return f"{self.label}_{self._manifest['version']}"
 
-    def stage(
-        self, adds: DataFrame, files_per_shard: int = _FILES_PER_SHARD, rows_per_shard: int = _ROWS_PER_SHARD
-    ) -> None:
+    def stage(self, adds: DataFrame, files_per_shard: int | None = None, rows_per_shard: int = _ROWS_PER_SHARD) -> None:
         """Write the rows to add and their ledger. They are read twice, so they should come from a written table."""
+        if files_per_shard is None:
+            files_per_shard = _FILES_PER_MOUNTED_SHARD if self._files.mounted_path() else _FILES_PER_SHARD
         version = self._new_folder()
         files, rows, crowded_rows, digest = self._write_ledger(adds, version)
 
@@ -86,9 +89,7 @@ class StagingArea(Table):
             adds = _with_copies(adds.groupBy(adds.columns).count().repartitionById(shards, "shard"))
         else:
             adds = adds.repartitionById(shards, "shard")
-        placed = adds.withColumn("station", folder_name(F.col("station_id")))
-        in_order = placed.sortWithinPartitions("shard", "station", "obs_day", staged_digest(self._source))
-        self._write_files(in_order, f"{version}/csv")
+        self._write_files(adds.withColumn("station", folder_name(F.col("station_id"))), f"{version}/csv")
         self._commit([f"{version}/csv"], self.schema, turn=self._turn_with(digest), digest=digest)
 
     def ledger(self) -> DataFrame:
@@ -138,13 +139,16 @@ class StagingArea(Table):
     def _file_label(self) -> Column:
         return file_label(self.label).alias("file_label")
 
-    def _write_files(self, in_order: DataFrame, folder: str) -> None:
+    def _write_files(self, placed: DataFrame, folder: str) -> None:
+        order = "obs_day", staged_digest(self._source)
         if root := self._files.mounted_path():
             place = F.concat_ws("", F.lit("shard="), "shard", F.lit("/station="), "station")
             record = F.to_csv(F.struct(self.schema.names), CSV_OPTIONS)
+            # Spark sorts fastest by a first column that tells the rows apart.
+            in_order = placed.sortWithinPartitions("station", "shard", *order)
             write_files(in_order, f"{root}/{folder}", place, self._header, record)
         else:
-            self._write(in_order, folder)
+            self._write(placed.sortWithinPartitions("shard", "station", *order), folder)
 
     def _mounted_records(self) -> DataFrame | None:
         root = Files(self.spark, self._staged_path()).mounted_path()

@@ -11,7 +11,7 @@ from obsync.sinks.files import Files
 from obsync.sinks.staging import StagingArea
 from obsync.sinks.workspace import Workspace
 from obsync.specs import LOGGER
-from tests.support import frame, march, rows_of
+from tests.support import frame, march, rows_of, settings
 from tests.test_posting import staged_files
 
 # The names are made up for the test: all that CSV has to quote or might lose.
@@ -69,3 +69,14 @@ def test_drafts_are_ignored_and_a_file_without_its_header_is_an_error(out):
     path.write_text(path.read_text().partition("\n")[2])
     with pytest.raises(SparkRuntimeException, match="does not start with station_id"):
         staging.read().collect()
+
+
+def test_small_files_on_a_mounted_disk_take_few_tasks_and_a_file_may_span_batches(spark, out):
+    cores, staging = spark.sparkContext.defaultParallelism, StagingArea(out, LOGGER, DEFAULT_RUN)
+    rows = [(f"S{number}", "name", march(day), *VALUES) for number in range(800 * cores) for day in range(1, 4)]
+    adds = frame(spark, rows, staging.schema)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        staging.stage(adds)
+    paths = [path for (path,) in staged_files(staging).values()]
+    assert len(paths) == 800 * cores and len({path.name.split("-")[1] for path in paths}) <= cores
+    assert rows_of(staging.read(), *adds.columns) == rows_of(adds)
