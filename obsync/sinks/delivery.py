@@ -196,12 +196,15 @@ def _unless_rows_have_left(days: DataFrame, sent: DataFrame, staged: DataFrame)
 
 def _damaged_files(lines: DataFrame, ledger: DataFrame, source: Source) -> DataFrame:
     """The files that are gone, lack their header, have a line that does not parse, or hold other rows than staged."""
-    found = lines.groupBy(*_FILE).agg(
+    # To find the least of some texts Spark sorts all rows, so a file's sound lines are summed up into one row first.
+    alike = lines.groupBy(*_FILE, "file_path", "is_header", "bad_text")
+    alike = alike.agg(F.count("*").alias("lines"), bag_digest(staged_digest(source)).alias("digest"))
+    found = alike.groupBy(*_FILE).agg(
         F.min("file_path").alias("file_path"),
         F.bool_or("is_header").alias("has_header"),
-        F.count_if(~F.col("is_header")).alias("rows_found"),
-        bag_digest(F.when(~F.col("is_header"), staged_digest(source))).alias("digest_found"),
-        F.count("bad_text").alias("bad_lines"),
+        F.expr("sum(if(is_header, 0, lines)) AS rows_found"),
+        bag_digest(F.when(~F.col("is_header"), F.col("digest"))).alias("digest_found"),
+        F.expr("sum(if(bad_text IS NULL, 0, lines)) AS bad_lines"),
         F.min("bad_text").alias("example"),
     )
     written = ledger.groupBy(*_FILE, "station_id", "file_label")
