@@ -7,11 +7,22 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 
-from obsync.plans import expected_sql
+from obsync.plans import backfill, expected_sql
 from obsync.plans.backfill import DEFAULT_MISSED_NIGHTS, backfill_all_history, backfill_table, catch_up_missed_runs
 from obsync.runs import DayRange
 from obsync.specs import LOGGER, SOURCES
-from tests.support import assert_same_rows, logger, reading, rows_of, run_sql, stopped_at, write_tables
+from tests.support import (
+    assert_same_rows,
+    logger,
+    march,
+    reading,
+    record,
+    rows_of,
+    run_sql,
+    settings,
+    stopped_at,
+    write_tables,
+)
 
 
 def test_a_history_done_in_pieces_and_with_a_stop_equals_one_done_whole(spark, small_dir, out, monkeypatch):
@@ -33,6 +44,29 @@ def test_a_history_done_in_pieces_and_with_a_stop_equals_one_done_whole(spark, s
             assert backfill_table(out, source, name).read().count() == expected
 
 
+def test_of_a_large_history_hardly_more_than_the_updated_records_are_joined_again(spark, tmp_path, out, monkeypatch):
+    days = [(f"S{number}", march(day)) for number in range(30) for day in range(1, 21)]
+    data_dir = write_tables(
+        tmp_path,
+        logger_stations=[logger(f"S{number}") for number in range(30)],
+        logger_readings=[reading(station, day, 2.0 if day == march(7) else 1.0) for station, day in days],
+        stored_water=[record(*key, water_level_staff_gauge_calibrated=1.0, comments="kept") for key in days],
+    )
+    build, joined = backfill.build_updates, {}
+
+    def counted(classified, records, source):
+        joined[source] = records.count()
+        return build(classified, records, source)
+
+    monkeypatch.setattr(backfill, "build_updates", counted)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        backfill_all_history(spark, data_dir, out.root)
+    updates = backfill_table(out, LOGGER, "updates").read()
+    expected = [(7 + 20 * number, 2.0, "kept") for number in range(30)]
+    assert sorted(rows_of(updates, "id", "water_level_staff_gauge_calibrated", "comments")) == expected
+    assert 30 <= joined[LOGGER] <= sum(joined.values()) < 40
+
+
 def replay_by_hand(data_dir: str) -> tuple[Counter, dict]:
     """The missed nights one after the other, on a plain dictionary."""
 
