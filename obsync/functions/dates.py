@@ -14,9 +14,12 @@ def written_day(name: str) -> Column:
     """The YYYY-MM-DD that starts a text, whatever time or offset follows; null if that is no real date."""
     text = quoted(name)
     # The cast would also accept '2024-3-1'. Three characters rule that out, at half the cost of a regular expression.
-    has_dashes = f"substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'"
-    is_padded = f"{has_dashes} AND substr({text}, 10, 1) >= '0' AND substr({text}, 10, 1) <= '9'"
-    return F.expr(f"if({is_padded} AND {text} >= '0001', try_cast(left({text}, 10) AS DATE), NULL)")
+    # A date is ASCII, so they are taken as bytes, which need not be counted off from the start of the text.
+    fifth, eighth, tenth = (f"substr(binary({text}), {position}, 1)" for position in (5, 8, 10))
+    has_dashes = f"{fifth} = binary('-') AND {eighth} = binary('-')"
+    is_padded = f"{has_dashes} AND {tenth} >= binary('0') AND {tenth} <= binary('9')"
+    day = f"try_cast(string(substr(binary({text}), 1, 10)) AS DATE)"
+    return F.expr(f"if({is_padded} AND {text} >= '0001', {day}, NULL)")
 
 
 def wall_clock(moment: datetime) -> Column:

@@ -15,7 +15,7 @@ from obsync.functions import csv_fields, dates, geo, values
 from obsync.functions.json_fields import marked, typed_value
 from obsync.runs import DayRange, Run
 from obsync.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct_of
-from tests.support import NAN, march
+from tests.support import NAN, final_plan, march
 
 
 @pytest.fixture
@@ -66,6 +66,14 @@ def test_the_written_day_ignores_the_offset(check):
     check(dates.written_day("v"), dict.fromkeys(real, march(1)) | dict.fromkeys(unreal))
 
 
+def test_the_written_day_is_cut_out_as_bytes_and_wide_characters_do_not_mislead_it(spark, check):
+    day = "2024-03-01"
+    unreal = [day[:at] + wide + day[at + gone :] for wide in "é٣😀" for at in range(10) for gone in range(5)]
+    check(dates.written_day("v"), {f"{day}é": march(1), f"{day}😀T": march(1)} | dict.fromkeys(unreal))
+    plan = final_plan(spark.createDataFrame([(day,)], "v string").select(dates.written_day("v").alias("day")))
+    assert not re.search(r"substr(ing)?\(v#", plan)
+
+
 def test_the_written_day_equals_a_strict_parser_on_mangled_dates(apply):
     def strict(text: str) -> date | None:
         with suppress(ValueError):
