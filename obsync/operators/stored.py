@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsync.functions.dates import written_day
+from obsync.operators.bloom import might_be_among
 from obsync.operators.cleaning import comparable
+from obsync.operators.skew import fit_one_task
 from obsync.runs import Days
-from obsync.schemas import DAY_KEY
+from obsync.schemas import DAY_KEY, UPDATE
 from obsync.sinks.sketches import with_note_of
 
 # What ``keyed_records`` adds to the stored columns.
@@ -35,6 +37,14 @@ def keyed_records(stored: DataFrame, days: Days | None = None) -> DataFrame:
     return keyed.where(days.covers("datetime", "string") & F.col("obs_day").isNotNull()) if days else keyed
 
 
+def likely_updated(records: DataFrame, classified: DataFrame) -> DataFrame:
+    """All records that the written rows update, and few others, so that the rest is not shuffled once more."""
+    if fit_one_task(records):
+        return records
+    ids = classified.where(F.col("op") == UPDATE).select("record_id")
+    return records.where(might_be_among(ids, ids.count(), ["id"]))
+
+
 def in_source_names(records: DataFrame, fields: Mapping[str, str], *kept: str) -> DataFrame:
     """The ``kept`` columns, then the service's fields under the names that a source has for them."""
     return records.select(*kept, *fields.values()).toDF(*kept, *fields)

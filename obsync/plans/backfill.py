@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from obsync.functions.dates import month_start, written_day
 from obsync.functions.values import number, rounded
-from obsync.operators.bloom import might_be_among
 from obsync.operators.changes import build_updates, classify_all_sources, classify_source, op_counts
 from obsync.operators.keyed import labelled, last_per_key, union_all
 from obsync.operators.series import consecutive_days
-from obsync.operators.skew import fit_one_task
 from obsync.operators.stations import keep_known_stations
-from obsync.operators.stored import first_records, keyed_records
+from obsync.operators.stored import first_records, keyed_records, likely_updated
 from obsync.runs import ALL_DAYS, DEFAULT_RUN, DEFAULT_RUN_DATE, LOOKBACK_DAYS, DayRange, Run
 from obsync.schemas import ADD, DAY_KEY, UNCHANGED, UPDATE
 from obsync.session import for_each
@@ -85,19 +83,11 @@ def _monthly_steps(observations: list[DataFrame], days: DayRange, rows_per_step:
 def _backfill_source(tables: Tables, source: Source, out: Workspace, days: DayRange, cut_off: datetime | None) -> None:
     columns = *staged_schema(source).names, "op", "record_id", *source.load_times
     classified = materialise(classify_source(tables, source, days).select(*columns))
-    records = keyed_records(_likely_updated(tables[source.stored_table], classified), days)
+    records = keyed_records(likely_updated(tables[source.stored_table], classified), days)
     write_backfill(classified, records, source, out, days, cut_off)
     backfill_table(out, source, "counts").replace_days(classified.groupBy(*DAY_KEY).agg(*op_counts()), days)
 
 
-def _likely_updated(stored: DataFrame, classified: DataFrame) -> DataFrame:
-    """All stored records that the written rows update, and few others, so the history is not shuffled once more."""
-    if fit_one_task(stored):
-        return stored
-    ids = classified.where(F.col("op") == UPDATE).select("record_id")
-    return stored.where(might_be_among(ids, ids.count(), ["id"]))
-
-
 def write_backfill(
     classified: DataFrame,
     records: DataFrame,

@@ -14,7 +14,7 @@ from obsync.plans.new_loads import sync_new_loads
 from obsync.plans.observation_sync import observation_decisions, write_changes
 from obsync.plans.posting import deliver
 from obsync.runs import DEFAULT_CUT_OFF, DEFAULT_MARK, DEFAULT_RUN, DEFAULT_RUN_DATE, DayRange, Run
-from obsync.schemas import DAY_KEY, DOUBLE
+from obsync.schemas import DAY_KEY, DOUBLE, UPDATE
 from obsync.session import for_each
 from obsync.sinks.delivery import delivered_rows, uploaded_digest
 from obsync.sinks.scratch import materialise
@@ -172,7 +172,8 @@ def _sync_source(tables: Tables, uploads: DataFrame | None, source: Source, out:
     if uploads is None:
         firsts = records.where("false").withColumn("replaces", F.lit(""))
     else:
-        firsts = first_per_key(uploads, DAY_KEY, ["arrival"])
+        changed = decisions.where((F.col("op") == UPDATE) & F.col("record_id").isNull()).select(DAY_KEY).distinct()
+        firsts = first_per_key(lookup(uploads, changed, DAY_KEY, "semi"), DAY_KEY, ["arrival"])
     upload_updates(out, source, run).replace(build_updates(decisions, firsts, source, "replaces"))
 
 

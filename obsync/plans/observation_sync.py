@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from obsync.operators.changes import build_updates, classify_source, op_counts
 from obsync.operators.keyed import labelled
-from obsync.operators.stored import keyed_records
+from obsync.operators.stored import keyed_records, likely_updated
 from obsync.runs import DEFAULT_RUN, Run
 from obsync.schemas import ADD
 from obsync.session import for_each, together
@@ -77,7 +77,7 @@ def station_change_counts(
 def write_changes(classified: DataFrame, records: DataFrame, source: Source, out: Workspace, run: Run) -> DataFrame:
     """Write classified rows and all that follows from them, given the keyed records they were compared with."""
     decisions = observation_decisions(out, source, run).replace(classified)
-    write_consequences(decisions, records, source, out, run)
+    write_consequences(decisions, likely_updated(records, decisions), source, out, run)
     return decisions
 
 
