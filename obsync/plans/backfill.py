@@ -71,6 +71,9 @@ def backfill_table(out: Workspace, source: Source, name: str) -> DatedTable:
 def _monthly_steps(observations: list[DataFrame], days: DayRange, rows_per_step: int) -> list[DayRange]:
     """The range, cut at the starts of months into pieces that have at least so many rows, but for the last."""
     months = union_all(rows.select(month_start("obs_day").alias("month")) for rows in observations)
+    # A plain count works out no dates and needs no grouping.
+    if months.count() <= rows_per_step:
+        return [days]
     steps, rest, size = [], days, 0
     for month, count in sorted(months.groupBy("month").count().collect()):
         if size >= rows_per_step:
