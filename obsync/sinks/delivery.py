@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsync.functions.digests import bag_digest
+from obsync.operators.bloom import might_be_among
 from obsync.operators.changes import in_service_names, new_record_defaults
 from obsync.operators.cleaning import blank_to_null, missing_to_empty
 from obsync.operators.keyed import last_per_key, lookup, union_all
@@ -37,6 +38,9 @@ HELD = "held"  # The file is damaged.
 _FILE = ["turn", "run_date", "folder"]
 _UPLOADED_DAY = ["station_id", "datetime"]
 
+# Screening out fewer station-days than this costs more than shuffling them does.
+_DAYS_WORTH_A_SCREEN = 100_000
+
 
 class Delivery:
     """A source's staged files on their way to one destination, whose state is in ``<destination>/<source>``.
@@ -83,7 +87,7 @@ class Delivery:
         # As on most nights, all that is staged may be due, and then no row needs to be looked up.
         if len(self.waiting) == 1 and not damaged and counts.keys() <= {NEW}:
             return staged
-        due = _of_days(staged, days, NEW)
+        due = _of_days(_likely_new(staged, days, counts), days, NEW)
         if GROWN in counts:
             due = due.union(_of_days(staged, days, GROWN).exceptAll(_of_days(sent, days, GROWN)))
         return due
@@ -149,7 +153,8 @@ class Delivery:
             .when(F.expr("sent_in_turn = turn AND sent_rows < row_count"), GROWN)
             .otherwise(CHANGED)
         )
-        days = lookup(lookup(latest, damaged, _FILE), gone, DAY_KEY).withColumnRenamed("obs_day", "datetime")
+        # No row goes out without station and day, and no key repeats here, so a plain join can reuse that shuffle.
+        days = lookup(latest, damaged, _FILE).join(gone, DAY_KEY, "left").withColumnRenamed("obs_day", "datetime")
         sent_rows = F.zeroifnull("sent_rows").alias("sent_rows")
         return days.select("file_label", *_UPLOADED_DAY, "row_count", sent_rows, outcome.alias("outcome"))
 
@@ -182,6 +187,14 @@ def uploaded_digest(source: Source) -> Column:
     return staged_digest(source, {column: field for field, column in upload_columns(source).items()})
 
 
+def _likely_new(staged: DataFrame, days: DataFrame, counts: dict[str, int]) -> DataFrame:
+    """All staged rows of new days and few others. Until a snapshot shows them, each run stages the sent days again."""
+    new = counts.get(NEW, 0)
+    if sum(counts.values()) - new < max(new, _DAYS_WORTH_A_SCREEN):
+        return staged
+    return staged.where(might_be_among(days.where(F.col("outcome") == NEW).select(_UPLOADED_DAY), new, _UPLOADED_DAY))
+
+
 def _of_days(rows: DataFrame, days: DataFrame, outcome: str) -> DataFrame:
     keys = ["file_label", *_UPLOADED_DAY]
     return lookup(rows, shuffled_unless_small(days.where(F.col("outcome") == outcome).select(keys)), keys, "semi")
