@@ -220,7 +220,9 @@ def _damaged_files(lines: DataFrame, ledger: DataFrame, source: Source) -> DataF
         F.expr("sum(if(bad_text IS NULL, 0, lines)) AS bad_lines"),
         F.min("bad_text").alias("example"),
     )
-    written = ledger.groupBy(*_FILE, "station_id", "file_label")
+    written = ledger.groupBy("turn", "run_date", "station_id", "file_label")
     written = written.agg(F.sum("row_count").alias("row_count"), bag_digest("digest").alias("digest"))
+    # A backfill has a whole history of days in each file, and all of them lie in the same folder.
+    written = written.withColumn("folder", folder_name(F.col("station_id")))
     is_sound = F.expr("(has_header AND bad_lines = 0 AND rows_found = row_count AND digest_found = digest) IS TRUE")
     return found.join(written, _FILE, "full").where(~is_sound)

@@ -3,7 +3,7 @@
 from obsync.plans.posting import deliver
 from obsync.sinks import delivery
 from obsync.specs import GAUGE
-from tests.support import march, rows_of
+from tests.support import executed, march, rows_of
 from tests.test_late_data import FLOW, stage
 
 
@@ -17,3 +17,12 @@ def test_rows_of_days_that_have_gone_out_are_dropped_before_the_join(out, monkey
     due = delivery.Delivery(out, GAUGE).due_rows()
     assert rows_of(due, "datetime", FLOW) == [(march(29), 1.0), (march(30), 1.0), (march(30), 1.0)]
     assert joined == [3]
+
+
+def test_the_folder_of_a_file_is_not_worked_out_for_each_of_its_days(out, monkeypatch):
+    stage(out, 30, [(day, 1.0) for day in range(1, 29)])
+    damaged_files, checks = delivery._damaged_files, []
+    monkeypatch.setattr(delivery, "_damaged_files", lambda *given: checks.append(damaged_files(*given)) or checks[-1])
+    assert delivery.Delivery(out, GAUGE).due_rows().count() == 28
+    (above,) = (kinds for node, kinds in executed(checks[0]) if "sha2(" in node.expressions().toString())
+    assert not any("Aggregate" in kind for kind in above[:-1])
