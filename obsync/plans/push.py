@@ -3,15 +3,17 @@
 import json
 import logging
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsync.functions.dates import wall_clock
 from obsync.operators.changes import new_record_defaults
 from obsync.operators.cleaning import comparable
 from obsync.operators.keyed import labelled, last_per_key, lookup, union_all
 from obsync.operators.portions import in_portions
+from obsync.operators.station_days import StationDays
 from obsync.plans.gather import daily_loads
 from obsync.plans.observation_sync import observation_decisions, record_updates
 from obsync.plans.station_sync import station_changes
@@ -55,12 +57,11 @@ def push_changes_to_service(spark: SparkSession, out_dir: str, service: Service,
     due = for_each(spark, SOURCES, lambda source: materialise(_in_uploads(deliveries[source], source)))
     uploads = labelled("source", {source: _uploads(rows, source) for source, rows in due.items()})
     queues = _queues_with_run(out, run)
-    calls = materialise(union_all([outbox(out, run, queues), uploads]))
 
     receipts, unsent = (out.table("pushed", run.folder, name) for name in ("receipts", "unsent"))
     earlier = _previous_push(out, run, "receipts")
     # Should this push be stopped, the next one finds here what it set out to send.
-    unsent.replace(calls)
+    calls = unsent.replace(union_all([outbox(out, run, queues), uploads]))
 
     def send(some: DataFrame) -> None:
         replies = materialise(service.send(_not_accepted(some, receipts, earlier)))
@@ -128,8 +129,7 @@ def _queues_with_run(out: Workspace, run: Run) -> list[UpdateQueue]:
         if not decided.exists():
             log.warning("%s has no sync of %s observations for %s", out.root, source, run.run_date)
             return queue
-        decisions = materialise(_with_load_times(decided.read(), source, out, run))
-        (last_load,) = decisions.agg(F.max(latest_load(source))).first()
+        decisions, last_load = _timed(decided.read(), daily_loads(out, source, run), queue.read(run.days), source)
         cut_off = last_load and last_load + timedelta(microseconds=1)
         queue.enter(decisions, record_updates(out, source, run).read(), run.days, cut_off)
         return queue
@@ -142,15 +142,34 @@ def _record_updates(queue: UpdateQueue, unsent: DataFrame) -> None:
     queue.mark_sent(waiting.join(unsent, "target", "anti"))
 
 
-def _with_load_times(decisions: DataFrame, source: Source, out: Workspace, run: Run) -> DataFrame:
-    """Decisions made from an export, which has no load times, get the latest of the rows with their values."""
-    loads, version = daily_loads(out, source, run), [*DAY_KEY, *source.fields]
+def _timed(decisions: DataFrame, loads: Table, entries: DataFrame, source: Source) -> tuple[DataFrame, datetime | None]:
+    """The decisions that matter to a queue with these entries, with load times, and a last load to cut them off at.
+
+    Only the days with an update or an entry are looked up in ``loads``. Other days may have later loads, which counts
+    only if an entry is later too.
+    """
     if source.load_times[0] in decisions.columns:
-        return decisions
+        return decisions, _last_load(decisions, source)
     if not loads.exists():
-        return decisions.withColumns(dict.fromkeys(source.load_times, F.lit(None).cast("timestamp_ntz")))
-    rows = comparable(loads.read(), source.fields).select(*version, *source.load_times)
-    return lookup(decisions, last_per_key(rows, version, source.load_times), version)
+        return decisions.withColumns(dict.fromkeys(source.load_times, F.lit(None).cast("timestamp_ntz"))), None
+    concerned = union_all(rows.select(DAY_KEY) for rows in (decisions.where(F.col("op") == UPDATE), entries))
+    timed = _with_load_times(decisions, loads.read(), concerned, source)
+    last_load, (last_entry,) = _last_load(timed, source), entries.agg(F.max("loaded_at")).first()
+    if not last_entry or (last_load and last_entry <= last_load):
+        return timed, last_load
+    later = loads.read().where(latest_load(source) > wall_clock(last_load)) if last_load else loads.read()
+    return timed, _last_load(timed.union(_with_load_times(decisions, loads.read(), later, source)), source)
+
+
+def _with_load_times(decisions: DataFrame, loads: DataFrame, keys: DataFrame, source: Source) -> DataFrame:
+    """The decisions of some station-days. An export has no load times, so they get the latest of their equal rows."""
+    days, version = StationDays.of(keys.select(DAY_KEY).distinct()), [*DAY_KEY, *source.fields]
+    rows = comparable(days.select(loads), source.fields).select(*version, *source.load_times)
+    return materialise(lookup(days.select(decisions), last_per_key(rows, version, source.load_times), version))
+
+
+def _last_load(decisions: DataFrame, source: Source) -> datetime | None:
+    return decisions.agg(F.max(latest_load(source))).first()[0]
 
 
 def _creations(stations: DataFrame, source: Source) -> DataFrame:
