@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsync.functions.dates import day_span
+from obsync.operators.bloom import might_be_among
 from obsync.operators.changes import build_updates
 from obsync.operators.keyed import labelled, lookup
-from obsync.operators.station_days import Coverage, StationDays
+from obsync.operators.station_days import Coverage, StationDays, days_of
 from obsync.operators.stations import keep_known_stations
-from obsync.operators.stored import comparable_records
+from obsync.operators.stored import comparable_records, keyed_records
 from obsync.runs import ALL_DAYS, DEFAULT_RUN, Days, Run
 from obsync.schemas import ADD, DAY_KEY
 from obsync.session import for_each
@@ -140,9 +141,12 @@ def unconfirmed_days(out: Workspace, source: Source, destination: str = "deliver
 def _confirm(tables: Inputs, source: Source, out: Workspace, covered: Coverage, destination: str) -> DataFrame:
     days = covered.days
     sent = covered.select(from_upload_layout(Delivery(out, source, destination).sent_on(days), source))
-    sent = materialise(keep_known_stations(sent, source.stations(tables), source))
-    records = StationDays.of(sent.select(DAY_KEY).distinct()).records(tables, source)
+    sent, sent_rows = materialise_measured(keep_known_stations(sent, source.stations(tables), source), F.count("*"))
+    # The counts bring rows and records together anyway, so the few other days that pass the screen need no join to go.
+    records = keyed_records(tables[source.stored_table], days_of(sent))
+    records = records.where(might_be_among(sent.select(DAY_KEY), sent_rows, DAY_KEY))
     counts = _matched_by_day(sent, comparable_records(records, source.fields), list(source.fields))
+    counts = counts.where("delivered_rows > 0")
 
     table, edition = receipts(out, source, destination), tables.edition(source.stored_table)
     if table.exists():

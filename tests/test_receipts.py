@@ -3,13 +3,15 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
+from obsync.plans import receipts
 from obsync.plans.posting import deliver, post_climate_adds
 from obsync.plans.receipts import confirm_deliveries, restage_lost_days
 from obsync.runs import Run
 from obsync.sinks.delivery import delivered_rows
 from obsync.specs import CLIMATE, GAUGE
-from tests.support import at, march, record, rows_of, stopped_at, write_tables
+from tests.support import at, final_plan, march, record, rows_of, stopped_at, write_tables
 from tests.test_late_data import FLOW, delivered, stage
 
 
@@ -96,3 +98,19 @@ def test_names_and_flags_go_out_again_as_they_did_before(spark, tmp_path, out):
     restage_lost_days(spark, after, out.root)
     assert delivered_rows(out, CLIMATE).read().count() == 1
     assert rows_of(deliver(CLIMATE, out).rows.read().drop("file_label")) == uploads
+
+
+def test_records_are_matched_without_a_join_and_other_days_that_pass_the_screen_get_no_receipt(
+    spark, out, tmp_path, monkeypatch
+):
+    stage(out, 30, [(1, 1.0), (2, 1.0)])
+    deliver(GAUGE, out)
+    records = [record(station, march(1), published=True, **{FLOW: 1.0}) for station in ("G", "H", None)]
+    data_dir = write_tables(tmp_path / "data", gauge_stations=[{"station_number": "G"}], stored_water=records)
+    match, matched = receipts._matched_by_day, []
+    monkeypatch.setattr(receipts, "_matched_by_day", lambda *sides: matched.append(match(*sides)) or match(*sides))
+    monkeypatch.setattr(receipts, "might_be_among", lambda *_: F.lit(True))
+    found = confirm_deliveries(spark, data_dir, out.root)
+    expected = [("G", march(1), "confirmed"), ("G", march(2), "awaited")]
+    assert rows_of(found, "station_id", "obs_day", "state") == expected
+    assert matched and not any("Join" in final_plan(counts) for counts in matched)
