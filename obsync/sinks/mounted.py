@@ -9,7 +9,7 @@ import os
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from math import ceil
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -83,11 +83,14 @@ def _texts_by_folder(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     return zip(folders.values.to_pylist(), texts.to_pylist(), strict=True)
 
 
-def _csv_files(path: str) -> Iterator[str]:
-    if os.path.isdir(path):
-        for name in sorted(os.listdir(path)):
-            if not name.startswith(_HIDDEN):
-                yield from _csv_files(f"{path}/{name}")
+def _csv_files(path: str, is_folder: bool | None = None) -> Iterator[str]:
+    """A listing already says which of its entries are folders, so the disk is not asked about each of them."""
+    if is_folder is None:
+        is_folder = os.path.isdir(path)
+    if is_folder:
+        for entry in sorted(os.scandir(path), key=attrgetter("name")):
+            if not entry.name.startswith(_HIDDEN):
+                yield from _csv_files(entry.path, entry.is_dir())
     elif path.endswith(".csv"):
         yield path
 

@@ -1,5 +1,6 @@
 """Staged files on a mounted disk, set beside those of Spark's own CSV writer and reader."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from obsync.runs import DEFAULT_RUN
 from obsync.sinks.files import Files
+from obsync.sinks.mounted import _csv_files
 from obsync.sinks.staging import StagingArea
 from obsync.sinks.workspace import Workspace
 from obsync.specs import LOGGER
@@ -80,3 +82,16 @@ def test_small_files_on_a_mounted_disk_take_few_tasks_and_a_file_may_span_batche
     paths = [path for (path,) in staged_files(staging).values()]
     assert len(paths) == 800 * cores and len({path.name.split("-")[1] for path in paths}) <= cores
     assert rows_of(staging.read(), *adds.columns) == rows_of(adds)
+
+
+def test_listing_a_shard_does_not_ask_the_disk_about_every_folder_and_file(tmp_path, monkeypatch):
+    paths = [tmp_path / f"station=S{number}" / "part.csv" for number in range(10)]
+    for path in paths:
+        path.parent.mkdir()
+        for name in (path.name, "notes.txt", "_draft.csv"):
+            path.with_name(name).touch()
+    stat, asked = os.stat, []
+    with monkeypatch.context() as patch:
+        patch.setattr(os, "stat", lambda path, **options: asked.append(path) or stat(path, **options))
+        found = list(_csv_files(str(tmp_path)))
+    assert found == list(map(str, paths)) and len(asked) <= 1
