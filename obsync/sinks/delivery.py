@@ -132,8 +132,7 @@ class Delivery:
         return {"turn": F.lit(self._turn(area)), "run_date": F.lit(area.run.run_date), "folder": folder}
 
     def _lines(self, area: StagingArea) -> DataFrame:
-        folder = F.regexp_extract("file_path", r"station=([^/]+)/[^/]+\z", 1)
-        return area.read_lines().withColumns(self._of_file(area, folder))
+        return area.lines_by_folder().withColumns(self._of_file(area, F.col("folder")))
 
     def _ledger(self, area: StagingArea) -> DataFrame:
         return area.ledger().withColumns(self._of_file(area, folder_name(F.col("station_id"))))

@@ -54,10 +54,11 @@ def write_files(rows: DataFrame, root: str, folder: Column, header: str, record:
     placed.mapInArrow(write, "folder STRING").collect()
 
 
-def read_records(spark: SparkSession, root: str) -> DataFrame:
+def read_records(spark: SparkSession, root: str, **of_file: Column) -> DataFrame:
     """``file_path``, ``is_first`` and the text of each ``record`` of all CSV files under ``root``, headers included.
 
     The driver lists only the shards, which are the entries of ``root`` itself. Each task lists what is in its own.
+    The further columns ``of_file`` follow from ``file_path``, and are not worked out again for every record.
     """
     shards = sorted(name for name in os.listdir(root) if not name.startswith(_HIDDEN))
 
@@ -71,8 +72,9 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
     tasks = max(1, min(len(shards), spark.sparkContext.defaultParallelism), ceil(len(shards) / _SHARDS_PER_TASK))
     numbers = spark.range(len(shards), numPartitions=tasks)
     pieces = numbers.mapInArrow(read, "file_path STRING, piece LONG, records ARRAY<BINARY>")
-    records = pieces.select("file_path", "piece", F.posexplode("records").alias("position", "record"))
-    return records.selectExpr("file_path", "piece = 0 AND position = 0 AS is_first", "string(record) AS record")
+    records = pieces.withColumns(of_file).select("*", F.posexplode("records").alias("position", "record"))
+    is_first = "piece = 0 AND position = 0 AS is_first"
+    return records.selectExpr("file_path", *of_file, is_first, "string(record) AS record")
 
 
 def _texts_by_folder(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:

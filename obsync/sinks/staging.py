@@ -117,17 +117,30 @@ class StagingArea(Table):
 
         Spark only checks the fields that a query uses, so write the lines out before filtering them.
         """
+        return self._lines().drop("folder", "has_path")
+
+    def lines_by_folder(self) -> DataFrame:
+        """``read_lines`` with their station's ``folder``. Only one line of a file is sure to have its ``file_path``.
+
+        A path is longer than most rows, so it would be the bulk of the lines once they are written.
+        """
+        return self._lines().withColumn("file_path", F.when(F.col("has_path"), F.col("file_path"))).drop("has_path")
+
+    def _lines(self) -> DataFrame:
         schema = StructType([*self.schema, StructField("bad_text", STRING)])
         options = {**CSV_OPTIONS, "header": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_text"}
-        records = self._mounted_records()
+        folder = F.regexp_extract("file_path", r"station=([^/]+)/[^/]+\z", 1)
+        records = self._mounted_records(folder=folder)
         if records is None:
             is_header = F.btrim("bad_text", F.lit("\n")).eqNullSafe(self._header)
-            lines = self._scan(schema, options).withColumn("is_header", is_header)
+            lines = self._scan(schema, options)
+            lines = lines.withColumns({"is_header": is_header, "folder": folder, "has_path": F.lit(True)})
         else:
             is_header = F.col("record") == self._header
             row = _parsed(F.when(~is_header, F.col("record")), schema, options)
-            lines = records.withColumns({"row": row, "is_header": is_header}).select("row.*", "file_path", "is_header")
-            lines = lines.select(*schema.names, self._file_label, "file_path", "is_header")
+            lines = records.withColumns({"row": row, "is_header": is_header, "has_path": F.col("is_first")})
+            kept = "file_path", "is_header", "folder", "has_path"
+            lines = lines.select("row.*", *kept).select(*schema.names, self._file_label, *kept)
         keyless = F.when(F.col("station_id").isNull() | F.col("obs_day").isNull(), "a row without station or day")
         return lines.withColumn("bad_text", F.when(~F.col("is_header"), F.coalesce("bad_text", keyless)))
 
@@ -150,9 +163,9 @@ class StagingArea(Table):
         else:
             self._write(placed.sortWithinPartitions("shard", "station", *order), folder)
 
-    def _mounted_records(self) -> DataFrame | None:
+    def _mounted_records(self, **of_file: Column) -> DataFrame | None:
         root = Files(self.spark, self._staged_path()).mounted_path()
-        return read_records(self.spark, root) if root else None
+        return read_records(self.spark, root, **of_file) if root else None
 
     def _write_ledger(self, adds: DataFrame, version: str) -> tuple[int, int, int, str]:
         """Returns about how many stations there are, their rows, those of crowded days, and the digest of all."""

@@ -2,9 +2,11 @@
 
 from obsync.plans.posting import deliver
 from obsync.sinks import delivery
+from obsync.sinks.staging import StagingArea
 from obsync.specs import GAUGE
 from tests.support import executed, march, rows_of
 from tests.test_late_data import FLOW, stage
+from tests.test_posting import staged_files
 
 
 def test_rows_of_days_that_have_gone_out_are_dropped_before_the_join(out, monkeypatch):
@@ -26,3 +28,17 @@ def test_the_folder_of_a_file_is_not_worked_out_for_each_of_its_days(out, monkey
     assert delivery.Delivery(out, GAUGE).due_rows().count() == 28
     (above,) = (kinds for node, kinds in executed(checks[0]) if "sha2(" in node.expressions().toString())
     assert not any("Aggregate" in kind for kind in above[:-1])
+
+
+def test_a_path_is_written_once_per_file_and_still_names_a_file_that_lost_its_header(out, monkeypatch):
+    stage(out, 30, [(1, float(number)) for number in range(300)])
+    (staging,) = StagingArea.of_all_runs(out, GAUGE)
+    (path,) = staged_files(staging)["G"]
+    # The damage is made up for the test.
+    path.write_text(path.read_text().partition("\n")[2])
+    materialise, written = delivery.materialise, []
+    monkeypatch.setattr(delivery, "materialise", lambda rows: written.append(materialise(rows)) or written[-1])
+    failed = deliver(GAUGE, out).failed_files.read()
+    assert rows_of(failed, "folder", "file_path", "has_header", "rows_found") == [("G", f"file:{path}", False, 300)]
+    (lines,) = written
+    assert (lines.count(), lines.where("file_path IS NOT NULL").count()) == (300, 1)
