@@ -19,7 +19,7 @@ from obsync.operators.changes import HOT_KEY_ROWS, hot_keys_of, match_by_lookups
 from obsync.operators.cleaning import comparable
 from obsync.operators.keyed import lookup, union_all
 from obsync.operators.skew import hot_keys, keys_to_set_apart
-from obsync.operators.stored import FIRST_RECORD_ORDER
+from obsync.operators.stored import FIRST_RECORD_ORDER, likely_updated
 from obsync.runs import DayRange, Days
 from obsync.schemas import DAY_KEY, UPDATE
 from obsync.sinks.bucketed import BucketedTable
@@ -104,7 +104,9 @@ class StoredIndex:
         slots = F.array(_slot_of_day(), _slot_of_record())
         wanted = updates.select(*DAY_KEY, F.explode(slots).alias("slot")).distinct()
         wanted = wanted.repartition(self.table.buckets, *_BUCKET_KEY)
-        return self.table.read_days(days).join(wanted, _BUCKET_KEY, "semi").select("first.*")
+        # The join leaves the index in its buckets, but would sort all of its full records there.
+        records = likely_updated(self.table.read_days(days).withColumn("id", F.col("first.id")), classified)
+        return records.join(wanted, _BUCKET_KEY, "semi").select("first.*")
 
 
 def _match_in_place(incoming: DataFrame, index: DataFrame, source: Source) -> DataFrame:

@@ -2,10 +2,14 @@
 
 import pytest
 
+from obsync.operators.changes import incoming_rows
 from obsync.plans import observation_sync
+from obsync.plans.layout import current_index
 from obsync.runs import DEFAULT_RUN
+from obsync.sinks.scratch import materialise
+from obsync.sources.tables import Inputs
 from obsync.specs import LOGGER
-from tests.support import logger, march, reading, record, rows_of, settings, write_tables
+from tests.support import executed, logger, march, reading, record, rows_of, settings, write_tables
 
 LEVEL = "water_level_staff_gauge_calibrated"
 PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -44,3 +48,16 @@ def test_a_sync_joins_only_the_updated_records_again(spark, data_dir, out, monke
     updates = observation_sync.record_updates(out, LOGGER, DEFAULT_RUN).read()
     assert rows_of(updates, "id", LEVEL, "comments") == UPDATES
     assert 30 <= sum(joined) < 40
+
+
+def test_of_an_index_only_the_updated_records_are_sorted(spark, data_dir, out):
+    tables, days = Inputs(spark, data_dir), DEFAULT_RUN.days
+    index = current_index(tables, "stored_water", out, days, buckets=2)
+    classified = materialise(index.classify(incoming_rows(tables, LOGGER, days), LOGGER, days))
+    limits = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    with settings(spark, dict.fromkeys(limits, "0") | {PARTITION_SIZE: "1k"}):
+        records = index.updated_records(classified, days)
+        below_sorts = (node for node, kinds in executed(records) if "SortExec" in kinds[:-1])
+        of_index = next(node for node in below_sorts if node.metrics().contains("numOutputRows"))
+    assert 30 <= of_index.metrics().apply("numOutputRows").value() < 40
+    assert rows_of(records, "id") == [update[:1] for update in UPDATES]
