@@ -13,6 +13,7 @@ from obsync.functions.dates import wall_clock
 from obsync.operators.changes import build_updates, day_outcomes
 from obsync.operators.keyed import labelled, union_all
 from obsync.operators.station_days import StationDays
+from obsync.operators.stored import likely_updated
 from obsync.runs import DEFAULT_CUT_OFF, DEFAULT_MARK, DEFAULT_RUN_DATE, Run
 from obsync.schemas import ADD, DAY_KEY
 from obsync.session import for_each, together
@@ -67,7 +68,7 @@ def sync_station_days(
     """
     source, scope = queue.source, StationDays.of(keys)
     classified, records = scope.classify(tables, source)
-    updates = build_updates(classified, records, source)
+    updates = build_updates(classified, likely_updated(records, classified), source)
     adds = classified.where(F.col("op") == ADD).select(staged_schema(source).names)
     together(
         folder.spark,

@@ -3,10 +3,11 @@
 import pytest
 
 from obsync.operators.changes import incoming_rows
-from obsync.plans import observation_sync
+from obsync.plans import new_loads, observation_sync
 from obsync.plans.layout import current_index
 from obsync.runs import DEFAULT_RUN
 from obsync.sinks.scratch import materialise
+from obsync.sinks.update_queue import UpdateQueue
 from obsync.sources.tables import Inputs
 from obsync.specs import LOGGER
 from tests.support import executed, logger, march, reading, record, rows_of, settings, write_tables
@@ -61,3 +62,11 @@ def test_of_an_index_only_the_updated_records_are_sorted(spark, data_dir, out):
         of_index = next(node for node in below_sorts if node.metrics().contains("numOutputRows"))
     assert 30 <= of_index.metrics().apply("numOutputRows").value() < 40
     assert rows_of(records, "id") == [update[:1] for update in UPDATES]
+
+
+def test_an_incremental_sync_joins_only_the_updated_records_again(spark, data_dir, out, monkeypatch):
+    joined = records_joined_in(new_loads, monkeypatch)
+    with settings(spark, {PARTITION_SIZE: "1k"}):
+        new_loads.sync_new_loads(spark, data_dir, out.root)
+    assert rows_of(UpdateQueue(out, LOGGER).waiting(), "id", LEVEL, "comments") == UPDATES
+    assert 30 <= sum(joined) < 40
