@@ -42,12 +42,12 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFram
     return None if crowded.isEmpty() else crowded
 
 
-def fit_one_task(*tables: DataFrame) -> bool:
-    """Whether all that these rows are read from is smaller than a shuffle partition should be."""
+def fit_one_task(*tables: DataFrame, times: int = 1) -> bool:
+    """Whether all that these rows are read from, so many ``times``, is smaller than a shuffle partition should be."""
     spark = tables[0].sparkSession
     advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
-    return sum(map(input_bytes, tables)) <= limit
+    return times * sum(map(input_bytes, tables)) <= limit
 
 
 def rows_per_task(*tables: DataFrame) -> int:

@@ -19,6 +19,9 @@ DERIVED_COLUMNS = ["station_id", "location_name", "obs_day"]
 # A record that a merge appended has no id, and ranks after all that have one.
 FIRST_RECORD_ORDER = f"coalesce(id, {2**63 - 1})"
 
+# In a sort, a full record takes about so many times the room that it has in Parquet.
+_UNPACKED = 16
+
 
 def keyed_records(stored: DataFrame, days: Days | None = None) -> DataFrame:
     """Stored records with their station's id and name as plain columns, and their written day as ``obs_day``.
@@ -39,7 +42,7 @@ def keyed_records(stored: DataFrame, days: Days | None = None) -> DataFrame:
 
 def likely_updated(records: DataFrame, classified: DataFrame) -> DataFrame:
     """All records that the written rows update, and few others, so that the rest is not shuffled once more."""
-    if fit_one_task(records):
+    if fit_one_task(records, times=_UNPACKED):
         return records
     ids = classified.where(F.col("op") == UPDATE).select("record_id")
     return records.where(might_be_among(ids, ids.count(), ["id"]))

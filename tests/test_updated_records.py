@@ -3,14 +3,15 @@
 import pytest
 
 from obsync.operators.changes import incoming_rows
+from obsync.operators.stored import keyed_records, likely_updated
 from obsync.plans import new_loads, observation_sync
 from obsync.plans.layout import current_index
 from obsync.runs import DEFAULT_RUN
-from obsync.sinks.scratch import materialise
+from obsync.sinks.scratch import input_bytes, materialise
 from obsync.sinks.update_queue import UpdateQueue
 from obsync.sources.tables import Inputs
 from obsync.specs import LOGGER
-from tests.support import executed, logger, march, reading, record, rows_of, settings, write_tables
+from tests.support import executed, frame, logger, march, reading, record, rows_of, settings, write_tables
 
 LEVEL = "water_level_staff_gauge_calibrated"
 PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -70,3 +71,12 @@ def test_an_incremental_sync_joins_only_the_updated_records_again(spark, data_di
         new_loads.sync_new_loads(spark, data_dir, out.root)
     assert rows_of(UpdateQueue(out, LOGGER).waiting(), "id", LEVEL, "comments") == UPDATES
     assert 30 <= sum(joined) < 40
+
+
+def test_a_copy_of_the_nightly_records_is_screened_even_if_its_files_would_fit_one_task(spark, data_dir):
+    records = keyed_records(Inputs(spark, data_dir)["stored_water"], DEFAULT_RUN.days)
+    records = materialise(records.replace(1, None, "id"))
+    classified = frame(spark, [("update", 7), ("update", None), ("add", None)], "op STRING, record_id LONG")
+    with settings(spark, {PARTITION_SIZE: str(2 * input_bytes(records))}):
+        assert rows_of(likely_updated(records, classified), "id") == [(None,), (7,)]
+    assert likely_updated(records, classified) is records
